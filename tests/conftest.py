@@ -7,9 +7,24 @@ import pytest
 
 from ledgerloom.session import build_session
 from ledgerloom.storage.warehouse import Warehouse
+from tests.awkward_tables import write_tables
 from tests.support import session_settings
 
 
+def pytest_addoption(parser):
+    parser.addoption(
+        "--tables",
+        action="append",
+        help="a folder under TEST_DATA_DIR to compare the queries on, or 'awkward' (default: sf0.01 and awkward)",
+    )
+
+
+def pytest_generate_tests(metafunc):
+    if "data_dir" in metafunc.fixturenames:
+        folders = metafunc.config.getoption("tables", None) or ["sf0.01", "awkward"]
+        metafunc.parametrize("data_dir", folders, indirect=True)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -32,12 +47,20 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    write_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture
 def data_dir(request, data_root):
-    """Each of the ordinary tables and the tables with extra nulls and repeats."""
-    if not (data_root / request.param).is_dir():
-        pytest.skip(f"there are no {request.param} tables")
-    return str(data_root / request.param)
+    """Each folder of tables in turn. The awkward ones run on the plans meant for large inputs."""
+    if request.param != "awkward":
+        return str(data_root / request.param)
+    request.getfixturevalue("large_inputs")
+    return request.getfixturevalue("awkward_dir")
 
 
 @pytest.fixture
