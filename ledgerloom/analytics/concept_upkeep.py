@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import scaled_amount
 from ledgerloom.functions.dates import run_month
-from ledgerloom.operators.concepts import documents_per_concept
+from ledgerloom.operators.concepts import ALL_DOCUMENTS, documents_per_concept
 from ledgerloom.operators.facts import effective_map, fact_order, join_map, named_facts, winning_facts
 from ledgerloom.operators.skew import skew_join
 from ledgerloom.storage.scratch import materialize
@@ -22,41 +22,29 @@ def unmapped_concepts(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
     `candidate_fields` are the fields that list the same name under another prefix. `docs_to_gain`
     counts the documents in which mapping the concept would fill a field that is now empty.
     """
-    listings = effective_map(concept_map).groupBy(local_name("concept").alias("local_name")).agg(
-        F.collect_list(F.struct("concept", "field_name")).alias("listings")
+    mapping = effective_map(concept_map)
+    unmapped = F.when(F.col("field_name").isNull(), F.struct("concept", "fact_ord"))
+    documents = join_map(named_facts(facts), mapping, "left").groupBy("doc_id").agg(
+        F.collect_set("field_name").alias("fed_fields"), F.sort_array(F.collect_set(unmapped)).concept.alias("unmapped")
     )
-    tagged = named_facts(facts).select("doc_id", "fact_ord", "concept", local_name("concept").alias("local_name"))
-    own_listings = F.filter("listings", lambda listing: listing.concept == F.col("concept"))
-    is_mapped = F.coalesce(F.array_contains("listings.concept", F.col("concept")), F.lit(False))
-    tagged = join_map(tagged, listings, "left", on="local_name")
-
-    counts = (
-        tagged.where(~is_mapped)
-        .groupBy("doc_id", "concept")
-        .agg(F.count_distinct("fact_ord").alias("facts"))
-        .groupBy("concept")
-        .agg(F.sum("facts").alias("fact_count"), F.count("*").alias("doc_count"))
+    tagged = documents.select("*", F.posexplode_outer("unmapped").alias("index", "concept")).select(
+        "concept",
+        "fed_fields",
+        local_name("concept").alias("local_name"),
+        (~F.equal_null("concept", F.get("unmapped", F.col("index") - 1))).alias("first_in_document"),
     )
-    fed_fields = (
-        tagged.where(is_mapped)
-        .select("doc_id", F.explode_outer(own_listings.field_name).alias("field_name"))
-        .groupBy("doc_id")
-        .agg(F.collect_set("field_name").alias("fed_fields"))
+    namesakes = mapping.groupBy(local_name("concept").alias("local_name")).agg(
+        F.sort_array(F.collect_set("field_name")).alias("candidate_fields")
     )
-    near_misses = tagged.where(~is_mapped & F.col("listings").isNotNull())
-    near_misses = join_map(near_misses.select("doc_id", "concept", "local_name").distinct(), listings, on="local_name")
-    candidates = F.sort_array(F.array_distinct("listings.field_name"))
-    would_gain = F.col("fed_fields").isNull() | (F.array_size(F.array_except(candidates, "fed_fields")) > 0)
-    gains = (
-        near_misses.join(fed_fields, "doc_id", "left")
-        .groupBy("concept", candidates.alias("candidate_fields"))
-        .agg(F.count_if(would_gain).alias("docs_to_gain"))
+    would_gain = F.array_size(F.array_except("candidate_fields", "fed_fields")) > 0
+    counts = join_map(named_facts(tagged), namesakes, "left", "local_name").groupBy("concept", "local_name").agg(
+        F.count("*").alias("fact_count"),
+        F.count_if("first_in_document").alias("doc_count"),
+        F.count_if(F.col("first_in_document") & would_gain).alias("docs_to_gain"),
     )
-    return counts.join(gains, "concept", "left").withColumns(
-        {
-            "candidate_fields": F.coalesce("candidate_fields", F.array()),
-            "docs_to_gain": F.coalesce("docs_to_gain", F.lit(0)),
-        }
+    candidates = F.coalesce("candidate_fields", F.array()).alias("candidate_fields")
+    return join_map(counts, namesakes, "left", "local_name").select(
+        "concept", "fact_count", "doc_count", candidates, "docs_to_gain"
     )
 
 
@@ -93,18 +81,22 @@ def override_impact(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
 def concept_drift(facts: DataFrame) -> DataFrame:
     """Each concept's documents in each month beside those of the month before, and its `trend`."""
     facts = facts.withColumn("run_month", run_month(F.col("run_code")))
-    # One row per month, so a single window may order them.
-    in_order = Window.orderBy("run_month")
-    months = facts.groupBy("run_month").agg(F.count_distinct("doc_id").alias("month_docs"))
-    months = months.withColumns(
-        {"next_month": F.lead("run_month").over(in_order), "is_first": F.row_number().over(in_order) == 1}
+    counts = materialize(documents_per_concept(facts, ["run_month"]), "concept-months")
+    months = counts.where(F.col("concept") == ALL_DOCUMENTS)
+    # This window holds one row per month.
+    in_order = Window.partitionBy("concept").orderBy("run_month")
+    months = months.select(
+        "run_month",
+        F.col("doc_count").alias("month_docs"),
+        F.lead("run_month").over(in_order).alias("next_month"),
+        (F.row_number().over(in_order) == 1).alias("is_first"),
     )
-    usage = skew_join(documents_per_concept(facts, ["run_month"]), materialize(months, "months"), ["run_month"])
+    usage = skew_join(counts.where(F.col("concept") != ALL_DOCUMENTS), months, ["run_month"])
 
     # A month's usage is reported twice: as its own, and as the next month's previous one.
     reported_in = F.array(F.when(~F.col("is_first"), F.col("run_month")), F.col("next_month"))
-    share = F.col("doc_count") / F.col("month_docs")
-    usage = usage.select("concept", "doc_count", share.alias("doc_share"), F.posexplode(reported_in).alias("age", "run_month"))
+    share = (F.col("doc_count") / F.col("month_docs")).alias("doc_share")
+    usage = usage.select("concept", "doc_count", share, F.posexplode(reported_in).alias("age", "run_month"))
 
     def of_age(age, column):
         return F.sum(F.when(F.col("age") == age, F.col(column)).otherwise(0))
@@ -124,6 +116,8 @@ def misread_amounts(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
     corrected = scaled_amount(F.col("amount"), F.col("scale_attr"), F.col("sign_attr"))
     qualified = F.col("scale_attr").isNotNull() | F.col("sign_attr").isNotNull()
     amounts = winning_facts(facts, concept_map).where(qualified).select(
-        "doc_id", "field_name", "fact_ord", F.col("amount").alias("displayed_amount"), corrected.alias("corrected_amount")
+        "doc_id", "field_name", "fact_ord", F.col("amount").alias("displayed_amount"), corrected.alias(
+            "corrected_amount"
+        )
     )
     return amounts.where(F.col("displayed_amount") != F.col("corrected_amount"))

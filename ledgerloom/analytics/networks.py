@@ -82,3 +82,19 @@ def similar_names(register: DataFrame, threshold: Fraction = NAME_SIMILARITY) ->
         F.col("company_key").alias("id"), plain_name(F.col("entity_current_legal_name")).alias("text")
     )
     return similar_pairs(names, threshold).toDF("company_a", "company_b", "similarity")
+
+
+def namesakes(register: DataFrame) -> DataFrame:
+    """The companies that share their plain name with another, with the group's least key and its size.
+
+    One row per company, so unlike a list of pairs it stays small when very many share a name.
+    """
+    names = current_entries(register).select(
+        "company_key", plain_name(F.col("entity_current_legal_name")).alias("plain_name")
+    )
+    names = materialize(names, "plain-names")
+    groups = names.where(F.col("plain_name") != "").groupBy("plain_name").agg(
+        F.min("company_key").alias("group_key"), F.count("*").alias("group_size")
+    )
+    shared = skew_join(names, groups.where(F.col("group_size") > 1), ["plain_name"])
+    return shared.select("company_key", "plain_name", "group_key", "group_size")

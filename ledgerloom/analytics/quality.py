@@ -120,7 +120,9 @@ def balance_failures(filings: DataFrame) -> DataFrame:
     }
     checks = F.array(
         *(
-            F.struct(F.lit(name).alias("check_name"), reported.alias("reported_amount"), expected.alias("expected_amount"))
+            F.struct(
+                F.lit(name).alias("check_name"), reported.alias("reported_amount"), expected.alias("expected_amount")
+            )
             for name, (reported, expected) in identities.items()
         )
     )
@@ -145,7 +147,9 @@ def restatements(filings: DataFrame, incoming: DataFrame) -> DataFrame:
     return (
         pairs.select("company_key", "filing_date", "filing_seq", "arrival_seq", F.inline(side_by_side))
         .where(~F.equal_null("stored_amount", "incoming_amount"))
-        .select("company_key", "filing_date", "amount_name", "filing_seq", "arrival_seq", "stored_amount", "incoming_amount")
+        .select(
+            "company_key", "filing_date", "amount_name", "filing_seq", "arrival_seq", "stored_amount", "incoming_amount"
+        )
     )
 
 

@@ -1,6 +1,6 @@
 """Reading the dates that filers type."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,35 +24,35 @@ MONTH_NAMES = (
 
 ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
-# Accepted all-numeric forms besides yyyy-MM-dd, each with its rewriting as year-month-day.
-DAY_FIRST_FORMS = (
-    (r"([0-9]{1,2})([/.])([0-9]{1,2})\2([0-9]{4})", "$4-$3-$1"),
-    (r"([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{2})", "20$3-$2-$1"),
-)
-
-_MONTH_WORD = "|".join(f"{name[:3]}(?:{name[3:]})?" for name in MONTH_NAMES)
-_MONTH_LIST = ",".join(name[:3].lower() for name in MONTH_NAMES)
+# The accepted spellings of a date: the exact shape of each, and the Spark pattern that reads it.
+DAY_FIRST_FORMATS = {
+    ISO_DATE: "yyyy-MM-dd",
+    "[0-9]{1,2} [A-Za-z]{4,9} [0-9]{4}": "d MMMM yyyy",
+    "[0-9]{1,2} [A-Za-z]{3} [0-9]{4}": "d MMM yyyy",
+    "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}": "d/M/yyyy",
+    r"[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}": "d.M.yyyy",
+    r"[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{2}": "d.M.yy",
+}
+
+# Spark's calendar has a year 0, which other readers of the tables do not accept.
+_NOT_YEAR_ZERO = "(?!.*0000)"
+_SPACES = r"\p{IsWhite_Space}*+"
 _SECONDS_PER_DAY = 86_400
 
 
-def parse_date(text: Column, numeric_forms: Sequence[tuple[str, str]] = DAY_FIRST_FORMS) -> Column:
+def parse_date(text: Column, formats: Mapping[str, str] = DAY_FIRST_FORMATS) -> Column:
     """The date in `2024-03-31`, `31 March 2024`, `31 Mar 2024`, `31/03/2024`, `31.3.2024` or `31.3.24`.
 
-    Each value is read on its own. Any other text and any impossible day give null, whatever the
-    session's ANSI mode and time parser policy are.
+    Each value is read on its own; any other text and any impossible day give null. All formats
+    share one parser, because a branch for each makes the generated code too long for the JVM to
+    compile. That needs a `spark.sql.legacy.timeParserPolicy` other than `LEGACY`.
     """
-    clean = trimmed(text)
-    words = F.split(clean, " ")
-    month = F.find_in_set(F.lower(F.substring(words[1], 1, 3)), F.lit(_MONTH_LIST))
-    # Most values are already in ISO form, so they are tested first and skip the trimming.
-    year_first = F.when(text.rlike(rf"^{ISO_DATE}\z"), text).when(
-        clean.rlike(rf"(?i)^[0-9]{{1,2}} (?:{_MONTH_WORD}) [0-9]{{4}}\z"),
-        F.concat_ws("-", words[2], month, words[0]),
+    any_shape = rf"^{_SPACES}{_NOT_YEAR_ZERO}(?:{'|'.join(formats)}){_SPACES}\z"
+    any_format = "".join(f"[{pattern}]" for pattern in formats.values())
+    # Most values are in ISO form, for which a cast is several times faster.
+    return F.when(text.rlike(rf"^{_NOT_YEAR_ZERO}{ISO_DATE}\z"), text.try_cast("date")).when(
+        text.rlike(any_shape), F.try_to_date(trimmed(text), any_format)
     )
-    for shape, rewriting in (*numeric_forms, (ISO_DATE, "$0")):
-        year_first = year_first.when(clean.rlike(rf"^{shape}\z"), F.regexp_replace(clean, shape, rewriting))
-    # Spark's calendar has a year 0, which no other reader of the tables accepts.
-    return F.replace(year_first, F.lit("0000-"), F.lit("")).try_cast("date")
 
 
 def first_date(*columns: str) -> Column:
@@ -60,6 +60,11 @@ def first_date(*columns: str) -> Column:
     return F.coalesce(*(parse_date(F.col(name)) for name in columns))
 
 
+def parse_utc_timestamp(text: Column) -> Column:
+    """The moment in an ISO timestamp, which is taken for UTC unless it states an offset; else null."""
+    return F.coalesce(F.concat(text, F.lit("Z")).try_cast("timestamp"), text.try_cast("timestamp"))
+
+
 def utc_day(moment: Column) -> Column:
     """The UTC day of a timestamp, whatever the session's time zone is."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))

@@ -6,7 +6,7 @@ the canonical number `SC012345`. Each form is unchanged when applied to its own
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import non_empty, trimmed
@@ -44,4 +44,24 @@ def exact_number(number: Column) -> Column:
     return number
 
 
+def has_key(form: NumberForm, *numbers: Column) -> Column:
+    """Whether any of the texts has a key in `form`, found without building the key where possible."""
+    together = F.concat_ws(" ", *numbers)
+    return together.rlike("[1-9]") if form is digit_key else form(together).isNotNull()
+
+
+def first_key(form: NumberForm, *numbers: Column) -> Column:
+    """The key of the first text that has one."""
+    *preferred, last = numbers
+    return form(F.coalesce(*(F.when(has_key(form, number), number) for number in preferred), last))
+
+
+def with_company_key(rows: DataFrame, form: NumberForm, *numbers: Column) -> DataFrame:
+    """The rows in which one of `numbers` has a key, with the first such key as `company_key`."""
+    # The fallback never applies. It tells Spark that the key is not null, so that joins do not
+    # compute it a second time just to test that.
+    key = F.coalesce(first_key(form, *numbers), F.lit(""))
+    return rows.where(has_key(form, *numbers)).withColumn("company_key", key)
+
+
 KEY_FORMS: dict[str, NumberForm] = {"digit": digit_key, "canonical": canonical_number}

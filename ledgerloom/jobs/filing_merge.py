@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import merge
-from ledgerloom.operators.filings import filing_key, keyed_filings
+from ledgerloom.operators.filings import keyless_filings
 from ledgerloom.periods import HalfYear, count_by_half_year
-from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -51,29 +50,26 @@ def merge_feed(warehouse: Warehouse, incoming: DataFrame) -> MergeReport:
     return store_filings(warehouse, merge.route_incoming(incoming))
 
 
-def merge_feed_on_one_date(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
+def merge_feed_on_one_date(warehouse: Warehouse, incoming: DataFrame) -> MergeReport:
     """Merge a feed by the older rule of one date column per half-year, rejecting nothing.
 
     A half-year is keyed on the balance sheet date if any filing arriving there has that column at
-    all. The rule loses filings, so the merged rows come back with `merged_rows` for review.
+    all. The rule loses filings, so each saved row records its `key_column` and its `merged_rows`.
     """
     routed = merge.route_incoming(incoming)
     counts = count_by_half_year(routed, all=F.lit(True), with_date=F.col("balance_sheet_date").isNotNull())
     stored = warehouse.filings.read(counts["all"], extra_columns=True)
-    merged = materialize(merge.merge_on_one_date(stored, routed.distinct(), counts["with_date"]), "merged-filings")
-    warehouse.filings.replace(merged.select(*stored.columns))
-    return merged
+    warehouse.filings.replace(merge.merge_on_one_date(stored, routed.distinct(), counts["with_date"]))
+    return MergeReport(counts["all"], rejected=0)
 
 
-def rebuild_store(filings: DataFrame, target: Warehouse) -> DataFrame:
+def rebuild_store(filings: DataFrame, target: Warehouse) -> None:
     """Write `filings` anew into `target`: each in its proper half-year, once per company and date.
 
     A rebuild can empty a half-year, so it goes to a new warehouse and leaves the old one for
-    comparison. The kept rows come back with `moved` and `merged_rows`.
+    comparison. Each saved row records whether it `moved`, and its `merged_rows`.
     """
     if target.filings.exists():
         raise ValueError(f"{target.filings.path} already holds filings; rebuild into a new folder")
-    target.rejects.add(merge.as_rejects(filings.where(filing_key().isNull())))
-    rebuilt = materialize(merge.regroup_filings(keyed_filings(filings)), "rebuilt-filings")
-    target.filings.replace(rebuilt.select(*filings.columns))
-    return rebuilt
+    target.rejects.add(merge.as_rejects(keyless_filings(filings)))
+    target.filings.replace(merge.regroup_filings(filings))

@@ -16,8 +16,10 @@ from ledgerloom.functions.dates import utc_day
 from ledgerloom.functions.identifiers import canonical_number, exact_number, padded_number
 from ledgerloom.operators import enrich
 from ledgerloom.operators.enrich import ENTRY_FIELDS
-from ledgerloom.operators.frames import conformed, union_all
+from ledgerloom.operators.frames import conformed
 from ledgerloom.operators.merge import merge_entries
+from ledgerloom.operators.ranking import keep_first
+from ledgerloom.operators.skew import skew_join
 from ledgerloom.periods import HalfYear, count_by_half_year, recent_half_years, with_half_year
 from ledgerloom.schemas import COMPANY_REGISTER
 from ledgerloom.sources import catalogue, snapshots
@@ -59,20 +61,20 @@ def refresh_register(
     if not choice.chosen:
         log.warning("no readable snapshot as of %s; going on with profiles alone", as_of)
     records = snapshots.conform_records(snapshots.scan_snapshots(choice.select(snapshot_volumes)))
-    snapshot = enrich.snapshot_entries(records).select(
-        F.col("canonical_number").alias("number_key"),
-        *ENTRY_FIELDS,
-        F.lit(datetime.combine(as_of, time(), UTC)).alias("last_updated"),
-        F.lit("snapshot").alias("filled_from"),
-    )
-    needed = _needed(warehouse, half_years, "canonical").join(snapshot, "number_key", "left")
-    with staged(needed, "snapshot-matches") as needed:
-        remainder = needed.where(F.col("filled_from").isNull()).select(*enrich.FILER_KEY, "first_spelling")
-        lookups = enrich.first_of_worklist(remainder, lookup_cap).withColumn("requested_id", F.col("number_key"))
-        profiles = enrich.fetched_entries(responses, canonical_number if use_search_hits else None)
-        outcome = union_all([needed.where(F.col("filled_from").isNotNull()), _looked_up(lookups, profiles)])
-        outcome = outcome.withColumn("registered_number", F.col("first_spelling"))
-        return _save_fill(warehouse, outcome, half_years, needed if lookup_cap else None)
+    snapshot = enrich.snapshot_entries(records).withColumnRenamed("canonical_number", "requested_id")
+    snapshot = snapshot.withColumn("last_updated", F.lit(datetime.combine(as_of, time(), UTC)))
+    profiles = enrich.fetched_entries(responses, canonical_number if use_search_hits else None)
+    offers = _offers(snapshot, "snapshot").unionByName(_offers(profiles, "profile"))
+    best_offers = keep_first(offers, ["requested_id"], [F.col("filled_from") != "snapshot"])
+
+    needed = _needed(warehouse, half_years, "canonical").withColumnRenamed("first_spelling", "registered_number")
+    outcome = needed.withColumn("requested_id", F.col("number_key")).join(best_offers, "requested_id", "left")
+    outcome = materialize(outcome, "register-refresh")
+    if not lookup_cap:
+        return _save_fill(warehouse, outcome, half_years)
+    in_snapshot = F.col("filled_from").eqNullSafe("snapshot")
+    within_cap = outcome.where(in_snapshot).union(enrich.first_of_worklist(outcome.where(~in_snapshot), lookup_cap))
+    return _save_fill(warehouse, within_cap, half_years, needed=outcome.count())
 
 
 def fill_from_profiles(
@@ -85,11 +87,19 @@ def fill_from_profiles(
 
     With `cap`, only the first so many missing keys are looked up. `half_years` defaults to all.
     """
-    needed = _needed(warehouse, half_years, "digit").select(*enrich.FILER_KEY)
-    lookups = enrich.first_of_worklist(needed, cap).withColumn("requested_id", padded_number(F.col("number_key")))
-    outcome = _looked_up(lookups, enrich.fetched_entries(responses, padded_number))
-    outcome = outcome.withColumn("registered_number", F.col("number_key"))
-    return _save_fill(warehouse, outcome, half_years, needed if cap else None)
+    key = F.col("number_key")
+    lookups = _needed(warehouse, half_years, "digit").select(
+        *enrich.FILER_KEY, key.alias("registered_number"), padded_number(key).alias("requested_id")
+    )
+    needed = None
+    if cap:
+        with staged(lookups, "worklist") as worklist:
+            needed = worklist.count()
+            lookups = materialize(enrich.first_of_worklist(worklist, cap), "lookups")
+        responses = skew_join(responses, lookups.select("requested_id"), ["requested_id"], "left_semi")
+    offers = _offers(enrich.fetched_entries(responses, padded_number), "profile")
+    outcome = materialize(lookups.join(offers, "requested_id", "left"), "register-fill")
+    return _save_fill(warehouse, outcome, half_years, needed)
 
 
 def sync_new_filers(warehouse: Warehouse, responses: DataFrame, as_of: date) -> DataFrame:
@@ -133,28 +143,24 @@ def _needed(warehouse: Warehouse, half_years: Collection[HalfYear] | None, key_f
     return enrich.unregistered_filers(filings, register, key_form).drop("filing_count")
 
 
-def _looked_up(lookups: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each lookup with its profile; `filled_from` is null where there is none."""
-    found = profiles.select("requested_id", *ENTRY_FIELDS, "last_updated", F.lit("profile").alias("filled_from"))
-    return lookups.join(found, "requested_id", "left")
+def _offers(entries: DataFrame, source: str) -> DataFrame:
+    return entries.select("requested_id", *ENTRY_FIELDS, "last_updated", F.lit(source).alias("filled_from"))
 
 
 def _save_fill(
-    warehouse: Warehouse, outcome: DataFrame, half_years: Collection[HalfYear] | None, uncapped: DataFrame | None
+    warehouse: Warehouse, outcome: DataFrame, half_years: Collection[HalfYear] | None, needed: int | None = None
 ) -> FillReport:
-    """Append the filled rows of `outcome`. `uncapped` is the whole work list, if that is longer."""
+    """Append the rows of `outcome` that were `filled_from` a source. `needed` is given if a cap left some out."""
     source = F.col("filled_from")
-    outcome = materialize(outcome, "register-fill")
     counts = count_by_half_year(
         outcome, snapshot=source == "snapshot", profile=source == "profile", failed=source.isNull()
     )
     totals = {name: sum(per_half_year.values()) for name, per_half_year in counts.items()}
-    needed = sum(totals.values()) if uncapped is None else uncapped.count()
     added = outcome.where(source.isNotNull())
     if touched := {*counts["snapshot"], *counts["profile"]}:
         warehouse.register.append(conformed(added, COMPANY_REGISTER), touched)
     report = FillReport(
-        needed=needed,
+        needed=sum(totals.values()) if needed is None else needed,
         from_snapshot=totals["snapshot"],
         from_profiles=totals["profile"],
         failed_lookups=totals["failed"],

@@ -48,7 +48,9 @@ def export_saved_searches(filings: DataFrame, register: DataFrame, requests: Dat
         )
         return searching.with_companies(narrow, companies, latest_only)
 
-    shown = ("company_key", "filing_seq", "entity_current_legal_name", "company_status", "filing_date", "current_assets")
+    shown = (
+        "company_key", "filing_seq", "entity_current_legal_name", "company_status", "filing_date", "current_assets"
+    )
     matches = searching.match_filing_searches(candidates, searches, Search.by_all)
     with staged(matches.select("request_id", "loaded", *shown), "matches") as matches:
         totals = matches.groupBy("request_id").agg(F.count("*").alias("total_matches"))

@@ -15,6 +15,8 @@ from ledgerloom.storage.scratch import materialize
 EVIDENCE_WEIGHTS = {"name": 0.6, "value": 0.15, "neighbour": 0.25}
 CONFIDENT_SCORE = 0.85
 
+_CAMEL_CASE_WORD = r"\p{Lu}?\p{Ll}+|\p{Lu}+(?!\p{Ll})|[0-9]+"
+
 
 def suggest_fields(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
     """Each unmapped concept with the field of the mapped concept that it resembles most.
@@ -24,8 +26,8 @@ def suggest_fields(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
     is their weighted mean, from 0 to 1. `confident` marks the proposals worth adding to the map;
     most concepts feed no field and score low. One that resembles none has no suggestion.
     """
-    tagged = named_facts(facts).select("doc_id", "fact_ord", "concept", "fact_text").distinct()
-    traits = materialize(_unit_vectors(_trait_counts(tagged)), "concept-traits")
+    usage = materialize(_usage(facts), "concept-usage")
+    traits = materialize(_unit_vectors(_trait_counts(usage)), "concept-traits")
     mapping = effective_map(concept_map).select("concept", "field_name")
     unmapped = join_map(traits, mapping, "left_anti")
     examples = join_map(traits, mapping).select(
@@ -36,7 +38,9 @@ def suggest_fields(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
 
     product = F.col("weight") * F.col("example_weight")
     similarities = [
-        F.least(F.sum(F.when(F.col("evidence") == kind, product).otherwise(0.0)), F.lit(1.0)).alias(f"{kind}_similarity")
+        F.least(
+            F.sum(F.when(F.col("evidence") == kind, product).otherwise(0.0)), F.lit(1.0)
+        ).alias(f"{kind}_similarity")
         for kind in EVIDENCE_WEIGHTS
     ]
     score = sum(weight * F.col(f"{kind}_similarity") for kind, weight in EVIDENCE_WEIGHTS.items())
@@ -49,37 +53,46 @@ def suggest_fields(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
     return proposals.withColumn("confident", F.col("score") >= CONFIDENT_SCORE)
 
 
-def _trait_counts(tagged: DataFrame) -> DataFrame:
-    """`concept, evidence, trait, count`: how often each concept shows each trait."""
+def _usage(facts: DataFrame) -> DataFrame:
+    """How often each `concept` occurs with each `shape` of value and each `next_concept` after it."""
     text = F.col("fact_text")
-    digits = F.length(F.regexp_replace(text, "[^0-9]+", ""))
+    # Length in steps of about half a doubling: enough to tell share capital from assets, or a name from a note.
+    length = F.ceil(2 * F.log2(F.length(text))).cast("int")
     shape = (
-        F.when(is_blank(text), "blank")
-        .when(text.rlike(r"^[^\p{L}]*[0-9],[0-9]{3}[^\p{L}]*\z"), F.concat(F.lit("figure "), digits))
-        .when(parse_date(text).isNotNull(), "date")
-        .when(text.rlike(r"\p{L}{3}"), F.concat(F.lit("words "), F.ceil(F.log2(F.length(text)))))
-        .otherwise(F.concat(F.lit("figure "), digits))
+        F.when(parse_date(text).isNotNull(), "date")
+        .when(text.rlike(r"\p{L}{3}"), F.concat(F.lit("words "), length))
+        .when(is_blank(text), "blank")
+        .otherwise(F.concat(F.lit("figure "), length))
     )
-    values = tagged.groupBy("concept", F.lit("value").alias("evidence"), shape.alias("trait")).count()
+    in_order = F.sort_array(F.collect_set(F.struct("fact_ord", "concept", "shape")))
+    documents = named_facts(facts).withColumn("shape", shape).groupBy("doc_id").agg(in_order.alias("facts"))
+    each = documents.select("facts", F.posexplode_outer("facts").alias("index", "fact"))
+    next_concept = F.get("facts", F.col("index") + 1).concept
+    return each.groupBy("fact.concept", "fact.shape", next_concept.alias("next_concept")).count()
 
-    # Two facts are neighbours if they share the gap between them.
-    gaps = tagged.select("doc_id", "concept", F.posexplode(F.array("fact_ord", F.col("fact_ord") - 1)).alias("side", "gap"))
-    adjacent = gaps.groupBy("doc_id", "gap").agg(
-        F.max(F.when(F.col("side") == 0, F.col("concept"))).alias("first"),
-        F.max(F.when(F.col("side") == 1, F.col("concept"))).alias("second"),
-    )
-    adjacent = adjacent.where(F.col("first") != F.col("second")).groupBy("first", "second").count()
+
+def _trait_counts(usage: DataFrame) -> DataFrame:
+    """`concept, evidence, trait, count`: how often each concept shows each trait."""
+    values = usage.select("concept", F.lit("value").alias("evidence"), F.col("shape").alias("trait"), "count")
+    adjacent = usage.where(F.col("concept") != F.col("next_concept"))
 
     def beside(concept, relation, other):
         trait = F.concat(F.lit(f"{relation} "), local_name(other))
         return F.struct(F.col(concept).alias("concept"), F.lit("neighbour").alias("evidence"), trait.alias("trait"))
 
     neighbours = adjacent.select(
-        F.inline(F.array(beside("first", "before", "second"), beside("second", "after", "first"))), "count"
+        F.inline(
+            F.array(beside("concept", "before", "next_concept"), beside("next_concept", "after", "concept"))
+        ), "count"
     )
-    words = F.regexp_extract_all(local_name("concept"), F.lit(r"\p{Lu}?\p{Ll}+|\p{Lu}+(?!\p{Ll})|[0-9]+"), 0)
-    names = values.select("concept").distinct().select("concept", F.explode(words).alias("word")).select(
-        "concept", F.lit("name").alias("evidence"), F.concat(F.lit("named "), F.lower("word")).alias("trait"),
+    words = F.regexp_extract_all(local_name("concept"), F.lit(_CAMEL_CASE_WORD), 0)
+    # Pairs carry the order of words, which tells `NetAssets` from `NetCurrentAssets`.
+    pairs = F.transform("words", lambda word, index: F.format_string("%s %s", F.get("words", index - 1), word))
+    phrases = usage.select("concept").distinct().withColumn("words", words)
+    names = phrases.withColumn("phrase", F.explode(F.concat("words", pairs))).select(
+        "concept",
+        F.lit("name").alias("evidence"),
+        F.concat(F.lit("named "), F.lower("phrase")).alias("trait"),
         F.lit(1).alias("count"),
     )
     traits = values.unionByName(neighbours).unionByName(names)
@@ -88,7 +101,6 @@ def _trait_counts(tagged: DataFrame) -> DataFrame:
 
 def _unit_vectors(counts: DataFrame) -> DataFrame:
     """Add a `weight` that gives each concept's traits of one kind of evidence the length 1."""
-    counts = materialize(counts, "trait-counts")
     lengths = counts.groupBy("concept", "evidence").agg(F.sum("count").alias("total"))
     # Square roots keep one very common trait from drowning the others.
     weight = F.sqrt(F.col("count") / F.col("total"))

@@ -13,6 +13,8 @@ from ledgerloom.operators.ranking import top_k
 
 SAMPLE_LENGTH = 120
 TOP_CONCEPTS = 30
+# No real concept is empty, so the empty one can stand for all.
+ALL_DOCUMENTS = ""
 
 
 def profile_concepts(
@@ -38,8 +40,15 @@ def profile_concepts(
 
 
 def documents_per_concept(facts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The `doc_count` of different documents that tag each concept, within each group of `per`."""
-    return named_facts(facts).groupBy(*per, "concept").agg(F.count_distinct("doc_id").alias("doc_count"))
+    """The `doc_count` of different documents that tag each concept, within each group of `per`.
+
+    The concept `ALL_DOCUMENTS` counts every document of the group, whatever it tags.
+    """
+    # One row per document crosses the shuffle, in place of one per document and concept.
+    documents = facts.groupBy("doc_id", *per).agg(F.collect_set("concept").alias("concepts"))
+    concepts = F.array_append(F.array_remove("concepts", ALL_DOCUMENTS), ALL_DOCUMENTS)
+    tagged = documents.select(F.explode(concepts).alias("concept"), *per)
+    return tagged.groupBy("concept", *per).agg(F.count("*").alias("doc_count"))
 
 
 def monthly_top_concepts(facts: DataFrame, k: int = TOP_CONCEPTS) -> DataFrame:

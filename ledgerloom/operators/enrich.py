@@ -73,9 +73,9 @@ def without_seen(numbers: DataFrame, seen_ids: DataFrame) -> DataFrame:
     return numbers.join(seen, "registered_number", "left_anti")
 
 
-def first_of_worklist(needed: DataFrame, cap: int | None) -> DataFrame:
-    """The first `cap` filers by half-year and key, for a run with a budget; all if `cap` is None or 0."""
-    return needed.orderBy(*FILER_KEY).limit(cap) if cap else needed
+def first_of_worklist(needed: DataFrame, cap: int) -> DataFrame:
+    """The first `cap` filers by half-year and key, for a run with a budget."""
+    return needed.orderBy(*FILER_KEY).limit(cap)
 
 
 def fetched_entries(responses: DataFrame, hit_form: NumberForm | None = None, officers: bool = False) -> DataFrame:
@@ -90,8 +90,8 @@ def fetched_entries(responses: DataFrame, hit_form: NumberForm | None = None, of
     return with_officers(entries) if officers else entries
 
 
-def snapshot_entries(records: DataFrame, *also_per: str) -> DataFrame:
+def snapshot_entries(records: DataFrame) -> DataFrame:
     """The last snapshot record of each `canonical_number`; records without one drop out."""
     numbered = records.withColumn("canonical_number", canonical_number(F.col("registered_number")))
     numbered = numbered.where(F.col("canonical_number").isNotNull())
-    return keep_last(numbered, ["canonical_number", *also_per], ["zip_url", "record_no"])
+    return keep_last(numbered, ["canonical_number"], ["zip_url", "record_no"])

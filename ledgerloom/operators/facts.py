@@ -58,17 +58,17 @@ def label_facts(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
 
 def first_facts(facts: DataFrame) -> DataFrame:
     """The fact that stands for each document and concept, and how many facts and texts it hides."""
-    different = named_facts(facts).select("doc_id", "concept", "fact_ord", "fact_tag", "fact_text").distinct()
-    by_text = different.groupBy("doc_id", "concept", "fact_text").agg(
-        F.min(F.struct(*fact_order(), "fact_tag")).alias("first"), F.count("*").alias("facts")
-    )
-    by_concept = by_text.groupBy("doc_id", "concept").agg(
-        F.min(F.struct("first.*", "fact_text")).alias("first"),
-        F.sum("facts").alias("fact_count"),
-        F.count("fact_text").alias("distinct_texts"),
-    )
-    return by_concept.select(
-        "doc_id", "concept", "first.fact_ord", "first.fact_tag", "first.fact_text", "fact_count", "distinct_texts"
+    # A set never outgrows its one document: however often that was loaded, the copies collapse map-side.
+    different = F.collect_set(F.struct(*fact_order(), "fact_tag", "fact_text"))
+    groups = named_facts(facts).groupBy("doc_id", "concept").agg(different.alias("facts"))
+    return groups.withColumn("first", F.array_min("facts")).select(
+        "doc_id",
+        "concept",
+        "first.fact_ord",
+        "first.fact_tag",
+        "first.fact_text",
+        F.size("facts").cast("long").alias("fact_count"),
+        F.size(F.array_distinct(F.array_compact("facts.fact_text"))).cast("long").alias("distinct_texts"),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import first_date
-from ledgerloom.functions.identifiers import NumberForm, digit_key
+from ledgerloom.functions.identifiers import NumberForm, digit_key, first_key, has_key, with_company_key
 from ledgerloom.operators.ranking import keep_last
 
 NUMBER_COLUMNS = ("registered_number", "company_id")
@@ -12,7 +12,7 @@ NUMBER_COLUMNS = ("registered_number", "company_id")
 
 def filing_key(form: NumberForm = digit_key) -> Column:
     """The key of a filing's registered number or, if that gives none, of its `company_id`."""
-    return F.coalesce(*(form(F.col(name)) for name in NUMBER_COLUMNS))
+    return first_key(form, *map(F.col, NUMBER_COLUMNS))
 
 
 def filing_date() -> Column:
@@ -20,14 +20,14 @@ def filing_date() -> Column:
     return first_date("balance_sheet_date", "period_end", "report_date")
 
 
-def with_company_and_date(filings: DataFrame, form: NumberForm = digit_key) -> DataFrame:
-    """Add `company_key` and `filing_date`, either of which may be null."""
-    return filings.withColumns({"company_key": filing_key(form), "filing_date": filing_date()})
+def keyed_filings(filings: DataFrame, form: NumberForm = digit_key) -> DataFrame:
+    """The filings that have a `company_key`, with it and their `filing_date`, which may be null."""
+    return with_company_key(filings, form, *map(F.col, NUMBER_COLUMNS)).withColumn("filing_date", filing_date())
 
 
-def keyed_filings(filings: DataFrame, form: NumberForm = digit_key) -> DataFrame:
-    """The filings that have a `company_key`, with it and their `filing_date`."""
-    return with_company_and_date(filings, form).where(F.col("company_key").isNotNull())
+def keyless_filings(filings: DataFrame) -> DataFrame:
+    """The filings that `keyed_filings` leaves out."""
+    return filings.where(~has_key(digit_key, *map(F.col, NUMBER_COLUMNS)))
 
 
 def load_order(filings: DataFrame) -> list[Column]:

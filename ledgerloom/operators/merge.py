@@ -4,18 +4,22 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from ledgerloom.functions.dates import first_date, parse_date, utc_day
 from ledgerloom.functions.text import is_blank
-from ledgerloom.operators.filings import load_order
+from ledgerloom.operators.filings import keyed_filings, load_order
 from ledgerloom.operators.frames import conformed, union_all
 from ledgerloom.operators.ranking import keep_last, keep_last_counting
 from ledgerloom.periods import HALF_YEAR, HalfYear, half_of, in_half_years, with_half_year
-from ledgerloom.schemas import COMPANY_REGISTER, STORED_FILINGS
+from ledgerloom.schemas import COMPANY_REGISTER, LONG, STORED_FILINGS, TEXT, struct_of
 
 # The number leads because Spark sorts fastest when the first column tells most rows apart.
 MERGE_KEY = ("registered_number", "key_date", *HALF_YEAR)
 
+# What the two merges that can lose filings add to the rows that they keep.
+AUDIT_COLUMNS = struct_of(merged_rows=LONG, key_column=TEXT, moved=BooleanType())
+
 
 def key_date() -> Column:
     """The date that, with the exact number, says which accounts a filing is a version of."""
@@ -67,19 +71,21 @@ def merge_on_one_date(stored: DataFrame, new: DataFrame, by_balance_sheet: Colle
     rows = _stored_then_new(stored, conformed(new, STORED_FILINGS)).withColumn("key_date", date_text)
     rows = rows.withColumn("key_date", parse_date(F.col("key_date")))
     merged = keep_last_counting(rows, MERGE_KEY, ["is_new", *load_order(rows)], "merged_rows")
-    return merged.withColumn("key_column", F.when(uses_balance_sheet, "balance_sheet_date").otherwise("period_end"))
+    key_column = F.when(uses_balance_sheet, "balance_sheet_date").otherwise("period_end")
+    return merged.withColumn("key_column", key_column).drop("is_new", "key_date")
 
 
-def regroup_filings(keyed: DataFrame) -> DataFrame:
-    """Move keyed filings to the half-year of their date and keep the last per company and date.
+def regroup_filings(filings: DataFrame) -> DataFrame:
+    """Move filings with a company key to the half-year of their date, keeping the last per key and date.
 
     `moved` says whether the kept row lay elsewhere, `merged_rows` how many rows it stands for.
     """
     year = F.coalesce(F.year("filing_date"), "store_year")
     half = F.coalesce(half_of(F.col("filing_date")), "store_half")
     moved = (year != F.col("store_year")) | (half != F.col("store_half"))
-    placed = keyed.withColumns({"moved": moved, "store_year": year, "store_half": half})
-    return keep_last_counting(placed, ["company_key", "filing_date", *HALF_YEAR], load_order(keyed), "merged_rows")
+    placed = keyed_filings(filings).withColumns({"moved": moved, "store_year": year, "store_half": half})
+    kept = keep_last_counting(placed, ["company_key", "filing_date", *HALF_YEAR], load_order(filings), "merged_rows")
+    return kept.drop("company_key", "filing_date")
 
 
 def merge_entries(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
 
 def keep_last_counting(rows: DataFrame, keys: Sequence[str], order: Order, count: str) -> DataFrame:
     """As `keep_last`, with the size of each group in the column `count`."""
-    winner = F.max_by(F.struct(*(name for name in rows.columns if name not in keys)), F.struct(*order))
+    winner = F.max_by(F.struct(*rows.drop(*keys, count).columns), F.struct(*order))
     groups = rows.groupBy(*keys).agg(winner.alias("_winner"), F.count("*").alias(count))
     return groups.select(*keys, "_winner.*", count)
 

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import parse_date
-from ledgerloom.functions.identifiers import NumberForm, digit_key
-from ledgerloom.functions.sic import main_section, sic_code, sic_section
+from ledgerloom.functions.identifiers import NumberForm, digit_key, with_company_key
+from ledgerloom.functions.sic import main_section, section_title, sections_of, sic_code, sic_section
 from ledgerloom.operators.frames import present_columns
 from ledgerloom.operators.ranking import keep_last, with_rank
 from ledgerloom.schemas import COMPANY_REGISTER
@@ -39,9 +39,9 @@ def keyed_entries(register: DataFrame, form: NumberForm = digit_key) -> DataFram
         sources = present_columns(register, (name, *older)) or [F.lit(None).cast(COMPANY_REGISTER[name].dataType)]
         values[name] = F.coalesce(*sources)
     values["incorporation_date"] = parse_date(values["incorporation_date"])
-    key = F.coalesce(*map(form, present_columns(register, NUMBER_COLUMNS)), F.lit(None).cast("string"))
-    entries = register.select(key.alias("company_key"), *(value.alias(name) for name, value in values.items()))
-    return entries.where(F.col("company_key").isNotNull())
+    numbers = present_columns(register, NUMBER_COLUMNS) or [values["registered_number"]]
+    keyed = with_company_key(register, form, *numbers)
+    return keyed.select("company_key", *(value.alias(name) for name, value in values.items()))
 
 
 def entry_order() -> list[Column | str]:
@@ -85,6 +85,14 @@ def code_sections(current: DataFrame) -> DataFrame:
     )
 
 
+def section_counts(current: DataFrame) -> DataFrame:
+    """The SIC sections to offer as search choices, with their titles and numbers of companies."""
+    sections = current.select(F.explode(sections_of(F.col("sic_codes"))).alias("sic_section"))
+    return sections.groupBy("sic_section").agg(
+        section_title(F.col("sic_section")).alias("section_title"), F.count("*").alias("company_count")
+    )
+
+
 def facet_counts(current: DataFrame) -> DataFrame:
     """The types and statuses to offer as search choices, in order, with their numbers of companies."""
     values = current.unpivot([], list(FACETS), "facet_name", "facet_value").dropna()

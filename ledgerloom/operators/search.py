@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import ISO_DATE
-from ledgerloom.functions.identifiers import KEY_FORMS
+from ledgerloom.functions.identifiers import KEY_FORMS, digit_key, with_company_key
 from ledgerloom.functions.sic import sections_of, sic_code
 from ledgerloom.functions.text import WHITE_SPACE, folded
 from ledgerloom.operators.filings import NUMBER_COLUMNS, keyed_filings, latest_per_company, load_order
@@ -209,6 +209,15 @@ def match_filing_searches(
     return union_all(match_searches(candidates(latest), group, criterion) for latest, group in by_setting.items())
 
 
+def filings_by_number(filings: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each saved search that gives a number, with that company's latest filing or with all of them."""
+    wanted = with_company_key(requests, digit_key, F.col("number_text")).select(
+        "company_key", "request_id", "latest_only"
+    )
+    matches = skew_join(keyed_filings(filings), wanted, ["company_key"])
+    return latest_per_company(matches.where("latest_only"), "request_id").union(matches.where(~F.col("latest_only")))
+
+
 def _typed(value: object) -> str:
     return "" if value is None else str(value).strip(WHITE_SPACE)
 

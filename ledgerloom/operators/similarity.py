@@ -66,7 +66,11 @@ def _similar_texts(sets: DataFrame, threshold: Fraction) -> DataFrame:
     candidates = (
         skew_join(larger, smaller.hint("shuffle_hash"), ["signature"])
         .where(F.col("size_a") >= _ceil_of(F.col("size_b"), threshold))
-        .where((F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("text_a") < F.col("text_b"))))
+        .where(
+            (F.col("size_a") < F.col("size_b")) | (
+                (F.col("size_a") == F.col("size_b")) & (F.col("text_a") < F.col("text_b"))
+            )
+        )
         .select("text_a", "text_b")
         .distinct()
     )
@@ -100,7 +104,9 @@ def _holder_pairs(text_pairs: DataFrame, items: DataFrame, sets: DataFrame) -> D
         return F.ceil(F.col(holders) / _BLOCK_SIZE)
 
     blocked = skew_join(items, sets.where(F.col("holders") > _BLOCK_SIZE).select("text", "holders"), ["text"], "left")
-    blocked = blocked.select("text", F.coalesce(F.pmod(F.xxhash64("id"), blocks("holders")), F.lit(0)).alias("block"), "id")
+    blocked = blocked.select(
+        "text", F.coalesce(F.pmod(F.xxhash64("id"), blocks("holders")), F.lit(0)).alias("block"), "id"
+    )
     members = blocked.groupBy("text", "block").agg(F.collect_list("id").alias("ids"))
     pairs = text_pairs
     for side in "ab":

@@ -29,6 +29,12 @@ def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.select("zip_url", "doc_no", "member_path", "size_bytes", "sha256_hex")
 
 
+def bundle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents in the year bundles, each with the day and origin that a backfill would give it."""
+    documents = catalogue.bundled_documents(Tables(spark, data_dir).read("account_archives"))
+    return documents.select("run_code", "zip_url", "member_path", "size_bytes")
+
+
 def validate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every landed volume of accounts, so that broken downloads can be fetched again."""
     return check_volumes(Tables(spark, data_dir).read("account_archives"))

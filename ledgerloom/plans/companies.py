@@ -83,3 +83,8 @@ def insolvency_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of companies with nearly the same name: sisters, successors and imitations."""
     return networks.similar_names(Tables(spark, data_dir).read("company_register"))
+
+
+def namesake_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of companies whose names differ only in case, punctuation or legal ending."""
+    return networks.namesakes(Tables(spark, data_dir).read("company_register"))

@@ -10,6 +10,7 @@ from ledgerloom.functions.dates import parse_date
 from ledgerloom.jobs import filing_merge, ingest
 from ledgerloom.jobs.daily import run_day
 from ledgerloom.operators import merge
+from ledgerloom.operators.filings import keyed_filings
 from ledgerloom.periods import HALF_YEAR, recent_half_years
 from ledgerloom.plans.trial import REPORTING_DAY, output_folder, rewritten, trial_warehouse
 from ledgerloom.schemas import AMOUNTS
@@ -49,6 +50,13 @@ def daily_cycle(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY)
     return run_day(trial_warehouse(tables, "daily-cycle"), *inputs, as_of)
 
 
+def rejected_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incoming filings that a merge turns away, each once, with the reason."""
+    incoming = Tables(spark, data_dir).read("incoming_filings")
+    rejects = merge.as_rejects(incoming.where(~merge.has_number()))
+    return rejects.select("arrival_seq", "reject_reason", "parse_error", "company_id", "run_code", "zip_url").distinct()
+
+
 def route_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The half-year of each incoming filing, and the date that decided it."""
     incoming = Tables(spark, data_dir).read("incoming_filings")
@@ -68,15 +76,25 @@ def upsert_filings_batch_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the incoming filings on one date column per half-year, and count the rows that collapse."""
     tables = Tables(spark, data_dir)
     warehouse = trial_warehouse(tables, "merge-on-one-date")
-    return filing_merge.merge_feed_on_one_date(warehouse, tables.read("incoming_filings")).select(
-        *HALF_YEAR, "registered_number", "key_date", "key_column", _origin(), _source_seq(), "current_assets", "merged_rows"
+    filing_merge.merge_feed_on_one_date(warehouse, tables.read("incoming_filings"))
+    key_text = F.when(F.col("key_column") == "period_end", F.col("period_end")).otherwise(F.col("balance_sheet_date"))
+    return rewritten(warehouse.filings, merge.AUDIT_COLUMNS).select(
+        *HALF_YEAR,
+        "registered_number",
+        parse_date(key_text).alias("key_date"),
+        "key_column",
+        _origin(),
+        _source_seq(),
+        "current_assets",
+        "merged_rows",
     )
 
 
 def rebuild_half_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the store, moving misplaced filings and merging repeats across spellings of a number."""
     target = Warehouse(spark, output_folder(spark, "rebuild"))
-    return filing_merge.rebuild_store(Tables(spark, data_dir).read("filings"), target).select(
+    filing_merge.rebuild_store(Tables(spark, data_dir).read("filings"), target)
+    return keyed_filings(rewritten(target.filings, merge.AUDIT_COLUMNS)).select(
         "filing_seq", *HALF_YEAR, "company_key", "filing_date", "moved", "merged_rows", "current_assets"
     )
 

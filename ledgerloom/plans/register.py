@@ -42,6 +42,12 @@ def retry_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return failed_lookups(Tables(spark, data_dir).read("api_responses"))
 
 
+def half_year_filers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The canonical numbers that filed in each half-year, each with the spelling that the register will use."""
+    filers = enrich.filers(Tables(spark, data_dir).read("filings"), "canonical")
+    return filers.select(*HALF_YEAR, F.col("number_key").alias("canonical_number"), "first_spelling", "filing_count")
+
+
 def missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies that filed in a half-year but are not in its register, by digit key and canonical number."""
     tables = Tables(spark, data_dir)
@@ -63,7 +69,9 @@ def register_refresh(spark: SparkSession, data_dir: str, as_of: date = REPORTING
     """Fill the register from the monthly snapshot, then from profiles; the result is the added entries."""
     tables = Tables(spark, data_dir)
     report = register_fill.refresh_register(
-        trial_warehouse(tables, "register-refresh"), tables.read("snapshot_archives"), tables.read("api_responses"), as_of
+        trial_warehouse(
+            tables, "register-refresh"
+        ), tables.read("snapshot_archives"), tables.read("api_responses"), as_of
     )
     number = F.col("number_key").alias("canonical_number")
     return report.added.select(*HALF_YEAR, number, "registered_number", "filled_from", *ENTRY_FIELDS, "last_updated")

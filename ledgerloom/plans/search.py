@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.functions.identifiers import canonical_number
 from ledgerloom.jobs.search import export_saved_searches, export_search
 from ledgerloom.operators import register as register_rules
 from ledgerloom.operators import search as searching
@@ -54,6 +55,13 @@ def latest_filing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def latest_filing_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's latest filing by canonical number, which keeps `SC123456` and `00123456` apart."""
+    return latest_filings(Tables(spark, data_dir).read("filings"), canonical_number).select(
+        "company_key", "filing_seq", "filing_date", "run_code", "entity_current_legal_name", *AMOUNTS
+    )
+
+
 def unique_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's current register entry, with older columns folded into the current ones."""
     return _current_entries(spark, data_dir).select("company_key", "entry_seq", *ENTRY_FIELDS, "last_updated")
@@ -69,6 +77,11 @@ def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return register_rules.facet_counts(_current_entries(spark, data_dir))
 
 
+def section_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SIC sections to offer as search choices, with their titles."""
+    return register_rules.section_counts(_current_entries(spark, data_dir))
+
+
 def search_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies whose name contains the text, for every saved search that gives one."""
     return _matching_companies(spark, data_dir, Search.by_name, "entity_current_legal_name")
@@ -87,13 +100,21 @@ def search_by_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_by_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filings of the company, for every saved search that gives a number."""
-    shown = ("registered_number", "filing_date", "current_assets")
-    return _matching_filings(spark, data_dir, Search.by_number, *shown)
+    tables = Tables(spark, data_dir)
+    matches = searching.filings_by_number(tables.read("filings"), tables.read("search_requests"))
+    return matches.select(
+        "request_id", "filing_seq", "company_key", "registered_number", "filing_date", "current_assets"
+    )
 
 
 def search_by_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filings whose amounts lie within the limits, for every saved search that sets some."""
-    return _matching_filings(spark, data_dir, Search.by_amounts)
+    tables = Tables(spark, data_dir)
+    filings = tables.read("filings")
+    searches = searching.saved_searches(tables.read("search_requests"), amount_columns(filings.schema))
+    candidates = partial(searching.candidate_filings, filings)
+    matches = searching.match_filing_searches(candidates, searches, Search.by_amounts)
+    return matches.select("request_id", "filing_seq", "company_key")
 
 
 def _current_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,11 +126,3 @@ def _matching_companies(spark: SparkSession, data_dir: str, criterion: Criterion
     companies = searching.searchable_companies(tables.read("company_register"))
     searches = searching.saved_searches(tables.read("search_requests"))
     return searching.match_searches(companies, searches, criterion).select("request_id", "company_key", *shown)
-
-
-def _matching_filings(spark: SparkSession, data_dir: str, criterion: Criterion, *shown: str) -> DataFrame:
-    tables = Tables(spark, data_dir)
-    filings = tables.read("filings")
-    searches = searching.saved_searches(tables.read("search_requests"), amount_columns(filings.schema))
-    matches = searching.match_filing_searches(partial(searching.candidate_filings, filings), searches, criterion)
-    return matches.select("request_id", "filing_seq", "company_key", *shown)

@@ -1,10 +1,13 @@
 """Where a named query writes, and the day that it takes for today."""
 
 import logging
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from ledgerloom.schemas import widened
 from ledgerloom.sources.tables import Tables
 from ledgerloom.storage.half_years import HalfYearTable
 from ledgerloom.storage.scratch import new_folder
@@ -28,6 +31,6 @@ def trial_warehouse(tables: Tables, name: str) -> Warehouse:
     return Warehouse(tables.spark, output_folder(tables.spark, name), base=tables)
 
 
-def rewritten(table: HalfYearTable) -> DataFrame:
+def rewritten(table: HalfYearTable, more_columns: StructType = StructType()) -> DataFrame:
     """The half-years of a trial warehouse's table that a job has written."""
-    return table.read(table.saved_half_years())
+    return replace(table, schema=widened(table.schema, more_columns), base=None).read()

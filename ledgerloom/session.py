@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # The JVM's own case mapping gives the same names and spares each executor seconds of start-up.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # The JVM never compiles a longer method, so a stage that would need one is better left unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of every expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

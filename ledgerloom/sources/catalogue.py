@@ -12,7 +12,7 @@ from ledgerloom.functions.dates import ISO_DATE, MONTH_NAMES, parse_date
 from ledgerloom.functions.text import non_empty
 from ledgerloom.operators.frames import local_frame
 from ledgerloom.schemas import TEXT, struct_of
-from ledgerloom.sources.archives import unpack_documents
+from ledgerloom.sources.archives import Unpacking, list_members, unpack_documents
 from ledgerloom.sources.volumes import archive_name, with_readable
 from ledgerloom.storage.scratch import materialize
 
@@ -140,17 +140,30 @@ def is_daily_volume() -> Column:
     return parse_date(F.regexp_extract(archive_name(), rf"^{_DAILY_PATTERN}\z", 1)).isNotNull()
 
 
+def bundled_documents(volumes: DataFrame) -> DataFrame:
+    """The documents of the daily archives inside all year bundles, listed without their bytes."""
+    days = F.lit(rf"(?i){_DAILY_PATTERN}\Z")
+    members = list_members(volumes.where(_is_bundle()), Unpacking(read_documents=False), only=days)
+    return with_origin(members.where(F.col("kind") == "document"))
+
+
+def archive_period(name: Column) -> Column:
+    """The day or month that a daily or monthly archive of this name covers; else null."""
+    day = non_empty(F.regexp_extract(name, rf"(?i){_DAILY_PATTERN}\z", 1))
+    month = F.find_in_set(F.regexp_extract(name, _MONTHLY_PATTERN, 1), F.lit(",".join(MONTH_NAMES)))
+    year = F.regexp_extract(name, _MONTHLY_PATTERN, 2)
+    return F.coalesce(day, F.when(month > 0, F.format_string("%s-%02d", year, month)))
+
+
 def with_origin(documents: DataFrame) -> DataFrame:
     """Give unpacked documents the `run_code` of their archive: its day, or its month.
 
     A year bundle holds daily archives. Its documents get that day, and `bundle::member` as `zip_url`.
     """
     name = F.when(_is_bundle(), F.col("top_member")).otherwise(archive_name())
-    day = non_empty(F.regexp_extract(name, rf"(?i){_DAILY_PATTERN}\z", 1))
-    month = F.find_in_set(F.regexp_extract(name, _MONTHLY_PATTERN, 1), F.lit(",".join(MONTH_NAMES)))
-    month = F.when(month > 0, F.format_string("%s-%02d", F.regexp_extract(name, _MONTHLY_PATTERN, 2), month))
     url = F.when(_is_bundle(), F.concat_ws("::", "zip_url", "top_member")).otherwise(F.col("zip_url"))
-    return documents.withColumns({"run_code": F.coalesce(day, month), "zip_url": url}).drop("top_member")
+    named = documents.withColumns({"source_name": name, "zip_url": url})
+    return named.withColumn("run_code", archive_period(F.col("source_name"))).drop("source_name", "top_member")
 
 
 def _anywhere(period_code: str, name: str) -> Source:

@@ -7,7 +7,9 @@ scans its documents for the two fact elements and hands everything else back to
 import codecs
 import html
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,8 +35,12 @@ _DECLARED_ENCODING = re.compile(rb"""<(?:\?xml[^<>]*?encoding|meta[^<>]*?charset
 _COMMENT = r"!--.*?(?:-->|\Z)"
 _CDATA = r"!\[CDATA\[(.*?)(?:\]\]>|\Z)"
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+_FACT_NAME = r"(?P<element>(?:[^\s<>:/!]++:)?+non(?P<kind>fraction|numeric))(?=[\s/>])"
+# Most facts hold plain text, and are matched whole in one step. A tag may also be cut off by the document's end.
+_AFTER_ATTRIBUTES = r"(?:(?<!/)>(?P<plain>[^<]*+)</(?P=element)>|(?P<complete>>)|\Z)"
 _FACT_TAG = re.compile(
-    rf"<(?:(/?+)(?:[^\s<>:/!]++:)?+non(fraction|numeric)(?=[\s/>])({_ATTRIBUTES})>|{_COMMENT}|{_CDATA})",
+    rf"<(?:{_FACT_NAME}(?P<attributes>{_ATTRIBUTES}){_AFTER_ATTRIBUTES}"
+    rf"|/(?:[^\s<>:]++:)?+non(?P<closes>fraction|numeric)\s*+>|{_COMMENT}|{_CDATA})",
     re.I | re.S | re.A,
 )
 _ANY_MARKUP = re.compile(rf"<(?:{_COMMENT}|{_CDATA}|[A-Za-z/!?]{_ATTRIBUTES}>?|\Z)", re.S)
@@ -57,13 +63,15 @@ class FactReading:
 
 def with_facts(documents: DataFrame, reading: FactReading = FactReading()) -> DataFrame:
     """Replace `doc_bytes` by the list of the document's `facts` and, if it failed, its `parse_error`."""
-    names = ["fact_tag", "concept", "fact_text", *(_QUALIFIERS if reading.with_qualifiers else ())]
+    names = ["fact_tag", "concept", *(_QUALIFIERS if reading.with_qualifiers else ()), "fact_text"]
     facts_type = ArrayType(struct_of(**dict.fromkeys(names, TEXT)))
     arrow_type = to_arrow_type(facts_type)
 
     def task(batches):
+        # Filing software writes the same start tags over and over.
+        describe = lru_cache(maxsize=1 << 14)(partial(_describe, reading))
         for batch in batches:
-            results = [_read_or_fail(content.as_py(), reading) for content in batch["doc_bytes"]]
+            results = [_read_or_fail(content.as_py(), describe, reading) for content in batch["doc_bytes"]]
             yield (
                 batch.drop_columns("doc_bytes")
                 .append_column("facts", pa.array([facts for facts, _ in results], arrow_type))
@@ -87,11 +95,13 @@ def extract_facts(
     return facts.select(*kept, (F.col("index") + 1).alias("fact_ord"), "fact.*")
 
 
-def _read_or_fail(content: bytes | None, reading: FactReading) -> tuple[list[tuple], str | None]:
+def _read_or_fail(content: bytes | None, describe: Callable, reading: FactReading) -> tuple[list[tuple], str | None]:
+    """A document's facts, and the error if it has none because it could not be read."""
     if content is None:
         return [], "MissingContent: the document has no bytes"
     try:
-        return _read_facts(_decode(content), reading), None
+        elements = ((describe(kind, attributes), inner) for kind, attributes, inner in _elements(_decode(content)))
+        return [(*description, _text_of(inner, reading)) for description, inner in elements if description], None
     except ValueError as error:
         return [], f"{type(error).__name__}: {error}"
 
@@ -112,32 +122,30 @@ def _decode(content: bytes) -> str:
     return content.decode("utf-8", "replace")
 
 
-def _read_facts(markup: str, reading: FactReading) -> list[tuple]:
-    starts, ends, open_starts = [], {}, {"fraction": [], "numeric": []}
+def _elements(markup: str) -> list[list[str]]:
+    """The kind, attributes and inner markup of each fact element, in the order in which they start."""
+    elements, unclosed = [], {"fraction": [], "numeric": []}
     for tag in _FACT_TAG.finditer(markup):
-        closing, kind, attributes, _ = tag.groups()
-        if kind is None:
-            continue
-        kind = kind.lower()
-        if closing:
-            if open_starts[kind]:
-                ends[open_starts[kind].pop()] = tag.start()
-            continue
-        starts.append((kind, attributes.removesuffix("/"), tag.end()))
-        if attributes.endswith("/"):
-            ends[tag.end()] = tag.end()
-        else:
-            open_starts[kind].append(tag.end())
-
-    facts = []
-    for kind, attributes, start in starts:
-        values = {name.lower(): a or b or c for name, a, b, c in reversed(_ATTRIBUTE.findall(attributes))}
-        if concept := next(filter(None, map(values.get, reading.concept_attributes)), None):
-            fact_tag = "nonFraction" if kind == "fraction" else "nonNumeric"
-            text = _text_of(markup[start : ends.get(start)], reading)
-            qualifiers = map(values.get, _QUALIFIERS.values()) if reading.with_qualifiers else ()
-            facts.append((fact_tag, html.unescape(concept), text, *qualifiers))
-    return facts
+        _, kind, attributes, plain, complete, closes, _ = tag.groups()
+        if plain is not None or complete:
+            elements.append([kind, attributes, plain or ""])
+            if complete and not attributes.endswith("/"):
+                unclosed[kind.lower()].append((elements[-1], tag.end()))
+        elif closes and unclosed[closes.lower()]:
+            element, start = unclosed[closes.lower()].pop()
+            element[-1] = markup[start : tag.start()]
+    for element, start in unclosed["fraction"] + unclosed["numeric"]:
+        element[-1] = markup[start:]
+    return elements
+
+
+def _describe(reading: FactReading, kind: str, attributes: str) -> tuple | None:
+    """What a start tag says about its fact: tag, concept and qualifiers. None if it names no concept."""
+    pairs = reversed(_ATTRIBUTE.findall(attributes.removesuffix("/")))
+    values = {name.lower(): html.unescape("".join(value)) for name, *value in pairs}
+    concept = next(filter(None, map(values.get, reading.concept_attributes)), None)
+    qualifiers = map(values.get, _QUALIFIERS.values()) if reading.with_qualifiers else ()
+    return (f"non{kind.capitalize()}", concept, *qualifiers) if concept else None
 
 
 def _text_of(inner: str, reading: FactReading) -> str:

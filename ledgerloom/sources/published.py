@@ -1,10 +1,31 @@
 """Published Parquet files: which table and half-year each belongs to, and reading them as one table."""
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
+from ledgerloom import schemas
+from ledgerloom.functions.dates import parse_utc_timestamp
 from ledgerloom.functions.text import non_empty
+from ledgerloom.operators.frames import conformed, empty_frame, local_frame, union_all
 from ledgerloom.operators.ranking import keep_first
+from ledgerloom.operators.skew import skew_join
+from ledgerloom.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, struct_of, widened
+from ledgerloom.storage import files
+
+# Published files use these column names for what the warehouse calls otherwise.
+PUBLISHED_NAMES = {
+    "companies_house_registered_number": "registered_number",
+    "date": "report_date",
+    "error": "parse_error",
+}
+PUBLISHED_TABLES = {"financials": schemas.FILINGS, "metadata": schemas.COMPANY_REGISTER}
+
+_MAX_ROWS_PER_FILE = 1 << 36
 
 # The two styles of label: `data-2024-H2-metadata` and `Financials 2023 H1`.
 _KIND = "(financials?|metadata)"
@@ -45,3 +66,63 @@ def classify_assets(assets: DataFrame) -> DataFrame:
     label = F.coalesce(non_empty(F.col("tag_name")), "release_title")
     placed = with_table_and_half(first_listed, label, F.col("download_url"))
     return placed.select("download_url", "asset_id", "table_kind", "store_year", "store_half")
+
+
+def list_published(spark: SparkSession, folder: str) -> DataFrame:
+    """The Parquet files under `folder`, each placed by the name of the folder that it lies in."""
+    urls = [url for url, size in files.list_files(spark, folder, ".parquet") if size]
+    listing = local_frame(spark, enumerate(urls), struct_of(file_no=LONG, url=TEXT))
+    below_root = F.substr("url", F.lit(len(files.qualified(spark, folder)) + 1))
+    return with_table_and_half(listing, F.split_part(below_root, F.lit("/"), F.lit(-2)), below_root)
+
+
+def read_published(listing: DataFrame, table_kind: str) -> DataFrame:
+    """The listed files of one kind as one table, numbered in the order of the files and their rows.
+
+    The files come from writers that inferred types anew each time, so Spark cannot merge their
+    schemas: a column without values has no type there. Files of one layout are therefore read
+    together, and each layout is conformed on its own. The half-year is null where no label gave one.
+    """
+    spark, declared = listing.sparkSession, PUBLISHED_TABLES[table_kind]
+    listing = listing.where(F.col("table_kind") == table_kind).drop("table_kind")
+    urls_by_layout = defaultdict(list)
+    for url, layout in listing.select("url").mapInArrow(_read_layouts, "url string, layout binary").collect():
+        urls_by_layout[bytes(layout)].append(url)
+
+    parts = [empty_frame(spark, declared)]
+    for layout, urls in urls_by_layout.items():
+        typed = [name for name in pa.ipc.read_schema(pa.py_buffer(layout)).names if name not in listing.columns]
+        rows = spark.read.parquet(*urls).select(
+            *typed,
+            F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("url"),
+            "_metadata.row_index",
+        )
+        sequence = F.col("file_no") * _MAX_ROWS_PER_FILE + F.col("row_index")
+        rows = skew_join(rows, listing, ["url"]).withColumn(declared.names[0], sequence)
+        parts.append(_in_declared_types(rows.drop("url", "file_no", "row_index"), declared))
+    return union_all(parts)
+
+
+def _read_layouts(batches):
+    """Each file's columns that have a type, read from its footer."""
+    for batch in batches:
+        layouts = []
+        for url in batch["url"].to_pylist():
+            with files.open_file(url) as content:
+                fields = pq.read_schema(content)
+            typed = [field for field in fields if not pa.types.is_null(getattr(field.type, "value_type", field.type))]
+            layouts.append(pa.schema(typed).serialize().to_pybytes())
+        yield batch.append_column("layout", pa.array(layouts, pa.binary()))
+
+
+def _in_declared_types(rows: DataFrame, declared: StructType) -> DataFrame:
+    rows = rows.withColumnsRenamed(PUBLISHED_NAMES)
+    for field in declared:
+        if field.name in rows.columns and rows.schema[field.name].dataType == TEXT:
+            text = F.col(field.name)
+            if isinstance(field.dataType, ArrayType):
+                rows = rows.withColumn(field.name, F.when(text.isNotNull(), F.array(text)))
+            elif field.dataType == TIMESTAMP:
+                rows = rows.withColumn(field.name, parse_utc_timestamp(text))
+    amounts = struct_of(**{name: DOUBLE for name in schemas.PROFIT_AND_LOSS_AMOUNTS if name in rows.columns})
+    return conformed(rows, widened(widened(declared, amounts), rows.schema))

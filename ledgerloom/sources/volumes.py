@@ -11,12 +11,9 @@ import lzma
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 from typing import IO
-from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,25 +24,17 @@ from ledgerloom.operators.sizing import shuffle_partitions
 from ledgerloom.schemas import LONG, TEXT, struct_of
 from ledgerloom.storage import files
 
-# What `zipfile` raises for damaged, encrypted or unsupported content. A failure of the storage
-# itself is not among them: it fails the task, which Spark then retries.
-DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError, OverflowError)
+# What `zipfile` raises for damaged, encrypted or unsupported content. A `StorageError` is not among
+# them: it fails the task, which Spark then retries.
+DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, EOFError, RuntimeError, ValueError, OverflowError)
 
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 16 << 20
 
 
 def landed_volumes(spark: SparkSession, folder: str) -> DataFrame:
-    """The ZIP files at any depth under `folder`, including the empty ones that Spark's listing skips."""
-    root = files.qualified(spark, folder)
-    system, base = _resolve(root)
-    listing = system.get_file_info(pyarrow.fs.FileSelector(base, recursive=True))
-    volumes = [
-        (root + entry.path.removeprefix(base), entry.size)
-        for entry in listing
-        if entry.is_file and entry.path.lower().endswith(".zip")
-    ]
-    return local_frame(spark, volumes, struct_of(zip_url=TEXT, zip_length=LONG))
+    """The ZIP files at any depth under `folder`."""
+    return local_frame(spark, files.list_files(spark, folder, ".zip"), struct_of(zip_url=TEXT, zip_length=LONG))
 
 
 def stream_landed_volumes(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -114,19 +103,8 @@ def open_zip(content: IO[bytes]) -> zipfile.ZipFile | None:
         return None
 
 
-@contextmanager
-def _open_volume(volume: dict) -> Iterator[IO[bytes]]:
-    if "zip_bytes" in volume:
-        yield io.BytesIO(volume["zip_bytes"])
-        return
-    system, path = _resolve(volume["zip_url"])
-    with io.BufferedReader(system.open_input_file(path), buffer_size=1 << 20) as content:
-        yield content
-
-
-def _resolve(url: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The Arrow file system and path of a URL as Hadoop spells it."""
-    return pyarrow.fs.FileSystem.from_uri(quote(url.replace("s3a://", "s3://", 1), safe=":/@"))
+def _open_volume(volume: dict) -> IO[bytes]:
+    return io.BytesIO(volume["zip_bytes"]) if "zip_bytes" in volume else files.open_file(volume["zip_url"])
 
 
 def _bounded_batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:

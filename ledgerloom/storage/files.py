@@ -1,8 +1,17 @@
-"""File-system calls through Hadoop, so that they work on every path that Spark can read."""
+"""File-system calls on the paths that Spark reads: through Hadoop or, where a task needs them, Arrow."""
 
+import io
+from typing import IO
+from urllib.parse import quote
+
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
+class StorageError(Exception):
+    """A read that the storage failed. It is no `OSError`, which ZIP readers take for damaged content."""
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as Hadoop's own type."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -22,9 +31,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match `pattern`."""
+    """The paths that match `pattern`, the most recently changed first."""
     system, location = locate(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+    matches = sorted(system.globStatus(location) or (), key=lambda status: -status.getModificationTime())
+    return [status.getPath().toString() for status in matches]
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -33,3 +43,58 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     system.mkdirs(destination.getParent())
     if not system.rename(locate(spark, source)[1], destination):
         raise OSError(f"could not move {source} to {target}")
+
+
+def list_files(spark: SparkSession, folder: str, suffix: str) -> list[tuple[str, int]]:
+    """The sorted URLs and sizes of the files under `folder`, also the empty ones that Spark's scans skip."""
+    root = qualified(spark, folder)
+    system, base = _resolve(root)
+    return sorted(
+        (root + entry.path.removeprefix(base), entry.size)
+        for entry in system.get_file_info(pyarrow.fs.FileSelector(base, recursive=True))
+        if entry.is_file and entry.path.lower().endswith(suffix)
+    )
+
+
+def open_file(url: str) -> IO[bytes]:
+    """A file for random access from Python; this needs no session, so tasks can call it."""
+    system, path = _resolve(url)
+    return io.BufferedReader(_RandomAccess(system.open_input_file(path)), buffer_size=1 << 20)
+
+
+class _RandomAccess(io.RawIOBase):
+    """An Arrow file in which a seek to a nonsense offset is harmless and only failed reads are errors."""
+
+    def __init__(self, file: pyarrow.NativeFile):
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        if whence == io.SEEK_SET and offset < 0:
+            raise ValueError(f"negative offset {offset}")
+        origin = {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self._size}[whence]
+        self._position = min(max(origin + offset, 0), self._size)
+        return self._position
+
+    def readinto(self, buffer) -> int:
+        try:
+            data = self._file.read_at(min(len(buffer), self._size - self._position), self._position)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
+
+
+def _resolve(url: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The Arrow file system and path of a URL as Hadoop spells it."""
+    return pyarrow.fs.FileSystem.from_uri(quote(url.replace("s3a://", "s3://", 1), safe=":/@"))

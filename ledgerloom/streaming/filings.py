@@ -15,10 +15,11 @@ from ledgerloom.operators.frames import conformed
 from ledgerloom.schemas import FILINGS, LONG, STORED_FILINGS, TEXT, amount_columns, struct_of
 from ledgerloom.sources.archives import unpack_documents
 from ledgerloom.sources.catalogue import is_daily_volume, with_origin
+from ledgerloom.storage.append_only import AppendOnlyTable
 from ledgerloom.storage.batch_table import BatchTable
-from ledgerloom.storage.scratch import staged
+from ledgerloom.storage.scratch import materialize, staged
 from ledgerloom.storage.warehouse import Warehouse
-from ledgerloom.streaming.runner import catch_up, maintain_table
+from ledgerloom.streaming.runner import catch_up
 
 ALERTS = struct_of(
     request_id=LONG, arrival_seq=LONG, company_key=TEXT, entity_current_legal_name=TEXT, filing_date=DateType()
@@ -40,8 +41,15 @@ def ingest_daily_archives(volumes: DataFrame, concept_map: DataFrame, warehouse:
 
 def queue_new_numbers(incoming: DataFrame, seen_ids: DataFrame, folder: str) -> DataFrame:
     """Append each company number to a work list when it first arrives, unless already seen; return the list."""
-    numbers = incoming.select("registered_number").dropna().dropDuplicates()
-    return maintain_table(without_seen(numbers, seen_ids), folder)
+    numbers = incoming.select("registered_number").dropna()
+    worklist = AppendOnlyTable(incoming.sparkSession, f"{folder}/table", numbers.schema, "registered_number")
+
+    # The list is its own state. A streaming `dropDuplicates` would send all rows of a hot number to one task.
+    def save(batch, _batch_id):
+        worklist.add(without_seen(batch.distinct(), seen_ids))
+
+    catch_up(numbers, save, f"{folder}/checkpoint")
+    return worklist.read()
 
 
 def track_latest_filings(incoming: DataFrame, stored: DataFrame, folder: str) -> DataFrame:
@@ -80,7 +88,7 @@ def raise_search_alerts(incoming: DataFrame, register: DataFrame, requests: Data
     A filing that is delivered again raises nothing more.
     """
     searches = list(search.saved_searches(requests, amount_columns(FILINGS)))
-    companies = search.searchable_companies(register)
+    companies = materialize(search.searchable_companies(register), "companies")
     table = BatchTable(incoming.sparkSession, f"{folder}/table", ALERTS)
 
     def save(batch, batch_id):

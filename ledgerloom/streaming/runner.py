@@ -31,8 +31,8 @@ def catch_up(
     query.awaitTermination()
 
 
-def maintain_table(stream: DataFrame, folder: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Catch the table in `folder` up with a stream of new rows or, with `keys`, of updates; return it."""
+def maintain_table(stream: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
+    """Catch the table in `folder` up with a streaming aggregate whose rows are identified by `keys`; return it."""
     table = BatchTable(stream.sparkSession, f"{folder}/table", stream.schema, keys)
-    catch_up(stream, table.write, f"{folder}/checkpoint", "update" if keys else "append")
+    catch_up(stream, table.write, f"{folder}/checkpoint", "update")
     return table.read()

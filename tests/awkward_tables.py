@@ -27,7 +27,18 @@ DATES = [
 NAMES = [
     *("Acme Tools Ltd", "ACME TOOLS LIMITED", "Acme-Tools, plc", "Acme Tool Limited", "CAFÉ ÖRN LTD", "Café Örn"),
     *("100% Estates Ltd", "A\\B e_tates LLP", "Northern Lights Holdings Ltd", "Northern Light Holdings Limited"),
-    *("Northern Lights Holding", "LTD", "AB Ltd", "ABC", "abc plc", "a.*z \U0001d538 limited", "Two\nLines", "", " ", None),
+    *(
+        "Northern Lights Holding",
+        "LTD",
+        "AB Ltd",
+        "ABC",
+        "abc plc",
+        "a.*z \U0001d538 limited",
+        "Two\nLines",
+        "",
+        " ",
+        None,
+    ),
 ]
 STATUSES = ["active"] * 5 + ["Active", "Dissolved", "liquidation", "Administration", "", None]
 TYPES = ["ltd", "ltd", "plc", "Private Limited Company", "", None]
@@ -35,7 +46,21 @@ CODES = ["10110", "33200 - Fitting", " 62020", "6202", "3511", "04000", "620201"
 FIGURES = [None, None, 0.0, -0.01, 1.0, 2.5, -40000.0, 50000.0, 99999.99, 100000.0, 250000.0, 1e6]
 TEXTS = [
     *("1,234", "£1,234.50", "(500)", "(-5)", "£(5)", "(0)", "-0", "1e3", "-", "1.2.3", ".5", "5.", "5-", "1 000"),
-    *(" (7)\n", "\xa012", "nil", "NaN", "-inf", "1_0", "1__0", "1d", "", "\xa0", 'a "b"\n\tc', "\U0001d538" * 130, None),
+    *(
+        " (7)\n",
+        "\xa012",
+        "nil",
+        "NaN",
+        "-inf",
+        "1_0",
+        "1__0",
+        "1d",
+        "",
+        "\xa0",
+        'a "b"\n\tc',
+        "\U0001d538" * 130,
+        None,
+    ),
 ]
 CONCEPT_LISTS = {
     ("company_id", "default"): ["bus:Number", "old:Number"],
@@ -62,7 +87,7 @@ ARCHIVE_NAMES = [
     "archive/Accounts_Monthly_Data-March2009.zip",
 ]
 SNAPSHOT_HEADERS = [
-    "﻿CompanyName, CompanyNumber,CompanyCategory,CompanyStatus,IncorporationDate,SICCode.SicText_1",
+    "\ufeffCompanyName, CompanyNumber,CompanyCategory,CompanyStatus,IncorporationDate,SICCode.SicText_1",
     "COMPANY NUMBER,company_status,Company Type,CompanyStatus,REGADDRESS_POSTCODE,SICCode.SicText_2,SICCode.SicText_1",
     "CompanyNumber,CompanyType,CompanyCategory,RegAddress.PostTown,CompanyName",
 ]
@@ -79,7 +104,10 @@ REQUESTS = [
     *({"number_text": text, "latest_only": False} for text in (" 9999-9999", "sc 100003", "none")),
     {"number_text": "0099999999"},
     *({"sic_text": text} for text in ("6202", "62 ;33200,\xa062020", ",")),
-    *({"sic_section": text, "sic_text": codes} for text, codes in (("C", None), ("J", "10110"), ("(any)", ""), ("c", ""))),
+    *(
+        {"sic_section": text, "sic_text": codes}
+        for text, codes in (("C", None), ("J", "10110"), ("(any)", ""), ("c", ""))
+    ),
     {"company_type": "ltd", "company_status": "active"},
     {"company_type": "(any)", "date_from": "2024-03-31", "date_to": "2024-06-30"},
     *({"date_to": text} for text in ("2024-02-30", " 2024-03-31", "2024-03-31\n")),
@@ -142,7 +170,9 @@ class Draw(random.Random):
     def number(self):
         if self.one_in(3):
             return HOT_NUMBER
-        return self.choice(JUNK_NUMBERS) if self.one_in(8) else self.choice(SPELLINGS).format(100000 + self.randrange(70))
+        return self.choice(JUNK_NUMBERS) if self.one_in(8) else self.choice(SPELLINGS).format(
+            100000 + self.randrange(70)
+        )
 
     def moment(self):
         start = self.choice([datetime(2024, 3, 31, 23, tzinfo=UTC), datetime(2024, 12, 31, 23, tzinfo=UTC)])
@@ -158,7 +188,9 @@ class Draw(random.Random):
             "zip_url": "https://bulk.example/gone.zip",
             "entity_current_legal_name": self.choice(NAMES),
             "parse_error": "ValueError: made up" if self.one_in(15) else None,
-            **{name: self.choice(DATES) for name in ("balance_sheet_date", "period_start", "period_end", "report_date")},
+            **{
+                name: self.choice(DATES) for name in ("balance_sheet_date", "period_start", "period_end", "report_date")
+            },
             **{name: self.choice(FIGURES) for name in AMOUNTS},
         }
 
@@ -182,12 +214,16 @@ class Draw(random.Random):
             ("entity_current_legal_name", "company_name"): lambda: self.choice(NAMES),
             ("company_type", "companycategory"): lambda: self.choice(TYPES),
             ("company_status", "companystatus"): lambda: self.choice(STATUSES),
-            ("incorporation_date", "incorporationdate", "date_of_creation"): lambda: self.choice([*DATES, "1.1.05"] * 2),
+            (
+                "incorporation_date", "incorporationdate", "date_of_creation"
+            ): lambda: self.choice([*DATES, "1.1.05"] * 2),
             ("registered_office_post_town", "registered_office_locality"): lambda: self.choice(["Alby", "", None]),
         }
         row = {self.choice(columns): value() for columns, value in values.items() for _ in range(2)}
         if self.one_in(2):
-            row.update(entity_current_legal_name="Steady Limited", company_status="active", incorporation_date="1/1/2010")
+            row.update(
+                entity_current_legal_name="Steady Limited", company_status="active", incorporation_date="1/1/2010"
+            )
         return {
             **row,
             "entry_seq": seq,
@@ -306,17 +342,23 @@ class Draw(random.Random):
             "company_status": self.choice(STATUSES),
             "date_of_creation": self.choice(DATES),
             "sic_codes": self.choice([self.some(CODES, 3), None]),
-            "registered_office_address": self.choice([{"postal_code": "", "locality": "Byby"}, {"postal_code": "Y1"}, None]),
+            "registered_office_address": self.choice(
+                [{"postal_code": "", "locality": "Byby"}, {"postal_code": "Y1"}, None]
+            ),
         }
         return {name: value for name, value in fields.items() if not self.one_in(8)}
 
     def response(self, response_id):
         number = self.number() or "n/a"
         endpoint = self.choice(["profile", "search", "officers"])
-        officers = [{"name": self.choice([f"OFFICER, No{self.randrange(150)}"] * 9 + [" ", "", None])} for _ in range(100)]
+        officers = [
+            {"name": self.choice([f"OFFICER, No{self.randrange(150)}"] * 9 + [" ", "", None])} for _ in range(100)
+        ]
         body = {
             "profile": {**self.company_json(number), **({"sic_codes": "62020"} if self.one_in(8) else {})},
-            "search": {"items": [self.company_json(self.choice([number, number[1:], self.number()])) for _ in range(3)]},
+            "search": {
+                "items": [self.company_json(self.choice([number, number[1:], self.number()])) for _ in range(3)]
+            },
             "officers": self.choice([{"items": officers}] * 8 + [{"items": officers[:3]}, {"items": None}, {}]),
         }[endpoint]
         text = json.dumps(body)
@@ -324,10 +366,14 @@ class Draw(random.Random):
             "response_id": response_id,
             "endpoint": endpoint,
             "requested_id": number,
-            "start_index": self.choice([0, 0, 0, 100, 100, 200, 300, 400, 500, 50, None]) if endpoint == "officers" else None,
+            "start_index": self.choice(
+                [0, 0, 0, 100, 100, 200, 300, 400, 500, 50, None]
+            ) if endpoint == "officers" else None,
             "http_status": self.choice([200] * 12 + [404, 429, 503, None]),
             "fetched_at": self.moment(),
-            "body_text": self.choice([text] * 24 + [f"\n {text} ", text[:-1], f"[{text}]", text * 2, f"{text},{{}}", "", None]),
+            "body_text": self.choice(
+                [text] * 24 + [f"\n {text} ", text[:-1], f"[{text}]", text * 2, f"{text},{{}}", "", None]
+            ),
         }
 
     def asset(self, asset_id):

@@ -111,7 +111,9 @@ def facts(content, attributes=("name", "concept")):
     parser = FactParser()
     parser.feed(content.decode("utf-16" if is_wide else declared[1].decode() if declared else "utf-8", "replace"))
     parser.close()
-    named = [(tag, [given[name] for name in attributes if given.get(name)], text) for tag, given, text in parser.elements]
+    named = [
+        (tag, [given[name] for name in attributes if given.get(name)], text) for tag, given, text in parser.elements
+    ]
     return [(tag, names[0], "".join(text).strip()) for tag, names, text in named if names]
 
 
@@ -159,7 +161,8 @@ def chosen_volumes(volumes):
         period, found = next((option for option in options if option[1]), (None, []))
         for volume in found:
             url = volume["zip_url"]
-            yield job, period, "bundle" if "JanuaryTo" in url else "archive" if "/archive/" in url else "primary", volume
+            place = "bundle" if "JanuaryTo" in url else "archive" if "/archive/" in url else "primary"
+            yield job, period, place, volume
 
 
 def archives_for(volumes, job, periods=None):

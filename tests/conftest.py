@@ -7,8 +7,8 @@ import pytest
 
 from ledgerloom.session import build_session
 from ledgerloom.storage.warehouse import Warehouse
-from tests.awkward_tables import write_tables
-from tests.support import session_settings
+from tests.awkward_tables import concept_map_rows, write_tables
+from tests.support import session_settings, table
 
 
 def pytest_addoption(parser):
@@ -37,8 +37,6 @@ def spark(tmp_path_factory):
     }
     session = build_session("ledgerloom-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    if session.conf.get("spark.checkpoint.dir", None) is None:
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
     return session
 
 
@@ -77,3 +75,8 @@ def large_inputs(spark):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def concept_map(spark):
+    return table(spark, "concept_map", concept_map_rows())

@@ -111,6 +111,18 @@ def zip_of(*members, compression=zipfile.ZIP_DEFLATED):
     return buffer.getvalue()
 
 
+def accounts(number=None, day=None, assets=None):
+    """A small document of accounts, tagged with the concepts of the awkward tables' map."""
+    facts = {"bus:Number": number, "bus:Date": day, "core:Assets": assets}
+    tags = (f'<ix:nonNumeric name="{name}">{text}</ix:nonNumeric>' for name, text in facts.items() if text is not None)
+    return f"<html>{''.join(tags)}</html>"
+
+
+def accounts_zip(*filings):
+    """A ZIP of one document for each (number, day, assets)."""
+    return zip_of(*((f"{place}.html", accounts(*filing)) for place, filing in enumerate(filings)))
+
+
 def volumes_of(spark, contents):
     """A table of volumes from paths like `v1/archive/name.zip` and their bytes."""
     rows = [{"zip_url": f"https://bulk.example/{path}", "zip_bytes": content} for path, content in contents.items()]

@@ -1,6 +1,7 @@
 """The queries that read ZIP files, markup or CSV return what their brute-force versions return."""
 
 import hashlib
+import re
 from collections import Counter, defaultdict
 from datetime import UTC, date, datetime
 
@@ -52,6 +53,17 @@ def test_archive_members(spark, data_dir):
     check(archives.archive_members(spark, data_dir), expected)
 
 
+def test_bundle_documents(spark, data_dir):
+    expected = [
+        {"run_code": day[2], "zip_url": f"{volume['zip_url']}::{day[1]}", "member_path": path, "size_bytes": len(data)}
+        for volume in read_rows(data_dir, "account_archives")
+        if "JanuaryToDecember" in volume["zip_url"]
+        for path, data in slow.documents(volume["zip_bytes"])
+        if (day := re.match(r"([^:]*accounts_bulk_data-(\d{4}-\d\d-\d\d)\.zip)::", path, re.IGNORECASE))
+    ]
+    check(archives.bundle_documents(spark, data_dir), expected)
+
+
 def test_validate_archives(spark, data_dir):
     expected = []
     for volume in read_rows(data_dir, "account_archives"):
