@@ -12,6 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.sizing import shuffle_partitions
 from ledgerloom.operators.skew import skew_join
 from ledgerloom.storage.scratch import materialize
 
@@ -64,13 +65,9 @@ def _similar_texts(sets: DataFrame, threshold: Fraction) -> DataFrame:
     larger = _signatures(sets, F.explode(partner_lengths), size - _ceil_of(size, threshold), "b")
 
     candidates = (
-        skew_join(larger, smaller.hint("shuffle_hash"), ["signature"])
+        skew_join(larger, smaller, ["signature"])
         .where(F.col("size_a") >= _ceil_of(F.col("size_b"), threshold))
-        .where(
-            (F.col("size_a") < F.col("size_b")) | (
-                (F.col("size_a") == F.col("size_b")) & (F.col("text_a") < F.col("text_b"))
-            )
-        )
+        .where(F.struct("size_a", "text_a") < F.struct("size_b", "text_b"))
         .select("text_a", "text_b")
         .distinct()
     )
@@ -101,18 +98,20 @@ def _holder_pairs(text_pairs: DataFrame, items: DataFrame, sets: DataFrame) -> D
     """Turn pairs of texts into pairs of their holders, one pair of blocks at a time."""
 
     def blocks(holders):
-        return F.ceil(F.col(holders) / _BLOCK_SIZE)
+        return F.coalesce(F.ceil(F.col(holders) / _BLOCK_SIZE), F.lit(1))
 
-    blocked = skew_join(items, sets.where(F.col("holders") > _BLOCK_SIZE).select("text", "holders"), ["text"], "left")
-    blocked = blocked.select(
-        "text", F.coalesce(F.pmod(F.xxhash64("id"), blocks("holders")), F.lit(0)).alias("block"), "id"
+    common_texts = sets.where(F.col("holders") > _BLOCK_SIZE).select("text", "holders")
+    members = (
+        skew_join(items, common_texts, ["text"], "left")
+        .groupBy("text", F.pmod(F.xxhash64("id"), blocks("holders")).alias("block"))
+        .agg(F.collect_list("id").alias("ids"))
     )
-    members = blocked.groupBy("text", "block").agg(F.collect_list("id").alias("ids"))
     pairs = text_pairs
     for side in "ab":
         pairs = pairs.withColumn(f"block_{side}", F.explode(F.sequence(F.lit(0), blocks(f"holders_{side}") - 1)))
-    for side in "ab":
         pairs = pairs.join(_suffixed(members, side), [f"text_{side}", f"block_{side}"])
+        # These few rows grow into very many, so they are dealt out by number rather than by size.
+        pairs = pairs.repartition(shuffle_partitions(pairs), *pairs.drop("ids_a", "ids_b").columns)
     pairs = pairs.withColumn("a", F.explode("ids_a")).withColumn("b", F.explode("ids_b"))
     once = (F.col("text_a") != F.col("text_b")) | (F.col("a") < F.col("b"))
     return pairs.where(once).select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "similarity")
