@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.amounts import scaled_amount
 from ledgerloom.functions.dates import run_month
 from ledgerloom.operators.concepts import ALL_DOCUMENTS, documents_per_concept
-from ledgerloom.operators.facts import effective_map, fact_order, join_map, named_facts, winning_facts
+from ledgerloom.operators.facts import (
+    documents_are_small,
+    effective_map,
+    fact_order,
+    join_map,
+    named_facts,
+    winning_facts,
+)
 from ledgerloom.operators.skew import skew_join
 from ledgerloom.storage.scratch import materialize
 
@@ -23,22 +30,13 @@ def unmapped_concepts(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
     counts the documents in which mapping the concept would fill a field that is now empty.
     """
     mapping = effective_map(concept_map)
-    unmapped = F.when(F.col("field_name").isNull(), F.struct("concept", "fact_ord"))
-    documents = join_map(named_facts(facts), mapping, "left").groupBy("doc_id").agg(
-        F.collect_set("field_name").alias("fed_fields"), F.sort_array(F.collect_set(unmapped)).concept.alias("unmapped")
-    )
-    tagged = documents.select("*", F.posexplode_outer("unmapped").alias("index", "concept")).select(
-        "concept",
-        "fed_fields",
-        local_name("concept").alias("local_name"),
-        (~F.equal_null("concept", F.get("unmapped", F.col("index") - 1))).alias("first_in_document"),
-    )
     namesakes = mapping.groupBy(local_name("concept").alias("local_name")).agg(
         F.sort_array(F.collect_set("field_name")).alias("candidate_fields")
     )
+    uses = _unmapped_uses(facts, mapping).withColumn("local_name", local_name("concept"))
     would_gain = F.array_size(F.array_except("candidate_fields", "fed_fields")) > 0
-    counts = join_map(named_facts(tagged), namesakes, "left", "local_name").groupBy("concept", "local_name").agg(
-        F.count("*").alias("fact_count"),
+    counts = join_map(uses, namesakes, "left", "local_name").groupBy("concept", "local_name").agg(
+        F.sum("facts").alias("fact_count"),
         F.count_if("first_in_document").alias("doc_count"),
         F.count_if(F.col("first_in_document") & would_gain).alias("docs_to_gain"),
     )
@@ -121,3 +119,25 @@ def misread_amounts(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
         )
     )
     return amounts.where(F.col("displayed_amount") != F.col("corrected_amount"))
+
+
+def _unmapped_uses(facts: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Rows that each count some different `facts` of an unmapped concept, beside their document's `fed_fields`.
+
+    Exactly one row per document and concept is `first_in_document`.
+    """
+    labelled = join_map(named_facts(facts), mapping, "left")
+    is_unmapped = F.col("field_name").isNull()
+    fed_fields = F.collect_set("field_name").alias("fed_fields")
+    if not documents_are_small(facts):
+        uses = labelled.where(is_unmapped).groupBy("doc_id", "concept").agg(
+            F.count_distinct("fact_ord").alias("facts"), F.lit(True).alias("first_in_document")
+        )
+        return skew_join(uses, labelled.groupBy("doc_id").agg(fed_fields), ["doc_id"])
+
+    unmapped = F.sort_array(F.collect_set(F.when(is_unmapped, F.struct("concept", "fact_ord")))).concept
+    documents = labelled.groupBy("doc_id").agg(fed_fields, unmapped.alias("unmapped"))
+    is_first = ~F.equal_null("concept", F.get("unmapped", F.col("index") - 1))
+    return documents.select("*", F.posexplode("unmapped").alias("index", "concept")).select(
+        "concept", "fed_fields", F.lit(1).alias("facts"), is_first.alias("first_in_document")
+    )

@@ -26,7 +26,13 @@ SECTIONS = (
     ("Q", 86, 88, "Human health and social work activities"),
     ("R", 90, 93, "Arts, entertainment and recreation"),
     ("S", 94, 96, "Other service activities"),
-    ("T", 97, 98, "Activities of households as employers"),
+    (
+        "T",
+        97,
+        98,
+        "Activities of households as employers; undifferentiated goods- and services-producing activities"
+        " of households for own use",
+    ),
     ("U", 99, 99, "Activities of extraterritorial organisations and bodies"),
 )
 

@@ -36,7 +36,7 @@ def export_saved_searches(filings: DataFrame, register: DataFrame, requests: Dat
     """
     searches = list(searching.saved_searches(requests.where(F.col("row_cap") > 0), amount_columns(filings.schema)))
     limited = {bounds.column for _, search in searches for bounds in search.amounts}
-    companies = searching.searchable_companies(register)
+    companies = materialize(searching.searchable_companies(register), "companies")
 
     def candidates(latest_only):
         narrow = searching.candidate_filings(filings, latest_only).select(

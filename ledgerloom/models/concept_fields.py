@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.analytics.concept_upkeep import local_name
 from ledgerloom.functions.dates import parse_date
 from ledgerloom.functions.text import is_blank
-from ledgerloom.operators.facts import effective_map, join_map, named_facts
+from ledgerloom.operators.facts import FACTS_IN_MEMORY, effective_map, join_map, named_facts
 from ledgerloom.operators.ranking import keep_first
 from ledgerloom.operators.skew import skew_join
 from ledgerloom.storage.scratch import materialize
@@ -36,16 +36,13 @@ def suggest_fields(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
     # A trait has at most one row per entry of the map, so this join is linear in the unmapped traits.
     shared = join_map(unmapped, materialize(examples, "mapped-traits"), on="trait")
 
-    product = F.col("weight") * F.col("example_weight")
-    similarities = [
-        F.least(
-            F.sum(F.when(F.col("evidence") == kind, product).otherwise(0.0)), F.lit(1.0)
-        ).alias(f"{kind}_similarity")
-        for kind in EVIDENCE_WEIGHTS
-    ]
+    def similarity(kind):
+        product = F.when(F.col("evidence") == kind, F.col("weight") * F.col("example_weight")).otherwise(0.0)
+        return F.least(F.sum(product), F.lit(1.0)).alias(f"{kind}_similarity")
+
     score = sum(weight * F.col(f"{kind}_similarity") for kind, weight in EVIDENCE_WEIGHTS.items())
     scored = shared.groupBy("concept", F.col("field_name").alias("suggested_field"), "similar_concept")
-    scored = scored.agg(*similarities).withColumn("score", score)
+    scored = scored.agg(*map(similarity, EVIDENCE_WEIGHTS)).withColumn("score", score)
     best = keep_first(scored, ["concept"], [F.bround("score", 9).desc(), "suggested_field", "similar_concept"])
 
     sizes = unmapped.where(F.col("evidence") == "value").groupBy("concept").agg(F.sum("count").alias("fact_count"))
@@ -65,8 +62,10 @@ def _usage(facts: DataFrame) -> DataFrame:
         .otherwise(F.concat(F.lit("figure "), length))
     )
     in_order = F.sort_array(F.collect_set(F.struct("fact_ord", "concept", "shape")))
-    documents = named_facts(facts).withColumn("shape", shape).groupBy("doc_id").agg(in_order.alias("facts"))
-    each = documents.select("facts", F.posexplode_outer("facts").alias("index", "fact"))
+    # An enormous document is taken in stretches, each of which ends as a document does.
+    stretch = F.floor(F.col("fact_ord") / FACTS_IN_MEMORY)
+    stretches = named_facts(facts).withColumn("shape", shape).groupBy("doc_id", stretch).agg(in_order.alias("facts"))
+    each = stretches.select("facts", F.posexplode_outer("facts").alias("index", "fact"))
     next_concept = F.get("facts", F.col("index") + 1).concept
     return each.groupBy("fact.concept", "fact.shape", next_concept.alias("next_concept")).count()
 
@@ -80,14 +79,12 @@ def _trait_counts(usage: DataFrame) -> DataFrame:
         trait = F.concat(F.lit(f"{relation} "), local_name(other))
         return F.struct(F.col(concept).alias("concept"), F.lit("neighbour").alias("evidence"), trait.alias("trait"))
 
-    neighbours = adjacent.select(
-        F.inline(
-            F.array(beside("concept", "before", "next_concept"), beside("next_concept", "after", "concept"))
-        ), "count"
-    )
+    both_ways = F.array(beside("concept", "before", "next_concept"), beside("next_concept", "after", "concept"))
+    neighbours = adjacent.select(F.inline(both_ways), "count")
+
     words = F.regexp_extract_all(local_name("concept"), F.lit(_CAMEL_CASE_WORD), 0)
     # Pairs carry the order of words, which tells `NetAssets` from `NetCurrentAssets`.
-    pairs = F.transform("words", lambda word, index: F.format_string("%s %s", F.get("words", index - 1), word))
+    pairs = F.transform("words", lambda word, index: F.concat_ws(" ", F.get("words", index - 1), F.lit(">"), word))
     phrases = usage.select("concept").distinct().withColumn("words", words)
     names = phrases.withColumn("phrase", F.explode(F.concat("words", pairs))).select(
         "concept",

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.analytics.sectors import UNKNOWN_SECTION
-from ledgerloom.operators.filings import keyed_filings, load_order
+from ledgerloom.functions.identifiers import canonical_number, padded_number
+from ledgerloom.operators.filings import filing_key, keyed_filings, load_order
 from ledgerloom.operators.ranking import keep_last
 from ledgerloom.operators.register import main_sections
 from ledgerloom.operators.skew import skew_join
@@ -35,16 +36,18 @@ def score_filings(filings: DataFrame, register: DataFrame) -> DataFrame:
     scale attribute is ignored. A filing without any non-zero amount scores 0.
     """
     sizes = F.transform("amounts", lambda amount: F.when(F.abs(amount) < math.inf, F.log(F.abs(amount))))
+    # Companies that share a digit key must not share a history.
+    company = F.coalesce(filing_key(canonical_number), padded_number(F.col("company_key"))).alias("company")
+    loaded = F.struct(*load_order(filings)).alias("loaded")
     rows = keyed_filings(filings).select(
-        "filing_seq", "company_key", "filing_date", F.struct(*load_order(filings)).alias("loaded"),
-        F.array(*AMOUNTS).alias("amounts"),
+        "filing_seq", "company_key", company, "filing_date", loaded, F.array(*AMOUNTS).alias("amounts")
     )
     rows = materialize(rows.hint("rebalance"), "filing-amounts").withColumn("sizes", sizes)
     companies = _company_norms(rows).join(main_sections(register), "company_key", "left")
     companies = materialize(companies.fillna({"sic_section": UNKNOWN_SECTION}), "company-norms")
     # One row per SIC section.
     sectors = F.broadcast(_sector_norms(companies))
-    compared = skew_join(rows, companies, ["company_key"]).join(sectors, "sic_section")
+    compared = skew_join(rows, companies, ["company", "company_key"]).join(sectors, "sic_section")
 
     def judged(size, index):
         own, sector = F.col("own")[index], F.col("sector")[index]
@@ -82,8 +85,8 @@ def score_filings(filings: DataFrame, register: DataFrame) -> DataFrame:
 def _company_norms(rows: DataFrame) -> DataFrame:
     """Per company, the list `own` of each amount's `usual` size and, given enough history, its `spread`."""
     # One row per company and date bounds a company's history by the calendar.
-    versions = keep_last(rows, ["company_key", "filing_date"], ["loaded"])
-    histories = versions.groupBy("company_key").agg(F.collect_list("sizes").alias("history"))
+    versions = keep_last(rows, ["company", "company_key", "filing_date"], ["loaded"])
+    histories = versions.groupBy("company", "company_key").agg(F.collect_list("sizes").alias("history"))
 
     def series(index):
         return F.sort_array(F.array_compact(F.transform("history", lambda sizes: sizes[index])))
@@ -94,7 +97,7 @@ def _company_norms(rows: DataFrame) -> DataFrame:
         return F.struct(_median(sizes).alias("usual"), F.when(F.size(sizes) >= _MIN_HISTORY, spread).alias("spread"))
 
     by_amount = F.transform(F.lit(list(range(len(AMOUNTS)))), series)
-    return histories.select("company_key", F.transform(by_amount, norm).alias("own"))
+    return histories.select("company", "company_key", F.transform(by_amount, norm).alias("own"))
 
 
 def _sector_norms(companies: DataFrame) -> DataFrame:

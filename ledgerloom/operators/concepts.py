@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import value_kind
 from ledgerloom.functions.dates import run_month
-from ledgerloom.functions.text import trimmed
-from ledgerloom.operators.facts import named_facts
+from ledgerloom.functions.text import non_empty, trimmed
+from ledgerloom.operators.facts import documents_are_small, named_facts
 from ledgerloom.operators.ranking import top_k
 
 SAMPLE_LENGTH = 120
@@ -44,10 +44,13 @@ def documents_per_concept(facts: DataFrame, per: Sequence[str] = ()) -> DataFram
 
     The concept `ALL_DOCUMENTS` counts every document of the group, whatever it tags.
     """
-    # One row per document crosses the shuffle, in place of one per document and concept.
-    documents = facts.groupBy("doc_id", *per).agg(F.collect_set("concept").alias("concepts"))
-    concepts = F.array_append(F.array_remove("concepts", ALL_DOCUMENTS), ALL_DOCUMENTS)
-    tagged = documents.select(F.explode(concepts).alias("concept"), *per)
+    if documents_are_small(facts):
+        # One row per document crosses the shuffle, in place of one per document and concept.
+        documents = facts.groupBy("doc_id", *per).agg(F.collect_set(non_empty(F.col("concept"))).alias("concepts"))
+        tagged = documents.select(F.explode(F.array_append("concepts", ALL_DOCUMENTS)).alias("concept"), *per)
+    else:
+        concepts = F.explode(F.array("concept", F.lit(ALL_DOCUMENTS))).alias("concept")
+        tagged = facts.select("doc_id", concepts, *per).dropna(subset="concept").distinct()
     return tagged.groupBy("concept", *per).agg(F.count("*").alias("doc_count"))
 
 

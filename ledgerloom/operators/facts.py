@@ -17,6 +17,8 @@ from ledgerloom.sources.markup import FactReading, extract_facts
 
 # A map of this size has tens of thousands of concepts; real ones have dozens.
 _MAX_BROADCAST_MAP_BYTES = 4 << 20
+# The most facts of one document that are ever gathered into one row.
+FACTS_IN_MEMORY = 100_000
 
 
 def named_facts(facts: DataFrame) -> DataFrame:
@@ -24,6 +26,14 @@ def named_facts(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("concept") != "")
 
 
+def documents_are_small(facts: DataFrame) -> bool:
+    """Whether the facts' numbers prove that each document fits in one row, which saves shuffles.
+
+    Parquet's statistics answer this without reading the facts.
+    """
+    return not facts.where((F.col("fact_ord") < 0) | (F.col("fact_ord") > FACTS_IN_MEMORY)).count()
+
+
 def fact_order() -> list[Column]:
     """Among a document's facts of one concept: a numeric element before any other, then the earliest."""
     return [(F.col("fact_tag") != "nonFraction").alias("not_numeric"), F.col("fact_ord")]
@@ -58,18 +68,17 @@ def label_facts(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
 
 def first_facts(facts: DataFrame) -> DataFrame:
     """The fact that stands for each document and concept, and how many facts and texts it hides."""
-    # A set never outgrows its one document: however often that was loaded, the copies collapse map-side.
-    different = F.collect_set(F.struct(*fact_order(), "fact_tag", "fact_text"))
-    groups = named_facts(facts).groupBy("doc_id", "concept").agg(different.alias("facts"))
-    return groups.withColumn("first", F.array_min("facts")).select(
-        "doc_id",
-        "concept",
-        "first.fact_ord",
-        "first.fact_tag",
-        "first.fact_text",
-        F.size("facts").cast("long").alias("fact_count"),
-        F.size(F.array_distinct(F.array_compact("facts.fact_text"))).cast("long").alias("distinct_texts"),
-    )
+    keys = ("doc_id", "concept")
+    tagged = named_facts(facts).select(*keys, F.struct(*fact_order(), "fact_tag", "fact_text").alias("fact"))
+    if documents_are_small(facts):
+        groups = tagged.groupBy(*keys).agg(F.collect_set("fact").alias("facts"))
+        texts = F.array_distinct(F.array_compact("facts.fact_text"))
+        groups = groups.select(*keys, F.array_min("facts"), F.size("facts").cast("long"), F.size(texts).cast("long"))
+    else:
+        groups = tagged.distinct().groupBy(*keys).agg(F.min("fact"), F.count("*"), F.count_distinct("fact.fact_text"))
+    counts = ("fact_count", "distinct_texts")
+    winner = ("first.fact_ord", "first.fact_tag", "first.fact_text")
+    return groups.toDF(*keys, "first", *counts).select(*keys, *winner, *counts)
 
 
 def fact_amounts(facts: DataFrame) -> DataFrame:

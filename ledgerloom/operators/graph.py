@@ -20,7 +20,7 @@ from ledgerloom.operators.skew import skew_join
 from ledgerloom.storage.scratch import materialize, staged
 
 # The most edges that a task holds in memory at one time.
-EDGES_IN_MEMORY = 1_000_000
+EDGES_IN_MEMORY = 250_000
 
 
 def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:

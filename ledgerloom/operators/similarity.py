@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.sizing import shuffle_partitions
+from ledgerloom.operators.sizing import estimated_tasks, shuffle_partitions
 from ledgerloom.operators.skew import skew_join
 from ledgerloom.storage.scratch import materialize
 
@@ -32,7 +32,7 @@ def similar_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
         raise ValueError("the threshold must lie above 3/4, for similar texts to share a signature, and below 1")
     items = materialize(items.where(F.length("text") >= 3), "texts")
     texts = items.groupBy("text").agg(F.count("*").alias("holders"))
-    sets = materialize(_rarest_first(texts), "trigram-sets")
+    sets = materialize(_rarest_first(texts.repartition(estimated_tasks(items), "text")), "trigram-sets")
     repeated = sets.where(F.col("holders") > 1).select(
         *(F.col(name).alias(f"{name}_{side}") for side in "ab" for name in ("text", "holders")),
         F.lit(1.0).alias("similarity"),

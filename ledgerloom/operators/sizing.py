@@ -1,10 +1,10 @@
 """Size checks that choose between a plan for small inputs and one for large inputs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-# A task of packed documents is worth starting from here on, and should end within minutes up to here.
+# Input that is costly per byte is worth a task of its own from the first size on, and needs one at the second.
 _MIN_TASK_BYTES = 128 << 10
-_MAX_TASK_BYTES = 32 << 20
+_MAX_TASK_BYTES = 64 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -23,15 +23,20 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.numShufflePartitions()
 
 
-def parse_tasks(packed: DataFrame) -> int:
-    """How many tasks should share the parsing of the compressed input `packed`."""
-    size = estimated_bytes(packed)
-    cores = packed.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, size // _MIN_TASK_BYTES), min(shuffle_partitions(packed), size // _MAX_TASK_BYTES))
+def task_count(spark: SparkSession, size: int) -> int:
+    """How many tasks should share `size` bytes of input that is costly per byte, such as packed documents."""
+    return max(1, min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES), size // _MAX_TASK_BYTES)
 
 
-def spread(packed: DataFrame) -> DataFrame:
-    """Deal out an input that has too few splits to keep every core parsing; leave a large one alone."""
-    spark = packed.sparkSession
+def estimated_tasks(rows: DataFrame) -> int:
+    """`task_count` by the optimizer's estimate. That may be far too high, so it is held to a usual shuffle's."""
+    spark = rows.sparkSession
+    most = max(spark.sparkContext.defaultParallelism, shuffle_partitions(rows))
+    return min(most, task_count(spark, estimated_bytes(rows)))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out costly input that has too few splits to keep every core busy; leave a large one alone."""
+    spark = rows.sparkSession
     enough = spark.sparkContext.defaultParallelism * spark._jconf.filesMaxPartitionBytes()
-    return packed if estimated_bytes(packed) >= enough else packed.repartition(parse_tasks(packed))
+    return rows if estimated_bytes(rows) >= enough else rows.repartition(estimated_tasks(rows))

@@ -9,6 +9,7 @@ from ledgerloom.analytics import history
 from ledgerloom.jobs.concept_report import report_concepts
 from ledgerloom.jobs.ingest import unpack_archives
 from ledgerloom.jobs.register_fill import import_snapshots
+from ledgerloom.operators.frames import union_all
 from ledgerloom.plans.trial import REPORTING_DAY, output_folder
 from ledgerloom.sources import catalogue, published, snapshots
 from ledgerloom.sources.archives import check_volumes
@@ -18,8 +19,12 @@ from ledgerloom.sources.tables import Tables
 def choose_archives(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """The volumes that serve the daily ingest, each month's backfill and the register refresh."""
     tables = Tables(spark, data_dir)
-    volumes = tables.read("account_archives").unionByName(tables.read("snapshot_archives"))
-    return catalogue.choose(volumes, catalogue.all_needs(as_of)).listing()
+    needs = {
+        "account_archives": [catalogue.daily_need(as_of), *catalogue.backfill_needs(as_of)],
+        "snapshot_archives": [catalogue.snapshot_need(as_of)],
+    }
+    volumes = union_all(catalogue.candidates(tables.read(name), wanted) for name, wanted in needs.items())
+    return catalogue.choose(volumes, [need for wanted in needs.values() for need in wanted]).listing()
 
 
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,11 +68,8 @@ def unseen_ids(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY)
 def register_refresh(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Fill the register from the monthly snapshot, then from profiles; the result is the added entries."""
     tables = Tables(spark, data_dir)
-    report = register_fill.refresh_register(
-        trial_warehouse(
-            tables, "register-refresh"
-        ), tables.read("snapshot_archives"), tables.read("api_responses"), as_of
-    )
+    inputs = tables.read("snapshot_archives"), tables.read("api_responses")
+    report = register_fill.refresh_register(trial_warehouse(tables, "register-refresh"), *inputs, as_of)
     number = F.col("number_key").alias("canonical_number")
     return report.added.select(*HALF_YEAR, number, "registered_number", "filled_from", *ENTRY_FIELDS, "last_updated")
 

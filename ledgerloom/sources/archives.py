@@ -5,14 +5,15 @@ import re
 import zipfile
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
-from ledgerloom.operators.sizing import parse_tasks, spread
+from ledgerloom.operators.sizing import estimated_tasks
 from ledgerloom.schemas import INT, LONG, TEXT, struct_of
-from ledgerloom.sources.volumes import DAMAGE, holds_bytes, map_volumes, open_zip
+from ledgerloom.sources.volumes import DAMAGE, holds_bytes, map_volumes, open_zip, spread_volumes
 
 MEMBERS = struct_of(
     zip_url=TEXT,
@@ -52,12 +53,10 @@ def list_members(volumes: DataFrame, rules: Unpacking = Unpacking(), only: Colum
     others are passed over without being unpacked.
     """
     tasks = volumes.withColumn("only", F.lit(only).cast("string"))
-    if holds_bytes(volumes):
-        tasks = spread(tasks)
-    else:
+    if not holds_bytes(volumes):
         last_slice = F.floor(F.col("zip_length") / rules.slice_bytes)
         tasks = tasks.withColumn("slice_no", F.explode(F.sequence(F.lit(0), last_slice)))
-    return map_volumes(tasks, lambda volume, archive: _volume_rows(volume, archive, rules), MEMBERS)
+    return map_volumes(spread_volumes(tasks, rules.slice_bytes), partial(_volume_rows, rules=rules), MEMBERS)
 
 
 def unpack_documents(volumes: DataFrame, rules: Unpacking = Unpacking(), only: Column | None = None) -> DataFrame:
@@ -68,7 +67,7 @@ def unpack_documents(volumes: DataFrame, rules: Unpacking = Unpacking(), only: C
     documents = list_members(volumes, rules, only).where(F.col("kind") == "document").drop("kind")
     # Files are already split by byte range; a table's cell cannot be, so its documents are dealt out.
     if holds_bytes(volumes):
-        return documents.repartition(parse_tasks(volumes), "zip_url", "member_ord")
+        return documents.repartition(estimated_tasks(volumes), "zip_url", "member_ord")
     return documents
 
 

@@ -3,6 +3,8 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +28,8 @@ BUNDLED_YEARS = (2008, 2009)
 
 LOOKBACK_DAYS = 5
 
+_MAX_PUSHED_NAMES = 32
+
 
 def _pattern(template: str, **parts: str) -> str:
     return template.replace(".", r"\.").format(**parts)
@@ -71,11 +75,15 @@ def snapshot_need(as_of: date) -> Need:
     return Need("snapshot", tuple(_anywhere(month, SNAPSHOT.format(month=month)) for month in months))
 
 
-def all_needs(as_of: date) -> list[Need]:
-    """The needs of the daily ingest, the register refresh and a backfill of every finished month."""
+def backfill_needs(as_of: date) -> list[Need]:
+    """The needs of every month from the first that was published to the last that has ended."""
     months = range(12 * BUNDLED_YEARS[0], 12 * as_of.year + as_of.month - 1)
-    backfill = [monthly_need(index // 12, index % 12 + 1) for index in months]
-    return [daily_need(as_of), *backfill, snapshot_need(as_of)]
+    return [monthly_need(index // 12, index % 12 + 1) for index in months]
+
+
+def candidates(volumes: DataFrame, needs: Iterable[Need]) -> DataFrame:
+    """The volumes that could serve `needs`, going by name and place alone."""
+    return _in_places(volumes, (source for need in needs for source in need.sources))
 
 
 @dataclass(frozen=True)
@@ -119,8 +127,7 @@ class ArchiveChoice:
 
 def choose(volumes: DataFrame, needs: Sequence[Need]) -> ArchiveChoice:
     """Open the volumes that could serve `needs`, and pick each need's first source that has one."""
-    candidates = _in_places(volumes, (source for need in needs for source in need.sources))
-    probes = materialize(with_readable(candidates), "volume-probes")
+    probes = materialize(with_readable(candidates(volumes, needs)), "volume-probes")
     # One row for each place that the needs name.
     places = probes.groupBy(_place().alias("place")).agg(
         F.bool_or("readable").alias("available"), F.count_if(~F.col("readable")).alias("unreadable")
@@ -180,4 +187,9 @@ def _is_bundle() -> Column:
 
 
 def _in_places(volumes: DataFrame, sources: Iterable[Source]) -> DataFrame:
-    return volumes.where(_place().isin(sorted({place for source in sources for place in source.places})))
+    places = sorted({place for source in sources for place in source.places})
+    names = sorted({place.removeprefix(ARCHIVE_FOLDER) for place in places})
+    if len(names) <= _MAX_PUSHED_NAMES:
+        # Unlike the exact test below, this one reaches the Parquet reader, which can then skip the bytes.
+        volumes = volumes.where(reduce(or_, map(F.col("zip_url").endswith, names), F.lit(False)))
+    return volumes.where(_place().isin(places))

@@ -9,13 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators.frames import local_frame
 from ledgerloom.schemas import CONCEPT_MAP
 
-# The concepts of the UK accounts taxonomies that feed each filing field, preferred ones first.
+# The taxonomy concepts that feed each filing field, preferred ones first.
 STANDARD_CONCEPTS = {
-    "company_id": [
-        "ns10:UKCompaniesHouseRegisteredNumber",
-        "bus:UKCompaniesHouseRegisteredNumber",
-        "uk-bus:UKCompaniesHouseRegisteredNumber",
-    ],
+    "company_id": ["ns10:RegisteredNumber", "bus:RegisteredNumber", "uk-bus:RegisteredNumber"],
     "entity_current_legal_name": [
         "bus:EntityCurrentLegalRegisteredName",
         "uk-bus:EntityCurrentLegalRegisteredName",

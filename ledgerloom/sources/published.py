@@ -17,23 +17,16 @@ from ledgerloom.operators.skew import skew_join
 from ledgerloom.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, struct_of, widened
 from ledgerloom.storage import files
 
-# Published files use these column names for what the warehouse calls otherwise.
-PUBLISHED_NAMES = {
-    "companies_house_registered_number": "registered_number",
-    "date": "report_date",
-    "error": "parse_error",
-}
 PUBLISHED_TABLES = {"financials": schemas.FILINGS, "metadata": schemas.COMPANY_REGISTER}
+# Published files use these column names for what the warehouse calls otherwise. They also put the
+# registrar's name in front of `registered_number`.
+PUBLISHED_NAMES = {"date": "report_date", "error": "parse_error"}
 
-_MAX_ROWS_PER_FILE = 1 << 36
+# The two styles of label, in lower case: `data-2024-h2-metadata` and `financials 2023 h1`.
+_TAG_STYLE = r"(?U)(?:^|[\s_-])([0-9]{4})[\s_-]*(h[12])[\s_-]*(financials?|metadata)(?:\z|[\s_-])"
+_TITLE_STYLE = r"(?sU)\b(financials?|metadata)\b.*\b([0-9]{4})\b.*\b(h[12])\b"
 
-# The two styles of label: `data-2024-H2-metadata` and `Financials 2023 H1`.
-_KIND = "(financials?|metadata)"
-_YEAR = "([0-9]{4})"
-_HALF = "(h[12])"
-_SEPARATOR = r"[\p{IsWhite_Space}_-]"
-_TAG_STYLE = rf"(?:^|{_SEPARATOR}){_YEAR}{_SEPARATOR}*{_HALF}{_SEPARATOR}*{_KIND}(?:{_SEPARATOR}|\z)"
-_TITLE_STYLE = rf"(?sU)\b{_KIND}\b.*\b{_YEAR}\b.*\b{_HALF}\b"
+_MAX_ROWS_PER_FILE = 1 << 36
 
 
 def with_table_and_half(rows: DataFrame, label: Column, url: Column) -> DataFrame:
@@ -116,7 +109,10 @@ def _read_layouts(batches):
 
 
 def _in_declared_types(rows: DataFrame, declared: StructType) -> DataFrame:
-    rows = rows.withColumnsRenamed(PUBLISHED_NAMES)
+    numbers = {name: "registered_number" for name in rows.columns if name.endswith("_registered_number")}
+    rows = rows.withColumnsRenamed(PUBLISHED_NAMES | numbers)
+    amounts = struct_of(**{name: DOUBLE for name in schemas.PROFIT_AND_LOSS_AMOUNTS if name in rows.columns})
+    declared = widened(declared, amounts)
     for field in declared:
         if field.name in rows.columns and rows.schema[field.name].dataType == TEXT:
             text = F.col(field.name)
@@ -124,5 +120,6 @@ def _in_declared_types(rows: DataFrame, declared: StructType) -> DataFrame:
                 rows = rows.withColumn(field.name, F.when(text.isNotNull(), F.array(text)))
             elif field.dataType == TIMESTAMP:
                 rows = rows.withColumn(field.name, parse_utc_timestamp(text))
-    amounts = struct_of(**{name: DOUBLE for name in schemas.PROFIT_AND_LOSS_AMOUNTS if name in rows.columns})
-    return conformed(rows, widened(widened(declared, amounts), rows.schema))
+            elif field.dataType != TEXT:
+                rows = rows.withColumn(field.name, text.try_cast(field.dataType))
+    return conformed(rows, widened(declared, rows.schema))

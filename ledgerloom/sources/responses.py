@@ -17,14 +17,10 @@ OFFICERS_PER_PAGE = 100
 OFFICER_PAGES = 5
 
 _ADDRESS = "registered_office_address struct<postal_code: string, locality: string>"
-# A profile's `sic_codes` is usually a list but at times a lone text, hence the variant.
-PROFILE_BODY = (
-    f"company_name string, type string, company_status string, date_of_creation string, {_ADDRESS},"
-    " sic_codes variant"
-)
-SEARCH_BODY = (
-    f"items array<struct<company_number string, company_status string, sic_codes array<string>, {_ADDRESS}>>"
-)
+# `sic_codes` is usually a list but at times a lone text, hence the variant.
+_CORRECTABLE = f"company_status string, sic_codes variant, {_ADDRESS}"
+PROFILE_BODY = f"company_name string, type string, date_of_creation string, {_CORRECTABLE}"
+SEARCH_BODY = f"items array<struct<company_number string, {_CORRECTABLE}>>"
 OFFICERS_BODY = "items array<struct<name: string>>"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -80,10 +76,6 @@ def with_profile(answers: DataFrame) -> DataFrame:
     parsed = answers.where(F.col("profile_body").isNotNull())
     parsed = parsed.withColumn("profile", F.from_json("profile_body", PROFILE_BODY))
     profile = F.col("profile")
-    codes = F.coalesce(
-        F.try_variant_get(profile.sic_codes, "$", "array<string>"),
-        F.array_compact(F.array(F.try_variant_get(profile.sic_codes, "$", "string"))),
-    )
     return parsed.withColumns(
         {
             "registered_number": F.col("requested_id"),
@@ -91,7 +83,7 @@ def with_profile(answers: DataFrame) -> DataFrame:
             "company_type": profile.type,
             "company_status": profile.company_status,
             "incorporation_date": parse_date(profile.date_of_creation),
-            "sic_codes": codes,
+            "sic_codes": _as_list(profile.sic_codes, lone=_as_text(profile.sic_codes)),
             "registered_office_postcode": profile.registered_office_address.postal_code,
             "registered_office_post_town": profile.registered_office_address.locality,
         }
@@ -107,9 +99,10 @@ def with_search_hit(profiles: DataFrame, form: NumberForm) -> DataFrame:
     searched = F.when(F.col("entity_current_legal_name") != "", F.col("search_body"))
     matches = F.transform("hits", lambda hit: form(hit.company_number) == form(F.col("requested_id")))
     hit = F.try_element_at("hits", F.col("hit_position"))
+    codes = _as_list(hit.sic_codes, lone=non_empty(_as_text(hit.sic_codes)))
     corrections = {
         "company_status": non_empty(hit.company_status),
-        "sic_codes": F.when(F.array_size(hit.sic_codes) > 0, hit.sic_codes),
+        "sic_codes": F.when(F.size(codes) > 0, codes),
         "registered_office_postcode": non_empty(hit.registered_office_address.postal_code),
         "registered_office_post_town": non_empty(hit.registered_office_address.locality),
     }
@@ -140,3 +133,12 @@ def with_officers(answers: DataFrame) -> DataFrame:
         .withColumns({"officers": F.array_distinct(names), "pages_read": F.size("pages")})
         .drop("pages", *_PAGE_COLUMNS)
     )
+
+
+def _as_text(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "string")
+
+
+def _as_list(value: Column, lone: Column) -> Column:
+    """A JSON list as it stands; for anything else, a list of `lone` if that is not null."""
+    return F.coalesce(F.try_variant_get(value, "$", "array<string>"), F.array_compact(F.array(lone)))

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import parse_date
 from ledgerloom.functions.sic import pack_codes
 from ledgerloom.functions.text import non_empty
-from ledgerloom.operators.sizing import spread
 from ledgerloom.schemas import LONG, TEXT, struct_of
-from ledgerloom.sources.volumes import DAMAGE, holds_bytes, map_volumes
+from ledgerloom.sources.volumes import DAMAGE, map_volumes, spread_volumes
 
 # The snapshot headers that feed each column, in order of preference.
 HEADERS = {
@@ -43,7 +42,7 @@ def scan_snapshots(volumes: DataFrame) -> DataFrame:
     `problem`. Each volume has its own header and compressed data cannot be split, so a task
     streams a volume from start to end; the volumes are read side by side.
     """
-    return map_volumes(spread(volumes) if holds_bytes(volumes) else volumes, _volume_records, RAW_RECORDS)
+    return map_volumes(spread_volumes(volumes), _volume_records, RAW_RECORDS)
 
 
 def snapshot_problems(raw: DataFrame) -> DataFrame:

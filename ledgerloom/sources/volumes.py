@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, StructType
 
 from ledgerloom.operators.frames import local_frame
-from ledgerloom.operators.sizing import shuffle_partitions
+from ledgerloom.operators.sizing import spread, task_count
 from ledgerloom.schemas import LONG, TEXT, struct_of
 from ledgerloom.storage import files
 
@@ -28,6 +28,7 @@ from ledgerloom.storage import files
 # them: it fails the task, which Spark then retries.
 DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, EOFError, RuntimeError, ValueError, OverflowError)
 
+_TYPICAL_DIRECTORY_BYTES = 1 << 20
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 16 << 20
 
@@ -60,13 +61,23 @@ def holds_bytes(volumes: DataFrame) -> bool:
     return "zip_bytes" in volumes.columns
 
 
+def spread_volumes(volumes: DataFrame, read_at_most: int | None = None) -> DataFrame:
+    """Share volumes among as many tasks as their bytes call for; of a file, `read_at_most` count."""
+    if holds_bytes(volumes):
+        return spread(volumes)
+    count, size = volumes.agg(F.count("*"), F.sum(F.least("zip_length", F.lit(read_at_most)))).first()
+    return volumes.repartition(min(count, task_count(volumes.sparkSession, size))) if count else volumes
+
+
 def with_readable(volumes: DataFrame) -> DataFrame:
     """`zip_url`, and whether the volume is `readable` as a ZIP. Nothing is unpacked."""
 
     def probe(volume, archive):
         yield volume["zip_url"], archive is not None
 
-    return map_volumes(volumes, probe, struct_of(zip_url=TEXT, readable=BooleanType()))
+    # A table's cells are probed where they are read, which costs less than moving them.
+    tasks = volumes if holds_bytes(volumes) else spread_volumes(volumes, _TYPICAL_DIRECTORY_BYTES)
+    return map_volumes(tasks, probe, struct_of(zip_url=TEXT, readable=BooleanType()))
 
 
 def map_volumes(
@@ -89,9 +100,6 @@ def map_volumes(
         for rows in _bounded_batches(rows_of(batches)):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    if not holds_bytes(volumes):
-        cores = volumes.sparkSession.sparkContext.defaultParallelism
-        volumes = volumes.repartition(max(cores, shuffle_partitions(volumes)))
     return volumes.drop("landed_at").mapInArrow(task, schema)
 
 

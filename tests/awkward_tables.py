@@ -91,6 +91,7 @@ SNAPSHOT_HEADERS = [
     "COMPANY NUMBER,company_status,Company Type,CompanyStatus,REGADDRESS_POSTCODE,SICCode.SicText_2,SICCode.SicText_1",
     "CompanyNumber,CompanyType,CompanyCategory,RegAddress.PostTown,CompanyName",
 ]
+PAGE_STARTS = [0, 0, 0, 100, 100, 200, 300, 400, 500, 50, None]
 LABELS = [
     *("data-2024-H2-metadata", "data_2023_h1_Financials", "2021H1Metadata", "Financials 2023 H1", "v1.0", "", None),
     *("financial 2018 to 2022 H1 H2", "x2024-H1-metadata", "2024-H1-metadatas", "metadata_2024_H1", "2022-H3-metadata"),
@@ -366,9 +367,7 @@ class Draw(random.Random):
             "response_id": response_id,
             "endpoint": endpoint,
             "requested_id": number,
-            "start_index": self.choice(
-                [0, 0, 0, 100, 100, 200, 300, 400, 500, 50, None]
-            ) if endpoint == "officers" else None,
+            "start_index": self.choice(PAGE_STARTS) if endpoint == "officers" else None,
             "http_status": self.choice([200] * 12 + [404, 429, 503, None]),
             "fetched_at": self.moment(),
             "body_text": self.choice(

@@ -1,7 +1,10 @@
 """Every named query that SQL can state returns what its SQL form returns."""
 
+from unittest.mock import patch
+
 import pytest
 
+from ledgerloom.operators import facts
 from ledgerloom.plans import sql
 from ledgerloom.plans.index import named_queries
 from tests.support import assert_same_rows, run_sql
@@ -10,3 +13,9 @@ from tests.support import assert_same_rows, run_sql
 @pytest.mark.parametrize("name", sql.names())
 def test_query_equals_its_sql(spark, data_dir, name):
     assert_same_rows(named_queries()[name](spark, data_dir), run_sql(data_dir, name))
+
+
+@pytest.mark.parametrize("name", ["first_fact", "concept_drift", "unmapped_concepts"])
+def test_documents_too_long_for_one_row_give_the_same_result(spark, awkward_dir, name):
+    with patch.object(facts, "FACTS_IN_MEMORY", 5):
+        assert_same_rows(named_queries()[name](spark, awkward_dir), run_sql(awkward_dir, name))

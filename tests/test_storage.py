@@ -84,7 +84,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_published_files_of_different_writers_become_one_warehouse(spark, warehouse, tmp_path):
-    number = "companies_house_registered_number"
+    number = "registrar_registered_number"
     published = {
         "data-2024-H1-financials/a.parquet": {number: ["01", "02"], "date": [None, None], "debtors": [1, 2]},
         "Financials 2023 H2/a+b.parquet": {number: ["03"], "date": ["2023-09-30"], "staff_costs": [7.5]},
