@@ -3,18 +3,20 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.amounts import scaled_amount
+from ledgerloom.functions.amounts import parse_amount, scaled_amount
 from ledgerloom.functions.dates import run_month
 from ledgerloom.operators.concepts import ALL_DOCUMENTS, documents_per_concept
 from ledgerloom.operators.facts import (
     documents_are_small,
     effective_map,
     fact_order,
+    field_order,
     join_map,
     named_facts,
     winning_facts,
 )
 from ledgerloom.operators.skew import skew_join
+from ledgerloom.schemas import TEXT_FIELDS
 from ledgerloom.storage.scratch import materialize
 
 
@@ -121,6 +123,32 @@ def misread_amounts(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
     return amounts.where(F.col("displayed_amount") != F.col("corrected_amount"))
 
 
+def prior_year_amounts(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
+    """The extracted amounts that belong to another period, usually the comparison year.
+
+    Context labels mean nothing outside their document, so a document's own period is taken to be
+    that of its first text fact. `own_amount` is what the field would hold if only that one counted.
+    """
+    texts = facts.where((F.col("fact_tag") == "nonNumeric") & F.col("context_ref").isNotNull())
+    own_contexts = texts.groupBy("doc_id").agg(F.min_by("context_ref", "fact_ord").alias("own_context"))
+    candidates = join_map(facts, effective_map(concept_map).where(~F.col("field_name").isin(*TEXT_FIELDS)))
+    candidate = F.struct(*field_order(), "context_ref", "fact_text").alias("candidate")
+    candidates = skew_join(candidates.select("doc_id", "field_name", candidate), own_contexts, ["doc_id"])
+    is_own = F.col("candidate.context_ref") == F.col("own_context")
+    fields = candidates.groupBy("doc_id", "field_name", "own_context").agg(
+        F.min("candidate").alias("winner"), F.min(F.when(is_own, F.col("candidate"))).alias("own")
+    )
+    return fields.where(F.col("winner.context_ref") != F.col("own_context")).select(
+        "doc_id",
+        "field_name",
+        "winner.fact_ord",
+        "winner.context_ref",
+        "own_context",
+        parse_amount(F.col("winner.fact_text")).alias("extracted_amount"),
+        parse_amount(F.col("own.fact_text")).alias("own_amount"),
+    )
+
+
 def _unmapped_uses(facts: DataFrame, mapping: DataFrame) -> DataFrame:
     """Rows that each count some different `facts` of an unmapped concept, beside their document's `fed_fields`.
 

@@ -16,7 +16,9 @@ from ledgerloom.operators.register import current_per_company, keyed_entries
 from ledgerloom.operators.skew import skew_join
 from ledgerloom.periods import HALF_YEAR
 from ledgerloom.schemas import AMOUNTS, DATE_FIELDS
+from ledgerloom.sources.catalogue import archive_period
 from ledgerloom.sources.responses import is_usable
+from ledgerloom.sources.volumes import archive_name
 
 # Accounts are drawn up in whole pounds, so totals may be off by one.
 BALANCE_TOLERANCE = 1.0
@@ -40,6 +42,22 @@ def date_spellings(*filing_tables: DataFrame) -> DataFrame:
     return texts.select("date_text", parse_date(F.col("date_text")).alias("parsed_date"), "occurrences")
 
 
+def archive_load_status(volumes: DataFrame, filings: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Each landed day or month with its filings that are `stored` or still `waiting`; else it was `missed`.
+
+    The daily ingest takes only the newest archive, so a day on which it did not run stays unloaded.
+    """
+    sources = {
+        "landed_volumes": volumes.select(archive_period(archive_name()).alias("run_code")),
+        "stored_filings": filings,
+        "waiting_filings": incoming.select("arrival_seq", "run_code").distinct(),
+    }
+    rows = union_all(table.select("run_code", F.lit(name).alias("source")) for name, table in sources.items())
+    runs = rows.dropna().groupBy("run_code").agg(*(F.count_if(F.col("source") == name).alias(name) for name in sources))
+    status = F.when(F.col("waiting_filings") > 0, "waiting").when(F.col("stored_filings") > 0, "stored")
+    return runs.where(F.col("landed_volumes") > 0).withColumn("load_status", status.otherwise("missed"))
+
+
 def register_coverage(filings: DataFrame, register: DataFrame) -> DataFrame:
     """Per half-year: how many filers have a register entry, and how many filings search cannot find."""
     filers = filings.groupBy(filing_key().alias("company_key"), *HALF_YEAR).agg(F.count("*").alias("filings"))

@@ -13,7 +13,7 @@ from ledgerloom.operators.facts import filings_from_documents
 from ledgerloom.operators.merge import route
 from ledgerloom.operators.ranking import with_rank
 from ledgerloom.sources import catalogue
-from ledgerloom.sources.archives import list_members
+from ledgerloom.sources.archives import unpack_documents
 from ledgerloom.storage.scratch import staged
 from ledgerloom.storage.warehouse import Warehouse
 
@@ -63,8 +63,7 @@ def unpack_archives(volumes: DataFrame, folder: str) -> DataFrame:
 
     The list numbers each volume's documents from 1 in `doc_no`, depth first in stored order.
     """
-    documents = list_members(volumes).where(F.col("kind") == "document").drop("kind", "top_member")
-    documents = documents.withColumn("sha256_hex", F.sha2("doc_bytes", 256))
+    documents = unpack_documents(volumes).drop("top_member").withColumn("sha256_hex", F.sha2("doc_bytes", 256))
     documents.write.parquet(folder)
     listing = volumes.sparkSession.read.schema(documents.drop("doc_bytes").schema).parquet(folder)
     return with_rank(listing, ["zip_url"], ["member_ord"], "doc_no")

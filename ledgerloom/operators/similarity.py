@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.sizing import estimated_tasks, shuffle_partitions
-from ledgerloom.operators.skew import skew_join
+from ledgerloom.operators.skew import salted, skew_join
 from ledgerloom.storage.scratch import materialize
 
 _SIGNATURE_GRAMS = 4
@@ -64,8 +64,10 @@ def _similar_texts(sets: DataFrame, threshold: Fraction) -> DataFrame:
     smaller = _signatures(sets, own_length, size - _ceil_of(size, with_larger), "a")
     larger = _signatures(sets, F.explode(partner_lengths), size - _ceil_of(size, threshold), "b")
 
+    larger, smaller, keys = salted(larger, smaller, ["signature"])
+    # Size estimates do not know how many signatures a text has, so Spark must not broadcast either side.
     candidates = (
-        skew_join(larger, smaller, ["signature"])
+        larger.join(smaller.hint("merge"), keys)
         .where(F.col("size_a") >= _ceil_of(F.col("size_b"), threshold))
         .where(F.struct("size_a", "text_a") < F.struct("size_b", "text_b"))
         .select("text_a", "text_b")

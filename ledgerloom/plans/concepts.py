@@ -45,6 +45,11 @@ def misread_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return concept_upkeep.misread_amounts(*_facts_and_map(spark, data_dir))
 
 
+def prior_year_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extracted amounts that are for the comparison year because contexts are not applied."""
+    return concept_upkeep.prior_year_amounts(*_facts_and_map(spark, data_dir))
+
+
 def suggest_concept_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each unmapped concept, the field that it most likely should feed, with the evidence."""
     return suggest_fields(*_facts_and_map(spark, data_dir))

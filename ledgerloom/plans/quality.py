@@ -18,6 +18,12 @@ def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.date_spellings(tables.read("filings"), tables.read("incoming_filings"))
 
 
+def archive_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the filings of each landed daily and monthly archive are stored, waiting or were missed."""
+    inputs = map(Tables(spark, data_dir).read, ("account_archives", "filings", "incoming_filings"))
+    return quality.archive_load_status(*inputs)
+
+
 def register_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per half-year, how many filers have a register entry and how many filings search cannot find."""
     tables = Tables(spark, data_dir)

@@ -1,0 +1,18 @@
+WITH landed AS (
+    SELECT count(*) AS landed_volumes, coalesce(
+        nullif(regexp_extract(zip_url, '(?i)Accounts_Bulk_Data-(\d{4}-\d\d-\d\d)\.zip$', 1), ''),
+        strftime(try_strptime(regexp_extract(zip_url, 'Accounts_Monthly_Data-(\w+)\.zip', 1), '%B%Y'), '%Y-%m')
+    ) AS run_code
+    FROM account_archives
+    GROUP BY ALL
+)
+SELECT run_code, landed_volumes,
+    (SELECT count(*) FROM filings f WHERE f.run_code = landed.run_code) AS stored_filings,
+    (SELECT count(DISTINCT arrival_seq) FROM incoming_filings i WHERE i.run_code = landed.run_code) AS waiting_filings,
+    CASE
+        WHEN run_code IN (SELECT run_code FROM incoming_filings) THEN 'waiting'
+        WHEN run_code IN (SELECT run_code FROM filings) THEN 'stored'
+        ELSE 'missed'
+    END AS load_status
+FROM landed
+WHERE run_code IS NOT NULL

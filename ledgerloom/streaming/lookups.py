@@ -33,4 +33,5 @@ def track_fetch_rates(responses: DataFrame, folder: str) -> DataFrame:
         F.count_if(status.isNull() | ~status.isin(200, 404, 429)).alias("failed_count"),
     )
     rates = hours.withColumn("throttled_share", F.col("throttled_count") / F.col("response_count"))
-    return maintain_table(rates, folder, ["endpoint", "hour_start"])
+    # The state grows with the hours that pass, not with the responses.
+    return maintain_table(rates, folder, ["endpoint", "hour_start"], state_partitions=4)

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.session import session_settings
 from ledgerloom.storage.batch_table import BatchTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -11,28 +12,33 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def catch_up(
-    stream: DataFrame, save: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append"
+    stream: DataFrame,
+    save: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Pass all input that `checkpoint` has not seen to `save`, batch by batch, then stop.
 
     A batch that was cut short is passed again on the next run, so `save` must be repeatable. State
     never expires here, so unless the session says otherwise it is kept in RocksDB, off the heap.
+    State that stays small whatever the input can do with fewer `state_partitions` than a shuffle has.
     """
-    settings = stream.sparkSession.conf
+    spark = stream.sparkSession
+    settings = {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB)}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    use_rocksdb = settings.get(_STATE_STORE, None) is None
-    if use_rocksdb:
-        settings.set(_STATE_STORE, _ROCKSDB)
-    try:
+    # A query copies the session's settings when it starts.
+    with session_settings(spark, settings):
         query = writer.foreachBatch(save).trigger(availableNow=True).start()
-    finally:
-        if use_rocksdb:
-            settings.unset(_STATE_STORE)
     query.awaitTermination()
 
 
-def maintain_table(stream: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
+def maintain_table(
+    stream: DataFrame, folder: str, keys: Sequence[str], state_partitions: int | None = None
+) -> DataFrame:
     """Catch the table in `folder` up with a streaming aggregate whose rows are identified by `keys`; return it."""
     table = BatchTable(stream.sparkSession, f"{folder}/table", stream.schema, keys)
-    catch_up(stream, table.write, f"{folder}/checkpoint", "update")
+    catch_up(stream, table.write, f"{folder}/checkpoint", "update", state_partitions)
     return table.read()

@@ -243,6 +243,7 @@ class Draw(random.Random):
             "run_code": ["2024-01", "2024-01-15", "2024-02-01", "2024-05"][doc_id % 4],
             "fact_tag": self.choice(["nonFraction", "nonFraction", "nonNumeric"]),
             "concept": self.choice([*AMOUNT_CONCEPTS, *OTHER_CONCEPTS, f"ext:Rare{self.randrange(40)}"]),
+            "context_ref": ["now", "now", "prior", "", None][(doc_id * place + doc_id // 5) % 5],
             "scale_attr": self.choice([None, None, "3", "-2", "0", "+3", "100", "3\n"]),
             "sign_attr": self.choice([None, None, "-", " -"]),
             "fact_text": self.choice(TEXTS),

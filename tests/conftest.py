@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from ledgerloom.session import build_session
+from ledgerloom.session import build_session, session_settings
 from ledgerloom.storage.warehouse import Warehouse
 from tests.awkward_tables import concept_map_rows, write_tables
-from tests.support import session_settings, table
+from tests.support import table
 
 
 def pytest_addoption(parser):

@@ -3,7 +3,6 @@
 import io
 import math
 import zipfile
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -20,21 +19,6 @@ from ledgerloom.plans import sql
 from ledgerloom.sources.tables import TABLE_SCHEMAS
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def frame(spark, ddl, rows):
     """A DataFrame of tuples."""
     return local_frame(spark, rows, StructType.fromDDL(ddl))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import amounts, dates, identifiers, sic, text
 from ledgerloom.periods import HalfYear, half_of, recent_half_years
+from ledgerloom.session import session_settings
 from tests import brute_force as slow
-from tests.support import evaluate, session_settings
+from tests.support import evaluate
 
 YEAR_END = date(2024, 3, 31)
 NO_DATES = (

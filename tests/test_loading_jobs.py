@@ -9,20 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.jobs import filing_merge, ingest
 from ledgerloom.periods import HalfYear
+from ledgerloom.session import session_settings
 from ledgerloom.sources.volumes import landed_volumes
 from ledgerloom.storage.half_years import HalfYearTable
 from ledgerloom.storage.warehouse import Warehouse
-from tests.support import (
-    accounts_zip,
-    assert_same_rows,
-    files_under,
-    land,
-    rows_of,
-    session_settings,
-    table,
-    values,
-    volumes_of,
-)
+from tests.support import accounts_zip, assert_same_rows, files_under, land, rows_of, table, values, volumes_of
 
 TODAY = date(2025, 3, 17)
 
