@@ -1,5 +1,6 @@
 """How companies change over time: register versions, snapshots, and one set of accounts after another."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -10,9 +11,9 @@ from ledgerloom.functions.identifiers import canonical_number
 from ledgerloom.functions.text import is_blank
 from ledgerloom.operators.filings import keyed_filings, last_versions, load_order
 from ledgerloom.operators.frames import union_all
-from ledgerloom.operators.ranking import keep_last, with_neighbours
+from ledgerloom.operators.ranking import keep_last, neighbours_by_slices, neighbours_by_window
 from ledgerloom.operators.register import current_entries, entry_order, has_status, keyed_entries
-from ledgerloom.operators.skew import salted
+from ledgerloom.operators.skew import salted, split_hot
 
 SNAPSHOT_COMPARED = (
     "company_status",
@@ -49,12 +50,18 @@ def snapshot_changes(old_records: DataFrame, new_records: DataFrame) -> DataFram
 def register_versions(register: DataFrame) -> DataFrame:
     """Each company's runs of entries with the same name, status and postcode, as gapless periods."""
     dated = keyed_entries(register).where(F.col("last_updated").isNotNull())
+    ordinary, hot = split_hot(dated, ["company_key"])
+    # One shuffle by company serves every window of the ordinary ones.
+    versions = _versions(ordinary.repartition("company_key"), neighbours_by_window)
+    return versions if hot is None else versions.union(_versions(hot, neighbours_by_slices))
+
+
+def _versions(dated: DataFrame, with_neighbours: Callable[..., DataFrame]) -> DataFrame:
     state = F.struct(
         "entity_current_legal_name", F.lower("company_status").alias("company_status"), "registered_office_postcode"
     )
     entries = keep_last(dated, ["company_key", "last_updated"], entry_order())
     entries = entries.select("company_key", "last_updated", state.alias("state"))
-
     starts = (
         with_neighbours(entries, ["company_key"], ["last_updated"], F.col("state"))
         .where(~F.equal_null("state", "previous"))

@@ -178,17 +178,18 @@ def name_mismatches(filings: DataFrame, register: DataFrame) -> DataFrame:
     than a wrong number.
     """
     name = F.col("entity_current_legal_name")
+    plain = F.coalesce(plain_name(name), F.lit(""))
     entries = keyed_entries(register)
     registered = current_per_company(entries).select(
-        "company_key", name.alias("register_name"), plain_name(name).alias("register_plain")
+        "company_key", name.alias("register_name"), plain.alias("register_plain")
     )
     filed = keyed_filings(filings).select(
-        "filing_seq", "company_key", name.alias("filed_name"), plain_name(name).alias("filed_plain")
+        "filing_seq", "company_key", name.alias("filed_name"), plain.alias("filed_plain")
     )
     differing = skew_join(filed, registered, ["company_key"]).where(
-        (F.least("filed_plain", "register_plain") != "") & (F.col("filed_plain") != F.col("register_plain"))
+        (F.col("filed_plain") != F.col("register_plain")) & (F.least("filed_plain", "register_plain") != "")
     )
-    known = entries.select("company_key", plain_name(name).alias("filed_plain"), F.lit(True).alias("known")).distinct()
+    known = entries.select("company_key", plain.alias("filed_plain"), F.lit(True).alias("known")).distinct()
     return skew_join(differing, known, ["company_key", "filed_plain"], "left").select(
         "filing_seq",
         "company_key",

@@ -116,17 +116,18 @@ def filings_from_documents(
     keys = [*identity, "run_code", "zip_url"]
     read_error = present_columns(documents, ["read_error"])
     facts = extract_facts(documents.select(*keys, *read_error, "doc_bytes"), reading, keep_factless=True)
-    # A document's first row always stays, so that the document survives without a mapped fact.
-    useful = F.col("field_name").isNotNull() | (F.coalesce("fact_ord", F.lit(1)) == 1)
-    candidates = join_map(facts, effective_map(concept_map), "left").where(useful)
-    candidates = candidates.withColumn("candidate", F.struct(*field_order(), "fact_text"))
-    texts = candidates.groupBy(*keys).agg(
+    candidate = F.when(F.col("field_name").isNotNull(), F.struct(*field_order(), "field_name", "fact_text"))
+    # A document's facts left the parser as one row, so they fit into one again, and do so before the shuffle.
+    gathered = join_map(facts, effective_map(concept_map), "left").groupBy(*keys).agg(
         F.max(F.coalesce(*read_error, "parse_error")).alias("parse_error"),
-        *(
-            F.min(F.when(F.col("field_name") == field, F.col("candidate"))).fact_text.alias(field)
-            for field in (*TEXT_FIELDS, *AMOUNTS)
-        ),
+        F.sort_array(F.collect_list(candidate)).alias("candidates"),
     )
+    gathered = gathered.withColumns({"fields": F.col("candidates.field_name"), "texts": F.col("candidates.fact_text")})
+
+    def winning_text(field):
+        return F.get("texts", F.array_position("fields", field).cast("int") - 1)
+
+    texts = gathered.withColumns({field: winning_text(field) for field in (*TEXT_FIELDS, *AMOUNTS)})
 
     def read(parse, *fields):
         return [parse(F.col(field)).alias(field) for field in fields]

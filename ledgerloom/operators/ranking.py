@@ -43,27 +43,38 @@ def keep_last_counting(rows: DataFrame, keys: Sequence[str], order: Order, count
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Order, rank: str) -> DataFrame:
     """All rows, numbered from 1 within groups of any size in the column `rank`."""
+    with_neighbours = neighbours_by_window if is_small(rows) else neighbours_by_slices
     placed = with_neighbours(rows, keys, order, F.lit(True))
     return placed.select(*rows.columns, F.col("position").cast("int").alias(rank))
 
 
-def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Order, value: Column) -> DataFrame:
-    """Add each row's `position`, its `group_size`, and the `value` of the `previous` and `following` row.
+def neighbours_by_window(rows: DataFrame, keys: Sequence[str], order: Order, value: Column) -> DataFrame:
+    """Add each row's `position`, the `value` of the `previous` and `following` row, and its `group_size`.
 
-    These are `row_number`, `count`, `lag` and `lead` for groups of any size. A large input is cut
-    into equal ranges, so that a hot group becomes many slices. Windows run within a slice, and one
-    summary row per slice carries counts and values across the cuts. `value` must not be null.
+    Each group goes to one task, so the groups must be known to be small.
     """
-    rows = rows.withColumns({"_group": F.struct(*keys), "_value": value})
-    if is_small(rows):
-        placed = _neighbours_within(rows, ["_group"], order)
-        placed = placed.withColumn("group_size", F.count("*").over(Window.partitionBy("_group")))
-        return placed.drop("_group", "_value")
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns(
+        {
+            "position": F.row_number().over(window).cast("long"),
+            "previous": F.lag(value).over(window),
+            "following": F.lead(value).over(window),
+            "group_size": F.count("*").over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
+    )
+
 
+def neighbours_by_slices(rows: DataFrame, keys: Sequence[str], order: Order, value: Column) -> DataFrame:
+    """As `neighbours_by_window`, for groups of any size. `value` must not be null.
+
+    The rows are cut into equal ranges, so that a hot group becomes many slices. Windows run within
+    a slice, and one summary row per slice carries counts and values across the cuts.
+    """
+    rows = rows.withColumns({"_group": F.struct(*keys), "_value": value})
     # Range bounds come from a sample, so the slices are saved before they are used twice.
     ranges = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    placed = _neighbours_within(materialize(ranges, "slices"), ["_group", "_slice"], order)
-    slices = placed.groupBy("_group", "_slice").agg(
+    placed = neighbours_by_window(materialize(ranges, "slices"), ["_slice", "_group"], order, F.col("_value"))
+    slices = placed.groupBy("_slice", "_group").agg(
         F.count("*").alias("size"),
         F.min_by("_value", "position").alias("first"),
         F.max_by("_value", "position").alias("last"),
@@ -76,7 +87,7 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Order, value: C
         F.lag("last").over(across).alias("previous"),
         F.lead("first").over(across).alias("following"),
     )
-    stitched = placed.join(slices.select("_group", "_slice", seam.alias("_seam")), ["_group", "_slice"])
+    stitched = placed.join(slices.select("_slice", "_group", seam.alias("_seam")), ["_slice", "_group"])
     return stitched.withColumns(
         {
             "position": F.col("position") + F.col("_seam.rows_before"),
@@ -85,14 +96,3 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Order, value: C
             "group_size": F.col("_seam.group_size"),
         }
     ).drop("_group", "_value", "_slice", "_seam")
-
-
-def _neighbours_within(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    window = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumns(
-        {
-            "position": F.row_number().over(window).cast("long"),
-            "previous": F.lag("_value").over(window),
-            "following": F.lead("_value").over(window),
-        }
-    )

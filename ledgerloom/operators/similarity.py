@@ -41,13 +41,20 @@ def similar_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
     return _holder_pairs(text_pairs, items, sets)
 
 
+def _trigrams(text: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(.{3}))."), 1))
+
+
 def _rarest_first(texts: DataFrame) -> DataFrame:
-    """Each text's different trigrams as the list `grams`, in one global order of rising frequency."""
-    trigrams = F.array_distinct(F.regexp_extract_all("text", F.lit("(?s)(?=(.{3}))."), 1))
-    grams = texts.select("text", "holders", F.explode_outer(trigrams).alias("gram"))
-    counted = skew_join(grams, materialize(grams.groupBy("gram").count(), "trigram-counts"), ["gram"])
-    ordered = F.sort_array(F.collect_list(F.struct("count", "gram"))).gram
-    return counted.groupBy("text", "holders").agg(ordered.alias("grams"))
+    """Each text's different trigrams as the sorted list `grams` of codes, which are lowest for the rarest.
+
+    Two trigrams with one code can only add candidates, since similarity is computed from the texts.
+    """
+    grams = texts.select("text", "holders", F.explode_outer(_trigrams("text")).alias("gram"))
+    code = F.shiftleft(F.ceil(8 * F.log2("count")), 48) + F.shiftrightunsigned(F.xxhash64("gram"), 16)
+    codes = materialize(grams.groupBy("gram").count().select("gram", code.alias("code")), "trigram-codes")
+    coded = skew_join(grams, codes, ["gram"])
+    return coded.groupBy("text", "holders").agg(F.sort_array(F.collect_list("code")).alias("grams"))
 
 
 def _similar_texts(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -64,22 +71,19 @@ def _similar_texts(sets: DataFrame, threshold: Fraction) -> DataFrame:
     smaller = _signatures(sets, own_length, size - _ceil_of(size, with_larger), "a")
     larger = _signatures(sets, F.explode(partner_lengths), size - _ceil_of(size, threshold), "b")
 
-    larger, smaller, keys = salted(larger, smaller, ["signature"])
+    smaller, larger, keys = salted(smaller, larger, ["signature"])
     # Size estimates do not know how many signatures a text has, so Spark must not broadcast either side.
     candidates = (
         larger.join(smaller.hint("merge"), keys)
         .where(F.col("size_a") >= _ceil_of(F.col("size_b"), threshold))
         .where(F.struct("size_a", "text_a") < F.struct("size_b", "text_b"))
-        .select("text_a", "text_b")
-        .distinct()
+        .groupBy("text_a", "text_b", "holders_a", "holders_b")
+        # As aggregates, the sizes keep Spark from scoring a pair once for every signature that it shares.
+        .agg(F.max("size_a").alias("size_a"), F.max("size_b").alias("size_b"))
     )
-    candidates = materialize(candidates, "candidates")
-    for side in "ab":
-        candidates = skew_join(candidates, _suffixed(sets, side), [f"text_{side}"])
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    similarity = shared / (F.size("grams_a") + F.size("grams_b") - shared)
-    scored = candidates.withColumn("similarity", similarity).drop("grams_a", "grams_b")
-    return scored.where(F.col("similarity") >= float(threshold))
+    shared = F.size(F.array_intersect(_trigrams("text_a"), _trigrams("text_b")))
+    scored = candidates.withColumn("similarity", shared / (F.col("size_a") + F.col("size_b") - shared))
+    return scored.where(F.col("similarity") >= float(threshold)).drop("size_a", "size_b")
 
 
 def _signatures(sets: DataFrame, length: Column, spare: Column, side: str) -> DataFrame:
@@ -93,7 +97,8 @@ def _signatures(sets: DataFrame, length: Column, spare: Column, side: str) -> Da
         gram = F.when(unfinished, F.get("grams", F.col("passed") + picked))
         picks = picks.withColumn("passed", F.explode_outer(choices))
         picks = picks.withColumn("signature", F.xxhash64("signature", gram))
-    return picks.select("signature", F.col("text").alias(f"text_{side}"), F.size("grams").alias(f"size_{side}"))
+    filed = _suffixed(picks.select("signature", "text", "holders", F.size("grams").alias("size")), side)
+    return filed.withColumnRenamed(f"signature_{side}", "signature")
 
 
 def _holder_pairs(text_pairs: DataFrame, items: DataFrame, sets: DataFrame) -> DataFrame:

@@ -37,23 +37,29 @@ def salted(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> tuple[D
     A hot key's rows are dealt to its pieces by a hash of their values, which a retried task
     repeats, and its partners are copied to every piece. Without hot keys nothing changes.
     """
-    hot = {} if is_small(rows) else hot_keys(rows, keys)
-    if not hot:
+    pieces = _hot_pieces(rows, keys)
+    if pieces is None:
         return rows, partners, list(keys)
-    pieces = F.broadcast(local_frame(rows.sparkSession, hot.items(), struct_of(_key_hash=LONG, _pieces=LONG)))
-    count = F.coalesce("_pieces", F.lit(1))
 
     def with_salt(side, salt):
-        sized = side.withColumn("_key_hash", F.xxhash64(*keys)).join(pieces, "_key_hash", "left")
-        return sized.withColumn("_salt", salt).drop("_key_hash", "_pieces")
+        return _with_pieces(side, keys, pieces).withColumn("_salt", salt).drop("_pieces")
 
     return (
-        with_salt(rows, F.pmod(F.xxhash64(*rows.columns), count)),
-        with_salt(partners, F.explode(F.sequence(F.lit(0), count - 1))),
+        with_salt(rows, F.pmod(F.xxhash64(*rows.columns), "_pieces")),
+        with_salt(partners, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))),
         [*keys, "_salt"],
     )
 
 
+def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose group is small enough for one task, and the others if there are any."""
+    pieces = _hot_pieces(rows, keys)
+    if pieces is None:
+        return rows, None
+    sized, is_hot = _with_pieces(rows, keys, pieces), F.col("_pieces") > 1
+    return sized.where(~is_hot).drop("_pieces"), sized.where(is_hot).drop("_pieces")
+
+
 def skew_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join of `rows`, which may have hot keys, with `partners`, which has none.
 
@@ -66,3 +72,14 @@ def skew_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: st
         return rows.join(partners, list(keys), how)
     rows, partners, keys = salted(rows, partners, keys)
     return rows.join(partners, keys, how).drop("_salt")
+
+
+def _hot_pieces(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    hot = {} if is_small(rows) else hot_keys(rows, keys)
+    return local_frame(rows.sparkSession, hot.items(), struct_of(_key_hash=LONG, _pieces=LONG)) if hot else None
+
+
+def _with_pieces(rows: DataFrame, keys: Sequence[str], pieces: DataFrame) -> DataFrame:
+    """Add the number of `_pieces` that each row's key fills. `hot_keys` bounds what is broadcast."""
+    sized = rows.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(pieces), "_key_hash", "left")
+    return sized.fillna({"_pieces": 1}).drop("_key_hash")

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.quantiles import exact_median
-from ledgerloom.operators.ranking import top_k, with_neighbours
+from ledgerloom.operators.ranking import neighbours_by_slices, top_k
 from ledgerloom.operators.skew import hot_keys, skew_join
 from tests.support import assert_same_rows, frame, values
 
@@ -54,7 +54,7 @@ def test_neighbours_across_slices_equal_those_of_one_window(rows):
             "group_size": F.count("*").over(Window.partitionBy("key")),
         }
     )
-    assert_same_rows(with_neighbours(rows, ["key"], [F.desc("id")], F.col("id")), expected)
+    assert_same_rows(neighbours_by_slices(rows, ["key"], [F.desc("id")], F.col("id")), expected)
 
 
 def test_a_very_long_top_list_is_whole(rows):
