@@ -7,6 +7,7 @@ from ledgerloom.operators import search as searching
 from ledgerloom.operators.filings import load_order
 from ledgerloom.operators.ranking import top_k
 from ledgerloom.operators.search import Search
+from ledgerloom.operators.sizing import is_small
 from ledgerloom.schemas import amount_columns
 from ledgerloom.sources.tables import MissingTableError
 from ledgerloom.storage.exports import write_csv
@@ -24,7 +25,11 @@ def searchable_tables(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
 
 def export_search(filings: DataFrame, register: DataFrame, search: Search, folder: str) -> DataFrame:
     """Run a search, write its result to `folder` as CSV, and return it."""
-    results = materialize(searching.find_filings(filings, register, search), "search-results")
+    companies = searching.find_companies(register, search)
+    if not is_small(filings):
+        # Most searches leave few companies, which no estimate can tell before they have been found.
+        companies = materialize(companies, "companies")
+    results = materialize(searching.filings_of(filings, companies, search), "search-results")
     write_csv(results, folder)
     return results
 

@@ -16,9 +16,10 @@ from ledgerloom.functions.dates import ISO_DATE
 from ledgerloom.functions.identifiers import KEY_FORMS, digit_key, with_company_key
 from ledgerloom.functions.sic import sections_of, sic_code
 from ledgerloom.functions.text import WHITE_SPACE, folded
-from ledgerloom.operators.filings import NUMBER_COLUMNS, keyed_filings, latest_per_company, load_order
+from ledgerloom.operators.filings import NUMBER_COLUMNS, filing_key, keyed_filings, latest_per_company, load_order
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.register import current_entries
+from ledgerloom.operators.sizing import is_small
 from ledgerloom.operators.skew import skew_join
 from ledgerloom.schemas import amount_columns
 
@@ -166,16 +167,25 @@ def find_filings(filings: DataFrame, register: DataFrame, search: Search) -> Dat
 
     With a `row_cap` they are the first by company and load order, so a larger cap only adds rows.
     """
+    return filings_of(filings, find_companies(register, search), search)
+
+
+def find_companies(register: DataFrame, search: Search) -> DataFrame:
+    """The current entries that meet the search's conditions on companies."""
+    conditions = search.by_number(), search.by_attributes(), search.by_name(), search.by_sic()
+    return _where(searchable_companies(register, search.key_form), *conditions).select("company_key", *ENTRY_COLUMNS)
+
+
+def filings_of(filings: DataFrame, companies: DataFrame, search: Search) -> DataFrame:
+    """The result of `find_filings`, given that of `find_companies`."""
     search = search.limited_to(amount_columns(filings.schema))
-    # Each side is narrowed first, so that only the hot keys that remain are salted.
-    candidates = _where(
-        candidate_filings(filings, search.latest_only, search.key_form), search.by_number(), search.by_amounts()
-    )
-    companies = _where(
-        searchable_companies(register, search.key_form),
-        *(search.by_number(), search.by_attributes(), search.by_name(), search.by_sic()),
-    )
-    matches = with_companies(candidates, companies.select("company_key", *ENTRY_COLUMNS), search.latest_only)
+    if is_small(companies) and not is_small(filings):
+        # Spark broadcasts so few keys, and the other companies' filings then never reach a shuffle.
+        key = filing_key(KEY_FORMS[search.key_form])
+        filings = filings.join(companies.select("company_key"), key == F.col("company_key"), "left_semi")
+    candidates = candidate_filings(filings, search.latest_only, search.key_form)
+    candidates = _where(candidates, search.by_number(), search.by_amounts())
+    matches = with_companies(candidates, companies, search.latest_only)
     if search.row_cap is not None:
         matches = matches.orderBy("company_key", *load_order(filings)).limit(max(search.row_cap, 0))
     filing_columns = candidates.drop("company_key", *NUMBER_COLUMNS).columns

@@ -90,8 +90,9 @@ def read_published(listing: DataFrame, table_kind: str) -> DataFrame:
             F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("url"),
             "_metadata.row_index",
         )
-        sequence = F.col("file_no") * _MAX_ROWS_PER_FILE + F.col("row_index")
-        rows = skew_join(rows, listing, ["url"]).withColumn(declared.names[0], sequence)
+        file_no = F.coalesce("file_no", F.raise_error(F.concat(F.lit("not in the listing: "), "url")))
+        sequence = file_no * _MAX_ROWS_PER_FILE + F.col("row_index")
+        rows = skew_join(rows, listing, ["url"], "left").withColumn(declared.names[0], sequence)
         parts.append(_in_declared_types(rows.drop("url", "file_no", "row_index"), declared))
     return union_all(parts)
 

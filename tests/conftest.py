@@ -8,7 +8,7 @@ import pytest
 from ledgerloom.session import build_session, session_settings
 from ledgerloom.storage.warehouse import Warehouse
 from tests.awkward_tables import concept_map_rows, write_tables
-from tests.support import table
+from tests.support import LARGE_INPUT_SETTINGS, table
 
 
 def pytest_addoption(parser):
@@ -20,9 +20,8 @@ def pytest_addoption(parser):
 
 
 def pytest_generate_tests(metafunc):
-    if "data_dir" in metafunc.fixturenames:
-        folders = metafunc.config.getoption("tables", None) or ["sf0.01", "awkward"]
-        metafunc.parametrize("data_dir", folders, indirect=True)
+    if "table_set" in metafunc.fixturenames:
+        metafunc.parametrize("table_set", metafunc.config.getoption("tables", None) or ["sf0.01", "awkward"])
 
 
 @pytest.fixture(scope="session")
@@ -53,22 +52,17 @@ def awkward_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def data_dir(request, data_root):
+def data_dir(request, data_root, table_set):
     """Each folder of tables in turn. The awkward ones run on the plans meant for large inputs."""
-    if request.param != "awkward":
-        return str(data_root / request.param)
+    if table_set != "awkward":
+        return str(data_root / table_set)
     request.getfixturevalue("large_inputs")
     return request.getfixturevalue("awkward_dir")
 
 
 @pytest.fixture
 def large_inputs(spark):
-    """Make every size check answer "large", and keep shuffles spread over many tasks."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, LARGE_INPUT_SETTINGS):
         yield
 
 

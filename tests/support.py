@@ -18,6 +18,12 @@ from ledgerloom.operators.frames import local_frame
 from ledgerloom.plans import sql
 from ledgerloom.sources.tables import TABLE_SCHEMAS
 
+# Make every size check answer "large", and keep shuffles spread over many tasks.
+LARGE_INPUT_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def frame(spark, ddl, rows):
     """A DataFrame of tuples."""

@@ -54,6 +54,7 @@ def test_similar_pairs_are_exactly_those_of_brute_force(spark, threshold):
         original = "".join(draw.choices("ABCDEFGHIJ ", k=length))
         cut = draw.randrange(length)
         texts += [original, original + "S", original[: -length // 6], f"{original[:cut]}Z{original[cut + 1 :]}"]
+    texts += ["\U0001d538 LETTER BEYOND THE BASIC PLANE", "\U0001d538\U0001d539 LETTER BEYOND THE BASIC PLANE"]
     grams = {place: {text[i : i + 3] for i in range(len(text) - 2)} for place, text in enumerate(texts) if text}
     scores = {
         (a, b): Fraction(len(grams[a] & grams[b]), len(grams[a] | grams[b]) or 1) for a, b in combinations(grams, 2)

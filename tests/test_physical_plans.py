@@ -6,9 +6,12 @@ import re
 
 import pytest
 
-from ledgerloom.operators.search import find_filings
+from ledgerloom.operators.search import filings_of, find_companies, find_filings
 from ledgerloom.plans import extraction, register, search
+from ledgerloom.session import session_settings
 from ledgerloom.sources.tables import Tables
+from ledgerloom.storage.scratch import materialize
+from tests.support import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("large_inputs")
 
@@ -31,6 +34,17 @@ def test_search_shuffles_each_table_once_and_thins_hot_keys_first(spark, awkward
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", steps)
 
 
+def test_few_matching_companies_thin_the_filings_before_any_shuffle(spark, data_root):
+    tables, form = Tables(spark, str(data_root / "sf0.01")), search.LIQUID_MANUFACTURERS
+    filings, entries = tables.read("filings"), tables.read("company_register")
+    expected = rows_of(find_filings(filings, entries, form))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        matches = filings_of(filings, materialize(find_companies(entries, form), "companies"), form)
+        steps = operators(matches)
+        assert steps.index("BroadcastHashJoin") < steps.index("Exchange")
+        assert_same_rows(matches, expected)
+
+
 @pytest.mark.parametrize("query", [register.overlay_search_hits, register.collect_officers, extraction.first_fact])
 def test_one_scan_and_one_shuffle_suffice(spark, awkward_dir, query):
     steps = operators(query(spark, awkward_dir))

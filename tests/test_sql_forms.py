@@ -1,5 +1,6 @@
 """Every named query that SQL can state returns what its SQL form returns."""
 
+from concurrent.futures import ThreadPoolExecutor
 from unittest.mock import patch
 
 import pytest
@@ -7,12 +8,30 @@ import pytest
 from ledgerloom.operators import facts
 from ledgerloom.plans import sql
 from ledgerloom.plans.index import named_queries
-from tests.support import assert_same_rows, run_sql
+from ledgerloom.session import session_settings
+from tests.support import LARGE_INPUT_SETTINGS, assert_same_rows, rows_of, run_sql
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_root, awkward_dir):
+    """Both results of each selected case. One small query leaves most cores idle, so several run at a time."""
+
+    def run(table_set, name):
+        session, folder = spark.newSession(), awkward_dir if table_set == "awkward" else str(data_root / table_set)
+        with session_settings(session, LARGE_INPUT_SETTINGS if table_set == "awkward" else {}):
+            return rows_of(named_queries()[name](session, folder)), run_sql(folder, name)
+
+    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["table_set"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_query_equals_its_sql(spark, data_dir, name):
-    assert_same_rows(named_queries()[name](spark, data_dir), run_sql(data_dir, name))
+def test_query_equals_its_sql(outcomes, table_set, name):
+    actual, expected = outcomes.pop((table_set, name)).result()
+    assert expected or table_set != "awkward", "the awkward tables must give every query something to find"
+    assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("name", ["first_fact", "concept_drift", "unmapped_concepts"])
