@@ -41,7 +41,7 @@ OPTIONS = {
     "--cap": {"type": int, "help": "stop after this many lookups, or documents per archive"},
     "--no-search-hits": {"action": "store_true", "help": "do not correct profiles from name searches"},
     "--out": {"required": True, "help": "a new folder for the result"},
-    "--tables": {"required": True, "help": "the folder of input tables"},
+    "--tables": {"required": True, "help": "a folder of input tables, or a warehouse"},
     "--save": {"help": "a new folder for the result as Parquet (default: show its first rows)"},
 }
 

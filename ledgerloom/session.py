@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # The JVM never compiles a longer method, so a stage that would need one is better left unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One ingest needs more generated classes than the default cache holds, and a stream needs them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

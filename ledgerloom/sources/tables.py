@@ -1,8 +1,12 @@
-"""A folder of input tables, each a Parquet file or folder named `<table>.parquet`."""
+"""A folder of input tables, each a Parquet file or folder named `<table>.parquet`.
+
+A warehouse will do as such a folder too; its tables are named without the suffix.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerloom import schemas
 from ledgerloom.operators.frames import empty_frame
@@ -22,6 +26,7 @@ TABLE_SCHEMAS = {
     "seen_ids": schemas.SEEN_IDS,
     "snapshot_archives": schemas.ARCHIVES,
 }
+WAREHOUSE_SCHEMAS = {**TABLE_SCHEMAS, "filings": schemas.STORED_FILINGS}
 
 
 class MissingTableError(LookupError):
@@ -37,31 +42,29 @@ class Tables:
 
     def has(self, name: str) -> bool:
         """Whether the folder holds the table."""
-        return files.exists(self.spark, self._path(name))
+        return any(files.exists(self.spark, f"{self.folder}/{entry}") for entry in (f"{name}.parquet", name))
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, **options: object) -> DataFrame:
         """The whole table; a column that its files lack is null."""
-        self._require(name)
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
+        entry, schema = self._find(name)
+        return self.spark.read.options(**options).schema(schema).parquet(f"{self.folder}/{entry}")
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream that yields each of its files once."""
-        self._require(name)
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+        entry, schema = self._find(name)
+        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but takes a glob that matches file or folder.
-        return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
+        return reader.parquet(f"{self.folder}/{{{entry}}}")
 
     @property
     def seen_ids(self) -> DataFrame:
         """The daily sync's state, which counts as empty where it is missing or unreadable."""
         if not self.has("seen_ids"):
             return empty_frame(self.spark, schemas.SEEN_IDS)
-        reader = self.spark.read.option("ignoreCorruptFiles", True)
-        return reader.schema(schemas.SEEN_IDS).parquet(self._path("seen_ids"))
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return self.read("seen_ids", ignoreCorruptFiles=True)
 
-    def _require(self, name: str) -> None:
-        if not self.has(name):
-            raise MissingTableError(f"the table {name} is missing: there is no {self._path(name)}")
+    def _find(self, name: str) -> tuple[str, StructType]:
+        for entry, declared in ((f"{name}.parquet", TABLE_SCHEMAS), (name, WAREHOUSE_SCHEMAS)):
+            if files.exists(self.spark, f"{self.folder}/{entry}"):
+                return entry, declared[name]
+        raise MissingTableError(f"the table {name} is missing from {self.folder}")

@@ -12,7 +12,7 @@ from tests.support import accounts_zip, land, text_under, values, zip_of
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_from_landed_files_to_a_search(tmp_path):
+def test_from_landed_files_to_a_search_and_a_named_query(spark, tmp_path):
     # A made-up answer of the web service.
     answer = {
         "response_id": 1,
@@ -46,10 +46,9 @@ def test_from_landed_files_to_a_search(tmp_path):
         "100002": "Fetched Ltd",
     }
 
-
-def test_a_named_query_can_be_saved(spark, awkward_dir, tmp_path):
-    main(["query", "facet_values", "--tables", awkward_dir, "--save", str(tmp_path / "facets")])
-    assert "active" in values(spark.read.parquet(str(tmp_path / "facets")), "facet_value")
+    main(["query", "latest_filing", "--tables", f"{root}/warehouse", "--save", f"{root}/latest"])
+    latest = values(spark.read.parquet(f"{root}/latest"), "company_key", "current_assets")
+    assert latest == [("100001", 50), ("100002", 70), ("100003", 1)]
 
 
 def test_a_missing_table_ends_with_a_message(tmp_path):
