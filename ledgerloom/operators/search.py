@@ -196,7 +196,7 @@ def match_searches(candidates: DataFrame, searches: Iterable[tuple[int, Search]]
     """One row per candidate and search that it matches by `criterion`, with the `request_id`.
 
     Searches that leave the criterion unset take no part. Conditions are compiled into the scan of
-    the candidates, so only matches ever become rows.
+    the candidates, so only matches leave that stage.
     """
     conditions = ((request_id, criterion(search)) for request_id, search in searches)
     hits = (F.when(condition, F.lit(request_id)) for request_id, condition in conditions if condition is not None)
@@ -221,11 +221,12 @@ def match_filing_searches(
 
 def filings_by_number(filings: DataFrame, requests: DataFrame) -> DataFrame:
     """Each saved search that gives a number, with that company's latest filing or with all of them."""
-    wanted = with_company_key(requests, digit_key, F.col("number_text")).select(
-        "company_key", "request_id", "latest_only"
-    )
+    wanted = with_company_key(requests, digit_key, F.col("number_text"))
+    wanted = wanted.select("company_key", "request_id", "latest_only")
     matches = skew_join(keyed_filings(filings), wanted, ["company_key"])
-    return latest_per_company(matches.where("latest_only"), "request_id").union(matches.where(~F.col("latest_only")))
+    # Where all filings are wanted, each is a group of its own, so one scan serves both kinds of search.
+    own_group = F.when(~F.col("latest_only"), F.struct(*load_order(filings)))
+    return latest_per_company(matches.withColumn("own_group", own_group), "request_id", "own_group").drop("own_group")
 
 
 def _typed(value: object) -> str:
