@@ -65,6 +65,16 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, edges_in_memory: int =
     return _search_in_tasks(small).unionByName(_search_with_joins(large))
 
 
+def least_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """Union-find on arrays, for the edges that one task holds: the least node in each node's component."""
+    leader = np.arange(nodes)
+    while (leader[a] != leader[b]).any():
+        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+    return leader
+
+
 def _leaders(edges: DataFrame, pass_no: int, edges_in_memory: int) -> DataFrame:
     """Each node's leader: the node of least hash among those that some task found it connected to."""
 
@@ -88,20 +98,15 @@ def _leaders(edges: DataFrame, pass_no: int, edges_in_memory: int) -> DataFrame:
 
 
 def _local_leaders(edges: pa.Table, chunk_rows: int) -> Iterator[pa.RecordBatch]:
-    """Union-find on arrays. Nodes are numbered by lot, and each points ever lower until none can."""
+    """Nodes are numbered by lot, so the least number in a component is its leader."""
     for chunk in edges.combine_chunks().to_batches(chunk_rows):
         ends = pa.concat_arrays([chunk["a"], chunk["b"]]).dictionary_encode()
         lots = np.empty(len(ends.dictionary), np.int64)
         lots[ends.indices] = np.concatenate([chunk["a_lot"], chunk["b_lot"]])
         by_lot = np.argsort(lots)
         a, b = np.split(np.argsort(by_lot)[ends.indices], 2)
-        leader = np.arange(len(lots))
-        while (leader[a] != leader[b]).any():
-            np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
-            while (leader != leader[leader]).any():
-                leader = leader[leader]
         nodes = ends.dictionary.take(by_lot)
-        yield pa.record_batch({"node": nodes, "leader": nodes.take(leader)})
+        yield pa.record_batch({"node": nodes, "leader": nodes.take(least_connected(a, b, len(lots)))})
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ lineage, survives the loss of executors, and tells the optimizer its true size.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +55,18 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         system.delete(location, True)
 
 
+def staged_chain(rows: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]], purpose: str) -> DataFrame:
+    """Apply `steps` in turn, each to a written copy of the result before, which goes once it has been used."""
+    with ExitStack() as scratch:
+        used = ExitStack()
+        for step in steps[:-1]:
+            fresh = scratch.enter_context(ExitStack())
+            rows = fresh.enter_context(staged(step(rows), purpose))
+            used.close()
+            used = fresh
+        return materialize(steps[-1](rows), purpose)
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     with session_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
         rows.write.parquet(path)
