@@ -63,6 +63,11 @@ class Ragged:
         """The row of each value."""
         return np.repeat(np.arange(len(self)), self.counts)
 
+    def take(self, rows: np.ndarray) -> "Ragged":
+        """The given rows, in that order."""
+        counts = self.offsets[rows + 1] - self.offsets[rows]
+        return Ragged.from_counts(self.values[ranges(self.offsets[rows], counts)], counts)
+
     def totals(self, amounts: np.ndarray, dtype: type = np.int64) -> np.ndarray:
         """Per row, the sum of `amounts`, which has one entry per value."""
         sums, filled = np.zeros(len(self), dtype), self.counts > 0
@@ -115,6 +120,12 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, stop - start)
 
 
+def unnested(lists: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The row of each struct in a column of lists, and the structs' fields."""
+    rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())
+    return rows, [field.to_numpy() for field in lists.flatten().flatten()]
+
+
 def folded(texts: pa.Array) -> Ragged:
     """The UTF-8 bytes of texts in lower case, with a space for each ASCII character but letters and digits."""
     lower = Ragged.from_arrow(pc.utf8_lower(texts))
@@ -131,10 +142,14 @@ def word_spans(text: Ragged) -> tuple[Ragged, np.ndarray]:
     return Ragged(starts, np.searchsorted(starts, text.offsets)), lasts - starts + 1
 
 
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on as one number, the first byte lowest."""
+    return np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes, taken eight bytes at a time."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eights = np.ndarray(len(data) + 1, np.uint64, padded, strides=(1,))
+    eights = eight_bytes(data)
     hashes = mix((eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * ODD)
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, _LONG_WORD_BYTES, 8):

@@ -17,8 +17,8 @@ def doc_key() -> dict[str, Column]:
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `version` and `text` of the rows that have an id and a text."""
-    return docs.select(*(value.alias(name) for name, value in doc_key().items()), "text").dropna()
+    """`doc_id`, `version` and `text` of every row."""
+    return docs.select(*(value.alias(name) for name, value in doc_key().items()), "text")
 
 
 def attach(
@@ -44,19 +44,25 @@ def attach(
 
 @contextmanager
 def with_group_summary(
-    rows: DataFrame, keys: Sequence[str], summary: Mapping[str, Column], wanted: Column, how: str = "inner"
+    rows: DataFrame, keys: Sequence[str], summary: Mapping[str, Column], wanted: Column | None = None
 ) -> Iterator[DataFrame]:
-    """`rows` joined to the `summary` of their group, for the groups whose summary is `wanted`.
+    """`rows` joined to the `summary` of their group; with `wanted`, only the groups whose summary passes it.
 
     Unlike a window, this copes with a group that holds much of the table. Summaries are combined before
     the shuffle, and because they are written out first, adaptive execution can split the join's hot keys.
     """
     summaries = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in summary.items()))
-    with staged(summaries.where(wanted), "groups") as groups:
-        yield rows.join(groups, list(keys), how)
+    with staged(summaries if wanted is None else summaries.where(wanted), "groups") as groups:
+        yield rows.join(groups, list(keys))
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
     """The first `count` rows of each group, with their `rank`. Up to 1,000, Spark cuts before the shuffle."""
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col("rank") <= count)
+
+
+def documents_among(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """One row of `docs` for each `doc_id` of `sample`. The caller must have bounded its size."""
+    chosen = docs.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_semi")
+    return first_per_group(chosen, ["doc_id"], [F.xxhash64(*docs.columns)], 1).drop("rank")

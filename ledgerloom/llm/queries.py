@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.decontamination import find_benchmark_items
+from ledgerloom.llm.jaccard_join import JaccardJoin
+from ledgerloom.llm.language_id import train_language_model
+from ledgerloom.llm.line_dedup import remove_repeated_lines
 from ledgerloom.llm.mixing import plan_mix
+from ledgerloom.llm.quality_classifier import cotrain, is_wanted
 from ledgerloom.llm.quality_rules import BASE_POLICY, ablations, apply_policy, rule_ledger
 from ledgerloom.llm.substring_dedup import remove_repeated_passages
-from ledgerloom.storage.scratch import materialize
+from ledgerloom.llm.warc import page_index, read_chunks, write_archives
+from ledgerloom.storage.scratch import materialize, new_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -38,3 +44,40 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when the sources weigh 5, 2 and 1 in turn."""
     return plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).allocation()
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw the quarter of them that is `held_out`."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    identified = train_language_model(docs.where(~F.col("held_out"))).identify(docs)
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that holds a benchmark item, with the item and the share of its shingles."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_benchmark_items(docs, benchmark).select("doc_id", "item_id", "containment")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as WARC files into a new shared folder, and index what reading them back finds."""
+    segments = write_archives(read_table(spark, data_dir, "pages"), new_folder(spark, "warc"))
+    return page_index(read_chunks(segments))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of three or more lines that occurred before."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a similarity of 0.8 on five-word shingles."""
+    return JaccardJoin().classes(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good prose and to be toxic, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = cotrain(docs, read_table(spark, data_dir, "labels")).scores()
+    return docs.select("doc_id", *(score.alias(name) for name, score in scores.items()), is_wanted(scores).alias("kept"))

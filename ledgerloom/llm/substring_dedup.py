@@ -21,7 +21,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import ODD, Ragged, changes, mix, ranges, text_slices, window_hashes, word_hashes, word_spans
+from ledgerloom.llm.arrays import (
+    ODD,
+    Ragged,
+    changes,
+    mix,
+    ranges,
+    text_slices,
+    unnested,
+    window_hashes,
+    word_hashes,
+    word_spans,
+)
 from ledgerloom.llm.frames import DOC_KEY, attach, doc_key, keyed_texts, with_group_summary
 from ledgerloom.storage.scratch import materialize, staged
 
@@ -36,7 +47,7 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     Spans are filed under `doc_id` and `version`, and may overlap. No repeat is missed. Windows count as
     equal if their anchors and their 64-bit hashes are.
     """
-    texts, doc_id, content = keyed_texts(docs), F.col("doc_id"), F.col("content")
+    texts, doc_id, content = keyed_texts(docs).dropna(), F.col("doc_id"), F.col("content")
     holders = {"first_doc": F.min(doc_id), "last_doc": F.max(doc_id)}
     contents = {"first_content": F.min_by(content, doc_id), "varies": F.min(content) != F.max(content)}
     is_shared, is_later = F.col("first_doc") < F.col("last_doc"), doc_id > F.col("first_doc")
@@ -139,7 +150,7 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
     """The windows of each document's `stretches`. Equal neighbours, as in a run of one word, share a row."""
     for batch in text_slices(batches):
         words = word_hashes(Ragged.from_arrow(batch["text"]))
-        rows, (anchor, start, stop) = _unnested(batch["stretches"])
+        rows, (anchor, start, stop) = unnested(batch["stretches"])
         counts = stop - start - window + 1
         rows, anchor, starts = np.repeat(rows, counts), np.repeat(anchor, counts), ranges(start, counts)
         content = window_hashes(words.values, window)[starts + words.offsets[rows]]
@@ -161,12 +172,6 @@ def _stretch_rows(batch, rows, starts, first, anchor, content, window) -> pa.Rec
     )
 
 
-def _unnested(lists: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The row of each struct in a column of lists, and the structs' fields."""
-    rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())
-    return rows, [field.to_numpy() for field in lists.flatten().flatten()]
-
-
 def _spans_to_cut(row: Column, found: Column) -> dict[str, Column]:
     return {"doc_id": row.doc_id.cast("long"), "spans": found.spans}
 
@@ -175,7 +180,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         text = Ragged.from_arrow(batch["text"])
         words, lengths = word_spans(text)
-        rows, ends = _unnested(batch["spans"])
+        rows, ends = unnested(batch["spans"])
         opened, closed = (np.bincount(words.offsets[rows] + end, minlength=len(lengths) + 1) for end in ends)
         stays = np.cumsum(opened - closed)[:-1] == 0
         # Every second piece between the starts and ends of words is a word.
