@@ -7,6 +7,9 @@ from urllib.parse import quote
 import pyarrow.fs
 from pyspark.sql import SparkSession
 
+# By default a file stream passes over files dated a week before its newest, as a late download may well be.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class StorageError(Exception):
     """A read that the storage failed. It is no `OSError`, which ZIP readers take for damaged content."""
@@ -37,6 +40,18 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in matches]
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under `folder`."""
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is a file already."""
+    system, location = locate(spark, path)
+    system.createNewFile(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a folder to a path that does not exist yet."""
     system, destination = locate(spark, target)
@@ -62,6 +77,18 @@ def open_file(url: str) -> IO[bytes]:
     return io.BufferedReader(_RandomAccess(system.open_input_file(path)), buffer_size=1 << 20)
 
 
+def create_file(url: str) -> pyarrow.NativeFile:
+    """A new file that a task writes from start to end."""
+    system, path = _resolve(url)
+    return system.open_output_stream(path, compression=None, buffer_size=1 << 20)
+
+
+def open_range(url: str, offset: int, length: int) -> pyarrow.NativeFile:
+    """Part of a file, for a task to read from start to end."""
+    system, path = _resolve(url)
+    return system.open_input_file(path).get_stream(offset, length)
+
+
 class _RandomAccess(io.RawIOBase):
     """An Arrow file in which a seek to a nonsense offset is harmless and only failed reads are errors."""
 
