@@ -16,18 +16,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import Ragged, changes, folded, multipliers, ranges, shingles, text_slices, word_hashes
-from ledgerloom.llm.frames import DOC_KEY, attach, doc_key, keyed_texts
 from ledgerloom.operators.frames import union_all
 from ledgerloom.storage.scratch import materialize
 
 # The most benchmark text behind one index, which is what the application and every task then hold.
 INDEX_TEXT_BYTES = 16 << 20
 MISS_PROBABILITY = 1e-6
-_MATCHES = "doc_id long, version int, item_id long, shared_shingles long, item_shingles long"
+_MATCHES = "doc_id long, item_id long, shared_shingles long, item_shingles long"
 
 
 @dataclass(frozen=True)
@@ -117,28 +116,51 @@ def find_benchmark_items(
 ) -> DataFrame:
     """A row for each document and item of which it holds at least `threshold` of the distinct shingles.
 
-    `benchmark` has `item_id` and `text`. The result has `doc_id`, `version`, `item_id`, `shared_shingles`,
+    `benchmark` has `item_id` and `text`. The result has `doc_id`, `item_id`, `shared_shingles`,
     `item_shingles` and `containment`. A shingle is `width` words, in lower case and with ASCII punctuation
     read as space. A true match is missed with a chance below `MISS_PROBABILITY`. A null text, or one shorter
     than a shingle, matches nothing. Repeated items count once, each repeated document row gives its own
     matches, and null ids are reported as they are.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    texts = keyed_texts(docs)
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull()).distinct()
-    found = []
-    for part in _bounded_parts(items, index_text_bytes):
-        index = ItemIndex.of(part.toArrow(), width, threshold)
-        found.append(materialize(texts.mapInArrow(partial(_search, index=index), _MATCHES), "benchmark-matches"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    found = [
+        materialize(texts.mapInArrow(partial(_search, index=index), _MATCHES), "benchmark-matches")
+        for index in _indexes(benchmark, threshold, width, index_text_bytes)
+    ]
     return union_all(found).withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """The rows of `docs`, unchanged, in which `find_benchmark_items` finds nothing; null ids are judged too."""
-    keys = {"doc_key": F.struct(*(value.alias(name) for name, value in doc_key().items()))}
-    contaminated = find_benchmark_items(docs, benchmark, **options).select(F.struct(*DOC_KEY).alias("doc_key")).distinct()
-    return attach(docs, materialize(contaminated, "contaminated"), keys, keep=lambda row, found: found.isNull())
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    threshold: float = 0.8,
+    width: int = 5,
+    index_text_bytes: int = INDEX_TEXT_BYTES,
+) -> DataFrame:
+    """The rows of `docs`, unchanged, in which `find_benchmark_items` would find nothing, whatever their ids."""
+    for number, index in enumerate(_indexes(benchmark, threshold, width, index_text_bytes)):
+        docs = (materialize(docs, "uncontaminated") if number else docs).where(_is_clean(index))
+    return docs
+
+
+def _is_clean(index: ItemIndex) -> Column:
+    @F.arrow_udf("boolean")
+    def is_clean(texts: pa.Array) -> pa.Array:
+        verdicts = []
+        for batch in text_slices([pa.record_batch({"text": texts})]):
+            verdicts.append(np.ones(batch.num_rows, bool))
+            for matches in index.matches(batch["text"]):
+                verdicts[-1][matches[:, 0]] = False
+        return pa.array(np.concatenate(verdicts))
+
+    return is_clean("text")
+
+
+def _indexes(benchmark: DataFrame, threshold: float, width: int, text_bytes: int) -> Iterator[ItemIndex]:
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull()).distinct()
+    return (ItemIndex.of(part.toArrow(), width, threshold) for part in _bounded_parts(items, text_bytes))
 
 
 def _bounded_parts(items: DataFrame, limit: int, depth: int = 0) -> Iterator[DataFrame]:
@@ -160,7 +182,7 @@ def _search(batches: Iterator[pa.RecordBatch], index: ItemIndex) -> Iterator[pa.
             rows, items, shared = np.concatenate(found).T
             yield pa.record_batch(
                 {
-                    **{name: batch[name].take(rows) for name in DOC_KEY},
+                    "doc_id": batch["doc_id"].take(rows),
                     "item_id": index.item_ids.take(items),
                     "shared_shingles": shared,
                     "item_shingles": index.sets.counts[items],

@@ -38,8 +38,8 @@ def attach(
     left = docs.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in keys.items()))
     joined = left.join(findings.select(*keys, F.struct("*").alias("found")), list(keys), "left").where(keep(row, found))
     changed = dict(columns(row, found))
-    given = [changed.pop(name.lower(), row[name]).alias(name) for name in docs.columns]
-    return joined.select(*given, *(value.alias(name) for name, value in changed.items()))
+    values = [changed.pop(name.lower(), row[name]) for name in docs.columns] + list(changed.values())
+    return joined.select(*(value.alias(f"_{place}") for place, value in enumerate(values))).toDF(*docs.columns, *changed)
 
 
 @contextmanager

@@ -86,7 +86,7 @@ class JaccardJoin:
 
     def _classified(self, docs: DataFrame) -> DataFrame:
         """Per input row its key, with `class_first` and `n_links` if it has shingles."""
-        texts = keyed_texts(docs)
+        texts = keyed_texts(docs).withColumn("text", F.when(F.col("doc_id").isNotNull(), F.col("text")))
         with ExitStack() as scratch:
 
             def keep(rows: DataFrame, purpose: str) -> DataFrame:
@@ -203,7 +203,7 @@ def posteriors(seen: int, threshold: float) -> list[float]:
 
 def _distinct_sets(signed: DataFrame) -> DataFrame:
     return (
-        signed.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
+        signed.where(F.col("size") > 0)
         .groupBy("set_id")
         .agg(
             F.count("*").alias("copies"),

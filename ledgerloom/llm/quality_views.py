@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ledgerloom.llm.arrays import ODD, Ragged, changes, eight_bytes, span_hashes, word_spans
 
@@ -30,8 +31,8 @@ class Views:
 
     def __init__(self, docs: pa.RecordBatch):
         self.docs, self.text = docs, Ragged.from_arrow(docs["text"])
-        self.words, self.lengths = word_spans(self.text)
-        self.lower = np.frombuffer(self.text.values.tobytes().lower(), np.uint8)
+        lower = Ragged.from_arrow(pc.utf8_lower(docs["text"]))
+        self.lower, (self.words, self.lengths) = lower.values, word_spans(lower)
         self.hashes = span_hashes(self.lower, self.words.values, self.lengths)
         self.word_counts = np.maximum(self.words.counts, 1)
 

@@ -54,7 +54,8 @@ class UrlModel:
         table = F.split(F.lit(",".join(f"{weight:.6g}" for weight in self.weights)), ",").cast("array<double>")
 
         def margin(found):
-            return F.aggregate(found, F.lit(0.0), lambda total, feature: total + table[feature]) * _value(found)
+            total = let(table, lambda weights: F.aggregate(found, F.lit(0.0), lambda part, one: part + weights[one]))
+            return total * _value(found)
 
         return 1 / (1 + F.exp(-let(features, margin) - self.weights[FEATURES]))
 

@@ -20,7 +20,6 @@ from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -140,18 +139,13 @@ def page_index(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(quote(path, safe="/:@"))
-
-
 def _write_files(batches: Iterator[pa.RecordBatch], folder: str, date: str, segment_bytes: int) -> Iterator[pa.RecordBatch]:
     """Every attempt at a task writes files of its own, so a late twin cannot spoil those that were committed."""
     pages = (page for batch in batches for start in range(0, len(batch), 64) for page in batch.slice(start, 64).to_pylist())
     page = next(pages, None)
     while page:
         path, ends = f"{folder}/pages-{uuid.uuid4().hex}.warc.gz", [0]
-        system, inner_path = _locate(path)
-        with system.open_output_stream(inner_path, compression=None, buffer_size=CHUNK_BYTES) as out:
+        with files.create_file(path) as out:
             while page and ends[-1] < FILE_BYTES:
                 packer = zlib.compressobj(level=1, wbits=31)
                 for piece in _record(page, date):
@@ -204,9 +198,7 @@ def _read_files(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
 
 
 def _segment_chunks(path: str, offset: int, length: int, size: int) -> Iterator[dict]:
-    system, inner_path = _locate(path)
-    with system.open_input_file(inner_path) as file:
-        raw = file.get_stream(offset, length)
+    with files.open_range(path, offset, length) as raw:
         stream = io.BufferedReader(pa.CompressedInputStream(raw, "gzip") if path.endswith(".gz") else raw, 1 << 16)
         while line := stream.readline(64):
             if line.startswith(b"WARC/"):
