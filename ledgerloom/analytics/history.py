@@ -162,7 +162,7 @@ def dossiers(filings: DataFrame, register: DataFrame) -> DataFrame:
     filed = (
         keyed_filings(filings)
         .groupBy("company_key", "filing_date")
-        .agg(F.max_by(accounts, F.struct(*load_order(filings))).alias("accounts"), F.count("*").alias("filings"))
+        .agg(F.max_by(accounts, load_order(filings)).alias("accounts"), F.count("*").alias("filings"))
         .groupBy("company_key")
         .agg(
             F.collect_list(F.when(F.col("filing_date").isNotNull(), F.col("accounts"))).alias("accounts"),

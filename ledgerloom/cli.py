@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import schemas
 from ledgerloom.functions.identifiers import KEY_FORMS
-from ledgerloom.jobs import adopt, concept_report, daily, filing_merge, ingest, register_fill, search
+from ledgerloom.jobs import adopt, concept_report, daily, filing_merge, ingest, preflight, register_fill, search
 from ledgerloom.operators.search import AmountBounds, Search
 from ledgerloom.periods import HalfYear
 from ledgerloom.plans.index import named_queries
 from ledgerloom.session import build_session
 from ledgerloom.sources.concept_map import build_concept_map, load_overrides
+from ledgerloom.sources.published import list_published
 from ledgerloom.sources.responses import read_json_responses
 from ledgerloom.sources.tables import MissingTableError, Tables
-from ledgerloom.sources.volumes import landed_volumes, stream_landed_volumes
+from ledgerloom.sources.volumes import landed_volumes
+from ledgerloom.storage.exports import write_csv
 from ledgerloom.storage.warehouse import Warehouse
-from ledgerloom.streaming.filings import ingest_daily_archives
+from ledgerloom.streaming.filings import ingest_landing_folder
 
 _VOLUMES_HELP = "a folder of ZIP files, or a .parquet table of them"
 
@@ -33,7 +35,8 @@ OPTIONS = {
     "--responses": {"required": True, "help": "JSON lines, or a .parquet table, of the web service's answers"},
     "--feed": {"required": True, "help": "a Parquet table of parsed filings"},
     "--published": {"required": True, "help": "a folder with one sub-folder of Parquet files per release"},
-    "--concepts": {"help": "a .json or .yaml file of concept overrides, or a whole .parquet concept map"},
+    "--concepts": {"required": True, "help": "a .json or .yaml file of each field's concepts, or a whole .parquet map"},
+    "--no-map-check": {"action": "store_true", "help": "reject a batch without company numbers instead of stopping"},
     "--as-of": {"type": date.fromisoformat, "help": "the day to take for today (default: today in UTC)"},
     "--year": {"type": int, "required": True},
     "--months": {"type": int, "nargs": "+", "required": True, "choices": range(1, 13), "metavar": "MONTH"},
@@ -76,7 +79,8 @@ class Commands:
 
     def adopt(self) -> None:
         """Start a warehouse from published Parquet files."""
-        adopt.adopt_published(self._warehouse(), self.options.published, self._as_of())
+        listing = list_published(self.spark, self.options.published)
+        adopt.adopt_published(self._warehouse(), listing, self._as_of()).show(truncate=False)
 
     def ingest_day(self) -> None:
         """Load the newest daily archive."""
@@ -88,13 +92,24 @@ class Commands:
 
     def ingest_landed(self) -> None:
         """Load every daily archive that has landed since the last run."""
-        volumes = stream_landed_volumes(self.spark, self.options.landing)
-        ingest_daily_archives(volumes, self._concept_map(), self._warehouse())
+        check_map = not self.options.no_map_check
+        ingest_landing_folder(self.options.landing, self._concept_map(), self._warehouse(), check_map)
+
+    def catch_up(self) -> None:
+        """Load months, the waiting feed and every daily archive so far, in that order."""
+        backfill = self.options.year, self.options.months
+        ingest.catch_up_store(*self._ingest_inputs(), *backfill, self._feed(), self._as_of())
+
+    def preflight(self) -> None:
+        """Try the concept map on archives without loading them, and write each volume's verdict as CSV."""
+        report = preflight.try_concept_map(self._volumes(self.options.archives), self._concept_map())
+        write_csv(report.volumes, self.options.out)
+        if report.refused:
+            raise preflight.RefusedBatchError(report.proposed_concepts)
 
     def merge_feed(self) -> None:
         """Merge a table of parsed filings into the store."""
-        feed = self.spark.read.schema(schemas.INCOMING_FILINGS).parquet(self.options.feed)
-        filing_merge.merge_feed(self._warehouse(), feed)
+        filing_merge.merge_feed(self._warehouse(), self._feed())
 
     def rebuild(self) -> None:
         """Rewrite all filings into a new warehouse, in their proper half-years and without repeats."""
@@ -160,6 +175,9 @@ class Commands:
             return self.spark.read.schema(schemas.ARCHIVES).parquet(path)
         return landed_volumes(self.spark, path)
 
+    def _feed(self) -> DataFrame:
+        return self.spark.read.schema(schemas.INCOMING_FILINGS).parquet(self.options.feed)
+
     def _responses(self) -> DataFrame:
         if _is_table(self.options.responses):
             return self.spark.read.schema(schemas.API_RESPONSES).parquet(self.options.responses)
@@ -167,9 +185,9 @@ class Commands:
 
     def _concept_map(self) -> DataFrame:
         path = self.options.concepts
-        if path and _is_table(path):
+        if _is_table(path):
             return self.spark.read.schema(schemas.CONCEPT_MAP).parquet(path)
-        return build_concept_map(self.spark, load_overrides(path) if path else None)
+        return build_concept_map(self.spark, load_overrides(path))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -188,7 +206,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.adopt, "--warehouse", "--published", "--as-of").set_defaults(base=None)
     add(Commands.ingest_day, *store, "--archives", "--concepts", "--as-of")
     add(Commands.ingest_months, *store, "--archives", "--concepts", "--year", "--months")
-    add(Commands.ingest_landed, *store, "--landing", "--concepts")
+    add(Commands.ingest_landed, *store, "--landing", "--concepts", "--no-map-check")
+    add(Commands.catch_up, *store, "--archives", "--concepts", "--year", "--months", "--feed", "--as-of")
+    add(Commands.preflight, "--archives", "--concepts", "--out")
     add(Commands.merge_feed, *store, "--feed")
     add(Commands.rebuild, *store, "--out")
     fill = (*store, "--responses", "--half-years", "--cap")
@@ -211,7 +231,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
     try:
         options.run(Commands(SparkSession.getActiveSession() or build_session(), options))
-    except MissingTableError as error:
+    except (MissingTableError, preflight.RefusedBatchError) as error:
         raise SystemExit(str(error)) from error
 
 

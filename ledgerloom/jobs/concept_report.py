@@ -1,21 +1,22 @@
 """The report of the concepts in each archive, from which the concept map is kept current."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.concepts import TOP_CONCEPTS, profile_concepts
 from ledgerloom.operators.ranking import top_k, with_rank
-from ledgerloom.sources.archives import Unpacking, unpack_documents
-from ledgerloom.sources.markup import FactReading, extract_facts
+from ledgerloom.sources.archives import Unpacking, parse_documents
+from ledgerloom.sources.markup import FactReading, fact_rows
 from ledgerloom.sources.volumes import archive_name
 from ledgerloom.storage.exports import write_csv
 from ledgerloom.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-PROFILED_MEMBERS = Unpacking(suffixes=(".html", ".xml"), enter_zips=False)
+PROFILED_MEMBERS = Unpacking((".html", ".xml"), enter_zips=False, reading=FactReading(concept_attributes=("name",)))
 
 
 def report_concepts(volumes: DataFrame, folder: str, document_cap: int | None = None) -> DataFrame:
@@ -25,11 +26,11 @@ def report_concepts(volumes: DataFrame, folder: str, document_cap: int | None =
     order of appearance) and `summary` (its most frequent concepts and its number of documents with
     facts). With `document_cap`, only so many documents of each archive are read, for a quick look.
     """
-    documents = unpack_documents(volumes, PROFILED_MEMBERS)
-    documents = documents.select(archive_name().alias("archive_name"), "zip_url", "member_ord", "doc_bytes")
+    documents = parse_documents(volumes, replace(PROFILED_MEMBERS, first_documents=document_cap or None))
+    documents = documents.select(archive_name().alias("archive_name"), "zip_url", "member_ord", "facts")
     if document_cap:
         documents = top_k(documents, ["archive_name"], ["zip_url", "member_ord"], document_cap, "doc_no")
-    facts = extract_facts(documents, FactReading(concept_attributes=("name",)))
+    facts = fact_rows(documents)
     # Every document with facts has exactly one first fact, so these counts add up to the documents.
     opens_document = F.count_if(F.col("fact_ord") == 1).alias("opened_documents")
     profile = profile_concepts(facts, ["archive_name"], ["zip_url", "member_ord", "fact_ord"], opens_document)

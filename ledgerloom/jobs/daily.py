@@ -24,7 +24,7 @@ def run_day(
     ingest = ingest_day(warehouse, volumes, concept_map, as_of)
     synced = sync_new_filers(warehouse, responses, as_of)
 
-    from_this_archive = F.col("member_ord").isNotNull() & F.col("run_code").isin(ingest.periods_loaded)
+    from_this_archive = ingest.merged.brought()
     filers = keyed_filings(warehouse.filings.read(ingest.merged.received).where(from_this_archive))
     filings = latest_filings(warehouse.filings.read()).select(
         "company_key", "filing_date", "current_assets", from_this_archive.alias("filing_is_new")

@@ -1,53 +1,101 @@
-"""Jobs that merge parsed filings into the half-year store, or rebuild it."""
+"""Jobs that merge parsed filings into the half-year store, or rebuild it.
 
+Filings arrive in *loads*: a feed, a backfill of months, or one day's archive. Each load is given the next
+range of `filing_seq` and numbers its rows in its own order, so that one column identifies every stored
+filing and says which of two came later. A load that is run again is recognised and gets its old range.
+"""
+
+import hashlib
 import logging
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, field
+from itertools import groupby
+from operator import attrgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import merge
 from ledgerloom.operators.filings import keyless_filings
-from ledgerloom.periods import HalfYear, count_by_half_year
+from ledgerloom.operators.frames import conformed
+from ledgerloom.operators.ranking import with_rank
+from ledgerloom.periods import HALF_YEAR, HalfYear, count_by_half_year
+from ledgerloom.schemas import STORED_FILINGS
 from ledgerloom.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Loads that are merged together count as made in this order, daily ones by their day.
+LOAD_KINDS = ("monthly", "feed", "daily")
+# The most keys that a batch sends to every task, at eight bytes each.
+BROADCAST_KEYS = 2_000_000
+_FREE_OF_REPEATS = "merged"
+
+
+@dataclass(frozen=True)
+class Load:
+    """What one load brought: the filings per half-year, repeats included, its rejects and its `filing_seq` range."""
+
+    name: str
+    received: dict[HalfYear, int]
+    rejected: int
+    numbers: range
+
 
 @dataclass(frozen=True)
 class MergeReport:
-    """How many filings each half-year received, repeats included, and how many were rejected."""
+    """How many filings each half-year received and how many were rejected, in all and per load."""
 
     received: dict[HalfYear, int]
     rejected: int
+    loads: tuple[Load, ...] = field(default=(), compare=False)
 
     @property
     def total_received(self) -> int:
         """The filings received by all half-years."""
         return sum(self.received.values())
 
+    def brought(self) -> Column:
+        """Whether a stored filing came with one of these loads."""
+        ranges = (F.col("filing_seq").between(load.numbers.start, load.numbers.stop - 1) for load in self.loads)
+        return F.array_contains(F.array(F.lit(False), *ranges), True)
+
 
-def store_filings(warehouse: Warehouse, routed: DataFrame, new_wins: bool = True) -> MergeReport:
+def store_filings(warehouse: Warehouse, routed: DataFrame, in_any_order: bool = False) -> MergeReport:
     """Merge routed filings into the half-years that they reach; those without a number are rejected.
 
-    Both writes can be repeated without effect, so a job that stopped is simply run again.
+    Each row says in `loaded_by` which of the `LOAD_KINDS` brought it. With `in_any_order`, a daily archive
+    that comes late does not replace what a newer one said. All writes can be repeated without effect, so a
+    job that stopped is simply run again.
     """
-    counts = count_by_half_year(routed, accepted=merge.has_number(), rejected=~merge.has_number())
-    report = MergeReport(counts["accepted"], sum(counts["rejected"].values()))
+    warehouse.recover()
+    new, report = _number_loads(warehouse, routed, merge.has_number())
     if report.rejected:
         warehouse.rejects.add(merge.as_rejects(routed.where(~merge.has_number())))
     if report.received:
-        stored = warehouse.filings.read(report.received, extra_columns=True)
-        warehouse.filings.replace(merge.merge_filings(stored, routed.where(merge.has_number()), new_wins))
-    for half_year, rows in report.received.items():
-        log.info("%s received %d filings", half_year, rows)
+        store = warehouse.filings
+        clean = store.marked(_FREE_OF_REPEATS, report.received) if report.total_received <= BROADCAST_KEYS else set()
+        contested, untouched = store.read(report.received.keys() - clean, extra_columns=True), None
+        if clean:
+            accepted = routed.where(merge.has_number())
+            rivals, untouched = merge.split_by_keys(store.read(clean, extra_columns=True), accepted)
+            contested = contested.unionByName(rivals, allowMissingColumns=True)
+        store.replace(merge.merge_filings(contested, new, in_any_order), untouched)
+        store.mark(_FREE_OF_REPEATS, report.received)
+    for load in report.loads:
+        log.info("%s: %s", load.name, ", ".join(f"{half} received {rows}" for half, rows in load.received.items()))
     log.info("%d filings received in all, %d rejected", report.total_received, report.rejected)
     return report
 
 
 def merge_feed(warehouse: Warehouse, incoming: DataFrame) -> MergeReport:
     """Merge a feed of parsed filings, keeping the last version per company number and date."""
-    return store_filings(warehouse, merge.route_incoming(incoming))
+    return store_filings(warehouse, as_feed_load(incoming))
+
+
+def as_feed_load(incoming: DataFrame) -> DataFrame:
+    """A feed of parsed filings, ready for `store_filings`."""
+    return merge.route_incoming(incoming).withColumn("loaded_by", F.lit("feed"))
 
 
 def merge_feed_on_one_date(warehouse: Warehouse, incoming: DataFrame) -> MergeReport:
@@ -55,12 +103,15 @@ def merge_feed_on_one_date(warehouse: Warehouse, incoming: DataFrame) -> MergeRe
 
     A half-year is keyed on the balance sheet date if any filing arriving there has that column at
     all. The rule loses filings, so each saved row records its `key_column` and its `merged_rows`.
+    Repeated rows count once.
     """
-    routed = merge.route_incoming(incoming)
-    counts = count_by_half_year(routed, all=F.lit(True), with_date=F.col("balance_sheet_date").isNotNull())
-    stored = warehouse.filings.read(counts["all"], extra_columns=True)
-    warehouse.filings.replace(merge.merge_on_one_date(stored, routed.distinct(), counts["with_date"]))
-    return MergeReport(counts["all"], rejected=0)
+    warehouse.recover()
+    routed = as_feed_load(incoming)
+    new, report = _number_loads(warehouse, routed.distinct(), F.lit(True))
+    dated = count_by_half_year(routed, dated=F.col("balance_sheet_date").isNotNull())["dated"]
+    stored = warehouse.filings.read(report.received, extra_columns=True)
+    warehouse.filings.replace(merge.merge_on_one_date(stored, new, dated))
+    return report
 
 
 def rebuild_store(filings: DataFrame, target: Warehouse) -> None:
@@ -73,3 +124,35 @@ def rebuild_store(filings: DataFrame, target: Warehouse) -> None:
         raise ValueError(f"{target.filings.path} already holds filings; rebuild into a new folder")
     target.rejects.add(merge.as_rejects(keyless_filings(filings)))
     target.filings.replace(merge.regroup_filings(filings))
+
+
+def _number_loads(warehouse: Warehouse, routed: DataFrame, accepted: Column) -> tuple[DataFrame, MergeReport]:
+    """The `accepted` rows with their `filing_seq`. A load is recognised by a checksum of those rows."""
+    kind = F.col("loaded_by")
+    name = F.concat_ws(" ", kind, F.when(kind == "daily", F.col("run_code")))
+    rows = conformed(routed, STORED_FILINGS).withColumn("load", name)
+    checksum = F.sum(F.when(accepted, F.xxhash64("*")).cast("decimal(20)"))
+    # One row per load and half-year.
+    totals = rows.groupBy("loaded_by", "load", *HALF_YEAR).agg(
+        F.count_if(accepted).alias("accepted"), F.count_if(~accepted).alias("rejected"), checksum.alias("checksum")
+    )
+    totals = sorted(totals.collect(), key=lambda row: (LOAD_KINDS.index(row.loaded_by), *row[1:4]))
+    by_load = {name: list(own) for name, own in groupby(totals, attrgetter("load"))}
+    sizes = {
+        hashlib.sha256(repr([tuple(row) for row in own]).encode()).hexdigest(): (name, sum(row.accepted for row in own))
+        for name, own in by_load.items()
+    }
+    loads = tuple(
+        Load(
+            name,
+            {HalfYear(row.store_year, row.store_half): row.accepted for row in own if row.accepted},
+            sum(row.rejected for row in own),
+            numbers,
+        )
+        for (name, own), numbers in zip(by_load.items(), warehouse.reserve_numbers(sizes))
+    )
+    before = F.coalesce(*(F.when(F.col("load") == load.name, load.numbers.start - 1) for load in loads), F.lit(0))
+    ranked = with_rank(rows.where(accepted), ["load"], merge.ORDER_IN_LOAD, "place", "long")
+    numbered = ranked.withColumn("filing_seq", before + F.col("place")).drop("load", "place")
+    received = sum((Counter(load.received) for load in loads), Counter())
+    return numbered, MergeReport(dict(sorted(received.items())), sum(load.rejected for load in loads), loads)

@@ -1,17 +1,24 @@
-"""Jobs that load archives of accounts into the half-year store."""
+"""Jobs that load archives of accounts into the half-year store.
+
+Each stops with a `RefusedBatchError`, and leaves the store as it was, if the concept map fits no document.
+"""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.jobs.filing_merge import MergeReport, store_filings
-from ledgerloom.operators.facts import filings_from_documents
+from ledgerloom.jobs import preflight
+from ledgerloom.jobs.filing_merge import MergeReport, as_feed_load, store_filings
+from ledgerloom.operators.facts import filings_from_facts
+from ledgerloom.operators.frames import conformed
 from ledgerloom.operators.merge import route
 from ledgerloom.operators.ranking import with_rank
+from ledgerloom.schemas import STORED_FILINGS
 from ledgerloom.sources import catalogue
 from ledgerloom.sources.archives import unpack_documents
 from ledgerloom.storage.scratch import staged
@@ -42,20 +49,45 @@ def ingest_months(
 
     Undated filings go to the half-year of the first month asked for.
     """
-    if not months or not set(months) <= set(range(1, 13)):
-        raise ValueError(f"give at least one month, each from 1 to 12; got {list(months)}")
-    needs = [catalogue.monthly_need(year, month) for month in dict.fromkeys(months)]
-    return _ingest(warehouse, volumes, concept_map, needs, date(year, months[0], 15))
+    return _ingest(warehouse, volumes, concept_map, _monthly_needs(year, months), date(year, months[0], 15))
+
+
+def catch_up_store(
+    warehouse: Warehouse,
+    volumes: DataFrame,
+    concept_map: DataFrame,
+    year: int,
+    months: Sequence[int],
+    incoming: DataFrame,
+    as_of: date,
+) -> IngestReport:
+    """Bring a store up to date: backfill `months`, merge the waiting feed, then load each day up to `as_of`.
+
+    The store ends as if those loads had run in turn, but every half-year is rewritten only once.
+    """
+    backfill = _choose(warehouse, volumes, _monthly_needs(year, months))
+    days = _choose(warehouse, volumes, catalogue.landed_day_needs(volumes, as_of))
+    documents = as_load(backfill.documents(volumes), "monthly", F.lit(date(year, months[0], 15)))
+    documents = documents.union(as_load(days.documents(volumes), "daily", F.col("run_code")))
+    with parsed_filings(documents, concept_map) as parsed:
+        loads = [conformed(rows, STORED_FILINGS) for rows in (parsed, as_feed_load(incoming))]
+        return _report([backfill, days], store_filings(warehouse, loads[0].union(loads[1])))
+
 
+def as_load(documents: DataFrame, kind: str, fallback: Column) -> DataFrame:
+    """Say which kind of load brings parsed documents, and which date routes the undated ones."""
+    return documents.withColumns({"loaded_by": F.lit(kind), "fallback": fallback.cast("date")})
 
-def store_documents(
-    warehouse: Warehouse, documents: DataFrame, concept_map: DataFrame, fallback: Column, new_wins: bool = True
-) -> MergeReport:
-    """Parse documents and merge their filings; `fallback` is the date that routes undated ones."""
-    filings = filings_from_documents(documents, concept_map, ["member_ord"])
-    # Parsing is the costly step, and counts, rejects and merge all read its result.
-    with staged(filings, "parsed-filings") as parsed:
-        return store_filings(warehouse, route(parsed, fallback), new_wins)
+
+@contextmanager
+def parsed_filings(documents: DataFrame, concept_map: DataFrame, check_map: bool = True) -> Iterator[DataFrame]:
+    """The routed filings of the documents of `as_load`, once the map has been found to fit them."""
+    filings = filings_from_facts(documents, concept_map, ["member_ord", "loaded_by", "fallback"])
+    # Parsing is the costly step, and check, counts, rejects and merge all read its result.
+    with staged(filings.drop("number_concepts"), "parsed-filings") as parsed:
+        if check_map and preflight.is_refused(parsed):
+            raise preflight.RefusedBatchError(preflight.commonest_proposals(filings))
+        yield route(parsed, F.col("fallback"))
 
 
 def unpack_archives(volumes: DataFrame, folder: str) -> DataFrame:
@@ -72,14 +104,33 @@ def unpack_archives(volumes: DataFrame, folder: str) -> DataFrame:
 def _ingest(
     warehouse: Warehouse, volumes: DataFrame, concept_map: DataFrame, needs: list[catalogue.Need], fallback: date
 ) -> IngestReport:
+    choice = _choose(warehouse, volumes, needs)
+    if not choice.chosen:
+        return _report([choice], MergeReport({}, 0))
+    with parsed_filings(as_load(choice.documents(volumes), needs[0].job_name, F.lit(fallback)), concept_map) as parsed:
+        return _report([choice], store_filings(warehouse, parsed))
+
+
+def _monthly_needs(year: int, months: Sequence[int]) -> list[catalogue.Need]:
+    if not months or not set(months) <= set(range(1, 13)):
+        raise ValueError(f"give at least one month, each from 1 to 12; got {list(months)}")
+    return [catalogue.monthly_need(year, month) for month in dict.fromkeys(months)]
+
+
+def _choose(warehouse: Warehouse, volumes: DataFrame, needs: list[catalogue.Need]) -> catalogue.ArchiveChoice:
     choice = catalogue.choose(volumes, needs)
     if choice.periods_without_data:
         log.warning("no readable archive for %s", ", ".join(choice.periods_without_data))
     if choice.unreadable_count:
         warehouse.unreadable_volumes.add(choice.unreadable())
         log.warning("%d unreadable volumes, listed in %s", choice.unreadable_count, warehouse.unreadable_volumes.path)
-    merged = MergeReport({}, 0)
-    if choice.chosen:
-        merged = store_documents(warehouse, choice.documents(volumes), concept_map, F.lit(fallback))
-    loaded = [source.period_code for _, source in choice.chosen]
-    return IngestReport(loaded, choice.periods_without_data, choice.unreadable_count, merged)
+    return choice
+
+
+def _report(choices: list[catalogue.ArchiveChoice], merged: MergeReport) -> IngestReport:
+    return IngestReport(
+        [source.period_code for choice in choices for _, source in choice.chosen],
+        [period for choice in choices for period in choice.periods_without_data],
+        sum(choice.unreadable_count for choice in choices),
+        merged,
+    )

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import parse_amount, value_kind
 from ledgerloom.functions.dates import parse_date
+from ledgerloom.functions.identifiers import canonical_number
 from ledgerloom.functions.text import is_blank
-from ledgerloom.operators.frames import present_columns
 from ledgerloom.operators.ranking import keep_first
 from ledgerloom.operators.sizing import estimated_bytes
 from ledgerloom.operators.skew import skew_join
 from ledgerloom.schemas import AMOUNTS, TEXT_FIELDS, UNEXTRACTED_AMOUNTS
-from ledgerloom.sources.markup import FactReading, extract_facts
+from ledgerloom.sources.markup import FactReading, fact_rows, with_facts
 
 # A map of this size has tens of thousands of concepts; real ones have dozens.
 _MAX_BROADCAST_MAP_BYTES = 4 << 20
@@ -108,18 +108,28 @@ def winning_facts(facts: DataFrame, concept_map: DataFrame, skip_blank: bool = F
 def filings_from_documents(
     documents: DataFrame, concept_map: DataFrame, identity: Sequence[str], reading: FactReading = FactReading()
 ) -> DataFrame:
-    """One wide filing row per document; `identity` names the columns that tell a volume's documents apart.
+    """The `filings_from_facts` of documents that are given as `doc_bytes`, without the notes on the map."""
+    parsed = with_facts(documents.select(*identity, "run_code", "zip_url", "doc_bytes"), reading)
+    return filings_from_facts(parsed, concept_map, identity).drop("tagged", "mapped", "number_concepts")
+
+
+def filings_from_facts(documents: DataFrame, concept_map: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """One wide filing row per parsed document; `identity` names the columns that tell a volume's documents apart.
 
     A document without facts gives a row of nulls, and one that fails also says why in `parse_error`.
-    Amounts are as displayed: scale, sign and context attributes are not applied.
+    Amounts are as displayed: scale, sign and context attributes are not applied. Three last columns
+    tell how well the map fits: whether the document is `tagged` at all, whether it has a concept that is
+    `mapped` to the company number, and the `number_concepts` whose text looks like one.
     """
     keys = [*identity, "run_code", "zip_url"]
-    read_error = present_columns(documents, ["read_error"])
-    facts = extract_facts(documents.select(*keys, *read_error, "doc_bytes"), reading, keep_factless=True)
+    facts = fact_rows(documents.select(*keys, "parse_error", "facts"), keep_factless=True)
+    holds_number = (F.col("fact_tag") == "nonNumeric") & canonical_number(F.col("fact_text")).isNotNull()
     candidate = F.when(F.col("field_name").isNotNull(), F.struct(*field_order(), "field_name", "fact_text"))
     # A document's facts left the parser as one row, so they fit into one again, and do so before the shuffle.
     gathered = join_map(facts, effective_map(concept_map), "left").groupBy(*keys).agg(
-        F.max(F.coalesce(*read_error, "parse_error")).alias("parse_error"),
+        F.max("parse_error").alias("parse_error"),
+        (F.count("fact_ord") > 0).alias("tagged"),
+        F.collect_set(F.when(holds_number, F.col("concept"))).alias("number_concepts"),
         F.sort_array(F.collect_list(candidate)).alias("candidates"),
     )
     gathered = gathered.withColumns({"fields": F.col("candidates.field_name"), "texts": F.col("candidates.fact_text")})
@@ -152,4 +162,7 @@ def filings_from_documents(
         "zip_url",
         F.col("parse_error").isNotNull().alias("failed"),
         "parse_error",
+        "tagged",
+        F.array_contains("fields", "company_id").alias("mapped"),
+        "number_concepts",
     )

@@ -30,21 +30,14 @@ def keyless_filings(filings: DataFrame) -> DataFrame:
     return filings.where(~has_key(digit_key, *map(F.col, NUMBER_COLUMNS)))
 
 
-def load_order(filings: DataFrame) -> list[Column]:
-    """Columns that sort filings in the order in which they were stored or delivered.
-
-    In a warehouse, filings that a job loaded have no `filing_seq`. They come after all that have
-    one, in the order of their feed or their archives.
-    """
-    if "member_ord" in filings.columns:
-        origin = ("filing_seq", "arrival_seq", "run_code", "zip_url", "member_ord")
-        return [F.col("filing_seq").isNull(), *map(F.col, origin)]
-    return [F.col("filing_seq" if "filing_seq" in filings.columns else "arrival_seq")]
+def load_order(filings: DataFrame) -> str:
+    """The column that numbers filings in the order in which they were stored or, in a feed, delivered."""
+    return "filing_seq" if "filing_seq" in filings.columns else "arrival_seq"
 
 
 def latest_per_company(keyed: DataFrame, *also_per: str) -> DataFrame:
     """Each company's filing with the newest date, undated ones last; ties go to the last loaded."""
-    return keep_last(keyed, ["company_key", *also_per], ["filing_date", *load_order(keyed)])
+    return keep_last(keyed, ["company_key", *also_per], ["filing_date", load_order(keyed)])
 
 
 def latest_filings(filings: DataFrame, form: NumberForm = digit_key) -> DataFrame:
@@ -55,4 +48,4 @@ def latest_filings(filings: DataFrame, form: NumberForm = digit_key) -> DataFram
 def last_versions(keyed: DataFrame) -> DataFrame:
     """One filing per company and date: the last loaded, which amends the others. Undated ones drop out."""
     dated = keyed.where(F.col("filing_date").isNotNull())
-    return keep_last(dated, ["company_key", "filing_date"], load_order(keyed))
+    return keep_last(dated, ["company_key", "filing_date"], [load_order(keyed)])

@@ -8,7 +8,7 @@ from pyspark.sql.types import BooleanType
 
 from ledgerloom.functions.dates import first_date, parse_date, utc_day
 from ledgerloom.functions.text import is_blank
-from ledgerloom.operators.filings import keyed_filings, load_order
+from ledgerloom.operators.filings import keyed_filings
 from ledgerloom.operators.frames import conformed, union_all
 from ledgerloom.operators.ranking import keep_last, keep_last_counting
 from ledgerloom.periods import HALF_YEAR, HalfYear, half_of, in_half_years, with_half_year
@@ -17,6 +17,9 @@ from ledgerloom.schemas import COMPANY_REGISTER, LONG, STORED_FILINGS, TEXT, str
 # The number leads because Spark sorts fastest when the first column tells most rows apart.
 MERGE_KEY = ("registered_number", "key_date", *HALF_YEAR)
 
+# Within one load: a feed's order of arrival, or the archives' periods, volumes and members.
+ORDER_IN_LOAD = ("arrival_seq", "run_code", "zip_url", "member_ord")
+
 # What the two merges that can lose filings add to the rows that they keep.
 AUDIT_COLUMNS = struct_of(merged_rows=LONG, key_column=TEXT, moved=BooleanType())
 
@@ -50,14 +53,25 @@ def route_incoming(incoming: DataFrame) -> DataFrame:
     return route(incoming, F.coalesce(mid_month, utc_day(F.col("received_at"))))
 
 
-def merge_filings(stored: DataFrame, new: DataFrame, new_wins: bool = True) -> DataFrame:
-    """The last version of each filing per half-year, number and key date. The winner counts whole.
+def merge_filings(stored: DataFrame, new: DataFrame, in_any_order: bool = False) -> DataFrame:
+    """The version of highest `filing_seq` per half-year, number and key date. The winner counts whole.
+
+    `in_any_order` is for new rows of daily archives: among such rows the later archive wins, whichever
+    was loaded first.
+    """
+    rows = union_all([stored, new]).withColumn("key_date", key_date())
+    by_archive = [F.when(F.col("loaded_by") == "daily", F.struct(*ORDER_IN_LOAD))] if in_any_order else []
+    return keep_last(rows, MERGE_KEY, [*by_archive, "filing_seq"]).drop("key_date")
+
+
+def split_by_keys(stored: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that a new one may replace, and the others, both without a shuffle.
 
-    Without `new_wins` only the filings' origins decide, so that batches may come in any order.
+    A hash of each new row's key is broadcast, so the caller must have counted them.
     """
-    rows = _stored_then_new(stored, conformed(new, STORED_FILINGS)).withColumn("key_date", key_date())
-    order = [*(["is_new"] if new_wins else []), *load_order(rows)]
-    return keep_last(rows, MERGE_KEY, order).drop("is_new", "key_date")
+    key = F.xxhash64("registered_number", key_date())
+    keys = F.broadcast(new.select(key.alias("new_key")))
+    return tuple(stored.join(keys, key == F.col("new_key"), how) for how in ("left_semi", "left_anti"))
 
 
 def merge_on_one_date(stored: DataFrame, new: DataFrame, by_balance_sheet: Collection[HalfYear]) -> DataFrame:
@@ -68,9 +82,9 @@ def merge_on_one_date(stored: DataFrame, new: DataFrame, by_balance_sheet: Colle
     """
     uses_balance_sheet = in_half_years(by_balance_sheet)
     date_text = F.when(uses_balance_sheet, F.col("balance_sheet_date")).otherwise(F.col("period_end"))
-    rows = _stored_then_new(stored, conformed(new, STORED_FILINGS)).withColumn("key_date", date_text)
+    rows = union_all([stored, new]).withColumn("key_date", date_text)
     rows = rows.withColumn("key_date", parse_date(F.col("key_date")))
-    merged = keep_last_counting(rows, MERGE_KEY, ["is_new", *load_order(rows)], "merged_rows")
+    merged = keep_last_counting(rows, MERGE_KEY, ["filing_seq"], "merged_rows")
     key_column = F.when(uses_balance_sheet, "balance_sheet_date").otherwise("period_end")
     return merged.withColumn("key_column", key_column).drop("is_new", "key_date")
 
@@ -84,7 +98,7 @@ def regroup_filings(filings: DataFrame) -> DataFrame:
     half = F.coalesce(half_of(F.col("filing_date")), "store_half")
     moved = (year != F.col("store_year")) | (half != F.col("store_half"))
     placed = keyed_filings(filings).withColumns({"moved": moved, "store_year": year, "store_half": half})
-    kept = keep_last_counting(placed, ["company_key", "filing_date", *HALF_YEAR], load_order(filings), "merged_rows")
+    kept = keep_last_counting(placed, ["company_key", "filing_date", *HALF_YEAR], ["filing_seq"], "merged_rows")
     return kept.drop("company_key", "filing_date")
 
 

@@ -17,13 +17,18 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str)
     Spark applies a limit on `row_number` before the shuffle too, so every task passes on at most
     `k` rows of a hot group. For a `k` beyond that optimization, groups are numbered in slices.
     """
-    if k <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if k <= largest_cheap_k(rows):
         ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     else:
         ranked = with_rank(rows, keys, order, rank)
     return ranked.where(F.col(rank) <= k)
 
 
+def largest_cheap_k(rows: DataFrame) -> int:
+    """The largest `k` for which `top_k` cuts groups down before the shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Each group's whole row with the least `order`. Null keys equal each other."""
     return top_k(rows, keys, order, 1, "_rank").drop("_rank")
@@ -41,11 +46,11 @@ def keep_last_counting(rows: DataFrame, keys: Sequence[str], order: Order, count
     return groups.select(*keys, "_winner.*", count)
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], order: Order, rank: str) -> DataFrame:
-    """All rows, numbered from 1 within groups of any size in the column `rank`."""
+def with_rank(rows: DataFrame, keys: Sequence[str], order: Order, rank: str, kind: str = "int") -> DataFrame:
+    """All rows, numbered from 1 within groups of any size in the column `rank`, of the type `kind`."""
     with_neighbours = neighbours_by_window if is_small(rows) else neighbours_by_slices
     placed = with_neighbours(rows, keys, order, F.lit(True))
-    return placed.select(*rows.columns, F.col("position").cast("int").alias(rank))
+    return placed.select(*rows.columns, F.col("position").cast(kind).alias(rank))
 
 
 def neighbours_by_window(rows: DataFrame, keys: Sequence[str], order: Order, value: Column) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.analytics import history
 from ledgerloom.jobs.concept_report import report_concepts
 from ledgerloom.jobs.ingest import unpack_archives
+from ledgerloom.jobs.preflight import try_concept_map
 from ledgerloom.jobs.register_fill import import_snapshots
 from ledgerloom.operators.frames import union_all
 from ledgerloom.plans.trial import REPORTING_DAY, output_folder
@@ -45,6 +46,11 @@ def validate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_volumes(Tables(spark, data_dir).read("account_archives"))
 
 
+def ingest_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the concept map finds company numbers in each landed volume, and else where they seem to be."""
+    return try_concept_map(*map(Tables(spark, data_dir).read, ("account_archives", "concept_map"))).volumes
+
+
 def archive_concept_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archive's concepts by frequency, with a sample of each; also written as report files."""
     return report_concepts(Tables(spark, data_dir).read("account_archives"), output_folder(spark, "concept-report"))

@@ -3,17 +3,19 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import parse_date
-from ledgerloom.jobs import filing_merge, ingest
+from ledgerloom.jobs import adopt, filing_merge, ingest
 from ledgerloom.jobs.daily import run_day
+from ledgerloom.jobs.filing_merge import MergeReport
 from ledgerloom.operators import merge
-from ledgerloom.operators.filings import keyed_filings
+from ledgerloom.operators.filings import keyed_filings, latest_filings
 from ledgerloom.periods import HALF_YEAR, recent_half_years
 from ledgerloom.plans.trial import REPORTING_DAY, output_folder, rewritten, trial_warehouse
 from ledgerloom.schemas import AMOUNTS
+from ledgerloom.sources.published import list_downloaded
 from ledgerloom.sources.tables import Tables
 from ledgerloom.storage.warehouse import Warehouse
 
@@ -22,8 +24,7 @@ def daily_ingest(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY
     """Load the newest daily archive; the result is the half-years that it changed."""
     tables = Tables(spark, data_dir)
     warehouse = trial_warehouse(tables, "daily-ingest")
-    ingest.ingest_day(warehouse, tables.read("account_archives"), tables.read("concept_map"), as_of)
-    return _ingested(warehouse)
+    return _ingested(warehouse, ingest.ingest_day(warehouse, *_archives_and_map(tables), as_of))
 
 
 def monthly_bulk_ingest(
@@ -32,8 +33,7 @@ def monthly_bulk_ingest(
     """Backfill a year from its monthly archives; the result is the half-years that it changed."""
     tables = Tables(spark, data_dir)
     warehouse = trial_warehouse(tables, "monthly-ingest")
-    ingest.ingest_months(warehouse, tables.read("account_archives"), tables.read("concept_map"), year, months)
-    return _ingested(warehouse)
+    return _ingested(warehouse, ingest.ingest_months(warehouse, *_archives_and_map(tables), year, months))
 
 
 def year_bundle_ingest(
@@ -43,6 +43,36 @@ def year_bundle_ingest(
     return monthly_bulk_ingest(spark, data_dir, year, months)
 
 
+def catch_up_store(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = 2024,
+    months: Sequence[int] = range(1, 13),
+    as_of: date = REPORTING_DAY,
+) -> DataFrame:
+    """Catch the store up from a year's monthly archives, the waiting feed and every daily archive so far.
+
+    The result is the half-years that changed, with each row's load and whether it is its company's latest.
+    """
+    tables = Tables(spark, data_dir)
+    warehouse = trial_warehouse(tables, "catch-up")
+    waiting = tables.read("incoming_filings")
+    report = ingest.catch_up_store(warehouse, *_archives_and_map(tables), year, months, waiting, as_of)
+    latest = latest_filings(warehouse.filings.read()).select("filing_seq", "company_key")
+    return rewritten(warehouse.filings).join(latest, "filing_seq", "left").select(
+        *HALF_YEAR,
+        "registered_number",
+        merge.key_date().alias("key_date"),
+        "filing_seq",
+        F.when(report.merged.brought(), F.col("loaded_by")).otherwise("stored").alias("loaded_by"),
+        F.col("company_key").isNotNull().alias("is_latest"),
+        "run_code",
+        "zip_url",
+        "entity_current_legal_name",
+        *AMOUNTS,
+    )
+
+
 def daily_cycle(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Run a whole day, ingest and register sync; the result is what search shows for that day's filers."""
     tables = Tables(spark, data_dir)
@@ -68,23 +98,23 @@ def upsert_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the incoming filings into the store; the result is the half-years that they changed."""
     tables = Tables(spark, data_dir)
     warehouse = trial_warehouse(tables, "merge-filings")
-    filing_merge.merge_feed(warehouse, tables.read("incoming_filings"))
-    return _merged(warehouse, _source_seq(), "run_code")
+    report = filing_merge.merge_feed(warehouse, tables.read("incoming_filings"))
+    return _merged(warehouse, report, "source_seq", "run_code")
 
 
 def upsert_filings_batch_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the incoming filings on one date column per half-year, and count the rows that collapse."""
     tables = Tables(spark, data_dir)
     warehouse = trial_warehouse(tables, "merge-on-one-date")
-    filing_merge.merge_feed_on_one_date(warehouse, tables.read("incoming_filings"))
+    report = filing_merge.merge_feed_on_one_date(warehouse, tables.read("incoming_filings"))
     key_text = F.when(F.col("key_column") == "period_end", F.col("period_end")).otherwise(F.col("balance_sheet_date"))
-    return rewritten(warehouse.filings, merge.AUDIT_COLUMNS).select(
+    return _with_origin(rewritten(warehouse.filings, merge.AUDIT_COLUMNS), report).select(
         *HALF_YEAR,
         "registered_number",
         parse_date(key_text).alias("key_date"),
         "key_column",
-        _origin(),
-        _source_seq(),
+        "origin",
+        "source_seq",
         "current_assets",
         "merged_rows",
     )
@@ -99,6 +129,14 @@ def rebuild_half_years(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def adopt_published(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    """Start a warehouse from the downloaded Parquet files, whatever their types; the result is its filings."""
+    warehouse = Warehouse(spark, output_folder(spark, "adopt"))
+    listing = list_downloaded(*map(Tables(spark, data_dir).read, ("published_files", "release_assets")))
+    adopt.adopt_published(warehouse, listing, as_of)
+    return warehouse.filings.read(extra_columns=True).drop("loaded_by", "arrival_seq", "received_at", "member_ord")
+
+
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per half-year, what merging the incoming filings receives, rejects, adds and replaces."""
     tables = Tables(spark, data_dir)
@@ -120,25 +158,31 @@ def scan_half_years(spark: SparkSession, data_dir: str, as_of: date = REPORTING_
     )
 
 
-def _ingested(warehouse: Warehouse) -> DataFrame:
-    return _merged(warehouse, "run_code", "zip_url")
+def _archives_and_map(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    return tables.read("account_archives"), tables.read("concept_map")
+
 
+def _ingested(warehouse: Warehouse, report: ingest.IngestReport) -> DataFrame:
+    return _merged(warehouse, report.merged, "run_code", "zip_url")
 
-def _merged(warehouse: Warehouse, *provenance: Column | str) -> DataFrame:
-    return rewritten(warehouse.filings).select(
+
+def _merged(warehouse: Warehouse, report: MergeReport, *provenance: str) -> DataFrame:
+    return _with_origin(rewritten(warehouse.filings), report).select(
         *HALF_YEAR,
         "registered_number",
         merge.key_date().alias("key_date"),
-        _origin(),
+        "origin",
         *provenance,
         "entity_current_legal_name",
         *AMOUNTS,
     )
 
 
-def _origin() -> Column:
-    return F.when(F.col("filing_seq").isNull(), "incoming").otherwise("stored").alias("origin")
-
-
-def _source_seq() -> Column:
-    return F.coalesce("filing_seq", "arrival_seq").alias("source_seq")
+def _with_origin(filings: DataFrame, report: MergeReport) -> DataFrame:
+    """Whether this run brought a row or found it stored, and its number where it came from."""
+    return filings.withColumns(
+        {
+            "origin": F.when(report.brought(), "incoming").otherwise("stored"),
+            "source_seq": F.when(report.brought(), F.col("arrival_seq")).otherwise(F.col("filing_seq")),
+        }
+    )

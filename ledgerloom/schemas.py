@@ -107,10 +107,10 @@ FILINGS = struct_of(
 
 INCOMING_FILINGS = struct_of(arrival_seq=LONG, received_at=TIMESTAMP, **_FILING_COLUMNS)
 
-# A loaded filing has no `filing_seq`. It keeps its place in the feed (`arrival_seq`) or in its
-# archive (`member_ord`, its index at each ZIP level), so loading it again writes the same row.
+# A filing that a job loaded also keeps its origin: the kind of load, and its place in the feed
+# (`arrival_seq`) or in its archive (`member_ord`, its index at each ZIP level).
 STORED_FILINGS = widened(
-    FILINGS, struct_of(arrival_seq=LONG, received_at=TIMESTAMP, member_ord=ArrayType(INT))
+    FILINGS, struct_of(loaded_by=TEXT, arrival_seq=LONG, received_at=TIMESTAMP, member_ord=ArrayType(INT))
 )
 
 COMPANY_REGISTER = struct_of(
@@ -173,6 +173,8 @@ RELEASE_ASSETS = struct_of(
     asset_id=LONG, tag_name=TEXT, release_title=TEXT, asset_name=TEXT, download_url=TEXT
 )
 
+PUBLISHED_FILES = struct_of(download_url=TEXT, landed_at=TIMESTAMP, file_bytes=BinaryType())
+
 SEARCH_REQUESTS = struct_of(
     request_id=LONG,
     latest_only=BooleanType(),

@@ -1,19 +1,23 @@
-"""Unpacking volumes of accounts into tables of members and documents."""
+"""Unpacking volumes of accounts into tables of members, documents and their facts."""
 
+import copy
 import io
 import re
 import zipfile
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
 from ledgerloom.operators.sizing import estimated_tasks
-from ledgerloom.schemas import INT, LONG, TEXT, struct_of
-from ledgerloom.sources.volumes import DAMAGE, holds_bytes, map_volumes, open_zip, spread_volumes
+from ledgerloom.schemas import INT, LONG, TEXT, struct_of, widened
+from ledgerloom.sources.markup import FactReader, FactReading
+from ledgerloom.sources.volumes import DAMAGE, holds_bytes, map_volumes, open_zip, split_by_size, spread_volumes
 
 MEMBERS = struct_of(
     zip_url=TEXT,
@@ -23,52 +27,65 @@ MEMBERS = struct_of(
     size_bytes=LONG,
     kind=TEXT,
     read_error=TEXT,
-    doc_bytes=BinaryType(),
 )
+_PIECES = struct_of(zip_url=TEXT, only=TEXT, first_index=INT, zip_bytes=BinaryType())
 
 # A larger inner ZIP is read through its parent instead of from memory.
 _IN_MEMORY_ZIP_BYTES = 256 << 20
+# Each task that shares a compressed inner ZIP inflates all of it, so more of them would not pay.
+_SHARERS_OF_COMPRESSED_ZIP = 16
+# The most bytes that Spark can hold in one value.
+_LARGEST_CELL = 2**31 - 16
+
+
+class DocumentTooLargeError(Exception):
+    """A sound document cannot be held. The job stops, since going on would lose it unnoticed."""
 
 
 @dataclass(frozen=True)
 class Unpacking:
-    """Which members of a volume are documents, and how far to go for them."""
+    """Which members of a volume are documents, and what to take from them."""
 
     suffixes: tuple[str, ...] = (".html", ".xhtml", ".htm")
     enter_zips: bool = True
     read_documents: bool = True
-    # A file is shared out among tasks in byte ranges of this size.
+    # If set, a document is parsed by the task that unpacks it, and gives `facts` in place of `doc_bytes`.
+    reading: FactReading | None = None
+    # A volume is shared out among tasks in ranges of this many packed bytes.
     slice_bytes: int = 32 << 20
-    # Guards against ZIP bombs. What exceeds them is reported, as corrupt or as a failed document.
-    max_depth: int = 32
-    max_document_bytes: int = 1 << 30
+    # For a sample of the first documents: each range stops after so many.
+    first_documents: int | None = None
 
 
 def list_members(volumes: DataFrame, rules: Unpacking = Unpacking(), only: Column | None = None) -> DataFrame:
     """One row per volume and one per member at any depth, folders aside.
 
     `kind` is `volume` or `unreadable` for the volume's own row, else `document`, `inner_zip`,
-    `corrupt_zip` or `skipped`. `member_ord` holds a member's index at each ZIP level and so sorts
-    depth first. `only` may give each volume a pattern that its top-level members must match; the
-    others are passed over without being unpacked.
+    `corrupt_zip` or `skipped`; a ZIP inside itself counts as corrupt. `member_ord` holds a member's
+    index at each ZIP level and so sorts depth first. `only` may give each volume a pattern that its
+    top-level members must match; the others are passed over without being unpacked.
     """
     tasks = volumes.withColumn("only", F.lit(only).cast("string"))
-    if not holds_bytes(volumes):
-        last_slice = F.floor(F.col("zip_length") / rules.slice_bytes)
-        tasks = tasks.withColumn("slice_no", F.explode(F.sequence(F.lit(0), last_slice)))
-    return map_volumes(spread_volumes(tasks, rules.slice_bytes), partial(_volume_rows, rules=rules), MEMBERS)
+    if holds_bytes(volumes):
+        tasks = _cell_pieces(tasks, rules.slice_bytes)
+    else:
+        slices = F.sequence(F.lit(0), F.floor(F.col("zip_length") / rules.slice_bytes))
+        tasks = spread_volumes(tasks.withColumn("slice_no", F.explode(slices)), rules.slice_bytes)
+    reader = FactReader(rules.reading) if rules.reading else None
+    content = struct_of(facts=rules.reading.facts_type) if reader else struct_of(doc_bytes=BinaryType())
+    rows = partial(_volume_rows, rules=rules, reader=reader)
+    return map_volumes(tasks, rows, widened(MEMBERS, content), sized_by="size_bytes")
 
 
 def unpack_documents(volumes: DataFrame, rules: Unpacking = Unpacking(), only: Column | None = None) -> DataFrame:
-    """The documents of the volumes, evenly shared among tasks even if one volume holds most of them.
+    """The documents of the volumes. One that cannot be unpacked has no content and says why in `read_error`."""
+    return list_members(volumes, rules, only).where(F.col("kind") == "document").drop("kind")
 
-    A member that cannot be unpacked has null `doc_bytes` and says why in `read_error`.
-    """
-    documents = list_members(volumes, rules, only).where(F.col("kind") == "document").drop("kind")
-    # Files are already split by byte range; a table's cell cannot be, so its documents are dealt out.
-    if holds_bytes(volumes):
-        return documents.repartition(estimated_tasks(volumes), "zip_url", "member_ord")
-    return documents
+
+def parse_documents(volumes: DataFrame, rules: Unpacking = Unpacking(), only: Column | None = None) -> DataFrame:
+    """The documents with their `facts` or `parse_error`. Unpacked bytes never leave the task that inflates them."""
+    parsing = replace(rules, reading=rules.reading or FactReading())
+    return unpack_documents(volumes, parsing, only).withColumnRenamed("read_error", "parse_error")
 
 
 def check_volumes(volumes: DataFrame) -> DataFrame:
@@ -95,56 +112,118 @@ def check_volumes(volumes: DataFrame) -> DataFrame:
     )
 
 
-def _volume_rows(volume: dict, archive: zipfile.ZipFile | None, rules: Unpacking) -> Iterator[tuple]:
-    """The rows of a whole volume or, for a file, of the members that start in one slice of it."""
-    url, slice_no = volume["zip_url"], volume.get("slice_no")
-    if not slice_no:
-        yield url, None, [], None, None, "unreadable" if archive is None else "volume", None, None
-    if archive is None:
+def _cell_pieces(cells: DataFrame, size: int) -> DataFrame:
+    """A table's cell cannot be read in ranges, so a large one is cut into smaller ZIPs that are dealt out."""
+    small, large = split_by_size(cells.withColumn("first_index", F.lit(0)).select(*_PIECES.names), size)
+    if large is None:
+        return spread_volumes(small)
+    pieces = map_volumes(large, partial(_cut, size=size), _PIECES, sized_by="zip_bytes")
+    return spread_volumes(small).union(pieces.repartition(estimated_tasks(cells), "zip_url", "first_index"))
+
+
+def _cut(volume: dict, archive: zipfile.ZipFile | None, size: int) -> Iterator[tuple]:
+    """ZIPs of about `size` bytes that hold the volume's members in order, copied while still packed."""
+    content, members = volume["zip_bytes"], archive.infolist() if archive else []
+    if not members or not all(0 <= member.header_offset < len(content) for member in members):
+        yield volume["zip_url"], volume["only"], 0, content
         return
-    for index, member in enumerate(archive.infolist()):
-        if slice_no is not None:
-            start = min(max(member.header_offset, 0), volume["zip_length"])
-            if start // rules.slice_bytes != slice_no:
-                continue
-        if volume["only"] is None or re.search(volume["only"], member.filename):
-            for row in _member_rows(archive, member, [index], member.filename, rules):
-                yield url, member.filename, *row
-
-
-def _member_rows(
-    archive: zipfile.ZipFile, member: zipfile.ZipInfo, place: list[int], path: str, rules: Unpacking
+    ends = dict(pairwise([*sorted({member.header_offset for member in members}), len(content)]))
+    piece, moved = io.BytesIO(), []
+    for count, member in enumerate(members, 1):
+        moved.append(copy.copy(member))
+        moved[-1].header_offset = piece.tell()
+        piece.write(content[member.header_offset : ends[member.header_offset]])
+        if piece.tell() >= size or count == len(members):
+            with zipfile.ZipFile(piece, "w") as directory:
+                directory.filelist.extend(moved)
+            yield volume["zip_url"], volume["only"], count - len(moved), piece.getvalue()
+            piece, moved = io.BytesIO(), []
+
+
+class _Member(NamedTuple):
+    """A member at any depth. `start` and `length` say roughly where in the volume its bytes lie."""
+
+    archive: zipfile.ZipFile
+    info: zipfile.ZipInfo
+    around: tuple[zipfile.ZipInfo, ...]
+    place: list[int]
+    start: int
+    length: int
+
+    def children(self, inner: zipfile.ZipFile) -> Iterator["_Member"]:
+        around = (*self.around, self.info)
+        for index, child in enumerate(inner.infolist()):
+            first, last = (
+                self.length * min(max(offset, 0), self.info.file_size) // self.info.file_size
+                for offset in (child.header_offset, child.header_offset + child.compress_size)
+            )
+            yield _Member(inner, child, around, [*self.place, index], self.start + first, last - first)
+
+    def open_as_zip(self) -> zipfile.ZipFile | None:
+        if any((outer.CRC, outer.file_size) == (self.info.CRC, self.info.file_size) for outer in self.around):
+            return None
+        try:
+            in_memory = self.info.file_size <= _IN_MEMORY_ZIP_BYTES
+            return open_zip(io.BytesIO(self.archive.read(self.info)) if in_memory else self.archive.open(self.info))
+        except DAMAGE:
+            return None
+
+
+def _top_members(volume: dict, archive: zipfile.ZipFile, slice_bytes: int) -> Iterator[_Member]:
+    """A cell has no `zip_length`, which puts all its members into the first slice."""
+    end = volume.get("zip_length", 0)
+    for index, info in enumerate(archive.infolist(), volume.get("first_index", 0)):
+        if volume["only"] is None or re.search(volume["only"], info.filename):
+            start = min(max(info.header_offset, 0), end)
+            widest = end if info.compress_type == zipfile.ZIP_STORED else _SHARERS_OF_COMPRESSED_ZIP * slice_bytes
+            yield _Member(archive, info, (), [index], start, min(info.compress_size, end - start, widest))
+
+
+def _walk(top: Iterator[_Member], slice_no: int, rules: Unpacking) -> Iterator[tuple[_Member, str]]:
+    """The members that start in one slice with their kind, depth first and to any depth."""
+    levels = [top]
+    while levels:
+        if (member := next(levels[-1], None)) is None:
+            levels.pop()
+            continue
+        name, first_slice = member.info.filename.lower(), member.start // rules.slice_bytes
+        if name.endswith("/") or not first_slice <= slice_no <= (member.start + member.length) // rules.slice_bytes:
+            continue
+        kind = "document" if name.endswith(rules.suffixes) else "skipped"
+        if rules.enter_zips and name.endswith(".zip"):
+            inner = member.open_as_zip()
+            kind = "inner_zip" if inner else "corrupt_zip"
+            levels.append(member.children(inner) if inner else iter(()))
+        if first_slice == slice_no:
+            yield member, kind
+
+
+def _volume_rows(
+    volume: dict, archive: zipfile.ZipFile | None, rules: Unpacking, reader: FactReader | None
 ) -> Iterator[tuple]:
-    name = member.filename.lower()
-    entry = place, path, member.file_size
-    if name.endswith(rules.suffixes):
-        yield *entry, "document", *_read_document(archive, member, rules)
-    elif rules.enter_zips and name.endswith(".zip"):
-        inner = _open_inner(archive, member) if len(place) < rules.max_depth else None
-        yield *entry, "corrupt_zip" if inner is None else "inner_zip", None, None
-        for index, child in enumerate(inner.infolist() if inner else ()):
-            yield from _member_rows(inner, child, [*place, index], f"{path}::{child.filename}", rules)
-    elif not name.endswith("/"):
-        yield *entry, "skipped", None, None
-
-
-def _read_document(
-    archive: zipfile.ZipFile, member: zipfile.ZipInfo, rules: Unpacking
-) -> tuple[str | None, bytes | None]:
-    """The error that kept a document from being read, or its bytes."""
-    if not rules.read_documents:
-        return None, None
-    if member.file_size > rules.max_document_bytes:
-        return f"DocumentTooLarge: {member.file_size} bytes", None
-    try:
-        return None, archive.read(member)
-    except DAMAGE as error:
-        return f"{type(error).__name__}: {error}", None
+    """The rows of a whole volume, of a piece of a cell, or of one slice of a file."""
+    url, slice_no, documents = volume["zip_url"], volume.get("slice_no", 0), 0
+    if not slice_no and not volume.get("first_index"):
+        yield url, None, [], None, None, "unreadable" if archive is None else "volume", None, None
+    for member, kind in _walk(_top_members(volume, archive, rules.slice_bytes), slice_no, rules) if archive else ():
+        names = [info.filename for info in (*member.around, member.info)]
+        content = _read_document(member, reader, url) if kind == "document" and rules.read_documents else (None, None)
+        yield url, names[0], member.place, "::".join(names), member.info.file_size, kind, *content
+        documents += kind == "document"
+        if documents == rules.first_documents:
+            return
 
 
-def _open_inner(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> zipfile.ZipFile | None:
+def _read_document(member: _Member, reader: FactReader | None, url: str) -> tuple[str | None, bytes | list | None]:
+    """The error that kept a document from being read, or its content."""
     try:
-        in_memory = member.file_size <= _IN_MEMORY_ZIP_BYTES
-        return open_zip(io.BytesIO(archive.read(member)) if in_memory else archive.open(member))
-    except DAMAGE:
-        return None
+        content = member.archive.read(member.info)
+    except DAMAGE as error:
+        return f"{type(error).__name__}: {error}", None
+    except MemoryError as error:
+        raise DocumentTooLargeError(f"{member.info.filename} in {url} does not fit in a task's memory") from error
+    if reader:
+        return None, reader.facts(content)
+    if len(content) > _LARGEST_CELL:
+        raise DocumentTooLargeError(f"{member.info.filename} in {url} is too large for a table's cell")
+    return None, content

@@ -14,7 +14,7 @@ from ledgerloom.functions.dates import ISO_DATE, MONTH_NAMES, parse_date
 from ledgerloom.functions.text import non_empty
 from ledgerloom.operators.frames import local_frame
 from ledgerloom.schemas import TEXT, struct_of
-from ledgerloom.sources.archives import Unpacking, list_members, unpack_documents
+from ledgerloom.sources.archives import Unpacking, list_members, parse_documents
 from ledgerloom.sources.volumes import archive_name, with_readable
 from ledgerloom.storage.scratch import materialize
 
@@ -60,6 +60,15 @@ def daily_need(as_of: date) -> Need:
     return Need("daily", tuple(_anywhere(day, DAILY_ARCHIVE.format(day=day)) for day in days))
 
 
+def landed_day_needs(volumes: DataFrame, as_of: date) -> list[Need]:
+    """One need for each day up to `as_of` of which a volume has landed, oldest first."""
+    days = volumes.select(_daily_date().alias("day")).where(F.col("day") <= as_of).distinct()
+    return [
+        Need("daily", (_anywhere(day, DAILY_ARCHIVE.format(day=day)),))
+        for (day,) in sorted(days.select(F.col("day").cast("string")).collect())
+    ]
+
+
 def monthly_need(year: int, month: int) -> Need:
     """A month's archive in its first location, else in the archive folder, else its year's bundle."""
     name = MONTHLY_ARCHIVE.format(month=MONTH_NAMES[month - 1], year=year)
@@ -118,11 +127,11 @@ class ArchiveChoice:
         return _in_places(volumes, (source for _, source in self.chosen))
 
     def documents(self, volumes: DataFrame) -> DataFrame:
-        """The documents of the chosen archives; of a bundle, only the months that it was chosen for."""
+        """The parsed documents of the chosen archives; of a bundle, only the months that it was chosen for."""
         bundles = {(ARCHIVE_FOLDER + YEAR_BUNDLE.format(year=year),) for year in BUNDLED_YEARS}
         months = "|".join(source.period_code for _, source in self.chosen if source.places in bundles)
         wanted_days = "(?i)" + _pattern(DAILY_ARCHIVE, day=f"(?:{months})-[0-9]{{2}}") + r"\Z"
-        return with_origin(unpack_documents(self.select(volumes), only=F.when(_is_bundle(), wanted_days)))
+        return with_origin(parse_documents(self.select(volumes), only=F.when(_is_bundle(), wanted_days)))
 
 
 def choose(volumes: DataFrame, needs: Sequence[Need]) -> ArchiveChoice:
@@ -144,7 +153,7 @@ def choose(volumes: DataFrame, needs: Sequence[Need]) -> ArchiveChoice:
 
 def is_daily_volume() -> Column:
     """Whether a volume belongs to the daily archive of a real day."""
-    return parse_date(F.regexp_extract(archive_name(), rf"^{_DAILY_PATTERN}\z", 1)).isNotNull()
+    return _daily_date().isNotNull()
 
 
 def bundled_documents(volumes: DataFrame) -> DataFrame:
@@ -154,6 +163,21 @@ def bundled_documents(volumes: DataFrame) -> DataFrame:
     return with_origin(members.where(F.col("kind") == "document"))
 
 
+def loadable_parts(volumes: DataFrame) -> DataFrame:
+    """Each daily or monthly volume, and each day inside a bundle, under the origin that its filings get.
+
+    `readable` says whether it opens, and `documents` how many it holds. A bundle that does not open has its
+    year as `run_code`.
+    """
+    kind, depth = F.col("kind"), F.size("member_ord")
+    is_broken = (kind == "unreadable") | (_is_bundle() & (kind == "corrupt_zip") & (depth == 1))
+    year = F.when(_is_bundle() & (kind == "unreadable"), F.regexp_substr(archive_name(), F.lit("[0-9]{4}")))
+    members = list_members(volumes, Unpacking(read_documents=False)).withColumns({"broken": is_broken, "year": year})
+    parts = with_origin(members).groupBy("zip_url", F.coalesce("run_code", "year").alias("run_code"))
+    readable, documents = ~F.bool_or("broken"), F.count_if(kind == "document")
+    return parts.agg(readable.alias("readable"), documents.alias("documents")).dropna()
+
+
 def archive_period(name: Column) -> Column:
     """The day or month that a daily or monthly archive of this name covers; else null."""
     day = non_empty(F.regexp_extract(name, rf"(?i){_DAILY_PATTERN}\z", 1))
@@ -182,6 +206,10 @@ def _place() -> Column:
     return F.regexp_extract("zip_url", rf"(?:^|/)((?:{ARCHIVE_FOLDER})?[^/]*+)\z", 1)
 
 
+def _daily_date() -> Column:
+    return parse_date(F.regexp_extract(archive_name(), rf"^{_DAILY_PATTERN}\z", 1))
+
+
 def _is_bundle() -> Column:
     return archive_name().rlike(rf"^{_BUNDLE_PATTERN}\z")
 

@@ -1,4 +1,4 @@
-"""The built-in concept map, and overrides of it from a file."""
+"""Concept maps: the standard concepts of the accounts, and a source's own on top of them."""
 
 import json
 from collections.abc import Mapping
@@ -11,7 +11,6 @@ from ledgerloom.schemas import CONCEPT_MAP
 
 # The taxonomy concepts that feed each filing field, preferred ones first.
 STANDARD_CONCEPTS = {
-    "company_id": ["ns10:RegisteredNumber", "bus:RegisteredNumber", "uk-bus:RegisteredNumber"],
     "entity_current_legal_name": [
         "bus:EntityCurrentLegalRegisteredName",
         "uk-bus:EntityCurrentLegalRegisteredName",
@@ -49,12 +48,15 @@ STANDARD_CONCEPTS = {
 }
 
 
-def build_concept_map(spark: SparkSession, overrides: Mapping[str, object] | None = None) -> DataFrame:
+def build_concept_map(spark: SparkSession, overrides: Mapping[str, object]) -> DataFrame:
     """The standard concepts as the map's `default` layer, and `overrides` as its `override` layer.
 
+    `overrides` must list the concepts of `company_id`: each registrar has its own, so there is no default.
     An override that is not a list is ignored. An empty list is kept as one row without a concept.
     """
-    layers = {"default": STANDARD_CONCEPTS, "override": overrides or {}}
+    if not (isinstance(overrides.get("company_id"), list) and overrides["company_id"]):
+        raise ValueError("the concept map must list the concepts of company_id; concept-report shows a source's")
+    layers = {"default": STANDARD_CONCEPTS, "override": overrides}
     rows = [
         (field, layer, rank, concept)
         for layer, fields in layers.items()

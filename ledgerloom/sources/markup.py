@@ -7,9 +7,8 @@ scans its documents for the two fact elements and hands everything else back to
 import codecs
 import html
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,6 +44,7 @@ _FACT_TAG = re.compile(
 )
 _ANY_MARKUP = re.compile(rf"<(?:{_COMMENT}|{_CDATA}|[A-Za-z/!?]{_ATTRIBUTES}>?|\Z)", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s="']++)\s*+(?:=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 _QUALIFIERS = {"context_ref": "contextref", "scale_attr": "scale", "sign_attr": "sign"}
 
@@ -60,52 +60,59 @@ class FactReading:
     # Whether facts also get the columns `context_ref`, `scale_attr` and `sign_attr`.
     with_qualifiers: bool = False
 
+    @property
+    def facts_type(self) -> ArrayType:
+        """The type of a document's list of facts."""
+        names = ["fact_tag", "concept", *(_QUALIFIERS if self.with_qualifiers else ()), "fact_text"]
+        return ArrayType(struct_of(**dict.fromkeys(names, TEXT)))
+
+
+@dataclass(frozen=True)
+class FactReader:
+    """Reads one document after another in a task."""
+
+    reading: FactReading
+
+    def facts(self, content: bytes) -> list[tuple]:
+        """The facts of a document, however bad its markup."""
+        found = ((self._described(kind, attributes), inner) for kind, attributes, inner in _elements(_decode(content)))
+        return [(*description, _text_of(inner, self.reading)) for description, inner in found if description]
+
+    @cached_property
+    def _described(self):
+        """Filing software writes the same start tags over and over."""
+        return lru_cache(maxsize=1 << 14)(partial(_describe, self.reading))
+
 
 def with_facts(documents: DataFrame, reading: FactReading = FactReading()) -> DataFrame:
-    """Replace `doc_bytes` by the list of the document's `facts` and, if it failed, its `parse_error`."""
-    names = ["fact_tag", "concept", *(_QUALIFIERS if reading.with_qualifiers else ()), "fact_text"]
-    facts_type = ArrayType(struct_of(**dict.fromkeys(names, TEXT)))
-    arrow_type = to_arrow_type(facts_type)
+    """Replace `doc_bytes` by the list of the document's `facts` or, if it has no bytes, a `parse_error`."""
+    reader, arrow_type = FactReader(reading), to_arrow_type(reading.facts_type)
 
     def task(batches):
-        # Filing software writes the same start tags over and over.
-        describe = lru_cache(maxsize=1 << 14)(partial(_describe, reading))
         for batch in batches:
-            results = [_read_or_fail(content.as_py(), describe, reading) for content in batch["doc_bytes"]]
-            yield (
-                batch.drop_columns("doc_bytes")
-                .append_column("facts", pa.array([facts for facts, _ in results], arrow_type))
-                .append_column("parse_error", pa.array([error for _, error in results], pa.string()))
-            )
+            facts = [reader.facts(content.as_py() or b"") for content in batch["doc_bytes"]]
+            yield batch.drop_columns("doc_bytes").append_column("facts", pa.array(facts, arrow_type))
 
-    schema = widened(documents.drop("doc_bytes").schema, struct_of(facts=facts_type, parse_error=TEXT))
-    return documents.mapInArrow(task, schema)
+    error = F.when(F.col("doc_bytes").isNull(), "MissingContent: the document has no bytes")
+    documents = documents.withColumn("parse_error", error)
+    return documents.mapInArrow(task, widened(documents.drop("doc_bytes").schema, struct_of(facts=reading.facts_type)))
 
 
-def extract_facts(
-    documents: DataFrame, reading: FactReading = FactReading(), keep_factless: bool = False
-) -> DataFrame:
-    """One row per fact, numbered from 1 in `fact_ord`, beside the document's other columns.
+def extract_facts(documents: DataFrame, reading: FactReading = FactReading()) -> DataFrame:
+    """The `fact_rows` of documents that are given as `doc_bytes`."""
+    return fact_rows(with_facts(documents, reading))
+
+
+def fact_rows(parsed: DataFrame, keep_factless: bool = False) -> DataFrame:
+    """One row per entry of `facts`, numbered from 1 in `fact_ord`, beside the document's other columns.
 
     With `keep_factless`, a document without facts keeps one row whose fact columns are null.
     """
-    explode = F.posexplode_outer if keep_factless else F.posexplode
-    kept = [*documents.drop("doc_bytes").columns, "parse_error"]
-    facts = with_facts(documents, reading).select(*kept, explode("facts").alias("index", "fact"))
+    explode, kept = F.posexplode_outer if keep_factless else F.posexplode, parsed.drop("facts").columns
+    facts = parsed.select(*kept, explode("facts").alias("index", "fact"))
     return facts.select(*kept, (F.col("index") + 1).alias("fact_ord"), "fact.*")
 
 
-def _read_or_fail(content: bytes | None, describe: Callable, reading: FactReading) -> tuple[list[tuple], str | None]:
-    """A document's facts, and the error if it has none because it could not be read."""
-    if content is None:
-        return [], "MissingContent: the document has no bytes"
-    try:
-        elements = ((describe(kind, attributes), inner) for kind, attributes, inner in _elements(_decode(content)))
-        return [(*description, _text_of(inner, reading)) for description, inner in elements if description], None
-    except ValueError as error:
-        return [], f"{type(error).__name__}: {error}"
-
-
 def _decode(content: bytes) -> str:
     """Decode by byte-order mark, else by the declared encoding, else as UTF-8."""
     for start, encoding in _ENCODING_BY_START:
@@ -142,7 +149,7 @@ def _elements(markup: str) -> list[list[str]]:
 def _describe(reading: FactReading, kind: str, attributes: str) -> tuple | None:
     """What a start tag says about its fact: tag, concept and qualifiers. None if it names no concept."""
     pairs = reversed(_ATTRIBUTE.findall(attributes.removesuffix("/")))
-    values = {name.lower(): html.unescape("".join(value)) for name, *value in pairs}
+    values = {name.lower(): _unescape("".join(value)) for name, *value in pairs}
     concept = next(filter(None, map(values.get, reading.concept_attributes)), None)
     qualifiers = map(values.get, _QUALIFIERS.values()) if reading.with_qualifiers else ()
     return (f"non{kind.capitalize()}", concept, *qualifiers) if concept else None
@@ -150,10 +157,15 @@ def _describe(reading: FactReading, kind: str, attributes: str) -> tuple | None:
 
 def _text_of(inner: str, reading: FactReading) -> str:
     if "<" not in inner:
-        return html.unescape(inner).strip(WHITE_SPACE)
+        return _unescape(inner).strip(WHITE_SPACE)
     # Splitting alternates between text and the content of CDATA sections, which is taken literally.
     parts = enumerate(_ANY_MARKUP.split(inner))
-    pieces = [part if index % 2 else html.unescape(part) for index, part in parts if part]
+    pieces = [part if index % 2 else _unescape(part) for index, part in parts if part]
     if reading.trim_each_piece:
         pieces = [piece.strip(WHITE_SPACE) for piece in pieces]
     return "".join(pieces).strip(WHITE_SPACE)
+
+
+def _unescape(text: str) -> str:
+    """Python refuses numbers of thousands of digits. Eight are already beyond Unicode, and read the same."""
+    return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)

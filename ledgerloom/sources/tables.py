@@ -21,6 +21,7 @@ TABLE_SCHEMAS = {
     "concept_map": schemas.CONCEPT_MAP,
     "filings": schemas.FILINGS,
     "incoming_filings": schemas.INCOMING_FILINGS,
+    "published_files": schemas.PUBLISHED_FILES,
     "release_assets": schemas.RELEASE_ASSETS,
     "search_requests": schemas.SEARCH_REQUESTS,
     "seen_ids": schemas.SEEN_IDS,
@@ -52,10 +53,18 @@ class Tables:
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream that yields each of its files once."""
         entry, schema = self._find(name)
-        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, **files.ANY_FILE_AGE)
         # A file stream refuses the path of a single file, but takes a glob that matches file or folder.
         return reader.parquet(f"{self.folder}/{{{entry}}}")
 
+    def filings_with_all_amounts(self) -> DataFrame:
+        """The filings, also with those profit-and-loss amounts that only some of their files may hold."""
+        entry, schema = self._find("filings")
+        held = schemas.amount_columns(self.spark.read.parquet(f"{self.folder}/{entry}", mergeSchema=True).schema)
+        amounts = [name for name in map(str.lower, held) if name in schemas.PROFIT_AND_LOSS_AMOUNTS]
+        schema = schemas.widened(schema, schemas.struct_of(**dict.fromkeys(amounts, schemas.DOUBLE)))
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{entry}")
+
     @property
     def seen_ids(self) -> DataFrame:
         """The daily sync's state, which counts as empty where it is missing or unreadable."""

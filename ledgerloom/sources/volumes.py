@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, StructType
 
 from ledgerloom.operators.frames import local_frame
-from ledgerloom.operators.sizing import spread, task_count
+from ledgerloom.operators.sizing import estimated_bytes, spread, task_count
 from ledgerloom.schemas import LONG, TEXT, struct_of
 from ledgerloom.storage import files
 
@@ -46,8 +46,7 @@ def stream_landed_volumes(spark: SparkSession, folder: str, files_per_batch: int
     reader = reader.options(
         recursiveFileLookup=True, pathGlobFilter="*.[zZ][iI][pP]", maxFilesPerTrigger=files_per_batch
     )
-    # A download may keep the date of its source, which must not make it too old to be noticed.
-    listing = reader.option("maxFileAge", "36500d").load(folder)
+    listing = reader.options(**files.ANY_FILE_AGE).load(folder)
     return listing.select(F.col("path").alias("zip_url"), F.col("length").alias("zip_length"))
 
 
@@ -69,6 +68,13 @@ def spread_volumes(volumes: DataFrame, read_at_most: int | None = None) -> DataF
     return volumes.repartition(min(count, task_count(volumes.sparkSession, size))) if count else volumes
 
 
+def split_by_size(volumes: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The volumes of at most `limit` bytes, and the larger ones unless it is plain that there are none."""
+    is_large = (F.length("zip_bytes") if holds_bytes(volumes) else F.col("zip_length")) > limit
+    all_small = estimated_bytes(volumes) <= limit if holds_bytes(volumes) else volumes.where(is_large).isEmpty()
+    return (volumes, None) if all_small else (volumes.where(~is_large), volumes.where(is_large))
+
+
 def with_readable(volumes: DataFrame) -> DataFrame:
     """`zip_url`, and whether the volume is `readable` as a ZIP. Nothing is unpacked."""
 
@@ -81,13 +87,16 @@ def with_readable(volumes: DataFrame) -> DataFrame:
 
 
 def map_volumes(
-    volumes: DataFrame, read: Callable[[dict, zipfile.ZipFile | None], Iterable[tuple]], schema: StructType
+    volumes: DataFrame,
+    read: Callable[[dict, zipfile.ZipFile | None], Iterable[tuple]],
+    schema: StructType,
+    sized_by: str | None = None,
 ) -> DataFrame:
     """The rows that `read` yields for each volume and its opened ZIP, which is None if unreadable.
 
     Rows leave the task in batches of bounded size, so a volume never has to fit in memory unpacked.
+    `sized_by` names the column that holds a row's bytes, or their number.
     """
-    row_type = pa.struct(to_arrow_schema(schema))
 
     def rows_of(batches):
         for batch in batches:
@@ -96,11 +105,22 @@ def map_volumes(
                 with _open_volume(volume) as content:
                     yield from read(volume, open_zip(content))
 
-    def task(batches):
-        for rows in _bounded_batches(rows_of(batches)):
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+    return volumes.drop("landed_at").mapInArrow(lambda batches: to_batches(rows_of(batches), schema, sized_by), schema)
+
 
-    return volumes.drop("landed_at").mapInArrow(task, schema)
+def to_batches(rows: Iterable[tuple], schema: StructType, sized_by: str | None = None) -> Iterator[pa.RecordBatch]:
+    """Rows as Arrow batches that are bounded in number of rows and by the column `sized_by`."""
+    row_type, sized = pa.struct(to_arrow_schema(schema)), sized_by and schema.names.index(sized_by)
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        if sized_by:
+            size += len(row[sized]) if isinstance(row[sized], bytes | str) else row[sized] or 0
+        if len(batch) >= _BATCH_ROWS or size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_struct_array(pa.array(batch, row_type))
+            batch, size = [], 0
+    if batch:
+        yield pa.RecordBatch.from_struct_array(pa.array(batch, row_type))
 
 
 def open_zip(content: IO[bytes]) -> zipfile.ZipFile | None:
@@ -113,16 +133,3 @@ def open_zip(content: IO[bytes]) -> zipfile.ZipFile | None:
 
 def _open_volume(volume: dict) -> IO[bytes]:
     return io.BytesIO(volume["zip_bytes"]) if "zip_bytes" in volume else files.open_file(volume["zip_url"])
-
-
-def _bounded_batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
-    """Group rows, counting the size of the bytes that a row may carry as its last value."""
-    batch, size = [], 0
-    for row in rows:
-        batch.append(row)
-        size += len(row[-1]) if isinstance(row[-1], bytes) else 0
-        if len(batch) >= _BATCH_ROWS or size >= _BATCH_BYTES:
-            yield batch
-            batch, size = [], 0
-    if batch:
-        yield batch

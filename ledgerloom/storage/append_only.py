@@ -26,7 +26,7 @@ class AppendOnlyTable:
 
     def read(self) -> DataFrame:
         """All rows; none if the table was never written."""
-        if self._is_saved():
+        if self.is_saved():
             reader = self.spark.read.option("ignoreCorruptFiles", self.skip_unreadable)
             return reader.schema(self.schema).parquet(self.path)
         return empty_frame(self.spark, self.schema) if self.base is None else self.base
@@ -34,11 +34,16 @@ class AppendOnlyTable:
     def add(self, rows: DataFrame) -> None:
         """Append the rows whose key is new. Rows with equal keys must be copies of each other."""
         rows = conformed(rows, self.schema)
-        if self._is_saved():
+        if self.is_saved():
             new = rows.dropDuplicates([self.key]).join(self.read(), self.key, "left_anti")
         else:
             new = rows.unionByName(self.read()).dropDuplicates([self.key])
-        new.write.parquet(self.path, mode="append", compression="snappy")
+        self.add_new(new)
 
-    def _is_saved(self) -> bool:
+    def add_new(self, rows: DataFrame) -> None:
+        """Append rows whose keys are known to be new."""
+        rows.write.parquet(self.path, mode="append", compression="snappy")
+
+    def is_saved(self) -> bool:
+        """Whether the table has ever been written."""
         return bool(files.glob(self.spark, f"{self.path}/*.parquet"))

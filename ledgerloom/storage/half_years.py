@@ -57,9 +57,12 @@ class HalfYearTable:
             parts.append(self.base.where(in_half_years(unsaved)))
         return union_all(parts)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the contents of the half-years that they lie in; the others keep their files."""
-        self._write(rows, "overwrite")
+    def replace(self, rows: DataFrame, unchanged: DataFrame | None = None) -> None:
+        """Make `rows` and `unchanged` the contents of the half-years that they lie in; others keep their files.
+
+        `unchanged` is for rows read from this table. They lie together already, and are not shuffled.
+        """
+        self._write(rows, "overwrite", unchanged)
 
     def append(self, rows: DataFrame, half_years: Collection[HalfYear]) -> None:
         """Add `rows`, which lie in `half_years`, to what is there."""
@@ -68,11 +71,21 @@ class HalfYearTable:
         else:
             self._write(union_all([empty_frame(self.spark, self.schema), rows]), "append")
 
+    def mark(self, quality: str, half_years: Collection[HalfYear]) -> None:
+        """Record that the half-years have some quality. The mark lapses when one is written again."""
+        for marker in self._markers(quality, half_years).values():
+            files.touch(self.spark, marker)
+
+    def marked(self, quality: str, half_years: Collection[HalfYear]) -> set[HalfYear]:
+        """Those of `half_years` that are known to have the quality."""
+        return {half for half, marker in self._markers(quality, half_years).items() if files.exists(self.spark, marker)}
+
     def recover(self) -> None:
         """Put back a half-year that a writer left missing by stopping in the middle of its commit.
 
         Spark replaces a partition by removing its folder and moving the finished one into place.
-        Between those two steps the only copy is in the staging folder.
+        Between those two steps the only copy is in the staging folder. Only the next writer may call
+        this: to a reader, a commit that is under way looks the same.
         """
         for marker in files.glob(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
             saved = self.saved_half_years()
@@ -80,11 +93,21 @@ class HalfYearTable:
                 if half not in saved:
                     files.move(self.spark, folder, f"{self.path}/{_FOLDER.search(folder)[0]}")
 
+    def _markers(self, quality: str, half_years: Collection[HalfYear]) -> dict[HalfYear, str]:
+        """Replacing a folder removes its marker, and adding to it changes the size in the marker's name."""
+        return {
+            half: f"{folder}/_{quality}-{files.total_bytes(self.spark, folder)}"
+            for half, folder in self.saved_half_years().items()
+            if half in half_years
+        }
+
     def _folders_under(self, root: str) -> dict[HalfYear, str]:
         matches = map(_FOLDER.search, files.glob(self.spark, f"{root}/{_FOLDER_GLOB}"))
         return {HalfYear(int(match[1]), unquote(match[2])): match.string for match in matches if match}
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, unchanged: DataFrame | None = None) -> None:
         # Rebalancing splits a large half-year over many tasks and gives a small one a single file.
-        writer = rows.hint("rebalance", *HALF_YEAR).write.option("partitionOverwriteMode", "dynamic")
+        rows = rows.hint("rebalance", *HALF_YEAR)
+        rows = rows if unchanged is None else union_all([rows, unchanged])
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode=mode, partitionBy=list(HALF_YEAR), compression="snappy")

@@ -1,17 +1,22 @@
 """The set of tables that the loading jobs maintain."""
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom import schemas
-from ledgerloom.schemas import TEXT, struct_of, widened
+from ledgerloom.operators.frames import local_frame
+from ledgerloom.schemas import INT, LONG, TEXT, struct_of, widened
 from ledgerloom.sources.tables import Tables
 from ledgerloom.storage.append_only import AppendOnlyTable
 from ledgerloom.storage.half_years import HalfYearTable
 
 REJECTS = widened(struct_of(reject_id=TEXT, reject_reason=TEXT), schemas.STORED_FILINGS)
+LOADS = struct_of(load_id=TEXT, load_name=TEXT, first_seq=LONG, next_seq=LONG)
+FAILED_LOOKUPS = struct_of(attempt_id=TEXT, key_form=TEXT, store_year=INT, store_half=TEXT, number_key=TEXT)
 
 
 class Warehouse:
@@ -46,6 +51,21 @@ class Warehouse:
         path = f"{self.root}/unreadable_volumes"
         return AppendOnlyTable(self.spark, path, struct_of(zip_url=TEXT), "zip_url")
 
+    @cached_property
+    def recovered_volumes(self) -> AppendOnlyTable:
+        """The unreadable volumes that a stream has loaded since, from a good copy at the same path."""
+        return AppendOnlyTable(self.spark, f"{self.root}/recovered_volumes", struct_of(zip_url=TEXT), "zip_url")
+
+    @cached_property
+    def loads(self) -> AppendOnlyTable:
+        """Every load that was begun, with the range of `filing_seq` that is kept for it."""
+        return AppendOnlyTable(self.spark, f"{self.root}/loads", LOADS, "load_id")
+
+    @cached_property
+    def failed_lookups(self) -> AppendOnlyTable:
+        """One row for each time that a capped register fill found no profile for a key."""
+        return AppendOnlyTable(self.spark, f"{self.root}/failed_lookups", FAILED_LOOKUPS, "attempt_id")
+
     @cached_property
     def seen_ids(self) -> AppendOnlyTable:
         """The company numbers that the daily sync has dealt with. Losing it only repeats work."""
@@ -53,8 +73,26 @@ class Warehouse:
         base = self.base.seen_ids if self.base else None
         return AppendOnlyTable(self.spark, path, schemas.SEEN_IDS, "company_id", base, skip_unreadable=True)
 
+    def recover(self) -> None:
+        """Mend what a writer that stopped has left. Every writing job starts with this; readers never do."""
+        self.filings.recover()
+        self.register.recover()
+
+    def reserve_numbers(self, loads: Mapping[str, tuple[str, int]]) -> list[range]:
+        """The `filing_seq` range of each load, given by id with its name and size: its old one, or the next."""
+        ranges, highest = {}, self.filings.read().agg(F.max("filing_seq") + 1)
+        if self.loads.is_saved():
+            known = self.loads.read().where(F.col("load_id").isin(*loads)).collect()
+            ranges = {load.load_id: range(load.first_seq, load.next_seq) for load in known}
+            highest = self.loads.read().agg(F.max("next_seq"))
+        if new := {load_id: load for load_id, load in loads.items() if load_id not in ranges}:
+            start = highest.first()[0] or 0
+            for load_id, (_, size) in new.items():
+                ranges[load_id] = range(start, start := start + size)
+            rows = [(load_id, name, ranges[load_id].start, ranges[load_id].stop) for load_id, (name, _) in new.items()]
+            self.loads.add_new(local_frame(self.spark, rows, LOADS).coalesce(1))
+        return [ranges[load_id] for load_id in loads]
+
     def _half_year_table(self, name: str, schema: StructType) -> HalfYearTable:
         base = self.base.read(name) if self.base and self.base.has(name) else None
-        table = HalfYearTable(self.spark, f"{self.root}/{name}", schema, base)
-        table.recover()
-        return table
+        return HalfYearTable(self.spark, f"{self.root}/{name}", schema, base)

@@ -3,42 +3,71 @@
 Each function processes what has landed since its last run with the same folder, then returns.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from ledgerloom.jobs.ingest import store_documents
+from ledgerloom.jobs.filing_merge import store_filings
+from ledgerloom.jobs.ingest import as_load, parsed_filings
 from ledgerloom.operators import search
 from ledgerloom.operators.enrich import without_seen
 from ledgerloom.operators.filings import keyed_filings
 from ledgerloom.operators.frames import conformed
 from ledgerloom.schemas import FILINGS, LONG, STORED_FILINGS, TEXT, amount_columns, struct_of
-from ledgerloom.sources.archives import unpack_documents
+from ledgerloom.sources.archives import parse_documents
 from ledgerloom.sources.catalogue import is_daily_volume, with_origin
+from ledgerloom.sources.volumes import landed_volumes, stream_landed_volumes, with_readable
 from ledgerloom.storage.append_only import AppendOnlyTable
 from ledgerloom.storage.batch_table import BatchTable
 from ledgerloom.storage.scratch import materialize, staged
 from ledgerloom.storage.warehouse import Warehouse
 from ledgerloom.streaming.runner import catch_up
 
+log = logging.getLogger(__name__)
+
 ALERTS = struct_of(
     request_id=LONG, arrival_seq=LONG, company_key=TEXT, entity_current_legal_name=TEXT, filing_date=DateType()
 )
 
 
-def ingest_daily_archives(volumes: DataFrame, concept_map: DataFrame, warehouse: Warehouse) -> None:
+def ingest_daily_archives(
+    volumes: DataFrame, concept_map: DataFrame, warehouse: Warehouse, check_map: bool = True
+) -> None:
     """Merge every daily archive into the warehouse, rewriting only the half-years that a batch reaches.
 
-    Of two versions of a filing, that from the later archive wins, whichever landed first.
+    Of two daily archives' versions of a filing the later wins, whichever landed first. Volumes that do
+    not open are added to `unreadable_volumes`. A batch that the map does not fit stops the stream and comes
+    again on the next run; without `check_map` its filings are rejected instead.
     """
 
     def save(batch, _batch_id):
-        documents = with_origin(unpack_documents(batch))
-        store_documents(warehouse, documents, concept_map, F.col("run_code").cast("date"), new_wins=False)
+        with staged(with_readable(batch).where(~F.col("readable")), "unreadable") as unreadable:
+            if count := unreadable.count():
+                warehouse.unreadable_volumes.add(unreadable)
+                log.warning("%d unreadable volumes, listed in %s", count, warehouse.unreadable_volumes.path)
+        _store_daily_volumes(batch, concept_map, warehouse, check_map)
 
     catch_up(volumes.where(is_daily_volume()), save, f"{warehouse.root}/checkpoints/daily_archives")
 
 
+def ingest_landing_folder(folder: str, concept_map: DataFrame, warehouse: Warehouse, check_map: bool = True) -> None:
+    """Run `ingest_daily_archives` on a folder, and load the unreadable volumes that were fetched again.
+
+    A file stream never looks at a path twice, and passes over empty files without a word.
+    """
+    landed = landed_volumes(warehouse.spark, folder).where(is_daily_volume())
+    if not (empty := landed.where(F.col("zip_length") == 0)).isEmpty():
+        warehouse.unreadable_volumes.add(empty)
+    failed = warehouse.unreadable_volumes.read().subtract(warehouse.recovered_volumes.read())
+    with staged(with_readable(landed.join(failed, "zip_url")).where("readable"), "fetched-again") as mended:
+        if not mended.isEmpty():
+            _store_daily_volumes(landed.join(mended, "zip_url", "left_semi"), concept_map, warehouse, check_map)
+            warehouse.recovered_volumes.add(mended)
+    ingest_daily_archives(stream_landed_volumes(warehouse.spark, folder), concept_map, warehouse, check_map)
+
+
 def queue_new_numbers(incoming: DataFrame, seen_ids: DataFrame, folder: str) -> DataFrame:
     """Append each company number to a work list when it first arrives, unless already seen; return the list."""
     numbers = incoming.select("registered_number").dropna()
@@ -95,9 +124,16 @@ def raise_search_alerts(incoming: DataFrame, register: DataFrame, requests: Data
         # Looking for hot keys reads the batch a second time, which must not run its state again.
         with staged(batch, "arrivals") as arrivals:
             paired = search.with_companies(arrivals, companies, latest_only=False)
-            table.write(search.match_searches(paired, searches, search.Search.by_all).select(*ALERTS.names), batch_id)
+            matches = search.with_matching_searches(paired, searches, search.Search.by_all)
+            table.write(search.per_request(matches).select(*ALERTS.names), batch_id)
 
     arrivals = keyed_filings(conformed(incoming, STORED_FILINGS))
     arrivals = arrivals.select("arrival_seq", "company_key", "filing_date", *amount_columns(FILINGS))
     catch_up(arrivals.dropDuplicates(["arrival_seq"]), save, f"{folder}/checkpoint")
     return table.read()
+
+
+def _store_daily_volumes(volumes: DataFrame, concept_map: DataFrame, warehouse: Warehouse, check_map: bool) -> None:
+    documents = as_load(with_origin(parse_documents(volumes)), "daily", F.col("run_code"))
+    with parsed_filings(documents, concept_map, check_map) as parsed:
+        store_filings(warehouse, parsed, in_any_order=True)

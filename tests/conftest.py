@@ -21,7 +21,8 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "table_set" in metafunc.fixturenames:
-        metafunc.parametrize("table_set", metafunc.config.getoption("tables", None) or ["sf0.01", "awkward"])
+        usual = ["sf0.01", "awkward"] if "TEST_DATA_DIR" in os.environ else ["awkward"]
+        metafunc.parametrize("table_set", metafunc.config.getoption("tables", None) or usual)
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +42,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of shared tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -52,10 +55,10 @@ def awkward_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def data_dir(request, data_root, table_set):
+def data_dir(request, table_set):
     """Each folder of tables in turn. The awkward ones run on the plans meant for large inputs."""
     if table_set != "awkward":
-        return str(data_root / table_set)
+        return str(request.getfixturevalue("data_root") / table_set)
     request.getfixturevalue("large_inputs")
     return request.getfixturevalue("awkward_dir")
 

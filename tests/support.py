@@ -1,5 +1,6 @@
 """Helpers for building test input and comparing results. All that they build is made up for the tests."""
 
+import contextlib
 import io
 import math
 import zipfile
@@ -82,6 +83,12 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+def plan_of(rows):
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def files_under(folder):
     """The data files under a folder, with the times at which they were written."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}

@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 from datetime import UTC, date, datetime
+from operator import itemgetter
 
 import pytest
 
@@ -12,6 +13,8 @@ from ledgerloom.plans import archives, extraction, loading, register, streams
 from tests import brute_force as slow
 from tests.support import assert_same_rows, read_rows, run_sql
 
+MONTHS_OF_2024 = [f"2024-{month:02d}" for month in range(1, 13)]
+
 
 def check(result, expected):
     """Compare on the result's columns; those that an expected row lacks must be null."""
@@ -172,7 +175,7 @@ def slow_ingest(data_dir, job, periods, fallback):
     "query, job, periods, fallback",
     [
         (loading.daily_ingest, "daily", None, slow.TODAY),
-        (loading.monthly_bulk_ingest, "monthly", [f"2024-{month:02d}" for month in range(1, 13)], date(2024, 1, 15)),
+        (loading.monthly_bulk_ingest, "monthly", MONTHS_OF_2024, date(2024, 1, 15)),
         (loading.year_bundle_ingest, "monthly", [f"2009-{month:02d}" for month in range(1, 7)], date(2009, 1, 15)),
     ],
     ids=["day", "months", "bundle"],
@@ -181,13 +184,81 @@ def test_ingest(spark, data_dir, query, job, periods, fallback):
     check(query(spark, data_dir), slow_ingest(data_dir, job, periods, fallback))
 
 
-def test_stream_ingest(spark, data_dir):
-    daily = [
+def daily_archives(data_dir):
+    return [
         (day, volume["zip_url"], volume["zip_bytes"])
         for volume in read_rows(data_dir, "account_archives")
         if slow.read_date(day := volume["zip_url"].partition("/Accounts_Bulk_Data-")[2].removesuffix(".zip"))
     ]
-    check(streams.stream_ingest(spark, data_dir), slow.ingest([], daily, read_rows(data_dir, "concept_map")))
+
+
+def test_stream_ingest(spark, data_dir):
+    expected = slow.ingest([], daily_archives(data_dir), read_rows(data_dir, "concept_map"))
+    check(streams.stream_ingest(spark, data_dir), expected)
+
+
+def test_catch_up_store(spark, data_dir):
+    volumes, concept_map = read_rows(data_dir, "account_archives"), read_rows(data_dir, "concept_map")
+    routes = {row["arrival_seq"]: row for row in run_sql(data_dir, "route_filings")}
+    feed = [
+        {**row, **routes[row["arrival_seq"]], "filing_seq": row["arrival_seq"]}
+        for row in read_rows(data_dir, "incoming_filings")
+    ]
+    daily = [archive for archive in daily_archives(data_dir) if archive[0] <= str(slow.TODAY)]
+    loads = {
+        "stored": slow.as_stored(read_rows(data_dir, "filings")),
+        "monthly": slow.ingest(
+            [], slow.archives_for(volumes, "monthly", MONTHS_OF_2024), concept_map, date(2024, 1, 15)
+        ),
+        "feed": slow.as_stored(row for row in feed if (row["registered_number"] or "").strip()),
+        "daily": slow.ingest([], daily, concept_map),
+    }
+    rows = [{**row, "loaded_by": load} for load, own in loads.items() for row in sorted(own, key=itemgetter("loaded"))]
+    half = itemgetter("store_year", "store_half")
+    key = itemgetter("store_year", "store_half", "registered_number", "key_date")
+    touched = {half(row) for row in rows if row["loaded_by"] != "stored"}
+    winners = {key(row): row for row in rows if half(row) in touched}
+    store = [row for row in rows if winners.get(key(row), row) is row]
+    store.sort(key=lambda row: row["key_date"] or slow.read_date(row.get("report_date")) or date.min)
+    latest = {slow.digit_key(row["registered_number"], row["company_id"]): row for row in store} | {None: None}
+    for row in winners.values():
+        row["is_latest"] = latest[slow.digit_key(row["registered_number"], row["company_id"])] is row
+    result = loading.catch_up_store(spark, data_dir)
+    check(result.drop("filing_seq"), winners.values())
+    assert result.select("filing_seq").dropna().distinct().count() == len(winners)
+
+
+def test_ingest_preflight(spark, data_dir):
+    concept_map, expected = read_rows(data_dir, "concept_map"), []
+    numbers = {row["concept"] for row in run_sql(data_dir, "_map") if row["field_name"] == "company_id"}
+    for volume in read_rows(data_dir, "account_archives"):
+        contents = [content for _, content in slow.documents(volume["zip_bytes"])]
+        tagged = [facts for content in contents if (facts := list(slow.facts(content)))]
+        unmapped = [facts for facts in tagged if not numbers & {concept for _, concept, _ in facts}]
+        verdicts = {
+            "unreadable": not slow.open_zip(volume["zip_bytes"]),
+            "no_facts": not tagged,
+            "map_mismatch": unmapped == tagged,
+        }
+        proposed = {
+            concept
+            for facts in unmapped
+            for tag, concept, text in facts
+            if tag == "nonNumeric" and slow.canonical(text)
+        }
+        expected.append(
+            {
+                "zip_url": volume["zip_url"],
+                "verdict": next((verdict for verdict, holds in verdicts.items() if holds), "ok"),
+                "tagged_documents": len(tagged),
+                "mapped_documents": len(tagged) - len(unmapped),
+                "loadable_documents": sum(
+                    bool(slow.filing(content, concept_map)["registered_number"]) for content in contents
+                ),
+                "proposed_concepts": sorted(proposed),
+            }
+        )
+    check(archives.ingest_preflight(spark, data_dir), expected)
 
 
 def test_daily_cycle(spark, data_dir):

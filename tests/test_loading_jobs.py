@@ -8,12 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.jobs import filing_merge, ingest
+from ledgerloom.jobs.preflight import RefusedBatchError, try_concept_map
+from ledgerloom.operators.filings import latest_filings
 from ledgerloom.periods import HalfYear
 from ledgerloom.session import session_settings
+from ledgerloom.sources.concept_map import build_concept_map
 from ledgerloom.sources.volumes import landed_volumes
 from ledgerloom.storage.half_years import HalfYearTable
 from ledgerloom.storage.warehouse import Warehouse
-from tests.support import accounts_zip, assert_same_rows, files_under, land, rows_of, table, values, volumes_of
+from ledgerloom.streaming.filings import ingest_landing_folder
+from tests.support import accounts_zip, assert_same_rows, files_under, land, plan_of, rows_of, table, values, volumes_of
 
 TODAY = date(2025, 3, 17)
 
@@ -79,11 +83,11 @@ def test_a_merge_keeps_columns_that_only_the_store_has(spark, warehouse):
 def test_an_unreadable_half_year_is_not_replaced(spark, warehouse):
     warehouse.filings.replace(stored(spark, ("01", "2024-03-31", 1.0, 2024)))
     Path(f"{warehouse.filings.path}/store_year=2024/store_half=H1/part-9.parquet").write_bytes(b"deliberately corrupt")
-    before = files_under(warehouse.root)
+    before = files_under(warehouse.filings.path)
     lenient = {"spark.sql.files.ignoreCorruptFiles": "true"}
     with session_settings(spark, lenient), pytest.raises(Exception, match="part-9"):
         filing_merge.merge_feed(warehouse, feed(spark, {"registered_number": "02", "period_end": "2024-03-31"}))
-    assert files_under(warehouse.root) == before
+    assert files_under(warehouse.filings.path) == before
 
 
 def test_only_the_older_rule_collapses_filings_that_lack_its_date(spark, tmp_path):
@@ -111,3 +115,96 @@ def test_a_rebuild_accounts_for_every_row_and_is_stable(spark, tmp_path):
     assert values(second.filings.read(extra_columns=True), "filing_seq", "moved", "merged_rows") == [(1, False, 1)]
     with pytest.raises(ValueError, match="already holds"):
         filing_merge.rebuild_store(filings, first)
+
+
+@pytest.mark.parametrize("loaders", ["feed stream", "feed batch", "batch feed", "stream feed"])
+def test_the_later_load_wins_whichever_job_ran_it(spark, warehouse, concept_map, tmp_path, loaders):
+    def load(loader, filings):
+        landing = land(tmp_path / loader, {"Accounts_Bulk_Data-2025-03-16.zip": accounts_zip(*filings)})
+        if loader == "feed":
+            names = ("registered_number", "balance_sheet_date", "current_assets")
+            filing_merge.merge_feed(warehouse, feed(spark, *(dict(zip(names, filing)) for filing in filings)))
+        elif loader == "batch":
+            ingest.ingest_day(warehouse, landed_volumes(spark, landing), concept_map, TODAY)
+        else:
+            ingest_landing_folder(landing, concept_map, warehouse)
+
+    first, second = loaders.split()
+    originals = [("01", "2024-03-31", 1.0), ("002", "2024-03-31", 1.0)]
+    warehouse.filings.replace(stored(spark, ("03", "2024-03-31", 0.0, 2024)))
+    load(first, originals)
+    load(second, [("01", "2024-03-31", 2.0), ("2", "2024-03-31", 2.0)])
+    load(first, originals)
+    filings = warehouse.filings.read()
+    assert values(filings, "filing_seq", "registered_number") == [(0, "03"), (2, "002"), (3, "01"), (4, "2")]
+    assert values(latest_filings(filings), "company_key", "current_assets") == [("1", 2), ("2", 2), ("3", 0)]
+
+
+def test_a_merge_into_a_clean_half_year_shuffles_only_the_keys_of_its_batch(spark, warehouse, large_inputs):
+    def merge(*numbers):
+        rows = ({"registered_number": number, "period_end": "2024-03-31", "current_assets": 5.0} for number in numbers)
+        filing_merge.merge_feed(warehouse, feed(spark, *rows))
+
+    old = stored(spark, *((str(number % 50), "2024-03-31", 1.0, 2024) for number in range(60)))
+    warehouse.filings.replace(old)
+    merge("1")
+    with patch.object(HalfYearTable, "replace") as replace:
+        merge("2", "new")
+    ranked, unchanged = replace.call_args.args
+    assert (values(ranked, "registered_number"), unchanged.count()) == (["2", "new"], 49)
+    assert ") Exchange" not in plan_of(unchanged)
+
+    merge("2", "new")
+    assert values(warehouse.filings.read(), "current_assets") == [1.0] * 48 + [5.0] * 3
+    warehouse.filings.append(old, [HalfYear(2024, "H1")])
+    merge("3")
+    assert warehouse.filings.read().count() == 51
+
+
+def test_a_map_that_finds_no_company_number_stops_the_load(spark, warehouse, concept_map, tmp_path):
+    kinds = [
+        accounts_zip(("01234567", "2024-03-31"), (" ",), (None, "n/a"), ()), accounts_zip(()), b"deliberately corrupt"
+    ]
+    landing = land(tmp_path / "in", {f"{n}/Accounts_Bulk_Data-2025-03-15.zip": kind for n, kind in enumerate(kinds)})
+    volumes, wrong_map = landed_volumes(spark, landing), build_concept_map(spark, {"company_id": ["other:Number"]})
+    others = [("no_facts", 0, 0, 0, []), ("unreadable", 0, 0, 0, [])]
+    for tried, first in ((concept_map, ("ok", 3, 2, 1, [])), (wrong_map, ("map_mismatch", 3, 0, 0, ["bus:Number"]))):
+        report = try_concept_map(volumes, tried)
+        assert [row[1:] for row in values(report.volumes, *report.volumes.columns)] == [first, *others]
+        assert (report.refused, report.proposed_concepts) == (tried is wrong_map, first[-1])
+
+    with pytest.raises(RefusedBatchError, match="bus:Number"):
+        ingest.ingest_day(warehouse, volumes, wrong_map, TODAY)
+    with pytest.raises(Exception, match="bus:Number"):
+        ingest_landing_folder(landing, wrong_map, warehouse)
+    assert not warehouse.filings.exists() and not warehouse.rejects.is_saved()
+    ingest_landing_folder(landing, concept_map, warehouse)
+    assert values(warehouse.filings.read(), "registered_number") == ["01234567"]
+    with pytest.raises(ValueError, match="company_id"):
+        build_concept_map(spark, {})
+
+
+def test_catching_up_ends_with_the_same_store_after_a_stop(spark, warehouse, concept_map):
+    def filed(*numbers):
+        return accounts_zip(*((number, "2024-03-31") for number in numbers))
+
+    contents = {
+        "Accounts_Monthly_Data-May2024.zip": filed("m", "f", "d", None),
+        "Accounts_Bulk_Data-2019-01-05.zip": filed("d", "later", None),
+        "Accounts_Bulk_Data-2025-03-17.zip": filed("later"),
+        "Accounts_Bulk_Data-2025-03-18.zip": filed("future"),
+        "broken/Accounts_Bulk_Data-2025-03-17.zip": b"deliberately corrupt",
+    }
+    waiting = feed(spark, *({"registered_number": number, "period_end": "2024-03-31"} for number in ("f", "d", None)))
+    arguments = warehouse, volumes_of(spark, contents), concept_map, 2024, [5], waiting, TODAY
+    with patch.object(HalfYearTable, "replace", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        ingest.catch_up_store(*arguments)
+    for _ in range(2):
+        report = ingest.catch_up_store(*arguments)
+        assert values(warehouse.filings.read(), "filing_seq", "registered_number", "loaded_by") == [
+            (0, "m", "monthly"), (3, "f", "feed"), (5, "d", "daily"), (7, "later", "daily")
+        ]
+    assert [(load.name, *load.received.values()) for load in report.merged.loads] == [
+        ("monthly", 3), ("feed", 2), ("daily 2019-01-05", 2), ("daily 2025-03-17", 1)
+    ]
+    assert (report.unreadable_volumes, warehouse.rejects.read().count()) == (1, 3)

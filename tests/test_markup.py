@@ -41,6 +41,7 @@ TEXTS_BY_DOCUMENT = {
     FACT.format(1) + '<nonNumeric never="closed ' * 100_000: ["1"],
     FACT.format("word " * 200_000 + "end"): ["word " * 200_000 + "end"],
 }
+NUMBERS = {"company_id": ["bus:Number"]}
 
 
 def documents(spark, *contents):
@@ -64,7 +65,7 @@ def test_reading_options(spark):
 
 
 def test_the_preferred_concept_wins_even_if_blank(spark):
-    [row] = filings_from_documents(documents(spark, ACCOUNTS), build_concept_map(spark), ["doc_id"]).collect()
+    [row] = filings_from_documents(documents(spark, ACCOUNTS), build_concept_map(spark, NUMBERS), ["doc_id"]).collect()
     assert (row.entity_current_legal_name, row.balance_sheet_date) == ("Example Tools Ltd", date(2024, 3, 31))
     assert (row.current_assets, row.debtors, row.shareholder_funds) == (1200, None, -45)
 
@@ -72,7 +73,7 @@ def test_the_preferred_concept_wins_even_if_blank(spark):
 def test_blank_concepts_can_be_passed_over(spark):
     facts = extract_facts(documents(spark, ACCOUNTS))
     assert first_facts(facts).count() == 7
-    winners = winning_facts(facts, build_concept_map(spark), skip_blank=True)
+    winners = winning_facts(facts, build_concept_map(spark, NUMBERS), skip_blank=True)
     assert dict(values(winners, "field_name", "amount"))["debtors"] == 70
 
 
@@ -96,7 +97,7 @@ def test_only_a_missing_document_is_a_failure(spark, concept_map):
 )
 def test_overrides_replace_whole_lists(spark, tmp_path, name, content):
     (tmp_path / name).write_text(content)
-    in_force = effective_map(build_concept_map(spark, load_overrides(str(tmp_path / name))))
+    in_force = effective_map(build_concept_map(spark, NUMBERS | load_overrides(str(tmp_path / name))))
     listed = values(in_force, "field_name", "concept")
     assert [pair for pair in listed if pair[0] in ("debtors", "current_assets", "period_end", "loans")] == [
         ("debtors", "x:Owed"),

@@ -1,7 +1,5 @@
 """Properties of the plans that decide how the jobs scale."""
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -11,17 +9,11 @@ from ledgerloom.plans import extraction, register, search
 from ledgerloom.session import session_settings
 from ledgerloom.sources.tables import Tables
 from ledgerloom.storage.scratch import materialize
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("large_inputs")
 
 
-def plan_of(rows):
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
 def operators(rows):
     return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
 

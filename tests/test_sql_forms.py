@@ -1,5 +1,6 @@
 """Every named query that SQL can state returns what its SQL form returns."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from unittest.mock import patch
 
@@ -13,11 +14,12 @@ from tests.support import LARGE_INPUT_SETTINGS, assert_same_rows, rows_of, run_s
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, data_root, awkward_dir):
+def outcomes(request, spark, awkward_dir):
     """Both results of each selected case. One small query leaves most cores idle, so several run at a time."""
 
     def run(table_set, name):
-        session, folder = spark.newSession(), awkward_dir if table_set == "awkward" else str(data_root / table_set)
+        session = spark.newSession()
+        folder = awkward_dir if table_set == "awkward" else f"{os.environ['TEST_DATA_DIR']}/{table_set}"
         with session_settings(session, LARGE_INPUT_SETTINGS if table_set == "awkward" else {}):
             return rows_of(named_queries()[name](session, folder)), run_sql(folder, name)
 

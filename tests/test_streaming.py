@@ -1,5 +1,7 @@
 """Streams end with the batch result, whatever the order of arrival and despite a crash."""
 
+import os
+import time
 from pathlib import Path
 from unittest.mock import patch
 
@@ -13,7 +15,7 @@ from ledgerloom.storage.append_only import AppendOnlyTable
 from ledgerloom.storage.batch_table import BatchTable
 from ledgerloom.storage.half_years import HalfYearTable
 from ledgerloom.streaming import concepts, filings, lookups
-from tests.support import accounts_zip, assert_same_rows, files_under, land, run_sql, values
+from tests.support import accounts_zip, arrow_table, assert_same_rows, files_under, land, run_sql, values
 
 # Each stream's SQL form, with its job, the table that it streams and the tables that stand still.
 STREAMS = {
@@ -37,6 +39,10 @@ def crashing_after(owner, method):
     return patch.object(owner, method, write_then_crash)
 
 
+def backdate(path, days):
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_restarted_stream_ends_with_the_batch_result(spark, awkward_dir, tmp_path, name):
     job, source, standing = STREAMS[name]
@@ -46,6 +52,7 @@ def test_a_restarted_stream_ends_with_the_batch_result(spark, awkward_dir, tmp_p
 
     def land_third(part):
         pq.write_table(rows.take(list(range(part, len(rows), 3))), landing / f"{part}.parquet")
+        backdate(landing / f"{part}.parquet", days=30 * part)
 
     def run():
         stream = Tables(spark, str(tmp_path)).stream(source, files_per_batch=1)
@@ -83,3 +90,28 @@ def test_archives_may_land_late_and_out_of_order(spark, warehouse, concept_map,
     assert stored == [("01", 2024, 2), ("02", 2025, 5), ("03", 1995, 3)]
     assert warehouse.rejects.read().count() == 1
     assert files_under(Path(warehouse.filings.path, "store_year=2025")) == undated
+
+
+def test_a_table_file_of_archives_is_read_however_old_it_is_dated(spark, warehouse, concept_map, tmp_path):
+    (landing := tmp_path / "account_archives.parquet").mkdir()
+    for part in range(2):
+        volume = {"zip_url": f"{part}/Accounts_Bulk_Data-2025-03-15.zip", "zip_bytes": accounts_zip((part,))}
+        pq.write_table(arrow_table("account_archives", [volume]), landing / f"{part}.parquet")
+        backdate(landing / f"{part}.parquet", days=30 * part)
+        filings.ingest_daily_archives(Tables(spark, str(tmp_path)).stream("account_archives"), concept_map, warehouse)
+    assert values(warehouse.filings.read(), "registered_number") == ["0", "1"]
+
+
+def test_broken_downloads_are_recorded_and_loaded_once_fetched_again(warehouse, concept_map, tmp_path):
+    names = [f"v{volume}/Accounts_Bulk_Data-2025-03-15.zip" for volume in range(3)]
+
+    def land_and_run(*contents):
+        filings.ingest_landing_folder(land(tmp_path / "in box", dict(zip(names, contents))), concept_map, warehouse)
+
+    land_and_run(b"deliberately corrupt", b"", accounts_zip(("03",)))
+    assert warehouse.unreadable_volumes.read().count() == 2
+    land_and_run(accounts_zip(("01",)), accounts_zip(("02",)))
+    assert values(warehouse.filings.read(), "registered_number") == ["01", "02", "03"]
+    before = files_under(warehouse.root)
+    land_and_run()
+    assert files_under(warehouse.root) == before
