@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import search as searching
-from ledgerloom.operators.filings import load_order
-from ledgerloom.operators.ranking import top_k
+from ledgerloom.operators.frames import union_all
+from ledgerloom.operators.ranking import largest_cheap_k, top_k
 from ledgerloom.operators.search import Search
 from ledgerloom.operators.sizing import is_small
 from ledgerloom.schemas import amount_columns
@@ -44,25 +44,32 @@ def export_saved_searches(filings: DataFrame, register: DataFrame, requests: Dat
     companies = materialize(searching.searchable_companies(register), "companies")
 
     def candidates(latest_only):
-        narrow = searching.candidate_filings(filings, latest_only).select(
-            "company_key",
-            "filing_seq",
-            "filing_date",
-            *sorted({"current_assets", *limited}),
-            F.struct(*load_order(filings)).alias("loaded"),
-        )
+        narrow = searching.candidate_filings(filings, latest_only)
+        narrow = narrow.select("company_key", "filing_seq", "filing_date", *sorted({"current_assets", *limited}))
         return searching.with_companies(narrow, companies, latest_only)
 
     shown = (
         "company_key", "filing_seq", "entity_current_legal_name", "company_status", "filing_date", "current_assets"
     )
-    matches = searching.match_filing_searches(candidates, searches, Search.by_all)
-    with staged(matches.select("request_id", "loaded", *shown), "matches") as matches:
-        totals = matches.groupBy("request_id").agg(F.count("*").alias("total_matches"))
-        longest_page = max((search.row_cap for _, search in searches), default=0)
-        first = top_k(matches, ["request_id"], ["company_key", "loaded"], longest_page, "result_no")
+    matches = searching.with_matching_filing_searches(candidates, searches, Search.by_all)
+    with staged(matches.select("request_ids", *shown), "matches") as matches:
+        hits = searching.per_request(matches)
+        totals = hits.groupBy("request_id").agg(F.count("*").alias("total_matches"))
+        first = _first_hits(hits, {request_id: search.row_cap for request_id, search in searches})
         pages = first.join(totals.join(requests.select("request_id", "row_cap"), "request_id"), "request_id")
         pages = pages.where(F.col("result_no") <= F.col("row_cap"))
         pages = materialize(pages.select("request_id", "result_no", *shown, "total_matches"), "pages")
     write_csv(pages.orderBy("request_id", "result_no"), folder, folder_per=["request_id"])
     return pages
+
+
+def _first_hits(hits: DataFrame, caps: dict[int, int]) -> DataFrame:
+    """At least each request's page, in `result_no`. Long pages need a full ranking, which short ones are spared."""
+    cheap, order = largest_cheap_k(hits), ["company_key", "filing_seq"]
+    long_pages = [request_id for request_id, cap in caps.items() if cap > cheap]
+    is_long = F.col("request_id").isin(long_pages)
+    longest_short = max((cap for cap in caps.values() if cap <= cheap), default=0)
+    parts = [top_k(hits.where(~is_long), ["request_id"], order, longest_short, "result_no")]
+    if long_pages:
+        parts.append(top_k(hits.where(is_long), ["request_id"], order, max(caps.values()), "result_no"))
+    return union_all(parts)

@@ -187,36 +187,45 @@ def filings_of(filings: DataFrame, companies: DataFrame, search: Search) -> Data
     candidates = _where(candidates, search.by_number(), search.by_amounts())
     matches = with_companies(candidates, companies, search.latest_only)
     if search.row_cap is not None:
-        matches = matches.orderBy("company_key", *load_order(filings)).limit(max(search.row_cap, 0))
+        matches = matches.orderBy("company_key", load_order(filings)).limit(max(search.row_cap, 0))
     filing_columns = candidates.drop("company_key", *NUMBER_COLUMNS).columns
     return matches.select(F.col("company_key").alias("company_id"), *ENTRY_COLUMNS, *filing_columns)
 
 
-def match_searches(candidates: DataFrame, searches: Iterable[tuple[int, Search]], criterion: Criterion) -> DataFrame:
-    """One row per candidate and search that it matches by `criterion`, with the `request_id`.
+def with_matching_searches(
+    candidates: DataFrame, searches: Iterable[tuple[int, Search]], criterion: Criterion
+) -> DataFrame:
+    """The candidates that match some search by `criterion`, with the `request_ids` of those searches.
 
     Searches that leave the criterion unset take no part. Conditions are compiled into the scan of
-    the candidates, so only matches leave that stage.
+    the candidates, so only matches leave that stage. A candidate has one row per pass that it matches in.
     """
     conditions = ((request_id, criterion(search)) for request_id, search in searches)
     hits = (F.when(condition, F.lit(request_id)) for request_id, condition in conditions if condition is not None)
+    # Unlike `array_compact`, taking away the nulls keeps the conditions in generated code.
+    no_hit = F.array(F.lit(None).cast("bigint"))
     passes = [
-        candidates.withColumn("request_id", F.explode_outer(F.array(*batch).cast("array<bigint>")))
+        candidates.withColumn("request_ids", F.array_except(F.array(*batch).cast("array<bigint>"), no_hit))
         for batch in batched(hits, SEARCHES_PER_PASS)
     ]
     if not passes:
-        return candidates.limit(0).withColumn("request_id", F.lit(None).cast("bigint"))
-    return union_all(passes).where(F.col("request_id").isNotNull())
+        return candidates.limit(0).withColumn("request_ids", no_hit)
+    return union_all(passes).where(F.size("request_ids") > 0)
 
 
-def match_filing_searches(
+def with_matching_filing_searches(
     candidates: Callable[[bool], DataFrame], searches: Iterable[tuple[int, Search]], criterion: Criterion
 ) -> DataFrame:
-    """As `match_searches`, each search looking at the `candidates` for its `latest_only` setting."""
+    """As `with_matching_searches`, each search looking at the `candidates` for its `latest_only` setting."""
     by_setting = {True: [], False: []}
     for request_id, search in searches:
         by_setting[search.latest_only].append((request_id, search))
-    return union_all(match_searches(candidates(latest), group, criterion) for latest, group in by_setting.items())
+    return union_all(with_matching_searches(candidates(latest), own, criterion) for latest, own in by_setting.items())
+
+
+def per_request(matches: DataFrame) -> DataFrame:
+    """One row for each match and `request_id` among its `request_ids`."""
+    return matches.withColumn("request_id", F.explode_outer("request_ids")).drop("request_ids")
 
 
 def filings_by_number(filings: DataFrame, requests: DataFrame) -> DataFrame:
@@ -225,7 +234,7 @@ def filings_by_number(filings: DataFrame, requests: DataFrame) -> DataFrame:
     wanted = wanted.select("company_key", "request_id", "latest_only")
     matches = skew_join(keyed_filings(filings), wanted, ["company_key"])
     # Where all filings are wanted, each is a group of its own, so one scan serves both kinds of search.
-    own_group = F.when(~F.col("latest_only"), F.struct(*load_order(filings)))
+    own_group = F.when(~F.col("latest_only"), F.col(load_order(filings)))
     return latest_per_company(matches.withColumn("own_group", own_group), "request_id", "own_group").drop("own_group")
 
 

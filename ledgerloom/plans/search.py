@@ -13,7 +13,7 @@ from ledgerloom.operators.enrich import ENTRY_FIELDS
 from ledgerloom.operators.filings import latest_filings
 from ledgerloom.operators.search import ENTRY_COLUMNS, AmountBounds, Criterion, Search
 from ledgerloom.plans.trial import output_folder
-from ledgerloom.schemas import AMOUNTS, amount_columns
+from ledgerloom.schemas import AMOUNTS, FILINGS, amount_columns
 from ledgerloom.sources.tables import Tables
 
 LIQUID_MANUFACTURERS = Search(
@@ -31,9 +31,9 @@ THIN_FUNDS = Search(
 def company_search(spark: SparkSession, data_dir: str, search: Search = LIQUID_MANUFACTURERS) -> DataFrame:
     """Find and export the active manufacturers whose latest accounts show current assets of 100,000 or more."""
     tables = Tables(spark, data_dir)
-    filings = tables.read("filings")
+    filings = tables.filings_with_all_amounts()
     results = export_search(filings, tables.read("company_register"), search, output_folder(spark, "search"))
-    filing = ("filing_seq", "filing_date", "filed_legal_name", "run_code", *amount_columns(filings.schema))
+    filing = ("filing_seq", "filing_date", "filed_legal_name", "run_code", *amount_columns(FILINGS))
     return results.select("company_id", *ENTRY_COLUMNS, *filing)
 
 
@@ -44,7 +44,8 @@ def company_search_all_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer and export all saved searches, each with its first page and its total."""
-    inputs = map(Tables(spark, data_dir).read, ("filings", "company_register", "search_requests"))
+    tables = Tables(spark, data_dir)
+    inputs = tables.filings_with_all_amounts(), tables.read("company_register"), tables.read("search_requests")
     return export_saved_searches(*inputs, output_folder(spark, "saved-searches"))
 
 
@@ -110,11 +111,11 @@ def search_by_number(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_by_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filings whose amounts lie within the limits, for every saved search that sets some."""
     tables = Tables(spark, data_dir)
-    filings = tables.read("filings")
+    filings = tables.filings_with_all_amounts()
     searches = searching.saved_searches(tables.read("search_requests"), amount_columns(filings.schema))
     candidates = partial(searching.candidate_filings, filings)
-    matches = searching.match_filing_searches(candidates, searches, Search.by_amounts)
-    return matches.select("request_id", "filing_seq", "company_key")
+    matches = searching.with_matching_filing_searches(candidates, searches, Search.by_amounts)
+    return searching.per_request(matches).select("request_id", "filing_seq", "company_key")
 
 
 def _current_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,4 +126,5 @@ def _matching_companies(spark: SparkSession, data_dir: str, criterion: Criterion
     tables = Tables(spark, data_dir)
     companies = searching.searchable_companies(tables.read("company_register"))
     searches = searching.saved_searches(tables.read("search_requests"))
-    return searching.match_searches(companies, searches, criterion).select("request_id", "company_key", *shown)
+    matches = searching.with_matching_searches(companies, searches, criterion)
+    return searching.per_request(matches).select("request_id", "company_key", *shown)

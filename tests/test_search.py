@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from ledgerloom.jobs.search import export_saved_searches, export_search, searchable_tables
+from ledgerloom.operators import ranking
 from ledgerloom.operators import search as searching
 from ledgerloom.operators.register import current_entries, section_counts
 from ledgerloom.operators.search import AmountBounds, Search, find_filings
-from ledgerloom.plans.search import company_search
+from ledgerloom.plans.search import company_search, run_saved_searches, search_by_amounts
 from ledgerloom.sources.tables import MissingTableError
-from tests.support import frame, table, text_under, values
+from tests.support import frame, plan_of, table, text_under, values
 
 AWKWARD_NAME = ' ΟΔΟΣ "Café", A\\B\nLtd '
 
@@ -102,3 +103,28 @@ def test_a_company_counts_once_in_each_of_its_sections(register):
         ("C", "Manufacturing", 1),
         ("J", "Information and communication", 1),
     ]
+
+
+def test_only_long_pages_are_ranked_in_full(spark, filings, register, tmp_path):
+    requests = [{"request_id": cap, "latest_only": False, "row_cap": cap} for cap in (2, 5000)]
+    with patch.object(ranking, "with_rank", wraps=ranking.with_rank) as with_rank:
+        pages = export_saved_searches(
+            filings, register, table(spark, "search_requests", requests), str(tmp_path / "out")
+        )
+    assert values(pages, "request_id", "result_no", "total_matches") == [
+        (2, 1, 3), (2, 2, 3), (5000, 1, 3), (5000, 2, 3), (5000, 3, 3)
+    ]
+    [call] = with_rank.call_args_list
+    assert "= 5000)" in plan_of(call.args[0]) and "request_ids:array<bigint>" in plan_of(call.args[0])
+
+
+def test_a_limit_on_a_profit_and_loss_amount_applies_where_the_files_hold_it(spark, filings, register, tmp_path):
+    bounds = [{"amount_name": "staff_costs", "min_text": "10", "max_text": None}]
+    request = {"request_id": 1, "latest_only": False, "row_cap": 9, "amount_bounds": bounds}
+    filings.selectExpr("*", "current_assets AS staff_costs").write.parquet(f"{tmp_path}/filings.parquet")
+    register.write.parquet(f"{tmp_path}/company_register.parquet")
+    table(spark, "search_requests", [request]).write.parquet(f"{tmp_path}/search_requests.parquet")
+    form = Search(amounts=(AmountBounds("staff_costs", low=10),), latest_only=False)
+    assert values(company_search(spark, str(tmp_path), form), "current_assets") == [500]
+    assert values(run_saved_searches(spark, str(tmp_path)), "current_assets") == [500]
+    assert search_by_amounts(spark, str(tmp_path)).count() == 2
