@@ -1,7 +1,7 @@
 """Jobs that give a register entry to the companies that filed.
 
 Each finds its work by comparing the saved tables, so a run that stopped or was capped is continued
-by running it again.
+by running it again. Capped runs note the lookups that fail, and try other keys before those.
 """
 
 import logging
@@ -16,13 +16,15 @@ from ledgerloom.functions.dates import utc_day
 from ledgerloom.functions.identifiers import canonical_number, exact_number, padded_number
 from ledgerloom.operators import enrich
 from ledgerloom.operators.enrich import ENTRY_FIELDS
-from ledgerloom.operators.frames import conformed
+from ledgerloom.operators.frames import conformed, union_all
 from ledgerloom.operators.merge import merge_entries
-from ledgerloom.operators.ranking import keep_first
+from ledgerloom.operators.ranking import keep_last
+from ledgerloom.operators.sizing import is_small
 from ledgerloom.operators.skew import skew_join
 from ledgerloom.periods import HalfYear, count_by_half_year, recent_half_years, with_half_year
 from ledgerloom.schemas import COMPANY_REGISTER
 from ledgerloom.sources import catalogue, snapshots
+from ledgerloom.sources.volumes import holds_bytes
 from ledgerloom.storage.exports import write_csv
 from ledgerloom.storage.scratch import materialize, staged
 from ledgerloom.storage.warehouse import Warehouse
@@ -60,21 +62,26 @@ def refresh_register(
     choice = catalogue.choose(snapshot_volumes, [catalogue.snapshot_need(as_of)])
     if not choice.chosen:
         log.warning("no readable snapshot as of %s; going on with profiles alone", as_of)
-    records = snapshots.conform_records(snapshots.scan_snapshots(choice.select(snapshot_volumes)))
-    snapshot = enrich.snapshot_entries(records).withColumnRenamed("canonical_number", "requested_id")
-    snapshot = snapshot.withColumn("last_updated", F.lit(datetime.combine(as_of, time(), UTC)))
-    profiles = enrich.fetched_entries(responses, canonical_number if use_search_hits else None)
-    offers = _offers(snapshot, "snapshot").unionByName(_offers(profiles, "profile"))
-    best_offers = keep_first(offers, ["requested_id"], [F.col("filled_from") != "snapshot"])
-
     needed = _needed(warehouse, half_years, "canonical").withColumnRenamed("first_spelling", "registered_number")
-    outcome = needed.withColumn("requested_id", F.col("number_key")).join(best_offers, "requested_id", "left")
-    outcome = materialize(outcome, "register-refresh")
+    needed = needed.withColumn("requested_id", F.col("number_key"))
+    volumes = choice.select(snapshot_volumes)
+    records = enrich.numbered_records(snapshots.conform_records(snapshots.scan_snapshots(volumes)))
+    records = records.withColumnRenamed("canonical_number", "requested_id")
+    records = records.withColumn("last_updated", F.lit(datetime.combine(as_of, time(), UTC)))
+    profiles = enrich.fetched_entries(responses, canonical_number if use_search_hits else None)
+    offers = union_all([_offers(records, "snapshot", "zip_url", "record_no"), _offers(profiles, "profile")])
+    if not is_small(volumes) or not holds_bytes(volumes):
+        # As a rule few companies are missing, and the records of all others then never reach a shuffle.
+        needed = materialize(needed, "missing-entries")
+        offers = offers.join(needed, "requested_id", "left_semi") if is_small(needed) else offers
+    best = keep_last(offers, ["requested_id"], [F.col("filled_from") == "snapshot", "zip_url", "record_no"])
+    outcome = materialize(needed.join(best.drop("zip_url", "record_no"), "requested_id", "left"), "register-refresh")
     if not lookup_cap:
         return _save_fill(warehouse, outcome, half_years)
     in_snapshot = F.col("filled_from").eqNullSafe("snapshot")
-    within_cap = outcome.where(in_snapshot).union(enrich.first_of_worklist(outcome.where(~in_snapshot), lookup_cap))
-    return _save_fill(warehouse, within_cap, half_years, needed=outcome.count())
+    looked_up = _next_lookups(warehouse, outcome.where(~in_snapshot), "canonical", lookup_cap)
+    _note_failures(warehouse, looked_up, "canonical")
+    return _save_fill(warehouse, union_all([outcome.where(in_snapshot), looked_up]), half_years, outcome.count())
 
 
 def fill_from_profiles(
@@ -85,7 +92,7 @@ def fill_from_profiles(
 ) -> FillReport:
     """Fill missing entries from fetched profiles alone, under the digit key that search joins on.
 
-    With `cap`, only the first so many missing keys are looked up. `half_years` defaults to all.
+    With `cap`, only so many missing keys are looked up. `half_years` defaults to all.
     """
     key = F.col("number_key")
     lookups = _needed(warehouse, half_years, "digit").select(
@@ -95,10 +102,12 @@ def fill_from_profiles(
     if cap:
         with staged(lookups, "worklist") as worklist:
             needed = worklist.count()
-            lookups = materialize(enrich.first_of_worklist(worklist, cap), "lookups")
+            lookups = _next_lookups(warehouse, worklist, "digit", cap)
         responses = skew_join(responses, lookups.select("requested_id"), ["requested_id"], "left_semi")
     offers = _offers(enrich.fetched_entries(responses, padded_number), "profile")
     outcome = materialize(lookups.join(offers, "requested_id", "left"), "register-fill")
+    if cap:
+        _note_failures(warehouse, outcome, "digit")
     return _save_fill(warehouse, outcome, half_years, needed)
 
 
@@ -108,6 +117,7 @@ def sync_new_filers(warehouse: Warehouse, responses: DataFrame, as_of: date) ->
     Numbers are matched as exact text. A number counts as seen only once its entry is saved, so one
     without a profile is tried again, and a stop between the two writes loses nothing.
     """
+    warehouse.recover()
     unseen = enrich.unseen_numbers(warehouse.filings.read(recent_half_years(as_of)), warehouse.seen_ids.read())
     entries = enrich.fetched_entries(responses, exact_number, officers=True)
     entries = with_half_year(entries.join(unseen, "registered_number", "left_semi"), F.lit(as_of))
@@ -121,6 +131,7 @@ def sync_new_filers(warehouse: Warehouse, responses: DataFrame, as_of: date) ->
 
 def merge_profiles(warehouse: Warehouse, responses: DataFrame) -> dict[HalfYear, int]:
     """Merge all fetched profiles into the half-years they were fetched in; count them per half-year."""
+    warehouse.recover()
     entries = with_half_year(enrich.fetched_entries(responses), utc_day(F.col("last_updated")))
     with staged(entries, "profiles") as entries:
         received = count_by_half_year(entries, all=F.lit(True))["all"]
@@ -139,12 +150,24 @@ def import_snapshots(volumes: DataFrame, problems_folder: str) -> DataFrame:
 
 
 def _needed(warehouse: Warehouse, half_years: Collection[HalfYear] | None, key_form: str) -> DataFrame:
+    warehouse.recover()
     filings, register = warehouse.filings.read(half_years), warehouse.register.read(half_years)
     return enrich.unregistered_filers(filings, register, key_form).drop("filing_count")
 
 
-def _offers(entries: DataFrame, source: str) -> DataFrame:
-    return entries.select("requested_id", *ENTRY_FIELDS, "last_updated", F.lit(source).alias("filled_from"))
+def _offers(entries: DataFrame, source: str, *order: str) -> DataFrame:
+    return entries.select("requested_id", *ENTRY_FIELDS, "last_updated", F.lit(source).alias("filled_from"), *order)
+
+
+def _next_lookups(warehouse: Warehouse, worklist: DataFrame, key_form: str, cap: int) -> DataFrame:
+    failures = warehouse.failed_lookups.read().where(F.col("key_form") == key_form)
+    return materialize(enrich.first_of_worklist(worklist, failures, cap), "lookups")
+
+
+def _note_failures(warehouse: Warehouse, outcome: DataFrame, key_form: str) -> None:
+    failed = outcome.where(F.col("filled_from").isNull()).withColumn("key_form", F.lit(key_form))
+    attempt = F.concat_ws(" ", "key_form", *enrich.FILER_KEY, "failures")
+    warehouse.failed_lookups.add(failed.withColumn("attempt_id", attempt))
 
 
 def _save_fill(

@@ -35,7 +35,7 @@ def filers(filings: DataFrame, key_form: str) -> DataFrame:
     )
 
     def mention(rank, key, column):
-        order = F.struct(F.lit(rank).alias("rank"), *load_order(filings), F.col(column).alias("spelling"))
+        order = F.struct(F.lit(rank).alias("rank"), load_order(filings), F.col(column).alias("spelling"))
         return F.struct(key.alias("number_key"), order.alias("seen"))
 
     mentions = F.array(
@@ -73,9 +73,14 @@ def without_seen(numbers: DataFrame, seen_ids: DataFrame) -> DataFrame:
     return numbers.join(seen, "registered_number", "left_anti")
 
 
-def first_of_worklist(needed: DataFrame, cap: int) -> DataFrame:
-    """The first `cap` filers by half-year and key, for a run with a budget."""
-    return needed.orderBy(*FILER_KEY).limit(cap)
+def first_of_worklist(needed: DataFrame, failures: DataFrame, cap: int) -> DataFrame:
+    """The first `cap` filers for a run with a budget, each with the number of its earlier `failures`.
+
+    Those tried least often come first, so that repeated runs get through the whole list.
+    """
+    tries = failures.groupBy(*FILER_KEY).agg(F.count("*").alias("failures"))
+    counted = needed.join(tries, list(FILER_KEY), "left").fillna({"failures": 0})
+    return counted.orderBy("failures", *FILER_KEY).limit(cap)
 
 
 def fetched_entries(responses: DataFrame, hit_form: NumberForm | None = None, officers: bool = False) -> DataFrame:
@@ -90,8 +95,12 @@ def fetched_entries(responses: DataFrame, hit_form: NumberForm | None = None, of
     return with_officers(entries) if officers else entries
 
 
-def snapshot_entries(records: DataFrame) -> DataFrame:
-    """The last snapshot record of each `canonical_number`; records without one drop out."""
+def numbered_records(records: DataFrame) -> DataFrame:
+    """The snapshot records that have a `canonical_number`, with it."""
     numbered = records.withColumn("canonical_number", canonical_number(F.col("registered_number")))
-    numbered = numbered.where(F.col("canonical_number").isNotNull())
-    return keep_last(numbered, ["canonical_number"], ["zip_url", "record_no"])
+    return numbered.where(F.col("canonical_number").isNotNull())
+
+
+def snapshot_entries(records: DataFrame) -> DataFrame:
+    """The last snapshot record of each `canonical_number`."""
+    return keep_last(numbered_records(records), ["canonical_number"], ["zip_url", "record_no"])

@@ -34,10 +34,12 @@ def read_json_responses(spark: SparkSession, path: str) -> DataFrame:
 
 def is_usable() -> Column:
     """Whether a response has status 200 and one complete JSON object as its body. Never null."""
-    body = F.btrim("body_text", F.lit(" \t\r\n"))
-    # `from_json` ignores whatever follows the first value; inside a list, that becomes an error.
-    values = F.from_json(F.concat(F.lit("["), F.col("body_text"), F.lit("]")), "array<struct<>>", _STRICT_JSON)
-    is_object = body.startswith("{") & body.endswith("}") & (F.array_size(values) == 1)
+    # `from_json` ignores whatever follows the first value. So the body is put in a list before a last
+    # element, which is only reached if nothing is left over, and which no body can hold: its own hash.
+    body, seal = F.col("body_text"), F.xxhash64("body_text").cast("string")
+    listed = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    seals = F.from_json(listed, "array<struct<seal: string>>", _STRICT_JSON).seal
+    is_object = F.ltrim(body, F.lit(" \t\r\n")).startswith("{") & (F.slice(seals, 2, 2) == F.array(seal))
     return F.coalesce((F.col("http_status") == 200) & is_object, F.lit(False))
 
 

@@ -2,9 +2,12 @@
 
 import csv
 import io
+import re
 import zipfile
 from collections.abc import Iterator
+from functools import partial
 from operator import itemgetter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +15,10 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import parse_date
 from ledgerloom.functions.sic import pack_codes
 from ledgerloom.functions.text import non_empty
+from ledgerloom.operators.sizing import estimated_tasks
 from ledgerloom.schemas import LONG, TEXT, struct_of
-from ledgerloom.sources.volumes import DAMAGE, map_volumes, spread_volumes
+from ledgerloom.sources.volumes import DAMAGE, map_volumes, split_by_size, spread_volumes, to_batches
+from ledgerloom.storage.scratch import materialize
 
 # The snapshot headers that feed each column, in order of preference.
 HEADERS = {
@@ -32,17 +37,41 @@ HEADERS = {
 
 RAW_RECORDS = struct_of(zip_url=TEXT, problem=TEXT, record_no=LONG, **dict.fromkeys(HEADERS, TEXT))
 
+_CHUNKS = struct_of(zip_url=TEXT, problem=TEXT, first_record_no=LONG, header=TEXT, records=TEXT)
+
+# A larger volume is parsed by several tasks, in chunks of this many characters.
+CHUNK_SIZE = 4 << 20
 _MAX_FIELD_CHARS = 2**31 - 1
+# One CSV record. A quote opens a quoted field, in which lines may break, only at the start of a field.
+_RECORD = re.compile(r"""(?:[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"?|")++""")
 
 
-def scan_snapshots(volumes: DataFrame) -> DataFrame:
+def scan_snapshots(volumes: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """The records of each volume's first CSV file as text, numbered from 1 in `record_no`.
 
-    A volume that gives none because it is `unreadable` or has `no_csv` gets one row with that
-    `problem`. Each volume has its own header and compressed data cannot be split, so a task
-    streams a volume from start to end; the volumes are read side by side.
+    A volume gives all its records or, if it is `unreadable` or has `no_csv`, one row with that
+    `problem`. Compressed data cannot be split, so one task inflates a volume, once. For a large one it
+    only finds the ends of records, and leaves the parsing of such chunks to all tasks.
     """
-    return map_volumes(spread_volumes(volumes), _volume_records, RAW_RECORDS)
+    small, large = split_by_size(volumes, chunk_size)
+    cut = partial(_chunks, size=chunk_size)
+
+    def whole_volume(volume, archive):
+        chunks = list(cut(volume, archive))
+        for chunk in [chunk for chunk in chunks if chunk.problem] or chunks:
+            yield from chunk.rows()
+
+    def parse(batches):
+        chunks = (_Chunk(**batch.slice(row, 1).to_pylist()[0]) for batch in batches for row in range(len(batch)))
+        return to_batches((row for chunk in chunks for row in chunk.rows()), RAW_RECORDS)
+
+    records = map_volumes(spread_volumes(small), whole_volume, RAW_RECORDS)
+    if large is None:
+        return records
+    chunks = materialize(map_volumes(spread_volumes(large), cut, _CHUNKS, sized_by="records"), "snapshot-chunks")
+    problems = chunks.where(F.col("problem").isNotNull())
+    sound = chunks.join(problems, "zip_url", "left_anti").union(problems)
+    return records.union(sound.repartition(estimated_tasks(chunks)).mapInArrow(parse, RAW_RECORDS))
 
 
 def snapshot_problems(raw: DataFrame) -> DataFrame:
@@ -66,18 +95,51 @@ def conform_records(raw: DataFrame) -> DataFrame:
     )
 
 
-def _volume_records(volume: dict, archive: zipfile.ZipFile | None) -> Iterator[tuple]:
-    url, no_values = volume["zip_url"], [None] * len(HEADERS)
-    members = archive.infolist() if archive else ()
+class _Chunk(NamedTuple):
+    """Whole records of a CSV file with its header, or the `problem` that voids all chunks of a volume."""
+
+    zip_url: str
+    problem: str | None
+    first_record_no: int | None = None
+    header: str | None = None
+    records: str | None = None
+
+    def rows(self) -> Iterator[tuple]:
+        if self.problem:
+            yield self.zip_url, self.problem, None, *[None] * len(HEADERS)
+            return
+        text = io.StringIO(f"{self.header}\n{self.records}", newline="")
+        for record_no, values in enumerate(_wanted_fields(text), self.first_record_no):
+            yield self.zip_url, None, record_no, *values
+
+
+def _chunks(volume: dict, archive: zipfile.ZipFile | None, size: int) -> Iterator[_Chunk]:
+    url, members = volume["zip_url"], archive.infolist() if archive else ()
     member = next((each for each in members if each.filename.lower().endswith(".csv")), None)
-    if archive and not member:
-        yield url, "no_csv", None, *no_values
-    elif not archive or not _is_intact(archive, member):
-        yield url, "unreadable", None, *no_values
-    else:
+    if member is None:
+        yield _Chunk(url, "no_csv" if archive else "unreadable")
+        return
+    try:
         with io.TextIOWrapper(archive.open(member), "utf-8-sig", "replace", newline="") as text:
-            for record_no, values in enumerate(_wanted_fields(text), 1):
-                yield url, None, record_no, *values
+            header, record_no = None, 1
+            for records in _whole_records(text, size):
+                header = header or records.pop(0)
+                yield _Chunk(url, None, record_no, header, "\n".join(records))
+                record_no += len(records)
+    except DAMAGE:
+        yield _Chunk(url, "unreadable")
+
+
+def _whole_records(text: io.TextIOBase, size: int) -> Iterator[list[str]]:
+    """The texts of the records, about `size` characters at a time. A block's last may go on in the next."""
+    unfinished = ""
+    while block := text.read(max(size, len(unfinished))):
+        *records, unfinished = _RECORD.findall(f"{unfinished}{block}.")
+        unfinished = unfinished.removesuffix(".")
+        if records:
+            yield records
+    if unfinished:
+        yield [unfinished]
 
 
 def _wanted_fields(text: io.TextIOBase) -> Iterator[tuple]:
@@ -98,14 +160,3 @@ def _wanted_fields(text: io.TextIOBase) -> Iterator[tuple]:
 
 def _header_key(name: str) -> str:
     return "".join(filter(str.isalnum, name.lower()))
-
-
-def _is_intact(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> bool:
-    """Whether the member unpacks to its checksum, tested first so that a volume gives all or nothing."""
-    try:
-        with archive.open(member) as content:
-            while content.read(1 << 20):
-                pass
-    except DAMAGE:
-        return False
-    return True

@@ -79,6 +79,17 @@ def test_a_bulk_fill_reports_half_years_without_filings(filed, responses):
     assert register_fill.fill_from_profiles(filed, responses).added.isEmpty()
 
 
+@pytest.mark.parametrize("job", ["fill", "refresh"])
+def test_capped_runs_get_past_keys_that_have_no_profile(spark, filed, responses, job):
+    responses = responses.where("requested_id >= '00100004'")
+    for _ in range(2):
+        if job == "fill":
+            register_fill.fill_from_profiles(filed, responses, cap=2)
+        else:
+            register_fill.refresh_register(filed, volumes_of(spark, {}), responses, TODAY, lookup_cap=2)
+    assert values(filed.register.read(), NAME) == ["Fetched", "Stored"]
+
+
 def test_a_day_that_stops_before_the_seen_set_is_saved_ends_like_any_other(spark, filed, responses, concept_map):
     volumes = volumes_of(spark, {"Accounts_Bulk_Data-2025-03-17.zip": accounts_zip(("00100009", "2024-12-31", 9))})
     with patch.object(AppendOnlyTable, "add", side_effect=InterruptedError), pytest.raises(InterruptedError):
