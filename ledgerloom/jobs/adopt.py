@@ -3,27 +3,32 @@
 import logging
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import utc_day
 from ledgerloom.operators.merge import key_date
 from ledgerloom.periods import half_of
-from ledgerloom.sources.published import list_published, read_published
+from ledgerloom.sources.published import inspect_published, read_published
+from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def adopt_published(warehouse: Warehouse, folder: str, as_of: date) -> None:
-    """Copy the files under `folder/<label>/` into an empty warehouse, keeping every row and column.
+def adopt_published(warehouse: Warehouse, listing: DataFrame, as_of: date) -> DataFrame:
+    """Copy the listed files into an empty warehouse, keeping every row and column; return those left out.
 
+    A file is left out with the `problem` `unplaced` if it belongs to neither table, or `unreadable`.
     Rows of a file whose label names no half-year go by their own date, or else by `as_of`.
     """
     if warehouse.filings.exists() or warehouse.register.exists():
         raise ValueError(f"{warehouse.root} already holds tables; adopt published files into a new folder")
-    listing = list_published(warehouse.spark, folder)
-    if unplaced := listing.where(F.col("table_kind").isNull()).count():
-        log.warning("%d files belong to neither table and are left out", unplaced)
+    inspected = materialize(inspect_published(listing), "published-files")
+    problem = F.when(F.col("table_kind").isNull(), "unplaced").when(F.col("columns").isNull(), "unreadable")
+    left_out = inspected.select("url", problem.alias("problem")).dropna()
+    if count := left_out.count():
+        log.warning("%d files are unreadable or belong to neither table, and are left out", count)
     targets = {
         "financials": (warehouse.filings, key_date()),
         "metadata": (warehouse.register, utc_day(F.col("last_updated"))),
@@ -34,4 +39,5 @@ def adopt_published(warehouse: Warehouse, folder: str, as_of: date) -> None:
             "store_year": F.coalesce("store_year", F.year(day)),
             "store_half": F.coalesce("store_half", half_of(day)),
         }
-        table.replace(read_published(listing, table_kind).withColumns(half_year))
+        table.replace(read_published(listing, inspected, table_kind).withColumns(half_year))
+    return left_out

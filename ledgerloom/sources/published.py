@@ -1,20 +1,25 @@
 """Published Parquet files: which table and half-year each belongs to, and reading them as one table."""
 
-from collections import defaultdict
+import io
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField
 
 from ledgerloom import schemas
+from ledgerloom.functions.amounts import parse_amount
 from ledgerloom.functions.dates import parse_utc_timestamp
 from ledgerloom.functions.text import non_empty
-from ledgerloom.operators.frames import conformed, empty_frame, local_frame, union_all
-from ledgerloom.operators.ranking import keep_first
-from ledgerloom.operators.skew import skew_join
-from ledgerloom.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, struct_of, widened
+from ledgerloom.operators.frames import local_frame
+from ledgerloom.operators.ranking import keep_first, with_rank
+from ledgerloom.operators.sizing import spread, task_count
+from ledgerloom.schemas import DOUBLE, LONG, TEXT, TEXTS, TIMESTAMP, struct_of, widened
 from ledgerloom.storage import files
 
 PUBLISHED_TABLES = {"financials": schemas.FILINGS, "metadata": schemas.COMPANY_REGISTER}
@@ -27,6 +32,9 @@ _TAG_STYLE = r"(?U)(?:^|[\s_-])([0-9]{4})[\s_-]*(h[12])[\s_-]*(financials?|metad
 _TITLE_STYLE = r"(?sU)\b(financials?|metadata)\b.*\b([0-9]{4})\b.*\b(h[12])\b"
 
 _MAX_ROWS_PER_FILE = 1 << 36
+# A file's row groups are shared among one task for each so many bytes.
+_PART_BYTES = 64 << 20
+_PLACE = struct_of(store_year=schemas.INT, store_half=TEXT)
 
 
 def with_table_and_half(rows: DataFrame, label: Column, url: Column) -> DataFrame:
@@ -62,65 +70,116 @@ def classify_assets(assets: DataFrame) -> DataFrame:
 
 
 def list_published(spark: SparkSession, folder: str) -> DataFrame:
-    """The Parquet files under `folder`, each placed by the name of the folder that it lies in."""
-    urls = [url for url, size in files.list_files(spark, folder, ".parquet") if size]
-    listing = local_frame(spark, enumerate(urls), struct_of(file_no=LONG, url=TEXT))
+    """The Parquet files under `folder`, numbered, and each placed by the name of the folder that it lies in."""
+    found = ((number, *file) for number, file in enumerate(files.list_files(spark, folder, ".parquet")))
+    listing = local_frame(spark, found, struct_of(file_no=LONG, url=TEXT, length=LONG))
     below_root = F.substr("url", F.lit(len(files.qualified(spark, folder)) + 1))
     return with_table_and_half(listing, F.split_part(below_root, F.lit("/"), F.lit(-2)), below_root)
 
 
-def read_published(listing: DataFrame, table_kind: str) -> DataFrame:
-    """The listed files of one kind as one table, numbered in the order of the files and their rows.
+def list_downloaded(downloads: DataFrame, assets: DataFrame) -> DataFrame:
+    """Like `list_published` for files held in a table, which are placed by the listing of releases."""
+    placed = downloads.select("download_url").join(classify_assets(assets).drop("asset_id"), "download_url", "left")
+    numbered = with_rank(placed, ["table_kind"], ["download_url"], "file_no", "long")
+    listing = downloads.select("download_url", "file_bytes").join(numbered, "download_url")
+    return listing.withColumnRenamed("download_url", "url")
 
-    The files come from writers that inferred types anew each time, so Spark cannot merge their
-    schemas: a column without values has no type there. Files of one layout are therefore read
-    together, and each layout is conformed on its own. The half-year is null where no label gave one.
+
+def inspect_published(listing: DataFrame) -> DataFrame:
+    """Each file's `url`, `table_kind` and `columns`, which are null if it is no Parquet file. Only footers are read."""
+
+    def task(batches):
+        for file in _files(batches):
+            with _opened(file) as parquet:
+                columns = parquet and list(_column_sources(parquet.schema_arrow))
+            yield pa.RecordBatch.from_pylist([file | {"columns": columns}], to_arrow_schema(schema))
+
+    schema = struct_of(url=TEXT, table_kind=TEXT, columns=TEXTS)
+    return _dealt_out(listing).mapInArrow(task, schema)
+
+
+def read_published(listing: DataFrame, inspected: DataFrame, table_kind: str) -> DataFrame:
+    """The readable files of one kind as one table, numbered in the order of the files and their rows.
+
+    The files come from writers that inferred types anew each time, so Spark cannot merge their schemas.
+    Tasks therefore read every value as text, and Spark gives it its declared type. Columns that the table
+    does not declare stay text. The half-year is null where no label gave one.
     """
-    spark, declared = listing.sparkSession, PUBLISHED_TABLES[table_kind]
-    listing = listing.where(F.col("table_kind") == table_kind).drop("table_kind")
-    urls_by_layout = defaultdict(list)
-    for url, layout in listing.select("url").mapInArrow(_read_layouts, "url string, layout binary").collect():
-        urls_by_layout[bytes(layout)].append(url)
-
-    parts = [empty_frame(spark, declared)]
-    for layout, urls in urls_by_layout.items():
-        typed = [name for name in pa.ipc.read_schema(pa.py_buffer(layout)).names if name not in listing.columns]
-        rows = spark.read.parquet(*urls).select(
-            *typed,
-            F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("url"),
-            "_metadata.row_index",
-        )
-        file_no = F.coalesce("file_no", F.raise_error(F.concat(F.lit("not in the listing: "), "url")))
-        sequence = file_no * _MAX_ROWS_PER_FILE + F.col("row_index")
-        rows = skew_join(rows, listing, ["url"], "left").withColumn(declared.names[0], sequence)
-        parts.append(_in_declared_types(rows.drop("url", "file_no", "row_index"), declared))
-    return union_all(parts)
-
-
-def _read_layouts(batches):
-    """Each file's columns that have a type, read from its footer."""
-    for batch in batches:
-        layouts = []
-        for url in batch["url"].to_pylist():
-            with files.open_file(url) as content:
-                fields = pq.read_schema(content)
-            typed = [field for field in fields if not pa.types.is_null(getattr(field.type, "value_type", field.type))]
-            layouts.append(pa.schema(typed).serialize().to_pybytes())
-        yield batch.append_column("layout", pa.array(layouts, pa.binary()))
-
-
-def _in_declared_types(rows: DataFrame, declared: StructType) -> DataFrame:
-    numbers = {name: "registered_number" for name in rows.columns if name.endswith("_registered_number")}
-    rows = rows.withColumnsRenamed(PUBLISHED_NAMES | numbers)
-    amounts = struct_of(**{name: DOUBLE for name in schemas.PROFIT_AND_LOSS_AMOUNTS if name in rows.columns})
-    declared = widened(declared, amounts)
-    for field in declared:
-        if field.name in rows.columns and rows.schema[field.name].dataType == TEXT:
-            text = F.col(field.name)
-            if isinstance(field.dataType, ArrayType):
-                rows = rows.withColumn(field.name, F.when(text.isNotNull(), F.array(text)))
-            elif field.dataType == TIMESTAMP:
-                rows = rows.withColumn(field.name, parse_utc_timestamp(text))
-            elif field.dataType != TEXT:
-                rows = rows.withColumn(field.name, text.try_cast(field.dataType))
-    return conformed(rows, widened(declared, rows.schema))
+    of_kind = F.col("table_kind") == table_kind
+    held = [name for (name,) in sorted(inspected.where(of_kind).select(F.explode("columns")).distinct().collect())]
+    amounts = struct_of(**{name: DOUBLE for name in schemas.PROFIT_AND_LOSS_AMOUNTS if name in held})
+    declared = widened(widened(PUBLISHED_TABLES[table_kind], amounts), struct_of(**dict.fromkeys(held, TEXT)))
+    texts = struct_of(**{field.name: TEXTS if field.dataType == TEXTS else TEXT for field in declared})
+    as_read = widened(widened(struct_of(**{declared.names[0]: LONG}), _PLACE), texts)
+
+    parts = F.floor(F.col("length") / _PART_BYTES) + 1 if "length" in listing.columns else F.lit(1)
+    tasks = listing.where(of_kind).withColumn("parts", parts)
+    tasks = tasks.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    rows = _dealt_out(tasks).mapInArrow(partial(_read_as_text, schema=to_arrow_schema(as_read)), as_read)
+    return rows.select(*map(_typed, declared))
+
+
+def _dealt_out(tasks: DataFrame) -> DataFrame:
+    if "file_bytes" in tasks.columns:
+        return spread(tasks)
+    size = tasks.agg(F.sum(F.least("length", F.lit(_PART_BYTES)))).first()[0]
+    return tasks.repartition(task_count(tasks.sparkSession, size or 0))
+
+
+def _typed(field: StructField) -> Column:
+    text = F.col("`" + field.name.replace("`", "``") + "`")
+    if field.dataType == DOUBLE:
+        return F.nanvl(F.coalesce(text.try_cast(DOUBLE), parse_amount(text)), F.lit(None)).alias(field.name)
+    if field.dataType == TIMESTAMP:
+        return parse_utc_timestamp(text).alias(field.name)
+    return text.try_cast(field.dataType).alias(field.name)
+
+
+def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+
+
+@contextmanager
+def _opened(file: dict) -> Iterator[pq.ParquetFile | None]:
+    with io.BytesIO(file["file_bytes"]) if "file_bytes" in file else files.open_file(file["url"]) as content:
+        try:
+            parquet = pq.ParquetFile(content)
+        except (pa.ArrowInvalid, OSError):
+            parquet = None
+        yield parquet
+
+
+def _column_sources(schema: pa.Schema) -> dict[str, int]:
+    """The place of each column that has a type, by the warehouse's name for it. An index of pandas is none."""
+    names = ((field.name.lower(), place) for place, field in enumerate(schema) if not pa.types.is_null(field.type))
+    return {
+        "registered_number" if name.endswith("_registered_number") else PUBLISHED_NAMES.get(name, name): place
+        for name, place in names
+        if not name.startswith("__index_level_")
+    }
+
+
+def _read_as_text(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for file in _files(batches):
+        with _opened(file) as parquet:
+            for group in range(file["part"], parquet.num_row_groups if parquet else 0, file["parts"]):
+                sources = _column_sources(parquet.schema_arrow)
+                before = sum(parquet.metadata.row_group(earlier).num_rows for earlier in range(group))
+                start = file["file_no"] * _MAX_ROWS_PER_FILE + before
+                for rows in parquet.iter_batches(10_000, [group], use_threads=False):
+                    columns = {name: _as_text(rows[place], schema.field(name)) for name, place in sources.items()}
+                    columns |= {name: [file[name]] * len(rows) for name in _PLACE.names}
+                    columns[schema.names[0]] = range(start, start := start + len(rows))
+                    absent = {field.name: pa.nulls(len(rows), field.type) for field in schema}
+                    yield pa.record_batch(absent | columns, schema=schema)
+
+
+def _as_text(values: pa.Array, wanted: pa.Field) -> pa.Array:
+    """A date that was stored as a timestamp loses its time, and a lone text where a list belongs becomes a list."""
+    if pa.types.is_timestamp(values.type) and wanted.name != "last_updated":
+        values = values.cast(pa.date32())
+    if pa.types.is_list(wanted.type) and not pa.types.is_nested(values.type):
+        return pa.ListArray.from_arrays(range(len(values) + 1), values.cast(pa.string()), mask=values.is_null())
+    if pa.types.is_nested(values.type) and not pa.types.is_list(wanted.type):
+        return pa.array([None if value is None else str(value) for value in values.to_pylist()], pa.string())
+    return values.cast(wanted.type)

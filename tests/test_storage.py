@@ -1,6 +1,8 @@
 """The tables' behaviour under partial writes, replays and damage."""
 
+import io
 from datetime import UTC, date, datetime
+from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +12,7 @@ import pytest
 
 from ledgerloom.jobs.adopt import adopt_published
 from ledgerloom.periods import HalfYear
+from ledgerloom.sources.published import list_downloaded, list_published
 from ledgerloom.storage import files, scratch
 from ledgerloom.storage.batch_table import BatchTable
 from ledgerloom.storage.half_years import HalfYearTable
@@ -54,6 +57,8 @@ def test_a_half_year_lost_in_the_middle_of_a_commit_is_put_back(spark, tmp_path)
     filings(("stale", "H1")).parquet(str(tmp_path / "filings/.spark-staging-0"))
     filings(("new", "H1"), ("new", "H2")).parquet(str(tmp_path / "filings/.spark-staging-1"))
     reopened = Warehouse(spark, str(tmp_path))
+    assert values(reopened.filings.read(), "store_half") == ["H2"], "a reader must move nothing"
+    reopened.recover()
     assert values(reopened.filings.read(), "store_half", "run_code") == [("H1", "new"), ("H2", "old")]
 
 
@@ -96,7 +101,9 @@ def test_published_files_of_different_writers_become_one_warehouse(spark, wareho
     for path, columns in published.items():
         (tmp_path / "releases" / path).parent.mkdir(parents=True, exist_ok=True)
         pq.write_table(pa.table(columns), tmp_path / "releases" / path)
-    adopt_published(warehouse, str(tmp_path / "releases"), date(2025, 3, 17))
+    (tmp_path / "releases/v2.0/meta cut off.parquet").write_bytes(b"PAR1 deliberately corrupt")
+    listing = list_published(spark, str(tmp_path / "releases"))
+    assert values(adopt_published(warehouse, listing, date(2025, 3, 17)), "problem") == ["unplaced", "unreadable"]
 
     filings = warehouse.filings.read(extra_columns=True)
     shown = ("registered_number", "store_year", "report_date", "debtors", "staff_costs", "parse_error")
@@ -113,4 +120,33 @@ def test_published_files_of_different_writers_become_one_warehouse(spark, wareho
         (2024, "H2", None, ["62020"], None),
     ]
     with pytest.raises(ValueError, match="already holds"):
-        adopt_published(warehouse, str(tmp_path / "releases"), date(2025, 3, 17))
+        adopt_published(warehouse, listing, date(2025, 3, 17))
+
+
+def test_downloaded_files_get_the_declared_types(spark, warehouse):
+    def parquet(**columns):
+        pq.write_table(pa.table(columns), content := io.BytesIO(), row_group_size=2)
+        return content.getvalue()
+
+    contents = {
+        "a": parquet(COMPANY_ID=[1, 2, 3, 4, 5], debtors=["1,234", "(500)", "nan", " 12 ", "1e3"]),
+        "b": parquet(company_id=["6"], debtors=[Decimal("2.50")], period_end=pa.array([10**18], pa.timestamp("ns"))),
+        "c": parquet(company_id=["7"], debtors=[float("nan")], period_end=[date(2024, 3, 31)], note=[8]),
+        "d": b"",
+        "unlisted": parquet(company_id=["9"]),
+    }
+    downloads = table(
+        spark, "published_files", [{"download_url": url, "file_bytes": data} for url, data in contents.items()]
+    )
+    label = {"tag_name": "data-2024-H1-financials", "asset_name": "part.parquet"}
+    assets = table(spark, "release_assets", [{**label, "asset_id": 1, "download_url": url} for url in "abcd"])
+    left_out = adopt_published(warehouse, list_downloaded(downloads, assets), date(2025, 3, 17))
+    assert values(left_out, "url", "problem") == [("d", "unreadable"), ("unlisted", "unplaced")]
+    adopted = values(
+        warehouse.filings.read(extra_columns=True), "filing_seq", "company_id", "debtors", "period_end", "note"
+    )
+    assert [row[1:] for row in adopted] == [
+        *((str(number), amount, None, None) for number, amount in enumerate([1234, -500, None, 12, 1000], 1)),
+        ("6", 2.5, "2001-09-09", None),
+        ("7", None, "2024-03-31", "8"),
+    ]
