@@ -14,6 +14,8 @@ from ledgerloom.functions.text import non_empty, trimmed
 NumberForm = Callable[[Column], Column]
 
 NUMBER_LENGTH = 8
+# What filing templates hold until the filer types a real number.
+TEMPLATE_NUMBER = "99999999"
 
 # A whole word of two letters and six digits, or of six to eight digits.
 _COMPANY_NUMBER = r"(?<![\p{L}0-9_])(?:[A-Z]{2}[0-9]{6}|[0-9]{6,8})(?![\p{L}0-9_])"

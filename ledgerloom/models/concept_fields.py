@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ledgerloom.analytics.concept_upkeep import local_name
 from ledgerloom.functions.dates import parse_date
 from ledgerloom.functions.text import is_blank
-from ledgerloom.operators.facts import FACTS_IN_MEMORY, effective_map, join_map, named_facts
-from ledgerloom.operators.ranking import keep_first
+from ledgerloom.operators.facts import documents_are_small, effective_map, join_map, named_facts
+from ledgerloom.operators.ranking import keep_first, neighbours_by_slices
 from ledgerloom.operators.skew import skew_join
 from ledgerloom.storage.scratch import materialize
 
@@ -61,13 +61,15 @@ def _usage(facts: DataFrame) -> DataFrame:
         .when(is_blank(text), "blank")
         .otherwise(F.concat(F.lit("figure "), length))
     )
-    in_order = F.sort_array(F.collect_set(F.struct("fact_ord", "concept", "shape")))
-    # An enormous document is taken in stretches, each of which ends as a document does.
-    stretch = F.floor(F.col("fact_ord") / FACTS_IN_MEMORY)
-    stretches = named_facts(facts).withColumn("shape", shape).groupBy("doc_id", stretch).agg(in_order.alias("facts"))
-    each = stretches.select("facts", F.posexplode_outer("facts").alias("index", "fact"))
-    next_concept = F.get("facts", F.col("index") + 1).concept
-    return each.groupBy("fact.concept", "fact.shape", next_concept.alias("next_concept")).count()
+    shaped = named_facts(facts).select("doc_id", "fact_ord", "concept", shape.alias("shape"))
+    if documents_are_small(facts):
+        in_order = F.sort_array(F.collect_set(F.struct("fact_ord", "concept", "shape")))
+        documents = shaped.groupBy("doc_id").agg(in_order.alias("facts"))
+        each = documents.select("facts", F.posexplode_outer("facts").alias("index", "fact"))
+        each = each.select("fact.*", F.get("facts", F.col("index") + 1).concept.alias("following"))
+    else:
+        each = neighbours_by_slices(shaped.distinct(), ["doc_id"], ["fact_ord"], F.col("concept"))
+    return each.groupBy("concept", "shape", F.col("following").alias("next_concept")).count()
 
 
 def _trait_counts(usage: DataFrame) -> DataFrame:

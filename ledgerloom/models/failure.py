@@ -1,6 +1,7 @@
 """Scoring from its latest accounts how likely a company is to have failed."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,6 @@ FAILED_STATUSES = ("dissolved", "liquidation", "administration")
 
 _MEASURE = "share of failed-active pairs in the right order"
 _CHANCE = 0.5
-_SCORE_STEPS = 10_000
 
 
 def predict_failure(filings: DataFrame, register: DataFrame, model_folder: str) -> Evaluated:
@@ -45,13 +45,8 @@ def predict_failure(filings: DataFrame, register: DataFrame, model_folder: str)
 
 
 def _ordered_pair_share(scored: DataFrame) -> float | None:
-    """The area under the ROC curve, from a histogram of fixed size; scores in one step count as tied."""
-    steps = scored.groupBy(F.floor(F.col("failure_score") * _SCORE_STEPS)).agg(
-        F.count_if("failed"), F.count_if(~F.col("failed"))
-    )
-    failed_total = active_total = ordered_pairs = 0
-    for _, failed, active in sorted(steps.collect()):
-        ordered_pairs += failed * (active_total + active / 2)
-        failed_total += failed
-        active_total += active
-    return ordered_pairs / (failed_total * active_total) if failed_total and active_total else None
+    """The exact area under the ROC curve; None unless both outcomes occur."""
+    if scored.select("failed").distinct().count() < 2:
+        return None
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="failure_score", numBins=0)
+    return evaluator.evaluate(scored.withColumn("label", F.col("failed").cast("double")))

@@ -1,41 +1,38 @@
-"""Proposing a SIC section from a company's name."""
+"""Proposing a SIC section from a company's name, by naive Bayes on its words.
+
+The model is a table with one row per word, and names are scored by a join, so no word is ever left out.
+"""
+
+import math
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sic import main_section
 from ledgerloom.functions.text import is_blank, plain_name
 from ledgerloom.models.holdout import Evaluated, data_role, in_role
+from ledgerloom.operators.frames import local_frame
 from ledgerloom.operators.register import current_entries
+from ledgerloom.operators.skew import skew_join
+from ledgerloom.schemas import DOUBLE, INT, TEXT, struct_of
 from ledgerloom.storage.scratch import materialize
 
-_MAX_WORDS = 1 << 17
-# Rarer words are mostly invented names, which say nothing about the trade.
-_MIN_COMPANIES_PER_WORD = 3
-# Every name gets this word, so the vocabulary is never empty. No plain name can contain it.
-_EVERY_NAME = "*"
-
-
-def with_name_words(companies: DataFrame) -> DataFrame:
-    """Add the `words` of each company's name, which is all that the saved model reads."""
-    words = F.split(plain_name(F.col("entity_current_legal_name")), " ")
-    return companies.withColumn("words", F.array_append(words, _EVERY_NAME))
+# Each word counts as also borne by this many average companies, so that a rare one says little.
+_PRIOR_COMPANIES = 20.0
+_SECTIONS = struct_of(place=INT, section=TEXT, log_share=DOUBLE)
 
 
 def predict_sections(register: DataFrame, model_folder: str) -> Evaluated:
-    """Fit and save naive Bayes on the words of names, and predict a section for every named company.
+    """Fit and save the model, and predict a section for every named company.
 
     The score is accuracy; the baseline always names the commonest training section. Without any
     training company there is no model, and the predictions are null.
     """
     named = current_entries(register).where(~is_blank(F.col("entity_current_legal_name")))
-    named = with_name_words(named).withColumn("actual_section", main_section(F.col("sic_codes")))
+    named = named.withColumn("actual_section", main_section(F.col("sic_codes")))
     shown = ["company_key", "data_role", "actual_section"]
-    companies = named.withColumn("data_role", data_role(F.col("actual_section"))).select(*shown, "words")
-    companies = materialize(companies, "company-names")
+    companies = named.withColumn("data_role", data_role(F.col("actual_section")))
+    companies = materialize(companies.select(*shown, "entity_current_legal_name"), "company-names")
 
     training = in_role(companies, "train")
     sizes = dict(training.groupBy("actual_section").count().collect())
@@ -43,20 +40,41 @@ def predict_sections(register: DataFrame, model_folder: str) -> Evaluated:
         unknown = F.lit(None).cast("string").alias("predicted_section")
         return Evaluated("accuracy", None, None, companies.select(*shown, unknown)).logged()
     sections = sorted(sizes, key=lambda section: (-sizes[section], section))
-    min_companies = min(_MIN_COMPANIES_PER_WORD, sum(sizes.values()))
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_MAX_WORDS, minDF=min_companies, binary=True),
-        NaiveBayes(smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="predicted_section", labels=sections),
-    ]
-    labelled = StringIndexerModel.from_labels(sections, "actual_section", "label").transform(training)
-    model = Pipeline(stages=stages).fit(labelled)
-    model.save(model_folder)
-
-    predictions = model.transform(companies).select(*shown, "predicted_section")
+    _save_model(training, {section: sizes[section] / sum(sizes.values()) for section in sections}, model_folder)
+    predictions = materialize(with_predicted_section(companies, model_folder), "predicted-sections")
 
     def share_equal_to(guess):
         return F.avg((F.col("actual_section") == guess).cast("double"))
 
     scores = in_role(predictions, "test").agg(share_equal_to(F.col("predicted_section")), share_equal_to(sections[0]))
-    return Evaluated("accuracy", *scores.first(), predictions).logged()
+    return Evaluated("accuracy", *scores.first(), predictions.select(*shown, "predicted_section")).logged()
+
+
+def with_predicted_section(companies: DataFrame, model_folder: str) -> DataFrame:
+    """The distinct rows of `companies` with the `predicted_section` of a saved model; ties go to the commoner."""
+    spark = companies.sparkSession
+    sections = sorted(spark.read.schema(_SECTIONS).parquet(f"{model_folder}/sections").collect())
+    words = skew_join(_words(companies), spark.read.parquet(f"{model_folder}/words"), ["word"], "left")
+    scores = F.array(*(F.sum(F.coalesce(F.col("lifts")[row.place], F.lit(0.0))) + row.log_share for row in sections))
+    rounded = F.transform(scores, lambda score: F.bround(score, 9))
+    scored = words.groupBy(*companies.columns).agg(rounded.alias("scores"))
+    best = F.array_position("scores", F.array_max("scores")).cast("int") - 1
+    return scored.withColumn("predicted_section", F.get(F.lit([row.section for row in sections]), best)).drop("scores")
+
+
+def _words(companies: DataFrame) -> DataFrame:
+    words = F.array_distinct(F.split(plain_name(F.col("entity_current_legal_name")), " "))
+    return companies.withColumn("word", F.explode_outer(words))
+
+
+def _save_model(training: DataFrame, shares: dict[str, float], folder: str) -> None:
+    """A word's `lifts` say for each section, as a logarithm, how much likelier the word makes it."""
+
+    def lift(section, share):
+        bearers = F.count_if(F.col("actual_section") == section)
+        return F.log((bearers / share + _PRIOR_COMPANIES) / (F.count("*") + _PRIOR_COMPANIES))
+
+    lifts = F.array(*(lift(section, share) for section, share in shares.items()))
+    _words(training).groupBy("word").agg(lifts.alias("lifts")).write.parquet(f"{folder}/words")
+    sections = [(place, section, math.log(share)) for place, (section, share) in enumerate(shares.items())]
+    local_frame(training.sparkSession, sections, _SECTIONS).coalesce(1).write.parquet(f"{folder}/sections")

@@ -1,13 +1,15 @@
 """Scoring filings by how far their amounts stray from what the company and its sector usually report."""
 
 import math
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.analytics.sectors import UNKNOWN_SECTION
-from ledgerloom.functions.identifiers import canonical_number, padded_number
-from ledgerloom.operators.filings import filing_key, keyed_filings, load_order
+from ledgerloom.functions.identifiers import TEMPLATE_NUMBER, canonical_number, padded_number
+from ledgerloom.functions.text import plain_name
+from ledgerloom.operators.filings import filing_key, keyed_filings
 from ledgerloom.operators.ranking import keep_last
 from ledgerloom.operators.register import main_sections
 from ledgerloom.operators.skew import skew_join
@@ -18,6 +20,8 @@ REVIEW_SCORE = 6.0
 
 # With fewer sets of accounts than this, a median cannot tell which of them is the odd one.
 _MIN_HISTORY = 3
+# A number that is filed under more names than this belongs to no single company, and has no history.
+_MAX_NAMES = 5
 # Amounts are expected to move by at least this much on a natural log scale, about half either way.
 _MIN_SPREAD = 0.5
 # Factors that turn these two robust spreads into a normal distribution's standard deviation.
@@ -30,17 +34,18 @@ def score_filings(filings: DataFrame, register: DataFrame) -> DataFrame:
 
     Amounts are compared by their logarithmic size, using medians so that errors do not hide each
     other. `history_score` is the distance from the company's own usual size, in its own spreads;
-    `sector_score` is the same against its SIC section. `unusual_score` is the first where there is
-    enough history, since a large company is no error, else the second. `needs_review` marks the
+    `sector_score` is the same against its SIC section, and `ratio_score` compares the amount's ratios
+    to the filing's other amounts with the section's. `unusual_score` is the first where there is enough
+    history, since a large company is no error, else the greater of the others. `needs_review` marks the
     high scores, and `likely_cause` says whether the amount is off by about a thousand, as when a
     scale attribute is ignored. A filing without any non-zero amount scores 0.
     """
     sizes = F.transform("amounts", lambda amount: F.when(F.abs(amount) < math.inf, F.log(F.abs(amount))))
     # Companies that share a digit key must not share a history.
     company = F.coalesce(filing_key(canonical_number), padded_number(F.col("company_key"))).alias("company")
-    loaded = F.struct(*load_order(filings)).alias("loaded")
+    name = F.xxhash64(plain_name(F.col("entity_current_legal_name"))).alias("name")
     rows = keyed_filings(filings).select(
-        "filing_seq", "company_key", company, "filing_date", loaded, F.array(*AMOUNTS).alias("amounts")
+        "filing_seq", "company_key", company, "filing_date", name, F.array(*AMOUNTS).alias("amounts")
     )
     rows = materialize(rows.hint("rebalance"), "filing-amounts").withColumn("sizes", sizes)
     companies = _company_norms(rows).join(main_sections(register), "company_key", "left")
@@ -48,17 +53,21 @@ def score_filings(filings: DataFrame, register: DataFrame) -> DataFrame:
     # One row per SIC section.
     sectors = F.broadcast(_sector_norms(companies))
     compared = skew_join(rows, companies, ["company", "company_key"]).join(sectors, "sic_section")
+    compared = compared.withColumn("odd_ratios", F.transform("sizes", _second_oddest_ratio))
 
     def judged(size, index):
         own, sector = F.col("own")[index], F.col("sector")[index]
         history_score = F.abs(size - own.usual) / own.spread
         sector_score = F.abs(size - sector.usual) / sector.spread
+        ratio = F.col("odd_ratios")[index]
+        in_sector = F.when(ratio.score > sector_score, ratio.usual).otherwise(sector.usual)
         return F.struct(
-            F.coalesce(history_score, sector_score).alias("score"),
+            F.coalesce(history_score, F.greatest(sector_score, ratio.score)).alias("score"),
             index.alias("index"),
             history_score.alias("history_score"),
             sector_score.alias("sector_score"),
-            F.when(own.spread.isNotNull(), own.usual).otherwise(sector.usual).alias("usual"),
+            ratio.score.alias("ratio_score"),
+            F.when(own.spread.isNotNull(), own.usual).otherwise(in_sector).alias("usual"),
         )
 
     scored = F.filter(F.transform("sizes", judged), lambda amount: amount.score.isNotNull())
@@ -76,6 +85,7 @@ def score_filings(filings: DataFrame, register: DataFrame) -> DataFrame:
         F.exp(worst.usual).alias("usual_size"),
         worst.history_score.alias("history_score"),
         worst.sector_score.alias("sector_score"),
+        worst.ratio_score.alias("ratio_score"),
         score.alias("unusual_score"),
         (score >= REVIEW_SCORE).alias("needs_review"),
         F.when(score >= REVIEW_SCORE, cause).alias("likely_cause"),
@@ -85,8 +95,10 @@ def score_filings(filings: DataFrame, register: DataFrame) -> DataFrame:
 def _company_norms(rows: DataFrame) -> DataFrame:
     """Per company, the list `own` of each amount's `usual` size and, given enough history, its `spread`."""
     # One row per company and date bounds a company's history by the calendar.
-    versions = keep_last(rows, ["company", "company_key", "filing_date"], ["loaded"])
-    histories = versions.groupBy("company", "company_key").agg(F.collect_list("sizes").alias("history"))
+    versions = keep_last(rows, ["company", "company_key", "filing_date"], ["filing_seq"])
+    one_company = (F.size(F.collect_set("name")) <= _MAX_NAMES) & (F.col("company_key") != TEMPLATE_NUMBER)
+    history = F.when(one_company, F.collect_list("sizes")).alias("history")
+    histories = versions.groupBy("company", "company_key").agg(history)
 
     def series(index):
         return F.sort_array(F.array_compact(F.transform("history", lambda sizes: sizes[index])))
@@ -101,14 +113,35 @@ def _company_norms(rows: DataFrame) -> DataFrame:
 
 
 def _sector_norms(companies: DataFrame) -> DataFrame:
-    """Per section, the list `sector` of each amount's `usual` size and `spread`; a company counts once."""
+    """Per section, the `usual` value and `spread` of each amount's size and, in `ratios`, of each two's difference.
 
-    def norm(index):
-        quartiles = F.percentile_approx(F.col("own")[index].usual, [0.25, 0.5, 0.75], 1000)
+    A company counts once.
+    """
+
+    def norm(value):
+        quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], 1000)
         spread = F.greatest(_IQR_TO_SIGMA * (quartiles[2] - quartiles[0]), F.lit(_MIN_SPREAD))
         return F.struct(quartiles[1].alias("usual"), spread.alias("spread"))
 
-    return companies.groupBy("sic_section").agg(F.array(*map(norm, range(len(AMOUNTS)))).alias("sector"))
+    sizes = [F.col("own")[index].usual for index in range(len(AMOUNTS))]
+    ratios = F.array(*(norm(first - second) for first, second in combinations(sizes, 2)))
+    return companies.groupBy("sic_section").agg(F.array(*map(norm, sizes)).alias("sector"), ratios.alias("ratios"))
+
+
+def _second_oddest_ratio(size: Column, index: Column) -> Column:
+    """The `score` of an amount's ratio to another, and the size that would make that ratio `usual`.
+
+    One odd ratio may be the other amount's fault, so the second oddest is taken.
+    """
+
+    def against(other_size, other):
+        low, high = F.least(index, other), F.greatest(index, other)
+        # The place of (low, high) among all pairs in order.
+        norm = F.get("ratios", (low * (2 * len(AMOUNTS) - low - 3) / 2).cast("int") + high - 1)
+        usual = F.when(other != index, other_size + F.signum(other - index) * norm.usual)
+        return F.struct((F.abs(size - usual) / norm.spread).alias("score"), usual.alias("usual"))
+
+    return F.sort_array(F.transform("sizes", against), asc=False)[1]
 
 
 def _median(ordered: Column) -> Column:

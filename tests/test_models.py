@@ -3,22 +3,23 @@
 import math
 import statistics
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from ledgerloom.models.concept_fields import suggest_fields
 from ledgerloom.models.failure import predict_failure
 from ledgerloom.models.peer_groups import ASSET_SHARES, cluster_companies
-from ledgerloom.models.sic_from_name import predict_sections, with_name_words
+from ledgerloom.models.sic_from_name import predict_sections, with_predicted_section
 from ledgerloom.models.turnover import estimate_turnover
 from ledgerloom.models.unusual import score_filings
+from ledgerloom.operators import facts
 from ledgerloom.schemas import AMOUNTS
 from ledgerloom.sources.tables import Tables
-from tests.support import frame, rows_of, run_sql, table, values
+from tests.support import assert_same_rows, frame, rows_of, run_sql, table, values
 
 
 @pytest.fixture
@@ -54,7 +55,16 @@ def test_sections_are_predicted_far_better_than_by_the_commonest(spark, tables,
     assert accuracy >= baseline + 0.3
 
     names = frame(spark, "entity_current_legal_name string", [("Zzz Builders Ltd",), ("ZZZ BUILDERS",)])
-    assert values(PipelineModel.load(folder).transform(with_name_words(names)), "predicted_section") == ["F", "F"]
+    assert values(with_predicted_section(names, folder), "predicted_section") == ["F", "F"]
+
+
+def test_every_word_of_a_very_large_vocabulary_is_learned(spark, folder):
+    register = spark.range(140_000).selectExpr(
+        "concat(id, '1') AS registered_number",
+        "concat('W', id, ' V', id) AS company_name",
+        "array(if(id % 2 = 0, '10110', '41100')) AS sic_codes",
+    )
+    assert predict_sections(register, folder).predictions.where("predicted_section <> actual_section").isEmpty()
 
 
 def test_failed_companies_score_above_active_ones(tables, folder):
@@ -64,7 +74,7 @@ def test_failed_companies_score_above_active_ones(tables, folder):
         np.array([row["failure_score"] for row in test if row["failed"] == label]) for label in (True, False)
     )
     share = (np.sign(failed[:, None] - active).mean() + 1) / 2
-    assert result.score == pytest.approx(share, abs=1e-3)
+    assert result.score == pytest.approx(share)
     assert share >= 0.65
 
 
@@ -134,9 +144,12 @@ def test_planted_scale_errors_are_queued_for_review(tables):
     filings = filings.withColumn("current_assets", F.col("current_assets") * F.when(planted, 1000).otherwise(1))
     scores = score_filings(filings, tables.read("company_register"))
     scores = scores.join(filings.select("filing_seq", "planted"), "filing_seq").toPandas()
-    with_history = scores[scores.planted & scores.history_score.notna() & (scores.company_key != "99999999")]
-    assert with_history.needs_review.mean() > 0.9
-    assert (with_history.likely_cause == "thousandfold").mean() > 0.85
+    errors = scores[scores.planted]
+    templates = errors.company_key == "99999999"
+    assert errors[templates].history_score.isna().all()
+    for group in (errors.history_score.notna(), errors.history_score.isna() & ~templates, templates):
+        assert errors[group].needs_review.mean() > 0.9
+    assert (errors[errors.history_score.notna()].likely_cause == "thousandfold").mean() > 0.85
     assert scores[~scores.planted].needs_review.mean() < 0.05
     assert scores[scores.planted].unusual_score.quantile(0.1) > scores[~scores.planted].unusual_score.median()
 
@@ -169,3 +182,10 @@ def test_every_unmapped_concept_gets_one_proposal(awkward):
     proposals = suggest_fields(awkward.read("account_facts"), awkward.read("concept_map"))
     expected = sorted((row["concept"], row["fact_count"]) for row in run_sql(awkward.folder, "unmapped_concepts"))
     assert values(proposals, "concept", "fact_count") == expected
+
+
+def test_long_documents_keep_all_their_neighbour_pairs(awkward):
+    inputs = awkward.read("account_facts"), awkward.read("concept_map")
+    with patch.object(facts, "FACTS_IN_MEMORY", 3):
+        in_slices = suggest_fields(*inputs)
+    assert_same_rows(in_slices, suggest_fields(*inputs))
