@@ -21,6 +21,8 @@ from ledgerloom.storage.scratch import materialize, staged
 
 # The most edges that a task holds in memory at one time.
 EDGES_IN_MEMORY = 250_000
+# About the most neighbours in one row of a hop-by-hop search.
+_NEIGHBOURS_PER_ROW = 10_000
 
 
 def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
@@ -151,15 +153,29 @@ def _breadth_first(marked_edges: Iterator[tuple]) -> Iterator[tuple[str, int, st
 
 
 def _search_with_joins(marked: DataFrame) -> DataFrame:
+    """Each node's neighbours are listed once, and the lists of settled nodes go whenever they are half of all."""
     is_source = F.col("b").isNull()
-    forwards = marked.where(~is_source).select(F.col("a").alias("node"), F.col("b").alias("other"))
     start = marked.where(is_source).select(F.col("a").alias("node"), F.col("a").alias("source")).distinct()
     frontiers = [materialize(start, "frontier")]
-    with staged(forwards.union(forwards.select("other", "node")), "arcs") as arcs:
-        while not frontiers[-1].isEmpty():
-            steps = skew_join(arcs, frontiers[-1], ["node"])
-            beyond = steps.groupBy(F.col("other").alias("node")).agg(F.min("source").alias("source"))
+    with ExitStack() as scratch:
+        lists = scratch.enter_context(staged(_neighbour_lists(marked.where(~is_source)), "neighbours"))
+        listed, settled, dropped = lists.count(), 0, 0
+        while reached := frontiers[-1].count():
+            steps = lists.join(frontiers[-1], "node").select(F.explode("neighbours").alias("node"), "source")
+            beyond = steps.groupBy("node").agg(F.min("source").alias("source"))
             # Edges run both ways, so a step can only lead back into the last two frontiers.
-            unseen = beyond.join(union_all(frontiers[-2:]), "node", "left_anti")
-            frontiers.append(materialize(unseen, "frontier"))
+            frontiers.append(materialize(beyond.join(union_all(frontiers[-2:]), "node", "left_anti"), "frontier"))
+            if 2 * (settled := settled + reached) > listed:
+                rest = lists.join(union_all(frontiers[dropped:-1]), "node", "left_anti")
+                lists = scratch.enter_context(staged(rest, "neighbours"))
+                listed, settled, dropped = listed - settled, 0, len(frontiers) - 1
     return union_all(frontier.withColumn("hops", F.lit(hops)) for hops, frontier in enumerate(frontiers))
+
+
+def _neighbour_lists(edges: DataFrame) -> DataFrame:
+    """Each `node` with its `neighbours`. A hub gets several rows, so no later join meets a hot key."""
+    arcs = edges.select("a", "b").union(edges.select("b", "a")).toDF("node", "other")
+    hubs = arcs.groupBy("node").agg(F.ceil(F.count("*") / _NEIGHBOURS_PER_ROW).alias("rows")).where(F.col("rows") > 1)
+    arcs = skew_join(arcs, materialize(hubs, "hubs"), ["node"], "left")
+    lists = arcs.groupBy("node", F.pmod(F.xxhash64("other"), "rows")).agg(F.collect_list("other").alias("neighbours"))
+    return lists.select("node", "neighbours")

@@ -32,7 +32,8 @@ def similar_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
         raise ValueError("the threshold must lie above 3/4, for similar texts to share a signature, and below 1")
     items = materialize(items.where(F.length("text") >= 3), "texts")
     texts = items.groupBy("text").agg(F.count("*").alias("holders"))
-    sets = materialize(_rarest_first(texts.repartition(estimated_tasks(items), "text")), "trigram-sets")
+    sets = _rarest_first(texts.repartition(estimated_tasks(items), "text"))
+    sets = materialize(sets.withColumn("number", F.monotonically_increasing_id()), "trigram-sets")
     repeated = sets.where(F.col("holders") > 1).select(
         *(F.col(name).alias(f"{name}_{side}") for side in "ab" for name in ("text", "holders")),
         F.lit(1.0).alias("similarity"),
@@ -58,7 +59,10 @@ def _rarest_first(texts: DataFrame) -> DataFrame:
 
 
 def _similar_texts(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of different texts that reach the threshold; side `a` is the one with fewer trigrams."""
+    """Pairs of different texts that reach the threshold; side `a` is the one with fewer trigrams.
+
+    A text has many signatures, so these carry only its `number`, and texts are fetched for the candidates.
+    """
     size = F.size("grams")
     # A text shares at least this part of its trigrams with any similar text that has no fewer.
     with_larger = 2 * threshold / (1 + threshold)
@@ -76,11 +80,13 @@ def _similar_texts(sets: DataFrame, threshold: Fraction) -> DataFrame:
     candidates = (
         larger.join(smaller.hint("merge"), keys)
         .where(F.col("size_a") >= _ceil_of(F.col("size_b"), threshold))
-        .where(F.struct("size_a", "text_a") < F.struct("size_b", "text_b"))
-        .groupBy("text_a", "text_b", "holders_a", "holders_b")
-        # As aggregates, the sizes keep Spark from scoring a pair once for every signature that it shares.
-        .agg(F.max("size_a").alias("size_a"), F.max("size_b").alias("size_b"))
+        .where(F.struct("size_a", "number_a") < F.struct("size_b", "number_b"))
+        .select("number_a", "number_b")
+        .distinct()
     )
+    texts = sets.select("number", "text", "holders", size.alias("size"))
+    for side in "ab":
+        candidates = candidates.join(_suffixed(texts, side), f"number_{side}").drop(f"number_{side}")
     shared = F.size(F.array_intersect(_trigrams("text_a"), _trigrams("text_b")))
     scored = candidates.withColumn("similarity", shared / (F.col("size_a") + F.col("size_b") - shared))
     return scored.where(F.col("similarity") >= float(threshold)).drop("size_a", "size_b")
@@ -97,7 +103,7 @@ def _signatures(sets: DataFrame, length: Column, spare: Column, side: str) -> Da
         gram = F.when(unfinished, F.get("grams", F.col("passed") + picked))
         picks = picks.withColumn("passed", F.explode_outer(choices))
         picks = picks.withColumn("signature", F.xxhash64("signature", gram))
-    filed = _suffixed(picks.select("signature", "text", "holders", F.size("grams").alias("size")), side)
+    filed = _suffixed(picks.select("signature", "number", F.size("grams").alias("size")), side)
     return filed.withColumnRenamed(f"signature_{side}", "signature")
 
 
