@@ -1,6 +1,7 @@
 """Checks on the stored filings, the register and the lookups that feed it."""
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +17,13 @@ from ledgerloom.operators.register import current_per_company, keyed_entries
 from ledgerloom.operators.skew import skew_join
 from ledgerloom.periods import HALF_YEAR
 from ledgerloom.schemas import AMOUNTS, DATE_FIELDS
-from ledgerloom.sources.catalogue import archive_period
+from ledgerloom.sources.catalogue import loadable_parts
 from ledgerloom.sources.responses import is_usable
-from ledgerloom.sources.volumes import archive_name
 
 # Accounts are drawn up in whole pounds, so totals may be off by one.
 BALANCE_TOLERANCE = 1.0
+# What can be the case with a landed volume, by how much attention it needs.
+VOLUME_STATUSES = ("not_due", "missed", "waiting", "unreadable", "stored", "empty")
 
 
 def number_spellings(filings: DataFrame) -> DataFrame:
@@ -42,20 +44,37 @@ def date_spellings(*filing_tables: DataFrame) -> DataFrame:
     return texts.select("date_text", parse_date(F.col("date_text")).alias("parsed_date"), "occurrences")
 
 
-def archive_load_status(volumes: DataFrame, filings: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Each landed day or month with its filings that are `stored` or still `waiting`; else it was `missed`.
+def archive_load_status(volumes: DataFrame, filings: DataFrame, incoming: DataFrame, as_of: date) -> DataFrame:
+    """Per landed day or month, how many volumes have each status, and the period's `load_status`.
 
-    The daily ingest takes only the newest archive, so a day on which it did not run stays unloaded.
+    A volume, or a day inside a year bundle, is `stored` if a stored filing comes from it, else `waiting` if
+    an incoming one does. Otherwise it is `not_due` before its day or the end of its month, `unreadable`,
+    `empty` without documents, or else `missed`: loading it again is harmless, even where it was loaded and
+    all its filings have been replaced or rejected. A period takes the first of `VOLUME_STATUSES` that any
+    volume has, but is `partly_loaded` if it has both missed volumes and others with filings.
     """
-    sources = {
-        "landed_volumes": volumes.select(archive_period(archive_name()).alias("run_code")),
-        "stored_filings": filings,
-        "waiting_filings": incoming.select("arrival_seq", "run_code").distinct(),
-    }
-    rows = union_all(table.select("run_code", F.lit(name).alias("source")) for name, table in sources.items())
-    runs = rows.dropna().groupBy("run_code").agg(*(F.count_if(F.col("source") == name).alias(name) for name in sources))
-    status = F.when(F.col("waiting_filings") > 0, "waiting").when(F.col("stored_filings") > 0, "stored")
-    return runs.where(F.col("landed_volumes") > 0).withColumn("load_status", status.otherwise("missed"))
+
+    def origins(table, flag):
+        return table.groupBy("zip_url").agg(F.lit(True).alias(flag))
+
+    run_code = F.col("run_code")
+    is_due = F.when(F.length(run_code) == len("yyyy-MM"), run_code < f"{as_of:%Y-%m}").otherwise(run_code <= str(as_of))
+    status = (
+        F.when(F.col("stored"), "stored")
+        .when(F.col("waiting"), "waiting")
+        .when(~is_due, "not_due")
+        .when(~F.col("readable"), "unreadable")
+        .when(F.col("documents") == 0, "empty")
+        .otherwise("missed")
+    )
+    parts = loadable_parts(volumes).join(origins(filings, "stored"), "zip_url", "left")
+    parts = parts.join(origins(incoming, "waiting"), "zip_url", "left").select(run_code, status.alias("status"))
+    counts = {name: F.count_if(F.col("status") == name) for name in VOLUME_STATUSES}
+    partly = F.when((counts["missed"] > 0) & (counts["stored"] + counts["waiting"] > 0), "partly_loaded")
+    return parts.groupBy(run_code).agg(
+        F.coalesce(partly, *(F.when(count > 0, name) for name, count in counts.items())).alias("load_status"),
+        *(count.alias(f"{name}_volumes") for name, count in counts.items()),
+    )
 
 
 def register_coverage(filings: DataFrame, register: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """Queries that check the stored filings and the register."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.analytics import quality
+from ledgerloom.analytics import quality, recovery
 from ledgerloom.models.unusual import score_filings
+from ledgerloom.plans.trial import REPORTING_DAY
 from ledgerloom.sources.tables import Tables
 
 
@@ -18,10 +21,10 @@ def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.date_spellings(tables.read("filings"), tables.read("incoming_filings"))
 
 
-def archive_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the filings of each landed daily and monthly archive are stored, waiting or were missed."""
+def archive_load_status(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    """Per landed day and month, how many volumes are stored, waiting, missed, unreadable or not yet due."""
     inputs = map(Tables(spark, data_dir).read, ("account_archives", "filings", "incoming_filings"))
-    return quality.archive_load_status(*inputs)
+    return quality.archive_load_status(*inputs, as_of)
 
 
 def register_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +61,12 @@ def name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.name_mismatches(tables.read("filings"), tables.read("company_register"))
 
 
+def recover_company_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registered company, found by name, of each filing that has no number or only the template's."""
+    tables = Tables(spark, data_dir)
+    return recovery.recover_numbers(tables.read("filings"), tables.read("company_register"))
+
+
 def unusual_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filing scored against its company's history and its sector, likely errors marked for review."""
     tables = Tables(spark, data_dir)
