@@ -21,6 +21,14 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*(value.alias(name) for name, value in doc_key().items()), "text")
 
 
+def hashed(findings: DataFrame) -> DataFrame:
+    """Mark the side of a join that has one small row per key, but grows with the corpus.
+
+    It is hashed partition by partition, so it is never broadcast and the large side is never sorted.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def attach(
     docs: DataFrame,
     findings: DataFrame,
@@ -53,7 +61,7 @@ def with_group_summary(
     """
     summaries = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in summary.items()))
     with staged(summaries if wanted is None else summaries.where(wanted), "groups") as groups:
-        yield rows.join(groups, list(keys))
+        yield rows.join(hashed(groups), list(keys))
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import Ragged, changes, mix, multipliers, shingles, text_slices, word_hashes
-from ledgerloom.llm.frames import DOC_KEY, attach, doc_key, keyed_texts, with_group_summary
+from ledgerloom.llm.frames import DOC_KEY, attach, doc_key, hashed, keyed_texts, with_group_summary
 from ledgerloom.operators.graph import EDGES_IN_MEMORY, connected_components, least_connected
 from ledgerloom.storage.scratch import materialize, staged
 
@@ -65,7 +65,8 @@ class JaccardJoin:
     def keep_one_per_class(self, docs: DataFrame) -> DataFrame:
         """The rows of `docs`, unchanged, that come first in their class. Rows equal in id and text go together."""
         losers = self._classified(docs).where(F.struct(*DOC_KEY) != F.col("class_first")).select(*DOC_KEY).distinct()
-        return attach(docs, materialize(losers, "near-copies"), doc_key(), keep=lambda row, found: found.isNull())
+        losers = hashed(materialize(losers, "near-copies"))
+        return attach(docs, losers, doc_key(), keep=lambda row, found: found.isNull())
 
     @cached_property
     def band_hashes(self) -> int:
@@ -99,12 +100,12 @@ class JaccardJoin:
                 schema = "bucket long, band int, tile long, set_id binary, slot long, partners binary"
                 survivors = keep(_by_tile(tiles).mapInArrow(self._prune, schema), "survivors")
             needed = keep(sets.join(survivors, "set_id", "left_semi").select("first.*", "set_id", "copies"), "needed")
-            contents = texts.join(needed, list(DOC_KEY)).select("set_id", "copies", "text")
+            contents = texts.join(hashed(needed), list(DOC_KEY)).select("set_id", "copies", "text")
             contents = contents.mapInArrow(self._list_shingles, "set_id binary, copies long, shingles binary")
             loaded = _by_tile(survivors.join(contents, "set_id"), "slot")
             links = keep(loaded.mapInArrow(self._verify, "set_id binary, links long, leader binary"), "links")
             outcomes = keep(scratch.enter_context(_set_outcomes(sets, links)), "set-classes")
-            return materialize(signed.join(outcomes, "set_id", "left").select(*DOC_KEY, "class_first", "n_links"), "classes")
+            return materialize(signed.join(hashed(outcomes), "set_id", "left").select(*DOC_KEY, "class_first", "n_links"), "classes")
 
     def _shingle_sets(self, texts: pa.Array) -> Ragged:
         return shingles(word_hashes(Ragged.from_arrow(texts)), self.width, keep_short=True).distinct()
@@ -135,7 +136,7 @@ class JaccardJoin:
         own, other = F.pmod(F.xxhash64("set_id"), "blocks"), F.col("other")
         with with_group_summary(banded, ["bucket", "band"], summary, F.col("members") > 1) as shared:
             yield (
-                shared.join(sets.select("set_id", "signature"), "set_id")
+                shared.join(hashed(sets.select("set_id", "signature")), "set_id")
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                 .withColumn("tile", F.least(own, other) * F.col("blocks") + F.greatest(own, other))
                 .select(*_TILE, "set_id", "signature", F.signum(own - other).cast("byte").alias("side"))
