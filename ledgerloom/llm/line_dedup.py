@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.columns import WHITE_SPACE, WORD, let, positions
-from ledgerloom.llm.frames import DOC_KEY, attach, doc_key, keyed_texts, with_group_summary
+from ledgerloom.llm.frames import DOC_KEY, attach, doc_key, hashed, keyed_texts, with_group_summary
 from ledgerloom.storage.scratch import materialize, staged
 
 
@@ -54,14 +54,14 @@ def remove_repeated_lines(docs: DataFrame, run_lines: int = 3, gram_lines: int =
         count = F.when(found.isNull(), 0).otherwise(removed).cast("long")
         return {"text": _kept_text(row, found, run_lines), "n_removed_lines": count}
 
-    return attach(docs, repeated_runs(docs, run_lines, gram_lines), doc_key(), rewritten)
+    return attach(docs, hashed(repeated_runs(docs, run_lines, gram_lines)), doc_key(), rewritten)
 
 
 def drop_repeated_lines(docs: DataFrame, run_lines: int = 3, gram_lines: int = 2) -> DataFrame:
     """Like `remove_repeated_lines`, but no column is added and a document that loses all its words goes."""
     return attach(
         docs,
-        repeated_runs(docs, run_lines, gram_lines),
+        hashed(repeated_runs(docs, run_lines, gram_lines)),
         doc_key(),
         columns=lambda row, found: {"text": _kept_text(row, found, run_lines)},
         keep=lambda row, found: found.isNull() | _kept_text(row, found, run_lines).rlike(WORD),
