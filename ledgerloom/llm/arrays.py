@@ -106,6 +106,11 @@ def ranges(starts: np.ndarray, counts: np.ndarray, step: int = 1) -> np.ndarray:
     return np.repeat(starts - before * step, counts) + np.arange(counts.sum()) * step
 
 
+def chunks(count: int, size: int) -> Iterator[slice]:
+    """The positions below `count`, `size` at a time."""
+    return (slice(start, min(start + size, count)) for start in range(0, count, size))
+
+
 def multipliers(count: int) -> np.ndarray:
     """Fixed odd numbers; multiplying 32-bit hashes by one of them is one MinHash permutation."""
     return mix(np.arange(1, count + 1, dtype=np.uint64) * ODD).astype(np.uint32) | np.uint32(1)
@@ -126,9 +131,18 @@ def unnested(lists: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     return rows, [field.to_numpy() for field in lists.flatten().flatten()]
 
 
+def lower_case(texts: pa.Array) -> Ragged:
+    """The UTF-8 bytes of texts in lower case. Spark lets invalid bytes pass; they become U+FFFD."""
+    try:
+        return Ragged.from_arrow(pc.utf8_lower(texts))
+    except pa.ArrowInvalid:
+        cells = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        return Ragged.from_arrow(pc.utf8_lower(pa.array([cell.decode(errors="replace") for cell in cells])))
+
+
 def folded(texts: pa.Array) -> Ragged:
-    """The UTF-8 bytes of texts in lower case, with a space for each ASCII character but letters and digits."""
-    lower = Ragged.from_arrow(pc.utf8_lower(texts))
+    """`lower_case`, with a space for each ASCII character but letters and digits."""
+    lower = lower_case(texts)
     return Ragged(np.frombuffer(lower.values.tobytes().translate(_PLAIN), np.uint8), lower.offsets)
 
 

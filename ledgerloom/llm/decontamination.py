@@ -104,7 +104,8 @@ class ItemIndex:
             for row, items in partition.candidates(docs):
                 held, wanted = np.sort(docs[row]), self.sets.take(items)
                 shared = wanted.totals(held.take(np.searchsorted(held, wanted.values), mode="clip") == wanted.values)
-                yield np.column_stack([np.full(len(items), row), items, shared])[shared / wanted.counts >= self.threshold]
+                contained = shared / wanted.counts >= self.threshold
+                yield np.column_stack([np.full(len(items), row), items, shared])[contained]
 
 
 def find_benchmark_items(

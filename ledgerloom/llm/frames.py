@@ -47,7 +47,8 @@ def attach(
     joined = left.join(findings.select(*keys, F.struct("*").alias("found")), list(keys), "left").where(keep(row, found))
     changed = dict(columns(row, found))
     values = [changed.pop(name.lower(), row[name]) for name in docs.columns] + list(changed.values())
-    return joined.select(*(value.alias(f"_{place}") for place, value in enumerate(values))).toDF(*docs.columns, *changed)
+    numbered = joined.select(*(value.alias(f"_{place}") for place, value in enumerate(values)))
+    return numbered.toDF(*docs.columns, *changed)
 
 
 @contextmanager

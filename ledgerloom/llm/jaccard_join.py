@@ -11,6 +11,7 @@ per set: its number of links, and a leader that stands for all links of the tile
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import Ragged, changes, mix, multipliers, shingles, text_slices, word_hashes
+from ledgerloom.llm.arrays import Ragged, changes, chunks, mix, multipliers, shingles, text_slices, word_hashes
 from ledgerloom.llm.frames import DOC_KEY, attach, doc_key, hashed, keyed_texts, with_group_summary
 from ledgerloom.operators.graph import EDGES_IN_MEMORY, connected_components, least_connected
 from ledgerloom.storage.scratch import materialize, staged
@@ -77,13 +78,8 @@ class JaccardJoin:
     @cached_property
     def least_matches(self) -> dict[int, int]:
         """For each number of values compared, the fewest matches with which a pair stays a candidate."""
-        return {
-            seen: next(
-                (matches for matches, chance in enumerate(posteriors(seen, self.threshold)) if chance >= self.tolerance),
-                seen,
-            )
-            for seen in range(HASHES_PER_LOOK, HASHES + 1, HASHES_PER_LOOK)
-        }
+        looks = range(HASHES_PER_LOOK, HASHES + 1, HASHES_PER_LOOK)
+        return {seen: min(bisect_left(posteriors(seen, self.threshold), self.tolerance), seen) for seen in looks}
 
     def _classified(self, docs: DataFrame) -> DataFrame:
         """Per input row its key, with `class_first` and `n_links` if it has shingles."""
@@ -105,7 +101,8 @@ class JaccardJoin:
             loaded = _by_tile(survivors.join(contents, "set_id"), "slot")
             links = keep(loaded.mapInArrow(self._verify, "set_id binary, links long, leader binary"), "links")
             outcomes = keep(scratch.enter_context(_set_outcomes(sets, links)), "set-classes")
-            return materialize(signed.join(hashed(outcomes), "set_id", "left").select(*DOC_KEY, "class_first", "n_links"), "classes")
+            classified = signed.join(hashed(outcomes), "set_id", "left")
+            return materialize(classified.select(*DOC_KEY, "class_first", "n_links"), "classes")
 
     def _shingle_sets(self, texts: pa.Array) -> Ragged:
         return shingles(word_hashes(Ragged.from_arrow(texts)), self.width, keep_short=True).distinct()
@@ -164,7 +161,7 @@ class JaccardJoin:
         matches = np.zeros(len(left), np.uint8)
         for seen, least in self.least_matches.items():
             look = np.ascontiguousarray(signatures[:, seen - HASHES_PER_LOOK : seen])
-            for some in _chunks(len(left), _PAIRS_AT_ONCE):
+            for some in chunks(len(left), _PAIRS_AT_ONCE):
                 matches[some] += (look[left[some]] == look[right[some]]).sum(axis=1, dtype=np.uint8)
             stays = matches >= least
             left, right, matches = left[stays], right[stays], matches[stays]
@@ -177,7 +174,8 @@ class JaccardJoin:
     def _verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per tile and linked set: how many documents it links to there, and the leader that they lead to."""
         for rows, tiles in _whole_tiles(batches):
-            sets, partners = Ragged.from_arrow(rows["shingles"], np.uint64), Ragged.from_arrow(rows["partners"], np.int32)
+            sets = Ragged.from_arrow(rows["shingles"], np.uint64)
+            partners = Ragged.from_arrow(rows["partners"], np.int32)
             slots, copies = rows["slot"].to_numpy(), rows["copies"].to_numpy()
             links, leaders = np.zeros(len(slots), np.int64), np.arange(len(slots))
             for start, stop in tiles:
@@ -199,7 +197,8 @@ def posteriors(seen: int, threshold: float) -> list[float]:
     Under a uniform prior the posterior is a beta distribution, whose tail is a sum of binomial terms.
     """
     trials = seen + 1
-    return list(accumulate(math.comb(trials, k) * threshold**k * (1 - threshold) ** (trials - k) for k in range(trials)))
+    terms = (math.comb(trials, k) * threshold**k * (1 - threshold) ** (trials - k) for k in range(trials))
+    return list(accumulate(terms))
 
 
 def _distinct_sets(signed: DataFrame) -> DataFrame:
@@ -217,7 +216,8 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
 @contextmanager
 def _set_outcomes(sets: DataFrame, links: DataFrame) -> Iterator[DataFrame]:
     """For each set with a copy or a link: the first document of its class, and each copy's `n_links`."""
-    edges = links.where(F.col("set_id") != F.col("leader")).select(F.hex("set_id").alias("a"), F.hex("leader").alias("b"))
+    edges = links.where(F.col("set_id") != F.col("leader"))
+    edges = edges.select(F.hex("set_id").alias("a"), F.hex("leader").alias("b"))
     # Tasks that are as full as they may be leave the fewest edges for the next pass.
     components = connected_components(edges.coalesce(1 + edges.count() // EDGES_IN_MEMORY))
     described = (
@@ -243,7 +243,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
     """Sorted rows in batches that cut no tile in two, each with the row ranges of its tiles."""
     rest = None
     for batch in batches:
-        for some in _chunks(batch.num_rows, 2000):
+        for some in chunks(batch.num_rows, 2000):
             rows = pa.concat_batches([batch[some]] if rest is None else [rest, batch[some]])
             starts = np.flatnonzero(np.any([changes(rows[name].to_numpy()) for name in _TILE], axis=0)).tolist()
             rest = rows.slice(starts[-1])
@@ -271,19 +271,15 @@ def _overlaps(sets: Ragged, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     is_shared = ~(is_first & np.append(is_first[1:], True))
     rows, columns = sets.rows[order[is_shared]], np.cumsum(is_first[is_shared]) - 1
     overlaps = np.zeros(len(left), np.int64)
-    for part in _chunks(columns[-1] + 1 if len(columns) else 0, _BITSET_COLUMNS):
+    for part in chunks(columns[-1] + 1 if len(columns) else 0, _BITSET_COLUMNS):
         cells = slice(*np.searchsorted(columns, [part.start, part.stop]))
         held = np.zeros((len(sets), 64 * math.ceil((part.stop - part.start) / 64)), bool)
         held[rows[cells], columns[cells] - part.start] = True
         bits = np.packbits(held, axis=1).view(np.uint64)
-        for some in _chunks(len(left), _PAIRS_AT_ONCE):
+        for some in chunks(len(left), _PAIRS_AT_ONCE):
             overlaps[some] += np.bitwise_count(bits[left[some]] & bits[right[some]]).sum(axis=1, dtype=np.int64)
     return overlaps
 
 
-def _chunks(count: int, size: int) -> Iterator[slice]:
-    return (slice(start, min(start + size, count)) for start in range(0, count, size))
-
-
 def _binary_rows(matrix: np.ndarray) -> pa.Array:
     return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).to_arrow()

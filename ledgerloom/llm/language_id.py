@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import Ragged, folded, multipliers, text_slices
+from ledgerloom.llm.arrays import SLICE_BYTES, Ragged, chunks, eight_bytes, folded, multipliers, text_slices
 from ledgerloom.llm.frames import documents_among, first_per_group
 from ledgerloom.llm.logistic import sigmoid
 
@@ -84,7 +84,8 @@ def train_language_model(labelled: DataFrame, per_language: int = 1000, max_exam
     usable = labelled.select("doc_id", "text", "lang").dropna().where(_has_letter())
     sample = first_per_group(usable.select("doc_id", "lang"), ["lang"], [F.xxhash64("doc_id")], per_language)
     examples = documents_among(usable, sample.orderBy("rank", "lang").limit(max_examples))
-    examples = examples.mapInArrow(_sparse_features, "doc_id long, lang string, grams binary").toArrow().sort_by("doc_id")
+    examples = examples.mapInArrow(_sparse_features, "doc_id long, lang string, grams binary")
+    examples = examples.toArrow().sort_by("doc_id")
     languages, labels = np.unique(np.array(examples["lang"].to_pylist(), object), return_inverse=True)
     grams, code = Ragged.from_arrow(examples["grams"], _SPARSE_ENTRY), codewords(len(languages))
     weights = _fit_bits(grams, labels, code)
@@ -108,17 +109,16 @@ def codewords(languages: int) -> np.ndarray:
 def gram_features(texts: pa.Array) -> np.ndarray:
     """Per text a unit vector: the root of the share of each hashed n-gram of 1 to 4 bytes."""
     text = folded(pc.binary_join_element_wise(" ", texts.cast(pa.string()).fill_null(""), " " * (LONGEST_GRAM - 1), ""))
-    padded = np.concatenate([text.values, np.zeros(LONGEST_GRAM, np.uint8)])
-    fours = np.ndarray(len(text.values), "<u4", padded, strides=(1,)).copy()
+    eights, counts = eight_bytes(text.values), np.zeros((len(text) + 1) * _FEATURES, np.int32)
     # The last positions of a text reach into the next, so they are counted in a spare row.
-    first_cell = text.rows << FEATURE_BITS
-    first_cell[text.offsets[1:, None] - np.arange(1, LONGEST_GRAM)] = len(text) << FEATURE_BITS
-    counts = np.zeros((len(text) + 1) * _FEATURES, np.int32)
-    for size, factor in enumerate(multipliers(LONGEST_GRAM), 1):
-        grams = fours & np.uint32((1 << 8 * size) - 1)
-        grams *= factor
-        grams >>= np.uint32(32 - FEATURE_BITS)
-        np.add.at(counts, first_cell + grams, np.int32(1))
+    bounds = np.append(0, np.column_stack([text.offsets[1:] - LONGEST_GRAM + 1, text.offsets[1:]]))
+    rows = np.column_stack([np.arange(len(text)), np.full(len(text), len(text))]).ravel()
+    for part in chunks(len(text.values), 2 * SLICE_BYTES):
+        fours = eights[part].astype(np.uint32)
+        first_cell = np.repeat(rows << FEATURE_BITS, np.diff(bounds.clip(part.start, part.stop)))
+        for size, factor in enumerate(multipliers(LONGEST_GRAM), 1):
+            grams = (fours & np.uint32((1 << 8 * size) - 1)) * factor >> np.uint32(32 - FEATURE_BITS)
+            np.add.at(counts, first_cell + grams, np.int32(1))
     shares = counts[:-_FEATURES].reshape(-1, _FEATURES).astype(np.float32)
     shares *= (1 / (LONGEST_GRAM * (text.counts - LONGEST_GRAM + 1))).astype(np.float32)[:, None]
     return np.sqrt(shares, out=shares)

@@ -97,7 +97,8 @@ def _extended(matches: DataFrame, run_lines: int, reach: int) -> DataFrame:
 
 
 def _kept_text(row: Column, found: Column, run_lines: int) -> Column:
-    return F.when(found.isNull(), row.text).otherwise(F.array_join(_kept_lines(row.text, found.starts, run_lines), "\n"))
+    rejoined = F.array_join(_kept_lines(row.text, found.starts, run_lines), "\n")
+    return F.when(found.isNull(), row.text).otherwise(rejoined)
 
 
 def _kept_lines(text: Column, starts: Column, run_lines: int) -> Column:

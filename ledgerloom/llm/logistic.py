@@ -8,7 +8,9 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float, offset: np.ndarray | float = 0.0) -> np.ndarray:
+def fit_logistic(
+    features: np.ndarray, labels: np.ndarray, penalty: float, offset: np.ndarray | float = 0.0
+) -> np.ndarray:
     """The weights, and last the bias, that best correct the margins `offset`; all 0 without rows.
 
     This is Newton's method under an L2 `penalty`, with a step that is halved until it lowers the loss.

@@ -20,6 +20,7 @@ from ledgerloom.llm.arrays import Ragged, changes, text_slices, unnested
 from ledgerloom.llm.frames import documents_among, first_per_group
 from ledgerloom.llm.logistic import fit_logistic, margins_of, sigmoid
 from ledgerloom.llm.quality_views import TAG_BUCKETS, TERM_BITS, Views
+from ledgerloom.operators.ranking import top_k
 from ledgerloom.storage.scratch import staged
 
 # Who learns from a lesson. A true label teaches both views, or is kept back for calibration.
@@ -117,8 +118,8 @@ def cotrain(
             return scratch.enter_context(staged(rows, purpose))
 
         def examples_for(lessons: DataFrame) -> DataFrame:
-            per_doc = lessons.groupBy("doc_id").agg(F.collect_set(F.struct("target", "pupil", "label")).alias("lessons"))
-            per_doc = keep(per_doc.coalesce(1), "lessons")
+            gathered = F.collect_set(F.struct("target", "pupil", "label")).alias("lessons")
+            per_doc = keep(lessons.groupBy("doc_id").agg(gathered).coalesce(1), "lessons")
             return keep(documents_among(pages, per_doc).join(F.broadcast(per_doc), "doc_id"), "examples")
 
         truths = keep(_true_labels(labels, targets).join(pages, "doc_id", "left_semi"), "labels")
@@ -191,16 +192,18 @@ def _telling_terms(examples: DataFrame) -> DataFrame:
     counts = examples.mapInArrow(_count_terms, "target int, term long, ones long, zeros long")
     counts = counts.groupBy("target", "term").agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros"))
     taught = examples.select(F.inline("lessons")).where(F.col("pupil").isin(CONTENT, BOTH_VIEWS))
-    totals = taught.groupBy("target").agg(F.sum("label").alias("all_ones"), F.sum(1 - F.col("label")).alias("all_zeros"))
+    totals = taught.groupBy("target").agg(
+        F.sum("label").alias("all_ones"), F.sum(1 - F.col("label")).alias("all_zeros")
+    )
     ones, zeros, all_ones, all_zeros = map(F.col, ("ones", "zeros", "all_ones", "all_zeros"))
 
     def log_likelihood(*parts: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / sum(parts))).otherwise(0) for part in parts)
 
     split = log_likelihood(ones, zeros) + log_likelihood(all_ones - ones, all_zeros - zeros)
-    rated = counts.join(F.broadcast(totals), "target").withColumn("evidence", 2 * (split - log_likelihood(all_ones, all_zeros)))
-    telling = rated.where(F.col("evidence") >= _LEAST_EVIDENCE)
-    return first_per_group(telling, ["target"], [F.desc("evidence"), F.col("term")], TERMS_PER_TARGET).select("target", "term")
+    evidence = 2 * (split - log_likelihood(all_ones, all_zeros))
+    telling = counts.join(F.broadcast(totals), "target").where(evidence >= _LEAST_EVIDENCE)
+    return top_k(telling, ["target"], [evidence.desc(), "term"], TERMS_PER_TARGET, "rank").select("target", "term")
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,14 +212,14 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.sort(np.concatenate([terms << 32 | rows for rows, terms in Views(batch).terms()]))
         pairs = pairs[changes(pairs)]
         first = np.flatnonzero(changes(pairs >> 32))
-        holders = Ragged(pairs & 0xFFFFFFFF, np.append(first, len(pairs)))
+        terms, holders = pairs[first] >> 32, Ragged(pairs & 0xFFFFFFFF, np.append(first, len(pairs)))
         rows, (targets, pupils, labels) = unnested(batch["lessons"])
         for target in np.unique(targets):
             own = (targets == target) & np.isin(pupils, (CONTENT, BOTH_VIEWS))
             label_of_row = np.full(batch.num_rows, -1)
             label_of_row[rows[own]] = labels[own]
             ones, zeros = (holders.totals(label_of_row[holders.values] == label) for label in (1, 0))
-            yield pa.record_batch({"target": np.full(len(first), target), "term": pairs[first] >> 32, "ones": ones, "zeros": zeros})
+            yield pa.record_batch({"target": np.full(len(terms), target), "term": terms, "ones": ones, "zeros": zeros})
 
 
 def _features(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iterator[tuple]:

@@ -145,7 +145,8 @@ def _repeat_words(words: Column) -> Column:
 
     def repeated_starts(ordered):
         def has_twin(entry, place):
-            return (F.get(ordered, place - 1).phrase == entry.phrase) | (F.get(ordered, place + 1).phrase == entry.phrase)
+            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
+            return (before.phrase == entry.phrase) | (after.phrase == entry.phrase)
 
         return F.sort_array(F.filter(ordered, has_twin).start)
 

@@ -80,4 +80,4 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be good prose and to be toxic, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
     scores = cotrain(docs, read_table(spark, data_dir, "labels")).scores()
-    return docs.select("doc_id", *(score.alias(name) for name, score in scores.items()), is_wanted(scores).alias("kept"))
+    return docs.withColumns(scores | {"kept": is_wanted(scores)}).select("doc_id", *scores, "kept")

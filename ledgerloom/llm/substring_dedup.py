@@ -25,6 +25,7 @@ from ledgerloom.llm.arrays import (
     ODD,
     Ragged,
     changes,
+    chunks,
     mix,
     ranges,
     text_slices,
@@ -39,6 +40,7 @@ from ledgerloom.storage.scratch import materialize, staged
 _STRETCHES = "doc_id long, version int, anchor long, content long, start int, stop int"
 _PAIR_PASSES_PER_RUN_PASS = 6
 _LENGTH_BITS = 8
+_WINDOWS_AT_ONCE = 1 << 17
 
 
 def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -134,13 +136,17 @@ def _symbols(names: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, ...]]
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The texts of a slice are recompressed as one: an anchor does not depend on what surrounds its window."""
+    """An anchor depends on its window alone, so short texts are recompressed together and long ones in parts."""
     for batch in text_slices(batches):
         words = word_hashes(Ragged.from_arrow(batch["text"]))
         counts = np.maximum(words.counts - window + 1, 0)
         starts, rows = ranges(words.offsets[:-1], counts), np.repeat(np.arange(len(words)), counts)
         if len(starts):
-            anchor = anchors(words.values, window)[starts]
+            anchor = np.empty_like(words.values)
+            for part in chunks(len(anchor), _WINDOWS_AT_ONCE):
+                reach = slice(part.start, part.stop + window)
+                anchor[reach] = anchors(words.values[reach], window)
+            anchor = anchor[starts]
             first = np.flatnonzero(changes(anchor) | changes(rows))
             content = np.add.reduceat(window_hashes(words.values, window)[starts], first)
             yield _stretch_rows(batch, rows, starts - words.offsets[rows], first, anchor[first], content, window)
@@ -184,10 +190,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened, closed = (np.bincount(words.offsets[rows] + end, minlength=len(lengths) + 1) for end in ends)
         stays = np.cumsum(opened - closed)[:-1] == 0
         # Every second piece between the starts and ends of words is a word.
-        edges = np.append(np.column_stack([words.values, words.values + lengths]), len(text.values))
-        pieces = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(text.values))
+        edges = np.append(np.column_stack([words.values, words.values + lengths]), len(text.values)).astype(np.int32)
+        pieces = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(text.values))
         kept = Ragged.from_counts(2 * np.flatnonzero(stays), words.totals(stays))
         joined = pc.binary_join(pa.ListArray.from_arrays(kept.offsets.astype(np.int32), pieces.take(kept.values)), " ")
-        yield pa.record_batch(
-            {"doc_id": batch["doc_id"], "n_words": words.counts, "n_removed": words.counts - kept.counts, "text": joined}
-        )
+        counts = {"n_words": words.counts, "n_removed": words.counts - kept.counts}
+        yield pa.record_batch({"doc_id": batch["doc_id"], **counts, "text": joined})

@@ -80,7 +80,8 @@ def train_url_model(
     any example every URL scores one half, which the default threshold allows.
     """
     url = F.col("url")
-    sample = labelled.select("url", "blocked").dropna().distinct().orderBy(F.xxhash64(url), "blocked").limit(max_examples)
+    sample = labelled.select("url", "blocked").dropna().distinct()
+    sample = sample.orderBy(F.xxhash64(url), "blocked").limit(max_examples)
     prepared = sample.select(_features(host_of(url), path_of(url)).alias("features"), F.col("blocked").cast("double"))
     weights, squares = [0.0] * (FEATURES + 1), [1e-6] * (FEATURES + 1)
     with staged(prepared, "url-examples") as examples:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ledgerloom.llm.arrays import chunks
 from ledgerloom.operators.sizing import task_count
 from ledgerloom.storage import files
 from ledgerloom.storage.scratch import materialize, staged
@@ -75,9 +76,10 @@ def write_archives(
     if system.exists(location):
         raise FileExistsError(f"{folder} exists already")
     system.mkdirs(location)
-    folder = system.makeQualified(location).toString()
+    folder = files.qualified(spark, folder)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
+    rows = rows.withColumn("digest", F.sha2("payload", 256))
     originals = (
         rows.where(F.col("page_id").isNotNull() & (F.length("payload") >= least_revisit_bytes))
         .groupBy("digest")
@@ -109,15 +111,15 @@ def read_chunks(segments: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     return segments.repartition(tasks).mapInArrow(partial(_read_files, size=chunk_bytes), from_arrow_schema(_CHUNKS))
 
 
-def page_index(chunks: DataFrame) -> DataFrame:
+def page_index(chunk_table: DataFrame) -> DataFrame:
     """Per response or revisit: `page_id`, `payload_bytes`, `payload_digest`, `record_type`, `refers_to`.
 
     Length and digest are measured on the payload as read, for a revisit on that of its response, whose
-    page is `refers_to`; they are null if that is not among `chunks`. `intact` says whether the digest is
+    page is `refers_to`; they are null if that is not in the table. `intact` says whether the digest is
     the SHA-256 that the record declares, and `n_chunks` how many rows the record itself has.
     """
     is_page = F.col("is_last") & F.col("record_type").isin("response", "revisit")
-    records = materialize(chunks.where(is_page).drop("data"), "warc-records")
+    records = materialize(chunk_table.where(is_page).drop("data"), "warc-records")
     is_response = F.col("record_type") == "response"
     measured = F.struct("page_id", "bytes_so_far", "digest_so_far").alias("measured")
     responses = records.where(is_response).select(F.col("record_id").alias("refers_to_record"), measured).distinct()
@@ -139,9 +141,11 @@ def page_index(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _write_files(batches: Iterator[pa.RecordBatch], folder: str, date: str, segment_bytes: int) -> Iterator[pa.RecordBatch]:
+def _write_files(batches: Iterator[pa.RecordBatch], folder: str, date: str, segment_bytes: int) -> Iterator[
+    pa.RecordBatch
+]:
     """Every attempt at a task writes files of its own, so a late twin cannot spoil those that were committed."""
-    pages = (page for batch in batches for start in range(0, len(batch), 64) for page in batch.slice(start, 64).to_pylist())
+    pages = (page for batch in batches for some in chunks(len(batch), 64) for page in batch[some].to_pylist())
     page = next(pages, None)
     while page:
         path, ends = f"{folder}/pages-{uuid.uuid4().hex}.warc.gz", [0]

@@ -25,7 +25,8 @@ def test_unlabelled_documents_are_judged_like_the_labelled_ones(spark, large_inp
     scores = cotrain(docs, labels_of(spark, labels), max_labelled=350).scores()
     judged = docs.withColumns(scores | {"kept": is_wanted(scores)}).collect()
     assert len(judged) == docs.count() and all(0 <= row.quality_score <= 1 >= row.toxic_score >= 0 for row in judged)
-    assert np.mean([row.kept == (truth[row.doc_id] == (1, 0)) for row in judged if row.doc_id in range(400, 1200)]) > 0.98
+    unlabelled = [row for row in judged if row.doc_id in range(400, 1200)]
+    assert np.mean([row.kept == (truth[row.doc_id] == (1, 0)) for row in unlabelled]) > 0.98
 
 
 def test_the_metadata_view_teaches_the_content_view_words_that_no_label_shows(spark):

@@ -48,7 +48,8 @@ def test_many_windows_share_one_anchor():
 def test_removal_equals_brute_force(spark, large_inputs, window):
     prose = Prose(window)
     passages = [prose.words(count) for count in (49, 50, 51, 300)]
-    passages += [["la"] * 120, ["la", "di"] * 70, prose.choices("ab", k=200), ["x" * 70 + "1"] * 60, ["x" * 70 + "2"] * 60]
+    passages += [["la"] * 120, ["la", "di"] * 70, prose.choices("ab", k=200)]
+    passages += [["x" * 70 + "1"] * 60, ["x" * 70 + "2"] * 60]
     rows = []
     for doc_id in prose.sample(range(-50, 500), 150):
         parts = [prose.edited(prose.choice(passages), prose.choice([0, 0, 1, 4])) for _ in range(prose.randint(1, 3))]
@@ -59,5 +60,11 @@ def test_removal_equals_brute_force(spark, large_inputs, window):
     assert_same_rows(cleaned, brute_force(rows, window))
 
 
+def test_a_repeat_is_found_across_the_parts_of_a_very_long_text(spark):
+    tokens = [f"w{number}" for number in range(300_000)]
+    rows = [(9, " ".join(tokens)), (1, " ".join(tokens[131_050:131_100])), (2, " ".join(tokens[-50:]))]
+    assert values(remove_repeated_passages(documents(spark, rows)), "doc_id", "n_removed") == [(1, 0), (2, 0), (9, 100)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()

@@ -65,9 +65,11 @@ def test_a_large_payload_comes_back_in_chunks_with_running_digests(spark, tmp_pa
 def test_archives_of_other_writers_are_read_and_damaged_ones_refused(spark, tmp_path):
     def read(name, content):
         (tmp_path / name).write_bytes(content)
-        return values(read_chunks(whole_files(spark.read.format("binaryFile").load(str(tmp_path / name)))), "record_id", "data")
+        listing = spark.read.format("binaryFile").load(str(tmp_path / name))
+        return values(read_chunks(whole_files(listing)), "record_id", "data")
 
-    assert read("a.warc", FOREIGN) == read("b.warc.gz", gzip.compress(FOREIGN)) == [("<urn:a>", b"abc"), ("<urn:b>", b"hello")]
+    payloads = [("<urn:a>", b"abc"), ("<urn:b>", b"hello")]
+    assert read("a.warc", FOREIGN) == read("b.warc.gz", gzip.compress(FOREIGN)) == payloads
     for name, content in {"cut.warc": FOREIGN[:-7], "junk.warc": b"junk\n" + FOREIGN}.items():
         with pytest.raises(Exception, match="DamagedArchiveError"):
             read(name, content)
