@@ -6,7 +6,7 @@ shuffle is needed to put the chunks together.
 
 Each record is a gzip member of its own, so an archive can be opened at any record. The writer lists such
 places in a table of *segments*, by which the reader shares a file among tasks. That table is committed by
-Spark and is the list of what was written: a file left behind by a lost task is not in it.
+Spark and is the list of what was written: a file left behind by a lost task is not in it, and is removed.
 """
 
 import hashlib
@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.llm.arrays import chunks
+from ledgerloom.operators.frames import local_frame
 from ledgerloom.operators.sizing import task_count
+from ledgerloom.schemas import LONG, TEXT, struct_of
 from ledgerloom.storage import files
 from ledgerloom.storage.scratch import materialize, staged
 
@@ -92,7 +94,11 @@ def write_archives(
         records = rows.join(repeated, "digest", "left").withColumn("original", F.when(is_revisit, F.col("original")))
         write = partial(_write_files, folder=folder, date=date, segment_bytes=segment_bytes)
         records.mapInArrow(write, from_arrow_schema(_SEGMENTS)).write.parquet(f"{folder}/segments")
-    return spark.read.schema(from_arrow_schema(_SEGMENTS)).parquet(f"{folder}/segments")
+    segments = spark.read.schema(from_arrow_schema(_SEGMENTS)).parquet(f"{folder}/segments")
+    written = local_frame(spark, files.list_files(spark, folder, ".warc.gz"), struct_of(path=TEXT, length=LONG))
+    for stray in written.join(segments, "path", "left_anti").collect():
+        system.delete(files.locate(spark, stray.path)[1], False)
+    return segments
 
 
 def whole_files(listing: DataFrame) -> DataFrame:

@@ -49,6 +49,6 @@ def odd_rows(first_id=9000):
     """Null, blank and very long texts, a very long word, unusual spaces, repeated rows and ids, and null ids."""
     prose = Prose(99)
     twice, long_text = prose.text(70), "\n".join(prose.text(20) for _ in range(3000))
-    texts = [None, "", " \t\r\n\x0b\x0c", "x", "é" * 100_000, "a b c\x1cd\x00 \U0001f600", long_text, twice]
+    texts = [None, "", " \t\r\n\x0b\x0c", "x", "é" * 100_000, "a\xa0b c\x1cd\x00 \U0001f600", long_text, twice]
     rows = list(enumerate(texts, first_id))
     return [*rows, rows[-1], (rows[-1][0], prose.text(70)), (None, twice), (None, None)]

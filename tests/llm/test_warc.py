@@ -3,9 +3,11 @@
 import gzip
 import hashlib
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
+from ledgerloom.llm import warc
 from ledgerloom.llm.warc import page_index, read_chunks, whole_files, write_archives
 from tests.llm.corpora import Prose
 from tests.support import frame, values
@@ -62,6 +64,19 @@ def test_a_large_payload_comes_back_in_chunks_with_running_digests(spark, tmp_pa
     assert gzip.decompress(archive.read_bytes()).count(b"WARC/1.1\r\nWARC-Type: response\r\n") == 40
 
 
+def test_the_file_of_a_lost_task_is_removed(spark, tmp_path):
+    write = warc._write_files
+
+    def write_twice_but_report_once(batches, **options):
+        batches = list(batches)
+        list(write(batches, **options))
+        return write(batches, **options)
+
+    with patch.object(warc, "_write_files", write_twice_but_report_once):
+        segments = write_archives(pages(spark, [(1, "u", "x")]), str(tmp_path / "out"))
+    assert len(list(tmp_path.glob("out/*.warc.gz"))) == 1 and values(read_chunks(segments), "data") == [b"x"]
+
+
 def test_archives_of_other_writers_are_read_and_damaged_ones_refused(spark, tmp_path):
     def read(name, content):
         (tmp_path / name).write_bytes(content)
