@@ -2,8 +2,12 @@
 
 A stage takes the session, the documents that its predecessor kept and the folder of tables. All but the
 last return the columns that they were given, extra ones included, and an empty table stays empty.
+
+    spark-submit corpus_pipeline.py TABLES NEW_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from ledgerloom.llm.line_dedup import drop_repeated_lines
 from ledgerloom.llm.mixing import plan_mix
 from ledgerloom.llm.quality_classifier import cotrain, is_wanted
 from ledgerloom.llm.queries import SOURCE_WEIGHTS, read_table
+from ledgerloom.session import build_session
 from ledgerloom.storage.scratch import staged_chain
 
 
@@ -66,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to the shared folder and read by the next."""
     steps = [lambda docs, stage=stage: stage(spark, docs, sf_dir) for _, stage in STAGES]
     return staged_chain(read_table(spark, sf_dir, "documents"), steps, "corpus")
+
+
+def main() -> None:
+    """Run the pipeline and save the mix as Parquet."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("tables", help="a folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("out", help="a new folder for the mix")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.tables).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
