@@ -85,7 +85,7 @@ def test_retry_reasons_follow_the_last_answer(run):
 def test_an_enormous_character_reference_costs_no_fact(run):
     markup = f'<nonNumeric name="a">x&#{"9" * 5000};y&#{"0" * 5000}65;</nonNumeric>'
     documents = [{"doc_bytes": markup.encode()}]
-    assert run("extract_facts", "concept fact_text", account_documents=documents) == [("a", "x�yA")]
+    assert run("extract_facts", "concept fact_text", account_documents=documents) == [("a", "x\ufffdyA")]
 
 
 def test_labels_of_published_files(run):
