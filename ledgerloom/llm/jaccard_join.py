@@ -95,12 +95,12 @@ class JaccardJoin:
             with self._tiles(sets) as tiles:
                 schema = "bucket long, band int, tile long, set_id binary, slot long, partners binary"
                 survivors = keep(_by_tile(tiles).mapInArrow(self._prune, schema), "survivors")
-            needed = keep(sets.join(survivors, "set_id", "left_semi").select("first.*", "set_id", "copies"), "needed")
+            needed = sets.join(survivors, "set_id", "left_semi").select("first.*", "set_id", "copies")
             contents = texts.join(hashed(needed), list(DOC_KEY)).select("set_id", "copies", "text")
             contents = contents.mapInArrow(self._list_shingles, "set_id binary, copies long, shingles binary")
             loaded = _by_tile(survivors.join(contents, "set_id"), "slot")
             links = keep(loaded.mapInArrow(self._verify, "set_id binary, links long, leader binary"), "links")
-            outcomes = keep(scratch.enter_context(_set_outcomes(sets, links)), "set-classes")
+            outcomes = scratch.enter_context(_set_outcomes(sets, links))
             classified = signed.join(hashed(outcomes), "set_id", "left")
             return materialize(classified.select(*DOC_KEY, "class_first", "n_links"), "classes")
 
