@@ -25,7 +25,6 @@ from ledgerloom.storage.scratch import staged
 
 # Who learns from a lesson. A true label teaches both views, or is kept back for calibration.
 CONTENT, METADATA, BOTH_VIEWS, CALIBRATION = range(4)
-TERMS_PER_TARGET = 200
 # The G statistic of a term and a label must be this high; chance gives it to one term in ten thousand.
 _LEAST_EVIDENCE = 15.0
 
@@ -102,6 +101,7 @@ def cotrain(
     exchanges: int = 2,
     per_exchange: int = 250,
     confidence: float = 0.95,
+    terms_per_target: int = 200,
 ) -> CoTrainedModel:
     """Learn the 0/1 columns `targets` of `labels` for the documents with the same `doc_id`.
 
@@ -109,9 +109,11 @@ def cotrain(
     view hands the other up to `per_exchange` documents per target and class, drawn from all unlabelled ones
     to which it gives a calibrated probability of `confidence` or more. Null labels, labels that contradict
     each other and labels of absent documents are ignored. A target without any label scores one half.
+
+    Every fit weighs all terms of its examples, and gives the content view the `terms_per_target` best.
     """
     pages = docs.select(F.col("doc_id").cast("long"), "text", _tags(metadata).alias("tags"))
-    fit = partial(_fit, targets=tuple(targets), metadata=tuple(metadata))
+    fit = partial(_fit, targets=tuple(targets), metadata=tuple(metadata), term_count=terms_per_target)
     with ExitStack() as scratch:
 
         def keep(rows: DataFrame, purpose: str) -> DataFrame:
@@ -170,9 +172,9 @@ def _confident_lessons(scored: DataFrame, count: int, confidence: float) -> Data
     return first_per_group(sure, ["target", "pupil", "label"], [F.xxhash64("doc_id", "target", "pupil")], count)
 
 
-def _fit(examples: DataFrame, targets: tuple[str, ...], metadata: tuple[str, ...]) -> CoTrainedModel:
+def _fit(examples: DataFrame, targets: tuple[str, ...], metadata: tuple[str, ...], term_count: int) -> CoTrainedModel:
     """Only a fixed number of features per example reaches the application, however long the texts are."""
-    chosen = np.array(_telling_terms(examples).collect(), np.int64).reshape(-1, 2)
+    chosen = np.array(_telling_terms(examples, term_count).collect(), np.int64).reshape(-1, 2)
     terms = np.unique(chosen[:, 1])
     schema = "doc_id long, target int, pupil int, label int, content binary, metadata binary"
     own_columns = [np.flatnonzero(np.isin(terms, chosen[chosen[:, 0] == target, 1])) for target in range(len(targets))]
@@ -187,8 +189,8 @@ def _fit(examples: DataFrame, targets: tuple[str, ...], metadata: tuple[str, ...
     return CoTrainedModel(targets, metadata, terms, tuple(heads))
 
 
-def _telling_terms(examples: DataFrame) -> DataFrame:
-    """Per `target`, the terms whose presence says most about the label, by the G statistic."""
+def _telling_terms(examples: DataFrame, count: int) -> DataFrame:
+    """Per `target`, the `count` terms whose presence says most about the label, by the G statistic."""
     counts = examples.mapInArrow(_count_terms, "target int, term long, ones long, zeros long")
     counts = counts.groupBy("target", "term").agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros"))
     taught = examples.select(F.inline("lessons")).where(F.col("pupil").isin(CONTENT, BOTH_VIEWS))
@@ -203,7 +205,7 @@ def _telling_terms(examples: DataFrame) -> DataFrame:
     split = log_likelihood(ones, zeros) + log_likelihood(all_ones - ones, all_zeros - zeros)
     evidence = 2 * (split - log_likelihood(all_ones, all_zeros))
     telling = counts.join(F.broadcast(totals), "target").where(evidence >= _LEAST_EVIDENCE)
-    return top_k(telling, ["target"], [evidence.desc(), "term"], TERMS_PER_TARGET, "rank").select("target", "term")
+    return top_k(telling, ["target"], [evidence.desc(), "term"], count, "rank").select("target", "term")
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

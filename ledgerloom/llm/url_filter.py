@@ -118,10 +118,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, thre
 
 
 def _features(host: Column, path: Column) -> Column:
-    """The distinct feature numbers of a URL. An n-gram of the host differs from the same one of the path."""
+    """The distinct feature numbers of a URL. Host and path are kept apart, and all digits count as one."""
 
     def grams(part, text, size):
-        found = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))"), 1)
+        found = F.regexp_extract_all(F.regexp_replace(text, "[1-9]", "0"), F.lit(f"(?s)(?=(.{{{size}}}))"), 1)
         return F.transform(found, lambda gram: F.pmod(F.hash(F.lit(part), gram), F.lit(FEATURES)))
 
     parts = {"host": F.concat(F.lit("."), host, F.lit(".")), "path": path}
