@@ -72,7 +72,7 @@ def path_of(url: Column) -> Column:
 
 
 def train_url_model(
-    labelled: DataFrame, max_examples: int = 200_000, iterations: int = 20, penalty: float = 1e-4
+    labelled: DataFrame, max_examples: int = 200_000, iterations: int = 20, penalty: float = 1e-5
 ) -> UrlModel:
     """Fit the classifier to rows of `url` and `blocked` by full-batch AdaGrad with an L2 `penalty`.
 
