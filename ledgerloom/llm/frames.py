@@ -3,9 +3,11 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.ranking import keep_first, top_k
+from ledgerloom.operators.skew import skew_join
 from ledgerloom.storage.scratch import staged
 
 DOC_KEY = ("doc_id", "version")
@@ -65,13 +67,19 @@ def with_group_summary(
         yield rows.join(hashed(groups), list(keys))
 
 
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
-    """The first `count` rows of each group, with their `rank`. Up to 1,000, Spark cuts before the shuffle."""
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col("rank") <= count)
+@contextmanager
+def sample_per_group(rows: DataFrame, keys: Sequence[str], count: int) -> Iterator[DataFrame]:
+    """The `count` rows of each group whose `doc_id` has the least hash, numbered in `rank`.
+
+    A group's size tells how small those hashes will be, so only about twice as many rows are ever ranked.
+    """
+    lot = F.xxhash64("doc_id", *keys) / 2.0**64 + 0.5
+    with staged(rows, "candidates") as listed, staged(listed.groupBy(*keys).count(), "group-sizes") as sizes:
+        likely = skew_join(listed, sizes, keys).where(lot * F.col("count") <= 2 * count + 50)
+        yield top_k(likely.drop("count"), keys, [lot], count, "rank")
 
 
 def documents_among(docs: DataFrame, sample: DataFrame) -> DataFrame:
     """One row of `docs` for each `doc_id` of `sample`. The caller must have bounded its size."""
     chosen = docs.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_semi")
-    return first_per_group(chosen, ["doc_id"], [F.xxhash64(*docs.columns)], 1).drop("rank")
+    return keep_first(chosen, ["doc_id"], [F.xxhash64(*docs.columns)])

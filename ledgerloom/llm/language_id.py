@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import SLICE_BYTES, Ragged, chunks, eight_bytes, folded, multipliers, text_slices
-from ledgerloom.llm.frames import documents_among, first_per_group
+from ledgerloom.llm.frames import documents_among, sample_per_group
 from ledgerloom.llm.logistic import sigmoid
 
 UNDETERMINED = "und"
@@ -82,10 +82,10 @@ def train_language_model(labelled: DataFrame, per_language: int = 1000, max_exam
     evenly. Rows with a null id or language, or without a letter, are left out; a repeated id counts once.
     """
     usable = labelled.select("doc_id", "text", "lang").dropna().where(_has_letter())
-    sample = first_per_group(usable.select("doc_id", "lang"), ["lang"], [F.xxhash64("doc_id")], per_language)
-    examples = documents_among(usable, sample.orderBy("rank", "lang").limit(max_examples))
-    examples = examples.mapInArrow(_sparse_features, "doc_id long, lang string, grams binary")
-    examples = examples.toArrow().sort_by("doc_id")
+    with sample_per_group(usable.select("doc_id", "lang"), ["lang"], per_language) as sample:
+        examples = documents_among(usable, sample.orderBy("rank", "lang").limit(max_examples))
+        examples = examples.mapInArrow(_sparse_features, "doc_id long, lang string, grams binary")
+        examples = examples.toArrow().sort_by("doc_id")
     languages, labels = np.unique(np.array(examples["lang"].to_pylist(), object), return_inverse=True)
     grams, code = Ragged.from_arrow(examples["grams"], _SPARSE_ENTRY), codewords(len(languages))
     weights = _fit_bits(grams, labels, code)

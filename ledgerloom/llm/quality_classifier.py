@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import Ragged, changes, text_slices, unnested
-from ledgerloom.llm.frames import documents_among, first_per_group
+from ledgerloom.llm.frames import documents_among, sample_per_group
 from ledgerloom.llm.logistic import fit_logistic, margins_of, sigmoid
 from ledgerloom.llm.quality_views import TAG_BUCKETS, TERM_BITS, Views
 from ledgerloom.operators.ranking import top_k
@@ -106,7 +106,7 @@ def cotrain(
     """Learn the 0/1 columns `targets` of `labels` for the documents with the same `doc_id`.
 
     The first fit is on the `max_labelled` labelled documents of least hash. In each of the `exchanges`, each
-    view hands the other up to `per_exchange` documents per target and class, drawn from all unlabelled ones
+    view hands the other up to `per_exchange` documents per target and class, drawn by hash from all others
     to which it gives a calibrated probability of `confidence` or more. Null labels, labels that contradict
     each other and labels of absent documents are ignored. A target without any label scores one half.
 
@@ -124,13 +124,15 @@ def cotrain(
             per_doc = keep(lessons.groupBy("doc_id").agg(gathered).coalesce(1), "lessons")
             return keep(documents_among(pages, per_doc).join(F.broadcast(per_doc), "doc_id"), "examples")
 
-        truths = keep(_true_labels(labels, targets).join(pages, "doc_id", "left_semi"), "labels")
+        truths = _true_labels(labels, targets).join(pages, "doc_id", "left_semi")
         examples = examples_for(_first_lessons(truths, max_labelled))
         model = fit(examples)
         for _ in range(exchanges):
             scored = docs.select(F.col("doc_id").cast("long"), model.probabilities().alias("chances"))
-            unlabelled = scored.join(truths.select("doc_id").union(examples.select("doc_id")), "doc_id", "left_anti")
-            examples = examples.union(examples_for(_confident_lessons(unlabelled, per_exchange, confidence)))
+            unseen = scored.join(F.broadcast(examples.select("doc_id")), "doc_id", "left_anti")
+            sure = _confident_lessons(unseen, confidence)
+            with sample_per_group(sure, ["target", "pupil", "label"], per_exchange) as lessons:
+                examples = examples.union(examples_for(lessons))
             model = fit(examples)
         return model
 
@@ -159,17 +161,16 @@ def _first_lessons(truths: DataFrame, count: int) -> DataFrame:
     return sample.select("doc_id", pupil.alias("pupil"), F.posexplode("labels").alias("target", "label")).dropna()
 
 
-def _confident_lessons(scored: DataFrame, count: int, confidence: float) -> DataFrame:
-    """Pseudo-labels for the other view. They are drawn by hash: the very surest would teach it the least."""
+def _confident_lessons(scored: DataFrame, confidence: float) -> DataFrame:
+    """What one view is sure about, as pseudo-labels for the other."""
     place, chance = F.col("place"), F.col("chance")
     opinions = scored.select("doc_id", F.posexplode_outer("chances").alias("place", "chance")).dropna()
-    sure = opinions.where((place % 3 != BOTH_VIEWS) & (F.greatest(chance, 1 - chance) >= confidence)).select(
+    return opinions.where((place % 3 != BOTH_VIEWS) & (F.greatest(chance, 1 - chance) >= confidence)).select(
         "doc_id",
         F.floor(place / 3).cast("int").alias("target"),
         F.when(place % 3 == CONTENT, METADATA).otherwise(CONTENT).alias("pupil"),
         (chance > 0.5).cast("int").alias("label"),
     )
-    return first_per_group(sure, ["target", "pupil", "label"], [F.xxhash64("doc_id", "target", "pupil")], count)
 
 
 def _fit(examples: DataFrame, targets: tuple[str, ...], metadata: tuple[str, ...], term_count: int) -> CoTrainedModel:
