@@ -39,11 +39,14 @@ class LanguageModel:
     reliability: np.ndarray
 
     def decode(self, margins: np.ndarray) -> np.ndarray:
-        """Per row of the classifiers' margins, each language's probability by loss-weighted decoding."""
+        """Per row of the classifiers' margins, each language's probability by loss-weighted decoding.
+
+        The bits in which two codewords differ all repeat the same evidence, so losses are divided by their number.
+        """
         losses = sum(
             np.logaddexp(0, -bit * margins) @ (self.reliability * (self.codewords == bit)).T for bit in (1, -1)
         )
-        likelihoods = np.exp(losses.min(axis=1, keepdims=True) - losses)
+        likelihoods = np.exp((losses.min(axis=1, keepdims=True) - losses) / (margins.shape[1] // 2 + 1))
         return likelihoods / likelihoods.sum(axis=1, keepdims=True)
 
     def identify(self, docs: DataFrame, least_lead: float = 0.5) -> DataFrame:

@@ -23,6 +23,13 @@ def test_held_out_texts_get_their_language(spark, languages):
     assert np.mean([row.lang_pred == row.lang and not row.ambiguous for row in found]) >= 0.97
 
 
+def test_texts_in_two_languages_are_flagged(spark):
+    rows = corpus(4)
+    mixed = [(number, f"{rows[number][1]} {rows[number + 1][1]}") for number in range(100)]
+    found = train_language_model(documents(spark, rows)).identify(documents(spark, mixed))
+    assert np.mean(values(found, "ambiguous")) > 0.7
+
+
 @pytest.mark.parametrize("languages", [4, 6, 20])
 def test_any_one_wrong_bit_is_corrected(languages):
     code = codewords(languages)
