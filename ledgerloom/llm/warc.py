@@ -5,8 +5,8 @@ the length and SHA-256 of the payload so far. A record's last chunk therefore de
 shuffle is needed to put the chunks together.
 
 Each record is a gzip member of its own, so an archive can be opened at any record. The writer lists such
-places in a table of *segments*, by which the reader shares a file among tasks. That table is committed by
-Spark and is the list of what was written: a file left behind by a lost task is not in it, and is removed.
+places in a table of *segments*, by which the reader shares a file among tasks. Files stay hidden until
+Spark has committed that table, so one that a lost task left behind is never seen.
 """
 
 import hashlib
@@ -25,9 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.llm.arrays import chunks
-from ledgerloom.operators.frames import local_frame
 from ledgerloom.operators.sizing import task_count
-from ledgerloom.schemas import LONG, TEXT, struct_of
 from ledgerloom.storage import files
 from ledgerloom.storage.scratch import materialize, staged
 
@@ -95,9 +93,9 @@ def write_archives(
         write = partial(_write_files, folder=folder, date=date, segment_bytes=segment_bytes)
         records.mapInArrow(write, from_arrow_schema(_SEGMENTS)).write.parquet(f"{folder}/segments")
     segments = spark.read.schema(from_arrow_schema(_SEGMENTS)).parquet(f"{folder}/segments")
-    written = local_frame(spark, files.list_files(spark, folder, ".warc.gz"), struct_of(path=TEXT, length=LONG))
-    for stray in written.join(segments, "path", "left_anti").collect():
-        system.delete(files.locate(spark, stray.path)[1], False)
+    # One row per file.
+    for (path,) in segments.where(F.col("offset") == 0).select("path").collect():
+        files.move(spark, _hidden(path), path)
     return segments
 
 
@@ -147,6 +145,11 @@ def page_index(chunk_table: DataFrame) -> DataFrame:
     )
 
 
+def _hidden(path: str) -> str:
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/.{name}.part"
+
+
 def _write_files(batches: Iterator[pa.RecordBatch], folder: str, date: str, segment_bytes: int) -> Iterator[
     pa.RecordBatch
 ]:
@@ -155,7 +158,7 @@ def _write_files(batches: Iterator[pa.RecordBatch], folder: str, date: str, segm
     page = next(pages, None)
     while page:
         path, ends = f"{folder}/pages-{uuid.uuid4().hex}.warc.gz", [0]
-        with files.create_file(path) as out:
+        with files.create_file(_hidden(path)) as out:
             while page and ends[-1] < FILE_BYTES:
                 packer = zlib.compressobj(level=1, wbits=31)
                 for piece in _record(page, date):

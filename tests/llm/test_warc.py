@@ -64,7 +64,7 @@ def test_a_large_payload_comes_back_in_chunks_with_running_digests(spark, tmp_pa
     assert gzip.decompress(archive.read_bytes()).count(b"WARC/1.1\r\nWARC-Type: response\r\n") == 40
 
 
-def test_the_file_of_a_lost_task_is_removed(spark, tmp_path):
+def test_the_file_of_a_lost_task_stays_hidden(spark, tmp_path):
     write = warc._write_files
 
     def write_twice_but_report_once(batches, **options):
