@@ -34,7 +34,7 @@ from ledgerloom.llm.arrays import (
     word_hashes,
     word_spans,
 )
-from ledgerloom.llm.frames import DOC_KEY, attach, doc_key, keyed_texts, with_group_summary
+from ledgerloom.llm.frames import DOC_KEY, attach, doc_key, hashed, keyed_texts, with_group_summary
 from ledgerloom.storage.scratch import materialize, staged
 
 _STRETCHES = "doc_id long, version int, anchor long, content long, start int, stop int"
@@ -63,8 +63,8 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
             sorted_out = shared.where(is_copy | F.col("varies")).select(*span, "anchor", is_copy.alias("is_copy"))
             suspects = scratch.enter_context(staged(sorted_out, "suspects"))
         doubts = suspects.where(~F.col("is_copy")).groupBy(*DOC_KEY)
-        doubts = doubts.agg(F.collect_list(F.struct("anchor", "start", "stop")).alias("stretches"))
-        windows = texts.join(doubts, list(DOC_KEY)).mapInArrow(partial(_windows, window=window), _STRETCHES)
+        doubts = doubts.agg(F.collect_set(F.struct("anchor", "start", "stop")).alias("stretches"))
+        windows = texts.join(hashed(doubts), list(DOC_KEY)).mapInArrow(partial(_windows, window=window), _STRETCHES)
         windows = scratch.enter_context(staged(windows, "windows"))
         verified = scratch.enter_context(with_group_summary(windows, ["anchor", "content"], holders, is_shared))
         return materialize(suspects.where("is_copy").select(span).union(verified.where(is_later).select(span)), "spans")
@@ -78,8 +78,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     document or among rows with one id stay. A row with a null id neither loses words nor costs others any.
     A null text gives an empty one.
     """
-    spans = repeated_spans(docs, window).groupBy(*DOC_KEY).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    marked = attach(docs.select("doc_id", "text"), spans, doc_key(), _spans_to_cut)
+    spans = repeated_spans(docs, window).groupBy(*DOC_KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    marked = attach(docs.select("doc_id", "text"), hashed(spans), doc_key(), _spans_to_cut)
     return marked.mapInArrow(_cut, "doc_id long, n_words long, n_removed long, text string")
 
 
