@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.columns import WORD, let, positions, words_of
 
 REPEAT_WINDOW = 5
+_START_BITS = 31
 
 
 def _over(part: str, percent: int, whole: str) -> Column:
@@ -137,26 +138,35 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = (BASE_POLICY, PROS
 
 
 def _repeat_words(words: Column) -> Column:
-    """Distinct hashes prove that no window repeats; only the other texts sort their windows."""
-    starts = positions(F.size(words) - (REPEAT_WINDOW - 1))
+    """Windows are sorted as numbers that hold a hash and a start; only those that tie are compared by their words."""
 
     def window(start):
-        return F.slice(words, start + 1, REPEAT_WINDOW)
+        return [F.get(words, start + step) for step in range(REPEAT_WINDOW)]
 
-    def repeated_starts(ordered):
-        def has_twin(entry, place):
-            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (before.phrase == entry.phrase) | (after.phrase == entry.phrase)
+    def as_number(start):
+        return F.shiftleft(F.xxhash64(*window(start)), _START_BITS).bitwiseOR(start)
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    def as_phrase(number):
+        start = number.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
     def covered_words(found):
         gains = F.transform(found, lambda start, place: F.least(start - F.get(found, place - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    phrases = F.transform(
-        starts, lambda start: F.struct(F.concat_ws(" ", window(start)).alias("phrase"), start.alias("start"))
-    )
-    all_differ = F.size(F.array_distinct(hashes)) > F.size(words) - REPEAT_WINDOW
-    return F.when(all_differ, 0).otherwise(let(let(F.sort_array(phrases), repeated_starts), covered_words))
+    numbers = F.transform(positions(F.size(words) - (REPEAT_WINDOW - 1)), as_number)
+    suspects = _with_twin(numbers, lambda number: F.shiftright(number, _START_BITS))
+    repeats = _with_twin(F.transform(suspects, as_phrase), lambda entry: entry.phrase)
+    return let(F.sort_array(repeats.start), covered_words)
+
+
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their `key`, by which they must sort, with another."""
+
+    def neighbours_agree(ordered):
+        def has_twin(entry, place):
+            return (key(F.get(ordered, place - 1)) == key(entry)) | (key(F.get(ordered, place + 1)) == key(entry))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), neighbours_agree)
