@@ -8,7 +8,7 @@ filing and says which of two came later. A load that is run again is recognised
 import hashlib
 import logging
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import groupby
 from operator import attrgetter
 
@@ -127,32 +127,31 @@ def rebuild_store(filings: DataFrame, target: Warehouse) -> None:
 
 
 def _number_loads(warehouse: Warehouse, routed: DataFrame, accepted: Column) -> tuple[DataFrame, MergeReport]:
-    """The `accepted` rows with their `filing_seq`. A load is recognised by a checksum of those rows."""
+    """The `accepted` rows with their `filing_seq`, and the report on all rows."""
     kind = F.col("loaded_by")
-    name = F.concat_ws(" ", kind, F.when(kind == "daily", F.col("run_code")))
-    rows = conformed(routed, STORED_FILINGS).withColumn("load", name)
+    rows = conformed(routed, STORED_FILINGS)
+    rows = rows.withColumn("load", F.concat_ws(" ", kind, F.when(kind == "daily", F.col("run_code"))))
+    loads = _register_loads(warehouse, rows, accepted)
+    first = F.coalesce(*(F.when(F.col("load") == load.name, load.numbers.start) for load in loads), F.lit(0))
+    ranked = with_rank(rows.where(accepted), ["load"], merge.ORDER_IN_LOAD, "place", "long")
+    numbered = ranked.withColumn("filing_seq", first + F.col("place") - 1).drop("load", "place")
+    received = sum((Counter(load.received) for load in loads), Counter())
+    return numbered, MergeReport(dict(sorted(received.items())), sum(load.rejected for load in loads), loads)
+
+
+def _register_loads(warehouse: Warehouse, rows: DataFrame, accepted: Column) -> tuple[Load, ...]:
+    """The loads among `rows` in their order, each with its range. A checksum of its rows is a load's id."""
     checksum = F.sum(F.when(accepted, F.xxhash64("*")).cast("decimal(20)"))
     # One row per load and half-year.
     totals = rows.groupBy("loaded_by", "load", *HALF_YEAR).agg(
         F.count_if(accepted).alias("accepted"), F.count_if(~accepted).alias("rejected"), checksum.alias("checksum")
     )
-    totals = sorted(totals.collect(), key=lambda row: (LOAD_KINDS.index(row.loaded_by), *row[1:4]))
-    by_load = {name: list(own) for name, own in groupby(totals, attrgetter("load"))}
-    sizes = {
-        hashlib.sha256(repr([tuple(row) for row in own]).encode()).hexdigest(): (name, sum(row.accepted for row in own))
-        for name, own in by_load.items()
-    }
-    loads = tuple(
-        Load(
-            name,
-            {HalfYear(row.store_year, row.store_half): row.accepted for row in own if row.accepted},
-            sum(row.rejected for row in own),
-            numbers,
-        )
-        for (name, own), numbers in zip(by_load.items(), warehouse.reserve_numbers(sizes))
-    )
-    before = F.coalesce(*(F.when(F.col("load") == load.name, load.numbers.start - 1) for load in loads), F.lit(0))
-    ranked = with_rank(rows.where(accepted), ["load"], merge.ORDER_IN_LOAD, "place", "long")
-    numbered = ranked.withColumn("filing_seq", before + F.col("place")).drop("load", "place")
-    received = sum((Counter(load.received) for load in loads), Counter())
-    return numbered, MergeReport(dict(sorted(received.items())), sum(load.rejected for load in loads), loads)
+    in_order = sorted(totals.collect(), key=lambda row: (LOAD_KINDS.index(row.loaded_by), row))
+    loads = {}
+    for name, own in groupby(in_order, attrgetter("load")):
+        own = list(own)
+        received = {HalfYear(row.store_year, row.store_half): row.accepted for row in own if row.accepted}
+        load_id = hashlib.sha256(repr([tuple(row) for row in own]).encode()).hexdigest()
+        loads[load_id] = Load(name, received, sum(row.rejected for row in own), range(sum(received.values())))
+    ranges = warehouse.reserve_numbers({load_id: (load.name, len(load.numbers)) for load_id, load in loads.items()})
+    return tuple(replace(load, numbers=numbers) for load, numbers in zip(loads.values(), ranges))

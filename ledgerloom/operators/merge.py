@@ -59,9 +59,9 @@ def merge_filings(stored: DataFrame, new: DataFrame, in_any_order: bool = False)
     `in_any_order` is for new rows of daily archives: among such rows the later archive wins, whichever
     was loaded first.
     """
-    rows = union_all([stored, new]).withColumn("key_date", key_date())
+    rows = _stored_then_new(stored, new).withColumn("key_date", key_date())
     by_archive = [F.when(F.col("loaded_by") == "daily", F.struct(*ORDER_IN_LOAD))] if in_any_order else []
-    return keep_last(rows, MERGE_KEY, [*by_archive, "filing_seq"]).drop("key_date")
+    return keep_last(rows, MERGE_KEY, [*by_archive, "filing_seq", "is_new"]).drop("is_new", "key_date")
 
 
 def split_by_keys(stored: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -86,7 +86,7 @@ def merge_on_one_date(stored: DataFrame, new: DataFrame, by_balance_sheet: Colle
     rows = rows.withColumn("key_date", parse_date(F.col("key_date")))
     merged = keep_last_counting(rows, MERGE_KEY, ["filing_seq"], "merged_rows")
     key_column = F.when(uses_balance_sheet, "balance_sheet_date").otherwise("period_end")
-    return merged.withColumn("key_column", key_column).drop("is_new", "key_date")
+    return merged.withColumn("key_column", key_column).drop("key_date")
 
 
 def regroup_filings(filings: DataFrame) -> DataFrame:
