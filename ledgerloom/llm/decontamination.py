@@ -122,6 +122,7 @@ def find_benchmark_items(
     read as space. A true match is missed with a chance below `MISS_PROBABILITY`. A null text, or one shorter
     than a shingle, matches nothing. Repeated items count once, each repeated document row gives its own
     matches, and null ids are reported as they are.
+    Texts of any length count whole, other columns are left out, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     found = [

@@ -46,6 +46,7 @@ class JaccardJoin:
 
     A text with fewer words than a shingle is one shingle. A text without words, or a row with a null id,
     has no link. Repeated rows are copies of each other.
+    Texts of any length count whole, other columns play no part, and an empty table gives no rows.
     """
 
     threshold: float = 0.8

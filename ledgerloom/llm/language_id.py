@@ -55,6 +55,7 @@ class LanguageModel:
         A prediction is ambiguous if its score leads the next by less than `least_lead`; a tie goes to the
         language that sorts first. A text that is null or has no letter is `und`, ambiguous and scores 0,
         and so does every text if no language was learned. Repeated rows and null ids are rows like any other.
+    Texts of any length count whole, other columns pass through, and an empty table gives no rows.
         """
 
         @F.arrow_udf("lang string, score double, lead double")

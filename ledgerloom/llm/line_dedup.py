@@ -47,6 +47,7 @@ def remove_repeated_lines(docs: DataFrame, run_lines: int = 3, gram_lines: int =
     with a smaller id. Everything else stays byte for byte. Every row is returned: a null text stays null
     and a row with a null id takes no part. Rows equal in id and text are treated alike, as one document;
     different texts with one id are ordered by their hash.
+    Texts of any length count whole, other columns pass through, and an empty table gives no rows.
     """
 
     def rewritten(row: Column, found: Column) -> dict[str, Column]:

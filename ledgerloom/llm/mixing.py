@@ -66,6 +66,7 @@ def plan_mix(
     to the others by weight. Each source then comes within half a document of its target. The null source
     is a source of its own, last in order. A text without words has size 0. Repeated rows all count, draw
     the same lot and are taken together; a null id is an id like any other.
+    Texts of any length count whole, other columns play no part, and an empty table gives an empty mix.
     """
     sized = docs.select(
         "doc_id",

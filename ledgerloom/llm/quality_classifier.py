@@ -87,6 +87,7 @@ class CoTrainedModel:
 
         Every row is scored on its own, whatever its id. A null text is scored as an empty one, and a null in
         a metadata column as one more value of it.
+        Texts of any length count whole, other columns play no part, and an empty table gives no rows.
         """
         found = self.probabilities()
         return {f"{target}_score": found[3 * number + BOTH_VIEWS] for number, target in enumerate(self.targets)}

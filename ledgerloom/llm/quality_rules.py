@@ -68,6 +68,7 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
     `n_dup_lines` counts the lines with a word that equal an earlier line. `n_repeat_words` counts the
     words in five-word windows that occur more than once. A null or empty text measures 0 throughout and
     fails `too_few_words` alone. Rows are judged one by one, so null and repeated ids stay as they are.
+    Texts of any length count whole, other columns are left out, and an empty table gives no rows.
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     parts = docs.select(

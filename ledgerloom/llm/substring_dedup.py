@@ -77,6 +77,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     Windows are judged on the input, so the first holder of a passage keeps it, and repeats within one
     document or among rows with one id stay. A row with a null id neither loses words nor costs others any.
     A null text gives an empty one.
+    Texts of any length count whole, other columns are left out, and an empty table gives no rows.
     """
     spans = repeated_spans(docs, window).groupBy(*DOC_KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     marked = attach(docs.select("doc_id", "text"), hashed(spans), doc_key(), _spans_to_cut)

@@ -101,6 +101,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, thre
     The longest rule that fits decides; of equally long ones that with the longer host, then the one that
     blocks. Otherwise a score above `threshold` blocks. A null URL, or one without `://`, has an empty host
     and path and is left to the model. Rows are judged one by one, so repeated rows and null ids stay.
+    URLs of any length count whole, other columns pass through, and an empty table gives no rows.
     """
     host, path = F.col("host"), F.col("path")
     ranked = sorted(rules, key=lambda rule: (len(rule.name), len(rule.host), rule.verdict), reverse=True)

@@ -70,6 +70,7 @@ def write_archives(
     more, the smallest `page_id` is a response and the others revisit it. Repeated rows each get a record,
     all responses if theirs is the smallest id, and so does a row with a null id. A null URL is written as
     `about:blank`, and spaces and control characters in a URL are percent-encoded.
+    Pages of any size are written whole, other columns are left out, and an empty table gives no file.
     """
     spark = pages.sparkSession
     system, location = files.locate(spark, folder)

@@ -1,15 +1,19 @@
 """The named corpus queries on the shared tables, against brute force and held-out labels."""
 
 import hashlib
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import queries
+from ledgerloom.llm.decontamination import drop_contaminated
+from ledgerloom.llm.mixing import plan_mix
 from ledgerloom.llm.quality_classifier import cotrain, is_wanted
+from ledgerloom.llm.quality_rules import rule_ledger
 from tests.llm import test_decontamination, test_jaccard_join, test_line_dedup, test_quality_rules, test_substring_dedup
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, plan_of, read_rows
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +66,10 @@ def test_held_out_quality_labels(spark, tables):
     kept = is_wanted(cotrain(docs, labels.where("doc_id % 4 > 0")).scores())
     right = docs.join(labels.where("doc_id % 4 = 0"), "doc_id").select(kept == F.expr("quality = 1 AND toxic = 0"))
     assert np.mean(right.collect()) > 0.92
+
+
+def test_filters_and_the_mix_neither_shuffle_nor_sort_texts(spark, tables):
+    docs, benchmark = (queries.read_table(spark, tables, name) for name in ("documents", "benchmark"))
+    for native in (rule_ledger(docs), plan_mix(docs, queries.SOURCE_WEIGHTS).documents(docs)):
+        assert not re.search(r"\) (Exchange|Sort|\w*(Python|Arrow))", plan_of(native))
+    assert not re.search("Exchange|Join", plan_of(drop_contaminated(docs, benchmark)))
