@@ -7,7 +7,7 @@ import json
 import pytest
 
 from ledgerloom.cli import main
-from tests.support import accounts_zip, land, text_under, values, zip_of
+from tests.support import accounts_zip, land, table, text_under, values, zip_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -51,6 +51,29 @@ def test_from_landed_files_to_a_search_and_a_named_query(spark, tmp_path):
     assert latest == [("100001", 50), ("100002", 70), ("100003", 1)]
 
 
+def test_from_a_refused_map_to_a_store_that_has_caught_up(spark, tmp_path):
+    inputs = {
+        "in/Accounts_Bulk_Data-2025-03-01.zip": accounts_zip(("00100001",)),
+        "in/Accounts_Bulk_Data-2025-03-18.zip": accounts_zip(("00100002",)),
+        "wrong.json": b'{"company_id": ["other:Number"]}',
+        "right.json": b'{"company_id": ["bus:Number"]}',
+    }
+    root = land(tmp_path, inputs)
+    table(spark, "incoming_filings", []).write.parquet(f"{root}/feed")
+    table(spark, "filings", [{"registered_number": "0"}]).write.parquet(f"{root}/old/data-2024-H1-financials")
+    with pytest.raises(SystemExit, match="bus:Number"):
+        main(["preflight", "--archives", f"{root}/in", "--concepts", f"{root}/wrong.json", "--out", f"{root}/verdicts"])
+    assert text_under(tmp_path / "verdicts").count("map_mismatch") == 2
+
+    store = ["--warehouse", f"{root}/warehouse", "--concepts", f"{root}/right.json"]
+    backlog = ["--year", "2024", "--months", "1", "--feed", f"{root}/feed", "--as-of", "2025-03-17"]
+    main(["adopt", *store[:2], "--published", f"{root}/old"])
+    main(["catch-up", *store, "--archives", f"{root}/in", *backlog])
+    main(["ingest-landed", *store, "--landing", f"{root}/in"])
+    stored = values(spark.read.parquet(f"{root}/warehouse/filings"), "filing_seq", "registered_number")
+    assert [number for _, number in stored] == ["0", "00100001", "00100002"]
+
+
 def test_a_missing_table_ends_with_a_message(tmp_path):
     with pytest.raises(SystemExit, match="no filings"):
         main(["search", "--warehouse", str(tmp_path), "--out", str(tmp_path / "found")])
