@@ -8,15 +8,21 @@ tolerance, and the survivors are verified on their shingles.
 Pairs never become rows. A band's bucket is cut into blocks of bounded size, and every two blocks form a
 *tile* that one task judges. A pair is judged only in the first band that it shares. A tile returns one row
 per set: its number of links, and a leader that stands for all links of the tile in the search for classes.
+
+Many near copies of one text would still need a tile for every two of their blocks. So each block of a crowded
+bucket first elects a *centre*, the shingles that most of its sets hold; blocks of the same near copies elect
+the same one. As the Jaccard distance is a metric, two sets surely link if their distances to a centre add up
+to no more than a link allows. Sets that are joined in this way are a *family*, and are never compared.
 """
 
 import math
 from bisect import bisect_left
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import accumulate, pairwise
+from functools import cached_property, partial
+from hashlib import blake2b
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +31,14 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import Ragged, changes, chunks, mix, multipliers, shingles, text_slices, word_hashes
 from ledgerloom.llm.frames import DOC_KEY, attach, doc_key, hashed, keyed_texts, with_group_summary
+from ledgerloom.llm.tiles import BUCKET, TILE, Tiling, by_tile, single_tiles, whole_tiles
 from ledgerloom.operators.graph import EDGES_IN_MEMORY, connected_components, least_connected
 from ledgerloom.storage.scratch import materialize, staged
 
 HASHES = 160
 HASHES_PER_LOOK = 32
 _BAND_MISS_PROBABILITY = 1e-5
-_TILE = ("bucket", "band", "tile")
+_ROUNDING_MARGIN = 1e-9
 _BITSET_COLUMNS = _PAIRS_AT_ONCE = 4096
 
 
@@ -62,11 +69,13 @@ class JaccardJoin:
     def classes(self, docs: DataFrame) -> DataFrame:
         """Per input row: `doc_id`, `n_links` to other rows, and `class_id`, the least id that links lead to."""
         class_id = F.coalesce("class_first.doc_id", "doc_id").alias("class_id")
-        return self._classified(docs).select("doc_id", class_id, F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        classified = self._classified(docs, count_links=True)
+        return classified.select("doc_id", class_id, F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
     def keep_one_per_class(self, docs: DataFrame) -> DataFrame:
         """The rows of `docs`, unchanged, that come first in their class. Rows equal in id and text go together."""
-        losers = self._classified(docs).where(F.struct(*DOC_KEY) != F.col("class_first")).select(*DOC_KEY).distinct()
+        classified = self._classified(docs, count_links=False)
+        losers = classified.where(F.struct(*DOC_KEY) != F.col("class_first")).select(*DOC_KEY).distinct()
         losers = hashed(materialize(losers, "near-copies"))
         return attach(docs, losers, doc_key(), keep=lambda row, found: found.isNull())
 
@@ -82,28 +91,93 @@ class JaccardJoin:
         looks = range(HASHES_PER_LOOK, HASHES + 1, HASHES_PER_LOOK)
         return {seen: min(bisect_left(posteriors(seen, self.threshold), self.tolerance), seen) for seen in looks}
 
-    def _classified(self, docs: DataFrame) -> DataFrame:
-        """Per input row its key, with `class_first` and `n_links` if it has shingles."""
+    @property
+    def _tiling(self) -> Tiling:
+        return Tiling(self.block_sets, self.block_shingles)
+
+    @property
+    def _sure_distance(self) -> float:
+        return 1 - self.threshold - _ROUNDING_MARGIN
+
+    def _classified(self, docs: DataFrame, count_links: bool) -> DataFrame:
+        """Per input row its key and, if it has a link, `class_first`; with `count_links` also `n_links`.
+
+        To count links, every two sets of a family must link. For classes alone it is enough that all link to
+        the one closest to the centre, so a family may reach twice as far.
+        """
+        radius = self._sure_distance / 2 if count_links else self._sure_distance
+        outcome = ["class_first", "n_links"] if count_links else ["class_first"]
         texts = keyed_texts(docs).withColumn("text", F.when(F.col("doc_id").isNotNull(), F.col("text")))
+        schema = "doc_id long, version int, set_id binary, size long, signature binary"
+        with (
+            staged(texts.mapInArrow(self._sign, schema), "signatures") as signed,
+            staged(_distinct_sets(signed), "sets") as sets,
+            self._links(texts, sets, radius) as links,
+            _set_outcomes(sets, links) as outcomes,
+        ):
+            classified = signed.join(hashed(outcomes), "set_id", "left")
+            return materialize(classified.select(*DOC_KEY, *outcome), "classes")
+
+    @contextmanager
+    def _links(self, texts: DataFrame, sets: DataFrame, radius: float) -> Iterator[DataFrame]:
+        """Per set and tile or family: its `links` to other sets' documents there, and their `leader`.
+
+        The buckets of one block are pruned first, so that all texts that may be needed are fetched at once.
+        """
         with ExitStack() as scratch:
 
             def keep(rows: DataFrame, purpose: str) -> DataFrame:
                 return scratch.enter_context(staged(rows, purpose))
 
-            schema = "doc_id long, version int, set_id binary, size long, signature binary"
-            signed = keep(texts.mapInArrow(self._sign, schema), "signatures")
-            sets = keep(_distinct_sets(signed), "sets")
-            with self._tiles(sets) as tiles:
-                schema = "bucket long, band int, tile long, set_id binary, slot long, partners binary"
-                survivors = keep(_by_tile(tiles).mapInArrow(self._prune, schema), "survivors")
-            needed = sets.join(survivors, "set_id", "left_semi").select("first.*", "set_id", "copies")
-            contents = texts.join(hashed(needed), list(DOC_KEY)).select("set_id", "copies", "text")
-            contents = contents.mapInArrow(self._list_shingles, "set_id binary, copies long, shingles binary")
-            loaded = _by_tile(survivors.join(contents, "set_id"), "slot")
-            links = keep(loaded.mapInArrow(self._verify, "set_id binary, links long, leader binary"), "links")
-            outcomes = scratch.enter_context(_set_outcomes(sets, links))
-            classified = signed.join(hashed(outcomes), "set_id", "left")
-            return materialize(classified.select(*DOC_KEY, "class_first", "n_links"), "classes")
+            with self._shared_buckets(sets) as shared:
+                members = keep(shared, "bucket-members")
+            roomy, crowded = members.where(F.col("blocks") == 1), members.where(F.col("blocks") > 1)
+            survivors = keep(self._survivors(single_tiles(roomy), sets), "survivors")
+            needed = sets.join(survivors.select("set_id").union(crowded.select("set_id")), "set_id", "left_semi")
+            contents = texts.join(hashed(needed.select("first.*", "set_id", "copies")), list(DOC_KEY))
+            contents = keep(contents.select("set_id", "copies", "text"), "contents")
+            with self._families(crowded, contents, radius) as found:
+                families = keep(found, "families")
+            with self._tiling.crowded_tiles(crowded, families) as tiles:
+                survivors = survivors.union(keep(self._survivors(tiles, sets), "survivors"))
+            verified = self._verified(survivors, contents, families)
+            yield keep(verified.unionByName(families.drop("family")), "links")
+
+    def _shared_buckets(self, sets: DataFrame) -> AbstractContextManager[DataFrame]:
+        """The members of the buckets that hold more than one set."""
+        size = 2 * self.band_hashes
+        bands = F.transform(
+            F.sequence(F.lit(0), F.lit(HASHES // self.band_hashes - 1)),
+            lambda band: F.xxhash64(F.substring("signature", band * size + 1, size)),
+        )
+        banded = sets.select("set_id", "size", F.posexplode(bands).alias("band", "bucket"))
+        return with_group_summary(banded, BUCKET, self._tiling.summary(), F.col("members") > 1)
+
+    def _survivors(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
+        signed = by_tile(tiles.join(hashed(sets.select("set_id", "signature")), "set_id"))
+        schema = "bucket long, band int, tile long, set_id binary, slot long, partners binary"
+        return signed.mapInArrow(self._prune, schema)
+
+    @contextmanager
+    def _families(self, crowded: DataFrame, contents: DataFrame, radius: float) -> Iterator[DataFrame]:
+        """The sets within `radius` of a centre that surely link to its closest set, which is their `leader`."""
+        elect, schema = partial(self._elect, radius=radius), "set_id binary, copies long, family long, distance double"
+        summary = {"documents": F.sum("copies"), "closest": F.min(F.struct("distance", "set_id"))}
+        links, leader = F.col("documents") - F.col("copies"), F.col("closest.set_id")
+        with (
+            self._tiling.home_blocks(crowded) as homes,
+            staged(by_tile(contents.join(hashed(homes), "set_id")).mapInArrow(elect, schema), "centred") as centred,
+            with_group_summary(centred, ["family"], summary) as grouped,
+        ):
+            sure = grouped.where(F.col("distance") + F.col("closest.distance") <= self._sure_distance)
+            yield sure.select("set_id", "family", links.alias("links"), leader.alias("leader"))
+
+    def _verified(self, survivors: DataFrame, contents: DataFrame, families: DataFrame) -> DataFrame:
+        listed = contents.mapInArrow(self._list_shingles, "set_id binary, copies long, shingles binary")
+        # Near copies compress so well that the size of `contents` says nothing about that of their shingles.
+        loaded = survivors.join(listed.hint("merge"), "set_id")
+        loaded = loaded.join(hashed(families.select("set_id", "family")), "set_id", "left")
+        return by_tile(loaded, "slot").mapInArrow(self._verify, "set_id binary, links long, leader binary")
 
     def _shingle_sets(self, texts: pa.Array) -> Ragged:
         return shingles(word_hashes(Ragged.from_arrow(texts)), self.width, keep_short=True).distinct()
@@ -120,30 +194,10 @@ class JaccardJoin:
             described = {"set_id": _binary_rows(names), "size": sets.counts, "signature": _binary_rows(signatures)}
             yield pa.record_batch({name: batch[name] for name in DOC_KEY} | described)
 
-    @contextmanager
-    def _tiles(self, sets: DataFrame) -> Iterator[DataFrame]:
-        """Each set with its signature in every tile that it belongs to; `side` is 0 in a block's own tile."""
-        size = 2 * self.band_hashes
-        bands = F.transform(
-            F.sequence(F.lit(0), F.lit(HASHES // self.band_hashes - 1)),
-            lambda band: F.xxhash64(F.substring("signature", band * size + 1, size)),
-        )
-        banded = sets.select("set_id", "size", F.posexplode(bands).alias("band", "bucket"))
-        blocks = F.ceil(F.greatest(F.count("*") / self.block_sets, F.sum("size") / self.block_shingles))
-        summary = {"members": F.count("*"), "blocks": F.least(blocks, F.count("*"))}
-        own, other = F.pmod(F.xxhash64("set_id"), "blocks"), F.col("other")
-        with with_group_summary(banded, ["bucket", "band"], summary, F.col("members") > 1) as shared:
-            yield (
-                shared.join(hashed(sets.select("set_id", "signature")), "set_id")
-                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                .withColumn("tile", F.least(own, other) * F.col("blocks") + F.greatest(own, other))
-                .select(*_TILE, "set_id", "signature", F.signum(own - other).cast("byte").alias("side"))
-            )
-
     def _prune(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The sets that are in a surviving pair: their `slot` in the tile, and the slots of their `partners`."""
         bands, size = HASHES // self.band_hashes, self.band_hashes
-        for rows, tiles in _whole_tiles(batches):
+        for rows, tiles in whole_tiles(batches):
             signatures = Ragged.from_arrow(rows["signature"], np.uint16).values.reshape(-1, HASHES)
             keys = signatures[:, : bands * size].reshape(-1, bands, size) @ mix(np.arange(1, size + 1, dtype=np.uint64))
             band, side = rows["band"].to_numpy(), rows["side"].to_numpy()
@@ -156,7 +210,7 @@ class JaccardJoin:
                     counts[start:stop] = np.bincount(left, minlength=stop - start)
                     partners.append(right.astype(np.int32))
             found = {"slot": slots, "partners": Ragged.from_counts(np.concatenate(partners), counts).to_arrow()}
-            yield pa.record_batch({name: rows[name] for name in (*_TILE, "set_id")} | found).filter(slots >= 0)
+            yield pa.record_batch({name: rows[name] for name in (*TILE, "set_id")} | found).filter(slots >= 0)
 
     def _promising(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         matches = np.zeros(len(left), np.uint8)
@@ -172,16 +226,30 @@ class JaccardJoin:
         for batch in text_slices(batches):
             yield batch.drop_columns("text").append_column("shingles", self._shingle_sets(batch["text"]).to_arrow())
 
+    def _elect(self, batches: Iterator[pa.RecordBatch], radius: float) -> Iterator[pa.RecordBatch]:
+        """The sets within `radius` of their block's centre, with a hash of that centre as their `family`."""
+        for rows, blocks in whole_tiles(self._list_shingles(batches)):
+            sets = Ragged.from_arrow(rows["shingles"], np.uint64)
+            families, distances = np.zeros(len(sets), np.int64), np.zeros(len(sets))
+            for start, stop in blocks:
+                centre, distances[start:stop] = _centre(sets.take(np.arange(start, stop)))
+                families[start:stop] = int.from_bytes(blake2b(centre, digest_size=8).digest(), signed=True)
+            found = {"set_id": rows["set_id"], "copies": rows["copies"], "family": families, "distance": distances}
+            yield pa.record_batch(found).filter(distances <= radius)
+
     def _verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per tile and linked set: how many documents it links to there, and the leader that they lead to."""
-        for rows, tiles in _whole_tiles(batches):
+        """Per tile and set: how many documents outside its family it links to there, and their leader."""
+        for rows, tiles in whole_tiles(batches):
             sets = Ragged.from_arrow(rows["shingles"], np.uint64)
             partners = Ragged.from_arrow(rows["partners"], np.int32)
             slots, copies = rows["slot"].to_numpy(), rows["copies"].to_numpy()
+            families, has_none = rows["family"].fill_null(0).to_numpy(), np.asarray(rows["family"].is_null())
             links, leaders = np.zeros(len(slots), np.int64), np.arange(len(slots))
             for start, stop in tiles:
                 own, pairs = sets.take(np.arange(start, stop)), partners.take(np.arange(start, stop))
                 left, right = pairs.rows, np.searchsorted(slots[start:stop], pairs.values)
+                unrelated = has_none[start + left] | (families[start + left] != families[start + right])
+                left, right = left[unrelated], right[unrelated]
                 shared = _overlaps(own, left, right)
                 linked = shared / (own.counts[left] + own.counts[right] - shared) >= self.threshold
                 left, right = left[linked], right[linked]
@@ -236,22 +304,12 @@ def _set_outcomes(sets: DataFrame, links: DataFrame) -> Iterator[DataFrame]:
         yield classified.select("set_id", "class_first", "n_links")
 
 
-def _by_tile(rows: DataFrame, *order: str) -> DataFrame:
-    return rows.repartition(*_TILE).sortWithinPartitions(*_TILE, *order)
-
-
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple[int, int]]]]:
-    """Sorted rows in batches that cut no tile in two, each with the row ranges of its tiles."""
-    rest = None
-    for batch in batches:
-        for some in chunks(batch.num_rows, 2000):
-            rows = pa.concat_batches([batch[some]] if rest is None else [rest, batch[some]])
-            starts = np.flatnonzero(np.any([changes(rows[name].to_numpy()) for name in _TILE], axis=0)).tolist()
-            rest = rows.slice(starts[-1])
-            if len(starts) > 1:
-                yield rows.slice(0, starts[-1]), list(pairwise(starts))
-    if rest is not None:
-        yield rest, [(0, rest.num_rows)]
+def _centre(sets: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that more than half of `sets` hold, in order, and each set's distance to them."""
+    values, places, holders = np.unique(sets.values, return_inverse=True, return_counts=True)
+    is_usual = 2 * holders > len(sets)
+    shared = sets.totals(is_usual[places])
+    return values[is_usual], 1 - shared / (sets.counts + is_usual.sum() - shared)
 
 
 def _new_pairs(keys: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,10 +1,12 @@
 """Classes and links against comparing all pairs."""
 
+from contextlib import contextmanager
 from itertools import combinations
 
 import pytest
 
 from ledgerloom.llm.jaccard_join import JaccardJoin, posteriors
+from ledgerloom.llm.tiles import Tiling
 from tests.llm.corpora import Prose, documents, odd_rows, shingle_set, with_clashing_columns, words
 from tests.support import assert_same_rows, values
 
@@ -47,6 +49,56 @@ def test_classes_and_links_equal_brute_force(spark, large_inputs, join):
     assert_same_rows(join.classes(with_clashing_columns(documents(spark, rows))), brute_force(rows, join.threshold))
 
 
+def near_copies(count, length, most_changes, seed=21):
+    """A text, and `count` different copies of it in which up to `most_changes` words are replaced."""
+    prose = Prose(seed)
+    texts = [prose.words(length)]
+    for number in range(count):
+        changed = prose.sample(range(length), prose.randint(1, most_changes))
+        texts.append([f"own{number}" if place in changed else word for place, word in enumerate(texts[0])])
+    return [" ".join(text) for text in texts]
+
+
+@pytest.fixture
+def crowded_tile_rows(monkeypatch):
+    """Receives the number of rows in the tiles of crowded buckets."""
+    counts, crowded_tiles = [], Tiling.crowded_tiles
+
+    @contextmanager
+    def counted(*arguments):
+        with crowded_tiles(*arguments) as tiles:
+            counts.append(tiles.count())
+            yield tiles
+
+    monkeypatch.setattr(Tiling, "crowded_tiles", counted)
+    return counts
+
+
+def test_links_among_close_copies_are_counted_without_a_tile(spark, crowded_tile_rows):
+    texts = near_copies(900, 400, 1)
+    rows = list(enumerate(texts + texts[:50]))
+    classes = JaccardJoin(block_sets=60).classes(documents(spark, rows))
+    assert values(classes, "class_id", "n_links") == [(0, len(rows) - 1)] * len(rows)
+    assert crowded_tile_rows == [0]
+
+
+def test_copies_that_link_only_through_their_original_are_dropped_with_few_tiles(spark, crowded_tile_rows):
+    rows = list(enumerate(near_copies(1500, 150, 3)))
+    assert values(JaccardJoin(block_sets=30).keep_one_per_class(documents(spark, rows)), "doc_id") == [0]
+    bands = 40
+    assert crowded_tile_rows[0] <= bands * len(rows)
+
+
+def test_families_side_by_side_and_their_outliers_equal_brute_force(spark, large_inputs):
+    loose = near_copies(150, 120, 6)
+    extended = [f"{text} {Prose(22).text(14)}" for text in near_copies(60, 120, 1)]
+    without_original = near_copies(60, 70, 2, seed=23)[1:]
+    rows = list(enumerate(loose + extended + without_original + loose[:20]))
+    join, docs, expected = JaccardJoin(block_sets=20), documents(spark, rows), list(brute_force(rows))
+    assert_same_rows(join.classes(docs), expected)
+    assert values(join.keep_one_per_class(docs), "doc_id") == sorted({row["class_id"] for row in expected})
+
+
 def test_the_posterior_prunes_weak_pairs_early_and_spares_those_at_the_threshold():
     assert posteriors(1, 0.8) == pytest.approx([0.2**2, 1 - 0.8**2])
     for seen, least in JaccardJoin().least_matches.items():
