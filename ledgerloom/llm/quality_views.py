@@ -8,9 +8,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from ledgerloom.llm.arrays import ODD, Ragged, changes, eight_bytes, span_hashes, word_spans
+from ledgerloom.llm.arrays import ODD, Ragged, changes, eight_bytes, lower_case, span_hashes, word_spans
 
 TERM_BITS = 20
 TAG_BUCKETS = 64
@@ -31,7 +30,7 @@ class Views:
 
     def __init__(self, docs: pa.RecordBatch):
         self.docs, self.text = docs, Ragged.from_arrow(docs["text"])
-        lower = Ragged.from_arrow(pc.utf8_lower(docs["text"]))
+        lower = lower_case(docs["text"])
         self.lower, (self.words, self.lengths) = lower.values, word_spans(lower)
         self.hashes = span_hashes(self.lower, self.words.values, self.lengths)
         self.word_counts = np.maximum(self.words.counts, 1)
