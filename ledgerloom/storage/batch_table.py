@@ -31,9 +31,9 @@ class BatchTable:
     initial: DataFrame | None = None
     compact_every: int = 50
 
-    def read(self) -> DataFrame:
-        """The table as of the last saved batch."""
-        live = self._live_batches()
+    def read(self, before: float = float("inf")) -> DataFrame:
+        """The table as of the last saved batch, or as it was `before` a batch."""
+        live = self._live_batches(before)
         rows = self._rows_of(live)
         is_compact = len(live) == 1 and self._is_whole(live[0])
         return (rows if is_compact else self._resolved(rows)).drop("batch_id")
@@ -49,7 +49,7 @@ class BatchTable:
     def _is_whole(self, batch_id: int) -> bool:
         return bool(self.keys) and batch_id % self.compact_every == 0
 
-    def _live_batches(self, before: float = float("inf")) -> list[int]:
+    def _live_batches(self, before: float) -> list[int]:
         """The saved batches from the last whole one on."""
         saved = (int(folder.rpartition("=")[2]) for folder in files.glob(self.spark, f"{self.path}/batch_id=*"))
         batches = sorted(batch_id for batch_id in saved if batch_id < before)

@@ -114,22 +114,25 @@ def track_latest_filings(incoming: DataFrame, stored: DataFrame, folder: str) ->
 def raise_search_alerts(incoming: DataFrame, register: DataFrame, requests: DataFrame, folder: str) -> DataFrame:
     """Append one alert per arriving filing and saved search that it matches, and return all alerts.
 
-    A filing that is delivered again raises nothing more.
+    No alert is raised twice, however late a filing is delivered again. The stream keeps no state for that:
+    a batch looks up the earlier alerts within its own range of `arrival_seq`.
     """
     searches = list(search.saved_searches(requests, amount_columns(FILINGS)))
     companies = materialize(search.searchable_companies(register), "companies")
     table = BatchTable(incoming.sparkSession, f"{folder}/table", ALERTS)
 
     def save(batch, batch_id):
-        # Looking for hot keys reads the batch a second time, which must not run its state again.
-        with staged(batch, "arrivals") as arrivals:
+        with staged(batch.dropDuplicates(["arrival_seq"]), "arrivals") as arrivals:
+            first, last = arrivals.agg(F.min("arrival_seq"), F.max("arrival_seq")).first()
+            raised = table.read(before=batch_id).where(F.col("arrival_seq").between(first, last))
             paired = search.with_companies(arrivals, companies, latest_only=False)
             matches = search.with_matching_searches(paired, searches, search.Search.by_all)
-            table.write(search.per_request(matches).select(*ALERTS.names), batch_id)
+            alerts = search.per_request(matches).join(raised, ["request_id", "arrival_seq"], "left_anti")
+            table.write(alerts.select(*ALERTS.names), batch_id)
 
     arrivals = keyed_filings(conformed(incoming, STORED_FILINGS))
     arrivals = arrivals.select("arrival_seq", "company_key", "filing_date", *amount_columns(FILINGS))
-    catch_up(arrivals.dropDuplicates(["arrival_seq"]), save, f"{folder}/checkpoint")
+    catch_up(arrivals, save, f"{folder}/checkpoint")
     return table.read()
 
 

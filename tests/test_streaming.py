@@ -70,6 +70,18 @@ def test_a_restarted_stream_ends_with_the_batch_result(spark, awkward_dir, tmp_p
     assert first_batch.items() <= files_under(tmp_path / "out/table").items()
 
 
+def test_filings_delivered_again_raise_no_alert_and_need_no_state(spark, awkward_dir, tmp_path):
+    rows = pq.read_table(f"{awkward_dir}/incoming_filings.parquet")
+    standing = [Tables(spark, awkward_dir).read(name) for name in ("company_register", "search_requests")]
+    (landing := tmp_path / "incoming_filings.parquet").mkdir()
+    for delivery, content in enumerate([rows, rows.slice(0, 0), rows]):
+        pq.write_table(content, landing / f"{delivery}.parquet")
+    stream = Tables(spark, str(tmp_path)).stream("incoming_filings", files_per_batch=1)
+    alerts = filings.raise_search_alerts(stream, *standing, str(tmp_path / "out"))
+    assert_same_rows(alerts, run_sql(awkward_dir, "stream_search_alerts"))
+    assert not list((tmp_path / "out/checkpoint").glob("state/*"))
+
+
 def test_archives_may_land_late_and_out_of_order(spark, warehouse, concept_map, tmp_path):
     def land_and_run(contents):
         volumes = stream_landed_volumes(spark, land(tmp_path / "landing", contents))
