@@ -85,11 +85,28 @@ def test_archives_of_other_writers_are_read_and_damaged_ones_refused(spark, tmp_
 
     payloads = [("<urn:a>", b"abc"), ("<urn:b>", b"hello")]
     assert read("a.warc", FOREIGN) == read("b.warc.gz", gzip.compress(FOREIGN)) == payloads
-    for name, content in {"cut.warc": FOREIGN[:-7], "junk.warc": b"junk\n" + FOREIGN}.items():
-        with pytest.raises(Exception, match="DamagedArchiveError"):
+    damaged = {"cut.warc": FOREIGN[:-7], "junk.warc": b"junk\n" + FOREIGN, "cut.warc.gz": gzip.compress(FOREIGN)[:-20]}
+    for name, content in damaged.items():
+        with pytest.raises(Exception, match=f"DamagedArchiveError: .*{name}"):
             read(name, content)
 
 
+def test_a_record_that_declares_no_sha256_is_neither_intact_nor_damaged(spark, tmp_path):
+    declared = ["sha1:VL2MMHO4YXUKFWV63YHTWSBM3GXKSQ2N", f"SHA256:{digest('hello').upper()}", f"sha256:{digest('x')}"]
+    fields = [f"Page-ID: {number}\r\nWARC-Payload-Digest: {value}" for number, value in enumerate(declared)]
+    records = (FOREIGN.replace(b"warc-type", f"{own}\r\nwarc-type".encode()) for own in [*fields, "Page-ID: home"])
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    index = page_index(read_chunks(whole_files(spark.read.format("binaryFile").load(str(tmp_path / "a.warc")))))
+    assert values(index, "page_id", "intact") == [(None, None), (0, None), (1, True), (2, False)]
+
+
+def test_invalid_utf8_survives_in_the_payload_and_is_escaped_in_the_url(spark, tmp_path):
+    rows = frame(spark, "page_id long, url binary, html binary", [(1, b"http://\xc3\xa9/\xe9 x", b"caf\xe9")])
+    rows = rows.selectExpr("page_id", "string(url) url", "string(html) html")
+    read = read_chunks(write_archives(rows, str(tmp_path / "out")))
+    assert values(read, "url", "data") == [("http://é/%E9%20x", b"caf\xe9")]
+
+
 def test_no_pages_give_no_records_and_a_folder_is_not_written_twice(spark, tmp_path):
     assert page_index(read_chunks(write_archives(pages(spark, []), str(tmp_path / "out")))).isEmpty()
     with pytest.raises(FileExistsError):
