@@ -51,6 +51,8 @@ _CHUNKS = pa.schema(
 )
 # The name that the WARC standard gives to a revisit of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# How Arrow's errors begin when a gzip stream is broken rather than out of reach.
+_INFLATION_ERRORS = ("Truncated compressed stream", "zlib inflate failed")
 
 
 class DamagedArchiveError(ValueError):
@@ -69,7 +71,7 @@ def write_archives(
     The payload is `html` in UTF-8, and empty if that is null. Of equal payloads of `least_revisit_bytes` or
     more, the smallest `page_id` is a response and the others revisit it. Repeated rows each get a record,
     all responses if theirs is the smallest id, and so does a row with a null id. A null URL is written as
-    `about:blank`, and spaces and control characters in a URL are percent-encoded.
+    `about:blank`, and spaces, control characters and invalid UTF-8 in a URL are percent-encoded.
     Pages of any size are written whole, other columns are left out, and an empty table gives no file.
     """
     spark = pages.sparkSession
@@ -79,7 +81,7 @@ def write_archives(
     system.mkdirs(location)
     folder = files.qualified(spark, folder)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
+    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("binary"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     originals = (
         rows.where(F.col("page_id").isNotNull() & (F.length("payload") >= least_revisit_bytes))
@@ -121,7 +123,8 @@ def page_index(chunk_table: DataFrame) -> DataFrame:
 
     Length and digest are measured on the payload as read, for a revisit on that of its response, whose
     page is `refers_to`; they are null if that is not in the table. `intact` says whether the digest is
-    the SHA-256 that the record declares, and `n_chunks` how many rows the record itself has.
+    the SHA-256 that the record declares in hex, and is null if it declares none. `n_chunks` is how many rows
+    the record itself has. A record without a numeric `Page-ID` has a null `page_id`.
     """
     is_page = F.col("is_last") & F.col("record_type").isin("response", "revisit")
     records = materialize(chunk_table.where(is_page).drop("data"), "warc-records")
@@ -129,6 +132,7 @@ def page_index(chunk_table: DataFrame) -> DataFrame:
     measured = F.struct("page_id", "bytes_so_far", "digest_so_far").alias("measured")
     responses = records.where(is_response).select(F.col("record_id").alias("refers_to_record"), measured).distinct()
     revisits = records.where(~is_response).join(materialize(responses, "warc-responses"), "refers_to_record", "left")
+    declared = F.regexp_substr(F.lower("declared_digest"), F.lit("(?<=^sha-?256:)[0-9a-f]{64}$"))
     return (
         records.where(is_response)
         .select("*", measured)
@@ -141,7 +145,7 @@ def page_index(chunk_table: DataFrame) -> DataFrame:
             F.when(~is_response, F.col("measured.page_id")).alias("refers_to"),
             "url",
             (F.col("chunk_no") + 1).alias("n_chunks"),
-            (F.col("declared_digest") == F.concat(F.lit("sha256:"), "measured.digest_so_far")).alias("intact"),
+            (declared == F.col("measured.digest_so_far")).alias("intact"),
         )
     )
 
@@ -185,7 +189,7 @@ def _record(page: dict, date: str) -> Iterator[bytes]:
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": record_id(page),
         "WARC-Date": date,
-        "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), page["url"] or "about:blank"),
+        "WARC-Target-URI": _target_uri(page["url"] or b"about:blank"),
         "WARC-Payload-Digest": f"sha256:{page['digest']}",
         "WARC-Profile": original and _REVISIT_PROFILE,
         "WARC-Refers-To": original and record_id(original),
@@ -199,6 +203,12 @@ def _record(page: dict, date: str) -> Iterator[bytes]:
     yield b"\r\n\r\n"
 
 
+def _target_uri(url: bytes) -> str:
+    """Decoding turns each invalid byte into a lone surrogate, which is then escaped as that byte."""
+    text = url.decode(errors="surrogateescape")
+    return re.sub(r"[\x00-\x20\x7f\udc80-\udcff]", lambda found: quote(found[0], errors="surrogateescape"), text)
+
+
 def _read_files(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for segment in (segment for batch in batches for segment in batch.to_pylist()):
@@ -214,11 +224,16 @@ def _read_files(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
 def _segment_chunks(path: str, offset: int, length: int, size: int) -> Iterator[dict]:
     with files.open_range(path, offset, length) as raw:
         stream = io.BufferedReader(pa.CompressedInputStream(raw, "gzip") if path.endswith(".gz") else raw, 1 << 16)
-        while line := stream.readline(64):
-            if line.startswith(b"WARC/"):
-                yield from _record_chunks(stream, size, path)
-            elif line.strip():
-                raise DamagedArchiveError(f"{path} has {line!r} where a record should start")
+        try:
+            while line := stream.readline(64):
+                if line.startswith(b"WARC/"):
+                    yield from _record_chunks(stream, size, path)
+                elif line.strip():
+                    raise DamagedArchiveError(f"{path} has {line!r} where a record should start")
+        except OSError as error:
+            if str(error).startswith(_INFLATION_ERRORS):
+                raise DamagedArchiveError(f"{path} cannot be inflated: {error}") from error
+            raise
 
 
 def _record_chunks(stream: io.BufferedReader, size: int, path: str) -> Iterator[dict]:
@@ -231,10 +246,11 @@ def _record_chunks(stream: io.BufferedReader, size: int, path: str) -> Iterator[
             left -= len(line)
             if line in (b"\r\n", b"\n"):
                 break
+    page_id = re.fullmatch("-?[0-9]{1,19}", headers.get("page-id", ""))
     record = {
         "record_id": headers.get("warc-record-id"),
         "record_type": headers.get("warc-type"),
-        "page_id": int(headers["page-id"]) if "page-id" in headers else None,
+        "page_id": int(page_id[0]) if page_id and -(2**63) <= int(page_id[0]) < 2**63 else None,
         "url": headers.get("warc-target-uri"),
         "refers_to_record": headers.get("warc-refers-to"),
         "declared_digest": headers.get("warc-payload-digest"),

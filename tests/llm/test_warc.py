@@ -85,7 +85,8 @@ def test_archives_of_other_writers_are_read_and_damaged_ones_refused(spark, tmp_
 
     payloads = [("<urn:a>", b"abc"), ("<urn:b>", b"hello")]
     assert read("a.warc", FOREIGN) == read("b.warc.gz", gzip.compress(FOREIGN)) == payloads
-    damaged = {"cut.warc": FOREIGN[:-7], "junk.warc": b"junk\n" + FOREIGN, "cut.warc.gz": gzip.compress(FOREIGN)[:-20]}
+    damaged = {"cut.warc": FOREIGN[:-7], "junk.warc": b"junk\n" + FOREIGN}
+    damaged |= {"cut.warc.gz": gzip.compress(FOREIGN)[:-20], "plain.warc.gz": FOREIGN}
     for name, content in damaged.items():
         with pytest.raises(Exception, match=f"DamagedArchiveError: .*{name}"):
             read(name, content)
