@@ -1,15 +1,17 @@
 """Components, distances and similar texts against brute force, with limits small enough to be reached."""
 
 import random
+import re
 from fractions import Fraction
 from itertools import combinations, pairwise
 from unittest.mock import patch
 
 import pytest
 
-from ledgerloom.operators import similarity
+from ledgerloom.operators import graph, similarity
 from ledgerloom.operators.graph import connected_components, nearest_sources
-from tests.support import frame, values
+from ledgerloom.storage.scratch import materialize
+from tests.support import frame, plan_of, values
 
 
 def distances_from(start, edges):
@@ -44,6 +46,22 @@ def test_distances_are_the_same_in_tasks_and_with_joins(spark):
     assert values(reach, "node", "hops", "source") == sorted(nearest.values())
 
 
+def test_the_neighbours_of_a_hub_are_spread_over_rows_and_none_is_lost(spark):
+    spokes = [f"spoke{place:02}" for place in range(60)]
+    with patch.object(graph, "_NEIGHBOURS_PER_ROW", 10):
+        lists = graph._neighbour_lists(frame(spark, "a string, b string", [("hub", spoke) for spoke in spokes]))
+    of_hub = [row.neighbours for row in lists.where("node = 'hub'").collect()]
+    assert sorted(sum(of_hub, [])) == spokes and max(map(len, of_hub)) <= 20
+    assert values(lists.where("neighbours = array('hub')"), "node") == spokes
+
+
+def test_signatures_are_shuffled_without_their_texts(spark, large_inputs):
+    sets = frame(spark, "number long, text string, holders long, grams array<long>", [(0, "ABCDEF", 1, [1, 2, 3, 4])])
+    plan = plan_of(similarity._similar_texts(materialize(sets, "sets"), Fraction(4, 5)))
+    shuffled = re.findall(r"Exchange\nInput (.*)\nArguments: hashpartitioning\(signature", plan)
+    assert len(shuffled) == 2 and not re.search("text|grams", " ".join(shuffled))
+
+
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(9, 10)])
 def test_similar_pairs_are_exactly_those_of_brute_force(spark, threshold):
     draw = random.Random(4)
