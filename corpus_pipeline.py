@@ -30,7 +30,7 @@ def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred before, and count `n_chars` anew.
+    """Delete the runs of lines, and the long or frequent lines, that occurred before, and count `n_chars` anew.
 
     A document that loses all its words goes. One that had none, or has a null id, stays as it is.
     """

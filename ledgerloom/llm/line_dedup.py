@@ -1,12 +1,17 @@
-"""Deleting runs of lines that occurred earlier in the corpus, found by winnowing.
+"""Deleting lines that occurred earlier in the corpus: runs, found by winnowing, and long or frequent single lines.
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) hashes every few consecutive lines and keeps the least hash
 of each window as a fingerprint, so two equal runs of the required length are certain to share one. Only
 fingerprints are joined. Where one is shared, the match is extended over the lines before and after it to
 each full run that holds it, and all but the earliest place of such a run is deleted. Overlapping runs add
-up to the longest match, so no two places are ever compared as a pair.
+up to the longest match, so no two places are ever compared as a pair. Single lines are too short to be
+winnowed, so every one of them is counted over the whole corpus.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,60 +20,113 @@ from ledgerloom.llm.frames import DOC_KEY, attach, doc_key, hashed, keyed_texts,
 from ledgerloom.storage.scratch import materialize, staged
 
 
-def repeated_runs(docs: DataFrame, run_lines: int = 3, gram_lines: int = 2) -> DataFrame:
-    """Per `doc_id` and `version`: the `starts` of its runs of `run_lines` lines that also occur earlier.
+@dataclass(frozen=True)
+class SingleLines:
+    """When a line that repeats without its neighbours is no coincidence.
+
+    Either it has `min_chars` characters, or it stands in `min_places` places of the corpus, the first included.
+    """
+
+    min_chars: int = 20
+    min_places: int = 5
+
+
+LONG_OR_FREQUENT = SingleLines()
+
+
+def repeated_spans(docs: DataFrame, run_lines: int, gram_lines: int, singles: SingleLines | None) -> DataFrame:
+    """Per `doc_id` and `version`: the `spans`, from `start` to `end`, of its runs and lines that also occur earlier.
 
     Only lines with a word are counted. A fingerprint covers `gram_lines` lines, which affects the work
     but not the result: fewer lines give fewer fingerprints, of which more are shared by chance.
     """
     if not 1 <= gram_lines <= run_lines:
         raise ValueError("gram_lines must be between 1 and run_lines")
-    reach = run_lines - gram_lines
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    hashes = F.transform(lines, lambda line: F.xxhash64(F.btrim(line, F.lit(WHITE_SPACE))))
-    winnowed = let(hashes, lambda found: _fingerprints(found, gram_lines, reach))
-    place, count = F.struct(*DOC_KEY, "start"), {"places": F.count("*")}
-    is_shared = F.col("places") > 1
-    with (
-        staged(keyed_texts(docs).dropna().select(*DOC_KEY, F.inline(winnowed)), "fingerprints") as fingerprints,
-        with_group_summary(fingerprints, ["fingerprint"], count, is_shared) as matches,
-        staged(_extended(matches, run_lines, reach), "runs") as runs,
-        with_group_summary(runs, ["fingerprint", "run"], count | {"earliest": F.min(place)}, is_shared) as repeats,
-    ):
-        later = repeats.where(place > F.col("earliest"))
-        return materialize(later.groupBy(*DOC_KEY).agg(F.collect_set("start").alias("starts")), "repeated-runs")
+    texts = keyed_texts(docs).dropna()
+    with ExitStack() as scratch:
+        later = scratch.enter_context(_later_runs(texts, run_lines, gram_lines))
+        if singles is not None:
+            later = later.union(scratch.enter_context(_later_lines(texts, singles)))
+        spans = F.collect_set(F.struct("start", "end")).alias("spans")
+        return materialize(later.groupBy(*DOC_KEY).agg(spans), "repeated-spans")
 
 
-def remove_repeated_lines(docs: DataFrame, run_lines: int = 3, gram_lines: int = 2) -> DataFrame:
-    """`docs` without the repeated runs of lines in `text`, and with `n_removed_lines`.
+def remove_repeated_lines(
+    docs: DataFrame, run_lines: int = 2, gram_lines: int = 1, singles: SingleLines | None = LONG_OR_FREQUENT
+) -> DataFrame:
+    """`docs` without the repeated lines in `text`, and with `n_removed_lines`.
 
     A run is `run_lines` consecutive lines that have a word, compared without the white space at their ends.
     It goes, with the blank lines inside it, if it also starts earlier in the same text or in a document
-    with a smaller id. Everything else stays byte for byte. Every row is returned: a null text stays null
+    with a smaller id. So does a single line that is long or frequent by `singles`, unless that is None.
+    Everything else stays byte for byte. Every row is returned: a null text stays null
     and a row with a null id takes no part. Rows equal in id and text are treated alike, as one document;
     different texts with one id are ordered by their hash.
     Texts of any length count whole, other columns pass through, and an empty table gives no rows.
     """
 
     def rewritten(row: Column, found: Column) -> dict[str, Column]:
-        removed = F.size(F.split(row.text, "\n")) - F.size(_kept_lines(row.text, found.starts, run_lines))
+        removed = F.size(F.split(row.text, "\n")) - F.size(_kept_lines(row.text, found.spans))
         count = F.when(found.isNull(), 0).otherwise(removed).cast("long")
-        return {"text": _kept_text(row, found, run_lines), "n_removed_lines": count}
+        return {"text": _kept_text(row, found), "n_removed_lines": count}
 
-    return attach(docs, hashed(repeated_runs(docs, run_lines, gram_lines)), doc_key(), rewritten)
+    return attach(docs, hashed(repeated_spans(docs, run_lines, gram_lines, singles)), doc_key(), rewritten)
 
 
-def drop_repeated_lines(docs: DataFrame, run_lines: int = 3, gram_lines: int = 2) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, run_lines: int = 2, gram_lines: int = 1, singles: SingleLines | None = LONG_OR_FREQUENT
+) -> DataFrame:
     """Like `remove_repeated_lines`, but no column is added and a document that loses all its words goes."""
     return attach(
         docs,
-        hashed(repeated_runs(docs, run_lines, gram_lines)),
+        hashed(repeated_spans(docs, run_lines, gram_lines, singles)),
         doc_key(),
-        columns=lambda row, found: {"text": _kept_text(row, found, run_lines)},
-        keep=lambda row, found: found.isNull() | _kept_text(row, found, run_lines).rlike(WORD),
+        columns=lambda row, found: {"text": _kept_text(row, found)},
+        keep=lambda row, found: found.isNull() | _kept_text(row, found).rlike(WORD),
     )
 
 
+def _per_line(value: Callable[[Column], Column]) -> Column:
+    """The `value` of each line of `text` that has a word, taken without the white space at its ends."""
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
+    return F.transform(lines, lambda line: value(F.btrim(line, F.lit(WHITE_SPACE))))
+
+
+@contextmanager
+def _later_runs(texts: DataFrame, run_lines: int, gram_lines: int) -> Iterator[DataFrame]:
+    """The `start` and `end` of every run but the earliest of its kind."""
+    winnowed = let(_per_line(F.xxhash64), lambda found: _fingerprints(found, gram_lines, run_lines - gram_lines))
+    place, count = F.struct(*DOC_KEY, "start"), {"places": F.count("*")}
+    is_shared = F.col("places") > 1
+    with (
+        staged(texts.select(*DOC_KEY, F.inline(winnowed)), "fingerprints") as fingerprints,
+        with_group_summary(fingerprints, ["fingerprint"], count, is_shared) as matches,
+        staged(_extended(matches, run_lines, run_lines - gram_lines), "runs") as runs,
+        with_group_summary(runs, ["fingerprint", "run"], count | {"earliest": F.min(place)}, is_shared) as repeats,
+    ):
+        end = (F.col("start") + run_lines - 1).alias("end")
+        yield repeats.where(place > F.col("earliest")).select(*DOC_KEY, "start", end)
+
+
+@contextmanager
+def _later_lines(texts: DataFrame, singles: SingleLines) -> Iterator[DataFrame]:
+    """The `start` and `end`, which are equal, of every long or frequent line but the earliest of its kind."""
+
+    def described(line):
+        return F.struct(F.xxhash64(line).alias("hash"), (F.length(line) >= singles.min_chars).alias("is_long"))
+
+    numbered = texts.select(*DOC_KEY, F.posexplode(_per_line(described)).alias("start", "line"))
+    place = F.struct(*DOC_KEY, "start")
+    summary = {"places": F.count("*"), "earliest": F.min(place)}
+    wanted = (F.col("places") > 1) & (F.col("is_long") | (F.col("places") >= singles.min_places))
+    with (
+        # Distinct, so that repeated rows of one document do not make its lines frequent.
+        staged(numbered.select(*DOC_KEY, "start", "line.*").distinct(), "lines") as lines,
+        with_group_summary(lines, ["hash", "is_long"], summary, wanted) as repeats,
+    ):
+        yield repeats.where(place > F.col("earliest")).select(*DOC_KEY, "start", F.col("start").alias("end"))
+
+
 def _fingerprints(hashes: Column, gram_lines: int, reach: int) -> Column:
     """Each window's least gram, with its `line` and the `context`: the hashes of all lines within `reach`."""
 
@@ -97,14 +155,14 @@ def _extended(matches: DataFrame, run_lines: int, reach: int) -> DataFrame:
     )
 
 
-def _kept_text(row: Column, found: Column, run_lines: int) -> Column:
-    rejoined = F.array_join(_kept_lines(row.text, found.starts, run_lines), "\n")
+def _kept_text(row: Column, found: Column) -> Column:
+    rejoined = F.array_join(_kept_lines(row.text, found.spans), "\n")
     return F.when(found.isNull(), row.text).otherwise(rejoined)
 
 
-def _kept_lines(text: Column, starts: Column, run_lines: int) -> Column:
+def _kept_lines(text: Column, spans: Column) -> Column:
     def covered(worded):
-        return F.flatten(F.transform(starts, lambda start: F.sequence(worded[start], worded[start + run_lines - 1])))
+        return F.flatten(F.transform(spans, lambda span: F.sequence(worded[span.start], worded[span.end])))
 
     def kept(lines):
         numbers = positions(F.size(lines))

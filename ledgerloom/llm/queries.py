@@ -67,7 +67,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of three or more lines that occurred before."""
+    """Each document's text without the runs of lines, and the long or frequent lines, that occurred before."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 

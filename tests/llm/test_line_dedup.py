@@ -1,40 +1,50 @@
-"""Winnowed line runs against a table of all runs."""
+"""Winnowed line runs and single lines against a table of all of them."""
 
 import pytest
 
-from ledgerloom.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
+import corpus_pipeline
+from ledgerloom.llm import queries
+from ledgerloom.llm.line_dedup import LONG_OR_FREQUENT, drop_repeated_lines, remove_repeated_lines
 from tests.llm.corpora import Prose, documents, odd_rows, with_clashing_columns, words
 from tests.support import assert_same_rows, values
 
 
-def brute_force(rows, length):
-    def runs(doc_id, lines):
+def brute_force(rows, length, singles=None):
+    def runs(doc_id, lines, length=length):
         worded = [(place, line.strip(" \t\r\x0b\x0c")) for place, line in enumerate(lines) if words(line)]
         for start in range(len(worded) - length + 1 if doc_id is not None else 0):
             places, content = zip(*worded[start : start + length])
             yield content, (doc_id, start), range(places[0], places[-1] + 1)
 
-    first = {}
+    first, seen = {}, {}
     for doc_id, text in rows:
         for content, place, _ in runs(doc_id, (text or "").split("\n")):
             first[content] = min(place, first.get(content, place))
+        for (line,), place, _ in runs(doc_id, (text or "").split("\n"), 1):
+            seen.setdefault(line, set()).add(place)
     for doc_id, text in rows:
         lines = (text or "").split("\n")
         removed = {line for content, place, span in runs(doc_id, lines) if first[content] < place for line in span}
+        for (line,), place, span in runs(doc_id, lines, 1) if singles else ():
+            if min(seen[line]) < place and (len(line) >= singles.min_chars or len(seen[line]) >= singles.min_places):
+                removed.update(span)
         kept = "\n".join(line for place, line in enumerate(lines) if place not in removed)
         yield {"doc_id": doc_id, "text": text and kept, "n_removed_lines": len(removed)}
 
 
-@pytest.mark.parametrize(("run_lines", "gram_lines"), [(3, 2), (6, 2), (1, 1)])
-def test_removal_equals_brute_force(spark, large_inputs, run_lines, gram_lines):
+@pytest.mark.parametrize(
+    ("run_lines", "gram_lines", "singles"),
+    [(3, 2, None), (6, 2, None), (1, 1, None), (2, 1, None), (2, 1, LONG_OR_FREQUENT)],
+)
+def test_removal_equals_brute_force(spark, large_inputs, run_lines, gram_lines, singles):
     prose = Prose(8)
     common = ["Home", " Home\r", "About us", "Légal", "", " "]
     rows = [
         (doc_id, "\n".join(prose.choice([*common * 2, prose.text(5)]) for _ in range(prose.randint(0, 40))))
         for doc_id in prose.sample(range(-20, 500), 200)
     ] + odd_rows()
-    cleaned = remove_repeated_lines(with_clashing_columns(documents(spark, rows)), run_lines, gram_lines)
-    expected = list(brute_force(rows, run_lines))
+    cleaned = remove_repeated_lines(with_clashing_columns(documents(spark, rows)), run_lines, gram_lines, singles)
+    expected = list(brute_force(rows, run_lines, singles))
     assert sum(row["n_removed_lines"] for row in expected) > 500
     assert_same_rows(cleaned.select(*expected[0]), expected)
 
@@ -43,5 +53,17 @@ def test_a_document_goes_only_if_it_loses_all_its_words(spark):
     docs = documents(spark, [(1, "a\nb\nc"), (2, "a\n\nb\nc\n"), (3, "x\na\nb\nc\ny"), (4, "a\nb"), (5, ""), (6, None)])
     kept = drop_repeated_lines(with_clashing_columns(docs))
     assert kept.columns == with_clashing_columns(docs).columns
-    assert values(kept, "doc_id", "text") == [(1, "a\nb\nc"), (3, "x\ny"), (4, "a\nb"), (5, ""), (6, None)]
+    assert values(kept, "doc_id", "text") == [(1, "a\nb\nc"), (3, "x\ny"), (5, ""), (6, None)]
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
+
+
+def test_query_and_stage_delete_pairs_and_long_or_frequent_lines(spark, tmp_path):
+    long_line = "a line of some length"
+    rows = [(1, f"a\nb\n{long_line}\nrare"), (2, "x\na\n\nb\ny"), (3, f"z\n {long_line}\r"), *[(4, "w\nrare")] * 5]
+    rows += [(doc_id, f"Home\n{doc_id}") for doc_id in range(5, 10)]
+    expected = [rows[0], (2, "x\ny"), (3, "z"), *[(4, "w\nrare")] * 5, (5, "Home\n5")]
+    expected += [(doc_id, str(doc_id)) for doc_id in range(6, 10)]
+    docs = documents(spark, rows)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert values(queries.deduplicated_lines(spark, str(tmp_path)), "doc_id", "text") == expected
+    assert values(corpus_pipeline.deduplicate_lines(spark, docs, str(tmp_path)), "doc_id", "text") == expected

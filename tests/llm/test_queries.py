@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import queries
 from ledgerloom.llm.decontamination import drop_contaminated
+from ledgerloom.llm.line_dedup import LONG_OR_FREQUENT
 from ledgerloom.llm.mixing import plan_mix
 from ledgerloom.llm.quality_classifier import cotrain, is_wanted
 from ledgerloom.llm.quality_rules import rule_ledger
@@ -43,7 +44,7 @@ def test_deduplicated_passages(spark, tables, rows):
 
 
 def test_deduplicated_lines(spark, tables, rows):
-    assert_same_rows(queries.deduplicated_lines(spark, tables), test_line_dedup.brute_force(rows, 3))
+    assert_same_rows(queries.deduplicated_lines(spark, tables), test_line_dedup.brute_force(rows, 2, LONG_OR_FREQUENT))
 
 
 def test_near_duplicate_classes(spark, tables, rows):
