@@ -1,7 +1,11 @@
-"""Logistic regression on a small dense matrix."""
+"""Logistic regression on a small dense matrix or a wide sparse one."""
+
+from collections.abc import Callable
 
 import numpy as np
 
+from ledgerloom.llm.sparse import SparseRows
+
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """Log odds as probabilities, without overflow."""
@@ -16,24 +20,60 @@ def fit_logistic(
     This is Newton's method under an L2 `penalty`, with a step that is halved until it lowers the loss.
     """
     design = np.column_stack([features, np.ones(len(features), features.dtype)])
-    weights = np.zeros(design.shape[1], design.dtype)
-
-    def loss(trial):
-        margins = (design @ trial + offset).astype(np.float64)
-        return np.sum(np.logaddexp(0, margins) - labels * margins) + penalty * (trial @ trial) / 2
 
-    for _ in range(30):
-        chances, before = sigmoid(design @ weights + offset).astype(design.dtype), loss(weights)
+    def step(weights, chances):
+        chances = chances.astype(design.dtype)
         scaled = design * np.sqrt(chances * (1 - chances))[:, None]
         slope = design.T @ (chances - labels).astype(design.dtype) + penalty * weights
-        step = np.linalg.solve(scaled.T @ scaled + penalty * np.eye(len(weights)), slope).astype(design.dtype)
-        trials = (weights - step / 2**halvings for halvings in range(20))
-        weights = next((trial for trial in trials if loss(trial) <= before), weights)
-        if before - loss(weights) < 1e-3 * (1 + before):
-            break
-    return weights
+        return np.linalg.solve(scaled.T @ scaled + penalty * np.eye(len(weights)), slope).astype(design.dtype)
+
+    start = np.zeros(design.shape[1], design.dtype)
+    return _descend(start, lambda trial: design @ trial + offset, step, labels, penalty)
+
+
+def fit_sparse_logistic(features: SparseRows, labels: np.ndarray, penalty: float) -> np.ndarray:
+    """Like `fit_logistic`, but conjugate gradients find each step, so no matrix of column pairs is needed."""
+
+    def per_weight(amounts):
+        return np.append(features.column_sums(amounts), amounts.sum())
+
+    def step(weights, chances):
+        def curvature(direction):
+            return per_weight(chances * (1 - chances) * margins_of(features, direction)) + penalty * direction
 
+        return _solve(curvature, per_weight(chances - labels) + penalty * weights)
 
-def margins_of(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return _descend(np.zeros(features.width + 1), lambda trial: margins_of(features, trial), step, labels, penalty)
+
+
+def margins_of(features: np.ndarray | SparseRows, weights: np.ndarray) -> np.ndarray:
     """The log odds under the weights of `fit_logistic`."""
     return features @ weights[:-1] + weights[-1]
+
+
+def _descend(weights: np.ndarray, margins: Callable, step: Callable, labels: np.ndarray, penalty: float) -> np.ndarray:
+    def judged(trial):
+        found = margins(trial).astype(np.float64)
+        return np.sum(np.logaddexp(0, found) - labels * found) + penalty * (trial @ trial) / 2, trial, sigmoid(found)
+
+    loss, weights, chances = judged(weights)
+    for _ in range(30):
+        before, full_step = loss, step(weights, chances)
+        trials = (judged(weights - full_step / 2**halvings) for halvings in range(20))
+        loss, weights, chances = next((trial for trial in trials if trial[0] <= before), (loss, weights, chances))
+        if before - loss < 1e-3 * (1 + before):
+            break
+    return weights
+
+
+def _solve(product: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """A vector whose `product` misses `wanted` by a tenth of its length at most; later steps mend the rest."""
+    found, rest, direction = np.zeros_like(wanted), wanted, wanted
+    for _ in range(len(wanted)):
+        if (missing := rest @ rest) <= 0.01 * (wanted @ wanted):
+            break
+        image = product(direction)
+        length = missing / (direction @ image)
+        found, rest = found + length * direction, rest - length * image
+        direction = rest + (rest @ rest) / missing * direction
+    return found

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import Ragged, changes, text_slices, unnested
 from ledgerloom.llm.frames import documents_among, sample_per_group
-from ledgerloom.llm.logistic import fit_logistic, margins_of, sigmoid
+from ledgerloom.llm.logistic import fit_logistic, fit_sparse_logistic, margins_of, sigmoid
 from ledgerloom.llm.quality_views import TAG_BUCKETS, TERM_BITS, Views
-from ledgerloom.operators.ranking import top_k
+from ledgerloom.llm.sparse import ENTRY, SparseRows
 from ledgerloom.storage.scratch import staged
 
 # Who learns from a lesson. A true label teaches both views, or is kept back for calibration.
@@ -38,15 +38,17 @@ class Head:
     combination: np.ndarray
 
     @classmethod
-    def fit(cls, columns: np.ndarray, views: Sequence[np.ndarray], labels: np.ndarray, pupils: np.ndarray) -> "Head":
+    def fit(
+        cls, columns: np.ndarray, views: tuple[SparseRows, np.ndarray], labels: np.ndarray, pupils: np.ndarray
+    ) -> "Head":
         """Fit each view to its lessons, scale it by Platt's method, and stack the two calibrated margins."""
         held = pupils == CALIBRATION
         ones, zeros = labels[held].sum(), (1 - labels[held]).sum()
         softened = np.where(labels[held] == 1, (ones + 1) / (ones + 2), 1 / (zeros + 2))
         classifiers = []
-        for view, features in enumerate(views):
+        for view, (features, fit) in enumerate(zip(views, (fit_sparse_logistic, fit_logistic))):
             own = (pupils == view) | (pupils == BOTH_VIEWS)
-            weights = fit_logistic(features[own], labels[own], penalty=0.1)
+            weights = fit(features[own], labels[own], penalty=0.1)
             margins = margins_of(features[held], weights)
             stretch, shift = fit_logistic(margins[:, None], softened, penalty=1.0, offset=margins)
             classifiers.append(np.append(weights[:-1] * (1 + stretch), weights[-1] * (1 + stretch) + shift))
@@ -54,10 +56,10 @@ class Head:
         correction = fit_logistic(both, softened, penalty=1.0, offset=both.mean(axis=1))
         return cls(columns, tuple(classifiers), correction + [0.5, 0.5, 0])
 
-    def probabilities(self, content: np.ndarray, metadata: np.ndarray) -> np.ndarray:
+    def probabilities(self, content: SparseRows, metadata: np.ndarray) -> np.ndarray:
         """Three columns: by content, by metadata, and by both."""
-        views = zip((content[:, self.columns], metadata), self.classifiers)
-        both = np.column_stack([margins_of(features.astype(np.float64), weights) for features, weights in views])
+        views = zip((content.select(self.columns), metadata.astype(np.float64)), self.classifiers)
+        both = np.column_stack([margins_of(features, weights) for features, weights in views])
         return sigmoid(np.column_stack([both, margins_of(both, self.combination)])).round(6)
 
 
@@ -102,7 +104,6 @@ def cotrain(
     exchanges: int = 2,
     per_exchange: int = 250,
     confidence: float = 0.95,
-    terms_per_target: int = 200,
 ) -> CoTrainedModel:
     """Learn the 0/1 columns `targets` of `labels` for the documents with the same `doc_id`.
 
@@ -111,10 +112,10 @@ def cotrain(
     to which it gives a calibrated probability of `confidence` or more. Null labels, labels that contradict
     each other and labels of absent documents are ignored. A target without any label scores one half.
 
-    Every fit weighs all terms of its examples, and gives the content view the `terms_per_target` best.
+    Every fit weighs all terms of its examples, and the content view gets every one that passes the evidence test.
     """
     pages = docs.select(F.col("doc_id").cast("long"), "text", _tags(metadata).alias("tags"))
-    fit = partial(_fit, targets=tuple(targets), metadata=tuple(metadata), term_count=terms_per_target)
+    fit = partial(_fit, targets=tuple(targets), metadata=tuple(metadata))
     with ExitStack() as scratch:
 
         def keep(rows: DataFrame, purpose: str) -> DataFrame:
@@ -174,25 +175,32 @@ def _confident_lessons(scored: DataFrame, confidence: float) -> DataFrame:
     )
 
 
-def _fit(examples: DataFrame, targets: tuple[str, ...], metadata: tuple[str, ...], term_count: int) -> CoTrainedModel:
-    """Only a fixed number of features per example reaches the application, however long the texts are."""
-    chosen = np.array(_telling_terms(examples, term_count).collect(), np.int64).reshape(-1, 2)
+def _fit(examples: DataFrame, targets: tuple[str, ...], metadata: tuple[str, ...]) -> CoTrainedModel:
+    """No text reaches the application: only each example's metadata view and one entry per telling term in it."""
+    chosen = np.array(_telling_terms(examples).collect(), np.int64).reshape(-1, 2)
     terms = np.unique(chosen[:, 1])
     schema = "doc_id long, target int, pupil int, label int, content binary, metadata binary"
     own_columns = [np.flatnonzero(np.isin(terms, chosen[chosen[:, 0] == target, 1])) for target in range(len(targets))]
     lessons = examples.mapInArrow(partial(_describe, terms=terms, own_columns=own_columns), schema).toArrow()
-    lessons = lessons.sort_by([(name, "ascending") for name in ("doc_id", "pupil", "label")])
+    order = np.lexsort([lessons[name].to_numpy() for name in ("label", "pupil", "doc_id")])
     heads = []
     for target, columns in enumerate(own_columns):
-        own = lessons.filter(lessons["target"].to_numpy() == target)
-        widths = {"content": len(columns), "metadata": Views.METADATA_WIDTH}
-        views = [Ragged.from_arrow(own[view], np.float32).values.reshape(len(own), widths[view]) for view in widths]
-        heads.append(Head.fit(columns, views, own["label"].to_numpy(), own["pupil"].to_numpy()))
+        rows = order[lessons["target"].to_numpy()[order] == target]
+        content = SparseRows(_gathered(lessons["content"], rows, ENTRY), len(columns))
+        views = content, _gathered(lessons["metadata"], rows, np.float32).values.reshape(-1, Views.METADATA_WIDTH)
+        heads.append(Head.fit(columns, views, lessons["label"].to_numpy()[rows], lessons["pupil"].to_numpy()[rows]))
     return CoTrainedModel(targets, metadata, terms, tuple(heads))
 
 
-def _telling_terms(examples: DataFrame, count: int) -> DataFrame:
-    """Per `target`, the `count` terms whose presence says most about the label, by the G statistic."""
+def _gathered(cells: pa.ChunkedArray, rows: np.ndarray, dtype: type) -> Ragged:
+    """The given binary cells, read as `dtype`. They are copied once, where Arrow would first copy the whole column."""
+    parts = [np.frombuffer(cells[row].as_buffer(), np.uint8) for row in rows.tolist()]
+    values = np.concatenate([np.empty(0, np.uint8), *parts]).view(dtype)
+    return Ragged.from_counts(values, np.array([len(part) for part in parts], np.int64) // values.itemsize)
+
+
+def _telling_terms(examples: DataFrame) -> DataFrame:
+    """Per `target`, all terms whose presence says something about the label, by the G statistic."""
     counts = examples.mapInArrow(_count_terms, "target int, term long, ones long, zeros long")
     counts = counts.groupBy("target", "term").agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros"))
     taught = examples.select(F.inline("lessons")).where(F.col("pupil").isin(CONTENT, BOTH_VIEWS))
@@ -206,8 +214,7 @@ def _telling_terms(examples: DataFrame, count: int) -> DataFrame:
 
     split = log_likelihood(ones, zeros) + log_likelihood(all_ones - ones, all_zeros - zeros)
     evidence = 2 * (split - log_likelihood(all_ones, all_zeros))
-    telling = counts.join(F.broadcast(totals), "target").where(evidence >= _LEAST_EVIDENCE)
-    return top_k(telling, ["target"], [evidence.desc(), "term"], count, "rank").select("target", "term")
+    return counts.join(F.broadcast(totals), "target").where(evidence >= _LEAST_EVIDENCE).select("target", "term")
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,7 +235,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _features(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iterator[tuple]:
     """Each slice of documents with its content view and its metadata view."""
-    column_of_term = np.full(1 << TERM_BITS, -1, np.int16)
+    column_of_term = np.full(1 << TERM_BITS, -1, np.int32)
     column_of_term[terms] = np.arange(len(terms))
     for batch in text_slices(batches):
         views = Views(batch)
@@ -239,13 +246,14 @@ def _describe(batches: Iterator[pa.RecordBatch], terms: np.ndarray, own_columns:
     """One row per lesson, with both views of its document."""
     for batch, content, metadata in _features(batches, terms):
         rows, (targets, pupils, labels) = unnested(batch["lessons"])
+        own = [content.select(columns).entries for columns in own_columns]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(rows),
                 "target": targets,
                 "pupil": pupils,
                 "label": labels,
-                "content": [content[row, own_columns[target]].tobytes() for row, target in zip(rows, targets)],
+                "content": [own[target][row].tobytes() for row, target in zip(rows, targets)],
                 "metadata": [metadata[row].tobytes() for row in rows],
             }
         )

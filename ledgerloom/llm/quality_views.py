@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from ledgerloom.llm.arrays import ODD, Ragged, changes, eight_bytes, lower_case, span_hashes, word_spans
+from ledgerloom.llm.sparse import SparseRows
 
 TERM_BITS = 20
 TAG_BUCKETS = 64
@@ -48,14 +49,17 @@ class Views:
             rows, heads, lengths = rows[long_enough], heads[long_enough], lengths[long_enough]
             yield rows, ((heads & np.uint64((1 << 8 * size) - 1)) * ODD >> shift).view(np.int64)
 
-    def content(self, column_of_term: np.ndarray, columns: int) -> np.ndarray:
+    def content(self, column_of_term: np.ndarray, columns: int) -> SparseRows:
         """How much each text uses each chosen term. `column_of_term` is -1 for all others."""
-        counts = np.zeros((len(self.words), columns), np.float32)
+        uses = []
         for rows, terms in self.terms():
             found = column_of_term[terms]
             known = np.flatnonzero(found >= 0)
-            np.add.at(counts.ravel(), rows[known] * columns + found[known], np.float32(1))
-        return np.sqrt(np.minimum(counts / (_FULL_SHARE * self.word_counts[:, None]), 1), dtype=np.float32)
+            uses.append(rows[known] << TERM_BITS | found[known])
+        cells, counts = np.unique(np.concatenate(uses), return_counts=True)
+        rows, found = cells >> TERM_BITS, cells & (1 << TERM_BITS) - 1
+        amounts = np.sqrt(np.minimum(counts / (_FULL_SHARE * self.word_counts[rows]), 1))
+        return SparseRows.from_counts(found, amounts, np.bincount(rows, minlength=len(self.words)), columns)
 
     def metadata(self) -> np.ndarray:
         """Length, kinds of character per word, repetitiveness, and one flag per bucket of `tags`."""

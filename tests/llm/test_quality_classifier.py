@@ -48,6 +48,18 @@ def test_the_metadata_view_teaches_the_content_view_words_that_no_label_shows(sp
     assert content_view_score(0) > 0.7 and content_view_score(1) < 0.3
 
 
+def test_a_rare_telling_word_counts_however_many_others_tell_more(spark):
+    prose = Prose(14)
+    common = " ".join(f"{number}zorgl" for number in range(12_000))
+    insults = [common] * 24 + [f"{prose.text(30)} wixxuq" for _ in range(16)]
+    rows = list(enumerate(insults + [prose.text(30) for _ in range(300)]))
+    labels = labels_of(spark, [(number, 1, int(number < len(insults))) for number, _ in rows])
+    model = cotrain(documents(spark, rows), labels, targets=["toxic"], exchanges=0)
+    unseen = documents(spark, [(number, prose.text(30) + " wixxuq" * (number % 2)) for number in range(20)])
+    assert values(unseen.where(model.probabilities()[0] > 0.5), "doc_id") == list(range(1, 20, 2))
+    assert len(model.terms) > 2**15
+
+
 def test_without_labels_everything_scores_one_half_and_stays(spark):
     docs = documents(spark, odd_rows())
     scores = cotrain(documents(spark, []), labels_of(spark, []), exchanges=1).scores()
