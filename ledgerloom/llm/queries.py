@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.bpe import BpeCodec
+from ledgerloom.llm.collocations import CollocationMiner
 from ledgerloom.llm.decontamination import find_benchmark_items
 from ledgerloom.llm.jaccard_join import JaccardJoin
 from ledgerloom.llm.language_id import train_language_model
@@ -15,10 +17,11 @@ from ledgerloom.llm.warc import page_index, read_chunks, write_archives
 from ledgerloom.storage.scratch import materialize, new_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of `documents`, `labels`, `benchmark` and `pages`."""
+    """One of `documents`, `labels`, `benchmark`, `embeddings` and `pages`."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -81,3 +84,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scores = cotrain(docs, read_table(spark, data_dir, "labels")).scores()
     return docs.withColumns(scores | {"kept": is_wanted(scores)}).select("doc_id", *scores, "kept")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words, among those that occur 30 times."""
+    return CollocationMiner().mine(read_table(spark, data_dir, "documents"))
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
+    codec = BpeCodec.from_file(TOKENIZER_FILE, tokenizer_dir)
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+    )

@@ -3,17 +3,21 @@
 import hashlib
 import re
 
+import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import queries
+from ledgerloom.llm.collocations import COLLOCATIONS_SQL
 from ledgerloom.llm.decontamination import drop_contaminated
 from ledgerloom.llm.line_dedup import LONG_OR_FREQUENT
 from ledgerloom.llm.mixing import plan_mix
 from ledgerloom.llm.quality_classifier import cotrain, is_wanted
 from ledgerloom.llm.quality_rules import rule_ledger
 from tests.llm import test_decontamination, test_jaccard_join, test_line_dedup, test_quality_rules, test_substring_dedup
+from tests.llm.test_bpe import public_tokenizer
 from tests.support import assert_same_rows, plan_of, read_rows
 
 
@@ -56,6 +60,26 @@ def test_benchmark_leaks(spark, tables, rows):
     assert_same_rows(queries.benchmark_leaks(spark, tables), test_decontamination.brute_force(rows, items))
 
 
+def test_phrase_collocations(spark, tables):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{tables}/documents.parquet").create_view("documents")
+        expected = pa.table(database.sql(COLLOCATIONS_SQL)).to_pylist()
+    assert expected
+    assert_same_rows(queries.phrase_collocations(spark, tables), expected)
+
+
+def test_token_digests(spark, tables, rows):
+    tokenizer, expected = public_tokenizer(queries.TOKENIZER_FILE), []
+    for doc_id, text in rows:
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        texts = {"ids_sha256": " ".join(map(str, ids)), "decoded_sha256": tokenizer.decode(ids, False)}
+        digests = {name: hashlib.sha256(text.encode()).hexdigest() for name, text in texts.items()}
+        expected.append({"doc_id": doc_id, "n_tokens": len(ids), **digests})
+    digests = queries.token_digests(spark, tables)
+    assert_same_rows(digests, expected)
+    assert "Exchange" not in plan_of(digests) and plan_of(digests).count("bpe_encode(") == 1
+
+
 def test_held_out_languages(spark, tables):
     truth = {row["doc_id"]: row["lang"] for row in read_rows(tables, "documents")}
     held_out = queries.document_languages(spark, tables).where("held_out").collect()
