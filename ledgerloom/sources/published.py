@@ -16,11 +16,11 @@ from ledgerloom import schemas
 from ledgerloom.functions.amounts import parse_amount
 from ledgerloom.functions.dates import parse_utc_timestamp
 from ledgerloom.functions.text import non_empty
-from ledgerloom.operators.frames import local_frame
 from ledgerloom.operators.ranking import keep_first, with_rank
 from ledgerloom.operators.sizing import spread, task_count
 from ledgerloom.schemas import DOUBLE, LONG, TEXT, TEXTS, TIMESTAMP, struct_of, widened
 from ledgerloom.storage import files
+from ledgerloom.storage.listing import list_files
 
 PUBLISHED_TABLES = {"financials": schemas.FILINGS, "metadata": schemas.COMPANY_REGISTER}
 # Published files use these column names for what the warehouse calls otherwise. They also put the
@@ -70,9 +70,13 @@ def classify_assets(assets: DataFrame) -> DataFrame:
 
 
 def list_published(spark: SparkSession, folder: str) -> DataFrame:
-    """The Parquet files under `folder`, numbered, and each placed by the name of the folder that it lies in."""
-    found = ((number, *file) for number, file in enumerate(files.list_files(spark, folder, ".parquet")))
-    listing = local_frame(spark, found, struct_of(file_no=LONG, url=TEXT, length=LONG))
+    """The Parquet files under `folder`, each placed by the name of the folder that it lies in.
+
+    `file_no` counts them in the order of their paths, so it does not depend on which task found which.
+    """
+    found = list_files(spark, folder, ".parquet").select("url", "length", F.lit(0).alias("all"))
+    listing = with_rank(found, ["all"], ["url"], "file_no", "long").withColumn("file_no", F.col("file_no") - 1)
+    listing = listing.drop("all")
     below_root = F.substr("url", F.lit(len(files.qualified(spark, folder)) + 1))
     return with_table_and_half(listing, F.split_part(below_root, F.lit("/"), F.lit(-2)), below_root)
 

@@ -2,8 +2,8 @@
 
 Every job takes its volumes as a DataFrame of one of two shapes:
 
-* `zip_url, zip_length`: files, which tasks open where they lie. They may be of any size.
-* `zip_url, zip_bytes`: files that were landed into a table.
+* `zip_url, landed_at, zip_length`: files, which tasks open where they lie. They may be of any size.
+* `zip_url, landed_at, zip_bytes`: files that were landed into a table.
 """
 
 import io
@@ -19,23 +19,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, StructType
 
-from ledgerloom.operators.frames import local_frame
 from ledgerloom.operators.sizing import estimated_bytes, spread, task_count
-from ledgerloom.schemas import LONG, TEXT, struct_of
+from ledgerloom.schemas import TEXT, struct_of
 from ledgerloom.storage import files
+from ledgerloom.storage.listing import list_files
 
 # What `zipfile` raises for damaged, encrypted or unsupported content. A `StorageError` is not among
 # them: it fails the task, which Spark then retries.
 DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, EOFError, RuntimeError, ValueError, OverflowError)
 
+_FILE_COLUMNS = ("zip_url", "landed_at", "zip_length")
 _TYPICAL_DIRECTORY_BYTES = 1 << 20
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 16 << 20
 
 
 def landed_volumes(spark: SparkSession, folder: str) -> DataFrame:
-    """The ZIP files at any depth under `folder`."""
-    return local_frame(spark, files.list_files(spark, folder, ".zip"), struct_of(zip_url=TEXT, zip_length=LONG))
+    """The ZIP files at any depth under `folder`, empty ones included, as tasks find them now."""
+    return list_files(spark, folder, ".zip").select("url", "modified_at", "length").toDF(*_FILE_COLUMNS)
 
 
 def stream_landed_volumes(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -47,7 +48,7 @@ def stream_landed_volumes(spark: SparkSession, folder: str, files_per_batch: int
         recursiveFileLookup=True, pathGlobFilter="*.[zZ][iI][pP]", maxFilesPerTrigger=files_per_batch
     )
     listing = reader.options(**files.ANY_FILE_AGE).load(folder)
-    return listing.select(F.col("path").alias("zip_url"), F.col("length").alias("zip_length"))
+    return listing.select("path", "modificationTime", "length").toDF(*_FILE_COLUMNS)
 
 
 def archive_name() -> Column:

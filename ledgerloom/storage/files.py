@@ -1,6 +1,7 @@
 """File-system calls on the paths that Spark reads: through Hadoop or, where a task needs them, Arrow."""
 
 import io
+from contextlib import closing
 from typing import IO
 from urllib.parse import quote
 
@@ -52,23 +53,32 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a folder to a path that does not exist yet."""
+    """Move a file or folder to a path that does not exist yet."""
     system, destination = locate(spark, target)
     system.mkdirs(destination.getParent())
-    if not system.rename(locate(spark, source)[1], destination):
+    if system.exists(destination) or not system.rename(locate(spark, source)[1], destination):
         raise OSError(f"could not move {source} to {target}")
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str) -> list[tuple[str, int]]:
-    """The sorted URLs and sizes of the files under `folder`, also the empty ones that Spark's scans skip."""
-    root = qualified(spark, folder)
-    system, base = _resolve(root)
-    return sorted(
-        (root + entry.path.removeprefix(base), entry.size)
-        for entry in system.get_file_info(pyarrow.fs.FileSelector(base, recursive=True))
-        if entry.is_file and entry.path.lower().endswith(suffix)
-    )
+def folder_entries(url: str) -> list[pyarrow.fs.FileInfo]:
+    """What lies directly in a folder, and nothing if it has gone; this needs no session, so tasks can call it."""
+    system, path = _resolve(url)
+    return system.get_file_info(pyarrow.fs.FileSelector(path, allow_not_found=True))
 
 
 def open_file(url: str) -> IO[bytes]:
