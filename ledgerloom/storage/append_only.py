@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerloom.operators.frames import conformed, empty_frame
+from ledgerloom.operators.key_filter import absent_from
 from ledgerloom.storage import files
 
 
@@ -35,7 +36,7 @@ class AppendOnlyTable:
         """Append the rows whose key is new. Rows with equal keys must be copies of each other."""
         rows = conformed(rows, self.schema)
         if self.is_saved():
-            new = rows.dropDuplicates([self.key]).join(self.read(), self.key, "left_anti")
+            new = absent_from(rows.dropDuplicates([self.key]), self.read(), [self.key])
         else:
             new = rows.unionByName(self.read()).dropDuplicates([self.key])
         self.add_new(new)

@@ -2,10 +2,13 @@
 
 import contextlib
 import io
+import itertools
 import math
+import re
 import zipfile
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +21,7 @@ from pyspark.sql.types import StructType
 from ledgerloom.operators.frames import local_frame
 from ledgerloom.plans import sql
 from ledgerloom.sources.tables import TABLE_SCHEMAS
+from ledgerloom.storage import files
 
 # Make every size check answer "large", and keep shuffles spread over many tasks.
 LARGE_INPUT_SETTINGS = {
@@ -89,6 +93,40 @@ def plan_of(rows):
     return text.getvalue()
 
 
+def metric_values(rows, step, metric):
+    """Run a plan, and return a metric of each of its steps whose name starts with `step`."""
+
+    def steps(node):
+        yield node
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from steps(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from steps(node.plan())
+        for place in range(node.children().size()):
+            yield from steps(node.children().apply(place))
+
+    rows.collect()
+    ran = steps(rows._jdf.queryExecution().executedPlan())
+    return [node.metrics().apply(metric).value() for node in ran if node.nodeName().startswith(step)]
+
+
+def wide_shuffles(rows, column):
+    """How many shuffles of a plan carry `column`."""
+    return sum(f"{column}#" in columns for columns in re.findall(r"\) Exchange\nInput .*", plan_of(rows)))
+
+
+def stopping_at_move(step):
+    """Make the job stop in place of its `step`th move of a file or folder, counted from 0."""
+    move, steps = files.move, itertools.count()
+
+    def move_or_stop(*arguments):
+        if next(steps) == step:
+            raise InterruptedError
+        move(*arguments)
+
+    return patch.object(files, "move", move_or_stop)
+
+
 def files_under(folder):
     """The data files under a folder, with the times at which they were written."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
