@@ -27,9 +27,6 @@ log = logging.getLogger(__name__)
 
 # Loads that are merged together count as made in this order, daily ones by their day.
 LOAD_KINDS = ("monthly", "feed", "daily")
-# The most keys that a batch sends to every task, at eight bytes each.
-BROADCAST_KEYS = 2_000_000
-_FREE_OF_REPEATS = "merged"
 
 
 @dataclass(frozen=True)
@@ -73,15 +70,8 @@ def store_filings(warehouse: Warehouse, routed: DataFrame, in_any_order: bool =
     if report.rejected:
         warehouse.rejects.add(merge.as_rejects(routed.where(~merge.has_number())))
     if report.received:
-        store = warehouse.filings
-        clean = store.marked(_FREE_OF_REPEATS, report.received) if report.total_received <= BROADCAST_KEYS else set()
-        contested, untouched = store.read(report.received.keys() - clean, extra_columns=True), None
-        if clean:
-            accepted = routed.where(merge.has_number())
-            rivals, untouched = merge.split_by_keys(store.read(clean, extra_columns=True), accepted)
-            contested = contested.unionByName(rivals, allowMissingColumns=True)
-        store.replace(merge.merge_filings(contested, new, in_any_order), untouched)
-        store.mark(_FREE_OF_REPEATS, report.received)
+        contested, untouched = warehouse.filings.split_for_merge(routed, report.received)
+        warehouse.filings.replace(merge.merge_filings(contested, new, in_any_order), untouched, merged=True)
     for load in report.loads:
         log.info("%s: %s", load.name, ", ".join(f"{half} received {rows}" for half, rows in load.received.items()))
     log.info("%d filings received in all, %d rejected", report.total_received, report.rejected)

@@ -64,16 +64,6 @@ def merge_filings(stored: DataFrame, new: DataFrame, in_any_order: bool = False)
     return keep_last(rows, MERGE_KEY, [*by_archive, "filing_seq", "is_new"]).drop("is_new", "key_date")
 
 
-def split_by_keys(stored: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that a new one may replace, and the others, both without a shuffle.
-
-    A hash of each new row's key is broadcast, so the caller must have counted them.
-    """
-    key = F.xxhash64("registered_number", key_date())
-    keys = F.broadcast(new.select(key.alias("new_key")))
-    return tuple(stored.join(keys, key == F.col("new_key"), how) for how in ("left_semi", "left_anti"))
-
-
 def merge_on_one_date(stored: DataFrame, new: DataFrame, by_balance_sheet: Collection[HalfYear]) -> DataFrame:
     """Merge by the older rule: one date column per half-year, and no fallback to the other.
 

@@ -14,7 +14,7 @@ from ledgerloom.operators import merge
 from ledgerloom.operators.filings import keyed_filings, latest_filings
 from ledgerloom.periods import HALF_YEAR, recent_half_years
 from ledgerloom.plans.trial import REPORTING_DAY, output_folder, rewritten, trial_warehouse
-from ledgerloom.schemas import AMOUNTS
+from ledgerloom.schemas import AMOUNTS, LOOKUP_KEY
 from ledgerloom.sources.published import list_downloaded
 from ledgerloom.sources.tables import Tables
 from ledgerloom.storage.warehouse import Warehouse
@@ -134,7 +134,8 @@ def adopt_published(spark: SparkSession, data_dir: str, as_of: date = REPORTING_
     warehouse = Warehouse(spark, output_folder(spark, "adopt"))
     listing = list_downloaded(*map(Tables(spark, data_dir).read, ("published_files", "release_assets")))
     adopt.adopt_published(warehouse, listing, as_of)
-    return warehouse.filings.read(extra_columns=True).drop("loaded_by", "arrival_seq", "received_at", "member_ord")
+    added_by_store = ("loaded_by", "arrival_seq", "received_at", "member_ord", LOOKUP_KEY)
+    return warehouse.filings.read(extra_columns=True).drop(*added_by_store)
 
 
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

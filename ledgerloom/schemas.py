@@ -137,6 +137,11 @@ COMPANY_REGISTER = struct_of(
     store_half=TEXT,
 )
 
+# In a warehouse, both tables also hold each row's digit key, empty if it has none. Files are sorted by it.
+LOOKUP_KEY = "lookup_key"
+KEYED_FILINGS = widened(STORED_FILINGS, struct_of(**{LOOKUP_KEY: TEXT}))
+KEYED_REGISTER = widened(COMPANY_REGISTER, struct_of(**{LOOKUP_KEY: TEXT}))
+
 ARCHIVES = struct_of(zip_url=TEXT, landed_at=TIMESTAMP, zip_bytes=BinaryType())
 
 ACCOUNT_DOCUMENTS = struct_of(

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from ledgerloom import schemas
 from ledgerloom.operators.frames import empty_frame
 from ledgerloom.storage import files
+from ledgerloom.storage.commits import Commits
+from ledgerloom.storage.half_years import HalfYearTable
 
 TABLE_SCHEMAS = {
     "account_archives": schemas.ARCHIVES,
@@ -27,7 +29,8 @@ TABLE_SCHEMAS = {
     "seen_ids": schemas.SEEN_IDS,
     "snapshot_archives": schemas.ARCHIVES,
 }
-WAREHOUSE_SCHEMAS = {**TABLE_SCHEMAS, "filings": schemas.STORED_FILINGS}
+HALF_YEAR_SCHEMAS = {"filings": schemas.KEYED_FILINGS, "company_register": schemas.KEYED_REGISTER}
+WAREHOUSE_SCHEMAS = TABLE_SCHEMAS | HALF_YEAR_SCHEMAS
 
 
 class MissingTableError(LookupError):
@@ -48,7 +51,7 @@ class Tables:
     def read(self, name: str, **options: object) -> DataFrame:
         """The whole table; a column that its files lack is null."""
         entry, schema = self._find(name)
-        return self.spark.read.options(**options).schema(schema).parquet(f"{self.folder}/{entry}")
+        return self._read(entry, schema, **options)
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream that yields each of its files once."""
@@ -63,7 +66,7 @@ class Tables:
         held = schemas.amount_columns(self.spark.read.parquet(f"{self.folder}/{entry}", mergeSchema=True).schema)
         amounts = [name for name in map(str.lower, held) if name in schemas.PROFIT_AND_LOSS_AMOUNTS]
         schema = schemas.widened(schema, schemas.struct_of(**dict.fromkeys(amounts, schemas.DOUBLE)))
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{entry}")
+        return self._read(entry, schema)
 
     @property
     def seen_ids(self) -> DataFrame:
@@ -72,6 +75,12 @@ class Tables:
             return empty_frame(self.spark, schemas.SEEN_IDS)
         return self.read("seen_ids", ignoreCorruptFiles=True)
 
+    def _read(self, entry: str, schema: StructType, **options: object) -> DataFrame:
+        path = f"{self.folder}/{entry}"
+        if entry in HALF_YEAR_SCHEMAS and files.exists(self.spark, Commits(self.spark, self.folder).sealed_part(path)):
+            return HalfYearTable(self.spark, path, schema, root=self.folder).read()
+        return self.spark.read.options(**options).schema(schema).parquet(path)
+
     def _find(self, name: str) -> tuple[str, StructType]:
         for entry, declared in ((f"{name}.parquet", TABLE_SCHEMAS), (name, WAREHOUSE_SCHEMAS)):
             if files.exists(self.spark, f"{self.folder}/{entry}"):

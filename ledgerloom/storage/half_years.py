@@ -1,20 +1,28 @@
 """Parquet tables with one folder per half-year."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
+from itertools import groupby
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.operators.frames import empty_frame, union_all
+from ledgerloom.functions.identifiers import digit_key, first_key
+from ledgerloom.operators.frames import empty_frame, present_columns, union_all
+from ledgerloom.operators.key_filter import split_by_keys
 from ledgerloom.periods import HALF_YEAR, HalfYear, in_half_years
-from ledgerloom.schemas import widened
+from ledgerloom.schemas import LOOKUP_KEY, widened
 from ledgerloom.storage import files
+from ledgerloom.storage.commits import Commit, Commits
 
 _FOLDER_GLOB = "store_year=*/store_half=*"
-_FOLDER = re.compile(r"store_year=(-?[0-9]+)/store_half=([^/]+)$")
+_FOLDER = re.compile(r"/store_year=(-?[0-9]+)/store_half=([^/]+)$")
+# The filter rules out row groups whose range of keys is wide, and is only as large as their keys need.
+_BLOOM_FILTER = {f"parquet.bloom.filter.enabled#{LOOKUP_KEY}": True, "parquet.bloom.filter.adaptive.enabled": True}
 
 
 @dataclass(frozen=True)
@@ -23,16 +31,23 @@ class HalfYearTable:
 
     `base`, if given, is a read-only table that supplies the half-years that have no folder yet.
     Jobs can then run on a published table without changing it or copying more than they touch.
+
+    The table is written by the commits of `root`, a folder above it, or else by its own. The first of its
+    `number_columns` that has a digit key gives a row's `LOOKUP_KEY`.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     base: DataFrame | None = None
+    root: str | None = None
+    number_columns: Sequence[str] = ()
 
     def saved_half_years(self) -> dict[HalfYear, str]:
-        """The half-years that have a folder, each with its path."""
-        return self._folders_under(self.path)
+        """The half-years that have a folder, each with its path. A sealed commit counts, even if unfinished."""
+        # In this order, a folder that is moved into place meanwhile cannot be missed in both places.
+        sealed = self._folders_under(self._commits.sealed_part(self.path))
+        return self._folders_under(self.path) | {half: path for half, path in sealed.items() if self._is_whole(path)}
 
     def exists(self) -> bool:
         """Whether there is anything to read."""
@@ -45,10 +60,10 @@ class HalfYearTable:
         are read too. An unreadable file is always an error, so that no merge mistakes it for empty.
         """
         saved = self.saved_half_years()
-        folders = [path for half, path in saved.items() if half_years is None or half in half_years]
+        wanted = sorted(path for half, path in saved.items() if half_years is None or half in half_years)
         parts = [empty_frame(self.spark, self.schema)]
-        if folders:
-            reader = self.spark.read.options(basePath=self.path, ignoreCorruptFiles=False, mergeSchema=True)
+        for above, [*folders] in groupby(wanted, lambda path: _FOLDER.sub("", path)):
+            reader = self.spark.read.options(basePath=above, ignoreCorruptFiles=False, mergeSchema=True)
             schema = widened(self.schema, reader.parquet(*folders).schema) if extra_columns else self.schema
             parts.append(reader.schema(schema).parquet(*folders))
         if self.base is not None and half_years is None:
@@ -57,57 +72,79 @@ class HalfYearTable:
             parts.append(self.base.where(in_half_years(unsaved)))
         return union_all(parts)
 
-    def replace(self, rows: DataFrame, unchanged: DataFrame | None = None) -> None:
+    def split_for_merge(self, batch: DataFrame, half_years: Collection[HalfYear]) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of `half_years` that a merge must look at, and the others if there can be any.
+
+        The former have a `registered_number` of `batch` or, where the last write was no merge, one that the
+        half-year holds twice. Only those numbers are shuffled to find them. Rows of the base are all looked at,
+        since they have yet to be brought into half-years.
+        """
+        saved = {half: path for half, path in self.saved_half_years().items() if half in half_years}
+        from_base = self.read(set(half_years) - saved.keys())
+        if not saved:
+            return from_base, None
+        numbers = batch.select("registered_number")
+        if unmerged := [half for half, path in saved.items() if not files.exists(self.spark, self._merge_mark(path))]:
+            counts = self.read(unmerged).groupBy("registered_number", *HALF_YEAR).count()
+            numbers = numbers.union(counts.where(F.col("count") > 1).select("registered_number"))
+        contested, untouched = split_by_keys(self.read(saved, extra_columns=True), numbers, numbers.columns)
+        return union_all([contested, from_base]), untouched
+
+    def replace(
+        self, rows: DataFrame, unchanged: DataFrame | None = None, merged: bool = False, commit: Commit | None = None
+    ) -> None:
         """Make `rows` and `unchanged` the contents of the half-years that they lie in; others keep their files.
 
-        `unchanged` is for rows read from this table. They lie together already, and are not shuffled.
+        `unchanged` is for rows read from this table. They lie together already, and are not shuffled. `merged`
+        says that the half-years are now free of repeats. All change together, with `commit` if one is given.
         """
-        self._write(rows, "overwrite", unchanged)
+
+        def write(staging: str) -> list[str]:
+            self._write(rows, unchanged, staging)
+            folders = files.glob(self.spark, f"{staging}/{_FOLDER_GLOB}")
+            for folder in folders:
+                files.touch(self.spark, f"{folder}/_whole")
+                if merged:
+                    files.touch(self.spark, self._merge_mark(folder))
+            return folders
+
+        with nullcontext(commit) if commit else self._commits.begin() as joint:
+            joint.stage(self.path, write)
 
     def append(self, rows: DataFrame, half_years: Collection[HalfYear]) -> None:
-        """Add `rows`, which lie in `half_years`, to what is there."""
+        """Add `rows`, which lie in `half_years`, to what is there. Readers may see some before the others."""
+
+        def write(staging: str) -> list[str]:
+            self._write(union_all([empty_frame(self.spark, self.schema), rows]), None, staging)
+            return files.glob(self.spark, f"{staging}/{_FOLDER_GLOB}/*.parquet")
+
         if self.base is not None and set(half_years) - self.saved_half_years().keys():
             self.replace(union_all([self.read(half_years, extra_columns=True), rows]))
         else:
-            self._write(union_all([empty_frame(self.spark, self.schema), rows]), "append")
+            with self._commits.begin() as commit:
+                commit.stage(self.path, write)
 
-    def mark(self, quality: str, half_years: Collection[HalfYear]) -> None:
-        """Record that the half-years have some quality. The mark lapses when one is written again."""
-        for marker in self._markers(quality, half_years).values():
-            files.touch(self.spark, marker)
+    @property
+    def _commits(self) -> Commits:
+        return Commits(self.spark, self.root or self.path)
 
-    def marked(self, quality: str, half_years: Collection[HalfYear]) -> set[HalfYear]:
-        """Those of `half_years` that are known to have the quality."""
-        return {half for half, marker in self._markers(quality, half_years).items() if files.exists(self.spark, marker)}
+    def _is_whole(self, folder: str) -> bool:
+        """Whether a staged folder replaces its half-year, rather than adds files to it."""
+        return files.exists(self.spark, f"{folder}/_whole") or not files.exists(self.spark, folder)
 
-    def recover(self) -> None:
-        """Put back a half-year that a writer left missing by stopping in the middle of its commit.
+    def _merge_mark(self, folder: str) -> str:
+        """Replacing a folder takes its mark away, and adding to it changes the size in the mark's name."""
+        return f"{folder}/_merged-{files.total_bytes(self.spark, folder)}"
 
-        Spark replaces a partition by removing its folder and moving the finished one into place.
-        Between those two steps the only copy is in the staging folder. Only the next writer may call
-        this: to a reader, a commit that is under way looks the same.
-        """
-        for marker in files.glob(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
-            saved = self.saved_half_years()
-            for half, folder in self._folders_under(marker.removesuffix("/_SUCCESS")).items():
-                if half not in saved:
-                    files.move(self.spark, folder, f"{self.path}/{_FOLDER.search(folder)[0]}")
-
-    def _markers(self, quality: str, half_years: Collection[HalfYear]) -> dict[HalfYear, str]:
-        """Replacing a folder removes its marker, and adding to it changes the size in the marker's name."""
-        return {
-            half: f"{folder}/_{quality}-{files.total_bytes(self.spark, folder)}"
-            for half, folder in self.saved_half_years().items()
-            if half in half_years
-        }
-
-    def _folders_under(self, root: str) -> dict[HalfYear, str]:
-        matches = map(_FOLDER.search, files.glob(self.spark, f"{root}/{_FOLDER_GLOB}"))
+    def _folders_under(self, above: str) -> dict[HalfYear, str]:
+        matches = map(_FOLDER.search, files.glob(self.spark, f"{above}/{_FOLDER_GLOB}"))
         return {HalfYear(int(match[1]), unquote(match[2])): match.string for match in matches if match}
 
-    def _write(self, rows: DataFrame, mode: str, unchanged: DataFrame | None = None) -> None:
+    def _write(self, rows: DataFrame, unchanged: DataFrame | None, staging: str) -> None:
         # Rebalancing splits a large half-year over many tasks and gives a small one a single file.
         rows = rows.hint("rebalance", *HALF_YEAR)
         rows = rows if unchanged is None else union_all([rows, unchanged])
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode=mode, partitionBy=list(HALF_YEAR), compression="snappy")
+        if numbers := present_columns(rows, self.number_columns):
+            rows = rows.withColumn(LOOKUP_KEY, F.coalesce(first_key(digit_key, *numbers), F.lit("")))
+            rows = rows.sortWithinPartitions(*HALF_YEAR, LOOKUP_KEY)
+        rows.write.options(**_BLOOM_FILTER).parquet(staging, partitionBy=list(HALF_YEAR), compression="snappy")

@@ -1,6 +1,6 @@
 """The set of tables that the loading jobs maintain."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom import schemas
+from ledgerloom.operators import filings, register
 from ledgerloom.operators.frames import local_frame
 from ledgerloom.schemas import INT, LONG, TEXT, struct_of, widened
 from ledgerloom.sources.tables import Tables
 from ledgerloom.storage.append_only import AppendOnlyTable
+from ledgerloom.storage.commits import Commits
 from ledgerloom.storage.half_years import HalfYearTable
 
 REJECTS = widened(struct_of(reject_id=TEXT, reject_reason=TEXT), schemas.STORED_FILINGS)
@@ -29,16 +31,17 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
+        self.commits = Commits(spark, self.root)
 
     @cached_property
     def filings(self) -> HalfYearTable:
         """One row per set of accounts, in the half-year of its balance sheet."""
-        return self._half_year_table("filings", schemas.STORED_FILINGS)
+        return self._half_year_table("filings", schemas.KEYED_FILINGS, filings.NUMBER_COLUMNS)
 
     @cached_property
     def register(self) -> HalfYearTable:
         """Company names, types, statuses, trade codes and addresses, per half-year."""
-        return self._half_year_table("company_register", schemas.COMPANY_REGISTER)
+        return self._half_year_table("company_register", schemas.KEYED_REGISTER, register.NUMBER_COLUMNS)
 
     @cached_property
     def rejects(self) -> AppendOnlyTable:
@@ -75,8 +78,7 @@ class Warehouse:
 
     def recover(self) -> None:
         """Mend what a writer that stopped has left. Every writing job starts with this; readers never do."""
-        self.filings.recover()
-        self.register.recover()
+        self.commits.recover()
 
     def reserve_numbers(self, loads: Mapping[str, tuple[str, int]]) -> list[range]:
         """The `filing_seq` range of each load, given by id with its name and size: its old one, or the next."""
@@ -93,6 +95,6 @@ class Warehouse:
             self.loads.add_new(local_frame(self.spark, rows, LOADS).coalesce(1))
         return [ranges[load_id] for load_id in loads]
 
-    def _half_year_table(self, name: str, schema: StructType) -> HalfYearTable:
+    def _half_year_table(self, name: str, schema: StructType, number_columns: Sequence[str]) -> HalfYearTable:
         base = self.base.read(name) if self.base and self.base.has(name) else None
-        return HalfYearTable(self.spark, f"{self.root}/{name}", schema, base)
+        return HalfYearTable(self.spark, f"{self.root}/{name}", schema, base, self.root, number_columns)

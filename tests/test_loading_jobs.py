@@ -17,7 +17,17 @@ from ledgerloom.sources.volumes import landed_volumes
 from ledgerloom.storage.half_years import HalfYearTable
 from ledgerloom.storage.warehouse import Warehouse
 from ledgerloom.streaming.filings import ingest_landing_folder
-from tests.support import accounts_zip, assert_same_rows, files_under, land, plan_of, rows_of, table, values, volumes_of
+from tests.support import (
+    accounts_zip,
+    assert_same_rows,
+    files_under,
+    land,
+    rows_of,
+    table,
+    values,
+    volumes_of,
+    wide_shuffles,
+)
 
 TODAY = date(2025, 3, 17)
 
@@ -152,7 +162,7 @@ def test_a_merge_into_a_clean_half_year_shuffles_only_the_keys_of_its_batch(spar
         merge("2", "new")
     ranked, unchanged = replace.call_args.args
     assert (values(ranked, "registered_number"), unchanged.count()) == (["2", "new"], 49)
-    assert ") Exchange" not in plan_of(unchanged)
+    assert not wide_shuffles(unchanged, "debtors")
 
     merge("2", "new")
     assert values(warehouse.filings.read(), "current_assets") == [1.0] * 48 + [5.0] * 3

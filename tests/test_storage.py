@@ -16,7 +16,6 @@ from ledgerloom.sources.published import list_downloaded, list_published
 from ledgerloom.storage import files, scratch
 from ledgerloom.storage.batch_table import BatchTable
 from ledgerloom.storage.half_years import HalfYearTable
-from ledgerloom.storage.warehouse import Warehouse
 from tests.support import files_under, frame, table, values
 
 COLUMNS = "note string, store_year int, store_half string"
@@ -47,21 +46,6 @@ def test_a_base_supplies_the_half_years_that_were_not_written(spark, tmp_path):
     assert values(store.read(), "note") == ["added", "added again", "early", "late"]
 
 
-def test_a_half_year_lost_in_the_middle_of_a_commit_is_put_back(spark, tmp_path):
-    # What a writer leaves if it stops after removing H1's folder, with H2's not yet replaced.
-    def filings(*rows):
-        rows = [{"run_code": code, "store_year": 2024, "store_half": half} for code, half in rows]
-        return table(spark, "filings", rows).write.partitionBy("store_year", "store_half")
-
-    filings(("old", "H2")).parquet(str(tmp_path / "filings"))
-    filings(("stale", "H1")).parquet(str(tmp_path / "filings/.spark-staging-0"))
-    filings(("new", "H1"), ("new", "H2")).parquet(str(tmp_path / "filings/.spark-staging-1"))
-    reopened = Warehouse(spark, str(tmp_path))
-    assert values(reopened.filings.read(), "store_half") == ["H2"], "a reader must move nothing"
-    reopened.recover()
-    assert values(reopened.filings.read(), "store_half", "run_code") == [("H1", "new"), ("H2", "old")]
-
-
 def test_a_batch_table_survives_replays_and_reads_from_its_last_compaction(spark, tmp_path):
     def rows(*pairs):
         return frame(spark, "key string, version int", pairs)
