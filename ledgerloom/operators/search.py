@@ -1,7 +1,7 @@
 """Searching companies and their filings, one search at a time or many saved ones in one pass."""
 
 import re
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
@@ -21,7 +21,7 @@ from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.register import current_entries
 from ledgerloom.operators.sizing import is_small
 from ledgerloom.operators.skew import skew_join
-from ledgerloom.schemas import amount_columns
+from ledgerloom.schemas import LOOKUP_KEY, amount_columns
 
 ENTRY_COLUMNS = ("entity_current_legal_name", "company_type", "company_status", "incorporation_date", "sic_codes")
 
@@ -29,6 +29,8 @@ ENTRY_COLUMNS = ("entity_current_legal_name", "company_type", "company_status",
 ANY_CHOICE = "(any)"
 # Saved searches become expressions; this many are tested in one pass over the candidates.
 SEARCHES_PER_PASS = 200
+# With more numbers than this to look up, few row groups could be skipped, so the whole table is joined.
+MOST_PUSHED_KEYS = 1000
 
 _DECIMAL = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?")
 
@@ -84,6 +86,11 @@ class Search:
         """Without the limits on amounts that the table has no column for."""
         return replace(self, amounts=tuple(bounds for bounds in self.amounts if bounds.column in columns))
 
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """Filings or register entries without those that their stored key rules out for the search's number."""
+        by_digits = _typed(self.number) and self.key_form == "digit"
+        return by_stored_key(table, [digit_key(F.lit(self.number))] if by_digits else None)
+
     def by_name(self) -> Column | None:
         """The registered name contains the text, in any case; `%` and `_` are wildcards."""
         if not (text := _typed(self.name)):
@@ -137,6 +144,17 @@ def saved_searches(requests: DataFrame, amounts: Collection[str] = ()) -> Iterat
         yield request.request_id, Search.from_request(request).limited_to(amounts)
 
 
+def by_stored_key(table: DataFrame, keys: Sequence[Column | str] | None) -> DataFrame:
+    """At least the rows that have one of the digit `keys`, or all if that is None, without their `LOOKUP_KEY`.
+
+    On a warehouse, the Parquet reader answers this from Bloom filters and the ranges of sorted pages. Rows that
+    were stored without the key are all kept. They get a scan of their own, since no Bloom filter rules out a null.
+    """
+    if keys is not None and LOOKUP_KEY in table.columns:
+        table = table.where(F.col(LOOKUP_KEY).isin(*keys)).union(table.where(F.col(LOOKUP_KEY).isNull()))
+    return table.drop(LOOKUP_KEY)
+
+
 def searchable_companies(register: DataFrame, key_form: str = "digit") -> DataFrame:
     """Each company's current entry, with the derived columns that name and code conditions test."""
     return current_entries(register, KEY_FORMS[key_form]).select(
@@ -173,12 +191,13 @@ def find_filings(filings: DataFrame, register: DataFrame, search: Search) -> Dat
 def find_companies(register: DataFrame, search: Search) -> DataFrame:
     """The current entries that meet the search's conditions on companies."""
     conditions = search.by_number(), search.by_attributes(), search.by_name(), search.by_sic()
-    return _where(searchable_companies(register, search.key_form), *conditions).select("company_key", *ENTRY_COLUMNS)
+    companies = searchable_companies(search.narrow(register), search.key_form)
+    return _where(companies, *conditions).select("company_key", *ENTRY_COLUMNS)
 
 
 def filings_of(filings: DataFrame, companies: DataFrame, search: Search) -> DataFrame:
     """The result of `find_filings`, given that of `find_companies`."""
-    search = search.limited_to(amount_columns(filings.schema))
+    search, filings = search.limited_to(amount_columns(filings.schema)), search.narrow(filings)
     if is_small(companies) and not is_small(filings):
         # Spark broadcasts so few keys, and the other companies' filings then never reach a shuffle.
         key = filing_key(KEY_FORMS[search.key_form])
@@ -230,14 +249,31 @@ def per_request(matches: DataFrame) -> DataFrame:
 
 def filings_by_number(filings: DataFrame, requests: DataFrame) -> DataFrame:
     """Each saved search that gives a number, with that company's latest filing or with all of them."""
-    wanted = with_company_key(requests, digit_key, F.col("number_text"))
-    wanted = wanted.select("company_key", "request_id", "latest_only")
-    matches = skew_join(keyed_filings(filings), wanted, ["company_key"])
+    matches = skew_join(keyed_filings(_asked_for(filings, requests)), _wanted_numbers(requests), ["company_key"])
     # Where all filings are wanted, each is a group of its own, so one scan serves both kinds of search.
     own_group = F.when(~F.col("latest_only"), F.col(load_order(filings)))
     return latest_per_company(matches.withColumn("own_group", own_group), "request_id", "own_group").drop("own_group")
 
 
+def look_up_companies(filings: DataFrame, register: DataFrame, requests: DataFrame) -> DataFrame:
+    """`filings_by_number`, with the `ENTRY_COLUMNS` of each company's current entry; null if it has none."""
+    found = filings_by_number(filings, requests).withColumnRenamed("entity_current_legal_name", "filed_legal_name")
+    entries = current_entries(_asked_for(register, requests)).select("company_key", *ENTRY_COLUMNS)
+    return skew_join(found, entries, ["company_key"], "left")
+
+
+def _wanted_numbers(requests: DataFrame) -> DataFrame:
+    wanted = with_company_key(requests, digit_key, F.col("number_text"))
+    return wanted.select("company_key", "request_id", "latest_only")
+
+
+def _asked_for(table: DataFrame, requests: DataFrame) -> DataFrame:
+    if LOOKUP_KEY not in table.columns:
+        return table
+    keys = [key for (key,) in _wanted_numbers(requests).select("company_key").distinct().take(MOST_PUSHED_KEYS + 1)]
+    return by_stored_key(table, keys if len(keys) <= MOST_PUSHED_KEYS else None)
+
+
 def _typed(value: object) -> str:
     return "" if value is None else str(value).strip(WHITE_SPACE)
 

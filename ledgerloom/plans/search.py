@@ -15,6 +15,7 @@ from ledgerloom.operators.search import ENTRY_COLUMNS, AmountBounds, Criterion,
 from ledgerloom.plans.trial import output_folder
 from ledgerloom.schemas import AMOUNTS, FILINGS, amount_columns
 from ledgerloom.sources.tables import Tables
+from ledgerloom.storage.warehouse import Warehouse
 
 LIQUID_MANUFACTURERS = Search(
     company_status="active", sic_section="C", amounts=(AmountBounds("current_assets", low=100_000),)
@@ -108,6 +109,18 @@ def search_by_number(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def look_up_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish filings and register with their stored key, and fetch the company of each saved number by that key."""
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_folder(spark, "keyed-store"))
+    with warehouse.commits.begin() as commit:
+        warehouse.filings.replace(tables.read("filings"), commit=commit)
+        warehouse.register.replace(tables.read("company_register"), commit=commit)
+    stored = warehouse.filings.read(), warehouse.register.read()
+    filing = ("filing_seq", "company_key", "registered_number", "filing_date", "current_assets")
+    found = searching.look_up_companies(*stored, tables.read("search_requests"))
+    return found.select("request_id", *filing, "entity_current_legal_name", "company_status")
+
+
 def search_by_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filings whose amounts lie within the limits, for every saved search that sets some."""
     tables = Tables(spark, data_dir)
