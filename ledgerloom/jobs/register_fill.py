@@ -17,6 +17,7 @@ from ledgerloom.functions.identifiers import canonical_number, exact_number, pad
 from ledgerloom.operators import enrich
 from ledgerloom.operators.enrich import ENTRY_FIELDS
 from ledgerloom.operators.frames import conformed, union_all
+from ledgerloom.operators.key_filter import likely_matches
 from ledgerloom.operators.merge import merge_entries
 from ledgerloom.operators.ranking import keep_last
 from ledgerloom.operators.sizing import is_small
@@ -115,13 +116,15 @@ def sync_new_filers(warehouse: Warehouse, responses: DataFrame, as_of: date) ->
     """Add an entry with officers for each recent filer not dealt with before, and return those entries.
 
     Numbers are matched as exact text. A number counts as seen only once its entry is saved, so one
-    without a profile is tried again, and a stop between the two writes loses nothing.
+    without a profile is tried again, and a stop between the two writes loses nothing. The answers about
+    other numbers, which are nearly all after the first day, are dropped as they are read, before any is parsed.
     """
     warehouse.recover()
     unseen = enrich.unseen_numbers(warehouse.filings.read(recent_half_years(as_of)), warehouse.seen_ids.read())
-    entries = enrich.fetched_entries(responses, exact_number, officers=True)
-    entries = with_half_year(entries.join(unseen, "registered_number", "left_semi"), F.lit(as_of))
-    entries = materialize(entries, "synced-entries")
+    with staged(unseen.select(F.col("registered_number").alias("requested_id")), "unseen-numbers") as wanted:
+        entries = enrich.fetched_entries(likely_matches(responses, wanted, wanted.columns), exact_number, officers=True)
+        entries = with_half_year(entries.join(wanted, "requested_id", "left_semi"), F.lit(as_of))
+        entries = materialize(entries, "synced-entries")
     if added := entries.count():
         _replace_entries(warehouse, entries, [HalfYear.of(as_of)])
         warehouse.seen_ids.add(entries.select(F.col("registered_number").alias("company_id")))
@@ -198,4 +201,5 @@ def _save_fill(
 
 
 def _replace_entries(warehouse: Warehouse, entries: DataFrame, half_years: Collection[HalfYear]) -> None:
-    warehouse.register.replace(merge_entries(warehouse.register.read(half_years, extra_columns=True), entries))
+    contested, untouched = warehouse.register.split_for_merge(entries, half_years)
+    warehouse.register.replace(merge_entries(contested, entries), untouched, merged=True)

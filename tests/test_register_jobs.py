@@ -6,12 +6,25 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.jobs import register_fill
 from ledgerloom.jobs.daily import run_day
 from ledgerloom.periods import HalfYear
 from ledgerloom.storage.append_only import AppendOnlyTable
-from tests.support import accounts_zip, assert_same_rows, files_under, rows_of, table, values, volumes_of, zip_of
+from ledgerloom.storage.half_years import HalfYearTable
+from ledgerloom.storage.scratch import materialize
+from tests.support import (
+    accounts_zip,
+    assert_same_rows,
+    files_under,
+    rows_of,
+    table,
+    values,
+    volumes_of,
+    wide_shuffles,
+    zip_of,
+)
 
 TODAY = date(2025, 3, 17)
 NAME = "entity_current_legal_name"
@@ -119,3 +132,38 @@ def test_merging_the_same_profiles_again_changes_nothing(filed, responses):
     once = rows_of(filed.register.read())
     register_fill.merge_profiles(filed, responses)
     assert_same_rows(filed.register.read(), once)
+
+
+def test_a_sync_parses_only_the_answers_about_unseen_numbers(spark, filed, responses):
+    filed.seen_ids.add(table(spark, "seen_ids", [{"company_id": "00100001"}]))
+    is_wanted = F.col("requested_id").isin("00100003", "00100004")
+    guarded = F.when(is_wanted, F.col("body_text")).otherwise(F.raise_error("a body was read in vain"))
+    landed = materialize(responses, "responses").withColumn("body_text", guarded)
+    synced = register_fill.sync_new_filers(filed, landed, TODAY)
+    assert values(synced, "registered_number", "company_status") == [("00100003", "dissolved"), ("00100004", "active")]
+
+
+def test_a_register_merge_shuffles_only_the_batchs_numbers_and_repeated_ones(spark, filed, responses, large_inputs):
+    def add_entries(*numbers):
+        place = {"store_year": 2025, "store_half": "H1", NAME: "Stored"}
+        rows = [{**place, "entry_seq": seq, "registered_number": number} for seq, number in enumerate(numbers)]
+        filed.register.append(table(spark, "company_register", rows), [HalfYear(2025, "H1")])
+
+    def merge(number):
+        replace, ranked = HalfYearTable.replace, []
+
+        def watched(register, rows, unchanged, **options):
+            assert not wide_shuffles(unchanged, NAME)
+            ranked.extend(values(rows, "registered_number"))
+            replace(register, rows, unchanged, **options)
+
+        with patch.object(HalfYearTable, "replace", watched):
+            register_fill.merge_profiles(filed, responses.where(F.col("requested_id") == number))
+        return ranked
+
+    add_entries("00100001", "00100002", "twice", "twice", None, None, *map(str, range(50)))
+    assert merge("00100001") == [None, "00100001", "twice"]
+    assert merge("00100009") == ["00100009"]
+    add_entries("7")
+    assert merge("00100002") == ["00100002", "7"]
+    assert values(filed.register.read([HalfYear(2025, "H1")]), NAME) == ["Fetched"] * 3 + ["Stored"] * 52
