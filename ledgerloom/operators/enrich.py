@@ -64,11 +64,6 @@ def unseen_numbers(filings: DataFrame, seen_ids: DataFrame) -> DataFrame:
         .groupBy("registered_number")
         .agg(F.count("*").alias("filing_count"), F.min("filing_seq").alias("first_filing_seq"))
     )
-    return without_seen(numbers, seen_ids)
-
-
-def without_seen(numbers: DataFrame, seen_ids: DataFrame) -> DataFrame:
-    """The rows, of a table or a stream, whose `registered_number` is not among `seen_ids`."""
     seen = seen_ids.select(F.col("company_id").alias("registered_number"))
     return numbers.join(seen, "registered_number", "left_anti")
 

@@ -4,7 +4,9 @@ Each function processes what has landed since its last run with the same folder,
 """
 
 import logging
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
@@ -12,14 +14,13 @@ from pyspark.sql.types import DateType
 from ledgerloom.jobs.filing_merge import store_filings
 from ledgerloom.jobs.ingest import as_load, parsed_filings
 from ledgerloom.operators import search
-from ledgerloom.operators.enrich import without_seen
 from ledgerloom.operators.filings import keyed_filings
 from ledgerloom.operators.frames import conformed
+from ledgerloom.operators.key_filter import absent_from
 from ledgerloom.schemas import FILINGS, LONG, STORED_FILINGS, TEXT, amount_columns, struct_of
 from ledgerloom.sources.archives import parse_documents
 from ledgerloom.sources.catalogue import is_daily_volume, with_origin
 from ledgerloom.sources.volumes import landed_volumes, stream_landed_volumes, with_readable
-from ledgerloom.storage.append_only import AppendOnlyTable
 from ledgerloom.storage.batch_table import BatchTable
 from ledgerloom.storage.scratch import materialize, staged
 from ledgerloom.storage.warehouse import Warehouse
@@ -69,15 +70,20 @@ def ingest_landing_folder(folder: str, concept_map: DataFrame, warehouse: Wareho
 
 
 def queue_new_numbers(incoming: DataFrame, seen_ids: DataFrame, folder: str) -> DataFrame:
-    """Append each company number to a work list when it first arrives, unless already seen; return the list."""
+    """Append each company number to a work list when it first arrives, unless already seen; return the list.
+
+    The numbers that have arrived are the stream's keyed state, which never expires. A batch shuffles only its
+    own numbers and looks up only those. It never reads the list, and `seen_ids` is filtered where it lies.
+    """
     numbers = incoming.select("registered_number").dropna()
-    worklist = AppendOnlyTable(incoming.sparkSession, f"{folder}/table", numbers.schema, "registered_number")
+    seen = seen_ids.select(F.col("company_id").alias("registered_number"))
+    worklist = BatchTable(incoming.sparkSession, f"{folder}/table", numbers.schema)
 
-    # The list is its own state. A streaming `dropDuplicates` would send all rows of a hot number to one task.
-    def save(batch, _batch_id):
-        worklist.add(without_seen(batch.distinct(), seen_ids))
+    def save(batch, batch_id):
+        with staged(batch, "first-arrivals") as first_arrivals:
+            worklist.write(absent_from(first_arrivals, seen, seen.columns), batch_id)
 
-    catch_up(numbers, save, f"{folder}/checkpoint")
+    catch_up(numbers.mapInArrow(_thinned, numbers.schema).dropDuplicates(), save, f"{folder}/checkpoint")
     return worklist.read()
 
 
@@ -136,6 +142,11 @@ def raise_search_alerts(incoming: DataFrame, register: DataFrame, requests: Data
     return table.read()
 
 
+def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's distinct values. A streaming `dropDuplicates` alone would send all of a hot one to one task."""
+    return (pa.record_batch([batch[0].unique()], batch.schema.names) for batch in batches)
+
+
 def _store_daily_volumes(volumes: DataFrame, concept_map: DataFrame, warehouse: Warehouse, check_map: bool) -> None:
     documents = as_load(with_origin(parse_documents(volumes)), "daily", F.col("run_code"))
     with parsed_filings(documents, concept_map, check_map) as parsed:

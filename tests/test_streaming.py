@@ -11,11 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerloom.sources.tables import Tables
 from ledgerloom.sources.volumes import stream_landed_volumes
-from ledgerloom.storage.append_only import AppendOnlyTable
 from ledgerloom.storage.batch_table import BatchTable
-from ledgerloom.storage.half_years import HalfYearTable
+from ledgerloom.storage.commits import Commits
 from ledgerloom.streaming import concepts, filings, lookups
-from tests.support import accounts_zip, arrow_table, assert_same_rows, files_under, land, run_sql, values
+from tests.support import accounts_zip, arrow_table, assert_same_rows, files_under, land, metric_values, run_sql, values
 
 # Each stream's SQL form, with its job, the table that it streams and the tables that stand still.
 STREAMS = {
@@ -62,14 +61,35 @@ def test_a_restarted_stream_ends_with_the_batch_result(spark, awkward_dir, tmp_p
     run()
     first_batch = files_under(tmp_path / "out/table")
     land_third(1)
-    with crashing_after(BatchTable, "write"), crashing_after(AppendOnlyTable, "add"):
-        with pytest.raises(StreamingQueryException):
-            run()
+    with crashing_after(BatchTable, "write"), pytest.raises(StreamingQueryException):
+        run()
     land_third(2)
     assert_same_rows(run(), run_sql(awkward_dir, name))
     assert first_batch.items() <= files_under(tmp_path / "out/table").items()
 
 
+def test_a_batch_of_new_numbers_shuffles_neither_earlier_nor_seen_ones(spark, tmp_path, large_inputs):
+    (landing := tmp_path / "incoming_filings.parquet").mkdir()
+    seen = spark.range(0, 100_000, 2).selectExpr("string(id) AS company_id")
+    write, shuffled = BatchTable.write, []
+
+    def land_and_run(name, numbers):
+        pq.write_table(arrow_table("incoming_filings", [{"registered_number": n} for n in numbers]), landing / name)
+        stream = Tables(spark, str(tmp_path)).stream("incoming_filings")
+        return values(filings.queue_new_numbers(stream, seen, f"{tmp_path}/out"), "registered_number")
+
+    def measured_write(table, rows, batch_id):
+        shuffled.extend(metric_values(rows, "Exchange", "shuffleRecordsWritten"))
+        assert not any(table.path in path for path in rows.inputFiles())
+        write(table, rows, batch_id)
+
+    first = land_and_run("0.parquet", [*map(str, range(5000)), *["hot"] * 30_000])
+    assert first == sorted([*map(str, range(1, 5000, 2)), "hot"])
+    with patch.object(BatchTable, "write", measured_write):
+        second = land_and_run("1.parquet", ["1", "2", "hot", "9000", "9001", "9001", "", None])
+    assert second == sorted([*first, "9001", ""]) and max(shuffled) <= 3
+
+
 def test_filings_delivered_again_raise_no_alert_and_need_no_state(spark, awkward_dir, tmp_path):
     rows = pq.read_table(f"{awkward_dir}/incoming_filings.parquet")
     standing = [Tables(spark, awkward_dir).read(name) for name in ("company_register", "search_requests")]
@@ -88,7 +108,7 @@ def test_archives_may_land_late_and_out_of_order(spark, warehouse, concept_map,
         filings.ingest_daily_archives(volumes, concept_map, warehouse)
 
     newer = accounts_zip(("01", "2024-03-31", 2), ("02", None, 5), (None, "2024-03-31"))
-    with crashing_after(HalfYearTable, "replace"), pytest.raises(StreamingQueryException):
+    with crashing_after(Commits, "finish"), pytest.raises(StreamingQueryException):
         land_and_run({"v1/Accounts_Bulk_Data-2025-03-15.zip": newer})
     land_and_run({"v2/Accounts_Bulk_Data-2025-03-15.zip": b"deliberately corrupt"})
     undated = files_under(Path(warehouse.filings.path, "store_year=2025"))
