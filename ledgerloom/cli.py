@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom import schemas
 from ledgerloom.functions.identifiers import KEY_FORMS
 from ledgerloom.jobs import adopt, concept_report, daily, filing_merge, ingest, preflight, register_fill, search
+from ledgerloom.jobs.quarantine import daily_documents, load_daily_volumes, with_outcomes
 from ledgerloom.operators.search import AmountBounds, Search
 from ledgerloom.periods import HalfYear
 from ledgerloom.plans.index import named_queries
@@ -36,7 +37,8 @@ OPTIONS = {
     "--feed": {"required": True, "help": "a Parquet table of parsed filings"},
     "--published": {"required": True, "help": "a folder with one sub-folder of Parquet files per release"},
     "--concepts": {"required": True, "help": "a .json or .yaml file of each field's concepts, or a whole .parquet map"},
-    "--no-map-check": {"action": "store_true", "help": "reject a batch without company numbers instead of stopping"},
+    "--no-map-check": {"action": "store_true", "help": "reject documents that the map does not fit, and go on"},
+    "--reload": {"action": "store_true", "help": "also read the volumes that were applied before"},
     "--as-of": {"type": date.fromisoformat, "help": "the day to take for today (default: today in UTC)"},
     "--year": {"type": int, "required": True},
     "--months": {"type": int, "nargs": "+", "required": True, "choices": range(1, 13), "metavar": "MONTH"},
@@ -84,21 +86,30 @@ class Commands:
 
     def ingest_day(self) -> None:
         """Load the newest daily archive."""
-        ingest.ingest_day(*self._ingest_inputs(), self._as_of())
+        ingest.ingest_day(*self._ingest_inputs(), self._as_of(), self.options.reload)
 
     def ingest_months(self) -> None:
         """Backfill months from monthly archives or year bundles."""
-        ingest.ingest_months(*self._ingest_inputs(), self.options.year, self.options.months)
+        ingest.ingest_months(*self._ingest_inputs(), self.options.year, self.options.months, self.options.reload)
 
     def ingest_landed(self) -> None:
         """Load every daily archive that has landed since the last run."""
         check_map = not self.options.no_map_check
         ingest_landing_folder(self.options.landing, self._concept_map(), self._warehouse(), check_map)
 
+    def replay(self) -> None:
+        """Load held volumes and rejected documents under a mended map, along with any new daily volume."""
+        load_daily_volumes(*self._ingest_inputs(), check_map=not self.options.no_map_check)
+
+    def trace(self) -> None:
+        """Write as CSV whether each document of the daily archives is stored, superseded, rejected, held or waiting."""
+        outcomes = with_outcomes(self._warehouse(), daily_documents(self._volumes(self.options.archives)))
+        write_csv(outcomes.select("zip_url", "doc_no", "member_path", "outcome", "filing.filing_seq"), self.options.out)
+
     def catch_up(self) -> None:
-        """Load months, the waiting feed and every daily archive so far, in that order."""
-        backfill = self.options.year, self.options.months
-        ingest.catch_up_store(*self._ingest_inputs(), *backfill, self._feed(), self._as_of())
+        """Apply what is new of some months, the feed and the daily archives so far, which rank in that order."""
+        backfill, check_map = (self.options.year, self.options.months), not self.options.no_map_check
+        ingest.catch_up_store(*self._ingest_inputs(), *backfill, self._feed(), self._as_of(), check_map)
 
     def preflight(self) -> None:
         """Try the concept map on archives without loading them, and write each volume's verdict as CSV."""
@@ -204,10 +215,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     store = ("--warehouse", "--base")
     add(Commands.adopt, "--warehouse", "--published", "--as-of").set_defaults(base=None)
-    add(Commands.ingest_day, *store, "--archives", "--concepts", "--as-of")
-    add(Commands.ingest_months, *store, "--archives", "--concepts", "--year", "--months")
+    load = (*store, "--archives", "--concepts")
+    add(Commands.ingest_day, *load, "--as-of", "--reload")
+    add(Commands.ingest_months, *load, "--year", "--months", "--reload")
     add(Commands.ingest_landed, *store, "--landing", "--concepts", "--no-map-check")
-    add(Commands.catch_up, *store, "--archives", "--concepts", "--year", "--months", "--feed", "--as-of")
+    add(Commands.replay, *load, "--no-map-check")
+    add(Commands.trace, *store, "--archives", "--out")
+    add(Commands.catch_up, *load, "--year", "--months", "--feed", "--as-of", "--no-map-check")
     add(Commands.preflight, "--archives", "--concepts", "--out")
     add(Commands.merge_feed, *store, "--feed")
     add(Commands.rebuild, *store, "--out")
@@ -215,7 +229,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.refresh_register, *fill, "--snapshots", "--as-of", "--no-search-hits")
     add(Commands.fill_register, *fill)
     add(Commands.sync_register, *store, "--responses", "--as-of")
-    add(Commands.run_day, *store, "--archives", "--concepts", "--responses", "--as-of")
+    add(Commands.run_day, *load, "--responses", "--as-of")
     add(Commands.search, *store, "--out", *SEARCH_OPTIONS)
     add(Commands.concept_report, "--archives", "--out", "--cap")
     add(Commands.query, "--tables", "--save").add_argument(

@@ -24,10 +24,10 @@ def run_day(
     ingest = ingest_day(warehouse, volumes, concept_map, as_of)
     synced = sync_new_filers(warehouse, responses, as_of)
 
-    from_this_archive = ingest.merged.brought()
-    filers = keyed_filings(warehouse.filings.read(ingest.merged.received).where(from_this_archive))
+    from_this_archive = (F.col("loaded_by") == "daily") & F.col("run_code").isin(ingest.periods_loaded)
+    filers = keyed_filings(warehouse.filings.read().where(from_this_archive))
     filings = latest_filings(warehouse.filings.read()).select(
-        "company_key", "filing_date", "current_assets", from_this_archive.alias("filing_is_new")
+        "company_key", "filing_date", "current_assets", from_this_archive.eqNullSafe(True).alias("filing_is_new")
     )
     filings = filings.join(filers.select("company_key").distinct(), "company_key")
 

@@ -1,51 +1,54 @@
 """Jobs that merge parsed filings into the half-year store, or rebuild it.
 
-Filings arrive in *loads*: a feed, a backfill of months, or one day's archive. Each load is given the next
-range of `filing_seq` and numbers its rows in its own order, so that one column identifies every stored
-filing and says which of two came later. A load that is run again is recognised and gets its old range.
+Filings arrive in *loads*: a feed, a backfill of months, or one day's archive. A run gives each of its loads the
+next range of `filing_seq`, in which rows lie in the load's own order. So one column identifies every stored
+filing and says which of two came later. The ranges have gaps, which spares sorting the filings to count them.
 """
 
-import hashlib
 import logging
 from collections import Counter
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from itertools import groupby
 from operator import attrgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from ledgerloom.jobs.intake import ARRIVAL_KEY, DOCUMENT_KEY, new_arrivals
 from ledgerloom.operators import merge
 from ledgerloom.operators.filings import keyless_filings
-from ledgerloom.operators.frames import conformed
 from ledgerloom.operators.ranking import with_rank
-from ledgerloom.periods import HALF_YEAR, HalfYear, count_by_half_year
+from ledgerloom.periods import HALF_YEAR, HalfYear, count_by_half_year, in_half_years
 from ledgerloom.schemas import STORED_FILINGS
-from ledgerloom.storage.warehouse import Warehouse
+from ledgerloom.storage.warehouse import Run, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Loads that are merged together count as made in this order, daily ones by their day.
-LOAD_KINDS = ("monthly", "feed", "daily")
+# A load whose places lie further apart than this is ranked after all, so as not to use up `filing_seq`.
+_WIDEST_RANGE = 1 << 40
 
 
 @dataclass(frozen=True)
 class Load:
-    """What one load brought: the filings per half-year, repeats included, its rejects and its `filing_seq` range."""
+    """What one load brought: the filings per half-year, repeats included, and its rejects."""
 
     name: str
     received: dict[HalfYear, int]
     rejected: int
-    numbers: range
 
 
 @dataclass(frozen=True)
 class MergeReport:
-    """How many filings each half-year received and how many were rejected, in all and per load."""
+    """How many filings each half-year received and how many were rejected, in all and per load.
+
+    `run_no` finds the merge in the warehouse's books, and `numbers` is its range of `filing_seq`.
+    """
 
     received: dict[HalfYear, int]
     rejected: int
     loads: tuple[Load, ...] = field(default=(), compare=False)
+    run_no: int | None = field(default=None, compare=False)
+    numbers: range = field(default=range(0), compare=False)
 
     @property
     def total_received(self) -> int:
@@ -54,24 +57,30 @@ class MergeReport:
 
     def brought(self) -> Column:
         """Whether a stored filing came with one of these loads."""
-        ranges = (F.col("filing_seq").between(load.numbers.start, load.numbers.stop - 1) for load in self.loads)
-        return F.array_contains(F.array(F.lit(False), *ranges), True)
+        return F.col("filing_seq").between(self.numbers.start, self.numbers.stop - 1)
 
 
-def store_filings(warehouse: Warehouse, routed: DataFrame, in_any_order: bool = False) -> MergeReport:
-    """Merge routed filings into the half-years that they reach; those without a number are rejected.
+def store_filings(run: Run, loaded: DataFrame, by_origin: bool = False) -> MergeReport:
+    """Merge `LOADED_FILINGS` into their half-years and log the changes; those without a number are rejected.
 
-    Each row says in `loaded_by` which of the `LOAD_KINDS` brought it. With `in_any_order`, a daily archive
-    that comes late does not replace what a newer one said. All writes can be repeated without effect, so a
-    job that stopped is simply run again.
+    New filings beat stored ones, unless they are ranked `by_origin` as in `merge_filings`. Only half-years in which
+    some key gets another winner are written. A document that is loaded again loses its earlier entry in `rejects`.
     """
-    warehouse.recover()
-    new, report = _number_loads(warehouse, routed, merge.has_number())
-    if report.rejected:
-        warehouse.rejects.add(merge.as_rejects(routed.where(~merge.has_number())))
+    warehouse = run.warehouse
+    new, report = _admit(run, loaded, merge.has_number())
+    if report.rejected or (report.loads and warehouse.rejects.is_saved()):
+        rejects = merge.as_rejects(loaded.where(~merge.has_number())).distinct()
+        warehouse.rejects.revise(rejects, loaded.select(*DOCUMENT_KEY).dropna(), run.commit)
     if report.received:
-        contested, untouched = warehouse.filings.split_for_merge(routed, report.received)
-        warehouse.filings.replace(merge.merge_filings(contested, new, in_any_order), untouched, merged=True)
+        contested, untouched = warehouse.filings.split_for_merge(loaded, report.received)
+        changes = merge.changed_winners(contested, new, by_origin)
+        merged = merge.merge_filings(contested, new, by_origin)
+        if by_origin and untouched is not None:
+            changes = run.keep(changes, "changes")
+            is_changed = in_half_years(count_by_half_year(changes, all=F.lit(True))["all"])
+            merged, untouched = merged.where(is_changed), untouched.where(is_changed)
+        warehouse.filings.replace(merged, untouched, merged=True, commit=run.commit)
+        run.record(warehouse.changes, changes)
     for load in report.loads:
         log.info("%s: %s", load.name, ", ".join(f"{half} received {rows}" for half, rows in load.received.items()))
     log.info("%d filings received in all, %d rejected", report.total_received, report.rejected)
@@ -79,29 +88,25 @@ def store_filings(warehouse: Warehouse, routed: DataFrame, in_any_order: bool =
 
 
 def merge_feed(warehouse: Warehouse, incoming: DataFrame) -> MergeReport:
-    """Merge a feed of parsed filings, keeping the last version per company number and date."""
-    return store_filings(warehouse, as_feed_load(incoming))
-
-
-def as_feed_load(incoming: DataFrame) -> DataFrame:
-    """A feed of parsed filings, ready for `store_filings`."""
-    return merge.route_incoming(incoming).withColumn("loaded_by", F.lit("feed"))
+    """Merge the new arrivals of a feed of parsed filings, keeping the last version per company number and date."""
+    with warehouse.begin_run() as run:
+        return store_filings(run, new_arrivals(run, incoming))
 
 
 def merge_feed_on_one_date(warehouse: Warehouse, incoming: DataFrame) -> MergeReport:
     """Merge a feed by the older rule of one date column per half-year, rejecting nothing.
 
     A half-year is keyed on the balance sheet date if any filing arriving there has that column at
-    all. The rule loses filings, so each saved row records its `key_column` and its `merged_rows`.
-    Repeated rows count once.
+    all. The rule loses filings, so in place of the log of changes each saved row records its `key_column` and
+    its `merged_rows`. Repeated rows count once.
     """
-    warehouse.recover()
-    routed = as_feed_load(incoming)
-    new, report = _number_loads(warehouse, routed.distinct(), F.lit(True))
-    dated = count_by_half_year(routed, dated=F.col("balance_sheet_date").isNotNull())["dated"]
-    stored = warehouse.filings.read(report.received, extra_columns=True)
-    warehouse.filings.replace(merge.merge_on_one_date(stored, new, dated))
-    return report
+    with warehouse.begin_run() as run:
+        routed = new_arrivals(run, incoming)
+        new, report = _admit(run, routed.distinct(), F.lit(True))
+        dated = count_by_half_year(routed, dated=F.col("balance_sheet_date").isNotNull())["dated"]
+        stored = warehouse.filings.read(report.received, extra_columns=True)
+        warehouse.filings.replace(merge.merge_on_one_date(stored, new, dated), commit=run.commit)
+        return report
 
 
 def rebuild_store(filings: DataFrame, target: Warehouse) -> None:
@@ -112,36 +117,45 @@ def rebuild_store(filings: DataFrame, target: Warehouse) -> None:
     """
     if target.filings.exists():
         raise ValueError(f"{target.filings.path} already holds filings; rebuild into a new folder")
-    target.rejects.add(merge.as_rejects(keyless_filings(filings)))
-    target.filings.replace(merge.regroup_filings(filings))
-
-
-def _number_loads(warehouse: Warehouse, routed: DataFrame, accepted: Column) -> tuple[DataFrame, MergeReport]:
-    """The `accepted` rows with their `filing_seq`, and the report on all rows."""
-    kind = F.col("loaded_by")
-    rows = conformed(routed, STORED_FILINGS)
-    rows = rows.withColumn("load", F.concat_ws(" ", kind, F.when(kind == "daily", F.col("run_code"))))
-    loads = _register_loads(warehouse, rows, accepted)
-    first = F.coalesce(*(F.when(F.col("load") == load.name, load.numbers.start) for load in loads), F.lit(0))
-    ranked = with_rank(rows.where(accepted), ["load"], merge.ORDER_IN_LOAD, "place", "long")
-    numbered = ranked.withColumn("filing_seq", first + F.col("place") - 1).drop("load", "place")
-    received = sum((Counter(load.received) for load in loads), Counter())
-    return numbered, MergeReport(dict(sorted(received.items())), sum(load.rejected for load in loads), loads)
-
-
-def _register_loads(warehouse: Warehouse, rows: DataFrame, accepted: Column) -> tuple[Load, ...]:
-    """The loads among `rows` in their order, each with its range. A checksum of its rows is a load's id."""
-    checksum = F.sum(F.when(accepted, F.xxhash64("*")).cast("decimal(20)"))
+    with target.commits.begin() as commit:
+        target.rejects.append(merge.as_rejects(keyless_filings(filings)).distinct(), commit)
+        target.filings.replace(merge.regroup_filings(filings), commit=commit)
+
+
+def _admit(run: Run, loaded: DataFrame, accepted: Column) -> tuple[DataFrame, MergeReport]:
+    """Count the loads and record the feed's arrivals. Returns the `accepted` rows with their `filing_seq`."""
+    kind, place = F.col("loaded_by"), F.when(accepted, F.col("place"))
+    name = F.concat_ws(" ", kind, F.when(kind == "daily", F.col("run_code")))
     # One row per load and half-year.
-    totals = rows.groupBy("loaded_by", "load", *HALF_YEAR).agg(
-        F.count_if(accepted).alias("accepted"), F.count_if(~accepted).alias("rejected"), checksum.alias("checksum")
+    totals = loaded.groupBy(kind, name.alias("load"), *HALF_YEAR).agg(
+        F.count_if(accepted).alias("accepted"),
+        F.count_if(~accepted).alias("rejected"),
+        F.min(place).alias("first"),
+        F.max(place).alias("last"),
     )
-    in_order = sorted(totals.collect(), key=lambda row: (LOAD_KINDS.index(row.loaded_by), row))
-    loads = {}
-    for name, own in groupby(in_order, attrgetter("load")):
-        own = list(own)
-        received = {HalfYear(row.store_year, row.store_half): row.accepted for row in own if row.accepted}
-        load_id = hashlib.sha256(repr([tuple(row) for row in own]).encode()).hexdigest()
-        loads[load_id] = Load(name, received, sum(row.rejected for row in own), range(sum(received.values())))
-    ranges = warehouse.reserve_numbers({load_id: (load.name, len(load.numbers)) for load_id, load in loads.items()})
-    return tuple(replace(load, numbers=numbers) for load, numbers in zip(loads.values(), ranges))
+    totals = sorted(totals.collect(), key=lambda row: (merge.LOAD_KINDS.index(row.loaded_by), row[:4]))
+    loads = tuple(_load(name, list(own)) for name, own in groupby(totals, attrgetter("load")))
+    if any(row.loaded_by == "feed" for row in totals):
+        run.record(run.warehouse.applied_arrivals, loaded.where(kind == "feed").select(*ARRIVAL_KEY).distinct())
+    new = _numbered(run, loaded.where(accepted), [row for row in totals if row.accepted])
+    received = dict(sorted(sum((Counter(load.received) for load in loads), Counter()).items()))
+    return new, MergeReport(received, sum(load.rejected for load in loads), loads, run.number, run.numbers)
+
+
+def _load(name: str, totals: list[Row]) -> Load:
+    received = {HalfYear(row.store_year, row.store_half): row.accepted for row in totals if row.accepted}
+    return Load(name, received, sum(row.rejected for row in totals))
+
+
+def _numbered(run: Run, rows: DataFrame, totals: list[Row]) -> DataFrame:
+    """Shift each kind's places into a range of `filing_seq` of its own."""
+    kinds = {kind: list(own) for kind, own in groupby(totals, attrgetter("loaded_by"))}
+    spans = {kind: (min(row.first for row in own), max(row.last for row in own)) for kind, own in kinds.items()}
+    if any(last - first >= _WIDEST_RANGE for first, last in spans.values()):
+        rows = with_rank(rows, ["loaded_by"], ["place"], "rank", "long").withColumn("place", F.col("rank"))
+        spans = {kind: (1, sum(row.accepted for row in own)) for kind, own in kinds.items()}
+    numbers = [
+        F.when(F.col("loaded_by") == kind, F.col("place") - first + run.reserve(last - first + 1))
+        for kind, (first, last) in spans.items()
+    ]
+    return rows.withColumn("filing_seq", F.coalesce(*numbers, "filing_seq")).selectExpr(*STORED_FILINGS.names)

@@ -1,35 +1,30 @@
 """Jobs that load archives of accounts into the half-year store.
 
-Each stops with a `RefusedBatchError`, and leaves the store as it was, if the concept map fits no document.
+Each is one run of the warehouse, and parses only the volumes that no earlier run has applied. It stops with a
+`RefusedBatchError`, and leaves the warehouse as it was, if the concept map fits none of their documents.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.jobs import preflight
-from ledgerloom.jobs.filing_merge import MergeReport, as_feed_load, store_filings
-from ledgerloom.operators.facts import filings_from_facts
-from ledgerloom.operators.frames import conformed
-from ledgerloom.operators.merge import route
+from ledgerloom.jobs import intake, preflight
+from ledgerloom.jobs.filing_merge import MergeReport, store_filings
 from ledgerloom.operators.ranking import with_rank
-from ledgerloom.schemas import STORED_FILINGS
 from ledgerloom.sources import catalogue
 from ledgerloom.sources.archives import unpack_documents
-from ledgerloom.storage.scratch import staged
-from ledgerloom.storage.warehouse import Warehouse
+from ledgerloom.storage.warehouse import Run, Warehouse
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class IngestReport:
-    """Which days or months were loaded, what could not be, and what the store received."""
+    """Which days or months are loaded now, what could not be, and what the store received in this run."""
 
     periods_loaded: list[str]
     periods_without_data: list[str]
@@ -37,19 +32,31 @@ class IngestReport:
     merged: MergeReport
 
 
-def ingest_day(warehouse: Warehouse, volumes: DataFrame, concept_map: DataFrame, as_of: date) -> IngestReport:
-    """Load the newest daily archive as of a day. Undated filings go to that day's half-year."""
-    return _ingest(warehouse, volumes, concept_map, [catalogue.daily_need(as_of)], as_of)
+def ingest_day(
+    warehouse: Warehouse, volumes: DataFrame, concept_map: DataFrame, as_of: date, reload: bool = False
+) -> IngestReport:
+    """Load the newest daily archive as of a day. Undated filings go to that day's half-year.
+
+    Its filings replace the stored ones. With `reload`, so do those of volumes that were applied before, which is
+    how a changed concept map takes effect.
+    """
+    return _ingest(warehouse, _Archives(volumes, concept_map, [catalogue.daily_need(as_of)], F.lit(as_of), reload))
 
 
 def ingest_months(
-    warehouse: Warehouse, volumes: DataFrame, concept_map: DataFrame, year: int, months: Sequence[int]
+    warehouse: Warehouse,
+    volumes: DataFrame,
+    concept_map: DataFrame,
+    year: int,
+    months: Sequence[int],
+    reload: bool = False,
 ) -> IngestReport:
     """Backfill months of a year as one batch, each from its own archive or else from the year's bundle.
 
-    Undated filings go to the half-year of the first month asked for.
+    Undated filings go to the half-year of the first month asked for. `reload` is as in `ingest_day`.
     """
-    return _ingest(warehouse, volumes, concept_map, _monthly_needs(year, months), date(year, months[0], 15))
+    needs = _monthly_needs(year, months)
+    return _ingest(warehouse, _Archives(volumes, concept_map, needs, F.lit(date(year, months[0], 15)), reload))
 
 
 def catch_up_store(
@@ -60,34 +67,23 @@ def catch_up_store(
     months: Sequence[int],
     incoming: DataFrame,
     as_of: date,
+    check_map: bool = True,
 ) -> IngestReport:
     """Bring a store up to date: backfill `months`, merge the waiting feed, then load each day up to `as_of`.
 
-    The store ends as if those loads had run in turn, but every half-year is rewritten only once.
+    Give it all that has landed, as often as you like. The store always ends as if those loads had run once and in
+    turn over everything, so a monthly volume or an arrival that comes late never undoes a daily archive. Volumes
+    that once served a month keep counting when a preferred one lands. Each half-year is written at most once.
+    Without `check_map`, documents that the map does not fit are rejected and stop nothing.
     """
-    backfill = _choose(warehouse, volumes, _monthly_needs(year, months))
-    days = _choose(warehouse, volumes, catalogue.landed_day_needs(volumes, as_of))
-    documents = as_load(backfill.documents(volumes), "monthly", F.lit(date(year, months[0], 15)))
-    documents = documents.union(as_load(days.documents(volumes), "daily", F.col("run_code")))
-    with parsed_filings(documents, concept_map) as parsed:
-        loads = [conformed(rows, STORED_FILINGS) for rows in (parsed, as_feed_load(incoming))]
-        return _report([backfill, days], store_filings(warehouse, loads[0].union(loads[1])))
-
-
-def as_load(documents: DataFrame, kind: str, fallback: Column) -> DataFrame:
-    """Say which kind of load brings parsed documents, and which date routes the undated ones."""
-    return documents.withColumns({"loaded_by": F.lit(kind), "fallback": fallback.cast("date")})
-
-
-@contextmanager
-def parsed_filings(documents: DataFrame, concept_map: DataFrame, check_map: bool = True) -> Iterator[DataFrame]:
-    """The routed filings of the documents of `as_load`, once the map has been found to fit them."""
-    filings = filings_from_facts(documents, concept_map, ["member_ord", "loaded_by", "fallback"])
-    # Parsing is the costly step, and check, counts, rejects and merge all read its result.
-    with staged(filings.drop("number_concepts"), "parsed-filings") as parsed:
-        if check_map and preflight.is_refused(parsed):
-            raise preflight.RefusedBatchError(preflight.commonest_proposals(filings))
-        yield route(parsed, F.col("fallback"))
+    needs = [*_monthly_needs(year, months), *catalogue.landed_day_needs(volumes, as_of)]
+    fallback = F.when(F.col("loaded_by") == "daily", F.col("run_code")).otherwise(str(date(year, months[0], 15)))
+    archives = _Archives(volumes, concept_map, needs, fallback, check_map=check_map)
+    with warehouse.begin_run() as run:
+        choice, loaded = archives.choose(run), intake.new_arrivals(run, incoming)
+        if (parsed := archives.new_filings(run, choice)) is not None:
+            loaded = loaded.union(parsed)
+        return _report(choice, store_filings(run, loaded, by_origin=True))
 
 
 def unpack_archives(volumes: DataFrame, folder: str) -> DataFrame:
@@ -101,14 +97,46 @@ def unpack_archives(volumes: DataFrame, folder: str) -> DataFrame:
     return with_rank(listing, ["zip_url"], ["member_ord"], "doc_no")
 
 
-def _ingest(
-    warehouse: Warehouse, volumes: DataFrame, concept_map: DataFrame, needs: list[catalogue.Need], fallback: date
-) -> IngestReport:
-    choice = _choose(warehouse, volumes, needs)
-    if not choice.chosen:
-        return _report([choice], MergeReport({}, 0))
-    with parsed_filings(as_load(choice.documents(volumes), needs[0].job_name, F.lit(fallback)), concept_map) as parsed:
-        return _report([choice], store_filings(warehouse, parsed))
+@dataclass(frozen=True)
+class _Archives:
+    """The archives that a job asks for, and how it reads them."""
+
+    volumes: DataFrame
+    concept_map: DataFrame
+    needs: list[catalogue.Need]
+    fallback: Column
+    reload: bool = False
+    check_map: bool = True
+
+    def choose(self, run: Run) -> catalogue.ArchiveChoice:
+        probes = intake.probe_volumes(run, catalogue.candidates(self.volumes, self.needs))
+        choice = catalogue.choose_among(probes, self.needs)
+        if choice.periods_without_data:
+            log.warning("no readable archive for %s", ", ".join(choice.periods_without_data))
+        intake.warn_of_unreadable(run, choice.unreadable_count)
+        return choice
+
+    def new_filings(self, run: Run, choice: catalogue.ArchiveChoice) -> DataFrame | None:
+        """Parse the chosen volumes that are still to be applied, and record them; None if there are none."""
+        is_due = F.lit(True) if self.reload else ~F.array_contains("applied_periods", F.col("period_code"))
+        due = choice.listing("applied_periods").where(is_due)
+        worklist = run.keep(due.groupBy("zip_url").agg(F.collect_set("period_code").alias("periods")), "worklist")
+        if worklist.isEmpty():
+            return None
+        intake.record_volumes(run, worklist)
+        filings = intake.read_filings(choice.select(self.volumes), worklist, self.concept_map)
+        # Parsing is the costly step, and check, counts, rejects and merge all read its result.
+        parsed = run.keep(filings.drop("number_concepts"), "parsed-filings")
+        if self.check_map and preflight.is_refused(parsed):
+            raise preflight.RefusedBatchError(preflight.commonest_proposals(filings))
+        return intake.as_archive_load(run, parsed, self.fallback)
+
+
+def _ingest(warehouse: Warehouse, archives: _Archives) -> IngestReport:
+    with warehouse.begin_run() as run:
+        choice = archives.choose(run)
+        loaded = archives.new_filings(run, choice)
+        return _report(choice, MergeReport({}, 0) if loaded is None else store_filings(run, loaded))
 
 
 def _monthly_needs(year: int, months: Sequence[int]) -> list[catalogue.Need]:
@@ -117,20 +145,6 @@ def _monthly_needs(year: int, months: Sequence[int]) -> list[catalogue.Need]:
     return [catalogue.monthly_need(year, month) for month in dict.fromkeys(months)]
 
 
-def _choose(warehouse: Warehouse, volumes: DataFrame, needs: list[catalogue.Need]) -> catalogue.ArchiveChoice:
-    choice = catalogue.choose(volumes, needs)
-    if choice.periods_without_data:
-        log.warning("no readable archive for %s", ", ".join(choice.periods_without_data))
-    if choice.unreadable_count:
-        warehouse.unreadable_volumes.add(choice.unreadable())
-        log.warning("%d unreadable volumes, listed in %s", choice.unreadable_count, warehouse.unreadable_volumes.path)
-    return choice
-
-
-def _report(choices: list[catalogue.ArchiveChoice], merged: MergeReport) -> IngestReport:
-    return IngestReport(
-        [source.period_code for choice in choices for _, source in choice.chosen],
-        [period for choice in choices for period in choice.periods_without_data],
-        sum(choice.unreadable_count for choice in choices),
-        merged,
-    )
+def _report(choice: catalogue.ArchiveChoice, merged: MergeReport) -> IngestReport:
+    periods = [source.period_code for _, source in choice.chosen]
+    return IngestReport(periods, choice.periods_without_data, choice.unreadable_count, merged)

@@ -7,7 +7,7 @@ would reject every filing and still succeed.
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.facts import filings_from_facts
@@ -50,25 +50,36 @@ def try_concept_map(volumes: DataFrame, concept_map: DataFrame) -> Preflight:
     """
     documents = parse_documents(volumes).withColumn("run_code", F.lit(None).cast("string"))
     tried = filings_from_facts(documents, concept_map, ["member_ord"])
-    tried = tried.select("zip_url", "tagged", "mapped", has_number().alias("loadable"), "number_concepts")
-    counts = {f"{test}_documents": F.count_if(test) for test in ("tagged", "mapped", "loadable")}
     verdict = (
         F.when(~F.col("readable"), "unreadable")
         .when(F.col("tagged_documents") == 0, "no_facts")
-        .when(F.col("mapped_documents") == 0, "map_mismatch")
+        .when(is_mismatch(), "map_mismatch")
         .otherwise("ok")
     )
-    with staged(tried, "tried-documents") as tried:
-        counted = tried.groupBy("zip_url").agg(*(count.alias(name) for name, count in counts.items()))
-        proposed = _proposals(tried).groupBy("zip_url").agg(F.sort_array(F.collect_set("concept")).alias("concepts"))
-        findings = with_readable(volumes).join(counted, "zip_url", "left").join(proposed, "zip_url", "left").fillna(0)
-        concepts = F.coalesce("concepts", F.array()).alias("proposed_concepts")
+    with staged(tried.select("zip_url", "tagged", "mapped", "registered_number", "number_concepts"), "tried") as tried:
+        findings = with_readable(volumes).join(map_fit(tried), "zip_url", "left").fillna(0)
+        concepts = F.coalesce("proposed_concepts", F.array()).alias("proposed_concepts")
+        counts = ("tagged_documents", "mapped_documents", "loadable_documents")
         findings = materialize(findings.select("zip_url", verdict.alias("verdict"), *counts, concepts), "preflight")
         report = Preflight(is_refused(tried), commonest_proposals(tried), findings)
     log.log(logging.WARNING if report.refused else logging.INFO, "%s", report)
     return report
 
 
+def map_fit(filings: DataFrame) -> DataFrame:
+    """Per `zip_url` of parsed documents, the counts and `proposed_concepts` that `try_concept_map` reports."""
+    tests = {"tagged": F.col("tagged"), "mapped": F.col("mapped"), "loadable": has_number()}
+    counts = (F.count_if(test).alias(f"{name}_documents") for name, test in tests.items())
+    concepts = F.sort_array(F.collect_set("concept")).alias("proposed_concepts")
+    proposed = _proposals(filings).groupBy("zip_url").agg(concepts)
+    return filings.groupBy("zip_url").agg(*counts).join(proposed, "zip_url", "left")
+
+
+def is_mismatch() -> Column:
+    """Whether a volume of `map_fit` has tagged documents, but none with a concept that is mapped to the number."""
+    return (F.col("tagged_documents") > 0) & (F.col("mapped_documents") == 0)
+
+
 def is_refused(filings: DataFrame) -> bool:
     """Whether some of the parsed documents are `tagged` but none is `mapped`."""
     return filings.where("mapped").isEmpty() and not filings.where("tagged").isEmpty()

@@ -12,13 +12,17 @@ from ledgerloom.operators.filings import keyed_filings
 from ledgerloom.operators.frames import conformed, union_all
 from ledgerloom.operators.ranking import keep_last, keep_last_counting
 from ledgerloom.periods import HALF_YEAR, HalfYear, half_of, in_half_years, with_half_year
-from ledgerloom.schemas import COMPANY_REGISTER, LONG, STORED_FILINGS, TEXT, struct_of
+from ledgerloom.schemas import COMPANY_REGISTER, LOADED_FILINGS, LONG, TEXT, struct_of
 
 # The number leads because Spark sorts fastest when the first column tells most rows apart.
 MERGE_KEY = ("registered_number", "key_date", *HALF_YEAR)
 
-# Within one load: a feed's order of arrival, or the archives' periods, volumes and members.
+# Loads that are merged together count as made in this order, daily ones by their day.
+LOAD_KINDS = ("monthly", "feed", "daily")
+# Within one kind of load: a feed's order of arrival, or the archives' periods, volumes and members.
 ORDER_IN_LOAD = ("arrival_seq", "run_code", "zip_url", "member_ord")
+# What the log of changes says of a key's new winner, and of its previous one.
+LOGGED_COLUMNS = ("filing_seq", "loaded_by", "run_code", "zip_url", "member_ord", "arrival_seq", "current_assets")
 
 # What the two merges that can lose filings add to the rows that they keep.
 AUDIT_COLUMNS = struct_of(merged_rows=LONG, key_column=TEXT, moved=BooleanType())
@@ -53,15 +57,34 @@ def route_incoming(incoming: DataFrame) -> DataFrame:
     return route(incoming, F.coalesce(mid_month, utc_day(F.col("received_at"))))
 
 
-def merge_filings(stored: DataFrame, new: DataFrame, in_any_order: bool = False) -> DataFrame:
-    """The version of highest `filing_seq` per half-year, number and key date. The winner counts whole.
+def merge_filings(stored: DataFrame, new: DataFrame, by_origin: bool = False) -> DataFrame:
+    """The winner per half-year, number and key date, which counts whole.
 
-    `in_any_order` is for new rows of daily archives: among such rows the later archive wins, whichever
-    was loaded first.
+    A new row beats a stored one, and otherwise the highest `filing_seq` wins. With `by_origin` it does not matter
+    when a row was loaded: the last by `LOAD_KINDS` and `ORDER_IN_LOAD` wins, and one that no load brought loses.
     """
     rows = _stored_then_new(stored, new).withColumn("key_date", key_date())
-    by_archive = [F.when(F.col("loaded_by") == "daily", F.struct(*ORDER_IN_LOAD))] if in_any_order else []
-    return keep_last(rows, MERGE_KEY, [*by_archive, "filing_seq", "is_new"]).drop("is_new", "key_date")
+    return keep_last(rows, MERGE_KEY, [_precedence(by_origin), "filing_seq"]).drop("is_new", "key_date")
+
+
+def changed_winners(stored: DataFrame, new: DataFrame, by_origin: bool = False) -> DataFrame:
+    """The keys that `merge_filings` gives to a new row, even one with equal values.
+
+    `change_kind` is `added` or `replaced`. The `LOGGED_COLUMNS` of the winner follow, and those of the stored one
+    with the prefix `previous_`, where `loaded_by` is `stored` if no load brought it. Only these are shuffled.
+    """
+    rows = _stored_then_new(stored, new).withColumn("key_date", key_date()).fillna({"loaded_by": "stored"})
+    version, is_new = F.struct(_precedence(by_origin).alias("precedence"), *LOGGED_COLUMNS), F.col("is_new")
+    best = rows.groupBy(*MERGE_KEY).agg(
+        F.max(F.when(is_new, version)).alias("winner"), F.max(F.when(~is_new, version)).alias("previous")
+    )
+    winner, previous = F.col("winner"), F.col("previous")
+    return best.where(previous.isNull() | (winner > previous)).select(
+        *MERGE_KEY,
+        F.when(previous.isNull(), "added").otherwise("replaced").alias("change_kind"),
+        *(f"winner.{name}" for name in LOGGED_COLUMNS),
+        *(previous[name].alias(f"previous_{name}") for name in LOGGED_COLUMNS),
+    )
 
 
 def merge_on_one_date(stored: DataFrame, new: DataFrame, by_balance_sheet: Collection[HalfYear]) -> DataFrame:
@@ -129,11 +152,16 @@ def merge_metrics(stored: DataFrame, routed: DataFrame) -> DataFrame:
 
 def as_rejects(filings: DataFrame) -> DataFrame:
     """Filings that cannot be stored, with a `reject_reason` and a `reject_id` made from their origin."""
-    rows = conformed(filings, STORED_FILINGS)
-    origin = F.to_json(F.struct("filing_seq", "arrival_seq", "zip_url", "member_ord"))
+    rows = conformed(filings, LOADED_FILINGS).drop("place")
+    origin = F.to_json(F.struct("filing_seq", "arrival_seq", "checksum", "zip_url", "member_ord"))
     reason = F.when(F.col("parse_error").isNotNull(), "parse_error").otherwise("no_number")
     return rows.withColumns({"reject_id": F.sha2(origin, 256), "reject_reason": reason})
 
 
+def _precedence(by_origin: bool) -> Column:
+    kind = F.find_in_set("loaded_by", F.lit(",".join(LOAD_KINDS)))
+    return F.when(kind > 0, F.struct(kind.alias("kind"), *ORDER_IN_LOAD)) if by_origin else F.col("is_new")
+
+
 def _stored_then_new(stored: DataFrame, new: DataFrame) -> DataFrame:
     return union_all([stored.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])

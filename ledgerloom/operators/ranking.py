@@ -53,6 +53,21 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Order, rank: str, kin
     return placed.select(*rows.columns, F.col("position").cast(kind).alias(rank))
 
 
+def with_total_before(rows: DataFrame, order: Order, amount: str, total: str) -> DataFrame:
+    """All rows, with the sum of `amount` over those before them in the column `total`. No two may tie in `order`.
+
+    A large table is summed in ranges, and one row per range carries the sum across the cuts.
+    """
+    if is_small(rows):
+        return _summed_within(rows.withColumn("_slice", F.lit(0)), order, amount, total).drop("_slice")
+    sliced = materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()), "slices")
+    sums = sliced.groupBy(F.col("_slice").alias("_range")).agg(F.sum(amount).alias("_sum"))
+    carried = _summed_within(sums.withColumn("_slice", F.lit(0)), ["_range"], "_sum", "_carried")
+    summed = _summed_within(sliced, order, amount, total)
+    stitched = summed.join(carried.select(F.col("_range").alias("_slice"), "_carried"), "_slice")
+    return stitched.withColumn(total, F.col(total) + F.col("_carried")).drop("_slice", "_carried")
+
+
 def neighbours_by_window(rows: DataFrame, keys: Sequence[str], order: Order, value: Column) -> DataFrame:
     """Add each row's `position`, the `value` of the `previous` and `following` row, and its `group_size`.
 
@@ -101,3 +116,7 @@ def neighbours_by_slices(rows: DataFrame, keys: Sequence[str], order: Order, val
             "group_size": F.col("_seam.group_size"),
         }
     ).drop("_group", "_value", "_slice", "_seam")
+
+
+def _summed_within(rows: DataFrame, order: Order, amount: str, total: str) -> DataFrame:
+    return rows.withColumn(total, F.sum(amount).over(Window.partitionBy("_slice").orderBy(*order)) - F.col(amount))

@@ -12,6 +12,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """`estimated_bytes` for a plan whose joins repeat no row, and which so gives no more than it reads."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    read = sum(int(leaves.apply(place).stats().sizeInBytes()) for place in range(leaves.size()))
+    return min(estimated_bytes(rows), read)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether `rows` is within the session's broadcast threshold, so that one task may hold it all."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -32,11 +39,11 @@ def estimated_tasks(rows: DataFrame) -> int:
     """`task_count` by the optimizer's estimate. That may be far too high, so it is held to a usual shuffle's."""
     spark = rows.sparkSession
     most = max(spark.sparkContext.defaultParallelism, shuffle_partitions(rows))
-    return min(most, task_count(spark, estimated_bytes(rows)))
+    return min(most, task_count(spark, input_bytes(rows)))
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out costly input that has too few splits to keep every core busy; leave a large one alone."""
     spark = rows.sparkSession
     enough = spark.sparkContext.defaultParallelism * spark._jconf.filesMaxPartitionBytes()
-    return rows if estimated_bytes(rows) >= enough else rows.repartition(estimated_tasks(rows))
+    return rows if input_bytes(rows) >= enough else rows.repartition(estimated_tasks(rows))

@@ -1,7 +1,7 @@
 """Queries that load filings into the half-year store and show what it then holds."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ from ledgerloom.sources.published import list_downloaded
 from ledgerloom.sources.tables import Tables
 from ledgerloom.storage.warehouse import Warehouse
 
+# Two runs while input is still landing, one when all is there, and one more that finds nothing to do.
+RUN_TIMES = (datetime(2025, 3, 5, tzinfo=UTC), datetime(2025, 3, 15, tzinfo=UTC), None, None)
+
 
 def daily_ingest(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Load the newest daily archive; the result is the half-years that it changed."""
@@ -73,6 +76,36 @@ def catch_up_store(
     )
 
 
+def store_change_log(
+    spark: SparkSession,
+    data_dir: str,
+    run_times: Sequence[datetime | None] = RUN_TIMES,
+    year: int = 2024,
+    months: Sequence[int] = range(1, 13),
+    as_of: date = REPORTING_DAY,
+) -> DataFrame:
+    """Keep one store current with a catch-up at each of `run_times`; the result is what every run changed.
+
+    A run is given all that had landed before its time, or everything if that is None. It applies what is new, and
+    logs each half-year, number and date that it `added` or whose filing it `replaced`, with both versions' origin.
+    """
+    tables = Tables(spark, data_dir)
+    warehouse, (volumes, concept_map) = trial_warehouse(tables, "change-log"), _archives_and_map(tables)
+    numbers = []
+    for moment in run_times:
+        landed = volumes if moment is None else volumes.where(F.col("landed_at") < moment)
+        feed = tables.read("incoming_filings")
+        received = feed if moment is None else feed.where(F.col("received_at") < moment)
+        report = ingest.catch_up_store(warehouse, landed, concept_map, year, months, received, as_of, check_map=False)
+        numbers.append(report.merged.run_no or 0)
+    # The warehouse does not count runs that found nothing to do.
+    run_no = F.array_position(F.lit(numbers), F.col("run_no")).cast("int").alias("run_no")
+    shown = ("loaded_by", "run_code", "zip_url", "arrival_seq", "current_assets")
+    return warehouse.changes.read().select(
+        run_no, *HALF_YEAR, "registered_number", "key_date", "change_kind", *shown, *map("previous_{}".format, shown)
+    )
+
+
 def daily_cycle(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Run a whole day, ingest and register sync; the result is what search shows for that day's filers."""
     tables = Tables(spark, data_dir)
@@ -102,6 +135,15 @@ def upsert_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged(warehouse, report, "source_seq", "run_code")
 
 
+def feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the incoming filings into the store; the result is its log of the filings that each added or replaced."""
+    tables = Tables(spark, data_dir)
+    warehouse = trial_warehouse(tables, "feed-changes")
+    filing_merge.merge_feed(warehouse, tables.read("incoming_filings"))
+    versions = ("arrival_seq", "current_assets", "previous_filing_seq", "previous_current_assets")
+    return warehouse.changes.read().select(*HALF_YEAR, "registered_number", "key_date", "change_kind", *versions)
+
+
 def upsert_filings_batch_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the incoming filings on one date column per half-year, and count the rows that collapse."""
     tables = Tables(spark, data_dir)

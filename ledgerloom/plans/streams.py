@@ -12,10 +12,11 @@ from ledgerloom.streaming import concepts, filings, lookups
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store that ingesting every daily archive builds from nothing."""
+    """The store that ingesting every daily archive builds from nothing. No volume is held back."""
     tables = Tables(spark, data_dir)
     warehouse = Warehouse(spark, output_folder(spark, "stream-ingest"))
-    filings.ingest_daily_archives(tables.stream("account_archives"), tables.read("concept_map"), warehouse)
+    volumes = tables.stream("account_archives")
+    filings.ingest_daily_archives(volumes, tables.read("concept_map"), warehouse, check_map=False)
     return warehouse.filings.read().select(
         *HALF_YEAR,
         "registered_number",

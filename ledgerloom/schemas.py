@@ -113,6 +113,11 @@ STORED_FILINGS = widened(
     FILINGS, struct_of(loaded_by=TEXT, arrival_seq=LONG, received_at=TIMESTAMP, member_ord=ArrayType(INT))
 )
 
+# On its way into the store, a filing has a `place` that orders it among those of its kind of load. An arrival of
+# the feed also has the `checksum` of its values. A document says whether it is `tagged`, and may name the map
+# under which it was read.
+LOADED_FILINGS = widened(STORED_FILINGS, struct_of(place=LONG, checksum=LONG, tagged=BooleanType(), map_id=LONG))
+
 COMPANY_REGISTER = struct_of(
     entry_seq=LONG,
     registered_number=TEXT,

@@ -28,7 +28,7 @@ MEMBERS = struct_of(
     kind=TEXT,
     read_error=TEXT,
 )
-_PIECES = struct_of(zip_url=TEXT, only=TEXT, first_index=INT, zip_bytes=BinaryType())
+_PIECES = struct_of(zip_url=TEXT, only=TEXT, members=ArrayType(INT), first_index=INT, zip_bytes=BinaryType())
 
 # A larger inner ZIP is read through its parent instead of from memory.
 _IN_MEMORY_ZIP_BYTES = 256 << 20
@@ -63,18 +63,23 @@ def list_members(volumes: DataFrame, rules: Unpacking = Unpacking(), only: Colum
     `kind` is `volume` or `unreadable` for the volume's own row, else `document`, `inner_zip`,
     `corrupt_zip` or `skipped`; a ZIP inside itself counts as corrupt. `member_ord` holds a member's
     index at each ZIP level and so sorts depth first. `only` may give each volume a pattern that its
-    top-level members must match; the others are passed over without being unpacked.
+    top-level members must match, and a column `members` may list their indexes; the others are passed over
+    without being unpacked.
+
+    A parsed document also has its `stretch`: the first `member_ord` of the neighbours around it between which
+    no inner ZIP stands. So the sizes of the stretches are enough to number all documents in order.
     """
-    tasks = volumes.withColumn("only", F.lit(only).cast("string"))
+    members = F.col("members") if "members" in volumes.columns else F.lit(None).cast("array<int>")
+    tasks = volumes.withColumns({"only": F.lit(only).cast("string"), "members": members})
     if holds_bytes(volumes):
         tasks = _cell_pieces(tasks, rules.slice_bytes)
     else:
         slices = F.sequence(F.lit(0), F.floor(F.col("zip_length") / rules.slice_bytes))
         tasks = spread_volumes(tasks.withColumn("slice_no", F.explode(slices)), rules.slice_bytes)
     reader = FactReader(rules.reading) if rules.reading else None
-    content = struct_of(facts=rules.reading.facts_type) if reader else struct_of(doc_bytes=BinaryType())
+    content = {"facts": rules.reading.facts_type, "stretch": ArrayType(INT)} if reader else {"doc_bytes": BinaryType()}
     rows = partial(_volume_rows, rules=rules, reader=reader)
-    return map_volumes(tasks, rows, widened(MEMBERS, content), sized_by="size_bytes")
+    return map_volumes(tasks, rows, widened(MEMBERS, struct_of(**content)), sized_by="size_bytes")
 
 
 def unpack_documents(volumes: DataFrame, rules: Unpacking = Unpacking(), only: Column | None = None) -> DataFrame:
@@ -124,8 +129,9 @@ def _cell_pieces(cells: DataFrame, size: int) -> DataFrame:
 def _cut(volume: dict, archive: zipfile.ZipFile | None, size: int) -> Iterator[tuple]:
     """ZIPs of about `size` bytes that hold the volume's members in order, copied while still packed."""
     content, members = volume["zip_bytes"], archive.infolist() if archive else []
+    shared = volume["zip_url"], volume["only"], volume["members"]
     if not members or not all(0 <= member.header_offset < len(content) for member in members):
-        yield volume["zip_url"], volume["only"], 0, content
+        yield *shared, 0, content
         return
     ends = dict(pairwise([*sorted({member.header_offset for member in members}), len(content)]))
     piece, moved = io.BytesIO(), []
@@ -136,7 +142,7 @@ def _cut(volume: dict, archive: zipfile.ZipFile | None, size: int) -> Iterator[t
         if piece.tell() >= size or count == len(members):
             with zipfile.ZipFile(piece, "w") as directory:
                 directory.filelist.extend(moved)
-            yield volume["zip_url"], volume["only"], count - len(moved), piece.getvalue()
+            yield *shared, count - len(moved), piece.getvalue()
             piece, moved = io.BytesIO(), []
 
 
@@ -147,17 +153,18 @@ class _Member(NamedTuple):
     info: zipfile.ZipInfo
     around: tuple[zipfile.ZipInfo, ...]
     place: list[int]
+    stretch_start: int
     start: int
     length: int
 
     def children(self, inner: zipfile.ZipFile) -> Iterator["_Member"]:
         around = (*self.around, self.info)
-        for index, child in enumerate(inner.infolist()):
+        for index, stretch_start, child in _directory(inner):
             first, last = (
                 self.length * min(max(offset, 0), self.info.file_size) // self.info.file_size
                 for offset in (child.header_offset, child.header_offset + child.compress_size)
             )
-            yield _Member(inner, child, around, [*self.place, index], self.start + first, last - first)
+            yield _Member(inner, child, around, [*self.place, index], stretch_start, self.start + first, last - first)
 
     def open_as_zip(self) -> zipfile.ZipFile | None:
         if any((outer.CRC, outer.file_size) == (self.info.CRC, self.info.file_size) for outer in self.around):
@@ -169,14 +176,25 @@ class _Member(NamedTuple):
             return None
 
 
+def _directory(archive: zipfile.ZipFile, first_index: int = 0) -> Iterator[tuple[int, int, zipfile.ZipInfo]]:
+    """Each member with its index, and with the index at which its stretch starts."""
+    stretch_start = first_index
+    for index, info in enumerate(archive.infolist(), first_index):
+        yield index, stretch_start, info
+        if info.filename.lower().endswith(".zip"):
+            stretch_start = index + 1
+
+
 def _top_members(volume: dict, archive: zipfile.ZipFile, slice_bytes: int) -> Iterator[_Member]:
     """A cell has no `zip_length`, which puts all its members into the first slice."""
-    end = volume.get("zip_length", 0)
-    for index, info in enumerate(archive.infolist(), volume.get("first_index", 0)):
-        if volume["only"] is None or re.search(volume["only"], info.filename):
+    end, only = volume.get("zip_length", 0), volume["only"]
+    listed = None if volume["members"] is None else set(volume["members"])
+    for index, stretch_start, info in _directory(archive, volume.get("first_index", 0)):
+        if (listed is None or index in listed) and (only is None or re.search(only, info.filename)):
             start = min(max(info.header_offset, 0), end)
             widest = end if info.compress_type == zipfile.ZIP_STORED else _SHARERS_OF_COMPRESSED_ZIP * slice_bytes
-            yield _Member(archive, info, (), [index], start, min(info.compress_size, end - start, widest))
+            length = min(info.compress_size, end - start, widest)
+            yield _Member(archive, info, (), [index], stretch_start, start, length)
 
 
 def _walk(top: Iterator[_Member], slice_no: int, rules: Unpacking) -> Iterator[tuple[_Member, str]]:
@@ -203,11 +221,14 @@ def _volume_rows(
 ) -> Iterator[tuple]:
     """The rows of a whole volume, of a piece of a cell, or of one slice of a file."""
     url, slice_no, documents = volume["zip_url"], volume.get("slice_no", 0), 0
+    nothing = (None,) * (3 if reader else 2)
     if not slice_no and not volume.get("first_index"):
-        yield url, None, [], None, None, "unreadable" if archive is None else "volume", None, None
+        yield url, None, [], None, None, "unreadable" if archive is None else "volume", *nothing
     for member, kind in _walk(_top_members(volume, archive, rules.slice_bytes), slice_no, rules) if archive else ():
-        names = [info.filename for info in (*member.around, member.info)]
-        content = _read_document(member, reader, url) if kind == "document" and rules.read_documents else (None, None)
+        names, content = [info.filename for info in (*member.around, member.info)], nothing
+        if kind == "document" and rules.read_documents:
+            stretch = [[*member.place[:-1], member.stretch_start]] if reader else []
+            content = *_read_document(member, reader, url), *stretch
         yield url, names[0], member.place, "::".join(names), member.info.file_size, kind, *content
         documents += kind == "document"
         if documents == rules.first_documents:

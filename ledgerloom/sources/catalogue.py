@@ -104,8 +104,11 @@ class ArchiveChoice:
     unreadable_count: int
     probes: DataFrame
 
-    def listing(self) -> DataFrame:
-        """Every readable volume of the chosen archives, once per job and period that it serves."""
+    def listing(self, *kept: str) -> DataFrame:
+        """Every readable volume of the chosen archives, once per job and period that it serves.
+
+        `kept` names further columns of the probes to show.
+        """
         rows = [(job, source.period_code, place) for job, source in self.chosen for place in source.places]
         schema = struct_of(job_name=TEXT, period_code=TEXT, place=TEXT)
         # At most two rows per need.
@@ -116,27 +119,20 @@ class ArchiveChoice:
             .otherwise("primary")
         )
         volumes = self.probes.where("readable").withColumn("place", _place()).join(served, "place")
-        return volumes.select("job_name", "period_code", "zip_url", found_in.alias("found_in"))
-
-    def unreadable(self) -> DataFrame:
-        """The `zip_url` of each volume that was considered but does not open."""
-        return self.probes.where(~F.col("readable")).select("zip_url")
+        return volumes.select("job_name", "period_code", "zip_url", found_in.alias("found_in"), *kept)
 
     def select(self, volumes: DataFrame) -> DataFrame:
         """The volumes of the chosen archives."""
         return _in_places(volumes, (source for _, source in self.chosen))
 
-    def documents(self, volumes: DataFrame) -> DataFrame:
-        """The parsed documents of the chosen archives; of a bundle, only the months that it was chosen for."""
-        bundles = {(ARCHIVE_FOLDER + YEAR_BUNDLE.format(year=year),) for year in BUNDLED_YEARS}
-        months = "|".join(source.period_code for _, source in self.chosen if source.places in bundles)
-        wanted_days = "(?i)" + _pattern(DAILY_ARCHIVE, day=f"(?:{months})-[0-9]{{2}}") + r"\Z"
-        return with_origin(parse_documents(self.select(volumes), only=F.when(_is_bundle(), wanted_days)))
-
 
 def choose(volumes: DataFrame, needs: Sequence[Need]) -> ArchiveChoice:
     """Open the volumes that could serve `needs`, and pick each need's first source that has one."""
-    probes = materialize(with_readable(candidates(volumes, needs)), "volume-probes")
+    return choose_among(materialize(with_readable(candidates(volumes, needs)), "volume-probes"), needs)
+
+
+def choose_among(probes: DataFrame, needs: Sequence[Need]) -> ArchiveChoice:
+    """As `choose`, given for each of the `candidates` its `zip_url` and whether it is `readable`."""
     # One row for each place that the needs name.
     places = probes.groupBy(_place().alias("place")).agg(
         F.bool_or("readable").alias("available"), F.count_if(~F.col("readable")).alias("unreadable")
@@ -151,6 +147,17 @@ def choose(volumes: DataFrame, needs: Sequence[Need]) -> ArchiveChoice:
     return ArchiveChoice(chosen, without_data, sum(row.unreadable for row in places), probes)
 
 
+def period_documents(volumes: DataFrame) -> DataFrame:
+    """The parsed documents with their origin, and in `loaded_by` whether their archive is `daily` or `monthly`.
+
+    Each volume lists the `periods` that it is read for. Of a bundle, only those months are unpacked.
+    """
+    wanted_days = "(?i)" + _pattern(DAILY_ARCHIVE, day="(?:%s)-[0-9]{2}") + r"\Z"
+    only = F.when(_is_bundle(), F.format_string(wanted_days, F.array_join("periods", "|")))
+    kind = F.when(archive_name().rlike(rf"^{_DAILY_PATTERN}\z"), "daily").otherwise("monthly")
+    return with_origin(parse_documents(volumes, only=only).withColumn("loaded_by", kind))
+
+
 def is_daily_volume() -> Column:
     """Whether a volume belongs to the daily archive of a real day."""
     return _daily_date().isNotNull()

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, StructType
 
-from ledgerloom.operators.sizing import estimated_bytes, spread, task_count
-from ledgerloom.schemas import TEXT, struct_of
+from ledgerloom.operators.frames import present_columns
+from ledgerloom.operators.sizing import input_bytes, spread, task_count
+from ledgerloom.schemas import TEXT, struct_of, widened
 from ledgerloom.storage import files
 from ledgerloom.storage.listing import list_files
 
@@ -61,6 +62,12 @@ def holds_bytes(volumes: DataFrame) -> bool:
     return "zip_bytes" in volumes.columns
 
 
+def copy_id(volumes: DataFrame) -> Column:
+    """Tells a volume that was fetched again from the copy before it; null if nothing says when it landed."""
+    landed_at = F.unix_millis("landed_at") if "landed_at" in volumes.columns else F.lit(None)
+    return F.when(landed_at.isNotNull(), F.concat_ws(" ", landed_at, *present_columns(volumes, ["zip_length"])))
+
+
 def spread_volumes(volumes: DataFrame, read_at_most: int | None = None) -> DataFrame:
     """Share volumes among as many tasks as their bytes call for; of a file, `read_at_most` count."""
     if holds_bytes(volumes):
@@ -72,19 +79,20 @@ def spread_volumes(volumes: DataFrame, read_at_most: int | None = None) -> DataF
 def split_by_size(volumes: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The volumes of at most `limit` bytes, and the larger ones unless it is plain that there are none."""
     is_large = (F.length("zip_bytes") if holds_bytes(volumes) else F.col("zip_length")) > limit
-    all_small = estimated_bytes(volumes) <= limit if holds_bytes(volumes) else volumes.where(is_large).isEmpty()
+    all_small = input_bytes(volumes) <= limit if holds_bytes(volumes) else volumes.where(is_large).isEmpty()
     return (volumes, None) if all_small else (volumes.where(~is_large), volumes.where(is_large))
 
 
-def with_readable(volumes: DataFrame) -> DataFrame:
-    """`zip_url`, and whether the volume is `readable` as a ZIP. Nothing is unpacked."""
+def with_readable(volumes: DataFrame, *kept: str) -> DataFrame:
+    """`zip_url`, whether the volume is `readable` as a ZIP, and the columns to be `kept`. Nothing is unpacked."""
 
     def probe(volume, archive):
-        yield volume["zip_url"], archive is not None
+        yield volume["zip_url"], archive is not None, *(volume[name] for name in kept)
 
     # A table's cells are probed where they are read, which costs less than moving them.
     tasks = volumes if holds_bytes(volumes) else spread_volumes(volumes, _TYPICAL_DIRECTORY_BYTES)
-    return map_volumes(tasks, probe, struct_of(zip_url=TEXT, readable=BooleanType()))
+    schema = widened(struct_of(zip_url=TEXT, readable=BooleanType()), volumes.select(*kept).schema)
+    return map_volumes(tasks, probe, schema)
 
 
 def map_volumes(

@@ -1,29 +1,58 @@
-"""The set of tables that the loading jobs maintain."""
+"""The set of tables that the loading jobs maintain, and the runs in which they change together."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from ledgerloom import schemas
 from ledgerloom.operators import filings, register
 from ledgerloom.operators.frames import local_frame
-from ledgerloom.schemas import INT, LONG, TEXT, struct_of, widened
+from ledgerloom.operators.merge import LOGGED_COLUMNS
+from ledgerloom.schemas import INT, LONG, TEXT, TEXTS, struct_of, widened
 from ledgerloom.sources.tables import Tables
 from ledgerloom.storage.append_only import AppendOnlyTable
-from ledgerloom.storage.commits import Commits
+from ledgerloom.storage.commits import Commit, Commits
 from ledgerloom.storage.half_years import HalfYearTable
-
-REJECTS = widened(struct_of(reject_id=TEXT, reject_reason=TEXT), schemas.STORED_FILINGS)
-LOADS = struct_of(load_id=TEXT, load_name=TEXT, first_seq=LONG, next_seq=LONG)
+from ledgerloom.storage.records import RecordTable
+from ledgerloom.storage.scratch import staged
+
+REJECTS = widened(
+    struct_of(reject_id=TEXT, reject_reason=TEXT),
+    StructType([column for column in schemas.LOADED_FILINGS if column.name != "place"]),
+)
+QUARANTINE = struct_of(zip_url=TEXT, map_id=LONG, tagged_documents=LONG, proposed_concepts=TEXTS)
+UNREADABLE_VOLUMES = struct_of(zip_url=TEXT, copy_id=TEXT)
+RUNS = struct_of(run_no=INT, first_seq=LONG, next_seq=LONG)
+APPLIED_VOLUMES = struct_of(run_no=INT, zip_url=TEXT, period_code=TEXT)
+APPLIED_ARRIVALS = struct_of(run_no=INT, arrival_seq=LONG, checksum=LONG)
+CHANGES = struct_of(
+    run_no=INT,
+    store_year=INT,
+    store_half=TEXT,
+    registered_number=TEXT,
+    key_date=DateType(),
+    change_kind=TEXT,
+    **{side + name: schemas.STORED_FILINGS[name].dataType for side in ("", "previous_") for name in LOGGED_COLUMNS},
+)
 FAILED_LOOKUPS = struct_of(attempt_id=TEXT, key_form=TEXT, store_year=INT, store_half=TEXT, number_key=TEXT)
 
 
 class Warehouse:
     """The filings, the register and their bookkeeping tables under one folder.
 
+    Three tables list what could not be loaded, each entry once and only until it is loaded after all:
+
+    * `rejects`: failed documents and filings without a company number, with the reason;
+    * `quarantine`: volumes that the concept map does not fit, with the concepts that seem to be missing;
+    * `unreadable_volumes`: volumes to be fetched again.
+
+    Four grow with every run: `runs` with the range of `filing_seq` that each gave out, `applied_volumes` and
+    `applied_arrivals` with the input that it took, and `changes` with the keys that it added or replaced.
+
     With `base`, the warehouse starts from those read-only tables and saves only what jobs change.
     """
 
@@ -32,6 +61,13 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.base = base
         self.commits = Commits(spark, self.root)
+        self.rejects = self._records("rejects", REJECTS)
+        self.quarantine = self._records("quarantine", QUARANTINE)
+        self.unreadable_volumes = self._records("unreadable_volumes", UNREADABLE_VOLUMES)
+        self.runs = self._records("runs", RUNS)
+        self.applied_volumes = self._records("applied_volumes", APPLIED_VOLUMES)
+        self.applied_arrivals = self._records("applied_arrivals", APPLIED_ARRIVALS)
+        self.changes = self._records("changes", CHANGES)
 
     @cached_property
     def filings(self) -> HalfYearTable:
@@ -43,27 +79,6 @@ class Warehouse:
         """Company names, types, statuses, trade codes and addresses, per half-year."""
         return self._half_year_table("company_register", schemas.KEYED_REGISTER, register.NUMBER_COLUMNS)
 
-    @cached_property
-    def rejects(self) -> AppendOnlyTable:
-        """Failed documents and filings without a company number, each once, with the reason."""
-        return AppendOnlyTable(self.spark, f"{self.root}/rejects", REJECTS, "reject_id")
-
-    @cached_property
-    def unreadable_volumes(self) -> AppendOnlyTable:
-        """The volumes that an ingest could not open, to be fetched again."""
-        path = f"{self.root}/unreadable_volumes"
-        return AppendOnlyTable(self.spark, path, struct_of(zip_url=TEXT), "zip_url")
-
-    @cached_property
-    def recovered_volumes(self) -> AppendOnlyTable:
-        """The unreadable volumes that a stream has loaded since, from a good copy at the same path."""
-        return AppendOnlyTable(self.spark, f"{self.root}/recovered_volumes", struct_of(zip_url=TEXT), "zip_url")
-
-    @cached_property
-    def loads(self) -> AppendOnlyTable:
-        """Every load that was begun, with the range of `filing_seq` that is kept for it."""
-        return AppendOnlyTable(self.spark, f"{self.root}/loads", LOADS, "load_id")
-
     @cached_property
     def failed_lookups(self) -> AppendOnlyTable:
         """One row for each time that a capped register fill found no profile for a key."""
@@ -80,21 +95,58 @@ class Warehouse:
         """Mend what a writer that stopped has left. Every writing job starts with this; readers never do."""
         self.commits.recover()
 
-    def reserve_numbers(self, loads: Mapping[str, tuple[str, int]]) -> list[range]:
-        """The `filing_seq` range of each load, given by id with its name and size: its old one, or the next."""
-        ranges, highest = {}, self.filings.read().agg(F.max("filing_seq") + 1)
-        if self.loads.is_saved():
-            known = self.loads.read().where(F.col("load_id").isin(*loads)).collect()
-            ranges = {load.load_id: range(load.first_seq, load.next_seq) for load in known}
-            highest = self.loads.read().agg(F.max("next_seq"))
-        if new := {load_id: load for load_id, load in loads.items() if load_id not in ranges}:
-            start = highest.first()[0] or 0
-            for load_id, (_, size) in new.items():
-                ranges[load_id] = range(start, start := start + size)
-            rows = [(load_id, name, ranges[load_id].start, ranges[load_id].stop) for load_id, (name, _) in new.items()]
-            self.loads.add_new(local_frame(self.spark, rows, LOADS).coalesce(1))
-        return [ranges[load_id] for load_id in loads]
+    @contextmanager
+    def begin_run(self) -> Iterator["Run"]:
+        """Recover, then load filings. All writes take effect when the `with` block ends, or none does."""
+        with ExitStack() as scratch, self.commits.begin() as commit:
+            run = Run(self, commit, scratch)
+            yield run
+            if run.number:
+                summary = local_frame(self.spark, [(run.number, run.numbers.start, run.numbers.stop)], RUNS)
+                self.runs.append(summary, commit)
+
+    def _records(self, name: str, schema: StructType) -> RecordTable:
+        return RecordTable(self.spark, f"{self.root}/{name}", schema)
 
     def _half_year_table(self, name: str, schema: StructType, number_columns: Sequence[str]) -> HalfYearTable:
         base = self.base.read(name) if self.base and self.base.has(name) else None
         return HalfYearTable(self.spark, f"{self.root}/{name}", schema, base, self.root, number_columns)
+
+
+class Run:
+    """One commit to the filings and their books.
+
+    It gets its `number` once it has something to apply, so runs that find nothing new leave no trace.
+    `numbers` are the values of `filing_seq` that it has given out.
+    """
+
+    def __init__(self, warehouse: Warehouse, commit: Commit, scratch: ExitStack):
+        self.warehouse = warehouse
+        self.commit = commit
+        self.number: int | None = None
+        self.numbers = range(0)
+        self._scratch = scratch
+
+    def keep(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Compute `rows` now. The copy lasts until the run's writes have ended."""
+        return self._scratch.enter_context(staged(rows, purpose))
+
+    def reserve(self, count: int) -> int:
+        """The first of `count` values of `filing_seq` that are higher than all so far."""
+        self._start()
+        self.numbers = range(self.numbers.start, self.numbers.stop + count)
+        return self.numbers.stop - count
+
+    def record(self, table: RecordTable, rows: DataFrame) -> None:
+        """Append `rows` to one of the tables that have a `run_no`."""
+        self._start()
+        table.append(rows.withColumn("run_no", F.lit(self.number)), self.commit)
+
+    def _start(self) -> None:
+        if self.number:
+            return
+        if self.warehouse.runs.is_saved():
+            last, next_seq = self.warehouse.runs.read().agg(F.max("run_no"), F.max("next_seq")).first()
+        else:
+            last, next_seq = 0, self.warehouse.filings.read().agg(F.max("filing_seq") + 1).first()[0] or 0
+        self.number, self.numbers = last + 1, range(next_seq, next_seq)

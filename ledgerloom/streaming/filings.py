@@ -3,7 +3,6 @@
 Each function processes what has landed since its last run with the same folder, then returns.
 """
 
-import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,23 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from ledgerloom.jobs.filing_merge import store_filings
-from ledgerloom.jobs.ingest import as_load, parsed_filings
+from ledgerloom.jobs.quarantine import load_daily_volumes
 from ledgerloom.operators import search
 from ledgerloom.operators.filings import keyed_filings
 from ledgerloom.operators.frames import conformed
 from ledgerloom.operators.key_filter import absent_from
 from ledgerloom.schemas import FILINGS, LONG, STORED_FILINGS, TEXT, amount_columns, struct_of
-from ledgerloom.sources.archives import parse_documents
-from ledgerloom.sources.catalogue import is_daily_volume, with_origin
-from ledgerloom.sources.volumes import landed_volumes, stream_landed_volumes, with_readable
+from ledgerloom.sources.volumes import landed_volumes, stream_landed_volumes
 from ledgerloom.storage.batch_table import BatchTable
 from ledgerloom.storage.scratch import materialize, staged
 from ledgerloom.storage.warehouse import Warehouse
 from ledgerloom.streaming.runner import catch_up
 
-log = logging.getLogger(__name__)
-
 ALERTS = struct_of(
     request_id=LONG, arrival_seq=LONG, company_key=TEXT, entity_current_legal_name=TEXT, filing_date=DateType()
 )
@@ -36,37 +30,27 @@ ALERTS = struct_of(
 def ingest_daily_archives(
     volumes: DataFrame, concept_map: DataFrame, warehouse: Warehouse, check_map: bool = True
 ) -> None:
-    """Merge every daily archive into the warehouse, rewriting only the half-years that a batch reaches.
+    """Merge every daily archive into the warehouse, rewriting only the half-years that a batch changes.
 
-    Of two daily archives' versions of a filing the later wins, whichever landed first. Volumes that do
-    not open are added to `unreadable_volumes`. A batch that the map does not fit stops the stream and comes
-    again on the next run; without `check_map` its filings are rejected instead.
+    Each batch is a run of `load_daily_volumes`. So of two versions of a filing that of the later archive wins,
+    whichever landed first, and a batch that comes again changes nothing. No volume stops the stream: one that does
+    not open goes to `unreadable_volumes`, and with `check_map` one that the map does not fit to the `quarantine`.
     """
 
     def save(batch, _batch_id):
-        with staged(with_readable(batch).where(~F.col("readable")), "unreadable") as unreadable:
-            if count := unreadable.count():
-                warehouse.unreadable_volumes.add(unreadable)
-                log.warning("%d unreadable volumes, listed in %s", count, warehouse.unreadable_volumes.path)
-        _store_daily_volumes(batch, concept_map, warehouse, check_map)
+        load_daily_volumes(warehouse, batch, concept_map, check_map)
 
-    catch_up(volumes.where(is_daily_volume()), save, f"{warehouse.root}/checkpoints/daily_archives")
+    catch_up(volumes, save, f"{warehouse.root}/checkpoints/daily_archives")
 
 
 def ingest_landing_folder(folder: str, concept_map: DataFrame, warehouse: Warehouse, check_map: bool = True) -> None:
-    """Run `ingest_daily_archives` on a folder, and load the unreadable volumes that were fetched again.
+    """Run `ingest_daily_archives` on a folder, and then see to the volumes that a file stream passes over.
 
-    A file stream never looks at a path twice, and passes over empty files without a word.
+    It never looks at a path twice, nor at an empty file. So that last run replays what a mended map can now load,
+    loads broken downloads that were fetched again, and reports the empty ones.
     """
-    landed = landed_volumes(warehouse.spark, folder).where(is_daily_volume())
-    if not (empty := landed.where(F.col("zip_length") == 0)).isEmpty():
-        warehouse.unreadable_volumes.add(empty)
-    failed = warehouse.unreadable_volumes.read().subtract(warehouse.recovered_volumes.read())
-    with staged(with_readable(landed.join(failed, "zip_url")).where("readable"), "fetched-again") as mended:
-        if not mended.isEmpty():
-            _store_daily_volumes(landed.join(mended, "zip_url", "left_semi"), concept_map, warehouse, check_map)
-            warehouse.recovered_volumes.add(mended)
     ingest_daily_archives(stream_landed_volumes(warehouse.spark, folder), concept_map, warehouse, check_map)
+    load_daily_volumes(warehouse, landed_volumes(warehouse.spark, folder), concept_map, check_map)
 
 
 def queue_new_numbers(incoming: DataFrame, seen_ids: DataFrame, folder: str) -> DataFrame:
@@ -145,9 +129,3 @@ def raise_search_alerts(incoming: DataFrame, register: DataFrame, requests: Data
 def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each batch's distinct values. A streaming `dropDuplicates` alone would send all of a hot one to one task."""
     return (pa.record_batch([batch[0].unique()], batch.schema.names) for batch in batches)
-
-
-def _store_daily_volumes(volumes: DataFrame, concept_map: DataFrame, warehouse: Warehouse, check_map: bool) -> None:
-    documents = as_load(with_origin(parse_documents(volumes)), "daily", F.col("run_code"))
-    with parsed_filings(documents, concept_map, check_map) as parsed:
-        store_filings(warehouse, parsed, in_any_order=True)

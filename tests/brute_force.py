@@ -183,10 +183,10 @@ def ingest(stored, archives, concept_map, fallback=None):
     """The rows of the half-years that loading `archives` changes; `loaded` gives their order."""
     new = []
     for run_code, zip_url, content in sorted(archives, key=lambda archive: archive[:2]):
-        for row in (filing(document, concept_map) for _, document in documents(content)):
+        for doc_no, row in enumerate((filing(document, concept_map) for _, document in documents(content)), 1):
             key_date = row["balance_sheet_date"] or row["period_end"]
             year, half = half_year(key_date or fallback or date.fromisoformat(run_code))
-            place = {"store_year": year, "store_half": half, "run_code": run_code, "zip_url": zip_url}
+            place = {"store_year": year, "store_half": half, "run_code": run_code, "zip_url": zip_url, "doc_no": doc_no}
             if row["registered_number"]:
                 new.append({**row, **place, "key_date": key_date, "origin": "incoming", "loaded": (1, len(new))})
     touched = {(row["store_year"], row["store_half"]) for row in new}

@@ -9,9 +9,11 @@ from operator import itemgetter
 import pytest
 
 from ledgerloom.analytics.history import SNAPSHOT_COMPARED
+from ledgerloom.jobs.quarantine import trace_map_change
 from ledgerloom.plans import archives, extraction, loading, register, streams
+from ledgerloom.sources.tables import Tables
 from tests import brute_force as slow
-from tests.support import assert_same_rows, read_rows, run_sql
+from tests.support import assert_same_rows, read_rows, run_sql, table
 
 MONTHS_OF_2024 = [f"2024-{month:02d}" for month in range(1, 13)]
 
@@ -228,6 +230,73 @@ def test_catch_up_store(spark, data_dir):
     assert result.select("filing_seq").dropna().distinct().count() == len(winners)
 
 
+def test_store_change_log(spark, data_dir):
+    volumes, concept_map = read_rows(data_dir, "account_archives"), read_rows(data_dir, "concept_map")
+    routes = {row["arrival_seq"]: row for row in run_sql(data_dir, "route_filings")}
+    feed = [
+        {**row, **routes[row["arrival_seq"]], "filing_seq": row["arrival_seq"]}
+        for row in read_rows(data_dir, "incoming_filings")
+        if (row["registered_number"] or "").strip()
+    ]
+    key = itemgetter("store_year", "store_half", "registered_number", "key_date")
+
+    def winners(**loads):
+        """The store that one catch-up makes of everything, worked out afresh."""
+        loads = {"stored": slow.as_stored(read_rows(data_dir, "filings")), **loads}
+        in_order = ((load, row) for load, own in loads.items() for row in sorted(own, key=itemgetter("loaded")))
+        return {key(row): {**row, "loaded_by": load} for load, row in in_order}
+
+    def identity(row):
+        return [row.get(name) for name in ("loaded_by", "filing_seq", "zip_url", "doc_no")]
+
+    before, monthly, expected = winners(), set(), []
+    for run_no, moment in enumerate(loading.RUN_TIMES, 1):
+        landed = {row["zip_url"]: row for row in volumes if not moment or row["landed_at"] < moment}
+        monthly.update(slow.archives_for(landed.values(), "monthly", MONTHS_OF_2024))
+        daily = [(day, url, data) for day, url, data in daily_archives(data_dir) if day <= str(slow.TODAY)]
+        after = winners(
+            monthly=slow.ingest([], monthly, concept_map, date(2024, 1, 15)),
+            feed=slow.as_stored(row for row in feed if not moment or row["received_at"] < moment),
+            daily=slow.ingest([], [archive for archive in daily if archive[1] in landed], concept_map),
+        )
+        for row in after.values():
+            if identity(row) != identity(old := before.get(key(row), {})):
+                previous = {f"previous_{name}": value for name, value in old.items()}
+                expected.append({**row, **previous, "run_no": run_no, "change_kind": "replaced" if old else "added"})
+        before = after
+    assert {1, 2} <= {row["run_no"] for row in expected} <= {1, 2, 3}
+    check(loading.store_change_log(spark, data_dir), expected)
+
+
+def slow_outcomes(data_dir, concept_map):
+    """By URL and number, each daily document's outcome and stored row if all are loaded under one map."""
+    numbers = {row["concept"] for row in concept_map if row["field_name"] == "company_id"}
+    outcomes, loaded = {}, []
+    for day, url, content in daily_archives(data_dir):
+        documents = [document for _, document in slow.documents(content)]
+        concepts = {concept for document in documents for _, concept, _ in slow.facts(document)}
+        is_held = concepts and not concepts & numbers
+        loaded += [] if is_held else [(day, url, content)]
+        for doc_no, document in enumerate(documents, 1):
+            has_number = slow.filing(document, concept_map)["registered_number"]
+            outcomes[url, doc_no] = "held" if is_held else "superseded" if has_number else "rejected", {}
+    return outcomes | {(row["zip_url"], row["doc_no"]): ("stored", row) for row in slow.ingest([], loaded, concept_map)}
+
+
+def test_a_replay_ends_like_a_load_under_the_mended_map(spark, data_dir, warehouse):
+    full = read_rows(data_dir, "concept_map")
+    stale = [row for row in full if row["field_name"] != "company_id" or row["concept_rank"] == 1]
+    first = slow_outcomes(data_dir, stale)
+    expected = [
+        {**row, "zip_url": url, "doc_no": doc_no, "first_outcome": first[url, doc_no][0], "final_outcome": outcome}
+        for (url, doc_no), (outcome, row) in slow_outcomes(data_dir, full).items()
+    ]
+    maps = (table(spark, "concept_map", rows) for rows in (stale, full))
+    traced = trace_map_change(warehouse, Tables(spark, data_dir).read("account_archives"), *maps)
+    stored = (f"filing.{name}" for name in ("store_year", "store_half", "registered_number", "current_assets"))
+    check(traced.select("zip_url", "doc_no", "first_outcome", "final_outcome", *stored), expected)
+
+
 def test_ingest_preflight(spark, data_dir):
     concept_map, expected = read_rows(data_dir, "concept_map"), []
     numbers = {row["concept"] for row in run_sql(data_dir, "_map") if row["field_name"] == "company_id"}

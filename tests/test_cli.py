@@ -74,6 +74,21 @@ def test_from_a_refused_map_to_a_store_that_has_caught_up(spark, tmp_path):
     assert [number for _, number in stored] == ["0", "00100001", "00100002"]
 
 
+def test_a_document_is_traced_from_the_quarantine_into_the_store(tmp_path):
+    inputs = {
+        "in/Accounts_Bulk_Data-2025-03-01.zip": accounts_zip(("00100001",)),
+        "held.json": b'{"company_id": ["other:Number"]}',
+        "stored.json": b'{"company_id": ["bus:Number"]}',
+    }
+    root = land(tmp_path, inputs)
+    places = ["--warehouse", f"{root}/warehouse", "--archives", f"{root}/in"]
+    for outcome in ("held", "stored"):
+        main(["replay", *places, "--concepts", f"{root}/{outcome}.json"])
+        main(["trace", *places, "--out", f"{root}/{outcome}"])
+        [row] = csv.DictReader(io.StringIO(text_under(tmp_path / outcome)))
+        assert (row["member_path"], row["outcome"]) == ("0.html", outcome)
+
+
 def test_a_missing_table_ends_with_a_message(tmp_path):
     with pytest.raises(SystemExit, match="no filings"):
         main(["search", "--warehouse", str(tmp_path), "--out", str(tmp_path / "found")])

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.quantiles import exact_median
-from ledgerloom.operators.ranking import neighbours_by_slices, top_k
+from ledgerloom.operators.ranking import neighbours_by_slices, top_k, with_total_before
 from ledgerloom.operators.skew import hot_keys, skew_join
 from tests.support import assert_same_rows, frame, values
 
@@ -57,6 +57,11 @@ def test_neighbours_across_slices_equal_those_of_one_window(rows):
     assert_same_rows(neighbours_by_slices(rows, ["key"], [F.desc("id")], F.col("id")), expected)
 
 
+def test_a_running_total_is_carried_across_slices(rows):
+    summed = with_total_before(rows, ["id"], "id", "before")
+    assert values(summed, "id", "before") == [(number, number * (number - 1) // 2) for number in range(6000)]
+
+
 def test_a_very_long_top_list_is_whole(rows):
     top = top_k(rows, ["key"], ["id"], 1500, "rank").where("key IS NULL")
     assert values(top, "rank", "id") == [(rank, 3 * rank - 1) for rank in range(1, 1501)]

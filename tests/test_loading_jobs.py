@@ -158,13 +158,15 @@ def test_a_merge_into_a_clean_half_year_shuffles_only_the_keys_of_its_batch(spar
     old = stored(spark, *((str(number % 50), "2024-03-31", 1.0, 2024) for number in range(60)))
     warehouse.filings.replace(old)
     merge("1")
-    with patch.object(HalfYearTable, "replace") as replace:
-        merge("2", "new")
-    ranked, unchanged = replace.call_args.args
-    assert (values(ranked, "registered_number"), unchanged.count()) == (["2", "new"], 49)
-    assert not wide_shuffles(unchanged, "debtors")
+    replace, seen = HalfYearTable.replace, []
+
+    def watched(store, ranked, unchanged, **options):
+        seen.extend([values(ranked, "registered_number"), unchanged.count(), wide_shuffles(unchanged, "debtors")])
+        replace(store, ranked, unchanged, **options)
 
-    merge("2", "new")
+    with patch.object(HalfYearTable, "replace", watched):
+        merge("2", "new")
+    assert seen == [["2", "new"], 49, 0]
     assert values(warehouse.filings.read(), "current_assets") == [1.0] * 48 + [5.0] * 3
     warehouse.filings.append(old, [HalfYear(2024, "H1")])
     merge("3")
@@ -185,8 +187,9 @@ def test_a_map_that_finds_no_company_number_stops_the_load(spark, warehouse, con
 
     with pytest.raises(RefusedBatchError, match="bus:Number"):
         ingest.ingest_day(warehouse, volumes, wrong_map, TODAY)
-    with pytest.raises(Exception, match="bus:Number"):
-        ingest_landing_folder(landing, wrong_map, warehouse)
+    assert not files_under(warehouse.root)
+    ingest_landing_folder(landing, wrong_map, warehouse)
+    assert values(warehouse.quarantine.read(), "proposed_concepts") == [["bus:Number"]]
     assert not warehouse.filings.exists() and not warehouse.rejects.is_saved()
     ingest_landing_folder(landing, concept_map, warehouse)
     assert values(warehouse.filings.read(), "registered_number") == ["01234567"]
@@ -209,12 +212,11 @@ def test_catching_up_ends_with_the_same_store_after_a_stop(spark, warehouse, con
     arguments = warehouse, volumes_of(spark, contents), concept_map, 2024, [5], waiting, TODAY
     with patch.object(HalfYearTable, "replace", side_effect=InterruptedError), pytest.raises(InterruptedError):
         ingest.catch_up_store(*arguments)
-    for _ in range(2):
+    new_loads = [("monthly", 3), ("feed", 2), ("daily 2019-01-05", 2), ("daily 2025-03-17", 1)]
+    for expected in (new_loads, []):
         report = ingest.catch_up_store(*arguments)
         assert values(warehouse.filings.read(), "filing_seq", "registered_number", "loaded_by") == [
             (0, "m", "monthly"), (3, "f", "feed"), (5, "d", "daily"), (7, "later", "daily")
         ]
-    assert [(load.name, *load.received.values()) for load in report.merged.loads] == [
-        ("monthly", 3), ("feed", 2), ("daily 2019-01-05", 2), ("daily 2025-03-17", 1)
-    ]
-    assert (report.unreadable_volumes, warehouse.rejects.read().count()) == (1, 3)
+        assert [(load.name, *load.received.values()) for load in report.merged.loads] == expected
+        assert (report.unreadable_volumes, warehouse.rejects.read().count()) == (1, 3)

@@ -144,6 +144,7 @@ def test_broken_downloads_are_recorded_and_loaded_once_fetched_again(warehouse,
     assert warehouse.unreadable_volumes.read().count() == 2
     land_and_run(accounts_zip(("01",)), accounts_zip(("02",)))
     assert values(warehouse.filings.read(), "registered_number") == ["01", "02", "03"]
+    assert warehouse.unreadable_volumes.read().isEmpty()
     before = files_under(warehouse.root)
     land_and_run()
     assert files_under(warehouse.root) == before
