@@ -6,7 +6,10 @@ containment and similarity can differ. For each partition, documents are sketche
 smallest possible item. An item and a document become a candidate when some block shares a MinHash value
 with the item, and candidates are verified against all shingles of the document.
 
-Documents are never shuffled. The benchmark is indexed in parts of bounded size, one scan for each.
+Many items of a benchmark may start with the same words. So an item is sketched without the shingles that it shares
+with many others, and a document that holds only such a stem is a candidate for none of them.
+
+Documents are not shuffled to be searched. The benchmark is indexed in parts of bounded size, one scan for each.
 """
 
 import math
@@ -16,10 +19,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import Ragged, changes, folded, multipliers, ranges, shingles, text_slices, word_hashes
+from ledgerloom.llm.frames import attach
 from ledgerloom.operators.frames import union_all
 from ledgerloom.storage.scratch import materialize
 
@@ -27,11 +32,17 @@ from ledgerloom.storage.scratch import materialize
 INDEX_TEXT_BYTES = 16 << 20
 MISS_PROBABILITY = 1e-6
 _MATCHES = "doc_id long, item_id long, shared_shingles long, item_shingles long"
+# A shingle of more items than this is left out of their sketches.
+_COMMON_IN_ITEMS = 16
+
+# The Unicode blocks of scripts without spaces: Thai and Lao, Myanmar, Khmer, kana and Han. Then their punctuation.
+_UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+_WIDE_PUNCTUATION = "[\u3000-\u303f\uff01-\uff0f\uff1a-\uff20]"
 
 
 @dataclass(frozen=True)
 class SizePartition:
-    """The MinHash values of the items with `block` to twice as many shingles, as sorted `keys`."""
+    """The MinHash values of the sets with `block` to twice as many shingles, as sorted `keys` with their `items`."""
 
     block: int
     permutations: np.ndarray
@@ -40,13 +51,14 @@ class SizePartition:
     may_match: np.ndarray
 
     @classmethod
-    def of(cls, sets: Ragged, items: np.ndarray, block: int, threshold: float) -> "SizePartition":
-        """A permutation hits if the item's least shingle is in the document and is also its block's least.
+    def of(cls, own: Ragged, items: np.ndarray, block: int, share: float) -> "SizePartition":
+        """A permutation hits if the set's least shingle is in the document and is also its block's least.
 
-        However the shared shingles are scattered, the chance of that is at least `threshold / 2`.
+        If a document holds `share` of the set, however scattered, the chance of that is at least `share / 2`.
+        For a set of one it is certain.
         """
-        permutations = multipliers(math.ceil(math.log(MISS_PROBABILITY) / math.log(1 - threshold / 2)))
-        own = sets.take(items)
+        count = 1 if block == 1 else math.ceil(math.log(MISS_PROBABILITY) / math.log(1 - share / 2))
+        permutations = multipliers(count)
         values = own.values.astype(np.uint32)
         minima = np.stack([np.minimum.reduceat(values * factor, own.offsets[:-1]) for factor in permutations])
         keys = (np.arange(len(permutations))[:, None] << 32 | minima).ravel()
@@ -78,34 +90,60 @@ class SizePartition:
 
 
 @dataclass(frozen=True)
-class ItemIndex:
-    """Part of a benchmark: its items' ids and shingle sets, and their size partitions."""
+class WidthGroup:
+    """The `items` whose shingles have `width` words, with their shingle sets and size partitions."""
 
-    item_ids: pa.Array
+    width: int
+    items: np.ndarray
     sets: Ragged
     partitions: tuple[SizePartition, ...]
-    width: int
+
+    @classmethod
+    def of(cls, words: Ragged, items: np.ndarray, width: int, threshold: float) -> "WidthGroup":
+        sets = shingles(words.take(items), width).distinct()
+        telling, owners, shares = _telling_sets(sets, threshold)
+        blocks, partitions = 1 << np.frexp(telling.counts)[1] - 1, []
+        for block in np.unique(blocks).tolist():
+            own = np.flatnonzero(blocks == block)
+            partitions.append(SizePartition.of(telling.take(own), owners[own], block, shares[own].min()))
+        return cls(width, items, sets, tuple(partitions))
+
+    def overlaps(self, words: Ragged) -> Iterator[np.ndarray]:
+        """Rows of four numbers for each candidate: a text, an item, the shingles that they share, and the item's."""
+        docs = shingles(words, self.width)
+        for partition in self.partitions:
+            for row, owners in partition.candidates(docs):
+                held, wanted = np.sort(docs[row]), self.sets.take(owners)
+                shared = wanted.totals(held.take(np.searchsorted(held, wanted.values), mode="clip") == wanted.values)
+                yield np.column_stack([np.full(len(owners), row), self.items[owners], shared, wanted.counts])
+
+
+@dataclass(frozen=True)
+class ItemIndex:
+    """Part of a benchmark. An item with fewer words than a shingle is one shingle of its own width."""
+
+    item_ids: pa.Array
+    groups: tuple[WidthGroup, ...]
     threshold: float
 
     @classmethod
     def of(cls, items: pa.Table, width: int, threshold: float) -> "ItemIndex":
-        sets = shingles(word_hashes(folded(items["text"])), width).distinct()
-        size_bits = np.frexp(sets.counts)[1]
-        partitions = tuple(
-            SizePartition.of(sets, np.flatnonzero(size_bits == bits), 1 << int(bits) - 1, threshold)
-            for bits in np.unique(size_bits[size_bits > 0])
+        words = _words(items["text"])
+        widths = np.minimum(words.counts, width)
+        groups = (
+            WidthGroup.of(words, np.flatnonzero(widths == own), own, threshold)
+            for own in np.unique(widths[widths > 0]).tolist()
         )
-        return cls(items["item_id"].combine_chunks(), sets, partitions, width, threshold)
+        return cls(items["item_id"].combine_chunks(), tuple(groups), threshold)
+
+    def overlaps(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The `WidthGroup.overlaps` of all groups."""
+        words = _words(texts)
+        return (rows for group in self.groups for rows in group.overlaps(words))
 
     def matches(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """Rows of three numbers: a text, an item that it contains, and how many shingles they share."""
-        docs = shingles(word_hashes(folded(texts)), self.width)
-        for partition in self.partitions:
-            for row, items in partition.candidates(docs):
-                held, wanted = np.sort(docs[row]), self.sets.take(items)
-                shared = wanted.totals(held.take(np.searchsorted(held, wanted.values), mode="clip") == wanted.values)
-                contained = shared / wanted.counts >= self.threshold
-                yield np.column_stack([np.full(len(items), row), items, shared])[contained]
+        """The `overlaps` that reach the threshold."""
+        return (rows[rows[:, 2] / rows[:, 3] >= self.threshold] for rows in self.overlaps(texts))
 
 
 def find_benchmark_items(
@@ -119,8 +157,9 @@ def find_benchmark_items(
 
     `benchmark` has `item_id` and `text`. The result has `doc_id`, `item_id`, `shared_shingles`,
     `item_shingles` and `containment`. A shingle is `width` words, in lower case and with ASCII punctuation
-    read as space. A true match is missed with a chance below `MISS_PROBABILITY`. A null text, or one shorter
-    than a shingle, matches nothing. Repeated items count once, each repeated document row gives its own
+    read as space; in scripts without spaces, such as Chinese, each character is a word. A shorter item matches where
+    all its words stand in a row. A true match is missed with a chance below `MISS_PROBABILITY`. A null text, or one
+    without words, matches nothing. Repeated items count once, each repeated document row gives its own
     matches, and null ids are reported as they are.
     Texts of any length count whole, other columns are left out, and an empty table gives no rows.
     """
@@ -138,11 +177,52 @@ def drop_contaminated(
     threshold: float = 0.8,
     width: int = 5,
     index_text_bytes: int = INDEX_TEXT_BYTES,
+    originals: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows of `docs`, unchanged, in which `find_benchmark_items` would find nothing, whatever their ids."""
-    for number, index in enumerate(_indexes(benchmark, threshold, width, index_text_bytes)):
-        docs = (materialize(docs, "uncontaminated") if number else docs).where(_is_clean(index))
-    return docs
+    """The rows of `docs`, unchanged, in which `find_benchmark_items` would find nothing, whatever their ids.
+
+    Where texts have been cut, what is left of an item may be too little to be found. `originals` can therefore give
+    the texts as they were; a row then also goes if one with its `doc_id` held an item.
+    """
+
+    def without(rows: DataFrame, keys: DataFrame, key: Column) -> DataFrame:
+        keys = materialize(keys.toDF("key").distinct(), "contaminated")
+        return attach(rows, keys, {"key": key}, keep=lambda row, found: found.isNull())
+
+    # A task holds one index at a time, so the rows that further ones find are noted, and all dropped together.
+    indexes = _indexes(benchmark, threshold, width, index_text_bytes)
+    clean, digest = docs.where(_is_clean(next(indexes))), F.sha2(F.to_json(F.struct("doc_id", "text")), 256)
+    if noted := [materialize(docs.where(~_is_clean(index)).select(digest.alias("key")), "hits") for index in indexes]:
+        clean = without(clean, union_all(noted), digest)
+    if originals is not None:
+        leaks = find_benchmark_items(originals, benchmark, threshold, width, index_text_bytes)
+        clean = without(clean, leaks.select("doc_id"), F.col("doc_id").cast("long"))
+    return clean
+
+
+def _words(texts: pa.Array) -> Ragged:
+    plain = folded(texts)
+    if plain.values.max(initial=0) >= "\u0e00".encode()[0]:
+        spaced = pc.replace_substring_regex(plain.to_arrow().view(pa.string()), _WIDE_PUNCTUATION, " ")
+        plain = Ragged.from_arrow(pc.replace_substring_regex(spaced, _UNSPACED, r" \0 "))
+    return word_hashes(plain)
+
+
+def _telling_sets(sets: Ragged, threshold: float) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """The sets to be sketched, the item of each, and the share of it that a document with that item must hold.
+
+    As a rule an item has one: its shingles that are not common. If a match could lack over half of those, it has
+    one more than a match may lack, each with one of its rarest shingles. A match then holds at least one whole.
+    """
+    _, distinct, holders = np.unique(sets.values, return_inverse=True, return_counts=True)
+    rarest_first = sets.values[np.lexsort((holders[distinct], sets.rows))]
+    rare = sets.totals(holders[distinct] <= _COMMON_IN_ITEMS)
+    may_lack = np.minimum(((1 - threshold) * sets.counts + 1e-6).astype(np.int64), sets.counts - 1)
+    is_one_set = (rare == sets.counts) | (rare >= np.maximum(2 * may_lack, 1))
+    used = np.where(is_one_set, rare, may_lack + 1)
+    owners = np.repeat(np.arange(len(sets)), np.where(is_one_set, 1, used))
+    telling = Ragged.from_counts(rarest_first[ranges(sets.offsets[:-1], used)], np.where(is_one_set, used, 1)[owners])
+    return telling, owners, np.where(is_one_set, 1 - may_lack / used, 1)[owners]
 
 
 def _is_clean(index: ItemIndex) -> Column:
@@ -181,12 +261,12 @@ def _bounded_parts(items: DataFrame, limit: int, depth: int = 0) -> Iterator[Dat
 def _search(batches: Iterator[pa.RecordBatch], index: ItemIndex) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         if found := list(index.matches(batch["text"])):
-            rows, items, shared = np.concatenate(found).T
+            rows, items, shared, sizes = np.concatenate(found).T
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(rows),
                     "item_id": index.item_ids.take(items),
                     "shared_shingles": shared,
-                    "item_shingles": index.sets.counts[items],
+                    "item_shingles": sizes,
                 }
             )

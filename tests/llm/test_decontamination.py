@@ -2,22 +2,25 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 
-from ledgerloom.llm.decontamination import drop_contaminated, find_benchmark_items
+from ledgerloom.llm.decontamination import ItemIndex, drop_contaminated, find_benchmark_items
 from tests.llm.corpora import Prose, documents, odd_rows, shingle_set, with_clashing_columns
 from tests.support import assert_same_rows, frame, values
 
 
 def brute_force(rows, items, threshold=0.8):
-    def shingles(text):
-        return shingle_set(re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").lower()))
+    def words(text):
+        spaced = re.sub("[\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]", r" \g<0> ", re.sub("[。，？]", " ", text or ""))
+        return re.findall(r"[a-z0-9\x80-\U0010ffff]+", spaced.lower())
 
-    wanted = [(item_id, shingles(text)) for item_id, text in set(items) if shingles(text)]
+    worded = [(item_id, words(text)) for item_id, text in set(items) if words(text)]
+    wanted = [(item_id, min(len(own), 5), shingle_set(own, min(len(own), 5))) for item_id, own in worded]
     for doc_id, text in rows:
-        held = shingles(text)
-        for item_id, own in wanted:
-            if (share := len(own & held) / len(own)) >= threshold:
+        held = {width: shingle_set(words(text), width) for width in {width for _, width, _ in wanted}}
+        for item_id, width, own in wanted:
+            if (share := len(own & held[width]) / len(own)) >= threshold:
                 yield {"doc_id": doc_id, "item_id": item_id, "containment": share}
 
 
@@ -52,3 +55,45 @@ def test_only_the_rows_that_hold_an_item_are_dropped(spark):
     assert values(kept, "doc_id", "text") == [(None, "clean too"), (1, "clean"), (2, None)]
     assert drop_contaminated(docs, benchmark(spark, [])).count() == len(rows)
     assert drop_contaminated(documents(spark, []), benchmark(spark, [(0, item)])).isEmpty()
+
+
+def test_short_items_and_those_without_spaces_are_found(spark):
+    texts = ["Who painted Guernica first", "Guernica", "painted it", "谁最先画了格尔尼卡这幅画？", "画家", "ใครเป็นคนวาดภาพนี้"]
+    rows = [*enumerate(texts), (6, "So: who painted GUERNICA first?"), (7, "Who first painted Guernicas")]
+    rows += [(8, "他问，谁最先画了格尔尼卡，这幅画。ok"), (9, "谁最先画了别的"), (10, f"ฉันถามว่า{texts[5]}ครับ")]
+    found = find_benchmark_items(documents(spark, rows), benchmark(spark, enumerate(texts)))
+    in_other_texts = [(0, 1), (6, 0), (6, 1), (8, 3), (10, 5)]
+    assert values(found, "doc_id", "item_id") == sorted([*((n, n) for n in range(6)), *in_other_texts])
+    assert_same_rows(found.select("doc_id", "item_id", "containment"), brute_force(rows, list(enumerate(texts))))
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
+def test_items_with_a_common_stem_are_found_as_by_brute_force(threshold):
+    prose = Prose(7)
+    stems = [prose.words(8), prose.words(30)]
+    passages = [prose.choice(stems) + prose.words(prose.choice([0, 1, 2, 5, 9, 40])) for _ in range(300)]
+    items = [(number, " ".join(tokens)) for number, tokens in enumerate(passages)]
+    texts = [" ".join(prose.words(50) + prose.edited(tokens, prose.randrange(3))) for tokens in passages + stems]
+    index = ItemIndex.of(pa.table(list(map(list, zip(*items))), ["item_id", "text"]), 5, threshold)
+    found = [(row, item) for rows in index.matches(pa.array(texts)) for row, item, _, _ in rows.tolist()]
+    expected = [(row["doc_id"], row["item_id"]) for row in brute_force(enumerate(texts), items, threshold)]
+    assert sorted(found) == sorted(expected)
+
+
+@pytest.mark.parametrize(("stem_words", "own_words"), [(8, 12), (18, 6)])
+def test_a_stem_alone_makes_candidates_only_by_chance(stem_words, own_words):
+    stem = Prose(8).text(stem_words)
+    items = [" ".join([stem, *(f"w{number}x{place}" for place in range(own_words))]) for number in range(50_000)]
+    index = ItemIndex.of(pa.table({"item_id": range(len(items)), "text": items}), 5, 0.8)
+    texts = [f"{Prose(number).text(200)} {stem} and so on" for number in range(100)]
+    assert sum(map(len, index.overlaps(pa.array(texts)))) < len(texts) / 5
+    assert [match[1] for rows in index.matches(pa.array([*texts, items[7]])) for match in rows] == [7]
+
+
+def test_a_benchmark_in_parts_and_cut_texts_drop_the_same_rows(spark):
+    items = [(number, Prose(number).text(20)) for number in range(3)]
+    rows = [*items, (None, items[1][1]), (None, "clean"), (1, "clean too"), (7, items[0][1][:40]), (8, None)]
+    docs, originals = with_clashing_columns(documents(spark, rows)), documents(spark, [(7, items[0][1]), rows[3]])
+    kept = drop_contaminated(docs, benchmark(spark, items), index_text_bytes=200, originals=originals)
+    assert kept.columns == docs.columns
+    assert values(kept, "doc_id", "text") == [(None, "clean"), (1, "clean too"), (8, None)]
