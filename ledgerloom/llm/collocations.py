@@ -194,7 +194,8 @@ class CollocationMiner:
         # Of the phrases around a shorter one, the commonest has just one word more.
         words = F.size("path") - 1
         inside = F.explode(F.array(_words(1, words - 1), _words(2, words - 1)))
-        around = phrases.where(words > 2).select(inside.alias("path"), "a").groupBy("path").agg(F.max("a").alias("most"))
+        around = phrases.where(words > 2).select(inside.alias("path"), "a")
+        around = around.groupBy("path").agg(F.max("a").alias("most"))
         absorbed = F.col("most").cast("decimal(20)") * 100 >= F.col("a").cast("decimal(20)") * self.absorbed_percent
         return phrases.join(around, "path", "left").where(F.col("most").isNull() | ~absorbed).drop("most")
 

@@ -72,11 +72,18 @@ class JaccardJoin:
         classified = self._classified(docs, count_links=True)
         return classified.select("doc_id", class_id, F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
-    def keep_one_per_class(self, docs: DataFrame) -> DataFrame:
-        """The rows of `docs`, unchanged, that come first in their class. Rows equal in id and text go together."""
+    def keep_one_per_class(self, docs: DataFrame, originals: DataFrame | None = None) -> DataFrame:
+        """The rows of `docs`, unchanged, that come first in their class. Rows equal in id and text go together.
+
+        A near copy no longer looks like one once its repeated parts have been cut out. `originals` can therefore
+        give the texts as they were; of each of their classes, only the least `doc_id` that `docs` has then stays.
+        """
         classified = self._classified(docs, count_links=False)
-        losers = classified.where(F.struct(*DOC_KEY) != F.col("class_first")).select(*DOC_KEY).distinct()
-        losers = hashed(materialize(losers, "near-copies"))
+        losers = classified.where(F.struct(*DOC_KEY) != F.col("class_first"))
+        if originals is not None:
+            later_ids = _later_in_class(self._classified(originals, count_links=False), classified)
+            losers = losers.unionByName(classified.join(hashed(later_ids), "doc_id", "left_semi"))
+        losers = hashed(materialize(losers.select(*DOC_KEY).distinct(), "near-copies"))
         return attach(docs, losers, doc_key(), keep=lambda row, found: found.isNull())
 
     @cached_property
@@ -270,6 +277,14 @@ def posteriors(seen: int, threshold: float) -> list[float]:
     return list(accumulate(terms))
 
 
+def _later_in_class(classified: DataFrame, present: DataFrame) -> DataFrame:
+    """The `doc_id` values of `present` that share a class of `classified` with a smaller one of them."""
+    linked = classified.where(F.col("class_first").isNotNull())
+    members = linked.join(hashed(present.select("doc_id").distinct()), "doc_id", "left_semi")
+    with with_group_summary(members, ["class_first"], {"least": F.min("doc_id")}) as grouped:
+        return materialize(grouped.where(F.col("doc_id") > F.col("least")).select("doc_id").distinct(), "later-ids")
+
+
 def _distinct_sets(signed: DataFrame) -> DataFrame:
     return (
         signed.where(F.col("size") > 0)

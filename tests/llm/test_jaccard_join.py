@@ -116,3 +116,10 @@ def test_the_first_document_of_each_class_stays(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert JaccardJoin().classes(documents(spark, [])).isEmpty()
+
+
+def test_cut_copies_are_known_by_their_originals_and_the_first_that_is_left_stays(spark):
+    text, other = Prose(21).text(100), Prose(22).text(100)
+    originals = documents(spark, [(1, text), (2, f"{text} a"), (3, f"{text} b"), (None, text), (4, other), (5, "x")])
+    cut = documents(spark, [(2, "a"), (3, "b"), (3, "b"), (None, "c"), (4, other), (5, other), (6, "new")])
+    assert values(JaccardJoin().keep_one_per_class(cut, originals), "doc_id") == [None, 2, 4, 6]

@@ -8,6 +8,8 @@ from tests.llm.corpora import Prose, documents, odd_rows, with_clashing_columns
 from tests.support import frame, values
 
 JUNK, SHARED_LINES, NEAR_COPY, LEAK = range(200, 240), 300, 301, 302
+TWO_LINE_LEAKS = 303, 304
+OWN_WORDS = Prose(14).text(90)
 
 
 @pytest.fixture(scope="module")
@@ -15,19 +17,21 @@ def tables(spark, tmp_path_factory):
     prose, folder = Prose(13), tmp_path_factory.mktemp("corpus")
     texts = {number: "\n".join(prose.text(30) for _ in range(1 + number % 5)) for number in range(200)}
     texts |= {number: "### ".join(prose.words(60)) for number in JUNK}
-    item = prose.text(25)
-    texts |= {SHARED_LINES: f"{texts[4]}\nown words", NEAR_COPY: f"{texts[1]} more", LEAK: f"{prose.text(80)} {item}"}
+    items = [prose.text(25), f"{prose.text(15)}\n{prose.text(20)}"]
+    texts |= {SHARED_LINES: f"{texts[4]}\n{OWN_WORDS}", NEAR_COPY: f"{texts[1]} more"}
+    texts |= {LEAK: f"{prose.text(80)} {items[0]}"}
+    texts |= {number: f"{prose.text(40)}\n{items[1]} {prose.text(40)}" for number in TWO_LINE_LEAKS}
     labels = [(number, int(number not in JUNK), 0) for number in range(0, 240, 2)]
     documents(spark, list(texts.items())).write.parquet(f"{folder}/documents.parquet")
     frame(spark, "doc_id long, quality int, toxic int", labels).write.parquet(f"{folder}/labels.parquet")
-    frame(spark, "item_id long, text string", [(0, item)]).write.parquet(f"{folder}/benchmark.parquet")
+    frame(spark, "item_id long, text string", enumerate(items)).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, tables):
     mix = corpus_pipeline.run(spark, tables)
     assert values(mix, "doc_id") == [*range(200), SHARED_LINES]
-    assert values(mix.where(f"doc_id = {SHARED_LINES}"), "text", "n_chars") == [("own words", 9)]
+    assert values(mix.where(f"doc_id = {SHARED_LINES}"), "text", "n_chars") == [(OWN_WORDS, len(OWN_WORDS))]
 
 
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
