@@ -2,6 +2,11 @@
 
 A stage takes the session, the documents that its predecessor kept and the folder of tables. All but the
 last return the columns that they were given, extra ones included, and an empty table stays empty.
+Every stage reads texts of any length whole.
+
+Line dedup takes out of a near copy just what it shares with its original, and likewise the lines of a benchmark item
+that two documents hold. So the two stages after it judge each of their documents twice: by its text as it is now,
+and by the text that the table `documents` has under its id.
 
     spark-submit corpus_pipeline.py TABLES NEW_FOLDER
 """
@@ -38,16 +43,20 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of near copies, in all its repeated rows.
+    """Keep the smallest id of each class of near copies, now or before line dedup, in all its repeated rows.
 
     Texts without words and rows with a null id are copies of nothing, and stay.
     """
-    return JaccardJoin().keep_one_per_class(docs)
+    return JaccardJoin().keep_one_per_class(docs, originals=read_table(spark, sf_dir, "documents"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row, whatever its id, that holds an item of `benchmark`. Null and empty texts stay."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop every row, whatever its id, that holds an item of `benchmark` or held one before line dedup.
+
+    Null and empty texts hold none.
+    """
+    benchmark, originals = (read_table(spark, sf_dir, name) for name in ("benchmark", "documents"))
+    return drop_contaminated(docs, benchmark, originals=originals)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
