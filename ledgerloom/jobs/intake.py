@@ -97,10 +97,11 @@ def as_archive_load(run: Run, filings: DataFrame, fallback: Column) -> DataFrame
 
 
 def record_volumes(run: Run, worklist: DataFrame, held: DataFrame | None = None) -> None:
-    """Record the volumes of a work list as applied for their `periods`, or else as `held` in quarantine."""
-    quarantine = run.warehouse.quarantine
+    """Record the volumes of a work list as applied for their `periods`, each once, or else as `held` in quarantine."""
+    record, quarantine = run.warehouse.applied_volumes, run.warehouse.quarantine
     applied = worklist if held is None else worklist.join(held, "zip_url", "left_anti")
-    run.record(run.warehouse.applied_volumes, applied.select("zip_url", F.explode("periods").alias("period_code")))
+    applied = applied.select("zip_url", F.explode("periods").alias("period_code"))
+    run.record(record, absent_from(applied, record.read(), applied.columns) if record.is_saved() else applied)
     if held is not None or quarantine.is_saved():
         still_held = empty_frame(quarantine.spark, quarantine.schema) if held is None else held
         quarantine.revise(still_held, worklist.select("zip_url"), run.commit)

@@ -18,7 +18,8 @@ class StorageError(Exception):
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as Hadoop's own type."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Spelled with dots, every part of the class's name would be a call of its own to the JVM.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

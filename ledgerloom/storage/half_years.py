@@ -21,6 +21,8 @@ from ledgerloom.storage.commits import Commit, Commits
 
 _FOLDER_GLOB = "store_year=*/store_half=*"
 _FOLDER = re.compile(r"/store_year=(-?[0-9]+)/store_half=([^/]+)$")
+# Tells readers that staged folders replace their half-years, rather than add files to them.
+_WHOLE_FOLDERS = "_whole"
 # The filter rules out row groups whose range of keys is wide, and is only as large as their keys need.
 _BLOOM_FILTER = {f"parquet.bloom.filter.enabled#{LOOKUP_KEY}": True, "parquet.bloom.filter.adaptive.enabled": True}
 
@@ -46,8 +48,9 @@ class HalfYearTable:
     def saved_half_years(self) -> dict[HalfYear, str]:
         """The half-years that have a folder, each with its path. A sealed commit counts, even if unfinished."""
         # In this order, a folder that is moved into place meanwhile cannot be missed in both places.
-        sealed = self._folders_under(self._commits.sealed_part(self.path))
-        return self._folders_under(self.path) | {half: path for half, path in sealed.items() if self._is_whole(path)}
+        staging = self._commits.sealed_part(self.path)
+        sealed = self._folders_under(staging) if files.exists(self.spark, f"{staging}/{_WHOLE_FOLDERS}") else {}
+        return self._folders_under(self.path) | sealed
 
     def exists(self) -> bool:
         """Whether there is anything to read."""
@@ -102,10 +105,9 @@ class HalfYearTable:
         def write(staging: str) -> list[str]:
             self._write(rows, unchanged, staging)
             folders = files.glob(self.spark, f"{staging}/{_FOLDER_GLOB}")
-            for folder in folders:
-                files.touch(self.spark, f"{folder}/_whole")
-                if merged:
-                    files.touch(self.spark, self._merge_mark(folder))
+            for folder in folders if merged else ():
+                files.touch(self.spark, self._merge_mark(folder))
+            files.touch(self.spark, f"{staging}/{_WHOLE_FOLDERS}")
             return folders
 
         with nullcontext(commit) if commit else self._commits.begin() as joint:
@@ -128,10 +130,6 @@ class HalfYearTable:
     def _commits(self) -> Commits:
         return Commits(self.spark, self.root or self.path)
 
-    def _is_whole(self, folder: str) -> bool:
-        """Whether a staged folder replaces its half-year, rather than adds files to it."""
-        return files.exists(self.spark, f"{folder}/_whole") or not files.exists(self.spark, folder)
-
     def _merge_mark(self, folder: str) -> str:
         """Replacing a folder takes its mark away, and adding to it changes the size in the mark's name."""
         return f"{folder}/_merged-{files.total_bytes(self.spark, folder)}"

@@ -2,7 +2,6 @@
 
 import contextlib
 import io
-import itertools
 import math
 import re
 import zipfile
@@ -117,11 +116,12 @@ def wide_shuffles(rows, column):
 
 def stopping_at_move(step):
     """Make the job stop in place of its `step`th move of a file or folder, counted from 0."""
-    move, steps = files.move, itertools.count()
+    move, made = files.move, []
 
     def move_or_stop(*arguments):
-        if next(steps) == step:
+        if len(made) == step:
             raise InterruptedError
+        made.append(arguments[1:])
         move(*arguments)
 
     return patch.object(files, "move", move_or_stop)

@@ -190,7 +190,8 @@ def test_a_map_that_finds_no_company_number_stops_the_load(spark, warehouse, con
     assert not files_under(warehouse.root)
     ingest_landing_folder(landing, wrong_map, warehouse)
     assert values(warehouse.quarantine.read(), "proposed_concepts") == [["bus:Number"]]
-    assert not warehouse.filings.exists() and not warehouse.rejects.is_saved()
+    assert not warehouse.filings.exists()
+    assert values(warehouse.rejects.read(), "tagged") == [False], "only the volume without facts is not held"
     ingest_landing_folder(landing, concept_map, warehouse)
     assert values(warehouse.filings.read(), "registered_number") == ["01234567"]
     with pytest.raises(ValueError, match="company_id"):
