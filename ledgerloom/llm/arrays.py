@@ -1,6 +1,6 @@
 """Turning Arrow batches of texts into NumPy arrays of word and shingle hashes, inside a task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from hashlib import blake2b
 from itertools import pairwise
@@ -43,6 +43,11 @@ class Ragged:
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
+    @classmethod
+    def joined(cls, parts: Sequence["Ragged"]) -> "Ragged":
+        """The rows of all `parts` in turn."""
+        return cls.from_counts(*(np.concatenate(own) for own in zip(*((part.values, part.counts) for part in parts))))
+
     def to_arrow(self) -> pa.Array:
         """One binary cell per row."""
         buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values.tobytes())]
@@ -68,6 +73,11 @@ class Ragged:
         counts = self.offsets[rows + 1] - self.offsets[rows]
         return Ragged.from_counts(self.values[ranges(self.offsets[rows], counts)], counts)
 
+    def expanded(self, table: "Ragged") -> "Ragged":
+        """Each value replaced by the row of `table` with that number."""
+        found = table.take(self.values)
+        return Ragged(found.values, found.offsets[self.offsets])
+
     def totals(self, amounts: np.ndarray, dtype: type = np.int64) -> np.ndarray:
         """Per row, the sum of `amounts`, which has one entry per value."""
         sums, filled = np.zeros(len(self), dtype), self.counts > 0
@@ -111,6 +121,12 @@ def chunks(count: int, size: int) -> Iterator[slice]:
     return (slice(start, min(start + size, count)) for start in range(0, count, size))
 
 
+def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive rows whose `sizes` add up to about `limit`. No row is cut."""
+    starts = np.flatnonzero(changes(np.cumsum(sizes, dtype=np.int64) // limit))
+    return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(sizes)]))
+
+
 def multipliers(count: int) -> np.ndarray:
     """Fixed odd numbers; multiplying 32-bit hashes by one of them is one MinHash permutation."""
     return mix(np.arange(1, count + 1, dtype=np.uint64) * ODD).astype(np.uint32) | np.uint32(1)

@@ -4,20 +4,20 @@ Merges are never replayed. Two tokens are *compatible* if encoding their joined
 the encoding of a word is the only way to spell it in which all neighbours are compatible (van Antwerpen and
 Neubeck, 2024). So the encoder takes the longest token that an Aho-Corasick automaton finds at each position,
 tries shorter ones while the last two do not fit, and steps back when none does. A position that has led
-nowhere is not entered again, which makes the time linear however long a word is.
+nowhere is not entered again, which makes the time linear however long a word is. The distinct words of a
+batch take these steps together, as arrays.
 
 Decoding copies each id's bytes out of one buffer, by a table of offsets. Neither direction shuffles.
 """
 
 import json
 import os
-import re
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -27,20 +27,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerloom.llm.arrays import Ragged, changes
+from ledgerloom.llm.arrays import Ragged, ranges, slices_by_size
+from ledgerloom.llm.word_splitter import BYTE_OF_LETTER, WordSplitter
 
-# The 256 bytes, and each of them again as the last of a word.
+# The 256 bytes, and each of them again as the last of a word. The next number stands between words.
 _SYMBOLS = 512
-# What a task remembers: so many pieces of text of up to so many bytes, and as many verdicts on pairs.
-_REMEMBERED, _REMEMBERED_BYTES = 1 << 18, 64
-_IDS_AT_ONCE = 1 << 17
-_BEFORE_SPACE = re.compile(rb"(?= )(?<=[!-~])")
-_TRIAL_TEXT = "It's  a test, isn't it ?\n 12 345 é \t. ."
-
-# Byte-level vocabularies write the visible Latin-1 bytes as themselves and the others as U+0100 onwards.
-_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF = dict(enumerate(sorted(set(range(256)).difference(_VISIBLE)), 0x100))
-_LETTER_OF = {byte: letter for letter, byte in _BYTE_OF.items()}
+# In place of a token: none is left to try, or the word is at its end.
+_NONE, _DONE = -1, -2
+# What a task works on at a time. Among more text, more words repeat.
+_TEXT_BYTES_AT_ONCE, _WORD_BYTES_AT_ONCE, _IDS_AT_ONCE = 8 << 20, 1 << 18, 1 << 17
+# For fewer words than this, a step on arrays is slower than one for each.
+_WORDS_IN_STEP = 48
+_REMEMBERED_PAIRS = 1 << 16
+_LETTER_OF = {byte: letter for letter, byte in BYTE_OF_LETTER.items()}
 
 
 class MergeTable:
@@ -83,56 +82,122 @@ class MergeTable:
         return False
 
 
+class PairTable:
+    """`MergeTable.compatible` for arrays of pairs."""
+
+    def __init__(self, table: MergeTable):
+        self._never = len(table.parts)
+        self._first, self._second = np.array([parts or (0, 0) for parts in table.parts]).T
+        keys = np.append((self._first * self._never + self._second)[_SYMBOLS:], self._never**2)
+        self._keys, self._merged = np.sort(keys), np.argsort(keys) + _SYMBOLS
+
+    def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each token of `left` may be followed by that of `right`."""
+        fits, pending, due = np.zeros(len(left), bool), np.arange(len(left)), self._never
+        while len(pending):
+            keys = left * np.int64(self._never) + right
+            found = np.searchsorted(self._keys, keys)
+            apart = (self._keys[found] != keys) | (self._merged[found] >= due)
+            has_parts = np.maximum(left, right) >= _SYMBOLS
+            fits[pending[apart & ~has_parts]] = True
+            undecided = np.flatnonzero(apart & has_parts)
+            pending, left, right = pending[undecided], left[undecided], right[undecided]
+            undo_left = left > right
+            due = np.where(undo_left, left, right + 1)
+            left, right = np.where(undo_left, self._second[left], left), np.where(undo_left, right, self._first[right])
+        return fits
+
+
+class _Search(NamedTuple):
+    """Per position: the `longest` token from there, the one `chosen` to end there, and whether it `is_dead`."""
+
+    longest: np.ndarray
+    chosen: np.ndarray
+    is_dead: np.ndarray
+
+
 class BacktrackingEncoder:
-    """Encodes single words. Each task builds its own."""
+    """Encodes words. Each task builds its own."""
 
     def __init__(self, table: MergeTable):
-        self._table = table
-        self._compatible = lru_cache(_REMEMBERED)(table.compatible)
-        self._lengths = [len(spelling) for spelling in table.spellings]
+        self._marks_word_ends, self._ids = table.marks_word_ends, np.array(table.ids, np.int32)
+        self._pairs, self._compatible = PairTable(table), lru_cache(_REMEMBERED_PAIRS)(table.compatible)
+        self._lengths = np.array([len(spelling) for spelling in table.spellings], np.int32)
         self._matcher = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for token, spelling in enumerate(table.spellings):
             self._matcher.add_word(spelling, token)
         self._matcher.make_automaton()
-        self._shorter = [self._longest_proper_prefix(spelling) for spelling in table.spellings]
-
-    def encode(self, word: str) -> list[int]:
-        """The ids of a word that is written in the vocabulary's letters."""
-        symbols = word.translate(_BYTE_OF)
-        if symbols and self._table.marks_word_ends:
-            symbols = symbols[:-1] + chr(ord(symbols[-1]) + 256)
-        lengths, longest = self._lengths, [None] * (len(symbols) + 1)
-        for last, token in self._matcher.iter(symbols):
-            longest[last + 1 - lengths[token]] = token
-        tokens, dead_ends, position, token = [], bytearray(len(symbols) + 1), 0, longest[0]
-        while position < len(symbols):
-            if token is None:
-                dead_ends[position] = True
-                position -= lengths[tokens[-1]]
-                token = self._shorter[tokens.pop()]
-            elif dead_ends[position + lengths[token]] or (tokens and not self._compatible(tokens[-1], token)):
-                token = self._shorter[token]
+        self._shorter = np.array([self._longest_proper_prefix(spelling) for spelling in table.spellings], np.int32)
+
+    def encode(self, words: Ragged) -> Ragged:
+        """The ids of each word's bytes."""
+        ends = words.offsets[1:] + np.arange(len(words))
+        search, positions = self._matches(words, ends), (ends - words.counts)[words.counts > 0]
+        tokens = search.longest[positions]
+        while len(positions) >= _WORDS_IN_STEP:
+            self._step(search, positions, tokens)
+            positions, tokens = positions[tokens != _DONE], tokens[tokens != _DONE]
+        for position, token in zip(positions.tolist(), tokens.tolist()):
+            self._finish(search, position, token)
+        token_ends = np.flatnonzero(search.chosen != _NONE)
+        return Ragged(self._ids[search.chosen[token_ends]], np.append(0, np.searchsorted(token_ends, ends, "right")))
+
+    def _matches(self, words: Ragged, ends: np.ndarray) -> _Search:
+        symbols = np.full(len(words.values) + len(words), _SYMBOLS, "<u2")
+        symbols[ranges(ends - words.counts, words.counts)] = words.values
+        symbols[ends[words.counts > 0] - 1] += 256 if self._marks_word_ends else 0
+        found = self._matcher.iter(symbols.tobytes().decode("utf-16-le"))
+        last, tokens = np.fromiter(chain.from_iterable(found), np.int32).reshape(-1, 2).T
+        # Matches come in the order of their ends, so of those with one start the longest is written last.
+        longest = np.full(len(symbols), _DONE, np.int32)
+        longest[last + 1 - self._lengths[tokens]] = tokens
+        return _Search(longest, np.full(len(symbols), _NONE, np.int32), np.zeros(len(symbols), bool))
+
+    def _step(self, search: _Search, positions: np.ndarray, tokens: np.ndarray) -> None:
+        """One pass of the loop in `_finish` for every word, in place."""
+        stuck, trying = np.flatnonzero(tokens == _NONE), np.flatnonzero(tokens != _NONE)
+        taken_back = search.chosen[positions[stuck]]
+        search.chosen[positions[stuck]], search.is_dead[positions[stuck]] = _NONE, True
+        positions[stuck] -= self._lengths[taken_back]
+        tokens[stuck] = self._shorter[taken_back]
+
+        tried, previous = tokens[trying], search.chosen[positions[trying]]
+        after = positions[trying] + self._lengths[tried]
+        fits = ~search.is_dead[after]
+        paired = np.flatnonzero(fits & (previous != _NONE))
+        fits[paired] = self._pairs.compatible(previous[paired], tried[paired])
+        search.chosen[after[fits]], positions[trying[fits]] = tried[fits], after[fits]
+        tokens[trying] = np.where(fits, search.longest[after], self._shorter[tried])
+
+    def _finish(self, search: _Search, position: int, token: int) -> None:
+        """Take one word to its end, from a `position` at which `token` is the next to try."""
+        longest, chosen, is_dead, lengths, shorter = map(memoryview, (*search, self._lengths, self._shorter))
+        while token != _DONE:
+            previous = chosen[position]
+            if token == _NONE:
+                chosen[position], is_dead[position] = _NONE, True
+                position, token = position - lengths[previous], shorter[previous]
+            elif is_dead[position + lengths[token]] or (previous != _NONE and not self._compatible(previous, token)):
+                token = shorter[token]
             else:
-                tokens.append(token)
                 position += lengths[token]
-                token = longest[position]
-        return [self._table.ids[token] for token in tokens]
+                chosen[position], token = token, longest[position]
 
-    def _longest_proper_prefix(self, spelling: str) -> int | None:
+    def _longest_proper_prefix(self, spelling: str) -> int:
         prefixes = (spelling[:length] for length in range(len(spelling) - 1, 0, -1))
-        return next((self._matcher.get(prefix) for prefix in prefixes if prefix in self._matcher), None)
+        return next((self._matcher.get(prefix) for prefix in prefixes if prefix in self._matcher), _NONE)
 
 
 @dataclass(frozen=True)
 class BpeCodec:
-    """A byte-level BPE tokenizer. Only its `rules` for normalising text and finding words run in `tokenizers`.
+    """A byte-level BPE tokenizer. Only its rules for normalising text and finding words run in `tokenizers`.
 
     Both expressions work row by row on one column, so repeated rows, other columns and empty tables need no rule.
     """
 
     table: MergeTable
-    rules: Tokenizer
-    added_tokens: dict[str, int]
+    splitter: WordSplitter
+    added_ids: tuple[int, ...]
     decoded: Ragged
     separator: bytes
 
@@ -156,10 +221,11 @@ class BpeCodec:
         # The last entry stays empty, for ids that the vocabulary lacks.
         decoded = [b""] * (max(names.values()) + 2)
         for name, number in names.items():
-            is_plain = separator or name in added
-            decoded[number] = (name.encode() if is_plain else name.translate(_BYTE_OF).encode("latin-1")) + separator
+            spelled = name.encode() if separator or name in added else name.translate(BYTE_OF_LETTER).encode("latin-1")
+            decoded[number] = spelled + separator
         table = MergeTable(model["vocab"], merges, model.get("end_of_word_suffix") or "")
-        return cls(table, Tokenizer.from_str(json.dumps(rules)), added, Ragged.from_arrow(pa.array(decoded)), separator)
+        splitter = WordSplitter(Tokenizer.from_str(json.dumps(rules)), tuple(added))
+        return cls(table, splitter, tuple(added.values()), Ragged.from_arrow(pa.array(decoded)), separator)
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text of any length; none if it is null or empty.
@@ -170,10 +236,9 @@ class BpeCodec:
 
         @F.arrow_udf("array<int>")
         def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encode_text = self._text_encoder()
+            encoder = BacktrackingEncoder(self.table)
             for texts in batches:
-                packed = [encode_text(cell.as_py() or b"") for cell in texts.cast(pa.large_binary())]
-                ids = Ragged.from_arrow(pa.array(packed, pa.large_binary()), np.int32)
+                ids = Ragged.joined([self._ids(some, encoder) for some in _in_slices(texts, _TEXT_BYTES_AT_ONCE)])
                 yield pa.ListArray.from_arrays(pa.array(ids.offsets, pa.int32()), ids.values)
 
         return bpe_encode(text)
@@ -188,60 +253,27 @@ class BpeCodec:
         @F.arrow_udf("binary")
         def bpe_decode(lists: pa.Array) -> pa.Array:
             lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-            starts = np.flatnonzero(changes(np.cumsum(lengths) // _IDS_AT_ONCE))
-            slices = (slice(start, stop) for start, stop in pairwise([*starts, len(lists)]))
+            slices = slices_by_size(lengths, _IDS_AT_ONCE)
             return pa.concat_arrays([_spelled(lists[rows], lengths[rows], decoded, separator) for rows in slices])
 
         decoded, separator = self.decoded, self.separator
         return F.make_valid_utf8(bpe_decode(ids).cast("string"))
 
-    def _words(self, text: str) -> list[str]:
-        normal = self.rules.normalizer.normalize_str(text) if self.rules.normalizer else text
-        return [word for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(normal)]
-
-    def _text_encoder(self) -> Callable[[bytes], bytes]:
-        """From UTF-8 to packed ids. If no word runs on over a space, each piece between spaces is encoded once."""
-        encoder = BacktrackingEncoder(self.table)
-        longest_first = sorted(self.added_tokens, key=len, reverse=True)
-        added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-        def encode_piece(piece: bytes) -> bytes:
-            ids = array("i")
-            for place, part in enumerate(added.split(piece.decode(errors="replace"))):
-                if place % 2:
-                    ids.append(self.added_tokens[part])
-                else:
-                    for word in self._words(part):
-                        ids.extend(encoder.encode(word))
-            return ids.tobytes()
-
-        pieces = _BEFORE_SPACE.split(_TRIAL_TEXT.encode())
-        if self._words(_TRIAL_TEXT) != [word for piece in pieces for word in self._words(piece.decode())]:
-            return encode_piece
-        remembered = _Remembered(encode_piece)
-        return lambda text: b"".join(map(remembered.__getitem__, _BEFORE_SPACE.split(text)))
-
-
-class _Remembered(dict):
-    """The results of a function for short arguments. It starts afresh when it is full."""
+    def _ids(self, texts: pa.Array, encoder: BacktrackingEncoder) -> Ragged:
+        numbers, words = self.splitter.split(texts)
+        added = Ragged(np.array(self.added_ids, np.int32), np.arange(len(self.added_ids) + 1))
+        encoded = (encoder.encode(Ragged.from_arrow(some)) for some in _in_slices(words, _WORD_BYTES_AT_ONCE))
+        return numbers.expanded(Ragged.joined([added, *encoded]))
 
-    def __init__(self, compute: Callable[[bytes], bytes]):
-        self._compute = compute
 
-    def __missing__(self, piece: bytes) -> bytes:
-        result = self._compute(piece)
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        if len(piece) <= _REMEMBERED_BYTES:
-            self[piece] = result
-        return result
+def _in_slices(cells: pa.Array, size: int) -> Iterator[pa.Array]:
+    return (cells[rows] for rows in slices_by_size(pc.binary_length(cells).fill_null(0).to_numpy(), size))
 
 
 def _spelled(lists: pa.Array, lengths: np.ndarray, decoded: Ragged, separator: bytes) -> pa.Array:
     ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(decoded) - 1
-    tokens = decoded.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-    texts = Ragged(tokens.values, tokens.offsets[Ragged.from_counts(ids, lengths).offsets]).to_arrow()
-    return pa.array([text.removesuffix(separator) for text in texts.to_pylist()], pa.binary())
+    texts = Ragged.from_counts(np.where((ids >= 0) & (ids < unknown), ids, unknown), lengths).expanded(decoded)
+    return pa.array([text.removesuffix(separator) for text in texts.to_arrow().to_pylist()], pa.binary())
 
 
 def _unsupported(settings: dict) -> list[str]:

@@ -4,11 +4,15 @@ import json
 import os
 import random
 from itertools import product
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
+from ledgerloom.llm import bpe
+from ledgerloom.llm.arrays import Ragged
 from ledgerloom.llm.bpe import BacktrackingEncoder, BpeCodec
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
 from tests.support import frame, rows_of, values
@@ -62,8 +66,28 @@ def test_any_list_of_merges_is_followed_exactly(seed):
             names.append("".join(pair))
     tokenizer = tokenizer_of(merges)
     encoder = BacktrackingEncoder(BpeCodec.from_json(tokenizer.to_str()).table)
-    for word in ("".join(letters) for length in range(10) for letters in product("ab", repeat=length)):
-        assert encoder.encode(word) == tokenizer.encode(word).ids
+    words = ["".join(letters) for length in range(10) for letters in product("ab", repeat=length)]
+    for words_in_step in (1, 100, len(words)):
+        with patch.object(bpe, "_WORDS_IN_STEP", words_in_step):
+            ids = encoder.encode(Ragged.from_arrow(pa.array(words)))
+        assert [ids[row].tolist() for row in range(len(words))] == [tokenizer.encode(word).ids for word in words]
+
+
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
+def test_shortcuts_find_the_words_of_the_tokenizers_own_rules(name):
+    public_tokenizer(name)
+    splitter, chance = BpeCodec.from_file(name).splitter, random.Random(2)
+    parts = [*"aZéÞßÿ×÷ЖœΣ7'.,;)\"\n\n   \t\r\xa0\u0301\u2028", "'s", "re", "<|endoftext|>"]
+    # The last two are deliberately invalid UTF-8.
+    parts = [*map(str.encode, parts), b"\xc3", b"\xa9"]
+    texts = pa.array([b"".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(20_000)])
+
+    def words_of(numbers, words):
+        spelled = [*splitter.added, *words.to_pylist()]
+        return [[spelled[number] for number in numbers[row]] for row in range(len(numbers))]
+
+    assert splitter._allows_shortcuts
+    assert words_of(*splitter.split(texts)) == words_of(*splitter._split(texts, shortcuts=False))
 
 
 def test_tokens_may_span_spaces_where_the_tokenizer_allows_it(spark):
