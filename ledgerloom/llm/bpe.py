@@ -35,7 +35,7 @@ _SYMBOLS = 512
 # In place of a token: none is left to try, or the word is at its end.
 _NONE, _DONE = -1, -2
 # What a task works on at a time. Among more text, more words repeat.
-_TEXT_BYTES_AT_ONCE, _WORD_BYTES_AT_ONCE, _IDS_AT_ONCE = 8 << 20, 1 << 18, 1 << 17
+_TEXT_BYTES_AT_ONCE, _WORD_BYTES_AT_ONCE, _IDS_AT_ONCE = 3 << 20, 1 << 18, 1 << 17
 # For fewer words than this, a step on arrays is slower than one for each.
 _WORDS_IN_STEP = 48
 _REMEMBERED_PAIRS = 1 << 16
@@ -263,7 +263,9 @@ class BpeCodec:
         numbers, words = self.splitter.split(texts)
         added = Ragged(np.array(self.added_ids, np.int32), np.arange(len(self.added_ids) + 1))
         encoded = (encoder.encode(Ragged.from_arrow(some)) for some in _in_slices(words, _WORD_BYTES_AT_ONCE))
-        return numbers.expanded(Ragged.joined([added, *encoded]))
+        word_ids, rows = Ragged.joined([added, *encoded]), np.arange(len(numbers))
+        parts = (numbers.take(rows[some]) for some in slices_by_size(numbers.counts, _IDS_AT_ONCE))
+        return Ragged.joined([part.expanded(word_ids) for part in parts])
 
 
 def _in_slices(cells: pa.Array, size: int) -> Iterator[pa.Array]:
