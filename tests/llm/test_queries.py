@@ -18,7 +18,7 @@ from ledgerloom.llm.quality_classifier import cotrain, is_wanted
 from ledgerloom.llm.quality_rules import rule_ledger
 from tests.llm import test_decontamination, test_jaccard_join, test_line_dedup, test_quality_rules, test_substring_dedup
 from tests.llm.test_bpe import public_tokenizer
-from tests.support import assert_same_rows, plan_of, read_rows
+from tests.support import assert_same_rows, plan_of, read_rows, values
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +60,17 @@ def test_benchmark_leaks(spark, tables, rows):
     assert_same_rows(queries.benchmark_leaks(spark, tables), test_decontamination.brute_force(rows, items))
 
 
+def test_archived_pages(spark, tables):
+    first, expected = {}, []
+    for page in sorted(read_rows(tables, "pages"), key=lambda page: page["page_id"]):
+        page_id, payload = page["page_id"], (page["html"] or "").encode()
+        response = first.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        record = ("response", None) if response == page_id else ("revisit", response)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *record))
+    shown = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    assert values(queries.archived_pages(spark, tables), *shown) == expected
+
+
 def test_phrase_collocations(spark, tables):
     with duckdb.connect() as database:
         database.read_parquet(f"{tables}/documents.parquet").create_view("documents")
