@@ -1 +1 @@
-"""Where results are kept: half-year tables, stream tables, exports and shared scratch space."""
+"""Where results are kept: commits, half-year and stream tables, listings, exports and shared scratch space."""
