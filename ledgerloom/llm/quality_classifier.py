@@ -181,22 +181,27 @@ def _fit(examples: DataFrame, targets: tuple[str, ...], metadata: tuple[str, ...
     terms = np.unique(chosen[:, 1])
     schema = "doc_id long, target int, pupil int, label int, content binary, metadata binary"
     own_columns = [np.flatnonzero(np.isin(terms, chosen[chosen[:, 0] == target, 1])) for target in range(len(targets))]
-    lessons = examples.mapInArrow(partial(_describe, terms=terms, own_columns=own_columns), schema).toArrow()
-    order = np.lexsort([lessons[name].to_numpy() for name in ("label", "pupil", "doc_id")])
-    heads = []
-    for target, columns in enumerate(own_columns):
-        rows = order[lessons["target"].to_numpy()[order] == target]
-        content = SparseRows(_gathered(lessons["content"], rows, ENTRY), len(columns))
-        views = content, _gathered(lessons["metadata"], rows, np.float32).values.reshape(-1, Views.METADATA_WIDTH)
-        heads.append(Head.fit(columns, views, lessons["label"].to_numpy()[rows], lessons["pupil"].to_numpy()[rows]))
+    described = examples.mapInArrow(partial(_describe, terms=terms, own_columns=own_columns), schema)
+    with staged(described, "described-lessons") as lessons:
+        heads = [_fit_head(lessons.where(F.col("target") == target), own) for target, own in enumerate(own_columns)]
     return CoTrainedModel(targets, metadata, terms, tuple(heads))
 
 
-def _gathered(cells: pa.ChunkedArray, rows: np.ndarray, dtype: type) -> Ragged:
-    """The given binary cells, read as `dtype`. They are copied once, where Arrow would first copy the whole column."""
-    parts = [np.frombuffer(cells[row].as_buffer(), np.uint8) for row in rows.tolist()]
-    values = np.concatenate([np.empty(0, np.uint8), *parts]).view(dtype)
-    return Ragged.from_counts(values, np.array([len(part) for part in parts], np.int64) // values.itemsize)
+def _fit_head(lessons: DataFrame, columns: np.ndarray) -> Head:
+    """Lessons are fetched part by part and put straight in their place, so that their entries are held only once.
+
+    Those of the content view come first, where its fit can use them without a copy.
+    """
+    is_later = (~F.col("pupil").isin(CONTENT, BOTH_VIEWS)).cast("int")
+    listed = sorted(map(tuple, lessons.select(is_later, "doc_id", "pupil", "label", F.length("content")).collect()))
+    places = {row[1:4]: place for place, row in enumerate(listed)}
+    _, _, pupils, labels, sizes = np.array(listed, np.int64).reshape(-1, 5).T
+    entries = Ragged.from_counts(np.empty(sizes.sum() // ENTRY.itemsize, ENTRY), sizes // ENTRY.itemsize)
+    metadata = np.empty((len(listed), Views.METADATA_WIDTH), np.float32)
+    for row in lessons.toLocalIterator():
+        place = places[row.doc_id, row.pupil, row.label]
+        entries[place][:], metadata[place] = np.frombuffer(row.content, ENTRY), np.frombuffer(row.metadata, np.float32)
+    return Head.fit(columns, (SparseRows(entries, len(columns)), metadata), labels, pupils)
 
 
 def _telling_terms(examples: DataFrame) -> DataFrame:

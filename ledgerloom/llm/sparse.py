@@ -29,8 +29,10 @@ class SparseRows:
         return len(self.entries)
 
     def __getitem__(self, mask: np.ndarray) -> "SparseRows":
-        counts = self.entries.counts
-        return SparseRows(Ragged.from_counts(self.entries.values[np.repeat(mask, counts)], counts[mask]), self.width)
+        """The rows that `mask` marks. If they are the first ones, their entries are not copied."""
+        counts, marked = self.entries.counts, np.count_nonzero(mask)
+        chosen = slice(self.entries.offsets[marked]) if mask[:marked].all() else np.repeat(mask, counts)
+        return SparseRows(Ragged.from_counts(self.entries.values[chosen], counts[mask]), self.width)
 
     def __matmul__(self, weights: np.ndarray) -> np.ndarray:
         sums = np.zeros(len(self))

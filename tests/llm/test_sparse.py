@@ -14,5 +14,8 @@ def test_products_and_fitted_weights_equal_the_dense_ones():
     assert np.allclose(sparse @ weights, dense @ weights)
     assert np.allclose(sparse.column_sums(noise), noise @ dense)
     assert np.allclose(sparse[noise > 0].select(columns) @ weights[:3], dense[noise > 0][:, columns] @ weights[:3])
+    first = sparse[np.arange(500) < 300]
+    assert np.allclose(first @ weights, dense[:300] @ weights)
+    assert np.shares_memory(first.entries.values, sparse.entries.values)
     labels = (dense @ weights + noise > 0).astype(int)
     assert np.allclose(fit_sparse_logistic(sparse, labels, 0.1), fit_logistic(dense, labels, 0.1), atol=0.05)
