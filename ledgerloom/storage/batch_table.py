@@ -46,13 +46,16 @@ class BatchTable:
         writer = self._resolved(rows).withColumn("batch_id", F.lit(batch_id)).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", partitionBy="batch_id")
 
+    def saved_batches(self) -> list[int]:
+        """The numbers of the batches that have a folder, in order."""
+        return sorted(int(folder.rpartition("=")[2]) for folder in files.glob(self.spark, f"{self.path}/batch_id=*"))
+
     def _is_whole(self, batch_id: int) -> bool:
         return bool(self.keys) and batch_id % self.compact_every == 0
 
     def _live_batches(self, before: float) -> list[int]:
         """The saved batches from the last whole one on."""
-        saved = (int(folder.rpartition("=")[2]) for folder in files.glob(self.spark, f"{self.path}/batch_id=*"))
-        batches = sorted(batch_id for batch_id in saved if batch_id < before)
+        batches = [batch_id for batch_id in self.saved_batches() if batch_id < before]
         start = max(filter(self._is_whole, batches), default=0)
         return [batch_id for batch_id in batches if batch_id >= start]
 

@@ -17,6 +17,7 @@ from ledgerloom.operators.frames import conformed
 from ledgerloom.operators.key_filter import absent_from
 from ledgerloom.schemas import FILINGS, LONG, STORED_FILINGS, TEXT, amount_columns, struct_of
 from ledgerloom.sources.volumes import landed_volumes, stream_landed_volumes
+from ledgerloom.storage.batch_log import BatchLog
 from ledgerloom.storage.batch_table import BatchTable
 from ledgerloom.storage.scratch import materialize, staged
 from ledgerloom.storage.warehouse import Warehouse
@@ -61,7 +62,7 @@ def queue_new_numbers(incoming: DataFrame, seen_ids: DataFrame, folder: str) ->
     """
     numbers = incoming.select("registered_number").dropna()
     seen = seen_ids.select(F.col("company_id").alias("registered_number"))
-    worklist = BatchTable(incoming.sparkSession, f"{folder}/table", numbers.schema)
+    worklist = BatchLog(incoming.sparkSession, f"{folder}/table", numbers.schema, numbers.columns)
 
     def save(batch, batch_id):
         with staged(batch, "first-arrivals") as first_arrivals:
@@ -105,11 +106,11 @@ def raise_search_alerts(incoming: DataFrame, register: DataFrame, requests: Data
     """Append one alert per arriving filing and saved search that it matches, and return all alerts.
 
     No alert is raised twice, however late a filing is delivered again. The stream keeps no state for that:
-    a batch looks up the earlier alerts within its own range of `arrival_seq`.
+    a batch looks up the earlier alerts within its own range of `arrival_seq`, in the few folders of a `BatchLog`.
     """
     searches = list(search.saved_searches(requests, amount_columns(FILINGS)))
     companies = materialize(search.searchable_companies(register), "companies")
-    table = BatchTable(incoming.sparkSession, f"{folder}/table", ALERTS)
+    table = BatchLog(incoming.sparkSession, f"{folder}/table", ALERTS, ["arrival_seq", "request_id"])
 
     def save(batch, batch_id):
         with staged(batch.dropDuplicates(["arrival_seq"]), "arrivals") as arrivals:
