@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import schemas
 from ledgerloom.functions.identifiers import KEY_FORMS
-from ledgerloom.jobs import adopt, concept_report, daily, filing_merge, ingest, preflight, register_fill, search
+from ledgerloom.jobs import adopt, concept_report, daily, filing_merge, ingest, preflight, register_fill, search, upkeep
 from ledgerloom.jobs.quarantine import daily_documents, load_daily_volumes, with_outcomes
 from ledgerloom.operators.search import AmountBounds, Search
 from ledgerloom.periods import HalfYear
@@ -123,9 +123,20 @@ class Commands:
         filing_merge.merge_feed(self._warehouse(), self._feed())
 
     def rebuild(self) -> None:
-        """Rewrite all filings into a new warehouse, in their proper half-years and without repeats."""
-        filings = self._warehouse().filings.read(extra_columns=True)
-        filing_merge.rebuild_store(filings, Warehouse(self.spark, self.options.out))
+        """Copy a warehouse to a new folder, with its filings in their proper half-years and without repeats."""
+        upkeep.rebuild_warehouse(self._warehouse(), Warehouse(self.spark, self.options.out))
+
+    def audit(self) -> None:
+        """Hold the stored filings against the log and the record of applied input, and fail if they disagree."""
+        verdicts = upkeep.audit_books(self._warehouse()).collect()
+        for rule, checked, failed, example in verdicts:
+            print(f"{rule}: {failed} of {checked} failed" + (f", such as {example}" if failed else ""))
+        if broken := sorted(verdict.rule for verdict in verdicts if verdict.failed):
+            raise SystemExit(f"the books do not match the store: {', '.join(broken)}")
+
+    def compact(self) -> None:
+        """Merge the many small files that runs have added to the warehouse's books."""
+        upkeep.compact_books(self._warehouse())
 
     def refresh_register(self) -> None:
         """Fill missing register entries from the monthly snapshot, then from profiles."""
@@ -225,6 +236,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.preflight, "--archives", "--concepts", "--out")
     add(Commands.merge_feed, *store, "--feed")
     add(Commands.rebuild, *store, "--out")
+    add(Commands.audit, *store)
+    add(Commands.compact, *store)
     fill = (*store, "--responses", "--half-years", "--cap")
     add(Commands.refresh_register, *fill, "--snapshots", "--as-of", "--no-search-hits")
     add(Commands.fill_register, *fill)

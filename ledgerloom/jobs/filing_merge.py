@@ -7,6 +7,7 @@ filing and says which of two came later. The ranges have gaps, which spares sort
 
 import logging
 from collections import Counter
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from itertools import groupby
 from operator import attrgetter
@@ -20,6 +21,7 @@ from ledgerloom.operators.filings import keyless_filings
 from ledgerloom.operators.ranking import with_rank
 from ledgerloom.periods import HALF_YEAR, HalfYear, count_by_half_year, in_half_years
 from ledgerloom.schemas import STORED_FILINGS
+from ledgerloom.storage.commits import Commit
 from ledgerloom.storage.warehouse import Run, Warehouse
 
 log = logging.getLogger(__name__)
@@ -109,17 +111,21 @@ def merge_feed_on_one_date(warehouse: Warehouse, incoming: DataFrame) -> MergeRe
         return report
 
 
-def rebuild_store(filings: DataFrame, target: Warehouse) -> None:
+def rebuild_store(
+    filings: DataFrame, target: Warehouse, earlier_rejects: DataFrame | None = None, commit: Commit | None = None
+) -> None:
     """Write `filings` anew into `target`: each in its proper half-year, once per company and date.
 
     A rebuild can empty a half-year, so it goes to a new warehouse and leaves the old one for
-    comparison. Each saved row records whether it `moved`, and its `merged_rows`.
+    comparison. Each saved row records whether it `moved`, and its `merged_rows`. Filings without a company key
+    join the `earlier_rejects`. Both tables are written together, with `commit` if one is given.
     """
     if target.filings.exists():
         raise ValueError(f"{target.filings.path} already holds filings; rebuild into a new folder")
-    with target.commits.begin() as commit:
-        target.rejects.append(merge.as_rejects(keyless_filings(filings)).distinct(), commit)
-        target.filings.replace(merge.regroup_filings(filings), commit=commit)
+    rejects = merge.as_rejects(keyless_filings(filings)).distinct()
+    with nullcontext(commit) if commit else target.commits.begin() as joint:
+        target.rejects.append(rejects if earlier_rejects is None else rejects.unionByName(earlier_rejects), joint)
+        target.filings.replace(merge.regroup_filings(filings), commit=joint)
 
 
 def _admit(run: Run, loaded: DataFrame, accepted: Column) -> tuple[DataFrame, MergeReport]:

@@ -1,5 +1,6 @@
 """The plain Parquet tables in which loading jobs keep their books. They change only with a commit."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,17 @@ class RecordTable:
 
         commit.stage(self.path, write)
 
+    def compact(self, order: Sequence[str], commit: Commit) -> None:
+        """Replace the table's files by as few as its size needs, sorted by `order`."""
+
+        def write(folder: str) -> list[str]:
+            rows = self.read().repartitionByRange(*order).sortWithinPartitions(*order)
+            rows.write.parquet(folder, compression="snappy")
+            return [folder]
+
+        if self.is_saved():
+            commit.stage(self.path, write)
+
     def _added(self, rows: DataFrame, folder: str) -> list[str]:
         conformed(rows, self.schema).write.parquet(folder, compression="snappy")
         is_empty = self.spark.read.schema(self.schema).parquet(folder).isEmpty()
