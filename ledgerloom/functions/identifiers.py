@@ -58,6 +58,16 @@ def first_key(form: NumberForm, *numbers: Column) -> Column:
     return form(F.coalesce(*(F.when(has_key(form, number), number) for number in preferred), last))
 
 
+def lookup_key(*numbers: Column) -> Column:
+    """The one key under which a row is found by its digit key and by its canonical number: the digits of either.
+
+    It is empty if there are none. It is null for the rare row in which the two disagree, such as `01234567 (2)`,
+    and which every lookup must therefore read.
+    """
+    digits, canonical = F.coalesce(first_key(digit_key, *numbers), F.lit("")), first_key(canonical_number, *numbers)
+    return F.when(F.coalesce(F.regexp_replace(canonical, "^[^1-9]+", "") == digits, F.lit(True)), digits)
+
+
 def with_company_key(rows: DataFrame, form: NumberForm, *numbers: Column) -> DataFrame:
     """The rows in which one of `numbers` has a key, with the first such key as `company_key`."""
     # The fallback never applies. It tells Spark that the key is not null, so that joins do not

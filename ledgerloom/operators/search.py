@@ -88,8 +88,8 @@ class Search:
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """Filings or register entries without those that their stored key rules out for the search's number."""
-        by_digits = _typed(self.number) and self.key_form == "digit"
-        return by_stored_key(table, [digit_key(F.lit(self.number))] if by_digits else None)
+        key = F.coalesce(digit_key(KEY_FORMS[self.key_form](F.lit(self.number))), F.lit(""))
+        return by_stored_key(table, [key] if _typed(self.number) else None)
 
     def by_name(self) -> Column | None:
         """The registered name contains the text, in any case; `%` and `_` are wildcards."""
@@ -145,7 +145,7 @@ def saved_searches(requests: DataFrame, amounts: Collection[str] = ()) -> Iterat
 
 
 def by_stored_key(table: DataFrame, keys: Sequence[Column | str] | None) -> DataFrame:
-    """At least the rows that have one of the digit `keys`, or all if that is None, without their `LOOKUP_KEY`.
+    """At least the rows that have one of the lookup `keys`, or all if that is None, without their `LOOKUP_KEY`.
 
     On a warehouse, the Parquet reader answers this from Bloom filters and the ranges of sorted pages. Rows that
     were stored without the key are all kept. They get a scan of their own, since no Bloom filter rules out a null.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.functions.identifiers import digit_key, first_key
+from ledgerloom.functions.identifiers import lookup_key
 from ledgerloom.operators.frames import empty_frame, present_columns, union_all
 from ledgerloom.operators.key_filter import split_by_keys
 from ledgerloom.periods import HALF_YEAR, HalfYear, in_half_years
@@ -34,8 +34,8 @@ class HalfYearTable:
     `base`, if given, is a read-only table that supplies the half-years that have no folder yet.
     Jobs can then run on a published table without changing it or copying more than they touch.
 
-    The table is written by the commits of `root`, a folder above it, or else by its own. The first of its
-    `number_columns` that has a digit key gives a row's `LOOKUP_KEY`.
+    The table is written by the commits of `root`, a folder above it, or else by its own. Its `number_columns`
+    give a row's `lookup_key`, by which its files are sorted.
     """
 
     spark: SparkSession
@@ -143,6 +143,6 @@ class HalfYearTable:
         rows = rows.hint("rebalance", *HALF_YEAR)
         rows = rows if unchanged is None else union_all([rows, unchanged])
         if numbers := present_columns(rows, self.number_columns):
-            rows = rows.withColumn(LOOKUP_KEY, F.coalesce(first_key(digit_key, *numbers), F.lit("")))
+            rows = rows.withColumn(LOOKUP_KEY, lookup_key(*numbers))
             rows = rows.sortWithinPartitions(*HALF_YEAR, LOOKUP_KEY)
         rows.write.options(**_BLOOM_FILTER).parquet(staging, partitionBy=list(HALF_YEAR), compression="snappy")

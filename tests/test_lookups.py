@@ -40,6 +40,28 @@ def requests_for(spark, *numbers):
     return table(spark, "search_requests", rows)
 
 
+def test_a_lookup_by_canonical_number_skips_most_row_groups(stocked):
+    found = Search(number="no. 012345", key_form="canonical").narrow(stocked.filings.read())
+    assert re.search(rf"PushedFilters: .*EqualTo\({LOOKUP_KEY},12345\)", plan_of(found))
+    assert YEARS == found.count() <= sum(metric_values(found, "Scan parquet", "numOutputRows")) < COMPANIES * YEARS / 10
+
+
+def test_rows_whose_two_forms_disagree_are_found_by_either(spark, warehouse):
+    spellings = [("SC123456 (2)", None), ("12", "sc123456"), ("SC123456", "9"), ("00123456", None), ("SC000000", "5")]
+    half = {"store_year": 2024, "store_half": "H1"}
+    filings = [
+        {"filing_seq": place, "registered_number": first, "company_id": second, **half}
+        for place, (first, second) in enumerate(spellings)
+    ]
+    entries = [{"registered_number": number, **half} for number in ("SC123456/2", "SC000000")]
+    warehouse.filings.replace(table(spark, "filings", filings))
+    warehouse.register.replace(table(spark, "company_register", entries))
+    cases = {("sc123456", "canonical"): [0, 1, 2], ("SC000000", "canonical"): [4], ("1234562", "digit"): [0]}
+    for (number, form), expected in cases.items():
+        found = find_filings(*searchable_tables(warehouse), Search(number=number, latest_only=False, key_form=form))
+        assert values(found, "filing_seq") == expected
+
+
 def test_a_lookup_reaches_the_scan_and_skips_most_row_groups(stocked):
     tables, form = searchable_tables(stocked), Search(number="no. 012345", latest_only=False)
     found = find_filings(*tables, form)
