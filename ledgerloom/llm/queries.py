@@ -13,11 +13,19 @@ from ledgerloom.llm.mixing import plan_mix
 from ledgerloom.llm.quality_classifier import cotrain, is_wanted
 from ledgerloom.llm.quality_rules import BASE_POLICY, ablations, apply_policy, rule_ledger
 from ledgerloom.llm.substring_dedup import remove_repeated_passages
+from ledgerloom.llm.url_filter import UrlRule, judge_urls, train_url_model
 from ledgerloom.llm.warc import page_index, read_chunks, write_archives
 from ledgerloom.storage.scratch import materialize, new_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "word_bpe_49k.json"
+URL_RULES = (
+    UrlRule("allow", "com"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,6 +77,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_index(read_chunks(segments))
 
 
+def page_verdicts(spark: SparkSession, data_dir: str, labelled_urls: DataFrame) -> DataFrame:
+    """Every page's host, path, rule and verdict, with the score of a classifier trained on `labelled_urls`."""
+    judged = judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, train_url_model(labelled_urls))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of lines, and the long or frequent lines, that occurred before."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))

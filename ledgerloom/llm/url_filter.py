@@ -17,9 +17,11 @@ from ledgerloom.storage.scratch import staged
 
 GRAM_SIZES = (3, 4, 5)
 FEATURES = 1 << 14
+REPORTED_THRESHOLDS = (0.1, 0.3, 0.5, 0.7, 0.9)
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _EXAMPLES_PER_TASK = 20_000
-_STEP_SIZE = 1.0
+# Every step is a Spark job, so there are few. Carrying part of each into the next gets further in as many.
+_STEP_SIZE, _MOMENTUM = 1.0, 0.7
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ def path_of(url: Column) -> Column:
 def train_url_model(
     labelled: DataFrame, max_examples: int = 200_000, iterations: int = 20, penalty: float = 1e-5
 ) -> UrlModel:
-    """Fit the classifier to rows of `url` and `blocked` by full-batch AdaGrad with an L2 `penalty`.
+    """Fit the classifier to rows of `url` and `blocked` by full-batch AdaGrad with momentum and an L2 `penalty`.
 
     It learns from the `max_examples` distinct rows of least hash; rows with a null are left out. Without
     any example every URL scores one half, which the default threshold allows.
@@ -83,7 +85,7 @@ def train_url_model(
     sample = labelled.select("url", "blocked").dropna().distinct()
     sample = sample.orderBy(F.xxhash64(url), "blocked").limit(max_examples)
     prepared = sample.select(_features(host_of(url), path_of(url)).alias("features"), F.col("blocked").cast("double"))
-    weights, squares = [0.0] * (FEATURES + 1), [1e-6] * (FEATURES + 1)
+    weights, steps, squares = ([start] * (FEATURES + 1) for start in (0.0, 0.0, 1e-6))
     with staged(prepared, "url-examples") as examples:
         count = examples.count()
         for _ in range(iterations if count else 0):
@@ -91,7 +93,8 @@ def train_url_model(
             for feature, total in slopes.collect():
                 slope = total / count + (penalty * weights[feature] if feature < FEATURES else 0.0)
                 squares[feature] += slope * slope
-                weights[feature] -= _STEP_SIZE * slope / math.sqrt(squares[feature])
+                steps[feature] = _MOMENTUM * steps[feature] + _STEP_SIZE * slope / math.sqrt(squares[feature])
+                weights[feature] -= steps[feature]
     return UrlModel(tuple(weights))
 
 
@@ -118,6 +121,27 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, thre
     )
 
 
+def held_out_report(labelled: DataFrame, site: Column | None = None, folds: int = 4) -> DataFrame:
+    """How well a classifier trained on `labelled` judges sites that it has never seen.
+
+    One in `folds` of the sites, by default the hosts, is kept out of the training with all its URLs. Each of the
+    `REPORTED_THRESHOLDS` gets a row with the number of those `urls`, and the `precision` and `recall` of blocking
+    above it, which are null if nothing is blocked or should be. Rows with a null are left out and repeated ones
+    count once. Without a held-out URL there are no rows.
+    """
+    url, blocked = F.col("url"), F.col("blocked").cast("boolean")
+    is_held_out = F.pmod(F.xxhash64(host_of(url) if site is None else site), F.lit(folds)) == 0
+    model = train_url_model(labelled.where(~is_held_out))
+    scored = judge_urls(labelled.where(is_held_out).select(url, blocked).dropna().distinct(), [], model)
+    blocks = F.col("block_score") > F.col("threshold")
+    caught = F.count_if(blocks & blocked)
+    return scored.withColumn("threshold", F.explode(F.lit(list(REPORTED_THRESHOLDS)))).groupBy("threshold").agg(
+        F.count("*").alias("urls"),
+        F.try_divide(caught, F.count_if(blocks)).alias("precision"),
+        F.try_divide(caught, F.count_if(blocked)).alias("recall"),
+    )
+
+
 def _features(host: Column, path: Column) -> Column:
     """The distinct feature numbers of a URL. Host and path are kept apart, and all digits count as one."""
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -18,7 +19,7 @@ from ledgerloom.llm.quality_classifier import cotrain, is_wanted
 from ledgerloom.llm.quality_rules import rule_ledger
 from tests.llm import test_decontamination, test_jaccard_join, test_line_dedup, test_quality_rules, test_substring_dedup
 from tests.llm.test_bpe import public_tokenizer
-from tests.support import assert_same_rows, plan_of, read_rows, values
+from tests.support import assert_same_rows, frame, plan_of, read_rows, values
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +72,43 @@ def test_archived_pages(spark, tables):
     assert values(queries.archived_pages(spark, tables), *shown) == expected
 
 
+def test_page_verdicts(spark, tables):
+    # Two made-up URLs are enough here, where the score is taken as given.
+    examples = frame(spark, "url string, blocked boolean", [("http://casino.test/", True), ("http://a.test/", False)])
+    judged = {row.page_id: row for row in queries.page_verdicts(spark, tables, examples).collect()}
+    for page in read_rows(tables, "pages"):
+        host, slash, rest = re.split("[?#]", (page["url"] or "").partition("://")[2])[0].partition("/")
+        host, path, row = host.encode().lower().decode(), slash + rest, judged.pop(page["page_id"])
+        own = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+        fitting = [(len(rule.name), rule.name, rule.verdict) for rule in own if path.startswith(rule.path)]
+        _, *decision = max(fitting, default=(0, None, "block" if row.block_score > 0.5 else "allow"))
+        assert row[1:5] == (host, path, *decision)
+    assert not judged
+
+
+def test_source_mix(spark, tables):
+    docs, totals, taken = {row["doc_id"]: row for row in read_rows(tables, "documents")}, Counter(), Counter()
+    for doc in docs.values():
+        doc["size"] = len((doc["text"] or "").encode().split())
+        totals[doc["source"]] += doc["size"]
+    sources = sorted(totals, key=lambda source: (source is None, source))
+    weights, full = {source: queries.SOURCE_WEIGHTS[place % 3] for place, source in enumerate(sources)}, {}
+    for _ in sources:
+        unit = (totals.total() - sum(full.values())) / sum(weights[source] for source in sources if source not in full)
+        full |= {source: 3 * totals[source] for source in sources if unit * weights[source] > 3 * totals[source]}
+    targets = {source: unit * weights[source] for source in sources} | full
+    mix = queries.source_mix(spark, tables).collect()
+    assert sorted(row.doc_id for row in mix) == sorted(docs)
+    for row in mix:
+        size, source = docs[row.doc_id]["size"], docs[row.doc_id]["source"]
+        assert (row.size, row.source_size, row.target) == (size, totals[source], pytest.approx(targets[source]))
+        assert 0 <= row.taken <= 3 * size
+        taken[source] += row.taken
+    for source in sources:
+        largest = max(doc["size"] for doc in docs.values() if doc["source"] == source)
+        assert abs(taken[source] - targets[source]) <= largest
+
+
 def test_phrase_collocations(spark, tables):
     with duckdb.connect() as database:
         database.read_parquet(f"{tables}/documents.parquet").create_view("documents")

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.url_filter import UrlRule, judge_urls, train_url_model
+from ledgerloom.llm.url_filter import UrlRule, held_out_report, judge_urls, train_url_model
 from tests.llm.corpora import Prose
 from tests.support import frame, values
 
@@ -51,3 +51,26 @@ def test_the_classifier_judges_held_out_urls_but_yields_to_a_rule(spark):
     wrong = judge_urls(held_out, [], model).where((F.col("verdict") == "block") != F.col("blocked"))
     assert wrong.count() <= 3
     assert set(values(judge_urls(held_out, [UrlRule("allow", "test")], model), "verdict")) == {"allow"}
+
+
+def test_of_equally_long_rules_the_longer_host_decides_and_then_the_one_that_blocks(spark):
+    rules = [UrlRule("block", "test", "/x/"), UrlRule("allow", "a.test"), UrlRule("allow", "test", "/x/")]
+    pages = frame(spark, "url string", [("http://a.test/x/",), ("http://b.test/x/",)])
+    judged = judge_urls(pages, rules, train_url_model(labelled(spark, [])))
+    assert values(judged, "rule", "verdict") == [("a.test/", "allow"), ("test/x/", "block")]
+
+
+def test_unseen_sites_are_judged_by_host_and_path_despite_lookalikes(spark):
+    prose = Prose(8)
+    kinds = [("{}-bets", "news", True), ("{}", "pills", True)]
+    kinds += [("{}-alphabets", "news", False), ("{}", "pillars", False)]
+    rows = [(f"http://{host.format(*prose.words(1))}.test/{path}/", blocked) for host, path, blocked in kinds * 250]
+    report = {row.threshold: row for row in held_out_report(labelled(spark, rows + [(None, True)])).collect()}
+    assert report[0.5].urls > 150 and min(report[0.5].precision, report[0.5].recall) > 0.95
+
+
+def test_remembering_sites_earns_nothing_in_the_report(spark):
+    names = sorted(set(Prose(9).words(400)))
+    rows = [(f"http://{name}.test/{page}", place % 2 == 0) for place, name in enumerate(names) for page in "abcd"]
+    assert held_out_report(labelled(spark, rows)).where("threshold = 0.5").first().precision < 0.7
+    assert held_out_report(labelled(spark, [])).isEmpty()
