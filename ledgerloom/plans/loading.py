@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import parse_date
-from ledgerloom.jobs import adopt, filing_merge, ingest
+from ledgerloom.jobs import adopt, filing_merge, ingest, upkeep
 from ledgerloom.jobs.daily import run_day
 from ledgerloom.jobs.filing_merge import MergeReport
 from ledgerloom.operators import merge
@@ -171,6 +171,35 @@ def rebuild_half_years(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_after_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed, move to a rebuilt warehouse, and offer that the same feed; the result is its whole store.
+
+    The rebuilt warehouse knows what was applied, so none of the repeats that the rebuild merged comes back.
+    """
+    tables = Tables(spark, data_dir)
+    source, target = trial_warehouse(tables, "before-rebuild"), Warehouse(spark, output_folder(spark, "rebuild"))
+    report = filing_merge.merge_feed(source, tables.read("incoming_filings"))
+    upkeep.rebuild_warehouse(source, target)
+    filing_merge.merge_feed(target, tables.read("incoming_filings"))
+    return keyed_filings(_with_origin(rewritten(target.filings, merge.AUDIT_COLUMNS), report)).select(
+        *HALF_YEAR, "company_key", "filing_date", "origin", "source_seq", "merged_rows", "current_assets"
+    )
+
+
+def audit_store(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = 2024,
+    months: Sequence[int] = range(1, 13),
+    as_of: date = REPORTING_DAY,
+) -> DataFrame:
+    """Catch the store up, then hold it against its books; the result is the cases checked and failed per rule."""
+    tables = Tables(spark, data_dir)
+    warehouse = trial_warehouse(tables, "audit")
+    ingest.catch_up_store(warehouse, *_archives_and_map(tables), year, months, tables.read("incoming_filings"), as_of)
+    return upkeep.audit_books(warehouse)
+
+
 def adopt_published(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Start a warehouse from the downloaded Parquet files, whatever their types; the result is its filings."""
     warehouse = Warehouse(spark, output_folder(spark, "adopt"))

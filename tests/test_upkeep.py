@@ -10,6 +10,7 @@ from ledgerloom.jobs.filing_merge import merge_feed
 from ledgerloom.jobs.ingest import ingest_months
 from ledgerloom.jobs.quarantine import load_daily_volumes
 from ledgerloom.jobs.upkeep import audit_books, compact_books
+from ledgerloom.plans.loading import audit_store
 from ledgerloom.storage.warehouse import Warehouse
 from tests.support import (
     accounts_zip,
@@ -66,6 +67,11 @@ def test_loads_keep_every_rule(loaded):
     ]
 
 
+def test_a_catch_up_over_whole_tables_keeps_every_rule(spark, data_dir):
+    verdicts = audit_store(spark, data_dir).collect()
+    assert verdicts and [verdict for verdict in verdicts if verdict.failed or not verdict.checked] == []
+
+
 def test_the_audit_finds_lost_folders(loaded, warehouse):
     copy_into(warehouse, loaded, without=["store_year=2008", "applied_*", "runs"])
     broken = "arrival_is_recorded, run_is_listed, volume_is_recorded, winner_is_stored"
