@@ -37,6 +37,11 @@ class Head:
     classifiers: tuple[np.ndarray, np.ndarray]
     combination: np.ndarray
 
+    @classmethod
+    def undecided(cls, columns: np.ndarray) -> "Head":
+        """The head of a target without lessons, which gives every document one half."""
+        return cls(columns, (np.zeros(len(columns) + 1), np.zeros(Views.METADATA_WIDTH + 1)), np.zeros(3))
+
     @classmethod
     def fit(
         cls, columns: np.ndarray, views: tuple[SparseRows, np.ndarray], labels: np.ndarray, pupils: np.ndarray
@@ -176,32 +181,42 @@ def _confident_lessons(scored: DataFrame, confidence: float) -> DataFrame:
 
 
 def _fit(examples: DataFrame, targets: tuple[str, ...], metadata: tuple[str, ...]) -> CoTrainedModel:
-    """No text reaches the application: only each example's metadata view and one entry per telling term in it."""
-    chosen = np.array(_telling_terms(examples).collect(), np.int64).reshape(-1, 2)
-    terms = np.unique(chosen[:, 1])
+    """Fit each target's head in a task of its own, to that target's sample of lessons.
+
+    Only terms and weights reach the application, at most one of each per target and hash bucket.
+    """
+    owners, chosen = (column.to_numpy() for column in _telling_terms(examples).toArrow().columns)
+    terms = np.unique(chosen)
+    own_columns = [np.flatnonzero(np.isin(terms, chosen[owners == target])) for target in range(len(targets))]
     schema = "doc_id long, target int, pupil int, label int, content binary, metadata binary"
-    own_columns = [np.flatnonzero(np.isin(terms, chosen[chosen[:, 0] == target, 1])) for target in range(len(targets))]
     described = examples.mapInArrow(partial(_describe, terms=terms, own_columns=own_columns), schema)
-    with staged(described, "described-lessons") as lessons:
-        heads = [_fit_head(lessons.where(F.col("target") == target), own) for target, own in enumerate(own_columns)]
+
+    def weights_of(lessons: pa.Table) -> pa.Table:
+        target = lessons["target"][0].as_py()
+        head = _fit_head(lessons, own_columns[target])
+        steps = [weights.tolist() for weights in (*head.classifiers, head.combination)]
+        return pa.table({"target": [target], "steps": [steps]})
+
+    heads = [Head.undecided(columns) for columns in own_columns]
+    fitted = described.groupBy("target").applyInArrow(weights_of, "target long, steps array<array<double>>")
+    for target, steps in fitted.collect():
+        *classifiers, combination = map(np.array, steps)
+        heads[target] = Head(own_columns[target], tuple(classifiers), combination)
     return CoTrainedModel(targets, metadata, terms, tuple(heads))
 
 
-def _fit_head(lessons: DataFrame, columns: np.ndarray) -> Head:
-    """Lessons are fetched part by part and put straight in their place, so that their entries are held only once.
+def _fit_head(lessons: pa.Table, columns: np.ndarray) -> Head:
+    """The lessons are put in a fixed order, so that a repeated task finds the same weights.
 
     Those of the content view come first, where its fit can use them without a copy.
     """
-    is_later = (~F.col("pupil").isin(CONTENT, BOTH_VIEWS)).cast("int")
-    listed = sorted(map(tuple, lessons.select(is_later, "doc_id", "pupil", "label", F.length("content")).collect()))
-    places = {row[1:4]: place for place, row in enumerate(listed)}
-    _, _, pupils, labels, sizes = np.array(listed, np.int64).reshape(-1, 5).T
-    entries = Ragged.from_counts(np.empty(sizes.sum() // ENTRY.itemsize, ENTRY), sizes // ENTRY.itemsize)
-    metadata = np.empty((len(listed), Views.METADATA_WIDTH), np.float32)
-    for row in lessons.toLocalIterator():
-        place = places[row.doc_id, row.pupil, row.label]
-        entries[place][:], metadata[place] = np.frombuffer(row.content, ENTRY), np.frombuffer(row.metadata, np.float32)
-    return Head.fit(columns, (SparseRows(entries, len(columns)), metadata), labels, pupils)
+    doc_ids, pupils, labels = (lessons[name].to_numpy().astype(np.int64) for name in ("doc_id", "pupil", "label"))
+    order = np.lexsort((labels, pupils, doc_ids, ~np.isin(pupils, (CONTENT, BOTH_VIEWS))))
+    content, metadata = ([lessons[name][row].as_buffer() for row in order] for name in ("content", "metadata"))
+    counts = np.array([cell.size // ENTRY.itemsize for cell in content])
+    entries = Ragged.from_counts(np.frombuffer(b"".join(content), ENTRY), counts)
+    dense = np.frombuffer(b"".join(metadata), np.float32).reshape(-1, Views.METADATA_WIDTH)
+    return Head.fit(columns, (SparseRows(entries, len(columns)), dense), labels[order], pupils[order])
 
 
 def _telling_terms(examples: DataFrame) -> DataFrame:
