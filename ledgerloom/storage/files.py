@@ -94,6 +94,16 @@ def create_file(url: str) -> pyarrow.NativeFile:
     return system.open_output_stream(path, compression=None, buffer_size=1 << 20)
 
 
+def publish_file(source: str, target: str) -> None:
+    """Give a file its final name, from a task. It is no error if another attempt at that task has done so."""
+    system, path = _resolve(target)
+    try:
+        system.move(_resolve(source)[1], path)
+    except OSError:
+        if not system.get_file_info(path).is_file:
+            raise
+
+
 def open_range(url: str, offset: int, length: int) -> pyarrow.NativeFile:
     """Part of a file, for a task to read from start to end."""
     system, path = _resolve(url)
