@@ -7,6 +7,9 @@ shuffle is needed to put the chunks together.
 Each record is a gzip member of its own, so an archive can be opened at any record. The writer lists such
 places in a table of *segments*, by which the reader shares a file among tasks. Files stay hidden until
 Spark has committed that table, so one that a lost task left behind is never seen.
+
+A page is written by the task that reads it. Only those whose payload may repeat, by a filter of bounded size, are
+joined to their original, and the copies of one payload are dealt over as many keys as their bytes need.
 """
 
 import hashlib
@@ -24,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerloom.llm.arrays import chunks
+from ledgerloom.operators.key_filter import split_by_keys
 from ledgerloom.operators.sizing import task_count
 from ledgerloom.storage import files
 from ledgerloom.storage.scratch import materialize, staged
@@ -33,6 +36,7 @@ CHUNK_BYTES = 1 << 20
 SEGMENT_BYTES = 8 << 20
 FILE_BYTES = 1 << 30
 _BATCH_BYTES = 4 << 20
+_BYTES_PER_KEY = 32 << 20
 _SEGMENTS = pa.schema({"path": pa.string(), "offset": pa.int64(), "length": pa.int64()})
 _CHUNKS = pa.schema(
     {
@@ -82,23 +86,14 @@ def write_archives(
     folder = files.qualified(spark, folder)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("binary"), payload.alias("payload"))
-    rows = rows.withColumn("digest", F.sha2("payload", 256))
-    originals = (
-        rows.where(F.col("page_id").isNotNull() & (F.length("payload") >= least_revisit_bytes))
-        .groupBy("digest")
-        .agg(F.min(F.struct("page_id", "url")).alias("original"), F.max("page_id").alias("last_id"))
-        .where(F.col("last_id") > F.col("original.page_id"))
-    )
+    rows = rows.withColumns({"digest": F.sha2("payload", 256), "checksum": F.xxhash64("payload")})
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    with staged(originals.drop("last_id"), "repeated-payloads") as repeated:
-        is_revisit = F.col("page_id") > F.col("original.page_id")
-        records = rows.join(repeated, "digest", "left").withColumn("original", F.when(is_revisit, F.col("original")))
+    with staged(_repeated_payloads(rows, least_revisit_bytes), "repeated-payloads") as repeated:
         write = partial(_write_files, folder=folder, date=date, segment_bytes=segment_bytes)
-        records.mapInArrow(write, from_arrow_schema(_SEGMENTS)).write.parquet(f"{folder}/segments")
+        written = _with_originals(rows, repeated).mapInArrow(write, from_arrow_schema(_SEGMENTS))
+        written.write.parquet(f"{folder}/segments")
     segments = spark.read.schema(from_arrow_schema(_SEGMENTS)).parquet(f"{folder}/segments")
-    # One row per file.
-    for (path,) in segments.where(F.col("offset") == 0).select("path").collect():
-        files.move(spark, _hidden(path), path)
+    segments.where(F.col("offset") == 0).select("path").mapInArrow(_publish_files, "path string").count()
     return segments
 
 
@@ -150,16 +145,57 @@ def page_index(chunk_table: DataFrame) -> DataFrame:
     )
 
 
+def _repeated_payloads(rows: DataFrame, least_bytes: int) -> DataFrame:
+    """Each payload that some page revisits, with its `original` and the number of `keys` that its copies need."""
+    return (
+        rows.where(F.col("page_id").isNotNull() & (F.length("payload") >= least_bytes))
+        .groupBy("digest", "checksum")
+        .agg(
+            F.min(F.struct("page_id", "url")).alias("original"),
+            F.max("page_id").alias("last_id"),
+            F.ceil(F.sum(F.length("payload") + F.length("digest")) / _BYTES_PER_KEY).alias("keys"),
+        )
+        .where(F.col("last_id") > F.col("original.page_id"))
+        .drop("last_id")
+    )
+
+
+def _with_originals(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """`rows` with the `original` that each revisits, which is null for a response."""
+    doubtful, unique = split_by_keys(rows, repeated, ["checksum"])
+    # Few payloads need several keys, so this side is small. Spark checks its size before it broadcasts it.
+    crowded = repeated.where(F.col("keys") > 1).groupBy("digest").agg(F.max("keys").alias("keys"))
+    salt = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("keys", F.lit(1)))
+    salted = doubtful.join(materialize(crowded, "crowded-payloads"), "digest", "left").withColumn("salt", salt)
+    originals = repeated.select("digest", "original", F.explode(F.sequence(F.lit(0), F.col("keys") - 1)).alias("salt"))
+    original = F.when(F.col("page_id") > F.col("original.page_id"), F.col("original"))
+    matched = salted.join(originals, ["digest", "salt"], "left").withColumn("original", original)
+    return matched.unionByName(unique, allowMissingColumns=True).drop("checksum", "keys", "salt")
+
+
 def _hidden(path: str) -> str:
     folder, _, name = path.rpartition("/")
     return f"{folder}/.{name}.part"
 
 
+def _publish_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            files.publish_file(_hidden(path), path)
+        yield batch
+
+
+def _pages(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of `batch`, each with its payload as a view of the batch's own memory."""
+    for page, payload in zip(batch.drop_columns(["payload"]).to_pylist(), batch["payload"]):
+        yield page | {"payload": payload.as_buffer()}
+
+
 def _write_files(batches: Iterator[pa.RecordBatch], folder: str, date: str, segment_bytes: int) -> Iterator[
     pa.RecordBatch
 ]:
     """Every attempt at a task writes files of its own, so a late twin cannot spoil those that were committed."""
-    pages = (page for batch in batches for some in chunks(len(batch), 64) for page in batch[some].to_pylist())
+    pages = (page for batch in batches for page in _pages(batch))
     page = next(pages, None)
     while page:
         path, ends = f"{folder}/pages-{uuid.uuid4().hex}.warc.gz", [0]

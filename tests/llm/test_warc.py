@@ -2,13 +2,16 @@
 
 import gzip
 import hashlib
+import re
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 
 from ledgerloom.llm import warc
 from ledgerloom.llm.warc import page_index, read_chunks, whole_files, write_archives
+from ledgerloom.session import session_settings
 from tests.llm.corpora import Prose
 from tests.support import frame, values
 
@@ -64,6 +67,27 @@ def test_a_large_payload_comes_back_in_chunks_with_running_digests(spark, tmp_pa
     assert gzip.decompress(archive.read_bytes()).count(b"WARC/1.1\r\nWARC-Type: response\r\n") == 40
 
 
+def test_unique_pages_stay_in_their_task_and_a_crowd_of_copies_is_spread(spark, large_inputs, tmp_path):
+    crowd, html = range(100, 400), "<p>Not found</p>" * 20
+    rows = [(number, "u", Prose(number).text(50) if number % 2 else None) for number in range(100)]
+    pages(spark, rows + [(number, "u", html) for number in crowd]).coalesce(1).write.parquet(f"{tmp_path}/pages")
+    with patch.object(warc, "_BYTES_PER_KEY", 5000), session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        segments = write_archives(spark.read.parquet(f"{tmp_path}/pages"), f"{tmp_path}/out")
+    archives = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("out/*.warc.gz")]
+    unique, *copies = sorted([int(number) for number in re.findall(rb"Page-ID: (\d+)", own)] for own in archives)
+    assert unique == list(range(100)) and max(map(len, copies)) < len(crowd) / 2
+    index = page_index(read_chunks(segments))
+    assert values(index, "page_id", "refers_to") == [(number, 100 if number > 100 else None) for number in range(400)]
+
+
+def test_publishing_a_file_can_be_repeated_but_a_lost_one_is_an_error(tmp_path):
+    (tmp_path / ".a.warc.part").write_bytes(FOREIGN)
+    list(warc._publish_files([pa.record_batch({"path": [f"file:{tmp_path}/a.warc"]})] * 2))
+    assert [(file.name, file.read_bytes()) for file in tmp_path.iterdir()] == [("a.warc", FOREIGN)]
+    with pytest.raises(OSError):
+        list(warc._publish_files([pa.record_batch({"path": [f"file:{tmp_path}/b.warc"]})]))
+
+
 def test_the_file_of_a_lost_task_stays_hidden(spark, tmp_path):
     write = warc._write_files
 
