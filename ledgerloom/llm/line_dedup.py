@@ -1,15 +1,13 @@
-"""Deleting lines that occurred earlier in the corpus: runs, found by winnowing, and long or frequent single lines.
+"""Deleting lines that occurred earlier in the corpus: runs, and long or frequent single lines, found by winnowing.
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) hashes every few consecutive lines and keeps the least hash
 of each window as a fingerprint, so two equal runs of the required length are certain to share one. Only
 fingerprints are joined. Where one is shared, the match is extended over the lines before and after it to
 each full run that holds it, and all but the earliest place of such a run is deleted. Overlapping runs add
-up to the longest match, so no two places are ever compared as a pair. Single lines are too short to be
-winnowed, so every one of them is counted over the whole corpus.
+up to the longest match, so no two places are ever compared as a pair. A single line is a run of one: its
+window holds one hash, which is therefore a fingerprint, and it takes the same path as the others.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -42,13 +40,24 @@ def repeated_spans(docs: DataFrame, run_lines: int, gram_lines: int, singles: Si
     """
     if not 1 <= gram_lines <= run_lines:
         raise ValueError("gram_lines must be between 1 and run_lines")
-    texts = keyed_texts(docs).dropna()
-    with ExitStack() as scratch:
-        later = scratch.enter_context(_later_runs(texts, run_lines, gram_lines))
-        if singles is not None:
-            later = later.union(scratch.enter_context(_later_lines(texts, singles)))
-        spans = F.collect_set(F.struct("start", "end")).alias("spans")
-        return materialize(later.groupBy(*DOC_KEY).agg(spans), "repeated-spans")
+    windows = {(run_lines, gram_lines), (1, 1)} if singles else {(run_lines, gram_lines)}
+    winnowed = let(_line_hashes(singles), lambda lines: F.concat(*(_fingerprints(lines, *own) for own in windows)))
+    place, count = F.struct(*DOC_KEY, "start"), {"places": F.count("*")}
+    is_shared = F.col("places") > 1
+    is_deleted = is_shared & (F.col("length") == run_lines)
+    if singles:
+        is_deleted |= is_shared & (F.col("is_long") | (F.col("places") >= singles.min_places))
+    run_key = ["length", "fingerprint", "run", "is_long"]
+    with (
+        staged(keyed_texts(docs).dropna().select(*DOC_KEY, F.inline(winnowed)), "fingerprints") as fingerprints,
+        with_group_summary(fingerprints, ["length", "fingerprint"], count, is_shared) as matches,
+        # Distinct, so that repeated rows of one document do not make its lines frequent.
+        staged(_extended(matches).distinct(), "runs") as runs,
+        with_group_summary(runs, run_key, count | {"earliest": F.min(place)}, is_deleted) as repeats,
+    ):
+        span = F.struct("start", (F.col("start") + F.col("length") - 1).alias("end"))
+        later = repeats.where(place > F.col("earliest"))
+        return materialize(later.groupBy(*DOC_KEY).agg(F.collect_set(span).alias("spans")), "repeated-spans")
 
 
 def remove_repeated_lines(
@@ -86,49 +95,20 @@ def drop_repeated_lines(
     )
 
 
-def _per_line(value: Callable[[Column], Column]) -> Column:
-    """The `value` of each line of `text` that has a word, taken without the white space at its ends."""
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    return F.transform(lines, lambda line: value(F.btrim(line, F.lit(WHITE_SPACE))))
-
-
-@contextmanager
-def _later_runs(texts: DataFrame, run_lines: int, gram_lines: int) -> Iterator[DataFrame]:
-    """The `start` and `end` of every run but the earliest of its kind."""
-    winnowed = let(_per_line(F.xxhash64), lambda found: _fingerprints(found, gram_lines, run_lines - gram_lines))
-    place, count = F.struct(*DOC_KEY, "start"), {"places": F.count("*")}
-    is_shared = F.col("places") > 1
-    with (
-        staged(texts.select(*DOC_KEY, F.inline(winnowed)), "fingerprints") as fingerprints,
-        with_group_summary(fingerprints, ["fingerprint"], count, is_shared) as matches,
-        staged(_extended(matches, run_lines, run_lines - gram_lines), "runs") as runs,
-        with_group_summary(runs, ["fingerprint", "run"], count | {"earliest": F.min(place)}, is_shared) as repeats,
-    ):
-        end = (F.col("start") + run_lines - 1).alias("end")
-        yield repeats.where(place > F.col("earliest")).select(*DOC_KEY, "start", end)
-
-
-@contextmanager
-def _later_lines(texts: DataFrame, singles: SingleLines) -> Iterator[DataFrame]:
-    """The `start` and `end`, which are equal, of every long or frequent line but the earliest of its kind."""
+def _line_hashes(singles: SingleLines | None) -> Column:
+    """A hash of each line of `text` that has a word, without the white space at its ends. It is odd if that is long."""
 
-    def described(line):
-        return F.struct(F.xxhash64(line).alias("hash"), (F.length(line) >= singles.min_chars).alias("is_long"))
+    def marked(line):
+        is_long = F.length(line) >= singles.min_chars if singles else F.lit(False)
+        return F.xxhash64(line).bitwiseAND(-2).bitwiseOR(is_long.cast("long"))
 
-    numbered = texts.select(*DOC_KEY, F.posexplode(_per_line(described)).alias("start", "line"))
-    place = F.struct(*DOC_KEY, "start")
-    summary = {"places": F.count("*"), "earliest": F.min(place)}
-    wanted = (F.col("places") > 1) & (F.col("is_long") | (F.col("places") >= singles.min_places))
-    with (
-        # Distinct, so that repeated rows of one document do not make its lines frequent.
-        staged(numbered.select(*DOC_KEY, "start", "line.*").distinct(), "lines") as lines,
-        with_group_summary(lines, ["hash", "is_long"], summary, wanted) as repeats,
-    ):
-        yield repeats.where(place > F.col("earliest")).select(*DOC_KEY, "start", F.col("start").alias("end"))
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
+    return F.transform(F.transform(lines, lambda line: F.btrim(line, F.lit(WHITE_SPACE))), marked)
 
 
-def _fingerprints(hashes: Column, gram_lines: int, reach: int) -> Column:
-    """Each window's least gram, with its `line` and the `context`: the hashes of all lines within `reach`."""
+def _fingerprints(hashes: Column, length: int, gram_lines: int) -> Column:
+    """The least gram of every `length` lines, with its `context`: from line `first` on, the runs that hold it."""
+    reach = length - gram_lines
 
     def winnow(grams):
         def least(start):
@@ -138,7 +118,8 @@ def _fingerprints(hashes: Column, gram_lines: int, reach: int) -> Column:
         def described(line):
             around = F.sequence(line - reach, line + gram_lines + reach - 1)
             context = F.transform(around, lambda near: F.get(hashes, near))
-            return F.struct(grams[line].alias("fingerprint"), line.alias("line"), context.alias("context"))
+            fields = {"length": F.lit(length), "fingerprint": grams[line], "first": line - reach, "context": context}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
 
         return F.transform(F.array_distinct(F.transform(positions(F.size(grams) - reach), least)), described)
 
@@ -146,12 +127,17 @@ def _fingerprints(hashes: Column, gram_lines: int, reach: int) -> Column:
     return let(F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start + 1, gram_lines))), winnow)
 
 
-def _extended(matches: DataFrame, run_lines: int, reach: int) -> DataFrame:
-    """Every full run around each shared fingerprint: from `reach` lines before it to as many after it."""
-    shifted = matches.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(reach))))
-    run = F.slice("context", F.col("shift") + 1, run_lines)
+def _extended(matches: DataFrame) -> DataFrame:
+    """Every full run around each shared fingerprint, from the one that ends with it to the one that starts with it."""
+    shifted = matches.withColumn("shift", F.explode(positions(F.size("context") - F.col("length") + 1)))
+    run = F.slice("context", F.col("shift") + 1, F.col("length"))
     return shifted.where(F.forall(run, lambda line: line.isNotNull())).select(
-        *DOC_KEY, "fingerprint", F.xxhash64(run).alias("run"), (F.col("line") - reach + F.col("shift")).alias("start")
+        *DOC_KEY,
+        "length",
+        "fingerprint",
+        F.xxhash64(run).alias("run"),
+        (F.get(run, 0).bitwiseAND(1) == 1).alias("is_long"),
+        (F.col("first") + F.col("shift")).alias("start"),
     )
 
 

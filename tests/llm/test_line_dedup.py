@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from ledgerloom.llm import queries
-from ledgerloom.llm.line_dedup import LONG_OR_FREQUENT, drop_repeated_lines, remove_repeated_lines
+from ledgerloom.llm.line_dedup import LONG_OR_FREQUENT, SingleLines, drop_repeated_lines, remove_repeated_lines
 from tests.llm.corpora import Prose, documents, odd_rows, with_clashing_columns, words
 from tests.support import assert_same_rows, values
 
@@ -34,7 +34,15 @@ def brute_force(rows, length, singles=None):
 
 @pytest.mark.parametrize(
     ("run_lines", "gram_lines", "singles"),
-    [(3, 2, None), (6, 2, None), (1, 1, None), (2, 1, None), (2, 1, LONG_OR_FREQUENT)],
+    [
+        (3, 2, None),
+        (6, 2, None),
+        (1, 1, None),
+        (2, 1, None),
+        (2, 1, LONG_OR_FREQUENT),
+        (4, 2, SingleLines(min_chars=8, min_places=10_000)),
+        (1, 1, SingleLines(min_chars=99, min_places=10_000)),
+    ],
 )
 def test_removal_equals_brute_force(spark, large_inputs, run_lines, gram_lines, singles):
     prose = Prose(8)
@@ -57,6 +65,17 @@ def test_a_document_goes_only_if_it_loses_all_its_words(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
 
 
+def test_of_two_texts_with_one_id_that_with_the_lower_hash_keeps_the_run(spark):
+    docs = documents(spark, [(1, "a\nb\nleft"), (1, "a\nb\nright")])
+    (_, first), (_, second) = values(docs.selectExpr("hash(text) version", "text"), "version", "text")
+    assert values(remove_repeated_lines(docs), "text") == [first, second.removeprefix("a\nb\n")]
+
+
+def test_the_stage_adds_the_length_where_it_is_missing(spark):
+    docs = documents(spark, [(1, "a\nb"), (2, "é\na\nb"), (3, None)]).select("doc_id", "text")
+    assert values(corpus_pipeline.deduplicate_lines(spark, docs, ""), "n_chars") == [None, 1, 3]
+
+
 def test_query_and_stage_delete_pairs_and_long_or_frequent_lines(spark, tmp_path):
     long_line = "a line of some length"
     rows = [(1, f"a\nb\n{long_line}\nrare"), (2, "x\na\n\nb\ny"), (3, f"z\n {long_line}\r"), *[(4, "w\nrare")] * 5]
