@@ -4,12 +4,15 @@ A commit writes its files to a staging folder of its own, and then a marker that
 to `_commits/sealed` decides it. Before that the tables are as they were, and from then on only moves are left,
 which the next writer finishes if this one stops.
 
+`_VERSIONS` names the last commit of each table. A commit that finds one of its tables changed since it began is
+refused, since it would put the older contents back. That guards against jobs that overlap, but it is no lock.
+
 What a commit displaces is kept under `_replaced/`. No job reads or removes it; expire it as suits you.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -20,6 +23,11 @@ from pyspark.sql import SparkSession
 from ledgerloom.storage import files
 
 _MARKER = "_COMMIT"
+_VERSIONS = "/_VERSIONS"
+
+
+class ConflictError(RuntimeError):
+    """Another job changed a table while this one was working on it. Nothing was written, so run this one again."""
 
 
 @dataclass(frozen=True)
@@ -33,14 +41,17 @@ class Commits:
     def begin(self) -> Iterator["Commit"]:
         """A commit that takes effect when the `with` block ends, and not at all if that or a write fails."""
         self.recover()
-        name = uuid.uuid4().hex
+        name, versions = uuid.uuid4().hex, self._versions()
         staging = files.qualified(self.spark, f"{self.root}/_commits/open-{name}")
         try:
             with ThreadPoolExecutor() as pool:
                 commit = Commit(self, staging, pool)
                 yield commit
             if entries := [entry for write in commit.writes.values() for entry in write.result()]:
-                files.write_text(self.spark, f"{staging}/{_MARKER}", json.dumps({"name": name, "entries": entries}))
+                versions = self._next_versions(versions, commit.writes, name)
+                files.write_text(self.spark, f"{staging}/new{_VERSIONS}", json.dumps(versions))
+                marker = {"name": name, "entries": [*entries, _VERSIONS]}
+                files.write_text(self.spark, f"{staging}/{_MARKER}", json.dumps(marker))
                 files.move(self.spark, staging, self._sealed)
                 self.finish()
         finally:
@@ -54,7 +65,7 @@ class Commits:
 
     def finish(self) -> None:
         """Move the sealed commit's entries into place. Any step may be the last, and all can be repeated."""
-        marker = json.loads(files.read_text(self.spark, f"{self._sealed}/{_MARKER}"))
+        marker = self._marker()
         for entry in marker["entries"]:
             new, target = f"{self._sealed}/new{entry}", self.root + entry
             if files.exists(self.spark, new):
@@ -67,10 +78,31 @@ class Commits:
         """Where a reader finds those parts of a table that are committed but not yet in place."""
         return f"{self._sealed}/new{table_path.removeprefix(self.root)}"
 
+    def folders_of(self, table_path: str) -> list[str]:
+        """The folders whose files make up a table without partitions. A sealed commit counts, even if unfinished."""
+        own, sealed = [table_path] if files.exists(self.spark, table_path) else [], self.sealed_part(table_path)
+        if not files.exists(self.spark, sealed):
+            return own
+        is_replaced = table_path.removeprefix(self.root) in self._marker()["entries"]
+        return [sealed] if is_replaced else [*own, sealed]
+
     @property
     def _sealed(self) -> str:
         return f"{self.root}/_commits/sealed"
 
+    def _marker(self) -> dict:
+        return json.loads(files.read_text(self.spark, f"{self._sealed}/{_MARKER}"))
+
+    def _versions(self) -> dict[str, str]:
+        path = self.root + _VERSIONS
+        return json.loads(files.read_text(self.spark, path)) if files.exists(self.spark, path) else {}
+
+    def _next_versions(self, at_start: dict[str, str], table_paths: Iterable[str], name: str) -> dict[str, str]:
+        tables, now = [path.removeprefix(self.root) for path in table_paths], self._versions()
+        if changed := [self.root + table for table in tables if now.get(table) != at_start.get(table)]:
+            raise ConflictError(f"another job has meanwhile changed {', '.join(changed)}; run this one again")
+        return now | dict.fromkeys(tables, name)
+
 
 @dataclass(frozen=True)
 class Commit:

@@ -9,26 +9,26 @@ from pyspark.sql.types import StructType
 from ledgerloom.operators.frames import conformed, empty_frame
 from ledgerloom.operators.key_filter import present_in, split_by_keys
 from ledgerloom.storage import files
-from ledgerloom.storage.commits import Commit
+from ledgerloom.storage.commits import Commit, Commits
 
 
 @dataclass(frozen=True)
 class RecordTable:
-    """One folder of Parquet files. Writing no rows leaves no file."""
+    """One folder of Parquet files, written by the commits of the folder above it. Writing no rows leaves no file."""
 
     spark: SparkSession
     path: str
     schema: StructType
 
     def read(self) -> DataFrame:
-        """All rows; none if the table was never written. An unreadable file is always an error."""
-        if not self.is_saved():
+        """All committed rows; none if the table was never written. An unreadable file is always an error."""
+        if not (folders := self._folders()):
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.option("ignoreCorruptFiles", False).schema(self.schema).parquet(self.path)
+        return self.spark.read.option("ignoreCorruptFiles", False).schema(self.schema).parquet(*folders)
 
     def is_saved(self) -> bool:
         """Whether the table has ever been written."""
-        return files.exists(self.spark, self.path)
+        return bool(self._folders())
 
     def append(self, rows: DataFrame, commit: Commit) -> None:
         """Add `rows`."""
@@ -61,6 +61,9 @@ class RecordTable:
         if self.is_saved():
             commit.stage(self.path, write)
 
+    def _folders(self) -> list[str]:
+        return Commits(self.spark, self.path.rpartition("/")[0]).folders_of(self.path)
+
     def _added(self, rows: DataFrame, folder: str) -> list[str]:
         conformed(rows, self.schema).write.parquet(folder, compression="snappy")
         is_empty = self.spark.read.schema(self.schema).parquet(folder).isEmpty()

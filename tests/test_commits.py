@@ -8,15 +8,15 @@ import pytest
 
 from ledgerloom.periods import HalfYear
 from ledgerloom.sources.tables import Tables
-from ledgerloom.storage.commits import Commits
+from ledgerloom.storage.commits import Commits, ConflictError
 from ledgerloom.storage.half_years import HalfYearTable
 from ledgerloom.storage.records import RecordTable
 from tests.support import files_under, frame, stopping_at_move, table, values
 
 OLD = ["kept", "old", "old"], ["a", "b"]
 NEW = ["added", "kept", "new", "new"], ["b", "c"]
-# Sealing, two moves for each of three folders that are replaced, one for the added one, and clearing away.
-MOVES = 9
+# Sealing, two moves each for three replaced folders and the versions, one for the added folder, and clearing away.
+MOVES = 11
 
 
 class Store:
@@ -63,7 +63,7 @@ def test_a_stop_at_any_step_leaves_the_old_tables_or_the_new(store, step):
     with stopping_at_move(step), pytest.raises(InterruptedError):
         store.change()
     expected, at_stop = NEW if step else OLD, files_under(store.root)
-    assert values(store.notes.read(), "note") == expected[0]
+    assert (values(store.notes.read(), "note"), values(store.records.read(), "key")) == expected
     assert files_under(store.root) == at_stop, "a reader must move nothing"
     for _ in range(step, MOVES - 1 if step else 0):
         with stopping_at_move(1), pytest.raises(InterruptedError):
@@ -88,6 +88,27 @@ def test_one_failed_write_undoes_the_others(store):
     assert files_under(store.root) == before
 
 
+def test_of_two_overlapping_commits_to_a_table_the_later_is_refused(store):
+    with pytest.raises(ConflictError, match="/records;"), store.commits.begin() as slow:
+        store.records.append(store.record_rows("late"), slow)
+        store.change()
+    assert store.on_disk() == NEW and not list(Path(store.root, "_commits").iterdir())
+
+
+def test_commits_to_different_tables_may_overlap(store):
+    with store.commits.begin() as slow:
+        store.records.append(store.record_rows("late"), slow)
+        store.notes.replace(store.note_rows(("new", 1)))
+    assert store.on_disk() == (["kept", "new", "old"], ["a", "b", "late"])
+
+
+@pytest.mark.parametrize("step", [1, 2, 3])
+def test_appended_records_are_read_once_while_only_some_are_in_place(store, step):
+    with stopping_at_move(step), pytest.raises(InterruptedError), store.commits.begin() as commit:
+        store.records.append(store.record_rows("c", "d").repartitionByRange(2, "key"), commit)
+    assert values(store.records.read(), "key") == ["a", "b", "c", "d"]
+
+
 def test_an_append_that_stops_halfway_is_completed_by_the_next_writer(store):
     half_years = [HalfYear(1, "H1"), HalfYear(2, "H1")]
     with stopping_at_move(2), pytest.raises(InterruptedError):

@@ -6,11 +6,13 @@ from pathlib import Path
 import pytest
 
 from ledgerloom.cli import main
-from ledgerloom.jobs.filing_merge import merge_feed
+from ledgerloom.jobs.filing_merge import merge_feed, store_filings
 from ledgerloom.jobs.ingest import ingest_months
+from ledgerloom.jobs.intake import new_arrivals
 from ledgerloom.jobs.quarantine import load_daily_volumes
 from ledgerloom.jobs.upkeep import audit_books, compact_books
 from ledgerloom.plans.loading import audit_store
+from ledgerloom.storage.commits import ConflictError
 from ledgerloom.storage.warehouse import Warehouse
 from tests.support import (
     accounts_zip,
@@ -86,6 +88,22 @@ def test_the_audit_finds_doubled_files_and_a_lost_log(loaded, warehouse):
     assert failures(warehouse) == {"arrival_applied_once": 5, "volume_applied_once": 2, "filing_is_logged": 5}
 
 
+def test_a_load_that_stopped_after_sealing_raises_no_false_alarm(spark, loaded, warehouse):
+    copy_into(warehouse, loaded)
+    with stopping_at_move(1), pytest.raises(InterruptedError):
+        merge_feed(warehouse, feed(spark, (6, "8", DAY, 6.0)))
+    assert assets(warehouse)["8"] == 6 and not failures(warehouse)
+
+
+def test_overlapping_loads_lose_no_filing(spark, warehouse):
+    slow = feed(spark, (1, "7", DAY, 1.0))
+    with pytest.raises(ConflictError), warehouse.begin_run() as run:
+        store_filings(run, new_arrivals(run, slow))
+        merge_feed(warehouse, feed(spark, (2, "8", DAY, 2.0)))
+    assert merge_feed(warehouse, slow).run_no == 2
+    assert assets(warehouse) == {"7": 1, "8": 2} and not failures(warehouse)
+
+
 def test_compaction_changes_no_row_even_if_it_stops_halfway(loaded, warehouse):
     copy_into(warehouse, loaded)
     with stopping_at_move(2), pytest.raises(InterruptedError):
