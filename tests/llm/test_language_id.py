@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.language_id import LanguageModel, codewords, train_language_model
+from ledgerloom.llm.language_id import FEATURE_BITS, LanguageModel, codewords, train_language_model
 from tests.llm.corpora import Prose, documents, odd_rows, with_clashing_columns
 from tests.support import values
 
@@ -41,6 +41,12 @@ def test_any_one_wrong_bit_is_corrected(languages):
     assert halfway[0, 0] == pytest.approx(halfway[0, 1])
 
 
+def test_a_tie_goes_to_the_language_that_sorts_first_and_is_flagged(spark):
+    undecided = LanguageModel(("de", "en"), codewords(2), np.zeros((1 << FEATURE_BITS, 1)), np.ones((2, 1)))
+    found = undecided.identify(documents(spark, [(1, "some text")]))
+    assert values(found, "lang_pred", "score", "ambiguous") == [("de", 0.5, True)]
+
+
 def test_odd_rows_are_all_answered(spark):
     rows = corpus(3) + [(*row, None) for row in odd_rows()] + [(-1, "12 + 34 !", "l0")]
     docs = with_clashing_columns(documents(spark, rows)).withColumn("score", F.lit("mine"))

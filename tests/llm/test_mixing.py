@@ -57,5 +57,11 @@ def test_mixes_are_nested_and_do_not_depend_on_partitioning(spark):
         mix.allocation(1.0)
 
 
+def test_copies_are_numbered_anew_if_the_input_has_numbers(spark):
+    docs = documents(spark, [(1, "a b"), (2, "c")]).selectExpr("*", "'mine' AS copy_no")
+    mixed = plan_mix(docs, [1], budgets=[2]).documents(docs, 2)
+    assert mixed.columns == docs.columns and values(mixed, "doc_id", "copy_no") == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert plan_mix(documents(spark, []), (5, 2, 1)).allocation().isEmpty()
