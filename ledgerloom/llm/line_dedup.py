@@ -47,7 +47,7 @@ def repeated_spans(docs: DataFrame, run_lines: int, gram_lines: int, singles: Si
     is_deleted = is_shared & (F.col("length") == run_lines)
     if singles:
         is_deleted |= is_shared & (F.col("is_long") | (F.col("places") >= singles.min_places))
-    run_key = ["length", "fingerprint", "run", "is_long"]
+    run_key = ["length", "run", "is_long"]
     with (
         staged(keyed_texts(docs).dropna().select(*DOC_KEY, F.inline(winnowed)), "fingerprints") as fingerprints,
         with_group_summary(fingerprints, ["length", "fingerprint"], count, is_shared) as matches,
@@ -128,13 +128,15 @@ def _fingerprints(hashes: Column, length: int, gram_lines: int) -> Column:
 
 
 def _extended(matches: DataFrame) -> DataFrame:
-    """Every full run around each shared fingerprint, from the one that ends with it to the one that starts with it."""
+    """Every full run around each shared fingerprint, from the one that ends with it to the one that starts with it.
+
+    The fingerprint is left out, so that no later step keeps the places of a very common one together in a task.
+    """
     shifted = matches.withColumn("shift", F.explode(positions(F.size("context") - F.col("length") + 1)))
     run = F.slice("context", F.col("shift") + 1, F.col("length"))
     return shifted.where(F.forall(run, lambda line: line.isNotNull())).select(
         *DOC_KEY,
         "length",
-        "fingerprint",
         F.xxhash64(run).alias("run"),
         (F.get(run, 0).bitwiseAND(1) == 1).alias("is_long"),
         (F.col("first") + F.col("shift")).alias("start"),
