@@ -72,9 +72,11 @@ def store_filings(run: Run, loaded: DataFrame, by_origin: bool = False) -> Merge
     new, report = _admit(run, loaded, merge.has_number())
     if report.rejected or (report.loads and warehouse.rejects.is_saved()):
         rejects = merge.as_rejects(loaded.where(~merge.has_number())).distinct()
-        warehouse.rejects.revise(rejects, loaded.select(*DOCUMENT_KEY).dropna(), run.commit)
+        documents = loaded.where(F.col("loaded_by") != "feed").select(*DOCUMENT_KEY).dropna()
+        warehouse.rejects.revise(rejects, documents, run.commit)
     if report.received:
-        contested, untouched = warehouse.filings.split_for_merge(loaded, report.received)
+        # The log and the merge both read the contested rows.
+        contested, untouched = warehouse.filings.split_for_merge(loaded, report.received, run.keep)
         changes = merge.changed_winners(contested, new, by_origin)
         merged = merge.merge_filings(contested, new, by_origin)
         if by_origin and untouched is not None:

@@ -80,10 +80,9 @@ def catch_up_store(
     fallback = F.when(F.col("loaded_by") == "daily", F.col("run_code")).otherwise(str(date(year, months[0], 15)))
     archives = _Archives(volumes, concept_map, needs, fallback, check_map=check_map)
     with warehouse.begin_run() as run:
-        choice, loaded = archives.choose(run), intake.new_arrivals(run, incoming)
-        if (parsed := archives.new_filings(run, choice)) is not None:
-            loaded = loaded.union(parsed)
-        return _report(choice, store_filings(run, loaded, by_origin=True))
+        choice, arrivals = archives.choose(run), intake.new_arrivals(run, incoming)
+        loaded = archives.new_filings(run, choice, arrivals)
+        return _report(choice, store_filings(run, arrivals if loaded is None else loaded, by_origin=True))
 
 
 def unpack_archives(volumes: DataFrame, folder: str) -> DataFrame:
@@ -116,8 +115,10 @@ class _Archives:
         intake.warn_of_unreadable(run, choice.unreadable_count)
         return choice
 
-    def new_filings(self, run: Run, choice: catalogue.ArchiveChoice) -> DataFrame | None:
-        """Parse the chosen volumes that are still to be applied, and record them; None if there are none."""
+    def new_filings(
+        self, run: Run, choice: catalogue.ArchiveChoice, arrivals: DataFrame | None = None
+    ) -> DataFrame | None:
+        """Parse and record the chosen volumes that are still due, and add a feed's `arrivals`; None if none is due."""
         is_due = F.lit(True) if self.reload else ~F.array_contains("applied_periods", F.col("period_code"))
         due = choice.listing("applied_periods").where(is_due)
         worklist = run.keep(due.groupBy("zip_url").agg(F.collect_set("period_code").alias("periods")), "worklist")
@@ -129,7 +130,7 @@ class _Archives:
         parsed = run.keep(filings.drop("number_concepts"), "parsed-filings")
         if self.check_map and preflight.is_refused(parsed):
             raise preflight.RefusedBatchError(preflight.commonest_proposals(filings))
-        return intake.as_archive_load(run, parsed, self.fallback)
+        return intake.as_archive_load(run, parsed, self.fallback, arrivals)
 
 
 def _ingest(warehouse: Warehouse, archives: _Archives) -> IngestReport:

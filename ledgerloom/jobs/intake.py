@@ -41,7 +41,9 @@ def new_arrivals(run: Run, incoming: DataFrame) -> DataFrame:
         applied = run.warehouse.applied_arrivals.read()
         highest = applied.agg(F.max(number)).first()[0]
         behind, arrivals = arrivals.where(number <= highest), arrivals.where((number > highest) | number.isNull())
-        late = run.keep(absent_from(behind.select(*ARRIVAL_KEY).distinct(), applied, ARRIVAL_KEY), "late-arrivals")
+        # The checksum reads every column. Partitioned by key, the filter and the join share one pass and shuffle.
+        keys = behind.select(*ARRIVAL_KEY).distinct().repartition(*ARRIVAL_KEY)
+        late = run.keep(absent_from(keys, applied, ARRIVAL_KEY), "late-arrivals")
         if not late.isEmpty():
             late_filings = behind.join(late, list(ARRIVAL_KEY), "left_semi")
             arrivals = arrivals.unionByName(run.keep(late_filings, "late-filings"))
@@ -79,10 +81,11 @@ def read_filings(volumes: DataFrame, worklist: DataFrame, concept_map: DataFrame
     return filings_from_facts(documents, concept_map, ["member_ord", "stretch", "loaded_by"])
 
 
-def as_archive_load(run: Run, filings: DataFrame, fallback: Column) -> DataFrame:
+def as_archive_load(run: Run, filings: DataFrame, fallback: Column, arrivals: DataFrame | None = None) -> DataFrame:
     """A saved copy of `read_filings` as `LOADED_FILINGS`. Undated filings are routed by the day in `fallback`.
 
     The filings are not sorted to give them their `place`. Only the stretches are, of which a volume has few.
+    A feed's new `arrivals` are saved in one table with them, so that no step of the merge has to unite them again.
     """
     index, stretch = F.element_at("member_ord", -1), ["zip_url", "stretch"]
     order = ["loaded_by", "run_code", *stretch]
@@ -93,7 +96,8 @@ def as_archive_load(run: Run, filings: DataFrame, fallback: Column) -> DataFrame
     shifts = run.keep(with_total_before(sizes, order, "size", "before").select(*stretch, shift), "stretches")
     placed = skew_join(filings, shifts, stretch, "left").withColumn("place", index + F.col("shift"))
     load = conformed(merge.route(placed, fallback.cast("date")), LOADED_FILINGS)
-    return load if is_small(shifts) else run.keep(load, "placed-filings")
+    load = load if arrivals is None else arrivals.union(load)
+    return load if is_small(shifts) and arrivals is None else run.keep(load, "placed-filings")
 
 
 def record_volumes(run: Run, worklist: DataFrame, held: DataFrame | None = None) -> None:
@@ -108,12 +112,11 @@ def record_volumes(run: Run, worklist: DataFrame, held: DataFrame | None = None)
 
 
 def _known_volumes(run: Run, copies: DataFrame) -> DataFrame:
-    applied, unreadable = (
-        likely_matches(table.read(), copies, ["zip_url"])
-        for table in (run.warehouse.applied_volumes, run.warehouse.unreadable_volumes)
-    )
-    applied = applied.join(copies, "zip_url", "left_semi")
-    known = union_all([applied, unreadable.join(copies, ["zip_url", "copy_id"], "left_semi")])
+    """An applied volume is known by its URL alone, an unreadable one only while it is the same copy."""
+    applied = run.warehouse.applied_volumes.read().withColumn("applied", F.lit(True))
+    recorded = likely_matches(union_all([applied, run.warehouse.unreadable_volumes.read()]), copies, ["zip_url"])
+    is_same = (F.col("zip_url") == F.col("landed_url")) & (F.col("applied") | (F.col("copy_id") == F.col("landed_id")))
+    known = recorded.join(copies.toDF("landed_url", "landed_id"), is_same)
     return known.groupBy("zip_url").agg(
         (F.count("period_code") > 0).alias("readable"), F.collect_set("period_code").alias("applied_periods")
     )

@@ -42,6 +42,14 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in matches]
 
 
+def parquet_rows(spark: SparkSession, path: str) -> int:
+    """The number of rows of a Parquet file, taken from its footer without running a job."""
+    input_file = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    source = input_file.fromPath(locate(spark, path)[1], spark._jsc.hadoopConfiguration())
+    with closing(getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(source)) as reader:
+        return reader.getRecordCount()
+
+
 def total_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files under `folder`."""
     system, location = locate(spark, folder)

@@ -1,7 +1,7 @@
 """Parquet tables with one folder per half-year."""
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 from itertools import groupby
@@ -75,12 +75,20 @@ class HalfYearTable:
             parts.append(self.base.where(in_half_years(unsaved)))
         return union_all(parts)
 
-    def split_for_merge(self, batch: DataFrame, half_years: Collection[HalfYear]) -> tuple[DataFrame, DataFrame | None]:
+    def split_for_merge(
+        self,
+        batch: DataFrame,
+        half_years: Collection[HalfYear],
+        keep: Callable[[DataFrame, str], DataFrame] | None = None,
+    ) -> tuple[DataFrame, DataFrame | None]:
         """The rows of `half_years` that a merge must look at, and the others if there can be any.
 
         The former have a `registered_number` of `batch` or, where the last write was no merge, one that the
         half-year holds twice. Only those numbers are shuffled to find them. Rows of the base are all looked at,
         since they have yet to be brought into half-years.
+
+        Picking the former out takes a pass over the saved half-years. With `keep`, that pass is made once and its
+        result is saved, for a caller that reads it more than once.
         """
         saved = {half: path for half, path in self.saved_half_years().items() if half in half_years}
         from_base = self.read(set(half_years) - saved.keys())
@@ -91,7 +99,7 @@ class HalfYearTable:
             counts = self.read(unmerged).groupBy("registered_number", *HALF_YEAR).count()
             numbers = numbers.union(counts.where(F.col("count") > 1).select("registered_number"))
         contested, untouched = split_by_keys(self.read(saved, extra_columns=True), numbers, numbers.columns)
-        return union_all([contested, from_base]), untouched
+        return union_all([keep(contested, "contested") if keep else contested, from_base]), untouched
 
     def replace(
         self, rows: DataFrame, unchanged: DataFrame | None = None, merged: bool = False, commit: Commit | None = None

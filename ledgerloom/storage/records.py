@@ -66,5 +66,5 @@ class RecordTable:
 
     def _added(self, rows: DataFrame, folder: str) -> list[str]:
         conformed(rows, self.schema).write.parquet(folder, compression="snappy")
-        is_empty = self.spark.read.schema(self.schema).parquet(folder).isEmpty()
-        return [] if is_empty else files.glob(self.spark, f"{folder}/*.parquet")
+        written = files.glob(self.spark, f"{folder}/*.parquet")
+        return written if any(files.parquet_rows(self.spark, path) for path in written) else []

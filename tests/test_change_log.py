@@ -47,6 +47,17 @@ def changes(warehouse):
     return values(warehouse.changes.read(), "run_no", "registered_number", "loaded_by", "previous_loaded_by")
 
 
+def counting(rows, counter):
+    """The same rows, which add their number to an accumulator whenever they are read."""
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def test_a_second_catch_up_keeps_amendments_and_opens_only_new_volumes(spark, warehouse, concept_map, tmp_path):
     def catch_up(volumes, *arrivals):
         return ingest.catch_up_store(warehouse, volumes, concept_map, 2024, [5], feed(spark, *arrivals), TODAY).merged
@@ -84,6 +95,48 @@ def test_an_arrival_out_of_turn_is_applied_but_undoes_no_later_one(spark, wareho
     assert values(warehouse.applied_arrivals.read(), "arrival_seq", "run_no") == [(1, 1), (5, 2), (6, 2), (9, 1)]
 
 
+def test_a_later_catch_up_reads_the_feed_and_the_store_twice(spark, warehouse, concept_map, large_inputs):
+    arrivals = [(number, str(number % 40), DAY, 1.0) for number in range(45)]
+    merge_feed(warehouse, feed(spark, *arrivals[:40]))
+    from_feed, from_store = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    incoming = counting(materialize(feed(spark, *arrivals), "feed"), from_feed)
+    volumes, read = volumes_of(spark, {DAILY: accounts_zip(("a", DAY, 9))}), HalfYearTable.read
+    with patch.object(HalfYearTable, "read", lambda *given, **named: counting(read(*given, **named), from_store)):
+        ingest.catch_up_store(warehouse, volumes, concept_map, 2024, [5], incoming, TODAY)
+    # The feed for its late and for its new rows, the store for the contested rows and for the others.
+    assert (from_feed.value, from_store.value) == (2 * 45, 2 * 40)
+    assert len(assets(warehouse)) == 41 and len(changes(warehouse)) == 46
+
+
+def test_catch_ups_cope_with_null_keys_repeats_and_a_volume_fetched_again(spark, warehouse, concept_map):
+    def catch_up(landed, *arrivals):
+        volumes, incoming = volumes_of(spark, landed), feed(spark, *arrivals)
+        return ingest.catch_up_store(warehouse, volumes, concept_map, 2024, [5], incoming, TODAY).merged.run_no
+
+    # The corrupt volume is made up for the test.
+    landed = {MONTHLY: accounts_zip(("m", None, 1), ()), DAILY: b"no ZIP"}
+    waiting = [(1, "a", None, 1.0), (2, None, None, None), (3, " ", DAY, 1.0)] * 2
+    assert catch_up(landed, *waiting) == 1 and warehouse.unreadable_volumes.read().count() == 1
+    landed[DAILY] = accounts_zip(("b", None, 7))
+    waiting += [(4, "a", "never", None), (5, "b", None, 5.0)] * 2
+    assert [catch_up(landed, *waiting), catch_up(landed, *waiting), catch_up(landed)] == [2, None, None]
+    assert assets(warehouse) == {"a": None, "b": 7, "m": 1}
+    first, second = [(1, "a", "feed", None), (1, "m", "monthly", None)], [(2, "a", "feed", "feed")]
+    assert changes(warehouse) == [*first, *second, (2, "b", "daily", None)]
+    assert values(warehouse.rejects.read(), "arrival_seq") == [None, 2, 3]
+    assert values(warehouse.applied_arrivals.read(), "arrival_seq") == [1, 2, 3, 4, 5]
+    assert warehouse.unreadable_volumes.read().isEmpty()
+
+
+@pytest.mark.parametrize("kept", [[], [0], [3]])
+def test_a_record_is_saved_if_any_of_its_tasks_has_a_row(spark, warehouse, kept):
+    rows = spark.range(4, numPartitions=4).toDF("arrival_seq").where(F.col("arrival_seq").isin(kept))
+    with warehouse.commits.begin() as commit:
+        warehouse.applied_arrivals.append(rows, commit)
+    assert warehouse.applied_arrivals.is_saved() == bool(kept)
+    assert values(warehouse.applied_arrivals.read(), "arrival_seq") == kept
+
+
 def test_runs_that_stop_in_the_middle_of_their_commit_are_logged_once(spark, warehouse):
     arrivals = []
     for run, step in enumerate([0, 2, 4]):
