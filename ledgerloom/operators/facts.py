@@ -68,7 +68,8 @@ def label_facts(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
 
 def first_facts(facts: DataFrame) -> DataFrame:
     """The fact that stands for each document and concept, and how many facts and texts it hides."""
-    keys = ("doc_id", "concept")
+    # Groups enter the shuffle sorted by these keys. Those of one concept are alike, and compress well side by side.
+    keys = ("concept", "doc_id")
     tagged = named_facts(facts).select(*keys, F.struct(*fact_order(), "fact_tag", "fact_text").alias("fact"))
     if documents_are_small(facts):
         groups = tagged.groupBy(*keys).agg(F.collect_set("fact").alias("facts"))
@@ -78,7 +79,7 @@ def first_facts(facts: DataFrame) -> DataFrame:
         groups = tagged.distinct().groupBy(*keys).agg(F.min("fact"), F.count("*"), F.count_distinct("fact.fact_text"))
     counts = ("fact_count", "distinct_texts")
     winner = ("first.fact_ord", "first.fact_tag", "first.fact_text")
-    return groups.toDF(*keys, "first", *counts).select(*keys, *winner, *counts)
+    return groups.toDF(*keys, "first", *counts).select("doc_id", "concept", *winner, *counts)
 
 
 def fact_amounts(facts: DataFrame) -> DataFrame:
