resolve_nonblank: shuffle numbers in place of field and concept names

Symptom: resolve_nonblank shuffled about six times the bytes of its input.
Evidence: the profiler at 0.03 GB: two shuffles of 76 MB, 152 MB written and 152 MB read; each of their 1.5 million rows carried its field name, concept and tag, and was sorted next to rows unlike it.
Fix: Make both choices on narrow rows, keyed by the number of the map's entry or field and then the document, with a flag for the tag, and join the names back to the winners; hot documents are still thinned before each shuffle, and only the concept map is broadcast, under its size guard.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 406 -> 390 s, shuffle 1.53 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 1447 -> 1399 s, shuffle 9.21 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.56 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 839 -> 604 MB; with hot keys, at 1 GB of input CPU 364 -> 368 s, shuffle 1.52 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -97,11 +97,11 @@ def winning_facts(facts: DataFrame, concept_map: DataFrame, skip_blank: bool = F
     The winner is chosen before its text is read, so one that is no number does not fall through to
     the next. With `skip_blank`, a concept whose own first fact is blank gives way to the next concept.
     """
-    candidates = join_map(facts, effective_map(concept_map))
+    mapping = effective_map(concept_map)
     if skip_blank:
-        candidates = keep_first(candidates, ["doc_id", "field_name", "concept"], fact_order())
-        candidates = candidates.where(~is_blank(F.col("fact_text")))
-    winners = keep_first(candidates, ["doc_id", "field_name"], field_order())
+        winners = _nonblank_winners(facts, mapping)
+    else:
+        winners = keep_first(join_map(facts, mapping), ["doc_id", "field_name"], field_order())
     is_amount = ~F.col("field_name").isin(*TEXT_FIELDS)
     return winners.withColumn("amount", F.when(is_amount, parse_amount(F.col("fact_text"))))
 
@@ -167,3 +167,22 @@ def filings_from_facts(documents: DataFrame, concept_map: DataFrame, identity: S
         F.array_contains("fields", "company_id").alias("mapped"),
         "number_concepts",
     )
+
+
+def _nonblank_winners(facts: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Per document and field, the best of those concepts' first facts that are not blank.
+
+    Each of the two choices takes a shuffle. Meanwhile numbers stand in for the names of field and concept, which
+    are longer than most texts, and the facts are ordered by a flag in place of their tag.
+    """
+    field_no = F.dense_rank().over(Window.orderBy("field_name"))
+    entry_no = F.row_number().over(Window.orderBy("field_name", "concept_rank", "concept"))
+    entries = mapping.withColumns({"_field_no": field_no, "_entry_no": entry_no})
+    rank, not_numeric, place = field_order()
+    candidates = join_map(facts, entries).drop("field_name", "concept").withColumn("_not_numeric", not_numeric)
+    # Rows enter a shuffle sorted by its keys. With the document last, neighbours are alike and compress well.
+    firsts = keep_first(candidates, ["_entry_no", "doc_id"], ["_not_numeric", place])
+    filled = firsts.where(~is_blank(F.col("fact_text")))
+    winners = keep_first(filled, ["_field_no", "doc_id"], [rank, "_not_numeric", place])
+    named = join_map(winners, entries.select("_entry_no", "field_name", "concept"), on="_entry_no")
+    return named.select("concept", *facts.drop("concept").columns, "field_name", "concept_rank")

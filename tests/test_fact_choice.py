@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.facts import FACTS_IN_MEMORY, first_facts
-from ledgerloom.sources.concept_map import STANDARD_CONCEPTS
+from ledgerloom.operators.facts import FACTS_IN_MEMORY, first_facts, winning_facts
+from ledgerloom.sources.concept_map import STANDARD_CONCEPTS, build_concept_map
 from ledgerloom.storage.scratch import materialize
-from tests.support import frame, metric_values, values
+from tests.support import frame, metric_values, values, wide_shuffles
 
 pytestmark = pytest.mark.usefixtures("large_inputs")
 
@@ -52,3 +52,52 @@ def test_first_facts_of_null_empty_and_repeated_rows(spark, last):
         (2, "a", None, None, None, 1, 0),
     ]
     assert first_facts(frame(spark, FACTS, [])).isEmpty()
+
+
+def test_nonblank_winners_shuffle_few_bytes_per_fact(spark, many_facts):
+    winners = winning_facts(many_facts, build_concept_map(spark, {"company_id": ["n"]}), skip_blank=True)
+    chosen = winners.select("doc_id", "field_name", "concept", "fact_ord", "fact_text", "amount")
+    assert 0 < shuffled_bytes(chosen) / many_facts.count() < 35
+    assert not wide_shuffles(chosen, "fact_tag")
+
+
+def test_a_hot_document_is_thinned_before_the_winners_are_shuffled(spark, many_facts):
+    hot = many_facts.withColumns({"doc_id": F.col("doc_id") % 2, "fact_ord": 100 * F.col("doc_id") + F.col("fact_ord")})
+    winners = winning_facts(hot, build_concept_map(spark, {"company_id": ["n"]}), skip_blank=True)
+    assert max(metric_values(winners, "Exchange", "shuffleRecordsWritten")) < many_facts.count() / 100
+
+
+def test_concepts_of_equal_rank_are_decided_by_tag_and_place(spark):
+    entries = [("debtors", "default", 1, concept) for concept in "ab"]
+    concept_map = frame(spark, "field_name string, map_layer string, concept_rank int, concept string", entries)
+    rows = [(1, "a", 1, "nonNumeric", "1"), (1, "b", 2, "nonFraction", "2")]
+    rows += [(2, "a", 2, "nonFraction", "3"), (2, "b", 1, "nonFraction", "4")]
+    assert values(winning_facts(frame(spark, FACTS, rows), concept_map, skip_blank=True), "amount") == [2, 4]
+
+
+@pytest.mark.parametrize("map_is_large", [False, True])
+def test_nonblank_winners_of_null_empty_and_repeated_rows(spark, monkeypatch, map_is_large):
+    if map_is_large:
+        monkeypatch.setattr("ledgerloom.operators.facts._MAX_BROADCAST_MAP_BYTES", 0)
+    concept_map = build_concept_map(spark, {"company_id": ["b"], "debtors": ["a", "b", "c"]})
+    rows = [
+        (1, "a", 1, "nonNumeric", "1"),
+        (1, "a", 2, "nonFraction", "\u2003"),
+        (1, "a", 3, "nonFraction", "3"),
+        (1, "b", 4, "nonFraction", "-"),
+        (1, "c", 5, "nonFraction", "5"),
+        (2, "a", 1, "nonFraction", None),
+        (2, "b", 2, "nonFraction", ""),
+        (2, None, 3, "nonFraction", "3"),
+        (2, "", 4, "nonFraction", "4"),
+        (None, "c", None, None, " 7 "),
+    ]
+    winners = winning_facts(frame(spark, FACTS, rows * 2), concept_map, skip_blank=True)
+    assert values(winners, "doc_id", "field_name", "concept", "fact_ord", "fact_text", "amount") == [
+        (None, "debtors", "c", None, " 7 ", 7),
+        (1, "company_id", "b", 4, "-", None),
+        (1, "debtors", "b", 4, "-", None),
+    ]
+    nothing = frame(spark, FACTS, [])
+    assert winning_facts(nothing, concept_map, skip_blank=True).isEmpty()
+    assert winners.dtypes == winning_facts(nothing, concept_map).dtypes
